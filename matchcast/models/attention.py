@@ -1,0 +1,163 @@
+"""Training the attention network across the cluster by local updates and averaging.
+
+The games are dealt into shards once. In each epoch, every task runs AdamW over its own shard from the shared
+weights, and Spark averages the results. A task's work depends only on its shard, the epoch and the seed, so a
+lost executor's tasks can simply run again. The same pass scores the validation games for early stopping.
+"""
+
+import math
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
+
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from matchcast.config import SEED, SIDES
+from matchcast.features.vocabulary import DOMAINS, INDEX_COLUMNS, RESERVED
+from matchcast.functions.matrices import to_matrix
+from matchcast.models.network import Architecture, Network, Shapes
+from matchcast.models.scaling import FeatureSpace
+from matchcast.models.selection import EarlyStopping
+from matchcast.models.sums import Batches, sum_over_partitions
+from matchcast.runtime import checkpointed
+
+# Identities beyond this many share embedding rows, which bounds the weights that travel with every task.
+MAX_EMBEDDING_ROWS = 32_768
+MIN_GAMES_PER_SHARD = 1_000
+
+_ADAM_DECAYS = (0.9, 0.999)
+
+
+@dataclass(frozen=True)
+class Training:
+    epochs: int = 12
+    patience: int = 3
+    batch_size: int = 128
+    learning_rate: float = 1e-3
+    weight_decay: float = 0.05
+    label_smoothing: float = 0.05
+    max_gradient_norm: float = 1.0
+    seed: int = SEED
+
+    def rate_in(self, epoch: int) -> float:
+        """The learning rate falls along half a cosine wave."""
+        return self.learning_rate * (1 + math.cos(math.pi * epoch / self.epochs)) / 2
+
+
+@dataclass(frozen=True)
+class AttentionModel:
+    """Works on games with the array ``features`` and the ``INDEX_COLUMNS`` of the training vocabularies."""
+
+    space: FeatureSpace
+    architecture: Architecture
+    embedding_rows: list[int]
+    weights: np.ndarray
+
+    @classmethod
+    def untrained(
+        cls, space: FeatureSpace, vocabulary_sizes: Sequence[int], architecture: Architecture, seed: int = SEED
+    ) -> "AttentionModel":
+        model = cls(space, architecture, [min(size, MAX_EMBEDDING_ROWS) for size in vocabulary_sizes], np.empty(0))
+        return replace(model, weights=Network.initial_weights(model.shapes, np.random.default_rng(seed)))
+
+    @classmethod
+    def from_dict(cls, saved: dict) -> "AttentionModel":
+        space, architecture = FeatureSpace.from_dict(saved["space"]), Architecture(**saved["architecture"])
+        return cls(space, architecture, saved["embedding_rows"], np.array(saved["weights"]))
+
+    @property
+    def block_widths(self) -> list[int]:
+        return [len(names) for names in self.space.blocks.values()]
+
+    @property
+    def shapes(self) -> Shapes:
+        return self.architecture.shapes(self.block_widths, self.embedding_rows)
+
+    def network(self) -> Network:
+        return Network(self.architecture, self.shapes, self.weights.copy())
+
+    def inputs(self, features: pa.Array, indexes: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
+        """A batch's scaled feature blocks, and its embedding rows by game, domain and side."""
+        scaled = self.space.scaler.apply(to_matrix(features, sum(self.block_widths)))
+        numbers = to_matrix(indexes, len(INDEX_COLUMNS)).reshape(-1, len(DOMAINS), len(SIDES))
+        reserved = len(RESERVED)
+        free_rows = np.maximum(np.array(self.embedding_rows) - reserved, 1)[:, None]
+        rows = np.where(numbers < reserved, numbers, reserved + (numbers - reserved) % free_rows)
+        return np.split(np.where(np.isinf(scaled), 0, scaled), np.cumsum(self.block_widths)[:-1], axis=1), rows
+
+    def score(self, games: DataFrame) -> DataFrame:
+        """Add the home-win ``logit``."""
+
+        @F.arrow_udf("double")
+        def logit(features: pa.Array, indexes: pa.Array) -> pa.Array:
+            return pa.array(self.network().logits(*self.inputs(features, indexes))[0])
+
+        return games.withColumn("logit", logit("features", F.array(*INDEX_COLUMNS)))
+
+
+def fit_attention(games: DataFrame, model: AttentionModel, training: Training) -> tuple[AttentionModel, EarlyStopping]:
+    """Train on the stored games whose ``split`` is 'train', and keep the weights that do best on 'valid'."""
+    n_train = games.where("split = 'train'").count()
+    n_shards = min(max(n_train // MIN_GAMES_PER_SHARD, 1), games.sparkSession.sparkContext.defaultParallelism)
+    shards = checkpointed(
+        games.where("split IN ('train', 'valid')")
+        .repartition(n_shards, "game_id")
+        .sortWithinPartitions(F.xxhash64("game_id"))
+        .select("features", F.array(*INDEX_COLUMNS).alias("indexes"), "label", F.expr("split = 'train' AS trains"))
+    )
+    search, best = EarlyStopping(patience=training.patience), model
+    # The optimiser's two running moments and its number of steps are averaged along with the weights.
+    optimiser = np.zeros(2 * len(model.weights) + 1)
+    for epoch in range(training.epochs + 1):
+        weights, optimiser, valid_loss = _run_epoch(shards, model, optimiser, training, epoch)
+        if epoch and (valid_loss is None or search.is_new_best(valid_loss)):
+            best = model
+        if search.should_stop:
+            break
+        model = replace(model, weights=weights)
+    return best, search
+
+
+def _run_epoch(
+    shards: DataFrame, model: AttentionModel, optimiser: np.ndarray, training: Training, epoch: int
+) -> tuple[np.ndarray, np.ndarray, float | None]:
+    """The averaged weights and optimiser state after one more epoch, and the validation loss before it."""
+    size = len(model.weights)
+
+    def train_shard(batches: Batches) -> Iterator[np.ndarray]:
+        rng = np.random.default_rng([training.seed, epoch, TaskContext.get().partitionId()])
+        incoming, network, state = model.network(), model.network(), optimiser.copy()
+        n_train = n_valid = valid_loss = 0
+        for batch in batches:
+            blocks, identities = model.inputs(batch["features"], batch["indexes"])
+            labels, trains = batch["label"].to_numpy(), batch["trains"].to_numpy(zero_copy_only=False)
+            logits, _ = incoming.logits([block[~trains] for block in blocks], identities[~trains])
+            valid_loss += np.logaddexp(0, logits * (1 - 2 * labels[~trains])).sum()
+            order = rng.permutation(np.flatnonzero(trains))
+            n_train, n_valid = n_train + len(order), n_valid + len(logits)
+            for start in range(0, len(order), training.batch_size):
+                chosen = order[start : start + training.batch_size]
+                logits, backward = network.logits([block[chosen] for block in blocks], identities[chosen], rng)
+                targets = labels[chosen] * (1 - training.label_smoothing) + training.label_smoothing / 2
+                backward((np.exp(-np.logaddexp(0, -logits)) - targets) / training.batch_size)
+                _adamw_step(network, state, training, epoch)
+        yield np.concatenate([n_train * network.weights, n_train * state, [n_train, n_valid, valid_loss]])
+
+    sums = sum_over_partitions(shards, size + len(optimiser) + 3, train_shard)
+    n_train, n_valid, valid_loss = sums[-3:]
+    return sums[:size] / n_train, sums[size:-3] / n_train, float(valid_loss / n_valid) if n_valid else None
+
+
+def _adamw_step(network: Network, state: np.ndarray, training: Training, epoch: int) -> None:
+    """Update the weights and the optimiser's ``state`` in place from the network's clipped gradient."""
+    gradient = network.gradient / max(np.linalg.norm(network.gradient) / training.max_gradient_norm, 1.0)
+    state[-1] += 1
+    unbiased = []
+    for moment, decay, observed in zip(np.split(state[:-1], 2), _ADAM_DECAYS, (gradient, gradient**2), strict=True):
+        moment += (1 - decay) * (observed - moment)
+        unbiased.append(moment / (1 - decay ** state[-1]))
+    direction = unbiased[0] / (np.sqrt(unbiased[1]) + 1e-8) + training.weight_decay * network.weights
+    network.weights -= training.rate_in(epoch) * direction

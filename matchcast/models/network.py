@@ -1,0 +1,190 @@
+"""The attention network's arithmetic for one mini-batch. It runs inside tasks; see ``attention`` for training.
+
+A game is three tokens: its context, the home side and the away side, each side with embeddings of its team,
+quarterback and coach. After the encoder, the gap between the sides gives the home-win logit, both directly and
+gated by the game token. Every layer returns its output and a function that passes a gradient back through it.
+"""
+
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import partial
+
+import numpy as np
+
+Array = np.ndarray
+Backward = Callable[[Array], Array]
+Layer = Callable[[Array], tuple[Array, Backward]]
+Shapes = dict[str, tuple[int, int]]
+
+TOKENS = ("game", "home", "away")
+
+
+@dataclass(frozen=True)
+class Architecture:
+    width: int = 32
+    heads: int = 4
+    layers: int = 2
+    feed_forward: int = 64
+    embedding_widths: tuple[int, ...] = (8, 16, 4)
+    dropout: float = 0.2
+
+    def shapes(self, block_widths: list[int], embedding_rows: list[int]) -> Shapes:
+        """Every parameter matrix. The last row of a dense layer is its bias; a norm has a gain and a shift."""
+        width = self.width
+        tables = zip(embedding_rows, self.embedding_widths, strict=True)
+        shapes = {f"embedding{i}": size for i, size in enumerate(tables)}
+        shapes["identity"] = (sum(self.embedding_widths) + 1, width)
+        for token, n_features in zip(TOKENS, block_widths, strict=True):
+            shapes |= {token: (n_features + 1, width), f"norm_{token}": (2, width)}
+        for i in range(self.layers):
+            shapes |= {f"attend{i}": (width + 1, 3 * width), f"merge{i}": (width + 1, width)}
+            shapes |= {f"widen{i}": (width + 1, self.feed_forward), f"narrow{i}": (self.feed_forward + 1, width)}
+            shapes |= {f"norm_attend{i}": (2, width), f"norm_narrow{i}": (2, width)}
+        return shapes | {"direct": (width + 1, 1), "gate": (width + 1, width), "gated": (width + 1, 1)}
+
+
+class Network:
+    """Named views into one flat vector of ``weights``, and into one of their ``gradient``."""
+
+    def __init__(self, architecture: Architecture, shapes: Shapes, weights: Array) -> None:
+        self.architecture, self.weights, self.gradient = architecture, weights, np.zeros_like(weights)
+        ends = np.cumsum([rows * columns for rows, columns in shapes.values()])
+        self._weights, self._gradient = (
+            {name: part.reshape(shapes[name]) for name, part in zip(shapes, np.split(flat, ends[:-1]), strict=True)}
+            for flat in (self.weights, self.gradient)
+        )
+
+    @staticmethod
+    def initial_weights(shapes: Shapes, rng: np.random.Generator) -> Array:
+        def spread(name: str, rows: int) -> float:
+            if name.startswith("norm"):
+                return 0.0
+            return 0.02 if name.startswith(("embedding", "direct", "gated")) else 0.5 / np.sqrt(rows)
+
+        parts = [rng.normal(0, spread(name, rows), rows * columns) for name, (rows, columns) in shapes.items()]
+        return np.concatenate(parts)
+
+    def logits(
+        self, blocks: list[Array], identities: Array, rng: np.random.Generator | None = None
+    ) -> tuple[Array, Callable[[Array], None]]:
+        """The logits, and a function that fills ``gradient`` from theirs. ``rng`` turns dropout on.
+
+        ``identities`` holds embedding rows by game, domain and side.
+        """
+        drop = partial(_dropout, self.architecture.dropout, rng)
+        tables = [f"embedding{i}" for i in range(identities.shape[1])]
+        embedded = np.concatenate([self._weights[name][identities[:, i]] for i, name in enumerate(tables)], axis=-1)
+        personnel, back_identity = self._dense("identity", embedded)
+        projected, back_blocks = zip(*map(self._dense, TOKENS, blocks), strict=True)
+        raw = (projected[0], projected[1] + personnel[:, 0], projected[2] + personnel[:, 1])
+        tokens, back_norms = zip(*map(self._norm, (f"norm_{token}" for token in TOKENS), raw), strict=True)
+
+        encoder = _chain(*(self._encoder_layer(i, drop) for i in range(self.architecture.layers)))
+        encoded, back_encoder = encoder(np.stack(tokens, axis=1))
+        context, gap = encoded[:, 0], encoded[:, 1] - encoded[:, 2]
+        direct, back_direct = self._dense("direct", gap)
+        gate = _chain(partial(self._dense, "gate"), _gelu, drop, partial(self._dense, "gated"))
+        gated, back_gated = gate(gap * context)
+
+        def backward(d_logits: Array) -> None:
+            self.gradient[:] = 0
+            d_product = back_gated(d_logits[:, None])
+            d_gap = back_direct(d_logits[:, None]) + d_product * context
+            d_tokens = back_encoder(np.stack([d_product * gap, d_gap, -d_gap], axis=1))
+            d_raw = [back(d_tokens[:, i]) for i, back in enumerate(back_norms)]
+            for back, d_token in zip(back_blocks, d_raw, strict=True):
+                back(d_token)
+            starts = np.cumsum(self.architecture.embedding_widths)[:-1]
+            for i, part in enumerate(np.split(back_identity(np.stack(d_raw[1:], axis=1)), starts, axis=-1)):
+                np.add.at(self._gradient[tables[i]], identities[:, i], part)
+
+        return (direct + gated)[:, 0], backward
+
+    def _encoder_layer(self, i: int, drop: Layer) -> Layer:
+        def dense(name: str) -> Layer:
+            return partial(self._dense, f"{name}{i}")
+
+        return _chain(
+            _residual(_chain(dense("attend"), partial(_attention, self.architecture.heads), dense("merge"), drop)),
+            partial(self._norm, f"norm_attend{i}"),
+            _residual(_chain(dense("widen"), _gelu, dense("narrow"), drop)),
+            partial(self._norm, f"norm_narrow{i}"),
+        )
+
+    def _dense(self, name: str, x: Array) -> tuple[Array, Backward]:
+        matrix, rows = self._weights[name], x.reshape(-1, x.shape[-1])
+
+        def backward(d_out: Array) -> Array:
+            d_rows = d_out.reshape(len(rows), -1)
+            self._gradient[name][:-1] += rows.T @ d_rows
+            self._gradient[name][-1] += d_rows.sum(axis=0)
+            return (d_rows @ matrix[:-1].T).reshape(x.shape)
+
+        return (rows @ matrix[:-1] + matrix[-1]).reshape(*x.shape[:-1], matrix.shape[1]), backward
+
+    def _norm(self, name: str, x: Array) -> tuple[Array, Backward]:
+        gain, shift = self._weights[name]
+        deviation = np.sqrt(x.var(axis=-1, keepdims=True) + 1e-5)
+        unit = (x - x.mean(axis=-1, keepdims=True)) / deviation
+
+        def backward(d_out: Array) -> Array:
+            self._gradient[name] += np.stack([d_out * unit, d_out]).reshape(2, -1, len(gain)).sum(axis=1)
+            d_unit = d_out * (1 + gain)
+            along = (d_unit * unit).mean(axis=-1, keepdims=True)
+            return (d_unit - d_unit.mean(axis=-1, keepdims=True) - unit * along) / deviation
+
+        return unit * (1 + gain) + shift, backward
+
+
+def _attention(heads: int, x: Array) -> tuple[Array, Backward]:
+    """Scaled dot-product attention between a game's tokens; ``x`` holds their queries, keys and values."""
+    games, tokens, head_width = len(x), x.shape[1], x.shape[2] // (3 * heads)
+    query, key, value = x.reshape(games, tokens, 3, heads, head_width).transpose(2, 0, 3, 1, 4)
+    scores = query @ key.swapaxes(-1, -2) / np.sqrt(head_width)
+    shares = np.exp(scores - scores.max(axis=-1, keepdims=True))
+    shares /= shares.sum(axis=-1, keepdims=True)
+
+    def backward(d_out: Array) -> Array:
+        d_mixed = d_out.reshape(games, tokens, heads, head_width).swapaxes(1, 2)
+        d_shares = d_mixed @ value.swapaxes(-1, -2)
+        d_scores = shares * (d_shares - (d_shares * shares).sum(axis=-1, keepdims=True)) / np.sqrt(head_width)
+        parts = [d_scores @ key, d_scores.swapaxes(-1, -2) @ query, shares.swapaxes(-1, -2) @ d_mixed]
+        return np.stack(parts).transpose(1, 3, 0, 2, 4).reshape(x.shape)
+
+    return (shares @ value).swapaxes(1, 2).reshape(games, tokens, heads * head_width), backward
+
+
+def _gelu(x: Array) -> tuple[Array, Backward]:
+    """GELU in its sigmoid form."""
+    gate = (1 + np.tanh(0.851 * x)) / 2
+    return x * gate, lambda d_out: d_out * gate * (1 + 1.702 * x * (1 - gate))
+
+
+def _dropout(rate: float, rng: np.random.Generator | None, x: Array) -> tuple[Array, Backward]:
+    kept = 1.0 if rng is None else (rng.random(x.shape) >= rate) / (1 - rate)
+    return x * kept, lambda d_out: d_out * kept
+
+
+def _chain(*layers: Layer) -> Layer:
+    def forward(x: Array) -> tuple[Array, Backward]:
+        steps = []
+        for layer in layers:
+            x, step = layer(x)
+            steps.append(step)
+
+        def backward(d_out: Array) -> Array:
+            for step in reversed(steps):
+                d_out = step(d_out)
+            return d_out
+
+        return x, backward
+
+    return forward
+
+
+def _residual(layer: Layer) -> Layer:
+    def forward(x: Array) -> tuple[Array, Backward]:
+        change, backward = layer(x)
+        return x + change, lambda d_out: d_out + backward(d_out)
+
+    return forward
