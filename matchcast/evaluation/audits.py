@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchcast.config import DEFAULT_SPLIT, TEAM_WEEK, WEEK, Split
@@ -140,26 +140,27 @@ def measure_quantiles(plays: DataFrame, measures: Sequence[str]) -> DataFrame:
 
 def feed_cardinality(plays: DataFrame, aliases: DataFrame) -> DataFrame:
     """Sketched numbers of games, teams, passers and drives per season and, by merging those sketches, overall."""
-    counted = {
-        "n_games": "game_id",
-        "n_teams": "posteam",
-        "n_passers": "passer_player_id",
-        "n_drives": "IF(drive IS NULL, NULL, xxhash64(game_id, drive))",
-    }
-    # Hashing first also lets empty text count, which the sketch itself would skip.
-    sketches = [
-        F.expr(f"hll_sketch_agg(IF({value} IS NULL, NULL, xxhash64({value})), {SKETCH_PRECISION}) AS {name}")
-        for name, value in counted.items()
-    ]
+
+    def sketch(name: str, *values: str) -> Column:
+        # Hashing first lets pairs count, and also empty text, which the sketch itself would skip.
+        hashed = f"IF({values[-1]} IS NULL, NULL, xxhash64({', '.join(values)}))"
+        return F.expr(f"hll_sketch_agg({hashed}, {SKETCH_PRECISION}) AS {name}")
+
+    of_plays = plays.groupBy("season").agg(
+        F.expr("count(*) AS n_rows"),
+        sketch("n_games", "game_id"),
+        sketch("n_passers", "passer_player_id"),
+        sketch("n_drives", "game_id", "drive"),
+    )
+    offences = with_canonical(plays.select("season", "posteam").distinct(), aliases, "posteam")
+    estimates = ("n_games", "n_teams", "n_passers", "n_drives")
     return (
-        with_canonical(plays, aliases, "posteam")
-        .groupBy("season")
-        .agg(F.expr("count(*) AS n_rows"), *sketches)
-        .selectExpr("explode(array(string(season), 'all')) AS scope", "n_rows", *counted)
+        union_by_name([of_plays, offences.groupBy("season").agg(sketch("n_teams", "posteam"))])
+        .selectExpr("*", "explode(array(string(season), 'all')) AS scope")
         .groupBy("scope")
         .agg(
             F.expr("sum(n_rows) AS n_rows"),
-            *(F.expr(f"hll_sketch_estimate(hll_union_agg({name})) AS {name}") for name in counted),
+            *(F.expr(f"hll_sketch_estimate(hll_union_agg({name}, true)) AS {name}") for name in estimates),
         )
     )
 

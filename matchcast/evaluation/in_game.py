@@ -3,9 +3,10 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from matchcast.features.games import decided_games
-from matchcast.features.plays import PLAY_KEY, distinct_plays
+from matchcast.features.plays import GAME_BLOCK, PLAY_KEY, block_of, distinct_plays
 from matchcast.features.teams import with_canonical, with_canonical_sides
 
 QUARTER = """CASE WHEN game_seconds_remaining > 2700 THEN 1 WHEN game_seconds_remaining > 1800 THEN 2
@@ -15,12 +16,22 @@ QUARTER = """CASE WHEN game_seconds_remaining > 2700 THEN 1 WHEN game_seconds_re
 def plays_with_results(plays: DataFrame, schedules: DataFrame, aliases: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Distinct plays of decided games with ``wp``, the SQL columns ``keep``, and ``offence_won``.
 
-    The offence must be exactly one of the game's two teams.
+    The offence must be exactly one of the game's two teams. That is settled once per game and spelling, and
+    joined back on the key that the distinct plays are already partitioned by.
     """
+    rated = plays.where("wp IS NOT NULL AND posteam IS NOT NULL")
     results = with_canonical_sides(decided_games(schedules), aliases).where("home_team <> away_team")
-    rated = distinct_plays(plays.where("wp IS NOT NULL AND posteam IS NOT NULL").selectExpr(*PLAY_KEY, "posteam", "wp", *keep))
+    offences = rated.selectExpr("game_id", block_of(), "posteam").distinct().withColumn("team", F.col("posteam"))
+    won = "CASE team WHEN home_team THEN y_home WHEN away_team THEN 1 - y_home END"
+    winners = (
+        with_canonical(offences, aliases, "team")
+        .join(results, "game_id")
+        .groupBy(*GAME_BLOCK)
+        .agg(F.expr(f"map_from_entries(collect_list(struct(posteam, {won}))) AS won_by"))
+    )
     return (
-        with_canonical(rated.join(results.select("game_id", "home_team", "away_team", "y_home"), "game_id"), aliases, "posteam")
-        .where("posteam IN (home_team, away_team)")
-        .selectExpr("*", "IF(posteam = home_team, y_home, 1 - y_home) AS offence_won")
+        distinct_plays(rated.selectExpr(*PLAY_KEY, "posteam", "wp", *keep))
+        .join(winners, GAME_BLOCK)
+        .selectExpr("* EXCEPT (won_by)", "try_element_at(won_by, posteam) AS offence_won")
+        .where("offence_won IS NOT NULL")
     )

@@ -1,11 +1,12 @@
 """Features of a pairing: how one side's form compares with the other's, and how ripe it is for an upset."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from matchcast.operators.columns import first_present, quoted
+from matchcast.operators.packing import column_sql
 
 
 @dataclass(frozen=True)
@@ -18,12 +19,12 @@ class Comparison:
     nulls_as_zero: bool = False
     if_absent: str = "double(NULL)"
 
-    def sql(self, columns: set[str], strict: bool) -> str | None:
+    def sql(self, columns: dict[str, str], strict: bool) -> str | None:
         """With ``strict``, only an operand's preferred column will do, and without it there is no feature."""
         operands = [first_present(columns, names[:1] if strict else names) for names in (self.left, self.right)]
         if strict and None in operands:
             return None
-        terms = [name or self.if_absent for name in operands]
+        terms = [columns[name] if name else self.if_absent for name in operands]
         return f" {self.operator} ".join(f"coalesce({term}, 0D)" if self.nulls_as_zero else term for term in terms)
 
 
@@ -97,12 +98,13 @@ STRICT_MATCHUPS = {
 }
 
 # A gap in either direction in these features makes an upset more likely.
-_UPSET_GAPS = ("turnover_luck_gap", "momentum_mismatch_pass", "momentum_mismatch_rush", "pressure_mismatch")
+UPSET_GAPS = ("turnover_luck_gap", "momentum_mismatch_pass", "momentum_mismatch_rush", "pressure_mismatch")
 
 
-def operands(comparisons: Mapping[str, Comparison]) -> set[str]:
-    """The team-week columns, without a side's prefix, that these comparisons may read."""
-    return {name.split("_", 1)[1] for pair in comparisons.values() for name in (*pair.left, *pair.right)}
+def team_columns_behind(features: Iterable[str]) -> set[str]:
+    """The team-week columns, without a side's prefix, that these matchups or composites may read."""
+    comparisons = [(MATCHUPS | COMPOSITES)[feature] for feature in features]
+    return {name.split("_", 1)[1] for pair in comparisons for name in (*pair.left, *pair.right)}
 
 
 def with_matchups(games: DataFrame, strict: bool = False) -> DataFrame:
@@ -111,10 +113,10 @@ def with_matchups(games: DataFrame, strict: bool = False) -> DataFrame:
     The ``strict`` variant compares rest and travel too, never falls back to another column, and leaves out a
     feature whose inputs the table lacks.
     """
-    columns = set(games.columns)
+    columns = column_sql(games)
     comparisons = (STRICT_MATCHUPS if strict else MATCHUPS) | COMPOSITES
     features = {name: sql for name, pair in comparisons.items() if (sql := pair.sql(columns, strict))}
-    gaps = [f"coalesce(abs({features[name]}), 0D)" for name in _UPSET_GAPS if name in features]
+    gaps = [f"coalesce(abs({features[name]}), 0D)" for name in UPSET_GAPS if name in features]
     features["upset_propensity"] = " + ".join([f"greatest({features.get('volatility_sum', '0D')}, 0D)", *gaps])
     replaced = ", ".join(quoted(name) for name in features if name in columns)
     return games.selectExpr(

@@ -44,6 +44,10 @@ DERIVED_MEASURES = {
 }
 
 
+def block_of(play_id: str = "play_id") -> str:
+    return f"{play_id} div {PLAY_IDS_PER_BLOCK} AS play_block"
+
+
 def distinct_plays(plays: DataFrame) -> DataFrame:
     """Each play once, with its ``play_block``. Select the needed columns first: all of them are shuffled.
 
@@ -53,7 +57,7 @@ def distinct_plays(plays: DataFrame) -> DataFrame:
     """
     return (
         plays.selectExpr("game_id", f"{struct_sql(other_columns(plays, ['game_id']))} AS play")
-        .groupBy("game_id", F.expr(f"play.play_id div {PLAY_IDS_PER_BLOCK} AS play_block"))
+        .groupBy("game_id", F.expr(block_of("play.play_id")))
         .agg(F.expr("collect_set(play) AS plays"))
         .selectExpr(*GAME_BLOCK, "inline(plays)")
     )

@@ -11,6 +11,7 @@ from matchcast.features.injuries import IS_ABSENT_QUARTERBACK, absences_by_unit
 from matchcast.features.passers import passer_form_before
 from matchcast.features.team_weeks import BOTH_SIDES, column_of
 from matchcast.functions.dates import iso_date, utc_date
+from matchcast.operators.lookups import aggregate_as_lookup
 from matchcast.operators.sides import attach_sides, to_sides
 
 EFFICIENCY_RATES = ("pass_epa_pp", "rush_epa_pp", "off_sr")
@@ -18,17 +19,14 @@ EFFICIENCY_METRICS = [column_of(side, rate) for side in BOTH_SIDES for rate in E
 
 
 def efficiency_form(weekly_rates: DataFrame, win_rates: DataFrame) -> DataFrame:
-    """The part of ``pregame_team_features`` that says most about strength: recent efficiency and win share."""
+    """What says most about strength: recent efficiency and win share. Early weeks are left for the model to fill."""
     return means_before(win_rates, weekly_rates, EFFICIENCY_METRICS).join(win_rates, TEAM_WEEK)
 
 
 def timely_absences(reports: DataFrame, games: DataFrame) -> DataFrame:
     """Absences per unit and ``qb_out_count``, without reports changed after the team's first game day that week."""
-    game_days = (
-        to_sides(games.withColumn("day", iso_date("gameday")), [*WEEK, "day"], ["team"])
-        .groupBy(*TEAM_WEEK)
-        .agg(F.expr("min(day) AS game_day"))
-    )
+    sides = to_sides(games.withColumn("day", iso_date("gameday")), [*WEEK, "day"], ["team"])
+    game_days = aggregate_as_lookup(sides, TEAM_WEEK, F.expr("min(day) AS game_day"))
     is_late = F.coalesce(utc_date("date_modified") > F.col("game_day"), F.lit(False))
     timely = reports.join(game_days, TEAM_WEEK).where(~is_late)
     return absences_by_unit(timely, F.expr(f"count_if({IS_ABSENT_QUARTERBACK}) AS qb_out_count"))

@@ -96,6 +96,8 @@ RATES = {
 # Sample standard deviations of EPA, and the plays each is taken over.
 SPREADS = {"epa_sd": "true", "pass_epa_sd": "is_pass = 1", "rush_epa_sd": "is_pass = 0"}
 
+ALL_MEASURES = (*TOTALS, *RATES, *SPREADS)
+
 # Rates that describe what a side lets its opponent do; their columns end in '_allowed'.
 ALLOWED_BY_OFFENCE = ("pressure_rate",)
 ALLOWED_BY_DEFENCE = (
@@ -162,6 +164,7 @@ def side_measures(
 
     Only the play columns behind the chosen measures are read and shuffled.
     """
+    measures = list(dict.fromkeys(measures))
     rates = {name: RATES[name] for name in measures if name in RATES}
     spreads = [name for name in measures if name in SPREADS]
     needed = {*measures, *(total for rate in rates.values() for total in rate.totals)}
@@ -231,7 +234,6 @@ def weekly_rates(plays: DataFrame, aliases: DataFrame, measures: Collection[str]
     return side_by_side(side_measures(plays, aliases, measures))
 
 
-def weekly_measures(plays: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Everything the plays say about a team-week that has scrimmage plays."""
-    scrimmage = weekly_rates(plays, aliases, [*TOTALS, *RATES, *SPREADS])
-    return scrimmage.join(special_teams(plays, aliases), TEAM_WEEK, "left")
+def weekly_measures(plays: DataFrame, aliases: DataFrame, measures: Collection[str] = ALL_MEASURES) -> DataFrame:
+    """Offence, defence, special teams and kicking of every team-week that has scrimmage plays."""
+    return weekly_rates(plays, aliases, measures).join(special_teams(plays, aliases), TEAM_WEEK, "left")

@@ -1,9 +1,9 @@
 """Calibrating the market, and blending a model's opinion with it."""
 
-from dataclasses import dataclass, fields, replace
+from dataclasses import astuple, dataclass, fields, replace
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchcast.evaluation.metrics import SKILL_EPSILON, probability_metrics
@@ -14,7 +14,7 @@ from matchcast.models.picks import SERVED_RANGE
 from matchcast.models.scaling import Scaler, fit_scaler
 from matchcast.operators.holdout import with_holdout
 from matchcast.operators.ordering import column_percentile
-from matchcast.runtime import checkpointed, concurrently
+from matchcast.runtime import checkpointed, concurrently, small_table
 
 # Logits are capped at this percentile of their size, within these limits; the default applies without games.
 CAP_PERCENTILE = 0.99
@@ -56,6 +56,11 @@ class Blend:
         """Values that are absent or null take their defaults."""
         return cls(**{field.name: saved[field.name] for field in fields(cls) if saved.get(field.name) is not None})
 
+    def as_table(self, spark: SparkSession) -> DataFrame:
+        types = {int: "bigint", bool: "boolean"}
+        schema = ", ".join(f"{field.name} {types.get(field.type, 'double')}" for field in fields(self))
+        return small_table(spark, [astuple(self)], schema)
+
     def oriented(self, p_market: Column | str) -> Column:
         return 1 - as_column(p_market) if self.flipped else as_column(p_market)
 

@@ -18,6 +18,7 @@ from matchcast.functions.dates import MICROS_PER_DAY, iso_date, iso_instant, utc
 from matchcast.functions.numeric import clip_probability
 from matchcast.functions.odds import fair_probability, overround
 from matchcast.market.odds import closing_moneylines, flatten_snapshots, latest_snapshots
+from matchcast.operators.lookups import aggregate_as_lookup
 
 NAME_KEYS = ["home_key", "away_key"]
 
@@ -81,22 +82,21 @@ def with_matched_event(
     An event matches if it has the same home and away names and starts inside the week's search window. The one
     nearest to the start of the game's day wins, and the least id on a tie or without a valid day.
     """
-    games = with_name_keys(with_canonical_sides(schedules, aliases), teams).withColumns(
-        {"day_text": F.expr("coalesce(gameday, '')")}
-    )
+    named = with_name_keys(with_canonical_sides(schedules, aliases), teams)
+    games = named.selectExpr("*", "coalesce(gameday, '') AS day_text")
     fixture = [*NAME_KEYS, *WEEK, "day_text"]
     # One row per calendar week, so safe to broadcast.
     windows = F.broadcast(search_windows(schedules, today))
-    matches = (
+    in_window = (
         games.select(*fixture)
         .distinct()
         .join(windows, WEEK)
         .withColumn("day_start", F.unix_micros(utc_midnight(iso_date("day_text"))))
         .join(_candidates(snapshots), NAME_KEYS)
         .where(F.col("slot").between(_slot("window_start"), _slot("window_end")))
-        .groupBy(*fixture)
-        .agg(F.expr("min_by(event, struct(abs(event.start - day_start), event.event_id)) AS event"))
     )
+    nearest = F.expr("min_by(event, struct(abs(event.start - day_start), event.event_id)) AS event")
+    matches = aggregate_as_lookup(in_window, fixture, nearest)
     return games.join(matches, fixture, "left").select(*schedules.columns, "event")
 
 

@@ -8,9 +8,8 @@ from matchcast.functions.numeric import is_finite
 OUTSIDE_TEMPERATURE = 1.8841
 
 
-def with_outside_forecast(games: DataFrame, forecasts: DataFrame, temperature: float = OUTSIDE_TEMPERATURE) -> DataFrame:
-    """The games that have a finite forecast, with its raw ``logit``, calibrated ``model_logit`` and points."""
-    usable = forecasts.where(is_finite("home_logit")).selectExpr(
+def usable_forecasts(forecasts: DataFrame, temperature: float = OUTSIDE_TEMPERATURE) -> DataFrame:
+    """The finite forecasts, each with its raw ``logit``, calibrated ``model_logit`` and points."""
+    return forecasts.where(is_finite("home_logit")).selectExpr(
         "game_id", "home_logit AS logit", f"home_logit / {temperature!r}D AS model_logit", "home_points", "away_points"
     )
-    return games.join(usable, "game_id")

@@ -6,13 +6,12 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
 
 from matchcast.config import SIDES
 from matchcast.features.games import LINES, VENUE_COLUMNS
 from matchcast.features.matchups import MATCHUPS, UPSET_COLUMNS
 from matchcast.features.vocabulary import INDEX_COLUMNS
-from matchcast.operators.columns import quoted
+from matchcast.operators.packing import numeric_array, numeric_names
 
 # A feature whose deviation is below this is constant, and is only centred.
 MIN_SCALE = 1e-9
@@ -39,7 +38,7 @@ class Scaler:
 
 def feature_blocks(rows: DataFrame) -> dict[str, list[str]]:
     """The game, home and away features of game rows. Ids, scores, labels and betting lines are never features."""
-    numeric = [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
+    numeric = numeric_names(rows)
     venues = tuple(f"{name}_" for name in VENUE_COLUMNS)
     blocks = {"game": [name for name in numeric if name in GAME_FEATURES or name.startswith(venues)]}
     for side in SIDES:
@@ -52,9 +51,7 @@ def feature_blocks(rows: DataFrame) -> dict[str, list[str]]:
 
 def feature_array(rows: DataFrame, names: Sequence[str]) -> Column:
     """The array ``features`` in a saved order. A feature that the table lacks is null, so it scales to 0."""
-    present = set(rows.columns)
-    values = ", ".join(f"double({quoted(name) if name in present else 'NULL'})" for name in names)
-    return F.expr(f"array({values}) AS features")
+    return numeric_array(rows, names).alias("features")
 
 
 def fit_scalers(rows: DataFrame, width: int, n_subsets: int) -> list[Scaler]:

@@ -32,4 +32,4 @@ def sum_over_partitions(df: DataFrame, size: int, terms: Callable[[Batches], Ite
     while n_partials > FAN_IN:
         n_partials = math.ceil(n_partials / FAN_IN)
         partials = partial_sums(partials.repartition(n_partials), stored_sums)
-    return sum((np.frombuffer(row.total) for row in partials.collect()), np.zeros(size))
+    return sum(stored_sums(partials.toArrow().to_batches()), np.zeros(size))

@@ -7,7 +7,7 @@ table that is fitted by aggregation and applied by a join; it never has to fit o
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchcast.config import WEEK
@@ -16,6 +16,7 @@ from matchcast.features.vocabulary import TOKEN_COLUMNS, appearances
 from matchcast.functions.numeric import finite_or_null, sigmoid
 from matchcast.models.linear import LinearModel, linear_scores
 from matchcast.models.selection import select_penalty
+from matchcast.operators.lookups import aggregate_as_lookup
 
 CONTEXT = ("rest_diff", "is_div", "is_prime", "temp", "wind", "precip", "snow", "altitude_flag")
 COMPARED = (
@@ -62,16 +63,14 @@ class WinModel:
         return add_identity_weights(finite, self.identities, keep)
 
 
-def model_inputs(pregame_rows: DataFrame, features: Mapping[str, str] = WIN_FEATURES) -> DataFrame:
+def model_inputs(pregame_rows: DataFrame, features: Mapping[str, str] | Column = WIN_FEATURES) -> DataFrame:
     """Per game: identities, ``features``, whether they are all finite, and the ``label`` if there is a winner."""
-    values = ", ".join(f"double({sql})" for sql in features.values())
-    return pregame_rows.selectExpr(
-        "game_id",
-        *WEEK,
-        *TOKEN_COLUMNS,
-        "IF(home_score = away_score, NULL, int(home_score > away_score)) AS label",
-        f"array({values}) AS features",
-    ).selectExpr("*", "greatest(array_max(features), -array_min(features), 0D) < double('inf') AS is_finite")
+    if not isinstance(features, Column):
+        features = F.expr("array(" + ", ".join(f"double({sql})" for sql in features.values()) + ")")
+    label = F.expr("IF(home_score = away_score, NULL, int(home_score > away_score)) AS label")
+    return pregame_rows.select("game_id", *WEEK, *TOKEN_COLUMNS, label, features.alias("features")).selectExpr(
+        "*", "greatest(array_max(features), -array_min(features), 0D) < double('inf') AS is_finite"
+    )
 
 
 def trainable_counts(inputs: DataFrame) -> DataFrame:
@@ -88,7 +87,7 @@ def fit_identity_weights(train: DataFrame, keys: Sequence[str] = ()) -> DataFram
     """Per ``keys`` and identity: one penalised Newton step towards what ``form_logit`` leaves unexplained."""
     surprises = train.withColumn("p", sigmoid("form_logit"))
     step = f"sum(sign * (label - p)) / (sum(p * (1 - p)) + {IDENTITY_PENALTY}D) AS weight"
-    return appearances(surprises, [*keys, "label", "p"]).groupBy(*keys, "domain", "token").agg(F.expr(step))
+    return aggregate_as_lookup(appearances(surprises, [*keys, "label", "p"]), [*keys, "domain", "token"], F.expr(step))
 
 
 def add_identity_weights(games: DataFrame, weights: DataFrame, keep: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:

@@ -39,4 +39,5 @@ def struct_sql(columns: Iterable[str]) -> str:
 
 
 def double_array_sql(columns: Iterable[str]) -> str:
-    return "array(" + ", ".join(f"double({quoted(name)})" for name in columns) + ")"
+    values = ", ".join(f"double({quoted(name)})" for name in columns)
+    return f"array({values})" if values else "array_repeat(0D, 0)"

@@ -17,6 +17,7 @@ from matchcast.features.teams import with_canonical_sides
 from matchcast.operators import one_hot
 from matchcast.operators.checks import require_any, require_none, require_unique
 from matchcast.operators.ordering import column_percentile
+from matchcast.operators.packing import unpacked
 from matchcast.runtime import checkpointed, concurrently
 from matchcast.sources.feeds import Feeds, report_missing_seasons
 from matchcast.sources.tables import read_first_existing, read_table, write_table
@@ -44,6 +45,10 @@ def weekly_measures(feeds: Feeds) -> DataFrame:
     return team_weeks.weekly_measures(feeds["plays"], feeds["team_aliases"])
 
 
+def win_rates(feeds: Feeds) -> DataFrame:
+    return schedule.win_rates(regular_season(feeds))
+
+
 def labelled_games(feeds: Feeds, season_type: str | None = REGULAR_SEASON, tie_mode: str = "drop") -> DataFrame:
     """The games before encoding. The plays are read only if the schedule has a score column without values."""
     schedules = feeds.read("schedules", required=GAME_TABLE_INPUTS)
@@ -63,28 +68,26 @@ def write_games_core(
     """The labelled game table with encoded identities, filled weather and a 0/1 column per roof and surface."""
     labelled = checkpointed(labelled_games(feeds, season_type, tie_mode))
 
-    def checked_vocabularies() -> DataFrame:
+    def check() -> None:
         require_unique(labelled, ["game_id"], "the schedule")
         require_none(labelled, "y_home NOT BETWEEN 0 AND 1", "labels lie outside 0 to 1")
-        return write_vocabularies(labelled, vocabulary_path)
 
-    vocabularies, medians, venues = concurrently(
+    _, vocabularies, medians, venues = concurrently(
         feeds.spark,
-        checked_vocabularies,
+        check,
+        lambda: vocabulary.build_vocabularies(labelled),
         lambda: column_percentile(labelled, games.MEDIAN_FILLED, 0.5),
         lambda: one_hot.find_features(labelled, games.VENUE_COLUMNS),
     )
-    encoded = vocabulary.encode_games(labelled.fillna(medians), vocabularies)
+    vocabulary.save_vocabularies(vocabularies, vocabulary_path)
+    saved = vocabulary.load_vocabularies(feeds.spark, vocabulary_path)
+    encoded = vocabulary.encode_games(labelled.fillna(medians), saved)
     return write_table(one_hot.with_flag_columns(encoded, games.VENUE_COLUMNS, venues), path)
 
 
-def write_team_week_features(feeds: Feeds, path: str, measures: DataFrame | None = None) -> DataFrame:
-    played, win_rates = concurrently(
-        feeds.spark,
-        lambda: checkpointed(weekly_measures(feeds)) if measures is None else measures,
-        lambda: checkpointed(schedule.win_rates(regular_season(feeds))),
-    )
-    return write_table(team_week_features(played, win_rates), path)
+def write_team_week_features(feeds: Feeds, path: str) -> DataFrame:
+    inputs = concurrently(feeds.spark, lambda: checkpointed(weekly_measures(feeds)), lambda: checkpointed(win_rates(feeds)))
+    return write_table(unpacked(team_week_features(*inputs)), path)
 
 
 def write_compact_features(feeds: Feeds, path: str) -> DataFrame:
@@ -139,7 +142,7 @@ def write_game_rows(
 def pregame_rows(
     feeds: Feeds, full: bool = False, measures: DataFrame | None = None, weeks: DataFrame | None = None
 ) -> DataFrame:
-    """Game rows from pre-game knowledge only: what the win model needs or, with ``full``, every feature."""
+    """Game rows from pre-game knowledge only: what the win model needs or, with ``full``, every feature, packed."""
     teams, regular = feeds["teams"], regular_season(feeds)
     listed = schedule.with_backfilled_personnel(labelled_games(feeds))
 
@@ -151,8 +154,8 @@ def pregame_rows(
         return checkpointed(team_weeks.weekly_rates(feeds["plays"], feeds["team_aliases"], pregame.EFFICIENCY_RATES))
 
     def team_form() -> DataFrame:
-        played, win_rates = concurrently(feeds.spark, played_weeks, lambda: checkpointed(schedule.win_rates(regular)))
-        return checkpointed((pregame_team_features if full else pregame.efficiency_form)(played, win_rates))
+        inputs = concurrently(feeds.spark, played_weeks, lambda: checkpointed(schedule.win_rates(regular)))
+        return checkpointed((pregame_team_features if full else pregame.efficiency_form)(*inputs))
 
     games_so_far, *tables = concurrently(
         feeds.spark,

@@ -12,7 +12,7 @@ import uuid
 from collections.abc import Callable
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass, field, replace
-from functools import partial
+from functools import cached_property, partial
 from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
@@ -20,8 +20,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchcast.config import DEFAULT_SPLIT, Split
 from matchcast.evaluation.audits import scored_games_by_season
+from matchcast.features.games import LINES
+from matchcast.features.team_features import team_week_features
 from matchcast.models.bundle import Bundle
 from matchcast.operators.checks import require_none
+from matchcast.operators.packing import unpacked
 from matchcast.plans import features, maintenance, training
 from matchcast.plans.serving import Forecaster
 from matchcast.sources import files
@@ -45,12 +48,17 @@ class Stage(NamedTuple):
 
 @dataclass(frozen=True)
 class Workflow:
-    """The stages under one ``base`` folder. Use a new one when the feeds have changed."""
+    """The stages under one ``base`` folder. Use a new one when the feeds have changed.
+
+    With ``packed``, the wide tables keep the play-based features in array columns, which is much faster to
+    build and to train on. Leave it off where people or other tools read those tables.
+    """
 
     feeds: Feeds
     base: str
     split: Split = DEFAULT_SPLIT
     today: dt.date = field(default_factory=dt.date.today)
+    packed: bool = False
 
     @property
     def spark(self) -> SparkSession:
@@ -64,7 +72,7 @@ class Workflow:
     def pick_sheets(self) -> str:
         return f"{self.base}/processed/pick_sheets"
 
-    @property
+    @cached_property
     def pinned(self) -> Feeds:
         """The feeds with the schedule, which changes by the hour, as it was when this workflow began."""
         return replace(self.feeds, paths={**self.feeds.paths, "schedules": self.path("schedules")})
@@ -110,7 +118,7 @@ class Workflow:
 
     def _finish(self, stage: str, inputs: list[Future]) -> str:
         """Wait for the inputs, write the stage unless it is up to date, and return its version."""
-        settings = repr((self.feeds.seasons and list(self.feeds.seasons), self.split))
+        settings = repr((self.feeds.seasons and list(self.feeds.seasons), self.split, self.packed))
         basis = {"settings": settings, "inputs": [future.result() for future in inputs]}
         receipt_path = f"{self.path(stage)}/_RECEIPT.json"
         try:
@@ -128,6 +136,11 @@ class Workflow:
         return version
 
 
+def _team_week_features(flow: Workflow, path: str) -> None:
+    table = team_week_features(flow.read("weekly_measures"), flow.read("win_rates"))
+    write_table(table if flow.packed else unpacked(table), path)
+
+
 def _game_rows(flow: Workflow, path: str, strict: bool = False) -> None:
     inputs = map(flow.path, ("games_core", *TEAM_TABLES))
     features.write_game_rows(flow.spark, *inputs, path, teams=flow.feeds["teams"], strict=strict)
@@ -145,6 +158,12 @@ def _pregame_rows(flow: Workflow, path: str) -> None:
     write_table(rows, path)
 
 
+def _own_blend(flow: Workflow, path: str) -> None:
+    games = flow.pinned["schedules"].drop(*LINES).join(flow.read("attach_market_lines").select("game_id", *LINES), "game_id")
+    logits = flow.read("train_win_classifier").selectExpr("game_id", "logit / temperature AS model_logit")
+    write_table(training.fit_market_blend(games, logits, flow.bundle, flow.split).as_table(flow.spark), path)
+
+
 def _picks(flow: Workflow, path: str) -> None:
     write_table(flow.forecaster().predict_pure(flow.split.live, None, flow.pick_sheets, align_scores=True), path)
 
@@ -167,11 +186,8 @@ STAGES = {
         ("schedules",),
         lambda flow, path: features.write_games_core(flow.pinned, path, f"{flow.base}/interim/vocabularies"),
     ),
-    "team_week_features": Stage(
-        "interim",
-        ("schedules", "weekly_measures"),
-        lambda flow, path: features.write_team_week_features(flow.pinned, path, flow.read("weekly_measures")),
-    ),
+    "win_rates": Stage("interim", ("schedules",), lambda flow, path: write_table(features.win_rates(flow.pinned), path)),
+    "team_week_features": Stage("interim", ("weekly_measures", "win_rates"), _team_week_features),
     "injury_counts": Stage("interim", (), lambda flow, path: features.write_injury_counts(flow.feeds, path)),
     "rest_travel": Stage("interim", ("schedules",), lambda flow, path: features.write_rest_travel(flow.pinned, path)),
     "qb_form": Stage(
@@ -194,5 +210,6 @@ STAGES = {
     "fit_feature_scalers": _model_stage(training.fit_feature_scalers, "game_rows"),
     "train_score_models": _model_stage(training.train_score_models, "game_rows", "fit_feature_scalers"),
     "train_win_classifier": _model_stage(training.train_win_classifier, "pregame_rows"),
+    "fit_market_blend": Stage("models", ("train_win_classifier", "attach_market_lines"), _own_blend),
     "predict_week_pure": Stage("processed", ("train_score_models", "train_win_classifier"), _picks),
 }

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from matchcast.features.games import decided_games, modelled_games
 from matchcast.features.teams import with_canonical_sides
 from matchcast.models.bundle import Bundle
-from matchcast.models.outside import with_outside_forecast
+from matchcast.models.outside import usable_forecasts
 from matchcast.plans.workflow import Workflow
 from matchcast.runtime import new_folder
 from matchcast.sources.feeds import Feeds
@@ -21,9 +21,13 @@ def canonical_games(feeds: Feeds) -> DataFrame:
     return with_canonical_sides(modelled_games(feeds["schedules"]), feeds["team_aliases"])
 
 
+def outside_logits(feeds: Feeds) -> DataFrame:
+    return usable_forecasts(feeds["outside_forecasts"])
+
+
 def forecast_games(feeds: Feeds) -> DataFrame:
     """Games of any type, played or not, that have a finite outside forecast."""
-    return with_outside_forecast(feeds["schedules"], feeds["outside_forecasts"])
+    return feeds["schedules"].join(outside_logits(feeds), "game_id")
 
 
 def settled_forecasts(feeds: Feeds) -> DataFrame:
@@ -35,5 +39,5 @@ def new_bundle(spark: SparkSession) -> Bundle:
     return Bundle(spark, new_folder(spark, "models"))
 
 
-def new_workflow(spark: SparkSession, data_dir: str) -> Workflow:
-    return Workflow(Feeds(spark, data_dir), new_folder(spark, "workflow"), today=AS_OF)
+def new_workflow(spark: SparkSession, data_dir: str, packed: bool = False) -> Workflow:
+    return Workflow(Feeds(spark, data_dir), new_folder(spark, "workflow"), today=AS_OF, packed=packed)

@@ -1,7 +1,5 @@
 """Odds, lines, and blending the outside forecast with the market."""
 
-from dataclasses import astuple, fields
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,8 +20,8 @@ from matchcast.market.blend import (
 )
 from matchcast.models.picks import served_probability
 from matchcast.plans import maintenance, serving, training
-from matchcast.queries.common import AS_OF, forecast_games, new_bundle, settled_forecasts
-from matchcast.runtime import new_folder, small_table
+from matchcast.queries.common import AS_OF, forecast_games, new_bundle, outside_logits, settled_forecasts
+from matchcast.runtime import new_folder
 from matchcast.sources.feeds import Feeds
 
 
@@ -89,17 +87,15 @@ def calibrate_market(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_market_blend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved values of the blend of outside forecast and market, fitted on the validation season."""
-    blend = training.fit_market_blend(settled_forecasts(Feeds.declared(spark, data_dir)), new_bundle(spark))
-    types = {int: "bigint", bool: "boolean"}
-    schema = ", ".join(f"{field.name} {types.get(field.type, 'double')}" for field in fields(Blend))
-    return small_table(spark, [astuple(blend)], schema)
+    feeds = Feeds.declared(spark, data_dir)
+    return training.fit_market_blend(feeds["schedules"], outside_logits(feeds), new_bundle(spark)).as_table(spark)
 
 
 def season_overlays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test season under a freshly fitted blend; each week's overlays are exported."""
     feeds = Feeds.declared(spark, data_dir)
     games = settled_forecasts(feeds).where(HAS_MONEYLINES)
-    blend = training.fit_market_blend(games, new_bundle(spark))
+    blend = training.fit_market_blend(feeds["schedules"], outside_logits(feeds), new_bundle(spark))
     test = with_canonical_sides(games.where(f"season = {DEFAULT_SPLIT.test}"), feeds["team_aliases"])
     return serving.export_season_overlays(test, blend, new_folder(spark, "overlay_sheets"))
 

@@ -15,12 +15,12 @@ from matchcast.sources.feeds import Feeds
 
 def fit_feature_scalers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The game, home and away features with their fill values and scales from the training seasons."""
-    return new_workflow(spark, data_dir).result("fit_feature_scalers")
+    return new_workflow(spark, data_dir, packed=True).result("fit_feature_scalers")
 
 
 def train_score_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every game's points as projected by two ridge regressions on all scaled features."""
-    return new_workflow(spark, data_dir).result("train_score_models")
+    return new_workflow(spark, data_dir, packed=True).result("train_score_models")
 
 
 def train_win_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,12 +58,13 @@ def weekly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_week_pure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model-only picks for every week of the live season, from freshly trained and saved models."""
-    return new_workflow(spark, data_dir).result("predict_week_pure")
+    return new_workflow(spark, data_dir, packed=True).result("predict_week_pure")
 
 
 def predict_week_blended(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live season's games blended with the market by the house blend; overlays are exported by week."""
-    flow = new_workflow(spark, data_dir).run("train_score_models", "train_win_classifier", "attach_market_lines")
+    flow = new_workflow(spark, data_dir, packed=True)
+    flow.run("train_score_models", "train_win_classifier", "attach_market_lines")
     flow.bundle.save_blend(HOUSE_BLEND)
     sheets, lines = f"{flow.base}/processed/overlay_sheets", flow.read("attach_market_lines")
     return flow.forecaster().predict_blended(flow.split.live, None, sheets, lines, align_scores=True)

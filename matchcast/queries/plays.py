@@ -4,7 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchcast.config import TEAM_WEEK
 from matchcast.features import team_weeks
-from matchcast.features.adjustments import FUMBLE_LUCK, SHRUNK_RATES, with_relative_tempo, with_shrunk_rates
+from matchcast.features.adjustments import (
+    FUMBLE_LUCK,
+    FUMBLE_TOTALS,
+    SHRINKAGE_TOTALS,
+    SHRUNK_RATES,
+    with_relative_tempo,
+    with_shrunk_rates,
+)
 from matchcast.features.form import form_by_metric
 from matchcast.features.plays import DERIVED_MEASURES, PLAY_KEY, scrimmage_plays
 from matchcast.operators.columns import other_columns
@@ -48,12 +55,9 @@ def special_teams_and_kicking(spark: SparkSession, data_dir: str) -> DataFrame:
 def shrunk_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six noisy weekly offence rates shrunk towards their season means, and fumble luck."""
     plays, aliases = _plays_and_aliases(spark, data_dir)
-    totals = [
-        *("d3p_succ", "d3p_att", "d3r_succ", "d3r_att", "ints", "n_pass", "fum", "fum_lost", "n_off_plays"),
-        *("sacks", "qb_hits", "pressures"),
-    ]
-    offences = team_weeks.side_measures(plays, aliases, totals, sides=["off"])
-    kicking = team_weeks.special_teams(plays, aliases).select(*TEAM_WEEK, "k_fg4055_att", "k_fg4055_made")
+    offences = team_weeks.side_measures(plays, aliases, [*SHRINKAGE_TOTALS, *FUMBLE_TOTALS], sides=["off"])
+    field_goals = plays.where("play_type = 'field_goal'")
+    kicking = team_weeks.special_teams(field_goals, aliases).select(*TEAM_WEEK, "k_fg4055_att", "k_fg4055_made")
     shrunk = with_shrunk_rates(checkpointed(offences.join(kicking, TEAM_WEEK, "left")))
     priors = [rate.prior for rate in SHRUNK_RATES.values()]
     return shrunk.selectExpr(*TEAM_WEEK, *(f"{name}_shr" for name in SHRUNK_RATES), *priors, FUMBLE_LUCK)

@@ -53,7 +53,7 @@ def written(df: DataFrame) -> DataFrame:
 
 def collect_bounded(df: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect a result that is small by design, and fail rather than truncate it if it is not."""
-    rows = df.coalesce(1).take(limit + 1)
+    rows = df.take(limit + 1)
     if len(rows) > limit:
         raise ValueError(f"expected at most {limit} {what}, found more")
     return rows

@@ -24,8 +24,8 @@ class Feeds:
     A feed is ``<folder>/<name>.parquet``, ``<name>.csv`` or ``<name>``, each a file or a folder. ``paths``
     overrides that per feed with one path or several, such as one per season, whose columns may differ.
 
-    With ``inspect``, the files' own columns are checked and converted. Without it they are taken to be
-    ``<name>.parquet`` in the declared layout, which saves a job per feed.
+    With ``inspect``, a feed's files are listed once, and their own columns are checked and converted. Without it
+    they are taken to be ``<name>.parquet`` in the declared layout, which saves a job per feed.
     """
 
     spark: SparkSession
@@ -33,6 +33,7 @@ class Feeds:
     seasons: Sequence[int] | None = None
     paths: Mapping[str, str | Sequence[str]] = field(default_factory=dict)
     inspect: bool = True
+    _opened: dict[str, list[DataFrame]] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     @classmethod
     def declared(cls, spark: SparkSession, folder: str) -> "Feeds":
@@ -46,8 +47,9 @@ class Feeds:
         schema = FEED_SCHEMAS[name]
         if not self.inspect:
             return self._in_seasons(self.spark.read.schema(schema.ddl).parquet(f"{self.folder}/{name}.parquet"))
-        parts = [read_table(self.spark, path, infer_csv_types=False) for path in self._locate(name)]
-        return self._in_seasons(union_by_name([conform(part, name, required) for part in parts]))
+        if name not in self._opened:
+            self._opened[name] = [read_table(self.spark, path, infer_csv_types=False) for path in self._locate(name)]
+        return self._in_seasons(union_by_name([conform(part, name, required) for part in self._opened[name]]))
 
     def read_or_empty(self, name: str) -> DataFrame:
         """Read a feed that jobs can do without: if it is unavailable or has no keys, it is empty."""

@@ -6,9 +6,11 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+_PATH_CLASS = "org.apache.hadoop.fs.Path"
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    location = getattr(spark._jvm, _PATH_CLASS)(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 

@@ -11,7 +11,10 @@ from matchcast.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
-CSV_DIALECT = {"header": "true", "escape": '"', "multiLine": "true"}
+_CSV_DIALECT = {"header": True, "escape": '"'}
+_CSV_WRITING = {**_CSV_DIALECT, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# With a null marker of its own, the reader keeps a quoted empty text apart from an empty field, which is null.
+_CSV_READING = {**_CSV_DIALECT, "multiLine": True, "nullValue": r"\N"}
 
 
 def is_csv(path: str) -> bool:
@@ -25,7 +28,7 @@ def read_table(spark: SparkSession, path: str, infer_csv_types: bool = True) ->
     if not files.is_file(spark, path) and (table := VersionedTable(spark, path)).exists():
         return table.read()
     if is_csv(path):
-        return spark.read.options(**CSV_DIALECT, inferSchema=infer_csv_types).csv(path)
+        return spark.read.options(**_CSV_READING, inferSchema=infer_csv_types).csv(path)
     return spark.read.parquet(path)
 
 
@@ -55,8 +58,8 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> D
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by)
     reader = df.sparkSession.read.schema(df.schema)
     if is_csv(path):
-        writer.options(**CSV_DIALECT, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)
-        return reader.options(**CSV_DIALECT).csv(path)
+        writer.options(**_CSV_WRITING).csv(path)
+        return reader.options(**_CSV_READING).csv(path)
     writer.parquet(path)
     return reader.parquet(path)
 
