@@ -99,6 +99,7 @@ def check_feeds(
     """One row per rule on the keys, join cardinalities and values that features and models rely on."""
     team_weeks = with_canonical(to_sides(schedules, WEEK, ["team"]), aliases, "team").groupBy(*TEAM_WEEK).count()
     listed = teams.selectExpr("team_abbr AS team", "true AS is_listed").distinct()
+    playing = team_weeks.select("team").distinct().join(listed, "team", "left")
     games = schedules.groupBy("game_id").count().join(_games_with_plays(plays), "game_id", "full")
     finite = " AND ".join(f"abs({name}) < double('inf')" for name in ("home_logit", "home_points", "away_points"))
     checks = [
@@ -115,7 +116,7 @@ def check_feeds(
         ),
         _rules(plays.groupBy(*PLAY_KEY).count(), {"play_key_unique": ("true", "count > 1")}),
         _rules(team_weeks, {"one_game_per_week": ("true", "count > 1")}),
-        _rules(team_weeks.select("team").distinct().join(listed, "team", "left"), {"team_listed": ("true", "is_listed IS NULL")}),
+        _rules(playing, {"team_listed": ("true", "is_listed IS NULL")}),
         _rules(forecasts, {"forecast_finite": ("true", f"({finite}) IS NOT TRUE")}),
     ]
     return union_by_name(checks).selectExpr("*", "n_failed = 0 AS passed")

@@ -6,7 +6,7 @@ All folds are fitted in the same few passes over the games, so twenty folds cost
 
 import logging
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from statistics import fmean
@@ -134,9 +134,11 @@ def _held_out_conditions(inputs: DataFrame, folds: Sequence[Fold], quotas: Seque
         "label", "draw", F.explode(_folds_where([fold.earlier for fold in folds])).alias("fold")
     )
     quota = double_array(quotas)[F.col("fold")][F.col("label")].cast("bigint")
-    last_draw = {(row.fold, row.label): row.cut_off for row in cut_offs(candidates, ["fold", "label"], quota)}
+    last_draw = defaultdict(str)
+    for row in cut_offs(candidates, ["fold", "label"], quota):
+        last_draw[row.fold, row.label] = row.cut_off
     return [
-        f"({fold.earlier} AND draw <= IF(label = 1, '{last_draw.get((index, 1), '')}', '{last_draw.get((index, 0), '')}'))"
+        f"({fold.earlier} AND draw <= IF(label = 1, '{last_draw[index, 1]}', '{last_draw[index, 0]}'))"
         for index, fold in enumerate(folds)
     ]
 
@@ -167,7 +169,8 @@ def _metrics(scored: DataFrame, temperatures: Sequence[float]) -> list[dict]:
         .withColumn("temperature", double_array(temperatures)[F.col("fold")])
         .selectExpr("fold", "y_home", "stack(2, false, logit, true, logit / temperature) AS (is_scaled, logit)")
     )
-    found = {(row.fold, row.is_scaled): row for row in probability_metrics(both, ["fold", "is_scaled"], sigmoid("logit")).collect()}
+    two_per_fold = probability_metrics(both, ["fold", "is_scaled"], sigmoid("logit"))
+    found = {(row.fold, row.is_scaled): row for row in two_per_fold.collect()}
     return [
         {"temperature": temperature, "logloss_raw": found[fold, False].logloss}
         | {name: found[fold, True][name] for name in METRICS}

@@ -10,8 +10,8 @@ from matchcast.functions.numeric import as_column, clip_probability, is_finite,
 METRICS = ["logloss", "brier", "auc", "accuracy"]
 METRIC_EPSILON = 1e-7
 SKILL_EPSILON = 1e-6
-# The range of probabilities is cut into this many blocks, so no task sorts a whole group for its AUC.
-AUC_BLOCKS = 4096
+# No task sorts a whole group for its AUC. Blocks are even in log-odds, so finest where sure forecasts pile up.
+BLOCKS_PER_LOGIT = 16_384
 
 
 def probability_metrics(df: DataFrame, keys: Sequence[str], p: Column | str, label: str = "y_home") -> DataFrame:
@@ -27,7 +27,7 @@ def probability_metrics(df: DataFrame, keys: Sequence[str], p: Column | str, lab
         .groupBy(*keys, F.when(is_finite("p"), clipped).alias("p"))
         .agg(F.expr(f"count_if({label} = 1) AS won"), F.expr(f"count_if({label} = 0) AS lost"))
         .where("p IS NOT NULL")
-        .selectExpr("*", f"int(p * {AUC_BLOCKS}) AS block")
+        .selectExpr("*", f"floor(ln(p / (1 - p)) * {BLOCKS_PER_LOGIT}) AS block")
     )
     by_block = (
         by_value.selectExpr("*", f"sum(lost) OVER (PARTITION BY {group}, block ORDER BY p) - lost / 2 AS beaten")
@@ -63,7 +63,11 @@ def score_errors(games: DataFrame, keys: Sequence[str], home: str, away: str) ->
         games.selectExpr(*keys, f"{targets} AS (target, error)")
         .where(is_finite("error"))
         .groupBy(*keys, "target")
-        .agg(F.expr("count(*) AS n_games"), F.expr("avg(abs(error)) AS mae"), F.expr("sqrt(avg(error * error)) AS rmse"))
+        .agg(
+            F.expr("count(*) AS n_games"),
+            F.expr("avg(abs(error)) AS mae"),
+            F.expr("sqrt(avg(error * error)) AS rmse"),
+        )
     )
 
 

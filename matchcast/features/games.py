@@ -41,11 +41,8 @@ def modelled_games(schedules: DataFrame) -> DataFrame:
 
 def decided_games(schedules: DataFrame) -> DataFrame:
     """Regular-season games that have a winner, labelled ``y_home``: 1 for a home win, else 0."""
-    return only_decided(of_season_type(schedules))
-
-
-def only_decided(games: DataFrame) -> DataFrame:
-    return games.where("home_score <> away_score").withColumn("y_home", F.expr("int(home_score > away_score)"))
+    decided = of_season_type(schedules).where("home_score <> away_score")
+    return decided.withColumn("y_home", F.expr("int(home_score > away_score)"))
 
 
 def with_outcomes(games: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ Plays are by far the largest table, so they are shuffled once, by game, with onl
 
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchcast.operators.columns import other_columns, struct_sql
@@ -15,7 +15,7 @@ PLAY_KEY = ["game_id", "play_id"]
 PLAY_CONTEXT = ["season", "week", "posteam", "defteam"]
 
 # A game is cut into blocks of this many play ids. An ordinary game is one block; a runaway one is spread out.
-PLAY_IDS_PER_BLOCK = 16_384
+PLAY_IDS_PER_BLOCK = 8_192
 GAME_BLOCK = ["game_id", "play_block"]
 
 IS_SCRIMMAGE = (
@@ -23,25 +23,23 @@ IS_SCRIMMAGE = (
     "AND coalesce(two_point_attempt, 0) = 0"
 )
 
-# Each flag is 1 where its condition holds, and 0 where it is false or unknown. The state of the game comes
-# from the win probability, or from the score if the feed has no win probability at all.
+# Each flag is 1 where its condition holds, and 0 where it is false or unknown.
 PLAY_FLAGS = {
     "is_pass": "play_type = 'pass'",
     "is_run": "play_type = 'run'",
     "is_d3": "down = 3",
     "exp_pass": "play_type = 'pass' AND (yards_gained >= 20 OR air_yards >= 20)",
     "exp_run": "play_type = 'run' AND yards_gained >= 10",
-    "is_close": "IF(feed_has_wp, wp BETWEEN 0.2D AND 0.8D, abs(coalesce(score_differential, 0)) <= 7)",
-    "is_lead": "IF(feed_has_wp, wp >= 0.9D, score_differential >= 14)",
+    "is_close": "wp BETWEEN 0.2D AND 0.8D",
+    "is_lead": "wp >= 0.9D",
     "is_trail": "score_differential <= -7",
     "has_motion": r"motion RLIKE '[^ \t\r\n]'",
     "is_shotgun": "contains(lower(offense_formation), 'shotgun')",
     "is_under_center": "contains(lower(offense_formation), 'under center')",
 }
-DERIVED_MEASURES = {
-    **{name: f"IF({condition}, 1, 0)" for name, condition in PLAY_FLAGS.items()},
-    "pressure_events": "coalesce(sack, 0) + coalesce(qb_hit, 0) + coalesce(pressure, 0)",
-}
+# The state of the game in a feed that has no win probability at all.
+FLAGS_BY_SCORE = {"is_close": "abs(coalesce(score_differential, 0)) <= 7", "is_lead": "score_differential >= 14"}
+PRESSURE_EVENTS = "coalesce(sack, 0) + coalesce(qb_hit, 0) + coalesce(pressure, 0)"
 
 
 def block_of(play_id: str = "play_id") -> str:
@@ -66,16 +64,16 @@ def distinct_plays(plays: DataFrame) -> DataFrame:
 def scrimmage_plays(plays: DataFrame, measures: Collection[str]) -> DataFrame:
     """Ordinary passes and runs, each once, with their key, ``PLAY_CONTEXT`` and the chosen measures.
 
-    A measure is one of ``DERIVED_MEASURES``, a column of the feed, or ``play_sec``: the clock used since the
-    game's previous scrimmage play, whichever team ran it; 0 if that is unknown or the clock ran backwards.
+    A measure is one of ``PLAY_FLAGS``, a column of the feed, ``pressure_events``, or ``play_sec``: the clock used
+    since the game's previous scrimmage play, whichever team ran it; 0 if that is unknown or negative.
     """
-    kept = plays.where(IS_SCRIMMAGE)
-    flagged = kept
-    if "is_close" in measures or "is_lead" in measures:
-        flagged = kept.withColumn("feed_has_wp", kept.where("wp IS NOT NULL").exists())
-    own = ["game_seconds_remaining" if name == "play_sec" else name for name in measures]
-    values = [f"{DERIVED_MEASURES.get(name, name)} AS {name}" for name in dict.fromkeys(own)]
-    distinct = distinct_plays(flagged.selectExpr(*PLAY_KEY, *PLAY_CONTEXT, *values))
+    kept, flags = plays.where(IS_SCRIMMAGE), PLAY_FLAGS
+    if FLAGS_BY_SCORE.keys() & set(measures) and kept.where("wp IS NOT NULL").isEmpty():
+        flags = PLAY_FLAGS | FLAGS_BY_SCORE
+    derived = {name: f"IF({condition}, 1, 0) AS {name}" for name, condition in flags.items()}
+    derived |= {"pressure_events": f"{PRESSURE_EVENTS} AS pressure_events", "play_sec": "game_seconds_remaining"}
+    values = dict.fromkeys(derived.get(name, name) for name in measures)
+    distinct = distinct_plays(kept.selectExpr(*PLAY_KEY, *PLAY_CONTEXT, *values))
     return with_play_seconds(distinct, has_long_games(kept)) if "play_sec" in measures else distinct
 
 
@@ -96,6 +94,7 @@ def with_play_seconds(distinct: DataFrame, long_games: bool) -> DataFrame:
     return distinct.withColumn("play_sec", F.expr(in_block["play_sec"]))
 
 
-def epa_level(plays: DataFrame) -> Column:
-    """A scalar near the feed's EPA values, normally 0. Squares taken around it keep their precision."""
-    return plays.where("epa IS NOT NULL").selectExpr("round(epa, -2)").limit(1).scalar()
+def epa_level(plays: DataFrame) -> float:
+    """A number near the feed's EPA values, normally 0. Squares taken around it keep their precision."""
+    sample = plays.where("epa IS NOT NULL").select("epa").first()
+    return round(sample.epa, -2) if sample else 0.0

@@ -12,7 +12,7 @@ from matchcast.features.passers import passer_form_before
 from matchcast.features.team_weeks import BOTH_SIDES, column_of
 from matchcast.functions.dates import iso_date, utc_date
 from matchcast.operators.lookups import aggregate_as_lookup
-from matchcast.operators.sides import attach_sides, to_sides
+from matchcast.operators.sides import attach_sides, both_sides, to_sides
 
 EFFICIENCY_RATES = ("pass_epa_pp", "rush_epa_pp", "off_sr")
 EFFICIENCY_METRICS = [column_of(side, rate) for side in BOTH_SIDES for rate in EFFICIENCY_RATES]
@@ -53,9 +53,9 @@ def build_pregame_rows(
     """
     with_starters = attach_sides(with_surroundings(games, teams), starter_form, entity="qb_id")
     tables = {"team_features": team_features, "absences": absences, "rest_travel": rest_travel}
-    helpers, flags = [], []
+    helpers = both_sides(["last_qb_id", "last_coach", "qb_id_filled", "coach_filled", "qb_out_count"])
+    flags = []
     for side in SIDES:
-        helpers += [f"{side}_{name}" for name in ("last_qb_id", "last_coach", "qb_id_filled", "coach_filled", "qb_out_count")]
         flags += [
             f"{side}_qb_id AS {side}_starter_id",
             f"int({side}_qb_id IS DISTINCT FROM {side}_last_qb_id) AS {side}_qb_changed",

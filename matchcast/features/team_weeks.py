@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchcast.config import TEAM_WEEK, WEEK
+from matchcast.config import TEAM_WEEK
 from matchcast.features.plays import GAME_BLOCK, PLAY_CONTEXT, PLAY_KEY, distinct_plays, epa_level, scrimmage_plays
 from matchcast.features.teams import with_canonical
 from matchcast.operators.columns import other_columns, struct_sql
@@ -109,6 +109,11 @@ IS_SPECIAL_TEAMS = "play_type IN ('punt', 'kickoff', 'field_goal', 'extra_point'
 IS_LONG_FIELD_GOAL = "play_type = 'field_goal' AND kick_distance BETWEEN 40 AND 55"
 
 
+def per_play(total: str) -> str:
+    """SQL for what one play adds to a total."""
+    return " * ".join(TOTALS[total]) or "1"
+
+
 def sum_by_team(
     plays: DataFrame,
     aliases: DataFrame,
@@ -142,13 +147,11 @@ def sum_by_team(
     return pieces.groupBy(*TEAM_WEEK_SIDE).agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in names))
 
 
-def _moments(name: str, among: str) -> dict[str, str]:
-    deviation = f"IF({among}, epa - epa_level, NULL)"
-    return {
-        f"{name}_n": f"int({deviation} IS NOT NULL)",
-        f"{name}_sum": deviation,
-        f"{name}_squares": f"{deviation} * (epa - epa_level)",
-    }
+def _moments(name: str, among: str, level: float) -> dict[str, str]:
+    """Sums that give the spread of EPA and, unlike a standard deviation, can be added up in stages."""
+    deviation = f"IF({among}, epa - ({level!r}D), NULL)"
+    squared = f"{deviation} * {deviation}"
+    return {f"{name}_n": f"int({deviation} IS NOT NULL)", f"{name}_sum": deviation, f"{name}_squares": squared}
 
 
 def _sample_sd(name: str) -> str:
@@ -168,15 +171,15 @@ def side_measures(
     rates = {name: RATES[name] for name in measures if name in RATES}
     spreads = [name for name in measures if name in SPREADS]
     needed = {*measures, *(total for rate in rates.values() for total in rate.totals)}
-    totals = {name: factors for name, factors in TOTALS.items() if name in needed}
+    totals = [name for name in TOTALS if name in needed]
 
-    per_play = [factor for factors in totals.values() for factor in factors]
-    distinct = scrimmage_plays(plays, [*per_play, "epa", "is_pass"] if spreads else per_play)
-    sums = {name: " * ".join(factors) or "1" for name, factors in totals.items() if name != "drive_count"}
+    factors = [factor for name in totals for factor in TOTALS[name]]
+    distinct = scrimmage_plays(plays, [*factors, "epa", "is_pass"] if spreads else factors)
+    sums = {name: per_play(name) for name in totals if name != "drive_count"}
     if spreads:
-        distinct = distinct.withColumn("epa_level", epa_level(plays))
+        level = epa_level(plays)
         for name in spreads:
-            sums |= _moments(name, SPREADS[name])
+            sums |= _moments(name, SPREADS[name], level)
 
     formulas = {name: rate.sql for name, rate in rates.items()} | {name: _sample_sd(name) for name in spreads}
     summed = sum_by_team(distinct, aliases, sums, sides, count_drives="drive_count" in totals)
@@ -214,8 +217,8 @@ def special_teams(plays: DataFrame, aliases: DataFrame) -> DataFrame:
         "int(lower(field_goal_result) = 'made') AS is_made",
     )
     sums = {"st_n": "1", "epa": "epa", "field_goals": "is_field_goal", "tried": "is_long", "made": "is_long * is_made"}
-    distinct = distinct_plays(kicks).withColumn("epa_level", epa_level(plays))
-    by_side = sum_by_team(distinct, aliases, sums | _moments("spread", "true")).selectExpr(
+    sums |= _moments("spread", "true", epa_level(plays))
+    by_side = sum_by_team(distinct_plays(kicks), aliases, sums).selectExpr(
         *TEAM_WEEK_SIDE,
         "st_n",
         "try_divide(epa, spread_n) AS st_epa_mean",

@@ -102,7 +102,8 @@ def with_stack(games: DataFrame, blend: Blend) -> DataFrame:
     return (
         games.withColumn("p_market", market_probability())
         .withColumn("market_logit", blend.market_logit("p_market"))
-        .withColumns({"p_model": sigmoid("model_logit"), "p_market_cal": sigmoid("market_logit"), "p_meta": blend.stacked()})
+        .withColumns({"p_model": sigmoid("model_logit"), "p_market_cal": sigmoid("market_logit")})
+        .withColumn("p_meta", blend.stacked())
         .withColumn("edge", F.expr("p_meta - p_market_cal"))
     )
 
@@ -150,7 +151,9 @@ def fit_stack(games: DataFrame, calibration: Blend) -> Blend:
     market_logit = calibration.market_logit(fair_probability()).alias("market_logit")
     games = checkpointed(games.select("y_home", "in_holdout", "model_logit", market_logit))
     sizes = games.selectExpr("abs(model_logit) AS model", "abs(market_logit) AS market")
-    counts = games.selectExpr("count_if(NOT in_holdout)", "count_if(NOT in_holdout AND y_home = 1)", "count_if(in_holdout)")
+    counts = games.selectExpr(
+        "count_if(NOT in_holdout)", "count_if(NOT in_holdout AND y_home = 1)", "count_if(in_holdout)"
+    )
     extremes, (n_fit, n_fit_wins, n_holdout) = concurrently(
         games.sparkSession, lambda: column_percentile(sizes, sizes.columns, CAP_PERCENTILE), counts.first
     )

@@ -30,8 +30,9 @@ class Guards:
 
     def keep(self, games: DataFrame, blended: str) -> DataFrame:
         """Only the overlays."""
-        # Spark would push a plain filter below the blend and repeat its whole formula in every comparison.
-        return games.withColumn("kept", F.explode_outer(F.array(F.expr(self.condition(blended))))).where("kept").drop("kept")
+        # Spark would push a plain filter below the blend and repeat its formula in every comparison, until the
+        # generated code no longer compiles. A filter on a generator's output stays where it is.
+        return games.selectExpr("*", f"stack(1, {self.condition(blended)}) AS kept").where("kept").drop("kept")
 
 
 EXPORT_GUARDS = Guards()

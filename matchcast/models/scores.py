@@ -38,7 +38,9 @@ class ScoreModels:
     def project(self, rows: DataFrame) -> DataFrame:
         """Each game with its actual scores and its ``PROJECTIONS``."""
         points = linear_scores(self.models, feature_array(rows, self.features)).alias("points")
-        raw = rows.select(*FIXTURE, *SCORES, points).selectExpr("*", "points[0] AS home_points", "points[1] AS away_points")
+        raw = rows.select(*FIXTURE, *SCORES, points).selectExpr(
+            "*", "points[0] AS home_points", "points[1] AS away_points"
+        )
         return with_projections(raw, self.target_means).select(*FIXTURE, *SCORES, *PROJECTIONS)
 
 

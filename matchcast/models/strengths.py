@@ -46,7 +46,8 @@ def fit_strengths(games: DataFrame, tolerance: float = 1e-6, max_lineups: int =
 def _fit_with_broadcast(games: DataFrame, lineups: list[Row], n_games: int, tolerance: float) -> DataFrame:
     """Home advantage is treated as one more line-up, with one member, that plays for every host."""
     spark = games.sparkSession
-    members = [[pair for pair in zip(DOMAINS, row[:-1], strict=True) if pair[1] is not None] for row in lineups] + [[HOME]]
+    members = [[pair for pair in zip(DOMAINS, row[:-1], strict=True) if pair[1] is not None] for row in lineups]
+    members.append([HOME])
     played = np.array([row[-1] for row in lineups] + [n_games])
     position = {pair: index for index, pair in enumerate(dict.fromkeys(pair for group in members for pair in group))}
     lineup_of = np.repeat(np.arange(len(members)), [len(group) for group in members])

@@ -90,7 +90,9 @@ def fit_identity_weights(train: DataFrame, keys: Sequence[str] = ()) -> DataFram
     return aggregate_as_lookup(appearances(surprises, [*keys, "label", "p"]), [*keys, "domain", "token"], F.expr(step))
 
 
-def add_identity_weights(games: DataFrame, weights: DataFrame, keep: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
+def add_identity_weights(
+    games: DataFrame, weights: DataFrame, keep: Sequence[str], keys: Sequence[str] = ()
+) -> DataFrame:
     """``logit``: ``form_logit`` plus the home side's weights minus the away side's. Unseen identities add 0."""
     carried = ["game_id", *keys, *keep]
     return (

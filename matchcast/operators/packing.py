@@ -20,6 +20,11 @@ def packed(values: str, types: Mapping[str, str]) -> Column:
     return F.expr(values).alias(PACKED, metadata={PACKED: ",".join(map(" ".join, types.items()))})
 
 
+def or_nulls(array: str, length: int) -> str:
+    """SQL for an array that is missing as a whole, say after an outer join, as one of missing elements."""
+    return f"coalesce({array}, array_repeat(double(NULL), {length}))"
+
+
 def _contents(df: DataFrame) -> dict[str, dict[str, str]]:
     """Each packed column's element types by name. A prefix on the column, such as ``home_``, applies to all."""
     return {
@@ -57,11 +62,12 @@ def numeric_array(df: DataFrame, names: Sequence[str]) -> Column:
     """The named columns, packed or not, as one array of doubles. One that the table lacks is null."""
     values = column_sql(df)
     starts = {next(iter(types)): (column, list(types)) for column, types in _contents(df).items()}
+    # A packed column whose members are all wanted in their own order is taken whole.
     parts, loose, position = [], [], 0
     while position < len(names):
         column, members = starts.get(names[position], (None, []))
         if column and list(names[position : position + len(members)]) == members:
-            parts += [f"array({', '.join(loose)})", f"coalesce({column}, array_repeat(double(NULL), {len(members)}))"]
+            parts += [f"array({', '.join(loose)})", or_nulls(column, len(members))]
             loose, position = [], position + len(members)
         else:
             loose.append(f"double({values.get(names[position], 'NULL')})")

@@ -4,6 +4,7 @@ Where a job takes optional weekly ``measures`` or passer ``weeks``, a stored tab
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -86,13 +87,16 @@ def write_games_core(
 
 
 def write_team_week_features(feeds: Feeds, path: str) -> DataFrame:
-    inputs = concurrently(feeds.spark, lambda: checkpointed(weekly_measures(feeds)), lambda: checkpointed(win_rates(feeds)))
-    return write_table(unpacked(team_week_features(*inputs)), path)
+    measures, wins = concurrently(
+        feeds.spark, lambda: checkpointed(weekly_measures(feeds)), lambda: checkpointed(win_rates(feeds))
+    )
+    return write_table(unpacked(team_week_features(measures, wins)), path)
 
 
-def write_compact_features(feeds: Feeds, path: str) -> DataFrame:
-    """The compact features of the seasons that ``feeds`` is set to."""
-    plays = feeds.read("plays", required=("season_type", *compact.PLAY_COLUMNS))
+def write_compact_features(feeds: Feeds, path: str, seasons: Sequence[int] | None = None) -> DataFrame:
+    """The compact features from the plays of these seasons; by default, of all that ``feeds`` covers."""
+    chosen = feeds if seasons is None else replace(feeds, seasons=seasons)
+    plays = chosen.read("plays", required=("season_type", *compact.PLAY_COLUMNS))
     return write_table(compact.compact_features(plays, feeds["team_aliases"]), path)
 
 

@@ -117,8 +117,8 @@ def _apply(table: VersionedTable, changes: DataFrame, keys: Sequence[str]) -> No
     seasons = table.partitions_of(changes.selectExpr("explode(array_compact(array(season, old_season))) AS season"))
     if seasons:
         unchanged = table.read(seasons).join(changes.select(*keys), list(keys), "left_anti")
-        table.replace_partitions(unchanged.unionByName(changes.drop("old_season")), seasons)
-        require_unique(table.read(seasons), keys, table.path)
+        merged = unchanged.unionByName(changes.drop("old_season"))
+        table.replace_partitions(merged, seasons, check=lambda rows: require_unique(rows, keys, table.path))
 
 
 def store_team_form(plays: DataFrame, aliases: DataFrame, path: str) -> None:

@@ -159,8 +159,9 @@ def _pregame_rows(flow: Workflow, path: str) -> None:
 
 
 def _own_blend(flow: Workflow, path: str) -> None:
-    games = flow.pinned["schedules"].drop(*LINES).join(flow.read("attach_market_lines").select("game_id", *LINES), "game_id")
-    logits = flow.read("train_win_classifier").selectExpr("game_id", "logit / temperature AS model_logit")
+    lines = flow.read("attach_market_lines").select("game_id", *LINES)
+    games = flow.pinned["schedules"].drop(*LINES).join(lines, "game_id")
+    logits = training.calibrated_logits(flow.read("train_win_classifier"))
     write_table(training.fit_market_blend(games, logits, flow.bundle, flow.split).as_table(flow.spark), path)
 
 
@@ -186,7 +187,9 @@ STAGES = {
         ("schedules",),
         lambda flow, path: features.write_games_core(flow.pinned, path, f"{flow.base}/interim/vocabularies"),
     ),
-    "win_rates": Stage("interim", ("schedules",), lambda flow, path: write_table(features.win_rates(flow.pinned), path)),
+    "win_rates": Stage(
+        "interim", ("schedules",), lambda flow, path: write_table(features.win_rates(flow.pinned), path)
+    ),
     "team_week_features": Stage("interim", ("weekly_measures", "win_rates"), _team_week_features),
     "injury_counts": Stage("interim", (), lambda flow, path: features.write_injury_counts(flow.feeds, path)),
     "rest_travel": Stage("interim", ("schedules",), lambda flow, path: features.write_rest_travel(flow.pinned, path)),

@@ -4,12 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchcast.config import DEFAULT_SPLIT
 from matchcast.evaluation import backtest
-from matchcast.features.games import only_decided
-from matchcast.market.blend import HOUSE_BLEND
+from matchcast.evaluation.metrics import skill_against_market
+from matchcast.features.games import decided_games
+from matchcast.functions.numeric import sigmoid
+from matchcast.functions.odds import market_probability
+from matchcast.market.blend import HAS_MONEYLINES, HOUSE_BLEND
+from matchcast.models.bundle import Bundle
 from matchcast.models.strengths import fit_strengths
-from matchcast.plans import features, training
+from matchcast.plans import features, serving, training
 from matchcast.queries.common import canonical_games, new_bundle, new_workflow
 from matchcast.queries.matchups import EPA_FORM, games_with_epa_form
+from matchcast.runtime import new_folder
 from matchcast.sources.feeds import Feeds
 
 
@@ -42,7 +47,7 @@ def select_by_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def paired_strengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """By what factor each team, quarterback and coach, and playing at home, multiplies the odds of winning."""
-    games = only_decided(canonical_games(Feeds.declared(spark, data_dir))).where(DEFAULT_SPLIT.is_train())
+    games = decided_games(canonical_games(Feeds.declared(spark, data_dir))).where(DEFAULT_SPLIT.is_train())
     return fit_strengths(games).selectExpr("domain", "token", "n_games", "exp(weight) AS odds_factor")
 
 
@@ -56,6 +61,27 @@ def weekly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest.weekly_backtest(features.pregame_rows(Feeds(spark, data_dir)), DEFAULT_SPLIT.test)
 
 
+def _own_logits(feeds: Feeds, bundle: Bundle) -> DataFrame:
+    return training.calibrated_logits(training.train_win_classifier(features.pregame_rows(feeds), bundle))
+
+
+def win_model_skill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the market's advantage over the base rate the library's own win model achieves."""
+    feeds = Feeds(spark, data_dir)
+    games = decided_games(feeds["schedules"]).join(_own_logits(feeds, new_bundle(spark)), "game_id")
+    by_split = games.withColumn("split", DEFAULT_SPLIT.label())
+    return skill_against_market(by_split, ["split"], sigmoid("model_logit"), market_probability())
+
+
+def win_model_overlays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The test season under a blend of the library's own win model with the market; overlays are exported."""
+    feeds, bundle = Feeds(spark, data_dir), new_bundle(spark)
+    games, logits = canonical_games(feeds), _own_logits(feeds, bundle)
+    blend = training.fit_market_blend(games, logits, bundle)
+    test = games.where(f"season = {DEFAULT_SPLIT.test} AND {HAS_MONEYLINES}").join(logits, "game_id")
+    return serving.export_season_overlays(test, blend, new_folder(spark, "overlay_sheets"))
+
+
 def predict_week_pure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model-only picks for every week of the live season, from freshly trained and saved models."""
     return new_workflow(spark, data_dir, packed=True).result("predict_week_pure")

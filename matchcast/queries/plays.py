@@ -13,7 +13,7 @@ from matchcast.features.adjustments import (
     with_shrunk_rates,
 )
 from matchcast.features.form import form_by_metric
-from matchcast.features.plays import DERIVED_MEASURES, PLAY_KEY, scrimmage_plays
+from matchcast.features.plays import PLAY_FLAGS, PLAY_KEY, scrimmage_plays
 from matchcast.operators.columns import other_columns
 from matchcast.operators.league_means import with_pregame_means
 from matchcast.plans import features
@@ -28,7 +28,7 @@ def _plays_and_aliases(spark: SparkSession, data_dir: str) -> tuple[DataFrame, D
 
 def scrimmage_play_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ordinary passes and runs, each marked with situation, explosiveness, formation and clock used."""
-    measures = [name for name in (*DERIVED_MEASURES, "play_sec") if name != "is_run"]
+    measures = [name for name in (*PLAY_FLAGS, "pressure_events", "play_sec") if name != "is_run"]
     return scrimmage_plays(Feeds.declared(spark, data_dir)["plays"], measures).select(*PLAY_KEY, *measures)
 
 

@@ -6,8 +6,10 @@ WITH trials AS (
 ),
 with_prior AS (
     SELECT *, coalesce(
-        (SELECT avg(x / n) FROM trials e WHERE n > 0 AND e.metric = t.metric AND e.season = t.season AND e.week < t.week),
-        (SELECT avg(x / n) FROM trials e WHERE n > 0 AND e.metric = t.metric AND e.season = t.season - 1)
+        (SELECT avg(x / n) FROM trials e
+         WHERE n > 0 AND e.metric = t.metric AND e.season = t.season AND e.week < t.week),
+        (SELECT avg(x / n) FROM trials e
+         WHERE n > 0 AND e.metric = t.metric AND e.season = t.season - 1)
     ) AS prior
     FROM trials t
 )

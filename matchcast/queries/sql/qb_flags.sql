@@ -6,5 +6,6 @@ SELECT season, week, team, qb_id,
        (qb_out_count > 0)::INT AS qb_is_out
 FROM qb_form
 LEFT JOIN (
-    SELECT season, week, team, count(*) AS n_out FROM team_reports WHERE is_absent AND upper(position) = 'QB' GROUP BY ALL
+    SELECT season, week, team, count(*) AS n_out
+    FROM team_reports WHERE is_absent AND upper(position) = 'QB' GROUP BY ALL
 ) USING (season, week, team)

@@ -4,7 +4,8 @@ WITH dated AS (
     UNION ALL SELECT 'injuries', season, week, make_timestamp(epoch_us(date_modified))::DATE::TEXT FROM injuries
 ),
 days AS (
-    SELECT *, CASE WHEN regexp_full_match(day_text, '\d{4}-\d\d-\d\d') THEN try_cast(day_text AS DATE) END AS day FROM dated
+    SELECT *, CASE WHEN regexp_full_match(day_text, '\d{4}-\d\d-\d\d') THEN try_cast(day_text AS DATE) END AS day
+    FROM dated
 ),
 expected AS (
     SELECT unnest(['schedules', 'plays', 'injuries']) AS feed, season::INT AS season FROM range(2018, 2026) t(season)

@@ -1,8 +1,10 @@
 -- uses: odds_flatten, named_games, forecast_games
 WITH pairs AS (
     SELECT snapshot_id, g.game_id, fetched_at,
-           IF(o.home_moneyline < 0, -o.home_moneyline / (100 - o.home_moneyline), 100 / (o.home_moneyline + 100)) AS home,
-           IF(o.away_moneyline < 0, -o.away_moneyline / (100 - o.away_moneyline), 100 / (o.away_moneyline + 100)) AS away,
+           IF(o.home_moneyline < 0, -o.home_moneyline / (100 - o.home_moneyline),
+              100 / (o.home_moneyline + 100)) AS home,
+           IF(o.away_moneyline < 0, -o.away_moneyline / (100 - o.away_moneyline),
+              100 / (o.away_moneyline + 100)) AS away,
            coalesce(home / (home + away), 1 / (1 + exp(o.spread_line / 6))) AS m,
            least(greatest(ln(p_served / (1 - p_served)), -2.5), 2.5) AS u
     FROM odds_flatten o

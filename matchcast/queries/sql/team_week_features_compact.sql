@@ -6,7 +6,8 @@ WITH sides AS (
            avg(success) AS success_rate,
            avg(pass) AS pass_rate,
            avg(coalesce(pass, 0)) FILTER (down IN (1, 2)) AS ed_pass_rate,
-           avg(coalesce(pass_touchdown = 1 OR rush_touchdown = 1, false)::INT) FILTER (yardline_100 <= 20) AS rz_td_rate,
+           avg(coalesce(pass_touchdown = 1 OR rush_touchdown = 1, false)::INT) FILTER (yardline_100 <= 20)
+               AS rz_td_rate,
            avg(coalesce(penalty, 0)) AS penalty_rate,
            avg(coalesce(penalty_yards, 0)) AS penalty_yds_per_play
     FROM (SELECT *, unnest(['off', 'def']) AS side, unnest([posteam, defteam]) AS team FROM canonical_plays)

@@ -51,6 +51,12 @@ def written(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Give every core a share of a compact input that is costly per row. A large input is left as it is."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores, key) if df.rdd.getNumPartitions() < cores else df
+
+
 def collect_bounded(df: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect a result that is small by design, and fail rather than truncate it if it is not."""
     rows = df.take(limit + 1)

@@ -36,11 +36,11 @@ def _with_layout(files: DataFrame) -> DataFrame:
     )
 
 
-def unusable_files(files: DataFrame) -> DataFrame:
-    """The files that give no rows, with the ``reason``."""
-    reason = f"""CASE WHEN lines IS NULL THEN 'unavailable' WHEN size(lines) = 0 THEN 'empty'
-                      WHEN NOT ({_HAS_KEYS}) THEN 'no_key_columns' END AS reason"""
-    return _with_layout(files).selectExpr("file_id", "file_name", reason).where("reason IS NOT NULL")
+def file_statuses(files: DataFrame) -> DataFrame:
+    """Each file's ``status``: 'usable', or the reason why it gives no rows."""
+    status = f"""CASE WHEN lines IS NULL THEN 'unavailable' WHEN size(lines) = 0 THEN 'empty'
+                      WHEN {_HAS_KEYS} THEN 'usable' ELSE 'no_key_columns' END AS status"""
+    return _with_layout(files).selectExpr("file_id", "file_name", status)
 
 
 def parse_injury_files(files: DataFrame) -> DataFrame:
@@ -55,4 +55,4 @@ def parse_injury_files(files: DataFrame) -> DataFrame:
         *(_unquoted(F.try_element_at("fields", f"{name}_at")).alias(name) for name in COLUMNS),
     )
     numbers = {name: whole_number(trimmed(name), max_digits=9) for name in ("season", "week")}
-    return text.withColumns({name: numbers[name] if name in numbers else F.expr(f"nullif({name}, '')") for name in COLUMNS})
+    return text.withColumns({name: F.expr(f"nullif({name}, '')") for name in COLUMNS} | numbers)

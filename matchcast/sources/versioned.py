@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from matchcast.runtime import collect_bounded
+from matchcast.runtime import collect_bounded, written
 from matchcast.sources import files
 
 MAX_PARTITIONS = 100_000
@@ -44,8 +44,8 @@ class VersionedTable:
         if not self._current:
             raise FileNotFoundError(f"no table at {self.path}")
         chosen = self.folders if partitions is None else partitions
-        paths = [f"{self.path}/{folder}" for partition in chosen for folder in self.folders.get(partition, [])]
-        return self.spark.read.schema(StructType.fromJson(self._current["schema"])).parquet(*paths)
+        folders = [folder for partition in chosen for folder in self.folders.get(partition, [])]
+        return self._read(folders, StructType.fromJson(self._current["schema"]))
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that these rows belong to."""
@@ -54,13 +54,29 @@ class VersionedTable:
         found = collect_bounded(rows.select(self.partition_by).distinct(), MAX_PARTITIONS, "partitions")
         return [str(row[0]) for row in found]
 
+    def rows_matching(self, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The stored rows with a key that occurs in ``wanted``, a stored table that has the partition column too.
+
+        Only its partitions are listed, and the range of its keys lets Parquet skip most of their files.
+        """
+        stored = self.read(self.partitions_of(wanted))
+        ranges = wanted.selectExpr(*(f"struct(min({key}), max({key}))" for key in keys)).first()
+        for key, (least, greatest) in zip(keys, ranges, strict=True):
+            stored = stored.where(F.col(key).between(least, greatest))
+        return stored.join(wanted.select(*keys), list(keys), "left_semi")
+
     def overwrite(self, rows: DataFrame) -> None:
         self.replace_partitions(rows, list(self.folders))
 
-    def replace_partitions(self, rows: DataFrame, partitions: Collection[str]) -> None:
-        """Drop the named partitions and add ``rows``, in one step."""
+    def replace_partitions(
+        self, rows: DataFrame, partitions: Collection[str], check: Callable[[DataFrame], None] | None = None
+    ) -> None:
+        """Drop the named partitions and add ``rows``, in one step. ``check`` sees the written rows before that."""
+        added = self._write(rows)
+        if check:
+            check(self._read(added.values(), rows.schema))
         folders = {name: list(paths) for name, paths in self.folders.items() if name not in partitions}
-        for partition, folder in self._write(rows).items():
+        for partition, folder in added.items():
             folders.setdefault(partition, []).append(folder)
         version = {
             "number": self._current["number"] + 1 if self._current else 1,
@@ -89,8 +105,9 @@ class VersionedTable:
     def insert_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Append the rows whose key is not stored yet, so that repeating the call changes nothing."""
         if self.exists():
-            stored = self.read(self.partitions_of(rows)).select(*keys)
-            rows = rows.join(stored, list(keys), "left_anti").select(rows.columns)
+            offered = written(rows)
+            stored = self.rows_matching(offered, keys).select(*keys)
+            rows = offered.join(stored, list(keys), "left_anti").select(rows.columns)
         self.append(rows)
 
     def superseded_folders(self) -> list[str]:
@@ -99,6 +116,9 @@ class VersionedTable:
         written = files.list_names(self.spark, f"{self.path}/_data")
         return [f"{self.path}/_data/{name}" for name in written if name not in in_use]
 
+    def _read(self, folders: Collection[str], schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
+
     def _write(self, rows: DataFrame) -> dict[str, str]:
         folder = f"_data/{uuid.uuid4().hex}"
         target = f"{self.path}/{folder}"

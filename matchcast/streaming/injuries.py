@@ -13,14 +13,14 @@ def keep_injury_board(injuries: DataFrame, aliases: DataFrame, sink: Sink) -> St
 
     A newer report can clear a player; an older one that arrives late changes nothing.
     """
-    players, board = sink.table("players", "season"), sink.table("board", "season")
+    players, board = sink.table("players"), sink.table("board")
 
     def last_word(reports: DataFrame) -> DataFrame:
-        return latest_reports(reports).drop("n_reports")
+        return sink.by_week(latest_reports(reports).drop("n_reports"))
 
     def apply(batch: DataFrame) -> None:
         reports = last_word(batch)
         players.merge(reports, lambda stored: last_word(stored.unionByName(reports)))
-        refresh_summary(board, players, batch, TEAM_WEEK, injury_board)
+        refresh_summary(board, players, reports, TEAM_WEEK, lambda latest: sink.by_week(injury_board(latest)))
 
     return sink.start(team_reports(injuries, aliases).drop("player_name"), apply)

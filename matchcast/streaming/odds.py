@@ -18,13 +18,13 @@ from matchcast.streaming.sink import Sink, refresh_summary
 
 def keep_latest_odds(snapshots: DataFrame, sink: Sink) -> StreamingQuery:
     """Keep the table ``lines``: each event's lines from its latest snapshot alone, and its number of snapshots."""
-    arrivals, lines = sink.table("arrivals", "bucket"), sink.table("lines", "bucket")
+    arrivals, lines = sink.table("arrivals"), sink.table("lines")
 
     def summarise(arrived: DataFrame) -> DataFrame:
-        return sink.bucketed(current_lines(arrived.distinct()), "event_id")
+        return sink.by_key(current_lines(arrived.distinct()), "event_id")
 
     def apply(batch: DataFrame) -> None:
-        rows = sink.bucketed(batch, "event_id")
+        rows = sink.by_key(batch, "event_id")
         arrivals.append(rows)
         refresh_summary(lines, arrivals, rows, ["event_id"], summarise)
 

@@ -1,24 +1,26 @@
-"""Jobs on the arriving play feed. Their results do not depend on arrival order or on the split into batches."""
+"""Jobs on the arriving play feed. Their results do not depend on arrival order or on the split into batches.
+
+A table ``arrivals`` is a plain log, which may hold a play several times. Repeats are dropped when it is read.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from matchcast.config import TEAM_WEEK
+from matchcast.config import TEAM_WEEK, WEEK
 from matchcast.features.plays import (
     GAME_BLOCK,
     IS_SCRIMMAGE,
-    PLAY_CONTEXT,
+    PLAY_FLAGS,
     PLAY_KEY,
     distinct_plays,
     has_long_games,
     with_play_seconds,
 )
-from matchcast.features.team_weeks import side_measures
+from matchcast.features.team_weeks import RATES, per_play
 from matchcast.features.teams import with_canonical
 from matchcast.streaming.sink import Sink, refresh_summary
 
-_PLAY_KIND = ("play_type", "qb_kneel", "qb_spike", "two_point_attempt")
 _SCOREBOARD = {
     "home_score": "total_home_score",
     "away_score": "total_away_score",
@@ -34,21 +36,30 @@ def land_plays(plays: DataFrame, sink: Sink) -> StreamingQuery:
 
 def keep_team_week_totals(plays: DataFrame, aliases: DataFrame, sink: Sink) -> StreamingQuery:
     """Keep the table ``team_weeks``: each offence's weekly volume, efficiency and turnovers."""
-    arrivals, team_weeks = sink.table("arrivals", "season"), sink.table("team_weeks", "season")
-    reported = ["n_pass", "n_run", "pass_epa_pp", "rush_epa_pp", "off_sr"]
+    arrivals, team_weeks = sink.table("arrivals"), sink.table("team_weeks")
+    rates = {name: RATES[name] for name in ("pass_epa_pp", "rush_epa_pp", "off_sr")}
+    sums = {total: per_play(total) for rate in rates.values() for total in rate.totals} | {"turnovers": "turnovers"}
 
     def totals(arrived: DataFrame) -> DataFrame:
-        offences = side_measures(arrived, aliases, [*reported, "ints", "fum_lost"], sides=["off"])
-        return offences.selectExpr(*TEAM_WEEK, *reported, "ints + fum_lost AS turnovers")
+        offences = (
+            distinct_plays(arrived)
+            .selectExpr("*", "1 - is_pass AS is_run")
+            .groupBy(*TEAM_WEEK)
+            .agg(*(F.expr(f"coalesce(sum({value}), 0) AS {name}") for name, value in sums.items()))
+        )
+        reported = ["n_pass", "n_run", *(f"{rate.sql} AS {name}" for name, rate in rates.items()), "turnovers"]
+        return sink.by_week(offences.selectExpr(*TEAM_WEEK, *reported))
 
     def apply(batch: DataFrame) -> None:
         arrivals.append(batch)
         refresh_summary(team_weeks, arrivals, batch, TEAM_WEEK, totals)
 
     scrimmage = plays.where(f"{IS_SCRIMMAGE} AND posteam IS NOT NULL").selectExpr(
-        *PLAY_KEY, *PLAY_CONTEXT, *_PLAY_KIND, "epa", "success", "interception", "fumble_lost", "posteam AS team"
+        *(*PLAY_KEY, *WEEK, "posteam AS team", "epa", "success"),
+        f"int({PLAY_FLAGS['is_pass']}) AS is_pass",
+        "coalesce(interception, 0) + coalesce(fumble_lost, 0) AS turnovers",
     )
-    return sink.start(with_canonical(scrimmage, aliases, "team"), apply)
+    return sink.start(sink.by_week(with_canonical(scrimmage, aliases, "team")), apply)
 
 
 def keep_scoreboard(plays: DataFrame, sink: Sink) -> StreamingQuery:
@@ -56,13 +67,13 @@ def keep_scoreboard(plays: DataFrame, sink: Sink) -> StreamingQuery:
 
     Every figure is stored with that play's id, so an earlier play that arrives late cannot overwrite it.
     """
-    table = sink.table("scoreboard", "bucket")
+    table = sink.table("scoreboard")
     figures = ["max(last_play_id) AS last_play_id"]
     for name in _SCOREBOARD:
         figures += [f"max_by({name}, {name}_play) AS {name}", f"max({name}_play) AS {name}_play"]
 
     def latest(readings: DataFrame) -> DataFrame:
-        return sink.bucketed(readings.groupBy("game_id").agg(*map(F.expr, figures)), "game_id")
+        return sink.by_key(readings.groupBy("game_id").agg(*map(F.expr, figures)), "game_id")
 
     def apply(batch: DataFrame) -> None:
         games = latest(batch)
@@ -82,21 +93,21 @@ def keep_game_tempo(plays: DataFrame, aliases: DataFrame, sink: Sink) -> Streami
 
     A late play also changes the seconds of the play after it, so its whole game is measured again.
     """
-    arrivals, tempo = sink.table("arrivals", "bucket"), sink.table("tempo", "bucket")
+    arrivals, tempo = sink.table("arrivals"), sink.table("tempo")
 
     def measure(arrived: DataFrame) -> DataFrame:
         drives = (
-            with_play_seconds(distinct_plays(arrived.drop("bucket")), has_long_games(arrived))
+            with_play_seconds(distinct_plays(arrived), has_long_games(arrived))
             .groupBy(*GAME_BLOCK, "team", "drive")
             .agg(F.expr("count(*) AS n_plays"), F.expr("sum(play_sec) AS play_sec"))
             .where("team IS NOT NULL")
         )
         totals = ("sum(n_plays) AS n_plays", "sum(play_sec) AS play_sec", "count(DISTINCT drive) AS drive_count")
         offences = with_canonical(drives, aliases, "team").groupBy("game_id", "team").agg(*map(F.expr, totals))
-        return sink.bucketed(offences.selectExpr("*", "try_divide(60 * n_plays, play_sec) AS tempo_pace"), "game_id")
+        return sink.by_key(offences.selectExpr("*", "try_divide(60 * n_plays, play_sec) AS tempo_pace"), "game_id")
 
     def apply(batch: DataFrame) -> None:
-        rows = sink.bucketed(batch, "game_id")
+        rows = sink.by_key(batch, "game_id")
         arrivals.append(rows)
         refresh_summary(tempo, arrivals, rows, ["game_id"], measure)
 

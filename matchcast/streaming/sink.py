@@ -20,8 +20,8 @@ from matchcast.sources.versioned import VersionedTable
 class Sink:
     """One folder per job. With an ``interval`` such as '30 seconds' the job runs on; else it stops once caught up.
 
-    Tables whose key has no season are cut into ``buckets`` by hash. Choose that number for the size the table
-    will reach, and keep it for the life of the folder.
+    Tables are cut into ``buckets`` by the hash of a week, game or event. Choose that number for the size the
+    tables will reach, and keep it for the life of the folder.
     """
 
     spark: SparkSession
@@ -30,15 +30,23 @@ class Sink:
     buckets: int = 8
 
     def table(self, name: str, partition_by: str | None = None) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.folder}/{name}", partition_by)
+        """A table of the job, cut into buckets unless another partition column is given."""
+        partition_by = partition_by or self._bucket
+        table = VersionedTable(self.spark, f"{self.folder}/{name}", partition_by)
+        if table.partition_by != partition_by:
+            raise ValueError(f"{table.path} is partitioned by {table.partition_by}, not by {partition_by}")
+        return table
 
     def read(self, name: str) -> DataFrame:
-        return self.table(name).read().drop("bucket")
+        return VersionedTable(self.spark, f"{self.folder}/{name}").read().drop(self._bucket)
 
-    def bucketed(self, rows: DataFrame, key: str) -> DataFrame:
-        """Add the key's ``bucket`` and gather each bucket's rows, so that it gets a few large files."""
-        bucket = F.expr(f"int(pmod(xxhash64({key}), {self.buckets}))")
-        return rows.withColumn("bucket", bucket).hint("rebalance", "bucket")
+    def by_week(self, rows: DataFrame) -> DataFrame:
+        """Add the week's bucket. Feeds arrive roughly week by week, so a task meets few buckets as it is."""
+        return self._with_bucket(rows, "season, week")
+
+    def by_key(self, rows: DataFrame, key: str) -> DataFrame:
+        """Add the key's bucket and gather each bucket's rows, so that it gets a few large files."""
+        return self._with_bucket(rows, key).hint("rebalance", self._bucket)
 
     def start(self, stream: DataFrame, apply: Callable[[DataFrame], None]) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
@@ -49,6 +57,13 @@ class Sink:
             .start()
         )
 
+    @property
+    def _bucket(self) -> str:
+        return f"bucket_of_{self.buckets}"
+
+    def _with_bucket(self, rows: DataFrame, key: str) -> DataFrame:
+        return rows.withColumn(self._bucket, F.expr(f"int(pmod(xxhash64({key}), {self.buckets}))"))
+
 
 def refresh_summary(
     summary: VersionedTable,
@@ -57,13 +72,9 @@ def refresh_summary(
     keys: Sequence[str],
     summarise: Callable[[DataFrame], DataFrame],
 ) -> None:
-    """Summarise the stored details of the keys in a batch again, and upsert the result.
-
-    Both tables are partitioned by the same column, which the keys determine.
-    """
-    if not summary.exists():
+    """Summarise the stored details of the keys in a batch again, and upsert the result."""
+    if summary.exists():
+        touched = written(batch.select(*keys, details.partition_by).distinct())
+        summary.upsert(written(summarise(details.rows_matching(touched, keys))), keys)
+    else:
         summary.overwrite(summarise(details.read()))
-        return
-    touched = written(batch.select(*dict.fromkeys([*keys, details.partition_by])).distinct())
-    rows = details.read(details.partitions_of(touched)).join(touched, list(keys), "left_semi")
-    summary.upsert(written(summarise(rows)), keys)

@@ -25,6 +25,7 @@ PASSERS = ["ANY", "ANY", "ANY", "q1", "Q1", "q2 ", "", "<PAD>", None]
 COACHES = ["Zoë", "zoe", "\U0001f3c8", "Ａ", 'Al "Ace"\nLee', "<UNK>", None]
 MONEYLINES = [-400.0, -150.0, -110.0, -100.0, 0.0, 100.0, 130.0, 320.0, None]
 FLAGS = ("fumble", "fumble_lost", "interception", "sack", "qb_hit", "pressure", "first_down")
+COMMON_FLAGS = ("success", "pass", "pass_touchdown", "rush_touchdown", "penalty")
 
 
 def awkward_league(seed=7):
@@ -65,12 +66,13 @@ def _week_start(season, week):
 
 def _game(rng, game_id, season, week):
     day = _week_start(season, week) + dt.timedelta(days=rng.choice([0, 0, 0, 1, 3, 7, 16]))
+    not_dates = [f"{season}-02-30", f"{season}-9-9", f"{day:%Y-%m-%d}\n", None]
     row = {
         "game_id": game_id,
         "season": season,
         "week": week,
         "game_type": rng.choice(["REG"] * 12 + ["POST", "reg"]),
-        "gameday": rng.choice([f"{day:%Y-%m-%d}"] * 20 + [f"{season}-02-30", f"{season}-9-9", f"{day:%Y-%m-%d}\n", None]),
+        "gameday": rng.choice([f"{day:%Y-%m-%d}"] * 20 + not_dates),
         "gametime": rng.choice(["13:00", " 20:15", "21", "20 :5", "8:20 PM", "020:00", "+2:00", "TBD", "", None]),
         "spread_line": rng.choice([-7.0, -2.5, 0.0, 3.0, 10.5, None]),
         "total_line": _maybe(rng, 44.5, 0.4),
@@ -129,7 +131,7 @@ def _play(rng, game, play_id):
         "kick_distance": rng.choice([39.0, 40.0, 48.0, 55.0, 56.0]),
         **{name: int(rng.random() < 0.15) for name in FLAGS},
         **{name: int(rng.random() < 0.03) for name in ("qb_kneel", "qb_spike", "two_point_attempt")},
-        **{name: float(rng.random() < 0.4) for name in ("success", "pass", "pass_touchdown", "rush_touchdown", "penalty")},
+        **{name: float(rng.random() < 0.4) for name in COMMON_FLAGS},
     }
     return {name: _maybe(rng, value, 0.08) for name, value in values.items()} | {
         "game_id": game["game_id"],
@@ -149,7 +151,8 @@ def _correction(rng, old):
 def _pulls(rng, rows):
     ids = rng.sample(range(10_000), len(rows))
     times = [dt.datetime(2025, 10, rng.randint(1, 2), tzinfo=UTC) for _ in rows]
-    return _with_repeats(rng, [row | {"update_id": n, "pulled_at": at} for row, n, at in zip(rows, ids, times, strict=True)])
+    pulled = [row | {"update_id": n, "pulled_at": at} for row, n, at in zip(rows, ids, times, strict=True)]
+    return _with_repeats(rng, pulled)
 
 
 def _report(rng):
@@ -184,11 +187,12 @@ def _snapshot(rng, number, game, event_id):
 
     start = _week_start(game["season"], game["week"])
     kickoff = start + dt.timedelta(hours=rng.choice([-49, -48, -6, -2, 0, 2, 6, 17, 48, 49, 72, 120, 216]))
+    not_instants = [f"{kickoff:%Y-%m-%d %H:%M}", "TBD", None]
     return {
         "snapshot_id": number * 7919 % 10_007,
         "fetched_at": start + dt.timedelta(hours=rng.choice([-96, -96, -24, 17])),
         "event_id": event_id,
-        "commence_time": rng.choice([f"{kickoff:%Y-%m-%dT%H:%M:%SZ}"] * 20 + [f"{kickoff:%Y-%m-%d %H:%M}", "TBD", None]),
+        "commence_time": rng.choice([f"{kickoff:%Y-%m-%dT%H:%M:%SZ}"] * 20 + not_instants),
         "home_team": _full_name(rng, game["home_team"]),
         "away_team": _full_name(rng, game["away_team"]),
         "bookmakers": some(lambda: {"key": rng.choice(["one", "One", "two", None]), "markets": some(market)}),

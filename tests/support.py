@@ -25,8 +25,8 @@ _TYPES = {
 
 def arrow_feed(name, rows):
     """Rows given as dicts, in a feed's layout. Columns they leave out are null."""
-    columns = FEED_SCHEMAS[name].columns
-    return pa.Table.from_pylist(list(rows), pa.schema({key: _TYPES.get(kind, _BOOKMAKERS) for key, kind in columns.items()}))
+    types = {key: _TYPES.get(kind, _BOOKMAKERS) for key, kind in FEED_SCHEMAS[name].columns.items()}
+    return pa.Table.from_pylist(list(rows), pa.schema(types))
 
 
 def feed(spark, name, rows=()):

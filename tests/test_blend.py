@@ -40,9 +40,8 @@ def fit_blend(folder):
     inputs = inputs.clip(-caps, caps)
 
     draws = games.game_id.map(lambda name: hashlib.md5(f"42:{name}".encode()).hexdigest())
-    held_out = games.index.isin(
-        [index for _, lots in draws[valid].groupby(games.y) for index in lots.sort_values().index[: math.ceil(3 * len(lots) / 10)]]
-    )
+    least = [lots.sort_values().index[: math.ceil(3 * len(lots) / 10)] for _, lots in draws[valid].groupby(games.y)]
+    held_out = games.index.isin(np.concatenate(least))
     fitted = valid & ~held_out
     means, scales = inputs[fitted].mean(axis=0), inputs[fitted].std(axis=0)
     weights, intercept = brute_force.logistic((inputs[fitted] - means) / scales, games.y[fitted], 1.0)
@@ -62,8 +61,8 @@ def test_market_calibration_matches_brute_force(spark, league_dir):
 
 def test_a_market_that_points_the_wrong_way_is_flipped(spark, tmp_path):
     upsets = [
-        game(f"g{n}", season=2023, home_score=10.0 + line / 100, away_score=10.0, home_moneyline=line, away_moneyline=-line)
-        for n, line in enumerate([-300.0, -150.0, 120.0, 250.0])
+        game(f"g{line}", season=2023, home_score=points, away_score=10.0, home_moneyline=line, away_moneyline=-line)
+        for line, points in [(-300.0, 7.0), (-150.0, 3.0), (120.0, 14.0), (250.0, 17.0)]
     ]
     folder = write_feeds(tmp_path, schedules=upsets)
     found = market.calibrate_market(spark, folder)
@@ -78,7 +77,8 @@ def test_the_fitted_blend_matches_brute_force(spark, league_dir):
 
 def test_season_overlays_match_brute_force(spark, league_dir):
     games = fit_blend(league_dir)[1].query("season == 2024").eval("edge = p_meta - p_market_cal")
-    guarded = games.p_market_cal.between(0.1, 0.9) & games.p_meta.between(0.1, 0.9) & games.edge.abs().between(0.05, 0.2)
+    in_range = games.p_market_cal.between(0.1, 0.9) & games.p_meta.between(0.1, 0.9)
+    guarded = in_range & games.edge.abs().between(0.05, 0.2)
     found = market.season_overlays(spark, league_dir)
     assert_same_rows(found, games.assign(is_overlay=guarded.astype(int))[found.columns])
 
@@ -94,7 +94,8 @@ def test_without_validation_games_the_model_stands_in_for_the_stack(spark, tmp_p
 def test_shrunk_overlays_are_exported_for_every_week(spark, awkward_dir, tmp_path):
     games = common.forecast_games(Feeds(spark, awkward_dir))
     found = to_pandas(serving.export_season_overlays(games, HOUSE_BLEND, str(tmp_path), shrunk=True))
-    assert_same_rows(found[["game_id", "edge"]], with_stack(games, HOUSE_BLEND).selectExpr("game_id", "0.96D * edge AS edge"))
+    unshrunk = with_stack(games, HOUSE_BLEND)
+    assert_same_rows(found[["game_id", "edge"]], unshrunk.selectExpr("game_id", "0.96D * edge AS edge"))
     sheets = read_sheets(tmp_path)
     assert len(sheets) == found.groupby(["season", "week"]).ngroups and any(sheet.empty for sheet in sheets.values())
     assert sum(map(len, sheets.values())) == found.is_overlay.sum() > 0

@@ -2,6 +2,7 @@
 
 import pytest
 
+from matchcast.config import FIXTURE
 from matchcast.features import passers, plays, team_weeks
 from matchcast.features.game_rows import attach_team_tables
 from matchcast.features.matchups import with_matchups
@@ -36,7 +37,9 @@ def test_clock_use_is_never_negative_and_crosses_blocks(spark, gap):
 def test_volatility_ignores_a_constant_added_to_every_epa(spark, awkward_dir):
     feeds = Feeds.declared(spark, awkward_dir)
     shifted = feeds["plays"].selectExpr("* EXCEPT (epa)", "epa + 123456789 AS epa")
-    plain, moved = (team_weeks.side_measures(p, feeds["team_aliases"], team_weeks.SPREADS) for p in (feeds["plays"], shifted))
+    plain, moved = (
+        team_weeks.side_measures(rows, feeds["team_aliases"], team_weeks.SPREADS) for rows in (feeds["plays"], shifted)
+    )
     assert_same_rows(moved, plain, tolerance=1e-6)
 
 
@@ -68,15 +71,20 @@ def test_ties_are_dropped_or_labelled_half_and_a_rerun_replaces_the_table(spark,
     assert column(kept, "y_home", "game_id") == [1, 0.5, None, 0]
     assert column(kept, "temp", "game_id") == [1, 4, 2.5, 2.5]
     dropped = build_games(spark, tmp_path, schedule)
-    assert sorted(dropped.select("game_id", "roof_dome", "roof_UNK", "wind").collect()) == [("a", 1, 0, None), ("c", 0, 1, None)]
+    flags = dropped.select("game_id", "roof_dome", "roof_UNK", "wind")
+    assert sorted(flags.collect()) == [("a", 1, 0, None), ("c", 0, 1, None)]
 
 
 def test_scores_come_from_plays_only_if_a_score_column_is_empty(spark, tmp_path):
-    running = [play(9, game_id="a", total_home_score=7.0), play(2, game_id="a", total_home_score=9.0, total_away_score=3.0)]
+    running = [
+        play(9, game_id="a", total_home_score=7.0),
+        play(2, game_id="a", total_home_score=9.0, total_away_score=3.0),
+    ]
 
     def scores(name, schedule):
         feeds = Feeds(spark, write_feeds(tmp_path / name, schedules=schedule, plays=running))
-        return tuple(features.labelled_games(feeds).where("game_id = 'a'").select("home_score", "away_score", "y_home").first())
+        found = features.labelled_games(feeds).where("game_id = 'a'").first()
+        return found.home_score, found.away_score, found.y_home
 
     assert scores("empty", [game("a"), game("b", home_score=1.0)]) == (7, 3, 1)
     assert scores("sparse", [game("a"), game("b", home_score=1.0), game("c", away_score=1.0)]) == (None, None, None)
@@ -92,8 +100,9 @@ def test_the_game_table_refuses_repeated_games_and_unknown_tie_modes(spark, tmp_
 
 
 def test_a_repeated_team_week_does_not_double_a_game(spark):
-    games = feed(spark, "schedules", [game("a"), game("b", home="B", away="C")]).select("game_id", "season", "week", "home_team", "away_team")
-    table = small_table(spark, [(2020, 1, "A", 1), (2020, 1, "B", 2), (2020, 1, "B", 3)], "season int, week int, team string, x int")
+    games = feed(spark, "schedules", [game("a"), game("b", home="B", away="C")]).select(*FIXTURE)
+    rows = [(2020, 1, "A", 1), (2020, 1, "B", 2), (2020, 1, "B", 3)]
+    table = small_table(spark, rows, "season int, week int, team string, x int")
     joined = attach_team_tables(games, {"first": table, "second": table.selectExpr("* EXCEPT (x)", "0 AS x")})
     assert sorted(joined.select("game_id", "home_x", "away_x").collect()) == [("a", 1, 3), ("b", 3, None)]
     with pytest.raises(MissingColumnsError, match="form is missing required columns: week"):
@@ -110,7 +119,9 @@ def test_game_rows_need_a_game_table_with_scores(spark, tmp_path):
 def test_matchups_fall_back_by_column_and_never_by_row(spark):
     columns = "home_pass_epa_pp_l8 double, home_pass_epa_pp double, away_def_pass_epa_pp double"
     games = small_table(spark, [(None, 5.0, 1.0), (3.0, 9.0, 1.0)], columns)
-    lenient = with_matchups(games).select("pass_mismatch", "rush_mismatch", "momentum_mismatch_pass", "upset_propensity")
+    lenient = with_matchups(games).select(
+        "pass_mismatch", "rush_mismatch", "momentum_mismatch_pass", "upset_propensity"
+    )
     assert lenient.collect() == [(None, None, 0, 0), (2, None, 0, 0)]
     assert with_matchups(games, strict=True).columns == [*games.columns, "upset_propensity"]
 

@@ -18,7 +18,11 @@ def in_batches(spark, name, rows):
 
 def test_labels_are_repaired_in_place_and_stay_repaired(spark, tmp_path):
     path = str(tmp_path / "games")
-    games = [game("a", home_score=3.0, away_score=3.0), game("b", home_score=7.0), game("c", home_score=0.0, away_score=2.0)]
+    games = [
+        game("a", home_score=3.0, away_score=3.0),
+        game("b", home_score=7.0),
+        game("c", home_score=0.0, away_score=2.0),
+    ]
     write_table(feed(spark, "schedules", games).selectExpr("*", "0D AS y_home"), path)
     once = to_pandas(maintenance.repair_labels(spark, path))
     assert column(read_table(spark, path), "y_home", "game_id") == [0.5, None, 0]
@@ -64,7 +68,8 @@ def test_team_form_follows_corrections_step_by_step_and_ignores_a_replay(spark,
     feeds, path = Feeds(spark, awkward_dir), str(tmp_path)
     maintenance.store_team_form(feeds["plays"], feeds["team_aliases"], path)
     untouched = VersionedTable(spark, path).folders["2017"]
-    for updates in (feed(spark, "play_updates", awkward["play_updates"][:50]), feeds["play_updates"], feeds["play_updates"]):
+    first_pull = feed(spark, "play_updates", awkward["play_updates"][:50])
+    for updates in (first_pull, feeds["play_updates"], feeds["play_updates"]):
         refreshed = maintenance.refresh_team_form(feeds["plays"], updates, feeds["team_aliases"], path)
     assert_same_rows(refreshed, stated_result(awkward_dir, "refresh_team_form"))
     assert VersionedTable(spark, path).folders["2017"] == untouched

@@ -11,6 +11,7 @@ from matchcast.models.strengths import fit_strengths
 from matchcast.models.temperature import loss_curves
 from matchcast.operators.checks import DataCheckError
 from matchcast.queries import forecasts, models
+from matchcast.queries.matchups import EPA_FORM
 from matchcast.runtime import small_table
 from tests import brute_force
 from tests.support import assert_same_rows, feed, game, stated_result, to_pandas, write_feeds
@@ -25,7 +26,7 @@ def test_partial_sums_are_added_up_in_a_tree(spark, monkeypatch):
 
 
 def test_scalers_fill_with_the_mean_and_leave_constants_alone(spark):
-    rows = small_table(spark, [([1.0, 0.1, None],), ([3.0, 0.1, None],), ([None, 0.1, None],)], "features array<double>")
+    rows = small_table(spark, [([first, 0.1, None],) for first in (1.0, 3.0, None)], "features array<double>")
     assert fit_scaler(rows, 3) == Scaler(pytest.approx([2, 0.1, 0]), pytest.approx([(2 / 3) ** 0.5, 1, 1]), [1, 0, 3])
 
 
@@ -66,9 +67,10 @@ def test_early_stopping_needs_a_real_gain_and_two_misses_in_a_row():
 
 
 def test_penalty_selection_matches_brute_force(spark, league_dir):
-    games = stated_result(league_dir, "modelled_games").dropna(subset="y").merge(stated_result(league_dir, "pregame_form"))
+    games = stated_result(league_dir, "modelled_games").dropna(subset="y")
+    games = games.merge(stated_result(league_dir, "pregame_form"))
     train, valid = games[games.split == "train"], games[games.split == "valid"]
-    x_train, x_valid = (brute_force.standardised(part.filter(like="_l8"), train.filter(like="_l8")) for part in (train, valid))
+    x_train, x_valid = (brute_force.standardised(part[EPA_FORM], train[EPA_FORM]) for part in (train, valid))
     losses, best = [], 0
     for penalty in PENALTY_LADDER:
         weights, intercept = brute_force.logistic(x_train, train.y, penalty)
@@ -90,8 +92,9 @@ def test_one_label_gives_no_candidates_and_no_strengths(spark, tmp_path):
 
 def test_strengths_match_a_dense_fit(spark, league_dir):
     games = stated_result(league_dir, "modelled_games").dropna(subset="y").query("split == 'train'")
+    domains = ["team", "qb", "coach"]
     home, away = (
-        pd.get_dummies(games[[f"{side}_team", f"{side}_qb_id", f"{side}_coach"]], ["team", "qb", "coach"], ":", dtype=float)
+        pd.get_dummies(games[[f"{side}_team", f"{side}_qb_id", f"{side}_coach"]], domains, ":", dtype=float)
         for side in ("home", "away")
     )
     signed = home.sub(away, fill_value=0)
@@ -155,7 +158,7 @@ def test_the_network_s_gradient_matches_finite_differences():
     rng = np.random.default_rng(0)
     architecture = Architecture(width=8, heads=2, layers=2, feed_forward=6, embedding_widths=(2, 3, 2))
     shapes = architecture.shapes([3, 4, 4], [5, 5, 5])
-    network = Network(architecture, shapes, rng.normal(0, 0.4, sum(rows * columns for rows, columns in shapes.values())))
+    network = Network(architecture, shapes, rng.normal(0, 0.4, sum(map(np.prod, shapes.values()))))
     blocks, identities = [rng.normal(size=(6, width)) for width in (3, 4, 4)], rng.integers(0, 5, (6, 3, 2))
     importance = rng.normal(size=6)
 

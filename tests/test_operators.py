@@ -59,14 +59,16 @@ def test_trailing_mean_counts_rows_but_averages_known_values(spark):
 
 
 def test_known_before_never_sees_the_same_week(spark):
-    facts = small_table(spark, [(2020, 2, "A", 1), (2020, 3, "A", None), (2021, 1, "A", 2)], "season int, week int, team string, x int")
+    rows = [(2020, 2, "A", 1), (2020, 3, "A", None), (2021, 1, "A", 2)]
+    facts = small_table(spark, rows, "season int, week int, team string, x int")
     weeks = [(2020, 2, "A"), (2020, 9, "A"), (2021, 1, "A"), (2021, 1, "A"), (2021, 2, "A"), (2021, 3, "B")]
     found = known_before(small_table(spark, weeks, "season int, week int, team string"), facts, "team")
     assert column(found, "x", ["season", "week"]) == [None, 1, 1, 2, None]
 
 
 def test_pregame_means_fall_back_only_to_the_season_just_before(spark):
-    rows = [(2018, 1, 1.0), (2018, 1, 3.0), (2018, 2, 8.0), (2019, 1, None), (2019, 2, 7.0), (2019, 3, 0.0), (2021, 1, 5.0)]
+    rows = [(2018, 1, 1.0), (2018, 1, 3.0), (2018, 2, 8.0)]
+    rows += [(2019, 1, None), (2019, 2, 7.0), (2019, 3, 0.0), (2021, 1, 5.0)]
     found = with_pregame_means(small_table(spark, rows, "season int, week int, x double"), ["x"], "means")
     assert column(found, "means", ["season", "week"]) == [[None], [None], [2], [4], [4], [7], [None]]
 
@@ -80,7 +82,8 @@ def test_holdout_takes_the_least_draws_of_each_stratum(spark):
 
 
 def test_a_level_spelt_unk_gets_its_own_column(spark, tmp_path):
-    levels = small_table(spark, [(1, "Unk"), (2, None)], "id int, roof string").withColumn("roof", one_hot.level("roof"))
+    roofs = small_table(spark, [(1, "Unk"), (2, None)], "id int, roof string")
+    levels = roofs.withColumn("roof", one_hot.level("roof"))
     flags = one_hot.with_flag_columns(levels, ["roof"], one_hot.find_features(levels, ["roof"]))
     stored = write_table(flags.drop("roof"), str(tmp_path / "flags"))
     assert [one_hot.feature_name(name) for name in stored.columns] == ["id", "roof_UNK", "roof_unk"]

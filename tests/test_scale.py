@@ -41,11 +41,11 @@ def test_dropping_repeats_and_timing_plays_share_one_shuffle(spark, sample_dir):
 
 def test_a_runaway_game_is_spread_over_tasks_and_copies_are_dropped(spark, set_conf):
     set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    rows = spark.range(90_000).selectExpr(
-        "'hot' AS game_id", "IF(id < 60000, id * 30, 0) AS play_id", "double(-IF(id < 60000, id, 0)) AS game_seconds_remaining"
-    )
+    with_copies = spark.range(90_000).selectExpr("IF(id < 60000, id, 0) AS n")
+    rows = with_copies.selectExpr("'hot' AS game_id", "n * 30 AS play_id", "double(-n) AS game_seconds_remaining")
     timed = plays.with_play_seconds(plays.distinct_plays(rows), plays.has_long_games(rows))
-    tasks = timed.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n"), F.sum("play_sec").alias("seconds")).collect()
+    by_task = timed.groupBy(F.spark_partition_id())
+    tasks = by_task.agg(F.count("*").alias("n"), F.sum("play_sec").alias("seconds")).collect()
     assert (sum(task.n for task in tasks), sum(task.seconds for task in tasks)) == (60_000, 59_999)
     assert max(task.n for task in tasks) < 60_000 / 3
 
@@ -61,7 +61,9 @@ def test_a_hot_team_s_games_are_split_when_the_team_table_is_too_large_to_broadc
     set_conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
     set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
     numbers = spark.range(0, 20_000, 1, 8).selectExpr("id", "2020 + id div 19000 AS season", "1 + id div 19500 AS week")
-    games = numbers.selectExpr("* EXCEPT (id)", "md5(string(id)) AS game_id", "id AS home_team", "IF(id % 4 = 0, id, 0) AS away_team")
+    games = numbers.selectExpr(
+        "* EXCEPT (id)", "md5(string(id)) AS game_id", "id AS home_team", "IF(id % 4 = 0, id, 0) AS away_team"
+    )
     joined = attach_team_tables(games, {"form": numbers.selectExpr("* EXCEPT (id)", "id AS team", "id AS rating")})
     assert "skew=true" in final_plan(joined)
 

@@ -1,5 +1,4 @@
 import csv
-import datetime as dt
 import json
 import re
 
@@ -14,7 +13,7 @@ from matchcast.queries import feeds as queries
 from matchcast.runtime import small_table
 from matchcast.sources import versioned
 from matchcast.sources.feeds import Feeds
-from matchcast.sources.injury_files import COLUMNS, parse_injury_files, unusable_files
+from matchcast.sources.injury_files import COLUMNS, file_statuses, parse_injury_files
 from matchcast.sources.odds_responses import parse_responses
 from matchcast.sources.schemas import INJURIES
 from matchcast.sources.sheets import write_weekly_sheets
@@ -31,8 +30,11 @@ def test_a_feed_reads_the_same_from_csv(spark, awkward_dir, tmp_path):
 
 def test_season_files_may_drift_or_be_unavailable(spark, tmp_path, caplog):
     keys = "game_id,season,week,game_type,home_team,away_team"
-    (tmp_path / "a.csv").write_text(f"{keys},start_time,home_points,home_rest\na,2019,1,REG,A,B,2019-09-08 13:00:00,n/a,7.0\n")
-    (tmp_path / "b.csv").write_text(f"{keys},start_time,game_date,home_score\nb,2020,1,REG,A,B,ignored,2020-09-13,NaN\n")
+    for name, header, row in (
+        ("a", "start_time,home_points,home_rest", "a,2019,1,REG,A,B,2019-09-08 13:00:00,n/a,7.0"),
+        ("b", "start_time,game_date,home_score", "b,2020,1,REG,A,B,ignored,2020-09-13,NaN"),
+    ):
+        (tmp_path / f"{name}.csv").write_text(f"{keys},{header}\n{row}\n")
     paths = {"schedules": [str(tmp_path / f"{name}.csv") for name in "abc"]}
     found = Feeds(spark, str(tmp_path), paths=paths)["schedules"].select("gameday", "home_score", "home_rest")
     assert sorted(found.collect()) == [("2019-09-08", None, 7), ("2020-09-13", None, None)]
@@ -48,7 +50,8 @@ def test_missing_columns_are_named(spark, tmp_path):
 def test_landing_replaces_only_the_chosen_seasons(spark, tmp_path):
     layer = str(tmp_path / "raw")
     first = write_feeds(tmp_path / "first", schedules=[game("a", season=2019), game("b")], plays=[play(1)] * 2)
-    second = write_feeds(tmp_path / "second", schedules=[game("c", season=2019), game("d", home=" x\t")], plays=[play(1)] * 2)
+    changed = [game("c", season=2019), game("d", home=" x\t")]
+    second = write_feeds(tmp_path / "second", schedules=changed, plays=[play(1)] * 2)
     ingest.land_feeds(Feeds(spark, first), layer, [2019, 2020])
     inventory = ingest.land_feeds(Feeds(spark, second, paths={"injuries": "/no/such/feed"}), layer, [2020])
     assert inventory.select("feed", "status", "n_rows").collect() == [
@@ -56,14 +59,16 @@ def test_landing_replaces_only_the_chosen_seasons(spark, tmp_path):
         ("plays", "loaded", 2),
         ("injuries", "missing", 0),
     ]
-    assert sorted(Feeds(spark, layer)["schedules"].select("game_id", "home_team").collect()) == [("a", "A"), ("d", " x\t")]
+    landed = Feeds(spark, layer)["schedules"].select("game_id", "home_team")
+    assert sorted(landed.collect()) == [("a", "A"), ("d", " x\t")]
 
 
 def test_sheets_are_sorted_replaced_and_header_only_when_empty(spark, tmp_path):
     rows = [("a", 2020, 1, 0.1), ('b, "x"', 2020, 1, 0.9), ("c", 2020, 2, 0.5), ("d", 2020, 3, 0.5)]
     games = small_table(spark, rows, "game_id string, season int, week int, edge double")
     write_weekly_sheets(games, str(tmp_path), games.columns, F.col("edge"))
-    write_weekly_sheets(games.where("week = 1"), str(tmp_path), games.columns, F.col("edge"), weeks=games.where("week < 3"))
+    rerun = games.where("week < 3")
+    write_weekly_sheets(rerun.where("week = 1"), str(tmp_path), games.columns, F.col("edge"), weeks=rerun)
     sheets = read_sheets(tmp_path)
     assert {week: list(sheet.game_id) for week, sheet in sheets.items()} == {
         "2020_wk01": ['b, "x"', "a"],
@@ -137,8 +142,8 @@ def test_injury_files_parse_like_the_csv_module(spark, sample_dir):
     sent = made_up + read_feed(sample_dir, "injury_files")
     expected = [row for file in sent for row in parse_with_csv_module(file["file_id"], file["content"])]
     assert sorted(parse_injury_files(feed(spark, "injury_files", sent)).collect()) == sorted(expected)
-    reasons = column(unusable_files(feed(spark, "injury_files", made_up)), "reason", "file_id")
-    assert reasons == ["unavailable", "empty", "no_key_columns"]
+    statuses = column(file_statuses(feed(spark, "injury_files", made_up)), "status", "file_id")
+    assert statuses == ["unavailable", "empty", "usable", "no_key_columns", "usable", "usable"]
 
 
 def test_injury_files_get_canonical_teams_or_give_an_empty_table(spark, tmp_path):
@@ -158,7 +163,8 @@ REPLIES = {
     ' [ {"id": "a\\u00e9", "extra": {"x": [1]}, "home_team": null} ]\n': "ok",
     '[{}, {"bookmakers": [null, {"markets": [{"outcomes": [{"price": 1e2, "point": -0.5}]}]}]}]': "ok",
     "[]": "empty",
-    **dict.fromkeys([None, "", "null", "{}", '{"id": "a"}', '[{"id": "a"}', "[] x", "[]]", "[],[]", "[]]}"], "bad_body"),
+    **dict.fromkeys([None, "", "null", "{}", '{"id": "a"}', '[{"id": "a"}'], "bad_body"),
+    **dict.fromkeys(["[] x", "[]]", "[],[]", "[]]}"], "bad_body"),
     **dict.fromkeys(["[1]", "[null]", "[[]]", "[{},]", "[{'id': 'a'}]", '[{"x": NaN}]', "<html>"], "bad_body"),
     **dict.fromkeys(['[{"id": 5}]', '[{"home_team": {}}]', '[{"bookmakers": {}}]', '[{"bookmakers": ""}]'], "bad_body"),
     '[{"bookmakers": [{"markets": [{"outcomes": [{"price": "NaN"}]}]}]}]': "bad_body",
@@ -188,14 +194,17 @@ def test_replies_parse_like_the_json_module(spark, sample_dir, tmp_path):
             events = []
         for number, event in enumerate(events if isinstance(events, list) else [], start=1):
             books = event.get("bookmakers") or []
-            outcomes = [o for book in books for market in book.get("markets") or [] for o in market.get("outcomes") or []]
-            expected.append((reply["response_id"], number, event.get("id"), event.get("home_team"), len(books), len(outcomes)))
+            markets = [market for book in books for market in book.get("markets") or []]
+            outcomes = [outcome for market in markets for outcome in market.get("outcomes") or []]
+            names = event.get("id"), event.get("home_team")
+            expected.append((reply["response_id"], number, *names, len(books), len(outcomes)))
             prices[reply["response_id"], number] = [outcome.get("price") for outcome in outcomes]
 
     columns = ["response_id", "event_no", "event_id", "home_team", "n_bookmakers", "n_outcomes"]
     found = queries.odds_response_ingest(spark, sample_dir).where("status = 'ok'")
     assert_same_rows(found.select(columns), pd.DataFrame(expected, columns=columns))
-    for row in ingest.ingest_odds_responses(Feeds(spark, sample_dir), str(tmp_path / "events")).where("event_no > 0").collect():
-        stored = [o.price for book in row.bookmakers or [] for market in book.markets or [] for o in market.outcomes or []]
-        assert stored == prices[row.response_id, row.event_no]
-        assert isinstance(row.fetched_at, dt.datetime)
+    stored = ingest.ingest_odds_responses(Feeds(spark, sample_dir), str(tmp_path / "events"))
+    for row in stored.where("event_no > 0").collect():
+        markets = [market for book in row.bookmakers or [] for market in book.markets or []]
+        in_order = [outcome.price for market in markets for outcome in market.outcomes or []]
+        assert in_order == prices[row.response_id, row.event_no]

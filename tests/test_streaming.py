@@ -11,10 +11,11 @@ from pyspark.errors import StreamingQueryException
 from matchcast.features.teams import with_canonical_sides
 from matchcast.market.blend import HOUSE_BLEND
 from matchcast.queries.common import forecast_games
+from matchcast.queries.sql import equivalent_sql
 from matchcast.sources.feeds import Feeds
 from matchcast.streaming import injuries, odds, plays
 from matchcast.streaming.sink import Sink
-from tests.support import arrow_feed, assert_same_rows, run_sql, stated_result
+from tests.support import arrow_feed, assert_same_rows, run_sql
 
 
 class Job(NamedTuple):
@@ -62,7 +63,8 @@ def tables(request, spark, awkward, awkward_dir, tmp_path_factory):
     def run(job, folder):
         def deliver(*parts):
             for part in parts:
-                pq.write_table(arrow_feed(job.feed, awkward[job.feed][part::3]), folder / "arriving" / f"{part}.parquet")
+                rows = arrow_feed(job.feed, awkward[job.feed][part::3])
+                pq.write_table(rows, folder / "arriving" / f"{part}.parquet")
 
         def catch_up(sink):
             job.start(feeds.stream(job.feed, files_per_batch=1), feeds, sink).awaitTermination()
@@ -83,5 +85,5 @@ def tables(request, spark, awkward, awkward_dir, tmp_path_factory):
 
 @pytest.mark.parametrize("name", JOBS)
 def test_a_stopped_stream_resumes_with_nothing_lost_or_doubled(tables, awkward_dir, name):
-    expected = run_sql(awkward_dir, "SELECT DISTINCT * FROM plays") if name == "landing" else stated_result(awkward_dir, name)
+    expected = run_sql(awkward_dir, "SELECT DISTINCT * FROM plays" if name == "landing" else equivalent_sql(name))
     assert_same_rows(tables[name].result().select(*expected.columns), expected)

@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from matchcast.config import TEAM_WEEK
+from matchcast.config import TEAM_WEEK, WEEK
 from matchcast.evaluation import backtest
 from matchcast.evaluation.metrics import METRICS
 from matchcast.features import pregame
@@ -39,7 +39,7 @@ def baseline(sample_dir):
     """Decided games with the gap in win share over the last eight games, which a model has to keep up with."""
     games = stated_result(sample_dir, "modelled_games").dropna(subset="y")
     share = stated_result(sample_dir, "win_rates").set_index(TEAM_WEEK).win_pct_l8.fillna(0.5)
-    home, away = (share.loc[pd.MultiIndex.from_frame(games[["season", "week", side]])] for side in ("home_team", "away_team"))
+    home, away = (share.loc[pd.MultiIndex.from_frame(games[[*WEEK, side]])] for side in ("home_team", "away_team"))
     return games.assign(gap=home.to_numpy() - away.to_numpy())
 
 

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from matchcast import cli
+from matchcast.config import FIXTURE
 from matchcast.market.blend import HOUSE_BLEND
 from matchcast.market.overlays import Guards
 from matchcast.operators.packing import unpacked
@@ -69,20 +70,23 @@ def test_a_restart_redoes_only_what_is_unfinished_and_what_follows_from_it(flow,
 
 def test_score_models_match_the_closed_form(flow, awkward_dir):
     games = stated_result(awkward_dir, "modelled_games").set_index("game_id")
-    values = stated_result(awkward_dir, "feature_values").pivot(index="game_id", columns="feature", values="x").loc[games.index]
+    values = stated_result(awkward_dir, "feature_values").pivot(index="game_id", columns="feature", values="x")
+    values = values.loc[games.index]
     scaled = brute_force.standardised(values, values[games.split == "train"])
     fitted = ((games.split == "train") & (games.home_score + games.away_score).notna()).to_numpy()
     x, y = scaled[fitted] - scaled[fitted].mean(axis=0), games.loc[fitted, ["home_score", "away_score"]].to_numpy()
     weights = x.T @ np.linalg.solve(x @ x.T + 10 * np.eye(len(x)), y - y.mean(axis=0))
     home, away = ((scaled - scaled[fitted].mean(axis=0)) @ weights + y.mean(axis=0)).T
-    expected = games[["split"]].assign(pred_home_score=home, pred_away_score=away, pred_margin=home - away, pred_total=home + away)
+    expected = games[["split"]].assign(
+        pred_home_score=home, pred_away_score=away, pred_margin=home - away, pred_total=home + away
+    )
     assert_same_rows(flow.read("train_score_models"), expected.reset_index(), tolerance=1e-7)
     assert len(flow.bundle.saved_report("score_errors")) == 6
 
 
 def test_a_non_finite_projection_becomes_the_training_mean(flow):
     models = flow.bundle.score_models()
-    broken = flow.read("game_rows").select("game_id", "season", "week", "home_team", "away_team", "home_score", "away_score")
+    broken = flow.read("game_rows").select(*FIXTURE, "home_score", "away_score")
     projected = models.project(broken.selectExpr("*", "double('inf') AS temp")).first()
     assert [projected.pred_home_score, projected.pred_away_score] == models.target_means
 
@@ -104,7 +108,8 @@ def test_picks_are_complete_consistent_and_exported_by_week(flow):
     np.testing.assert_allclose(picks.pred_margin, (margins + 3 * (picks.p_home_model - 0.5)).round(1))
 
     sheets = read_sheets(flow.pick_sheets)
-    assert {name: len(sheet) for name, sheet in sheets.items()} == {f"2025_wk{week:02}": n for week, n in picks.week.value_counts().items()}
+    per_week = {f"2025_wk{week:02}": n for week, n in picks.week.value_counts().items()}
+    assert {name: len(sheet) for name, sheet in sheets.items()} == per_week
     assert all(sheet.confidence.is_monotonic_decreasing for sheet in sheets.values())
 
 
@@ -123,11 +128,12 @@ def test_blended_picks_need_a_blend_and_honour_overrides(flow, tmp_path):
 
     flow.bundle.save_blend(HOUSE_BLEND)
     assert "winner_pred" in forecaster.predict_blended(2025, 1, str(tmp_path / "off"), None).columns
-    anything = Guards(0.0, 1.0, 0.0, 1.0)
-    blended = to_pandas(forecaster.predict_blended(2025, None, str(tmp_path / "overlays"), lines, anything, blend_weight=1.0))
+    anything, sheets = Guards(0.0, 1.0, 0.0, 1.0), str(tmp_path / "overlays")
+    blended = to_pandas(forecaster.predict_blended(2025, None, sheets, lines, anything, blend_weight=1.0))
     priced = blended.p_market_cal.notna()
-    assert (blended.is_overlay == priced).all() and (blended.p_final == blended.p_meta.fillna(blended.p_home_model)).all()
-    assert sum(map(len, read_sheets(tmp_path / "overlays").values())) == priced.sum()
+    assert (blended.is_overlay == priced).all()
+    assert (blended.p_final == blended.p_meta.fillna(blended.p_home_model)).all()
+    assert sum(map(len, read_sheets(sheets).values())) == priced.sum()
 
 
 def test_the_command_line_fits_a_blend_and_predicts_with_it(flow, awkward_dir, tmp_path):
