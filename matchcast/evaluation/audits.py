@@ -154,16 +154,13 @@ def feed_cardinality(plays: DataFrame, aliases: DataFrame) -> DataFrame:
         sketch("n_drives", "game_id", "drive"),
     )
     offences = with_canonical(plays.select("season", "posteam").distinct(), aliases, "posteam")
-    estimates = ("n_games", "n_teams", "n_passers", "n_drives")
-    return (
-        union_by_name([of_plays, offences.groupBy("season").agg(sketch("n_teams", "posteam"))])
-        .selectExpr("*", "explode(array(string(season), 'all')) AS scope")
-        .groupBy("scope")
-        .agg(
-            F.expr("sum(n_rows) AS n_rows"),
-            *(F.expr(f"hll_sketch_estimate(hll_union_agg({name}, true)) AS {name}") for name in estimates),
-        )
-    )
+    sketches = union_by_name([of_plays, offences.groupBy("season").agg(sketch("n_teams", "posteam"))])
+    merged = [F.expr("coalesce(sum(n_rows), 0) AS n_rows")] + [
+        F.expr(f"hll_sketch_estimate(hll_union_agg({name}, true)) AS {name}")
+        for name in ("n_games", "n_teams", "n_passers", "n_drives")
+    ]
+    by_season = sketches.groupBy(F.expr("string(season) AS scope")).agg(*merged)
+    return by_season.unionByName(sketches.agg(F.lit("all").alias("scope"), *merged))
 
 
 def cold_starts(game_rows: DataFrame) -> DataFrame:

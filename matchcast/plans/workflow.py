@@ -39,6 +39,8 @@ MANIFEST = (
     *("fit_feature_scalers", "train_score_models", "train_win_classifier", "predict_week_pure"),
 )
 
+_RECEIPT = "_RECEIPT.json"
+
 
 class Stage(NamedTuple):
     layer: str
@@ -85,6 +87,17 @@ class Workflow:
             raise FileNotFoundError(f"stage {stage} has no finished output at {self.path(stage)}; run it first")
         return read_table(self.spark, self.path(stage))
 
+    def write(self, stage: str) -> None:
+        """Write one stage from the stored outputs of those it needs, whether or not it is up to date."""
+        STAGES[stage].write(self, self.path(stage))
+
+    def receipt(self, stage: str) -> dict | None:
+        """The stage's version and what it was built from; None unless it has been finished."""
+        try:
+            return files.read_json(self.spark, f"{self.path(stage)}/{_RECEIPT}")
+        except (FileNotFoundError, json.JSONDecodeError):
+            return None
+
     def forecaster(self) -> Forecaster:
         return Forecaster(self.bundle, self.read("game_rows"), self.read("pregame_rows"))
 
@@ -120,18 +133,14 @@ class Workflow:
         """Wait for the inputs, write the stage unless it is up to date, and return its version."""
         settings = repr((self.feeds.seasons and list(self.feeds.seasons), self.split, self.packed))
         basis = {"settings": settings, "inputs": [future.result() for future in inputs]}
-        receipt_path = f"{self.path(stage)}/_RECEIPT.json"
-        try:
-            receipt = files.read_json(self.spark, receipt_path)
-        except (FileNotFoundError, json.JSONDecodeError):
-            receipt = None
+        receipt = self.receipt(stage)
         if receipt and receipt["basis"] == basis and is_complete(self.spark, self.path(stage)):
             log.info("stage %s is up to date", stage)
             return receipt["version"]
         log.info("running stage %s", stage)
-        STAGES[stage].write(self, self.path(stage))
+        self.write(stage)
         version = uuid.uuid4().hex
-        files.write_json(self.spark, receipt_path, {"basis": basis, "version": version})
+        files.write_json(self.spark, f"{self.path(stage)}/{_RECEIPT}", {"basis": basis, "version": version})
         log.info("finished stage %s", stage)
         return version
 

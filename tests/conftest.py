@@ -1,11 +1,50 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
+from matchcast.queries.catalog import all_queries
 from matchcast.session import build_session
 from tests.awkward_league import awkward_league
-from tests.support import write_feeds
+from tests.support import to_pandas, write_feeds
+
+SLOW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+
+
+def query_case(item):
+    """The query and league that a test marked ``query(name)`` is about; None for other tests."""
+    marker = item.get_closest_marker("query")
+    return marker and (marker.args[0], item.callspec.params["league_dir"])
+
+
+def pytest_collection_modifyitems(items):
+    items.sort(key=lambda item: query_case(item) is not None)
+
+
+@pytest.fixture(scope="session", autouse=True)
+def started_queries(request):
+    """One small query leaves most cores idle, so the marked ones run in the background, and their tests last."""
+    pool = ThreadPoolExecutor(max_workers=4)
+    started = {}
+    if cases := list(filter(None, map(query_case, request.session.items))):
+        own_settings = request.getfixturevalue("spark").newSession()
+
+        def run(name, folder):
+            table = all_queries()[name](own_settings, folder)
+            return to_pandas(table), table._jdf.queryExecution().sparkPlan().toString()
+
+        started = {(name, league): pool.submit(run, name, request.getfixturevalue(league)) for name, league in cases}
+    yield started
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(request, started_queries, league_dir):
+    """The rows of the test's query on the league, whose plan must be free of all-pairs joins and row UDFs."""
+    rows, plan = started_queries[query_case(request.node)].result()
+    assert not [operator for operator in SLOW_OPERATORS if operator in plan]
+    return rows
 
 
 @pytest.fixture(scope="session")

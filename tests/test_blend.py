@@ -54,9 +54,9 @@ def fit_blend(folder):
     return Blend(fitted.sum(), held_out.sum(), *calibration, *caps, *means, *scales, *weights, intercept, weight), games
 
 
-def test_market_calibration_matches_brute_force(spark, league_dir):
-    found = market.calibrate_market(spark, league_dir)
-    assert_same_rows(found, calibrate(priced_games(league_dir))[found.columns])
+@pytest.mark.query("calibrate_market")
+def test_market_calibration_matches_brute_force(result, league_dir):
+    assert_same_rows(result, calibrate(priced_games(league_dir))[result.columns])
 
 
 def test_a_market_that_points_the_wrong_way_is_flipped(spark, tmp_path):
@@ -70,17 +70,37 @@ def test_a_market_that_points_the_wrong_way_is_flipped(spark, tmp_path):
     assert_same_rows(found, calibrate(priced_games(folder))[found.columns])
 
 
-def test_the_fitted_blend_matches_brute_force(spark, league_dir):
+@pytest.mark.query("fit_market_blend")
+def test_the_fitted_blend_matches_brute_force(result, league_dir):
     expected, _ = fit_blend(league_dir)
-    assert market.fit_market_blend(spark, league_dir).first().asDict() == pytest.approx(asdict(expected), abs=1e-9)
+    assert result.to_dict("records") == [pytest.approx(asdict(expected), abs=1e-9)]
 
 
-def test_season_overlays_match_brute_force(spark, league_dir):
+@pytest.mark.query("season_overlays")
+def test_season_overlays_match_brute_force(result, league_dir):
     games = fit_blend(league_dir)[1].query("season == 2024").eval("edge = p_meta - p_market_cal")
     in_range = games.p_market_cal.between(0.1, 0.9) & games.p_meta.between(0.1, 0.9)
     guarded = in_range & games.edge.abs().between(0.05, 0.2)
-    found = market.season_overlays(spark, league_dir)
-    assert_same_rows(found, games.assign(is_overlay=guarded.astype(int))[found.columns])
+    assert_same_rows(result, games.assign(is_overlay=guarded.astype(int))[result.columns])
+
+
+@pytest.mark.query("win_model_overlays")
+def test_the_own_model_is_blended_with_the_same_calibrated_market(result, league_dir):
+    expected = calibrate(priced_games(league_dir)).query("season == 2024")
+    assert_same_rows(result[["game_id", "p_market_cal"]], expected[["game_id", "p_market_cal"]])
+    uncapped = result[(logit(result[["p_model", "p_market_cal"]]).abs() < 2.5).all(axis=1)]
+    inputs = np.column_stack([logit(uncapped.p_model), logit(uncapped.p_market_cal), np.ones(len(uncapped))])
+    stack = np.linalg.lstsq(inputs, logit(uncapped.p_meta))[0]
+    np.testing.assert_allclose(sigmoid(inputs @ stack) - uncapped.p_market_cal, uncapped.edge, atol=1e-9)
+
+
+@pytest.mark.query("win_model_skill")
+def test_the_own_model_s_skill_is_measured_on_every_game_with_a_market(result, league_dir):
+    games = stated_result(league_dir, "modelled_games").dropna(subset=["y", "p_market"])
+    assert set(result.split) == {"valid", "test"}
+    for row in result.itertuples():
+        split = games[games.split == row.split]
+        assert (row.n_games, row.brier_market) == (len(split), pytest.approx(((split.p_market - split.y) ** 2).mean()))
 
 
 def test_without_validation_games_the_model_stands_in_for_the_stack(spark, tmp_path):

@@ -6,16 +6,15 @@ import numpy as np
 import pytest
 
 from matchcast.evaluation.audits import PERCENTILES
-from matchcast.queries import feeds, games
 from matchcast.queries.sql import equivalent_sql
-from tests.support import run_sql, to_pandas
+from tests.support import run_sql
 
 
-def test_sketched_percentiles_are_within_a_thousandth_in_rank(spark, league_dir):
+@pytest.mark.query("approx_play_quantiles")
+def test_sketched_percentiles_are_within_a_thousandth_in_rank(result, league_dir):
     plays = run_sql(league_dir, "FROM plays")
-    found = feeds.approx_play_quantiles(spark, league_dir).collect()
-    assert len(found) == 4 * plays.season.nunique()
-    for row in found:
+    assert len(result) == 4 * plays.season.nunique()
+    for _, row in result.iterrows():
         values = plays.loc[plays.season == row.season, row.measure].dropna().to_numpy()
         assert row.n_values == len(values)
         for name, fraction in PERCENTILES.items():
@@ -23,7 +22,8 @@ def test_sketched_percentiles_are_within_a_thousandth_in_rank(spark, league_dir)
             assert np.sum(values <= row[name]) >= (fraction - 0.001) * len(values) - 1
 
 
-def test_sketched_counts_are_within_five_percent(spark, league_dir):
+@pytest.mark.query("approx_feed_cardinality")
+def test_sketched_counts_are_within_five_percent(result, league_dir):
     exact = run_sql(
         league_dir,
         f"""SELECT coalesce(season::TEXT, 'all') AS scope, count(*) AS n_rows, count(DISTINCT game_id) AS n_games,
@@ -31,15 +31,16 @@ def test_sketched_counts_are_within_five_percent(spark, league_dir):
                    count(DISTINCT game_id || '/' || drive) AS n_drives
             FROM plays LEFT JOIN ({equivalent_sql("canonical_teams")}) ON raw = posteam GROUP BY ROLLUP (season)""",
     ).set_index("scope")
-    found = to_pandas(feeds.approx_feed_cardinality(spark, league_dir)).set_index("scope").loc[exact.index]
+    found = result.set_index("scope").loc[exact.index]
     assert found.n_rows.equals(exact.n_rows)
     assert ((found - exact).abs() <= 0.05 * exact).all(axis=None)
 
 
-def test_the_calibration_holdout_keeps_a_fifth_of_each_label(spark, league_dir):
-    drawn = to_pandas(games.stratified_holdout(spark, league_dir))
-    assert len(drawn) == len(run_sql(league_dir, "FROM schedules WHERE game_type = 'REG' AND home_score <> away_score"))
-    for _, stratum in drawn.groupby("y_home"):
+@pytest.mark.query("stratified_holdout")
+def test_the_calibration_holdout_keeps_a_fifth_of_each_label(result, league_dir):
+    decided = run_sql(league_dir, "FROM schedules WHERE game_type = 'REG' AND home_score <> away_score")
+    assert sorted(result.game_id) == sorted(decided.game_id)
+    for _, stratum in result.groupby("y_home"):
         assert stratum.in_holdout.sum() == math.ceil(len(stratum) / 5)
-    for _, season in drawn.groupby("season"):
+    for _, season in result.groupby("season"):
         assert season.in_holdout.mean() == pytest.approx(0.2, abs=2 / math.sqrt(len(season)))

@@ -10,11 +10,11 @@ from matchcast.models.selection import PENALTY_LADDER, EarlyStopping
 from matchcast.models.strengths import fit_strengths
 from matchcast.models.temperature import loss_curves
 from matchcast.operators.checks import DataCheckError
-from matchcast.queries import forecasts, models
+from matchcast.queries import models
 from matchcast.queries.matchups import EPA_FORM
 from matchcast.runtime import small_table
 from tests import brute_force
-from tests.support import assert_same_rows, feed, game, stated_result, to_pandas, write_feeds
+from tests.support import assert_same_rows, feed, game, stated_result, write_feeds
 
 
 def test_partial_sums_are_added_up_in_a_tree(spark, monkeypatch):
@@ -66,7 +66,8 @@ def test_early_stopping_needs_a_real_gain_and_two_misses_in_a_row():
     assert search.best == 2
 
 
-def test_penalty_selection_matches_brute_force(spark, league_dir):
+@pytest.mark.query("select_by_validation")
+def test_penalty_selection_matches_brute_force(result, league_dir):
     games = stated_result(league_dir, "modelled_games").dropna(subset="y")
     games = games.merge(stated_result(league_dir, "pregame_form"))
     train, valid = games[games.split == "train"], games[games.split == "valid"]
@@ -78,7 +79,7 @@ def test_penalty_selection_matches_brute_force(spark, league_dir):
         best = len(losses) - 1 if losses[-1] < losses[best] - 1e-4 else best
         if len(losses) == best + 3:
             break
-    found = to_pandas(models.select_by_validation(spark, league_dir)).sort_values("candidate")
+    found = result.sort_values("candidate")
     assert list(found.valid_logloss) == pytest.approx(losses, abs=1e-10)
     assert list(found.chosen) == [int(index == best) for index in range(len(losses))]
 
@@ -90,7 +91,8 @@ def test_one_label_gives_no_candidates_and_no_strengths(spark, tmp_path):
     assert models.paired_strengths(spark, folder).isEmpty()
 
 
-def test_strengths_match_a_dense_fit(spark, league_dir):
+@pytest.mark.query("paired_strengths")
+def test_strengths_match_a_dense_fit(result, league_dir):
     games = stated_result(league_dir, "modelled_games").dropna(subset="y").query("split == 'train'")
     domains = ["team", "qb", "coach"]
     home, away = (
@@ -103,7 +105,7 @@ def test_strengths_match_a_dense_fit(spark, league_dir):
     rows = [(*name.split(":", 1), counts[name], np.exp(weight)) for name, weight in zip(signed, weights, strict=True)]
     rows.append(("home", "home", len(games), np.exp(advantage)))
     expected = pd.DataFrame(rows, columns=["domain", "token", "n_games", "odds_factor"])
-    assert_same_rows(models.paired_strengths(spark, league_dir), expected, tolerance=1e-7)
+    assert_same_rows(result, expected, tolerance=1e-7)
 
 
 def test_strengths_beyond_the_broadcast_bound_are_the_same(spark):
@@ -117,16 +119,17 @@ def settled_forecasts(folder):
     return stated_result(folder, "forecast_games").dropna(subset="y").query("game_type == 'REG'")
 
 
-def test_season_temperatures_match_bisection(spark, league_dir):
+@pytest.mark.query("fit_temperature")
+def test_season_temperatures_match_bisection(result, league_dir):
     rows = []
     for season, games in settled_forecasts(league_dir).groupby("season"):
         best = brute_force.temperature(games.z, games.y, 0.05, 20)
         rows.append((season, len(games), best, *(brute_force.mean_logit_loss(games.z / t, games.y) for t in (1, best))))
-    found = forecasts.fit_temperature(spark, league_dir)
-    assert_same_rows(found, pd.DataFrame(rows, columns=found.columns))
+    assert_same_rows(result, pd.DataFrame(rows, columns=result.columns))
 
 
-def test_weekly_temperatures_match_bisection(spark, league_dir):
+@pytest.mark.query("weekly_safe_temperature")
+def test_weekly_temperatures_match_bisection(result, league_dir):
     games, rows = settled_forecasts(league_dir), []
     for season, week in set(zip(games.season, games.week, strict=True)):
         earlier = games[(games.season == season) & (games.week < week)]
@@ -136,8 +139,7 @@ def test_weekly_temperatures_match_bisection(spark, league_dir):
             for t in (1, best)
         )
         rows.append((season, week, len(earlier), best if scaled < raw else 1.0, raw, min(raw, scaled)))
-    found = forecasts.weekly_safe_temperature(spark, league_dir)
-    assert_same_rows(found, pd.DataFrame(rows, columns=found.columns))
+    assert_same_rows(result, pd.DataFrame(rows, columns=result.columns))
 
 
 def test_temperatures_at_the_edges(spark):

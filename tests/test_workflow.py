@@ -1,7 +1,6 @@
 """One run from the feeds to the picks: what it stores, what it serves, and how it restarts."""
 
 import datetime as dt
-import logging
 from dataclasses import replace
 from pathlib import Path
 
@@ -13,39 +12,40 @@ from matchcast.config import FIXTURE
 from matchcast.market.blend import HOUSE_BLEND
 from matchcast.market.overlays import Guards
 from matchcast.operators.packing import unpacked
-from matchcast.plans import training, workflow
-from matchcast.plans.workflow import MANIFEST, Workflow
+from matchcast.plans import training
+from matchcast.plans.workflow import MANIFEST, STAGES, Workflow
 from matchcast.sources.feeds import Feeds
 from matchcast.sources.tables import read_table
 from tests import brute_force
 from tests.support import assert_same_rows, read_sheets, stated_result, to_pandas
 
 
+class StoppingWorkflow(Workflow):
+    def write(self, stage):
+        if stage != "game_rows":
+            return super().write(stage)
+        Path(self.path(stage)).mkdir(parents=True)
+        Path(self.path(stage), "part-0.parquet").write_text("made up: half of a file")
+        raise InterruptedError
+
+
 @pytest.fixture(scope="module")
 def flow(spark, awkward_dir, tmp_path_factory):
     """A finished workflow, whose first run stopped in the middle of writing the wide table."""
-    base = str(tmp_path_factory.mktemp("workflow"))
-    started = Workflow(Feeds(spark, awkward_dir), base, today=dt.date(2025, 11, 5))
-
-    def stop_midway(_, path):
-        Path(path).mkdir(parents=True)
-        Path(path, "part-0.parquet").write_text("made up: half of a file")
-        raise InterruptedError
-
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setitem(workflow.STAGES, "game_rows", workflow.STAGES["game_rows"]._replace(write=stop_midway))
-        started.run_all()
+    feeds, base, today = Feeds(spark, awkward_dir), str(tmp_path_factory.mktemp("workflow")), dt.date(2025, 11, 5)
+    with pytest.raises(InterruptedError):
+        StoppingWorkflow(feeds, base, today=today).run_all()
+    resumed = Workflow(feeds, base, today=today)
     with pytest.raises(FileNotFoundError, match="game_rows has no finished output"):
-        started.forecaster()
-    started.run_all()
-    return started
+        resumed.write("fit_feature_scalers")
+    resumed.run_all()
+    return resumed
 
 
-def stages_run(caplog, action):
-    caplog.clear()
-    with caplog.at_level(logging.INFO, logger=workflow.__name__):
-        action()
-    return {record.args[0] for record in caplog.records if record.msg.startswith("running stage")}
+def stages_run(flow, action):
+    before = {stage: flow.receipt(stage) for stage in STAGES}
+    action()
+    return {stage for stage in STAGES if flow.receipt(stage) != before[stage]}
 
 
 def test_the_manifest_counts_what_every_stage_stored(flow, awkward_dir):
@@ -59,12 +59,12 @@ def test_the_manifest_counts_what_every_stage_stored(flow, awkward_dir):
     assert {path.name for path in Path(flow.base).iterdir()} == {"raw", "interim", "processed", "models"}
 
 
-def test_a_restart_redoes_only_what_is_unfinished_and_what_follows_from_it(flow, caplog):
+def test_a_restart_redoes_only_what_is_unfinished_and_what_follows_from_it(flow):
     picks = to_pandas(flow.read("predict_week_pure"))
-    assert stages_run(caplog, flow.run_all) == set()
+    assert stages_run(flow, flow.run_all) == set()
     Path(flow.path("train_score_models"), "_SUCCESS").unlink()
-    assert stages_run(caplog, lambda: flow.run("train_score_models")) == {"train_score_models"}
-    assert stages_run(caplog, flow.run_all) == {"predict_week_pure"}
+    assert stages_run(flow, lambda: flow.run("train_score_models")) == {"train_score_models"}
+    assert stages_run(flow, flow.run_all) == {"predict_week_pure"}
     assert_same_rows(flow.read("predict_week_pure"), picks)
 
 
