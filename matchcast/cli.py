@@ -23,7 +23,8 @@ def _land(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     split = Split(tuple(args.train), args.valid, args.test, args.live)
-    flow = Workflow(Feeds(spark, args.feeds, args.seasons), args.base, split, args.today, args.packed)
+    feeds = Feeds(spark, args.feeds, args.seasons)
+    flow = Workflow(feeds, args.base, split, args.today, args.packed, args.point_in_time)
     if args.stages:
         flow.run(*args.stages)
     else:
@@ -77,6 +78,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--live", type=int, default=DEFAULT_SPLIT.live, help="season that receives picks")
     run.add_argument("--today", type=dt.date.fromisoformat, default=dt.date.today())
     run.add_argument("--packed", action="store_true", help="keep the play-based features in array columns")
+    run.add_argument("--point-in-time", action="store_true", help="give the score models pre-game knowledge only")
 
     predict = commands.add_parser("predict", help="export picks or overlays from a finished workflow")
     predict.set_defaults(job=_predict)

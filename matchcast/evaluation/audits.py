@@ -33,7 +33,7 @@ def profile(feed: DataFrame, name: str) -> DataFrame:
         feed.selectExpr("count(*) AS n_rows", f"array({known}) AS known")
         .selectExpr("n_rows", f"inline(arrays_zip(array({names}), array({types}), known)) AS (name, type, n_known)")
         .selectExpr(
-            *(f"'{name}' AS feed", "name AS column_name", "type AS data_type", "n_rows", "n_rows - n_known AS n_null"),
+            f"'{name}' AS feed", "name AS column_name", "type AS data_type", "n_rows", "n_rows - n_known AS n_null",
             "double(bround(try_divide(CAST(n_rows - n_known AS decimal(19)), n_rows), 3)) AS null_frac",
         )
     )

@@ -29,8 +29,8 @@ SHRUNK_RATES = {
 
 # The scrimmage totals behind the shrunk rates.
 SHRINKAGE_TOTALS = (
-    *("d3p_succ", "d3p_att", "d3r_succ", "d3r_att", "ints", "n_pass", "fum", "n_off_plays"),
-    *("sacks", "qb_hits", "pressures"),
+    "d3p_succ", "d3p_att", "d3r_succ", "d3r_att", "ints", "n_pass", "fum", "n_off_plays",
+    "sacks", "qb_hits", "pressures",
 )
 
 # Who recovers a fumble is a coin toss, so losing more than half of them is bad luck.

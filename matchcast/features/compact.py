@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from matchcast.config import REGULAR_SEASON, TEAM_WEEK
+from matchcast.config import REGULAR_SEASON, TEAM_WEEK, WEEK
 from matchcast.features.form import LONG_GAMES, SHORT_GAMES
 from matchcast.features.plays import PLAY_CONTEXT, PLAY_KEY, distinct_plays
 from matchcast.features.team_weeks import TEAM_WEEK_SIDE, side_by_side, sum_by_team
@@ -68,7 +68,7 @@ def compact_features(plays: DataFrame, aliases: DataFrame) -> DataFrame:
 
 def weekly_epa(plays: DataFrame, aliases: DataFrame) -> DataFrame:
     """Each offence's regular-season plays and mean EPA per week."""
-    regular = distinct_plays(plays.where(IS_REGULAR_SEASON).select(*PLAY_KEY, *PLAY_CONTEXT, "epa"))
+    regular = distinct_plays(plays.where(IS_REGULAR_SEASON).select(*PLAY_KEY, *WEEK, "posteam", "epa"))
     sums = {name: _SUMS[name] for name in ("n", "epa_sum", "epa_n")}
     return sum_by_team(regular, aliases, sums, sides=["off"]).selectExpr(
         *TEAM_WEEK, "n AS n_plays", f"coalesce({_MEASURES['epa_per_play']}, 0D) AS epa_per_play"

@@ -78,7 +78,7 @@ def form_by_metric(weeks: DataFrame, metrics: Sequence[str]) -> DataFrame:
         .selectExpr(*TEAM_WEEK, f"inline(array({rows}))")
         .selectExpr(
             *TEAM_WEEK,
-            *("metric", "lagged", f"{filled('l4', 'usual')} AS l4", f"{filled('l8', 'usual')} AS l8"),
+            "metric", "lagged", f"{filled('l4', 'usual')} AS l4", f"{filled('l8', 'usual')} AS l8",
             f"{filled('l4 - l8', '0D')} AS trend",
             f"{filled(_slope('latest'), '0D')} AS slope5",
         )

@@ -120,12 +120,12 @@ def labelled_games(
     return with_outcomes(
         with_venue_levels(games).selectExpr(
             *FIXTURE,
-            *("home_qb_id", "away_qb_id", "home_coach", "away_coach"),
+            "home_qb_id", "away_qb_id", "home_coach", "away_coach",
             "double(coalesce(home_rest, 0)) - coalesce(away_rest, 0) AS rest_diff",
             "coalesce(div_game, 0) AS is_div",
             "is_prime",
             *MEDIAN_FILLED,
             *VENUE_COLUMNS,
-            *("gameday", "game_weather", "home_score", "away_score"),
+            "gameday", "game_weather", "home_score", "away_score",
         )
     )

@@ -13,6 +13,7 @@ from matchcast.operators.windows import look_back_in_blocks
 
 PLAY_KEY = ["game_id", "play_id"]
 PLAY_CONTEXT = ["season", "week", "posteam", "defteam"]
+CLOCK = "game_seconds_remaining"
 
 # A game is cut into blocks of this many play ids. An ordinary game is one block; a runaway one is spread out.
 PLAY_IDS_PER_BLOCK = 8_192
@@ -46,52 +47,68 @@ def block_of(play_id: str = "play_id") -> str:
     return f"{play_id} div {PLAY_IDS_PER_BLOCK} AS play_block"
 
 
-def distinct_plays(plays: DataFrame) -> DataFrame:
-    """Each play once, with its ``play_block``. Select the needed columns first: all of them are shuffled.
+def _blocks(plays: DataFrame) -> DataFrame:
+    """One row per ``GAME_BLOCK`` with the set of its ``plays``, each a struct that starts with its id.
 
-    A plain ``distinct`` would scatter a game's plays, and every later window or aggregate would shuffle them
-    all again. Gathering a block as a set drops copies before the shuffle, however many there are, holds at
-    most ``PLAY_IDS_PER_BLOCK`` plays, and leaves the result partitioned by ``GAME_BLOCK``.
+    A plain ``distinct`` would scatter a game's plays, and every later step by game or team would shuffle them
+    all again. Gathering a block as a set drops copies before the shuffle, however many there are, and never
+    holds more plays than a block has ids.
     """
     return (
-        plays.selectExpr("game_id", f"{struct_sql(other_columns(plays, ['game_id']))} AS play")
+        plays.selectExpr("game_id", f"{struct_sql(['play_id', *other_columns(plays, PLAY_KEY)])} AS play")
         .groupBy("game_id", F.expr(block_of("play.play_id")))
         .agg(F.expr("collect_set(play) AS plays"))
-        .selectExpr(*GAME_BLOCK, "inline(plays)")
     )
 
 
-def scrimmage_plays(plays: DataFrame, measures: Collection[str]) -> DataFrame:
-    """Ordinary passes and runs, each once, with their key, ``PLAY_CONTEXT`` and the chosen measures.
+def distinct_plays(plays: DataFrame) -> DataFrame:
+    """Each play once, partitioned by ``GAME_BLOCK``. Select the needed columns first: all of them are shuffled."""
+    return _blocks(plays).selectExpr(*GAME_BLOCK, "inline(plays)")
 
-    A measure is one of ``PLAY_FLAGS``, a column of the feed, ``pressure_events``, or ``play_sec``: the clock used
-    since the game's previous scrimmage play, whichever team ran it; 0 if that is unknown or negative.
+
+def timed_plays(plays: DataFrame) -> DataFrame:
+    """``distinct_plays`` with ``play_sec``: the clock used since the game's previous play, whichever team ran it.
+
+    It is 0 where that is unknown or the clock ran backwards. Unless a game spans several blocks, which Parquet
+    statistics tell without a scan, the previous play lies in the same block and no second shuffle is needed.
     """
-    kept, flags = plays.where(IS_SCRIMMAGE), PLAY_FLAGS
-    if FLAGS_BY_SCORE.keys() & set(measures) and kept.where("wp IS NOT NULL").isEmpty():
-        flags = PLAY_FLAGS | FLAGS_BY_SCORE
-    derived = {name: f"IF({condition}, 1, 0) AS {name}" for name, condition in flags.items()}
-    derived |= {"pressure_events": f"{PRESSURE_EVENTS} AS pressure_events", "play_sec": "game_seconds_remaining"}
-    values = dict.fromkeys(derived.get(name, name) for name in measures)
-    distinct = distinct_plays(kept.selectExpr(*PLAY_KEY, *PLAY_CONTEXT, *values))
-    return with_play_seconds(distinct, has_long_games(kept)) if "play_sec" in measures else distinct
 
+    def seconds(earlier_clock: str) -> str:
+        return f"greatest({earlier_clock} - {CLOCK}, 0D)"
 
-def has_long_games(plays: DataFrame) -> bool:
-    """Whether any play lies outside its game's first block. Parquet statistics answer this without a scan."""
-    return not plays.where(f"play_id >= {PLAY_IDS_PER_BLOCK} OR play_id <= -{PLAY_IDS_PER_BLOCK}").isEmpty()
+    def by_window(over: str) -> dict[str, str]:
+        return {"play_sec": seconds(f"lag({CLOCK}) OVER ({over})")}
 
+    if not plays.where(f"play_id >= {PLAY_IDS_PER_BLOCK} OR play_id <= -{PLAY_IDS_PER_BLOCK}").isEmpty():
+        return look_back_in_blocks(distinct_plays(plays), ["game_id"], ["play_block"], ["play_id"], 1, by_window)
+    earlier_clocks = f"slice(concat(array(double(NULL)), plays.{CLOCK}), 1, size(plays))"
+    return (
+        _blocks(plays)
+        .withColumn("plays", F.sort_array("plays"))
+        .selectExpr(*GAME_BLOCK, f"inline(arrays_zip(plays, {earlier_clocks})) AS (play, earlier_clock)")
+        .selectExpr(*GAME_BLOCK, "play.*", "earlier_clock")
+        .selectExpr("* EXCEPT (earlier_clock)", f"{seconds('earlier_clock')} AS play_sec")
+    )
 
-def with_play_seconds(distinct: DataFrame, long_games: bool) -> DataFrame:
-    """Add ``play_sec`` to the result of ``distinct_plays``. Without long games this needs no shuffle."""
 
-    def seconds(over: str) -> dict[str, str]:
-        return {"play_sec": f"greatest(lag(game_seconds_remaining) OVER ({over}) - game_seconds_remaining, 0D)"}
+def scrimmage_plays(plays: DataFrame, measures: Collection[str]) -> DataFrame:
+    """Ordinary passes and runs, each once, with their key and the chosen measures.
 
-    if long_games:
-        return look_back_in_blocks(distinct, ["game_id"], ["play_block"], ["play_id"], 1, seconds)
-    in_block = seconds("PARTITION BY game_id, play_block ORDER BY play_id")
-    return distinct.withColumn("play_sec", F.expr(in_block["play_sec"]))
+    A measure is one of ``PLAY_FLAGS``, a column of the feed, ``pressure_events`` or ``play_sec``.
+    """
+    kept, conditions = plays.where(IS_SCRIMMAGE), PLAY_FLAGS
+    if FLAGS_BY_SCORE.keys() & set(measures) and kept.where("wp IS NOT NULL").isEmpty():
+        conditions = PLAY_FLAGS | FLAGS_BY_SCORE
+    sources = {"pressure_events": f"{PRESSURE_EVENTS} AS pressure_events", "play_sec": CLOCK}
+    values = list(dict.fromkeys(sources.get(name, name) for name in measures if name not in conditions))
+
+    # The flags cross the shuffle as the bits of one number, since every field of a row takes eight bytes.
+    bits = dict(enumerate(name for name in conditions if name in measures))
+    if bits:
+        values.append(" + ".join(f"IF({conditions[name]}, {1 << bit}, 0)" for bit, name in bits.items()) + " AS flags")
+    once = (timed_plays if "play_sec" in measures else distinct_plays)(kept.selectExpr(*PLAY_KEY, *values))
+    flags = [f"shiftright(flags, {bit}) & 1 AS {name}" for bit, name in bits.items()]
+    return once.selectExpr("*", *flags).drop("flags")
 
 
 def epa_level(plays: DataFrame) -> float:

@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchcast.config import TEAM_WEEK
+from matchcast.config import TEAM_WEEK, WEEK
 from matchcast.features.plays import GAME_BLOCK, PLAY_CONTEXT, PLAY_KEY, distinct_plays, epa_level, scrimmage_plays
 from matchcast.features.teams import with_canonical
 from matchcast.operators.columns import other_columns, struct_sql
@@ -109,6 +109,11 @@ IS_SPECIAL_TEAMS = "play_type IN ('punt', 'kickoff', 'field_goal', 'extra_point'
 IS_LONG_FIELD_GOAL = "play_type = 'field_goal' AND kick_distance BETWEEN 40 AND 55"
 
 
+def context_of(sides: Sequence[str]) -> list[str]:
+    """The play columns that say whose week a play belongs to."""
+    return [*WEEK, *(TEAM_OF_SIDE[side] for side in sides)]
+
+
 def per_play(total: str) -> str:
     """SQL for what one play adds to a total."""
     return " * ".join(TOTALS[total]) or "1"
@@ -126,7 +131,7 @@ def sum_by_team(
     Plays are summed where they lie, by game and raw team codes. Only those few rows per game are doubled for
     the two sides, meet the alias table and are shuffled, so a hot team never gathers its plays.
     """
-    keys = [*GAME_BLOCK, *PLAY_CONTEXT]
+    keys = [*GAME_BLOCK, *context_of(sides)]
     sums = [f"sum({value}) AS {name}" for name, value in totals.items()]
     if count_drives:
         # Drives are bits in 64-bit words, so a drive seen under two spellings or in two blocks counts once.
@@ -173,8 +178,8 @@ def side_measures(
     needed = {*measures, *(total for rate in rates.values() for total in rate.totals)}
     totals = [name for name in TOTALS if name in needed]
 
-    factors = [factor for name in totals for factor in TOTALS[name]]
-    distinct = scrimmage_plays(plays, [*factors, "epa", "is_pass"] if spreads else factors)
+    columns = [*context_of(sides), *(factor for name in totals for factor in TOTALS[name])]
+    distinct = scrimmage_plays(plays, [*columns, "epa", "is_pass"] if spreads else columns)
     sums = {name: per_play(name) for name in totals if name != "drive_count"}
     if spreads:
         level = epa_level(plays)

@@ -17,7 +17,7 @@ from matchcast.operators.packing import numeric_array, numeric_names
 MIN_SCALE = 1e-9
 
 GAME_FEATURES = (
-    *("rest_diff", "is_div", "is_prime", "temp", "wind", "east_travel_diff", "west_travel_diff"),
+    "rest_diff", "is_div", "is_prime", "temp", "wind", "east_travel_diff", "west_travel_diff",
     *MATCHUPS,
     *UPSET_COLUMNS,
 )

@@ -21,8 +21,8 @@ from matchcast.operators.lookups import aggregate_as_lookup
 CONTEXT = ("rest_diff", "is_div", "is_prime", "temp", "wind", "precip", "snow", "altitude_flag")
 COMPARED = (
     *(f"{metric}_{span}" for metric in (*EFFICIENCY_METRICS, "win_pct") for span in ("l4", "l8")),
-    *("win_pct_to_date", "epa_per_db_l8", "ypa_l8", "qb_changed", "qb_is_out", "out_doubtful_total"),
-    *("short_week", "bye_prev", "tz_travel"),
+    "win_pct_to_date", "epa_per_db_l8", "ypa_l8", "qb_changed", "qb_is_out", "out_doubtful_total",
+    "short_week", "bye_prev", "tz_travel",
 )
 # Game context that can make a gap in strength count for more or less.
 GATES = {"is_div": "win_pct_l8", "precip": "pass_epa_pp_l8"}

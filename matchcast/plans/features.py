@@ -1,9 +1,6 @@
-"""Jobs that store the feature tables. Each replaces its earlier output and returns what reads back.
+"""Jobs that store the feature tables. Each replaces its earlier output and returns what reads back."""
 
-Where a job takes optional weekly ``measures`` or passer ``weeks``, a stored table saves a pass over the plays.
-"""
-
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 from functools import partial
 
@@ -24,9 +21,10 @@ from matchcast.sources.feeds import Feeds, report_missing_seasons
 from matchcast.sources.tables import read_first_existing, read_table, write_table
 
 GAME_TABLE_INPUTS = (
-    *("home_score", "away_score", "home_qb_id", "away_qb_id", "home_coach", "away_coach"),
-    *("weekday", "gametime", "roof", "surface", "temp", "wind"),
+    "home_score", "away_score", "home_qb_id", "away_qb_id", "home_coach", "away_coach",
+    "weekday", "gametime", "roof", "surface", "temp", "wind",
 )
+PREGAME_INPUTS = ("weekly_measures", "win_rates", "passer_weeks", "rest_travel")
 
 
 def regular_season(feeds: Feeds) -> DataFrame:
@@ -143,34 +141,43 @@ def write_game_rows(
     return write_table(build_game_rows(*tables, teams=teams, strict=strict), path)
 
 
-def pregame_rows(
-    feeds: Feeds, full: bool = False, measures: DataFrame | None = None, weeks: DataFrame | None = None
-) -> DataFrame:
-    """Game rows from pre-game knowledge only: what the win model needs or, with ``full``, every feature, packed."""
+def pregame_rows(feeds: Feeds, full: bool = False, stored: Mapping[str, DataFrame] | None = None) -> DataFrame:
+    """Game rows from pre-game knowledge only: what the win model needs or, with ``full``, every feature, packed.
+
+    ``stored`` may hold any of the ``PREGAME_INPUTS`` by name; the others are computed from the feeds.
+    """
     teams, regular = feeds["teams"], regular_season(feeds)
     listed = schedule.with_backfilled_personnel(labelled_games(feeds))
 
-    def played_weeks() -> DataFrame:
-        if measures is not None:
-            return measures
+    def reused(name: str, compute: Callable[[], DataFrame]) -> DataFrame:
+        return stored[name] if stored and name in stored else checkpointed(compute())
+
+    def measures() -> DataFrame:
         if full:
-            return checkpointed(weekly_measures(feeds))
-        return checkpointed(team_weeks.weekly_rates(feeds["plays"], feeds["team_aliases"], pregame.EFFICIENCY_RATES))
+            return weekly_measures(feeds)
+        return team_weeks.weekly_rates(feeds["plays"], feeds["team_aliases"], pregame.EFFICIENCY_RATES)
 
     def team_form() -> DataFrame:
-        inputs = concurrently(feeds.spark, played_weeks, lambda: checkpointed(schedule.win_rates(regular)))
-        return checkpointed((pregame_team_features if full else pregame.efficiency_form)(*inputs))
+        played, wins = concurrently(
+            feeds.spark,
+            lambda: reused("weekly_measures", measures),
+            lambda: reused("win_rates", lambda: schedule.win_rates(regular)),
+        )
+        return checkpointed(pregame_team_features(played, wins) if full else pregame.efficiency_form(played, wins))
+
+    def starter_form() -> DataFrame:
+        return checkpointed(pregame.listed_starter_form(listed, reused("passer_weeks", lambda: passer_weeks(feeds))))
 
-    games_so_far, *tables = concurrently(
+    fixtures, *tables = concurrently(
         feeds.spark,
         lambda: checkpointed(listed),
         team_form,
         lambda: checkpointed(pregame.timely_absences(injury_reports(feeds), regular)),
-        lambda: checkpointed(schedule.rest_and_travel(regular, teams)),
-        lambda: checkpointed(pregame.listed_starter_form(listed, passer_weeks(feeds) if weeks is None else weeks)),
+        lambda: reused("rest_travel", lambda: schedule.rest_and_travel(regular, teams)),
+        starter_form,
     )
     if not full:
-        return pregame.build_pregame_rows(games_so_far, *tables, teams)
-    venues = one_hot.find_features(games_so_far, games.VENUE_COLUMNS)
-    with_venues = one_hot.with_flag_columns(games_so_far, games.VENUE_COLUMNS, venues)
+        return pregame.build_pregame_rows(fixtures, *tables, teams)
+    venues = one_hot.find_features(fixtures, games.VENUE_COLUMNS)
+    with_venues = one_hot.with_flag_columns(fixtures, games.VENUE_COLUMNS, venues)
     return with_matchups(pregame.build_pregame_rows(with_venues, *tables, teams))

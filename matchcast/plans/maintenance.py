@@ -12,11 +12,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchcast.config import FIXTURE, TEAM_WEEK
+from matchcast.config import FIXTURE, TEAM_WEEK, WEEK
 from matchcast.evaluation.audits import label_counts
 from matchcast.features.compact import weekly_epa, with_epa_form
 from matchcast.features.games import LINES, with_outcomes
-from matchcast.features.plays import PLAY_CONTEXT, PLAY_KEY, distinct_plays
+from matchcast.features.plays import PLAY_KEY, distinct_plays
 from matchcast.features.teams import with_canonical
 from matchcast.market.lines import fill_lines, with_matched_event
 from matchcast.operators.checks import require_unique
@@ -133,7 +133,7 @@ def refresh_team_form(plays: DataFrame, updates: DataFrame, aliases: DataFrame,
     those teams from stored weekly values, and seasons before the first correction keep their files.
     """
     table = VersionedTable(plays.sparkSession, path)
-    columns = [*PLAY_KEY, *PLAY_CONTEXT, "season_type", "epa"]
+    columns = [*PLAY_KEY, *WEEK, "posteam", "season_type", "epa"]
     corrected_keys = updates.select(*PLAY_KEY)
 
     def with_team(rows: DataFrame) -> DataFrame:

@@ -9,16 +9,16 @@ import datetime as dt
 import json
 import logging
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass, field, replace
-from functools import cached_property, partial
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from matchcast.config import DEFAULT_SPLIT, Split
+from matchcast.config import DEFAULT_SPLIT, FIXTURE, Split
 from matchcast.evaluation.audits import scored_games_by_season
 from matchcast.features.games import LINES
 from matchcast.features.team_features import team_week_features
@@ -30,30 +30,31 @@ from matchcast.plans.serving import Forecaster
 from matchcast.sources import files
 from matchcast.sources.feeds import Feeds
 from matchcast.sources.tables import is_complete, read_table, union_by_name, write_table
+from matchcast.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
-TEAM_TABLES = ("team_week_features", "injury_counts", "rest_travel", "qb_form", "qb_flags")
+GAME_ROW_INPUTS = ("games_core", "team_week_features", "injury_counts", "rest_travel", "qb_form", "qb_flags")
 MANIFEST = (
-    *("games_core", *TEAM_TABLES, "game_rows", "attach_market_lines"),
-    *("fit_feature_scalers", "train_score_models", "train_win_classifier", "predict_week_pure"),
+    *GAME_ROW_INPUTS,
+    "game_rows",
+    "attach_market_lines",
+    "fit_feature_scalers",
+    "train_score_models",
+    "train_win_classifier",
+    "predict_week_pure",
 )
 
 _RECEIPT = "_RECEIPT.json"
 
 
-class Stage(NamedTuple):
-    layer: str
-    needs: tuple[str, ...]
-    write: Callable[["Workflow", str], object]
-
-
 @dataclass(frozen=True)
 class Workflow:
     """The stages under one ``base`` folder. Use a new one when the feeds have changed.
 
     With ``packed``, the wide tables keep the play-based features in array columns, which is much faster to
-    build and to train on. Leave it off where people or other tools read those tables.
+    build and to train on; leave it off where people or other tools read those tables. With ``point_in_time``,
+    ``game_rows`` holds pre-game knowledge only, so that the score models forecast too.
     """
 
     feeds: Feeds
@@ -61,6 +62,7 @@ class Workflow:
     split: Split = DEFAULT_SPLIT
     today: dt.date = field(default_factory=dt.date.today)
     packed: bool = False
+    point_in_time: bool = False
 
     @property
     def spark(self) -> SparkSession:
@@ -77,7 +79,7 @@ class Workflow:
     @cached_property
     def pinned(self) -> Feeds:
         """The feeds with the schedule, which changes by the hour, as it was when this workflow began."""
-        return replace(self.feeds, paths={**self.feeds.paths, "schedules": self.path("schedules")})
+        return replace(self.feeds, paths={**self.feeds.paths, "schedules": self.path("schedules")}, inspect=True)
 
     def path(self, stage: str) -> str:
         return f"{self.base}/{STAGES[stage].layer}/{stage}"
@@ -103,13 +105,15 @@ class Workflow:
 
     def run(self, *stages: str) -> "Workflow":
         """Finish these stages and all they need. Stages that do not depend on each other run side by side."""
+        # A fresh copy lists the pinned schedule's files anew, in case this run rewrites them.
+        finish = replace(self)._finish
         started: dict[str, Future] = {}
         with ThreadPoolExecutor(max_workers=len(STAGES)) as pool:
 
             def start(stage: str) -> Future:
                 if stage not in started:
                     inputs = [start(need) for need in STAGES[stage].needs]
-                    started[stage] = pool.submit(inheritable_thread_target(self.spark)(self._finish), stage, inputs)
+                    started[stage] = pool.submit(inheritable_thread_target(self.spark)(finish), stage, inputs)
                 return started[stage]
 
             for future in [start(stage) for stage in stages]:
@@ -131,7 +135,7 @@ class Workflow:
 
     def _finish(self, stage: str, inputs: list[Future]) -> str:
         """Wait for the inputs, write the stage unless it is up to date, and return its version."""
-        settings = repr((self.feeds.seasons and list(self.feeds.seasons), self.split, self.packed))
+        settings = repr((self.feeds.seasons and list(self.feeds.seasons), self.split, self.packed, self.point_in_time))
         basis = {"settings": settings, "inputs": [future.result() for future in inputs]}
         receipt = self.receipt(stage)
         if receipt and receipt["basis"] == basis and is_complete(self.spark, self.path(stage)):
@@ -145,16 +149,98 @@ class Workflow:
         return version
 
 
-def _team_week_features(flow: Workflow, path: str) -> None:
-    table = team_week_features(flow.read("weekly_measures"), flow.read("win_rates"))
+StageJob = Callable[[Workflow, str], None]
+
+
+class Stage(NamedTuple):
+    layer: str
+    needs: Sequence[str]
+    write: StageJob
+
+
+STAGES: dict[str, Stage] = {}
+
+
+def _stage(name: str, layer: str, needs: Sequence[str] = ()) -> Callable[[StageJob], StageJob]:
+    def register(write: StageJob) -> StageJob:
+        STAGES[name] = Stage(layer, needs, write)
+        return write
+
+    return register
+
+
+def _pregame(flow: Workflow, full: bool) -> DataFrame:
+    return features.pregame_rows(flow.pinned, full, {name: flow.read(name) for name in features.PREGAME_INPUTS})
+
+
+def _write_wide(flow: Workflow, table: DataFrame, path: str) -> None:
     write_table(table if flow.packed else unpacked(table), path)
 
 
-def _game_rows(flow: Workflow, path: str, strict: bool = False) -> None:
-    inputs = map(flow.path, ("games_core", *TEAM_TABLES))
-    features.write_game_rows(flow.spark, *inputs, path, teams=flow.feeds["teams"], strict=strict)
+@_stage("schedules", "raw")
+def _schedules(flow: Workflow, path: str) -> None:
+    write_table(flow.feeds.read("schedules", features.GAME_TABLE_INPUTS), path)
+
+
+@_stage("weekly_measures", "interim")
+def _weekly_measures(flow: Workflow, path: str) -> None:
+    write_table(features.weekly_measures(flow.feeds), path)
+
+
+@_stage("passer_weeks", "interim")
+def _passer_weeks(flow: Workflow, path: str) -> None:
+    write_table(features.passer_weeks(flow.feeds), path)
+
+
+@_stage("win_rates", "interim", needs=["schedules"])
+def _win_rates(flow: Workflow, path: str) -> None:
+    write_table(features.win_rates(flow.pinned), path)
+
+
+@_stage("games_core", "interim", needs=["schedules"])
+def _games_core(flow: Workflow, path: str) -> None:
+    features.write_games_core(flow.pinned, path, f"{flow.base}/interim/vocabularies")
 
 
+@_stage("team_week_features", "interim", needs=["weekly_measures", "win_rates"])
+def _team_week_features(flow: Workflow, path: str) -> None:
+    _write_wide(flow, team_week_features(flow.read("weekly_measures"), flow.read("win_rates")), path)
+
+
+@_stage("injury_counts", "interim")
+def _injury_counts(flow: Workflow, path: str) -> None:
+    features.write_injury_counts(flow.feeds, path)
+
+
+@_stage("rest_travel", "interim", needs=["schedules"])
+def _rest_travel(flow: Workflow, path: str) -> None:
+    features.write_rest_travel(flow.pinned, path)
+
+
+@_stage("qb_form", "interim", needs=["passer_weeks"])
+def _qb_form(flow: Workflow, path: str) -> None:
+    features.write_qb_form(flow.feeds, path, flow.read("passer_weeks"))
+
+
+@_stage("qb_flags", "interim", needs=["passer_weeks"])
+def _qb_flags(flow: Workflow, path: str) -> None:
+    features.write_qb_flags(flow.feeds, path, flow.read("passer_weeks"))
+
+
+@_stage("game_rows", "processed", needs=GAME_ROW_INPUTS)
+def _game_rows(flow: Workflow, path: str) -> None:
+    if flow.point_in_time:
+        _write_wide(flow, _pregame(flow, full=True), path)
+    else:
+        features.write_game_rows(flow.spark, *map(flow.path, GAME_ROW_INPUTS), path, flow.feeds["teams"])
+
+
+@_stage("game_rows_strict", "processed", needs=GAME_ROW_INPUTS)
+def _game_rows_strict(flow: Workflow, path: str) -> None:
+    features.write_game_rows(flow.spark, *map(flow.path, GAME_ROW_INPUTS), path, flow.feeds["teams"], strict=True)
+
+
+@_stage("scored_games", "processed", needs=["games_core", "game_rows"])
 def _scored_games(flow: Workflow, path: str) -> None:
     """The joins must neither lose nor double a scored game."""
     core, wide = (scored_games_by_season(flow.read(name)).toDF("season", name) for name in ("games_core", "game_rows"))
@@ -162,66 +248,40 @@ def _scored_games(flow: Workflow, path: str) -> None:
     require_none(counts, "games_core IS DISTINCT FROM game_rows", "games_core and game_rows differ in scored games")
 
 
+@_stage("pregame_rows", "processed", needs=features.PREGAME_INPUTS)
 def _pregame_rows(flow: Workflow, path: str) -> None:
-    rows = features.pregame_rows(flow.pinned, measures=flow.read("weekly_measures"), weeks=flow.read("passer_weeks"))
-    write_table(rows, path)
+    write_table(_pregame(flow, full=False), path)
+
+
+@_stage("attach_market_lines", "processed", needs=["schedules"])
+def _market_lines(flow: Workflow, path: str) -> None:
+    VersionedTable(flow.spark, path).overwrite(flow.pinned["schedules"].select(*FIXTURE, *LINES))
+    maintenance.merge_market_lines(flow.pinned, path, flow.today)
+
+
+@_stage("fit_feature_scalers", "models", needs=["game_rows"])
+def _scalers(flow: Workflow, path: str) -> None:
+    write_table(training.fit_feature_scalers(flow.read("game_rows"), flow.bundle, flow.split), path)
 
 
-def _own_blend(flow: Workflow, path: str) -> None:
+@_stage("train_score_models", "models", needs=["game_rows", "fit_feature_scalers"])
+def _score_models(flow: Workflow, path: str) -> None:
+    write_table(training.train_score_models(flow.read("game_rows"), flow.bundle, flow.split), path)
+
+
+@_stage("train_win_classifier", "models", needs=["pregame_rows"])
+def _win_model(flow: Workflow, path: str) -> None:
+    write_table(training.train_win_classifier(flow.read("pregame_rows"), flow.bundle, flow.split), path)
+
+
+@_stage("fit_market_blend", "models", needs=["train_win_classifier", "attach_market_lines"])
+def _blend(flow: Workflow, path: str) -> None:
     lines = flow.read("attach_market_lines").select("game_id", *LINES)
     games = flow.pinned["schedules"].drop(*LINES).join(lines, "game_id")
     logits = training.calibrated_logits(flow.read("train_win_classifier"))
     write_table(training.fit_market_blend(games, logits, flow.bundle, flow.split).as_table(flow.spark), path)
 
 
+@_stage("predict_week_pure", "processed", needs=["train_score_models", "train_win_classifier"])
 def _picks(flow: Workflow, path: str) -> None:
     write_table(flow.forecaster().predict_pure(flow.split.live, None, flow.pick_sheets, align_scores=True), path)
-
-
-def _model_stage(job: Callable[[DataFrame, Bundle, Split], DataFrame], rows: str, *others: str) -> Stage:
-    def write(flow: Workflow, path: str) -> None:
-        write_table(job(flow.read(rows), flow.bundle, flow.split), path)
-
-    return Stage("models", (rows, *others), write)
-
-
-STAGES = {
-    "schedules": Stage(
-        "raw", (), lambda flow, path: write_table(flow.feeds.read("schedules", features.GAME_TABLE_INPUTS), path)
-    ),
-    "weekly_measures": Stage("interim", (), lambda flow, path: write_table(features.weekly_measures(flow.feeds), path)),
-    "passer_weeks": Stage("interim", (), lambda flow, path: write_table(features.passer_weeks(flow.feeds), path)),
-    "games_core": Stage(
-        "interim",
-        ("schedules",),
-        lambda flow, path: features.write_games_core(flow.pinned, path, f"{flow.base}/interim/vocabularies"),
-    ),
-    "win_rates": Stage(
-        "interim", ("schedules",), lambda flow, path: write_table(features.win_rates(flow.pinned), path)
-    ),
-    "team_week_features": Stage("interim", ("weekly_measures", "win_rates"), _team_week_features),
-    "injury_counts": Stage("interim", (), lambda flow, path: features.write_injury_counts(flow.feeds, path)),
-    "rest_travel": Stage("interim", ("schedules",), lambda flow, path: features.write_rest_travel(flow.pinned, path)),
-    "qb_form": Stage(
-        "interim",
-        ("passer_weeks",),
-        lambda flow, path: features.write_qb_form(flow.feeds, path, flow.read("passer_weeks")),
-    ),
-    "qb_flags": Stage(
-        "interim",
-        ("passer_weeks",),
-        lambda flow, path: features.write_qb_flags(flow.feeds, path, flow.read("passer_weeks")),
-    ),
-    "game_rows": Stage("processed", ("games_core", *TEAM_TABLES), _game_rows),
-    "game_rows_strict": Stage("processed", ("games_core", *TEAM_TABLES), partial(_game_rows, strict=True)),
-    "scored_games": Stage("processed", ("games_core", "game_rows"), _scored_games),
-    "pregame_rows": Stage("processed", ("schedules", "weekly_measures", "passer_weeks"), _pregame_rows),
-    "attach_market_lines": Stage(
-        "processed", ("schedules",), lambda flow, path: maintenance.merge_market_lines(flow.pinned, path, flow.today)
-    ),
-    "fit_feature_scalers": _model_stage(training.fit_feature_scalers, "game_rows"),
-    "train_score_models": _model_stage(training.train_score_models, "game_rows", "fit_feature_scalers"),
-    "train_win_classifier": _model_stage(training.train_win_classifier, "pregame_rows"),
-    "fit_market_blend": Stage("models", ("train_win_classifier", "attach_market_lines"), _own_blend),
-    "predict_week_pure": Stage("processed", ("train_score_models", "train_win_classifier"), _picks),
-}

@@ -22,9 +22,9 @@ def games_core(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled, encoded table of regular-season games without ties."""
     folder = new_folder(spark, "games_core")
     return features.write_games_core(Feeds(spark, data_dir), f"{folder}/games", f"{folder}/vocabularies").select(
-        *("game_id", *WEEK, *vocabulary.TOKEN_COLUMNS, *vocabulary.INDEX_COLUMNS),
-        *("rest_diff", "is_div", "is_prime", *games.MEDIAN_FILLED, *games.VENUE_COLUMNS),
-        *("y_home", "home_score", "away_score", "margin", "total_points"),
+        "game_id", *WEEK, *vocabulary.TOKEN_COLUMNS, *vocabulary.INDEX_COLUMNS,
+        "rest_diff", "is_div", "is_prime", *games.MEDIAN_FILLED, *games.VENUE_COLUMNS,
+        "y_home", "home_score", "away_score", "margin", "total_points",
     )
 
 
@@ -37,7 +37,7 @@ def game_environment(spark: SparkSession, data_dir: str) -> DataFrame:
         iso_date("gameday").alias("game_date"),
         kickoff_hour("gametime").alias("kickoff_hour"),
         games.is_prime_time().alias("is_prime"),
-        *("precip", "snow", "altitude_flag"),
+        "precip", "snow", "altitude_flag",
     )
 
 

@@ -6,11 +6,15 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from matchcast.operators.packing import numeric_names
 from matchcast.sources import files
 from matchcast.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
+# From this many numeric columns on, a dictionary per column costs a third of the write and saves no space.
+WIDE_TABLE = 100
+
 _CSV_DIALECT = {"header": True, "escape": '"'}
 _CSV_WRITING = {**_CSV_DIALECT, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 # With a null marker of its own, the reader keeps a quoted empty text apart from an empty field, which is null.
@@ -60,7 +64,7 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> D
     if is_csv(path):
         writer.options(**_CSV_WRITING).csv(path)
         return reader.options(**_CSV_READING).csv(path)
-    writer.parquet(path)
+    writer.option("parquet.enable.dictionary", len(numeric_names(df)) < WIDE_TABLE).parquet(path)
     return reader.parquet(path)
 
 

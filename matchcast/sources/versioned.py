@@ -7,6 +7,7 @@ One job writes to a table at a time. Nothing is ever deleted: see ``superseded_f
 
 import uuid
 from collections.abc import Callable, Collection, Sequence
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,11 +17,14 @@ from matchcast.runtime import collect_bounded, written
 from matchcast.sources import files
 
 MAX_PARTITIONS = 100_000
-# Once appends have spread a partition over this many folders, the next one rewrites it as a single folder.
+# Once appends have left this many small folders in a partition, the next one merges them. Large ones stay.
 COMPACT_AFTER = 32
+SMALL_FOLDER_BYTES = 1 << 30
 
 _WHOLE_TABLE = "all"
 
+Check = Callable[[DataFrame], None]
+
 
 class VersionedTable:
     """``partition_by`` names an integer column without nulls, such as the season."""
@@ -30,6 +34,7 @@ class VersionedTable:
         self.path = str(path).rstrip("/")
         names = [name for name in files.list_names(spark, f"{self.path}/_versions") if name.endswith(".json")]
         self._current = files.read_json(spark, f"{self.path}/_versions/{names[-1]}") if names else None
+        self._bytes_in = cache(lambda folder: files.total_bytes(spark, f"{self.path}/{folder}"))
         self.partition_by = self._current["partition_by"] if self._current else partition_by
 
     def exists(self) -> bool:
@@ -43,9 +48,7 @@ class VersionedTable:
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         if not self._current:
             raise FileNotFoundError(f"no table at {self.path}")
-        chosen = self.folders if partitions is None else partitions
-        folders = [folder for partition in chosen for folder in self.folders.get(partition, [])]
-        return self._read(folders, StructType.fromJson(self._current["schema"]))
+        return self._read(self._folders_of(partitions), StructType.fromJson(self._current["schema"]))
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that these rows belong to."""
@@ -57,7 +60,7 @@ class VersionedTable:
     def rows_matching(self, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The stored rows with a key that occurs in ``wanted``, a stored table that has the partition column too.
 
-        Only its partitions are listed, and the range of its keys lets Parquet skip most of their files.
+        Only its partitions are listed, and the range of its keys lets Parquet skip the files outside it.
         """
         stored = self.read(self.partitions_of(wanted))
         ranges = wanted.selectExpr(*(f"struct(min({key}), max({key}))" for key in keys)).first()
@@ -66,26 +69,11 @@ class VersionedTable:
         return stored.join(wanted.select(*keys), list(keys), "left_semi")
 
     def overwrite(self, rows: DataFrame) -> None:
-        self.replace_partitions(rows, list(self.folders))
+        self._commit(rows, self._folders_of(None))
 
-    def replace_partitions(
-        self, rows: DataFrame, partitions: Collection[str], check: Callable[[DataFrame], None] | None = None
-    ) -> None:
+    def replace_partitions(self, rows: DataFrame, partitions: Collection[str], check: Check | None = None) -> None:
         """Drop the named partitions and add ``rows``, in one step. ``check`` sees the written rows before that."""
-        added = self._write(rows)
-        if check:
-            check(self._read(added.values(), rows.schema))
-        folders = {name: list(paths) for name, paths in self.folders.items() if name not in partitions}
-        for partition, folder in added.items():
-            folders.setdefault(partition, []).append(folder)
-        version = {
-            "number": self._current["number"] + 1 if self._current else 1,
-            "partition_by": self.partition_by,
-            "folders": folders,
-            "schema": rows.schema.jsonValue(),
-        }
-        files.publish_json(self.spark, f"{self.path}/_versions/{version['number']:010d}.json", version)
-        self._current = version
+        self._commit(rows, self._folders_of(partitions), check)
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Rewrite the partitions that ``rows`` touch as ``combine(stored)``. A new table starts as ``rows``."""
@@ -99,8 +87,12 @@ class VersionedTable:
         self.merge(rows, lambda stored: rows.unionByName(stored.join(rows.select(*keys), list(keys), "left_anti")))
 
     def append(self, rows: DataFrame) -> None:
-        fragmented = [partition for partition, folders in self.folders.items() if len(folders) >= COMPACT_AFTER]
-        self.replace_partitions(rows.unionByName(self.read(fragmented)) if fragmented else rows, fragmented)
+        merged = []
+        for folders in self.folders.values():
+            small = [folder for folder in folders if self._bytes_in(folder) < SMALL_FOLDER_BYTES]
+            if len(small) >= COMPACT_AFTER:
+                merged += small
+        self._commit(rows.unionByName(self._read(merged, rows.schema)) if merged else rows, merged)
 
     def insert_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Append the rows whose key is not stored yet, so that repeating the call changes nothing."""
@@ -111,21 +103,50 @@ class VersionedTable:
         self.append(rows)
 
     def superseded_folders(self) -> list[str]:
-        """Folders that the current version no longer uses, for a retention job to remove."""
-        in_use = {folder.split("/")[1] for folders in self.folders.values() for folder in folders}
-        written = files.list_names(self.spark, f"{self.path}/_data")
-        return [f"{self.path}/_data/{name}" for name in written if name not in in_use]
+        """Folders that the current version does not use, for a retention job to remove while no job writes."""
+        in_use = set(self._folders_of(None))
+        unused = []
+        for name in files.list_names(self.spark, f"{self.path}/_data"):
+            parts = set(self._parts_of(f"_data/{name}").values())
+            unused += sorted(parts - in_use) if parts & in_use else [f"_data/{name}"]
+        return [f"{self.path}/{folder}" for folder in unused]
+
+    def _folders_of(self, partitions: Collection[str] | None) -> list[str]:
+        chosen = self.folders if partitions is None else partitions
+        return [folder for partition in chosen for folder in self.folders.get(partition, [])]
 
     def _read(self, folders: Collection[str], schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
 
+    def _commit(self, rows: DataFrame, dropped: Collection[str], check: Check | None = None) -> None:
+        added = self._write(rows)
+        if check:
+            check(self._read(added.values(), rows.schema))
+        gone = set(dropped)
+        folders = {name: kept for name, paths in self.folders.items() if (kept := sorted(set(paths) - gone))}
+        for partition, folder in added.items():
+            folders.setdefault(partition, []).append(folder)
+        version = {
+            "number": self._current["number"] + 1 if self._current else 1,
+            "partition_by": self.partition_by,
+            "folders": folders,
+            "schema": rows.schema.jsonValue(),
+        }
+        files.publish_json(self.spark, f"{self.path}/_versions/{version['number']:010d}.json", version)
+        self._current = version
+
     def _write(self, rows: DataFrame) -> dict[str, str]:
         folder = f"_data/{uuid.uuid4().hex}"
-        target = f"{self.path}/{folder}"
+        writer = rows.write
+        if self.partition_by:
+            # A copy of the column names the folders, so the files keep every column and can be read on their own.
+            writer = rows.withColumn("partition", F.col(self.partition_by)).write.partitionBy("partition")
+        writer.parquet(f"{self.path}/{folder}")
+        return self._parts_of(folder)
+
+    def _parts_of(self, folder: str) -> dict[str, str]:
+        """The data folder of each partition within the folder of one write."""
         if not self.partition_by:
-            rows.write.parquet(target)
             return {_WHOLE_TABLE: folder}
-        # A copy of the column names the folders, so the files keep every column and can be read on their own.
-        rows.withColumn("partition", F.col(self.partition_by)).write.partitionBy("partition").parquet(target)
-        names = [name for name in files.list_names(self.spark, target) if name.startswith("partition=")]
-        return {name.removeprefix("partition="): f"{folder}/{name}" for name in names}
+        names = files.list_names(self.spark, f"{self.path}/{folder}")
+        return {name.removeprefix("partition="): f"{folder}/{name}" for name in names if name.startswith("partition=")}

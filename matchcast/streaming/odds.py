@@ -44,7 +44,7 @@ def raise_edge_alerts(
     day = iso_date("gameday")
     fixtures = written(
         with_name_keys(games, teams).select(
-            *("game_id", "season", *NAME_KEYS),
+            "game_id", "season", *NAME_KEYS,
             served_probability().alias("p_home_model"),
             F.explode(F.sequence(day - PADDING_DAYS, day + PADDING_DAYS)).alias("kickoff_day"),
         )

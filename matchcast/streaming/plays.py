@@ -8,15 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from matchcast.config import TEAM_WEEK, WEEK
-from matchcast.features.plays import (
-    GAME_BLOCK,
-    IS_SCRIMMAGE,
-    PLAY_FLAGS,
-    PLAY_KEY,
-    distinct_plays,
-    has_long_games,
-    with_play_seconds,
-)
+from matchcast.features.plays import CLOCK, GAME_BLOCK, IS_SCRIMMAGE, PLAY_FLAGS, PLAY_KEY, distinct_plays, timed_plays
 from matchcast.features.team_weeks import RATES, per_play
 from matchcast.features.teams import with_canonical
 from matchcast.streaming.sink import Sink, refresh_summary
@@ -24,7 +16,7 @@ from matchcast.streaming.sink import Sink, refresh_summary
 _SCOREBOARD = {
     "home_score": "total_home_score",
     "away_score": "total_away_score",
-    "seconds_remaining": "game_seconds_remaining",
+    "seconds_remaining": CLOCK,
 }
 
 
@@ -55,7 +47,7 @@ def keep_team_week_totals(plays: DataFrame, aliases: DataFrame, sink: Sink) -> S
         refresh_summary(team_weeks, arrivals, batch, TEAM_WEEK, totals)
 
     scrimmage = plays.where(f"{IS_SCRIMMAGE} AND posteam IS NOT NULL").selectExpr(
-        *(*PLAY_KEY, *WEEK, "posteam AS team", "epa", "success"),
+        *PLAY_KEY, *WEEK, "posteam AS team", "epa", "success",
         f"int({PLAY_FLAGS['is_pass']}) AS is_pass",
         "coalesce(interception, 0) + coalesce(fumble_lost, 0) AS turnovers",
     )
@@ -97,7 +89,7 @@ def keep_game_tempo(plays: DataFrame, aliases: DataFrame, sink: Sink) -> Streami
 
     def measure(arrived: DataFrame) -> DataFrame:
         drives = (
-            with_play_seconds(distinct_plays(arrived), has_long_games(arrived))
+            timed_plays(arrived)
             .groupBy(*GAME_BLOCK, "team", "drive")
             .agg(F.expr("count(*) AS n_plays"), F.expr("sum(play_sec) AS play_sec"))
             .where("team IS NOT NULL")
@@ -111,5 +103,5 @@ def keep_game_tempo(plays: DataFrame, aliases: DataFrame, sink: Sink) -> Streami
         arrivals.append(rows)
         refresh_summary(tempo, arrivals, rows, ["game_id"], measure)
 
-    clocked = plays.where(IS_SCRIMMAGE).selectExpr(*PLAY_KEY, "posteam AS team", "drive", "game_seconds_remaining")
+    clocked = plays.where(IS_SCRIMMAGE).selectExpr(*PLAY_KEY, "posteam AS team", "drive", CLOCK)
     return sink.start(clocked, apply)

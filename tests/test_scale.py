@@ -29,7 +29,7 @@ def test_a_rate_reads_only_its_columns_and_pushes_its_filter_down(spark, sample_
     assert set(re.findall(r"(\w+):", scan.split("ReadSchema:")[1])) == {
         *plays.PLAY_KEY,
         *plays.PLAY_CONTEXT,
-        *("play_type", "qb_kneel", "qb_spike", "two_point_attempt", "epa"),
+        "play_type", "qb_kneel", "qb_spike", "two_point_attempt", "epa",
     }
 
 
@@ -43,7 +43,7 @@ def test_a_runaway_game_is_spread_over_tasks_and_copies_are_dropped(spark, set_c
     set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
     with_copies = spark.range(90_000).selectExpr("IF(id < 60000, id, 0) AS n")
     rows = with_copies.selectExpr("'hot' AS game_id", "n * 30 AS play_id", "double(-n) AS game_seconds_remaining")
-    timed = plays.with_play_seconds(plays.distinct_plays(rows), plays.has_long_games(rows))
+    timed = plays.timed_plays(rows)
     by_task = timed.groupBy(F.spark_partition_id())
     tasks = by_task.agg(F.count("*").alias("n"), F.sum("play_sec").alias("seconds")).collect()
     assert (sum(task.n for task in tasks), sum(task.seconds for task in tasks)) == (60_000, 59_999)

@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from matchcast.operators.checks import DataCheckError, require_unique
 from matchcast.operators.columns import MissingColumnsError
 from matchcast.plans import ingest
 from matchcast.queries import feeds as queries
@@ -89,6 +90,7 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, tmp_path):
     table.upsert(keyed(spark, (2020, 2, "new"), (2021, 4, "new")), ["id"])
     assert table.folders["2019"] == before["2019"] and table.folders["2020"] != before["2020"]
     assert column(read_table(spark, str(tmp_path)), "value", "id") == ["old", "new", "old", "new"]
+    assert table.superseded_folders() == [f"{tmp_path}/{before['2020'][0]}"]
 
 
 def test_a_write_that_stops_midway_leaves_the_old_table(spark, tmp_path):
@@ -100,6 +102,15 @@ def test_a_write_that_stops_midway_leaves_the_old_table(spark, tmp_path):
     assert len(table.superseded_folders()) == 1
 
 
+def test_rows_that_fail_their_check_are_never_published(spark, tmp_path):
+    table = VersionedTable(spark, tmp_path, "season")
+    table.overwrite(keyed(spark, (2020, 1, "old")))
+    twice = keyed(spark, (2020, 1, "new"), (2020, 1, "new"))
+    with pytest.raises(DataCheckError):
+        table.replace_partitions(twice, ["2020"], check=lambda rows: require_unique(rows, ["id"], "the table"))
+    assert column(read_table(spark, str(tmp_path)), "value", "id") == ["old"]
+
+
 def test_a_stale_writer_is_refused(spark, tmp_path):
     first, second = VersionedTable(spark, tmp_path), VersionedTable(spark, tmp_path)
     first.overwrite(spark.range(1))

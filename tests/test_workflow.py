@@ -100,6 +100,13 @@ def test_packed_tables_hold_the_same_values_and_fit_the_same_models(flow, tmp_pa
     assert_same_rows(mixed, flow.read("train_score_models"), tolerance=1e-7)
 
 
+def test_point_in_time_rows_give_games_without_plays_their_form(flow, tmp_path):
+    honest = replace(flow, base=str(tmp_path), point_in_time=True).run("scored_games")
+    without_plays = flow.read("game_rows").where("season >= 2024 AND home_sr3p IS NULL").select("game_id")
+    found = to_pandas(honest.read("game_rows").join(without_plays, "game_id").select("pass_mismatch"))
+    assert len(found) > 0 and found.pass_mismatch.notna().all()
+
+
 def test_picks_are_complete_consistent_and_exported_by_week(flow):
     picks = to_pandas(flow.read("predict_week_pure"))
     assert picks.notna().all(axis=None) and picks.p_home_model.between(0.02, 0.98).all()
