@@ -10,48 +10,57 @@ from matchcast.functions.numeric import as_column, clip_probability, is_finite,
 METRICS = ["logloss", "brier", "auc", "accuracy"]
 METRIC_EPSILON = 1e-7
 SKILL_EPSILON = 1e-6
-# No task sorts a whole group for its AUC. Blocks are even in log-odds, so finest where sure forecasts pile up.
-BLOCKS_PER_LOGIT = 16_384
+# The AUC merges probabilities into ever coarser blocks, this many per unit of log-odds. Given the precision of
+# a double, no block has more than about a million members, however the probabilities are distributed.
+BLOCKS_PER_LOGIT = (2**34, 2**14, 0)
 
 
 def probability_metrics(df: DataFrame, keys: Sequence[str], p: Column | str, label: str = "y_home") -> DataFrame:
     """Per group: ``n``, log-loss, Brier score, exact AUC (ties count half; null with one label) and accuracy.
 
     Rows without a finite probability are left out. Rows with equal probability are merged before the first
-    shuffle. Pairs are then counted inside each block of probabilities, and between blocks from their totals.
+    shuffle, and no task sorts a whole group.
     """
-    group = ", ".join(keys)
     clipped = F.least(F.greatest("p", F.lit(METRIC_EPSILON)), F.lit(1 - METRIC_EPSILON))
-    by_value = (
+    totals = (
         df.select(*keys, label, as_column(p).alias("p"))
         .groupBy(*keys, F.when(is_finite("p"), clipped).alias("p"))
         .agg(F.expr(f"count_if({label} = 1) AS won"), F.expr(f"count_if({label} = 0) AS lost"))
         .where("p IS NOT NULL")
-        .selectExpr("*", f"floor(ln(p / (1 - p)) * {BLOCKS_PER_LOGIT}) AS block")
-    )
-    by_block = (
-        by_value.selectExpr("*", f"sum(lost) OVER (PARTITION BY {group}, block ORDER BY p) - lost / 2 AS beaten")
-        .groupBy(*keys, "block")
-        .agg(
-            F.expr("sum(won) AS won"),
-            F.expr("sum(lost) AS lost"),
-            F.expr("sum(won * beaten) AS pairs_within"),
-            F.expr("-sum(won * ln(p) + lost * ln(1 - p)) AS loss"),
-            F.expr("sum(won * (1 - p) * (1 - p) + lost * p * p) AS squared_error"),
-            F.expr("sum(IF(p >= 0.5D, won, lost)) AS correct"),
+        .selectExpr(
+            "*",
+            "double(won) * lost / 2 AS ordered_pairs",
+            "-(won * ln(p) + lost * ln(1 - p)) AS loss",
+            "won * (1 - p) * (1 - p) + lost * p * p AS squared_error",
+            "IF(p >= 0.5D, won, lost) AS correct",
         )
     )
+    for resolution in BLOCKS_PER_LOGIT:
+        totals = _merge_neighbours(totals, keys, resolution)
+    return totals.selectExpr(
+        *keys,
+        "won + lost AS n",
+        "won AS n_won",
+        "try_divide(loss, won + lost) AS logloss",
+        "try_divide(squared_error, won + lost) AS brier",
+        "try_divide(ordered_pairs, double(won) * lost) AS auc",
+        "try_divide(correct, won + lost) AS accuracy",
+    )
+
+
+def _merge_neighbours(totals: DataFrame, keys: Sequence[str], resolution: int) -> DataFrame:
+    """Merge rows into blocks. Each win also outranks the losses of the block's rows below its own."""
+    losses_below = f"sum(lost) OVER (PARTITION BY {', '.join(keys)}, block ORDER BY p ROWS UNBOUNDED PRECEDING) - lost"
     return (
-        by_block.selectExpr("*", f"double(sum(lost) OVER (PARTITION BY {group} ORDER BY block) - lost) AS beaten")
-        .groupBy(*keys)
+        totals.selectExpr("*", f"floor(ln(p / (1 - p)) * {resolution}) AS block")
+        .selectExpr("*", f"double({losses_below}) AS losses_below")
+        .groupBy(*keys, "block")
         .agg(
-            F.expr("sum(won + lost) AS n"),
-            F.expr("sum(won) AS n_won"),
-            F.expr("try_divide(sum(loss), sum(won + lost)) AS logloss"),
-            F.expr("try_divide(sum(squared_error), sum(won + lost)) AS brier"),
-            F.expr("try_divide(sum(pairs_within + won * beaten), double(sum(won)) * sum(lost)) AS auc"),
-            F.expr("try_divide(sum(correct), sum(won + lost)) AS accuracy"),
+            F.expr("min(p) AS p"),
+            F.expr("sum(ordered_pairs + won * losses_below) AS ordered_pairs"),
+            *(F.expr(f"sum({name}) AS {name}") for name in ("won", "lost", "loss", "squared_error", "correct")),
         )
+        .drop("block")
     )
 
 

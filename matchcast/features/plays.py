@@ -80,7 +80,7 @@ def timed_plays(plays: DataFrame) -> DataFrame:
         return {"play_sec": seconds(f"lag({CLOCK}) OVER ({over})")}
 
     if not plays.where(f"play_id >= {PLAY_IDS_PER_BLOCK} OR play_id <= -{PLAY_IDS_PER_BLOCK}").isEmpty():
-        return look_back_in_blocks(distinct_plays(plays), ["game_id"], ["play_block"], ["play_id"], 1, by_window)
+        return look_back_in_blocks(distinct_plays(plays), "game_id", "play_block", ["play_id"], 1, by_window)
     earlier_clocks = f"slice(concat(array(double(NULL)), plays.{CLOCK}), 1, size(plays))"
     return (
         _blocks(plays)

@@ -9,10 +9,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchcast.runtime import checkpointed
+from matchcast.runtime import broadcast_if_small, checkpointed
 
 # Numbers share a block if they differ by less than about 1/4096, relative to 1 + their size.
 BLOCKS_PER_LOG_UNIT = 4096
+MAX_BROADCAST_BLOCKS = 100_000
 
 
 def _block_offsets(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -29,10 +30,15 @@ def _block_offsets(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def in_range_blocks(df: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add ``block``, which cuts the rows in this order into consecutive runs of about equal size."""
+    # The cuts come from a sample. The checkpoint makes every later use, retried or not, see the same ones.
+    return checkpointed(df.repartitionByRange(*order).withColumn("block", F.spark_partition_id()))
+
+
 def with_position(df: DataFrame, keys: Sequence[str], order: str, name: str) -> DataFrame:
     """Number each group's rows from 1 by the column ``order``. Keys must not be null."""
-    # Range boundaries come from a sample; the checkpoint makes both uses of the blocks see the same ones.
-    blocks = checkpointed(df.repartitionByRange(*keys, order).withColumn("block", F.spark_partition_id()))
+    blocks = in_range_blocks(df, [*keys, order])
     in_block = F.row_number().over(Window.partitionBy(*keys, "block").orderBy(order))
     return (
         blocks.withColumn(name, in_block)
@@ -45,8 +51,8 @@ def values_at_ranks(df: DataFrame, keys: Sequence[str], value: str, block: Colum
     """The non-null values at chosen ranks of each group, as ``keys, n, rank, value``.
 
     ``block`` must never decrease as the value grows. ``ranks`` is an array of positions counted from 1; it
-    may use the keys and the group's size ``n``. Only blocks that hold such a rank are sorted, and equal values
-    are counted rather than sorted, so one very common value costs nothing extra.
+    may use the keys and the group's size ``n``. ``df`` is read twice, but only the blocks that hold such a
+    rank are shuffled, and equal values are counted first, so one very common value costs nothing extra.
     """
     values = df.where(F.isnotnull(value)).select(*keys, F.col(value).alias("value"), block.alias("block"))
     wanted = (
@@ -57,9 +63,9 @@ def values_at_ranks(df: DataFrame, keys: Sequence[str], value: str, block: Colum
     )
     up_to = f"before + sum(count) OVER (PARTITION BY {', '.join(keys)}, block ORDER BY value)"
     return (
-        values.groupBy(*keys, "block", "value")
+        values.join(broadcast_if_small(wanted, MAX_BROADCAST_BLOCKS), [*keys, "block"])
+        .groupBy(*wanted.columns, "value")
         .count()
-        .join(wanted, [*keys, "block"])
         .selectExpr("*", f"{up_to} AS up_to")
         .selectExpr(*keys, "n", "explode(filter(ranks, r -> r > up_to - count AND r <= up_to)) AS rank", "value")
     )

@@ -26,23 +26,22 @@ def trailing_mean(value: str, over: str, rows: int, needs: int = 1, skip: int =
 
 def look_back_in_blocks(
     df: DataFrame,
-    keys: Sequence[str],
-    blocks: Sequence[str],
+    key: str,
+    block: str,
     order: Sequence[str],
     reach: int,
     columns: Callable[[str], Mapping[str, str]],
 ) -> DataFrame:
     """Add window columns that read at most ``reach`` earlier rows of a key, without gathering a hot key.
 
-    ``blocks`` are SQL expressions that cut a key's ordered rows into consecutive runs. ``columns`` maps the
+    ``block`` is a SQL expression that cuts a key's ordered rows into consecutive runs. ``columns`` maps the
     text of a window's PARTITION BY and ORDER BY to the SQL of the new columns.
 
     Rows deep inside a block find all they need there. The first rows of a block are computed again in a
     second window, which holds only the first and last ``reach`` rows of each of the key's blocks.
     """
-    key_list, block_list, order_list = ", ".join(keys), ", ".join(blocks), ", ".join(order)
-    in_block = f"PARTITION BY {key_list}, {block_list} ORDER BY {order_list}"
-    on_edges = f"PARTITION BY {key_list}, IF(_first OR _last, NULL, hash({block_list})) ORDER BY {order_list}"
+    in_block = f"PARTITION BY {key}, {block} ORDER BY {', '.join(order)}"
+    on_edges = f"PARTITION BY {key}, IF(_first OR _last, NULL, {block}) ORDER BY {', '.join(order)}"
     within = df.selectExpr(
         "*",
         f"row_number() OVER ({in_block}) <= {reach} AS _first",

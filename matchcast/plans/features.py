@@ -147,7 +147,6 @@ def pregame_rows(feeds: Feeds, full: bool = False, stored: Mapping[str, DataFram
     ``stored`` may hold any of the ``PREGAME_INPUTS`` by name; the others are computed from the feeds.
     """
     teams, regular = feeds["teams"], regular_season(feeds)
-    listed = schedule.with_backfilled_personnel(labelled_games(feeds))
 
     def reused(name: str, compute: Callable[[], DataFrame]) -> DataFrame:
         return stored[name] if stored and name in stored else checkpointed(compute())
@@ -157,27 +156,22 @@ def pregame_rows(feeds: Feeds, full: bool = False, stored: Mapping[str, DataFram
             return weekly_measures(feeds)
         return team_weeks.weekly_rates(feeds["plays"], feeds["team_aliases"], pregame.EFFICIENCY_RATES)
 
-    def team_form() -> DataFrame:
-        played, wins = concurrently(
-            feeds.spark,
-            lambda: reused("weekly_measures", measures),
-            lambda: reused("win_rates", lambda: schedule.win_rates(regular)),
-        )
-        return checkpointed(pregame_team_features(played, wins) if full else pregame.efficiency_form(played, wins))
-
-    def starter_form() -> DataFrame:
-        return checkpointed(pregame.listed_starter_form(listed, reused("passer_weeks", lambda: passer_weeks(feeds))))
-
-    fixtures, *tables = concurrently(
+    played, passed, wins, rest, absences, fixtures = concurrently(
         feeds.spark,
-        lambda: checkpointed(listed),
-        team_form,
+        lambda: reused("weekly_measures", measures),
+        lambda: reused("passer_weeks", partial(passer_weeks, feeds)),
+        lambda: reused("win_rates", partial(schedule.win_rates, regular)),
+        lambda: reused("rest_travel", partial(schedule.rest_and_travel, regular, teams)),
         lambda: checkpointed(pregame.timely_absences(injury_reports(feeds), regular)),
-        lambda: reused("rest_travel", lambda: schedule.rest_and_travel(regular, teams)),
-        starter_form,
+        lambda: checkpointed(schedule.with_backfilled_personnel(labelled_games(feeds))),
+    )
+    team_form, starter_form = concurrently(
+        feeds.spark,
+        lambda: checkpointed(pregame_team_features(played, wins) if full else pregame.efficiency_form(played, wins)),
+        lambda: checkpointed(pregame.listed_starter_form(fixtures, passed)),
     )
-    if not full:
-        return pregame.build_pregame_rows(fixtures, *tables, teams)
-    venues = one_hot.find_features(fixtures, games.VENUE_COLUMNS)
-    with_venues = one_hot.with_flag_columns(fixtures, games.VENUE_COLUMNS, venues)
-    return with_matchups(pregame.build_pregame_rows(with_venues, *tables, teams))
+    if full:
+        venues = one_hot.find_features(fixtures, games.VENUE_COLUMNS)
+        fixtures = one_hot.with_flag_columns(fixtures, games.VENUE_COLUMNS, venues)
+    rows = pregame.build_pregame_rows(fixtures, team_form, absences, rest, starter_form, teams)
+    return with_matchups(rows) if full else rows

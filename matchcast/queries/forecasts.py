@@ -16,7 +16,7 @@ from matchcast.models.scores import with_projections
 from matchcast.operators.ordering import percentiles
 from matchcast.plans import serving
 from matchcast.queries.common import forecast_games, settled_forecasts
-from matchcast.runtime import new_folder
+from matchcast.runtime import checkpointed, new_folder
 from matchcast.sources.feeds import Feeds
 
 
@@ -84,8 +84,8 @@ def reliability_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def probability_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five exact percentiles of each week's served probabilities."""
-    served = forecast_games(Feeds.declared(spark, data_dir)).withColumn("p", picks.served_probability())
-    return percentiles(served, WEEK, "p", PERCENTILES).withColumnRenamed("n", "n_games")
+    served = forecast_games(Feeds.declared(spark, data_dir)).select(*WEEK, picks.served_probability().alias("p"))
+    return percentiles(checkpointed(served), WEEK, "p", PERCENTILES).withColumnRenamed("n", "n_games")
 
 
 def in_game_probability_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from typing import Any
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -72,13 +73,22 @@ def report(log: logging.Logger, title: str, figures: DataFrame) -> list[dict[str
     return rows
 
 
-def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
+def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: StructType | str) -> DataFrame:
     """Fitted values or a report as a DataFrame. Going through Arrow lets the planner see its true size."""
-    fields = StructType.fromDDL(schema)
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(fields.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
+def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+    """Compute a join's lookup side first and broadcast it, so that the other side is never shuffled.
+
+    If it turns out to have more than ``max_rows`` rows, it is returned as it is, for an ordinary join.
+    """
+    rows = df.take(max_rows + 1)
+    return df if len(rows) > max_rows else F.broadcast(small_table(df.sparkSession, rows, df.schema))
+
+
 def concurrently(spark: SparkSession, *tasks: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side, so that one's small stages do not idle the cluster."""
     with ThreadPoolExecutor(max_workers=max(len(tasks), 1)) as pool:

@@ -32,6 +32,13 @@ def test_percentiles_are_exact(spark, values):
     assert [found[name] for name in FRACTIONS] == pytest.approx(np.quantile(values, list(FRACTIONS.values())), 1e-14)
 
 
+def test_percentiles_of_more_groups_than_may_be_broadcast(spark, monkeypatch):
+    monkeypatch.setattr("matchcast.operators.ordering.MAX_BROADCAST_BLOCKS", 10)
+    table = spark.range(2_000).selectExpr("id div 20 AS key", "sin(id) AS x")
+    expected = table.groupBy("key").agg(F.count("*").alias("n"), F.percentile("x", 0.3).alias("low"))
+    assert_same_rows(percentiles(table, ["key"], "x", {"low": 0.3}), expected)
+
+
 def test_positions_run_on_across_blocks(spark, set_conf):
     set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
     tokens = spark.range(3_000).selectExpr("IF(id < 2900, 'hot', 'cold') AS key", "md5(string(id)) AS token")
@@ -49,7 +56,7 @@ def test_looking_back_in_blocks_equals_one_window(spark, block_size):
         return {"mean": trailing_mean("x", over, rows=4, needs=2)}
 
     expected = table.withColumn("mean", F.expr(mean("PARTITION BY key ORDER BY at")["mean"]))
-    assert_same_rows(look_back_in_blocks(table, ["key"], [f"at div {block_size}"], ["at"], 4, mean), expected)
+    assert_same_rows(look_back_in_blocks(table, "key", f"at div {block_size}", ["at"], 4, mean), expected)
 
 
 def test_trailing_mean_counts_rows_but_averages_known_values(spark):

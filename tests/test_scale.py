@@ -68,7 +68,7 @@ def test_a_hot_team_s_games_are_split_when_the_team_table_is_too_large_to_broadc
     assert "skew=true" in final_plan(joined)
 
 
-@pytest.mark.parametrize("name", ["team_week_counts", "attach_market_lines", "backfill_ids"])
+@pytest.mark.parametrize("name", ["team_week_counts", "qb_form", "attach_market_lines", "backfill_ids"])
 def test_results_do_not_depend_on_broadcasts_or_on_few_partitions(spark, awkward_dir, set_conf, name):
     set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
     set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")

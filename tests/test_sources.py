@@ -79,6 +79,16 @@ def test_sheets_are_sorted_replaced_and_header_only_when_empty(spark, tmp_path):
     assert all(list(sheet.columns) == games.columns for sheet in sheets.values())
 
 
+def test_a_week_too_long_for_one_task_becomes_several_files_in_order(spark, tmp_path, monkeypatch, set_conf):
+    monkeypatch.setattr("matchcast.sources.sheets.MAX_ROWS_PER_SHEET", 500)
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    games = spark.range(1_010).selectExpr("string(id) AS game_id", "2020 AS season", "int(1 + id div 1000) AS week")
+    write_weekly_sheets(games, str(tmp_path), games.columns, F.expr("int(game_id)"))
+    long, short = (sorted((tmp_path / f"slate=2020_wk0{week}").glob("*.csv")) for week in (1, 2))
+    assert len(long) > 1 and len(short) == 1
+    assert list(pd.concat(map(pd.read_csv, long)).game_id) == list(range(999, -1, -1))
+
+
 def keyed(spark, *rows):
     return small_table(spark, rows, "season int, id int, value string")
 
