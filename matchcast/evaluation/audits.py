@@ -69,7 +69,7 @@ def season_coverage(schedules: DataFrame, plays: DataFrame, split: Split = DEFAU
 
 
 def _games_with_plays(plays: DataFrame) -> DataFrame:
-    return plays.select("game_id").distinct().selectExpr("game_id", "true AS has_plays")
+    return plays.where("game_id IS NOT NULL").select("game_id").distinct().selectExpr("game_id", "true AS has_plays")
 
 
 def score_agreement(schedules: DataFrame, plays: DataFrame) -> DataFrame:

@@ -76,4 +76,5 @@ def weekly_epa(plays: DataFrame, aliases: DataFrame) -> DataFrame:
 
 
 def with_epa_form(weeks: DataFrame) -> DataFrame:
+    """Add ``l4_mean`` and ``l8_mean`` of EPA per play over each team's previous weeks."""
     return weeks.selectExpr("*", *zero_filled_means("epa_per_play", ""))

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchcast.operators.columns import other_columns, struct_sql
-from matchcast.operators.windows import look_back_in_blocks
 
 PLAY_KEY = ["game_id", "play_id"]
 PLAY_CONTEXT = ["season", "week", "posteam", "defteam"]
@@ -44,6 +43,7 @@ PRESSURE_EVENTS = "coalesce(sack, 0) + coalesce(qb_hit, 0) + coalesce(pressure,
 
 
 def block_of(play_id: str = "play_id") -> str:
+    """SQL for the block of a game that a play id falls into."""
     return f"{play_id} div {PLAY_IDS_PER_BLOCK} AS play_block"
 
 
@@ -69,25 +69,27 @@ def distinct_plays(plays: DataFrame) -> DataFrame:
 def timed_plays(plays: DataFrame) -> DataFrame:
     """``distinct_plays`` with ``play_sec``: the clock used since the game's previous play, whichever team ran it.
 
-    It is 0 where that is unknown or the clock ran backwards. Unless a game spans several blocks, which Parquet
-    statistics tell without a scan, the previous play lies in the same block and no second shuffle is needed.
+    It is 0 where that is unknown or the clock ran backwards. A block's first play needs the clock from the block
+    before, which is looked up only if some game has several; Parquet statistics tell that without a scan.
     """
+    if plays.where(f"play_id >= {PLAY_IDS_PER_BLOCK} OR play_id <= -{PLAY_IDS_PER_BLOCK}").isEmpty():
+        blocks = _blocks(plays).selectExpr("*", "double(NULL) AS clock_before")
+    else:
+        blocks = _blocks(plays).join(_clocks_before_blocks(plays), GAME_BLOCK, "left")
+    earlier_clocks = f"slice(concat(array(clock_before), plays.{CLOCK}), 1, size(plays))"
+    return (
+        blocks.withColumn("plays", F.sort_array("plays"))
+        .selectExpr(*GAME_BLOCK, f"inline(arrays_zip(plays, {earlier_clocks})) AS (play, earlier_clock)")
+        .selectExpr(*GAME_BLOCK, "play.*", f"greatest(earlier_clock - play.{CLOCK}, 0D) AS play_sec")
+    )
 
-    def seconds(earlier_clock: str) -> str:
-        return f"greatest({earlier_clock} - {CLOCK}, 0D)"
-
-    def by_window(over: str) -> dict[str, str]:
-        return {"play_sec": seconds(f"lag({CLOCK}) OVER ({over})")}
 
-    if not plays.where(f"play_id >= {PLAY_IDS_PER_BLOCK} OR play_id <= -{PLAY_IDS_PER_BLOCK}").isEmpty():
-        return look_back_in_blocks(distinct_plays(plays), "game_id", "play_block", ["play_id"], 1, by_window)
-    earlier_clocks = f"slice(concat(array(double(NULL)), plays.{CLOCK}), 1, size(plays))"
+def _clocks_before_blocks(plays: DataFrame) -> DataFrame:
     return (
-        _blocks(plays)
-        .withColumn("plays", F.sort_array("plays"))
-        .selectExpr(*GAME_BLOCK, f"inline(arrays_zip(plays, {earlier_clocks})) AS (play, earlier_clock)")
-        .selectExpr(*GAME_BLOCK, "play.*", "earlier_clock")
-        .selectExpr("* EXCEPT (earlier_clock)", f"{seconds('earlier_clock')} AS play_sec")
+        plays.groupBy("game_id", F.expr(block_of()))
+        .agg(F.expr(f"max_by({CLOCK}, play_id) AS last_clock"))
+        .selectExpr(*GAME_BLOCK, "lag(last_clock) OVER (PARTITION BY game_id ORDER BY play_block) AS clock_before")
+        .where("clock_before IS NOT NULL")
     )
 
 

@@ -33,6 +33,8 @@ _ADAM_DECAYS = (0.9, 0.999)
 
 @dataclass(frozen=True)
 class Training:
+    """The optimiser's settings. ``batch_size`` is per shard; ``patience`` counts epochs without a gain."""
+
     epochs: int = 12
     patience: int = 3
     batch_size: int = 128

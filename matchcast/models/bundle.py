@@ -22,6 +22,8 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Bundle:
+    """Saves and loads each fitted part under a fixed name. Saving a part again replaces it."""
+
     spark: SparkSession
     folder: str
 

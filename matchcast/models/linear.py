@@ -72,20 +72,27 @@ def _checked_width(scaler: Scaler) -> int:
 def fit_ridge(
     rows: DataFrame, scaler: Scaler, targets: Sequence[str], penalty: float
 ) -> tuple[list[LinearModel], list[float]]:
-    """Per target, in one pass: the model with the least squared error plus ``penalty`` times its squared
-    weights (the intercept is free), and the target's mean."""
+    """Each target's model and mean, from one pass.
+
+    A model minimises summed squared error plus ``penalty`` times its squared weights; the intercept is free.
+    """
     width = _checked_width(scaler)
-    shape = (width + 1, width + 1 + len(targets))
+    # The products of all pairs among the features, the constant and the targets are symmetric: half is enough.
+    products = np.zeros((width + 1 + len(targets),) * 2)
+    side = len(products)
 
-    def normal_equations(batches: Batches) -> Iterator[np.ndarray]:
+    def pair_products(batches: Batches) -> Iterator[np.ndarray]:
+        upper = np.triu_indices(side)
         for batch in batches:
             with np.errstate(invalid="ignore"):
                 design = _design(to_matrix(batch["features"], width), scaler)
-                outcomes = np.column_stack([batch[name].to_numpy() for name in targets])
-                yield np.hstack([design.T @ design, design.T @ outcomes]).ravel()
+                table = np.column_stack([design, *(batch[name].to_numpy() for name in targets)])
+                yield (table.T @ table)[upper]
 
-    sums = sum_over_partitions(rows.select("features", *targets), shape[0] * shape[1], normal_equations).reshape(shape)
-    gram, moments = sums[:, : width + 1], sums[:, width + 1 :]
+    first, second = np.triu_indices(side)
+    sums = sum_over_partitions(rows.select("features", *targets), len(first), pair_products)
+    products[first, second] = products[second, first] = sums
+    gram, moments = np.hsplit(products[: width + 1], [width + 1])
     n_rows = gram[-1, -1]
     if not n_rows:
         raise DataCheckError("no training row has all of: " + ", ".join(targets))

@@ -21,6 +21,8 @@ TOKENS = ("game", "home", "away")
 
 @dataclass(frozen=True)
 class Architecture:
+    """The network's size. The default suits some thousands of games; more data can carry a wider, deeper one."""
+
     width: int = 32
     heads: int = 4
     layers: int = 2

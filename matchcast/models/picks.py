@@ -16,6 +16,7 @@ CLEAR_HOME, CLEAR_AWAY = 0.65, 0.35
 
 
 def served_probability(model_logit: Column | str = "model_logit") -> Column:
+    """The home-win probability of a calibrated logit, within ``SERVED_RANGE``."""
     return clip(sigmoid(model_logit), *SERVED_RANGE)
 
 

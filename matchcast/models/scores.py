@@ -21,6 +21,8 @@ TYPICAL_SCORES = (23.0, 21.0)
 
 @dataclass(frozen=True)
 class ScoreModels:
+    """The home and the away model, with their feature order and the mean points of the training games."""
+
     features: list[str]
     models: list[LinearModel]
     target_means: list[float]

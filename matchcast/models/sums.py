@@ -7,8 +7,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-# No task, and not the application either, ever adds up more partial sums than this.
+# Partial sums are added in a tree. No task, and not the application either, receives more of them than
+# this number, or than fit in this many bytes (but at least two).
 FAN_IN = 32
+MAX_BYTES_ADDED = 64 << 20
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -29,7 +31,8 @@ def sum_over_partitions(df: DataFrame, size: int, terms: Callable[[Batches], Ite
         return (np.frombuffer(total.as_py()) for batch in batches for total in batch["total"])
 
     partials, n_partials = partial_sums(df, terms), df.rdd.getNumPartitions()
-    while n_partials > FAN_IN:
-        n_partials = math.ceil(n_partials / FAN_IN)
+    fan_in = min(max(MAX_BYTES_ADDED // (8 * size), 2), FAN_IN)
+    while n_partials > fan_in:
+        n_partials = math.ceil(n_partials / fan_in)
         partials = partial_sums(partials.repartition(n_partials), stored_sums)
     return sum(stored_sums(partials.toArrow().to_batches()), np.zeros(size))

@@ -48,6 +48,7 @@ def flag_rows(df: DataFrame, key: str, columns: Sequence[str], features: Sequenc
 
 
 def column_name(feature: str) -> str:
+    """The column that holds a feature; ``feature_name`` is the inverse."""
     return feature + _AS_WRITTEN if feature.endswith("_" + MISSING_LEVEL.lower()) else feature
 
 

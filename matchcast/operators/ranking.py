@@ -17,8 +17,8 @@ def top_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column | s
 
 
 def top_overall(df: DataFrame, order: Sequence[Column | str], k: int, rank: str) -> DataFrame:
-    """The first ``k`` rows of the table. Only those rows reach the window that numbers them."""
-    return df.orderBy(*order).limit(k).withColumn(rank, F.row_number().over(Window.orderBy(*order)))
+    """The first ``k`` rows of the table. A top-k arrives sorted in one partition, so row ids count it off."""
+    return df.orderBy(*order).limit(k).selectExpr("*", f"int(monotonically_increasing_id() + 1) AS {rank}")
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

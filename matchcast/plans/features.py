@@ -33,6 +33,7 @@ def regular_season(feeds: Feeds) -> DataFrame:
 
 
 def injury_reports(feeds: Feeds) -> DataFrame:
+    """Report lines with canonical teams; none if the feed is unavailable or lacks its key columns."""
     return injuries.team_reports(feeds.read_or_empty("injuries"), feeds["team_aliases"])
 
 
@@ -57,6 +58,7 @@ def labelled_games(feeds: Feeds, season_type: str | None = REGULAR_SEASON, tie_m
 
 
 def write_vocabularies(labelled: DataFrame, path: str) -> DataFrame:
+    """Number the games' teams, quarterbacks and coaches, and save the numbers as JSON."""
     vocabulary.save_vocabularies(vocabulary.build_vocabularies(labelled), path)
     return vocabulary.load_vocabularies(labelled.sparkSession, path)
 
@@ -85,6 +87,7 @@ def write_games_core(
 
 
 def write_team_week_features(feeds: Feeds, path: str) -> DataFrame:
+    """All 380 play and win-share features of every played team-week, each in a column of its own."""
     measures, wins = concurrently(
         feeds.spark, lambda: checkpointed(weekly_measures(feeds)), lambda: checkpointed(win_rates(feeds))
     )
@@ -99,20 +102,24 @@ def write_compact_features(feeds: Feeds, path: str, seasons: Sequence[int] | Non
 
 
 def write_injury_counts(feeds: Feeds, path: str) -> DataFrame:
+    """Absences per team-week and unit, all 0 without a status column. Unavailable seasons are reported."""
     stored = write_table(injuries.absences_by_unit(injury_reports(feeds)), path)
     report_missing_seasons(stored, "injuries", feeds.seasons or SEASONS)
     return stored
 
 
 def write_rest_travel(feeds: Feeds, path: str) -> DataFrame:
+    """Rest and travel per team-week. Dates come from ``gameday``, else ``game_date``, else ``start_time``."""
     return write_table(schedule.rest_and_travel(regular_season(feeds), feeds["teams"]), path)
 
 
 def write_qb_form(feeds: Feeds, path: str, weeks: DataFrame | None = None) -> DataFrame:
+    """Each team-week's starter and that passer's form. Stored passer ``weeks`` save a pass over the plays."""
     return write_table(passers.starter_form(passer_weeks(feeds) if weeks is None else weeks), path)
 
 
 def write_qb_flags(feeds: Feeds, path: str, weeks: DataFrame | None = None) -> DataFrame:
+    """Starter changes and absent quarterbacks per team-week. Without injury reports, nobody counts as absent."""
     listed_out = injuries.quarterbacks_out(injury_reports(feeds))
     return write_table(passers.starter_flags(passer_weeks(feeds) if weeks is None else weeks, listed_out), path)
 

@@ -153,6 +153,8 @@ StageJob = Callable[[Workflow, str], None]
 
 
 class Stage(NamedTuple):
+    """A stage's folder under the base, the stages it reads, and the job that writes it to a path."""
+
     layer: str
     needs: Sequence[str]
     write: StageJob

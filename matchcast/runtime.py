@@ -73,9 +73,9 @@ def report(log: logging.Logger, title: str, figures: DataFrame) -> list[dict[str
     return rows
 
 
-def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: StructType | str) -> DataFrame:
+def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
     """Fitted values or a report as a DataFrame. Going through Arrow lets the planner see its true size."""
-    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    fields = StructType.fromDDL(schema)
     records = [dict(zip(fields.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
@@ -85,8 +85,8 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
 
     If it turns out to have more than ``max_rows`` rows, it is returned as it is, for an ordinary join.
     """
-    rows = df.take(max_rows + 1)
-    return df if len(rows) > max_rows else F.broadcast(small_table(df.sparkSession, rows, df.schema))
+    rows = df.limit(max_rows + 1).toArrow()
+    return df if len(rows) > max_rows else F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))
 
 
 def concurrently(spark: SparkSession, *tasks: Callable[[], Any]) -> list[Any]:

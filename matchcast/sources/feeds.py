@@ -108,6 +108,8 @@ def _converted(schema: FeedSchema, column: str, found: Mapping[str, str]) -> str
     if source is None:
         return f"CAST(NULL AS {data_type})"
     value = quoted(source)
+    if column == "gameday" and found[source] == "timestamp":
+        value = f"convert_timezone('UTC', CAST({value} AS timestamp_ntz))"
     if source == "start_time" or (column == "gameday" and found[source] != "string"):
         return f"CAST(try_cast({value} AS date) AS string)"
     if found[source] == data_type:

@@ -15,6 +15,8 @@ from pyspark.sql.streaming import StreamingQuery
 from matchcast.runtime import written
 from matchcast.sources.versioned import VersionedTable
 
+WRITERS_PER_BUCKET = 8
+
 
 @dataclass(frozen=True)
 class Sink:
@@ -45,8 +47,9 @@ class Sink:
         return self._with_bucket(rows, "season, week")
 
     def by_key(self, rows: DataFrame, key: str) -> DataFrame:
-        """Add the key's bucket and gather each bucket's rows, so that it gets a few large files."""
-        return self._with_bucket(rows, key).hint("rebalance", self._bucket)
+        """Add the key's bucket and gather it in a few tasks: few files, and yet a hot key is shared out."""
+        salted = self._with_bucket(rows, key).withColumn("_writer", F.spark_partition_id() % WRITERS_PER_BUCKET)
+        return salted.hint("rebalance", self._bucket, "_writer").drop("_writer")
 
     def start(self, stream: DataFrame, apply: Callable[[DataFrame], None]) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}

@@ -25,10 +25,10 @@ def auc(score, y):
     return (np.sign(score[y == 1][:, None] - score[y == 0][None, :]).mean() + 1) / 2
 
 
-def logistic(x, y, penalty):
-    """Weights and the free intercept, by many damped Newton steps."""
+def logistic(x, y, penalty, intercept_penalty=0.0):
+    """Weights and intercept, by many damped Newton steps."""
     design = np.column_stack([x, np.ones(len(x))])
-    ridge = np.diag([penalty] * (design.shape[1] - 1) + [0.0])
+    ridge = np.diag([penalty] * (design.shape[1] - 1) + [intercept_penalty])
     solution = np.zeros(design.shape[1])
     for _ in range(100):
         p = sigmoid(design @ solution)

@@ -13,7 +13,7 @@ from matchcast.plans import ingest
 from matchcast.queries import feeds as queries
 from matchcast.runtime import small_table
 from matchcast.sources import versioned
-from matchcast.sources.feeds import Feeds
+from matchcast.sources.feeds import Feeds, conform
 from matchcast.sources.injury_files import COLUMNS, file_statuses, parse_injury_files
 from matchcast.sources.odds_responses import parse_responses
 from matchcast.sources.schemas import INJURIES
@@ -42,6 +42,13 @@ def test_season_files_may_drift_or_be_unavailable(spark, tmp_path, caplog):
     assert "c.csv: it is not available" in caplog.text
 
 
+def test_a_start_instant_gives_its_utc_date(spark):
+    started = feed(spark, "schedules", [game("a")]).selectExpr(
+        "* EXCEPT (gameday)", "TIMESTAMP '2020-09-14T00:20:00Z' AS start_time"
+    )
+    assert conform(started, "schedules").first().gameday == "2020-09-14"
+
+
 def test_missing_columns_are_named(spark, tmp_path):
     write_table(feed(spark, "plays", [play(1)]).drop("epa", "pass", "motion"), str(tmp_path / "plays"))
     with pytest.raises(MissingColumnsError, match="plays is missing required columns: epa, pass$"):

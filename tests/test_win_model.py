@@ -1,6 +1,7 @@
 """The pre-game rows, and the models and backtests that learn from them."""
 
 import datetime as dt
+import hashlib
 import math
 
 import numpy as np
@@ -13,6 +14,7 @@ from matchcast.evaluation import backtest
 from matchcast.evaluation.metrics import METRICS
 from matchcast.features import pregame
 from matchcast.features.team_features import ROLLED_METRICS
+from matchcast.models import win
 from matchcast.models.bundle import Bundle
 from matchcast.models.scaling import feature_blocks
 from matchcast.models.win import model_inputs
@@ -147,9 +149,13 @@ def test_the_season_backtest_walks_forward(rows, baseline, caplog):
     assert_same_rows(shorter[:2], folds[:2], tolerance=1e-5)
 
 
-def test_the_weekly_backtest_calibrates_on_a_repeatable_fifth(rows, baseline):
-    report = to_pandas(backtest.weekly_backtest(rows, 2024))
-    folds, mean = split_report(report)
+@pytest.fixture(scope="module")
+def weekly_report(rows):
+    return to_pandas(backtest.weekly_backtest(rows, 2024))
+
+
+def test_the_weekly_backtest_calibrates_on_a_repeatable_fifth(rows, baseline, weekly_report):
+    folds, mean = split_report(weekly_report)
     tested = baseline.query("season == 2024 and week >= 2")
     assert list(folds.fold) == [str(week) for week in sorted(tested.week.unique())]
     for fold in folds.itertuples():
@@ -157,7 +163,37 @@ def test_the_weekly_backtest_calibrates_on_a_repeatable_fifth(rows, baseline):
         assert (fold.n_calib, fold.n_train + fold.n_calib) == (math.ceil(earlier / 5), earlier)
         assert 0.9 <= fold.temperature <= 2
     assert mean["auc"] >= mean_auc(tested, "week") - 1.5 / math.sqrt(mean["n_eval"])
-    assert_same_rows(backtest.weekly_backtest(rows.repartition(3), 2024), report)
+    assert_same_rows(backtest.weekly_backtest(rows.repartition(3), 2024), weekly_report)
+
+
+def brute_force_logits(train, games):
+    """A fold's model, fitted and applied on one machine."""
+    x_train, x = (pd.DataFrame(np.stack(part.features)) for part in (train, games))
+    weights, intercept = brute_force.logistic(
+        brute_force.standardised(x_train, x_train), train.label, backtest.FOLD_PENALTY, win.INTERCEPT_PENALTY
+    )
+    p = brute_force.sigmoid(brute_force.standardised(x_train, x_train) @ weights + intercept)
+    logits = brute_force.standardised(x, x_train) @ weights + intercept
+    for name in ("team", "qb_id", "coach"):
+        sides = [(f"home_{name}", 1), (f"away_{name}", -1)]
+        seen = pd.concat(train.assign(who=train[side], gain=s * (train.label - p), n=p * (1 - p)) for side, s in sides)
+        strength = seen.groupby("who").gain.sum() / (seen.groupby("who").n.sum() + win.IDENTITY_PENALTY)
+        logits += sum(sign * games[side].map(strength).fillna(0).to_numpy() for side, sign in sides)
+    return logits
+
+
+def test_a_weekly_fold_matches_brute_force(rows, weekly_report):
+    games = to_pandas(model_inputs(rows)).dropna(subset="label")
+    games["draw"] = games.game_id.map(lambda name: hashlib.md5(f"42:{name}".encode()).hexdigest())
+    earlier, week = games.query("season * 100 + week < 202409"), games.query("season == 2024 and week == 9")
+    n_calib = math.ceil(len(earlier) / 5)
+    n_wins = round(n_calib * earlier.label.mean())
+    calibrates = earlier.groupby("label").draw.rank() <= np.where(earlier.label == 1, n_wins, n_calib - n_wins)
+    train, calibration = earlier[~calibrates], earlier[calibrates]
+    temperature = brute_force.temperature(brute_force_logits(train, calibration), calibration.label, 0.9, 2)
+    loss = brute_force.mean_logit_loss(brute_force_logits(train, week) / temperature, week.label)
+    found = weekly_report.set_index("fold").loc["9"]
+    assert (found.temperature, found.logloss) == pytest.approx((temperature, loss), abs=1e-5)
 
 
 def test_backtests_with_little_or_no_history(rows):
