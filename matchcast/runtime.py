@@ -4,8 +4,9 @@ import logging
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -52,6 +53,15 @@ def written(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Reuse ``df`` within a block without leaving files behind, which suits steps that run once per batch."""
+    try:
+        yield df.persist()
+    finally:
+        df.unpersist()
+
+
 def spread(df: DataFrame, key: str) -> DataFrame:
     """Give every core a share of a compact input that is costly per row. A large input is left as it is."""
     cores = df.sparkSession.sparkContext.defaultParallelism

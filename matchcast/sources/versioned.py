@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from matchcast.runtime import collect_bounded, written
+from matchcast.runtime import cached, collect_bounded
 from matchcast.sources import files
 
 MAX_PARTITIONS = 100_000
@@ -58,7 +58,7 @@ class VersionedTable:
         return [str(row[0]) for row in found]
 
     def rows_matching(self, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The stored rows with a key that occurs in ``wanted``, a stored table that has the partition column too.
+        """The stored rows with a key that occurs in ``wanted``, a cached table that has the partition column too.
 
         Only its partitions are listed, and the range of its keys lets Parquet skip the files outside it.
         """
@@ -96,11 +96,12 @@ class VersionedTable:
 
     def insert_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Append the rows whose key is not stored yet, so that repeating the call changes nothing."""
-        if self.exists():
-            offered = written(rows)
+        if not self.exists():
+            self.overwrite(rows)
+            return
+        with cached(rows) as offered:
             stored = self.rows_matching(offered, keys).select(*keys)
-            rows = offered.join(stored, list(keys), "left_anti").select(rows.columns)
-        self.append(rows)
+            self.append(offered.join(stored, list(keys), "left_anti").select(rows.columns))
 
     def superseded_folders(self) -> list[str]:
         """Folders that the current version does not use, for a retention job to remove while no job writes."""

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from matchcast.runtime import written
+from matchcast.runtime import cached
 from matchcast.sources.versioned import VersionedTable
 
 WRITERS_PER_BUCKET = 8
@@ -76,8 +76,11 @@ def refresh_summary(
     summarise: Callable[[DataFrame], DataFrame],
 ) -> None:
     """Summarise the stored details of the keys in a batch again, and upsert the result."""
-    if summary.exists():
-        touched = written(batch.select(*keys, details.partition_by).distinct())
-        summary.upsert(written(summarise(details.rows_matching(touched, keys))), keys)
-    else:
+    if not summary.exists():
         summary.overwrite(summarise(details.read()))
+        return
+    with (
+        cached(batch.select(*keys, details.partition_by).distinct()) as touched,
+        cached(summarise(details.rows_matching(touched, keys))) as changed,
+    ):
+        summary.upsert(changed, keys)
