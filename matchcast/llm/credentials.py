@@ -144,7 +144,7 @@ def credential_spans(text: Column, detectors: Sequence[Detector] = DETECTORS, ma
     def reported(parts: Column) -> Column:
         linked = let(_spread_by_scope(parts), lambda intervals: _has_complement(intervals, max_gap))
         fields = ("kind", "start", "end", "role", "strong")
-        spans = F.zip_with(parts, linked, lambda p, has: F.struct(*(p[f].alias(f) for f in fields), has.alias("linked")))
+        spans = F.zip_with(parts, linked, lambda p, b: F.struct(*(p[f].alias(f) for f in fields), b.alias("linked")))
         return F.filter(spans, lambda s: s["strong"] | (s["linked"] & (s["role"] != SCOPE_END)))
 
     def scan(bound: Column) -> Column:

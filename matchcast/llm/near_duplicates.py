@@ -138,7 +138,8 @@ def _with_hubs(members: DataFrame, quota: int) -> DataFrame:
     )
     drawn = F.pmod(F.xxhash64("node", F.lit(quota)), "outsiders") < quota
     is_hub = (F.col("node") == F.col("best")) | ((F.col("component") != F.col("main")) & drawn)
-    hopeful = members.join(buckets.where("outsiders > 0"), "bucket").where("size <= widest AND largest_partner >= smallest")
+    unsettled = members.join(buckets.where("outsiders > 0"), "bucket")
+    hopeful = unsettled.where("size <= widest AND largest_partner >= smallest")
     return hopeful.select(*members.columns, is_hub.alias("is_hub"))
 
 

@@ -91,7 +91,8 @@ def _by_suffix_array(variants: DataFrame, length: int) -> DataFrame:
 def _by_single_windows(variants: DataFrame, length: int) -> DataFrame:
     """The same for anchors with too many variants for a task: their windows are spread by hash and counted."""
     offsets = F.sequence(F.lit(0), F.length("data") - length)
-    hashes = let(F.col("data"), lambda data: F.transform(offsets, lambda i: F.xxhash64(data.substr(i + 1, F.lit(length)))))
+    width = F.lit(length)
+    hashes = let(F.col("data"), lambda data: F.transform(offsets, lambda i: F.xxhash64(data.substr(i + 1, width))))
     windows = variants.select("key", "anchor", "start", F.posexplode(hashes).alias("offset", "window"))
     counts = aggregate_as_lookup(windows, ["anchor", "window"], F.count("*").alias("copies"))
     start = F.col("start") + F.col("offset")
@@ -108,7 +109,8 @@ def _repeated_spans(texts: DataFrame, length: int, max_variants: int) -> DataFra
         .select("anchor", "digest", "repeated", "one.*")
     )
     identical = stretches.join(variants.where("repeated"), ["anchor", "digest"], "left_semi")
-    anchors = aggregate_as_lookup(variants, ["anchor"], F.count("*").alias("n"), F.bool_and("repeated").alias("settled"))
+    figures = F.count("*").alias("n"), F.bool_and("repeated").alias("settled")
+    anchors = aggregate_as_lookup(variants, ["anchor"], *figures)
     contested = anchors.where("n > 1 AND NOT settled").select("anchor", (F.col("n") > max_variants).alias("crowded"))
     fetched = _with_bytes(variants.join(contested, "anchor"), texts)
     return (

@@ -111,7 +111,7 @@ class Texts:
 
 @dataclass(frozen=True)
 class Words:
-    """Word ``i`` is ``distinct[codes[i]]``, belongs to text ``rows[i]`` and covers ``starts[i]:ends[i]`` of the batch."""
+    """Word ``i`` is ``distinct[codes[i]]``, is in text ``rows[i]``, and covers ``starts[i]:ends[i]`` of the batch."""
 
     starts: np.ndarray
     ends: np.ndarray

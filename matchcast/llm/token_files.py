@@ -117,7 +117,11 @@ def read_token_files(spark: SparkSession, path: str, packed: bool = False) -> Da
 
     def read_shard(folder: ShardFolder, entry: dict, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
         name, dtype = entry["shard"], entry["dtype"]
-        with folder.open(f"{name}.keys") as keys, folder.open(f"{name}.idx") as index, folder.open(f"{name}.bin") as data:
+        with (
+            folder.open(f"{name}.keys") as keys,
+            folder.open(f"{name}.idx") as index,
+            folder.open(f"{name}.bin") as data,
+        ):
             if data.size() != entry["n_tokens"] * np.dtype(dtype).itemsize:
                 raise ValueError(f"{name}.bin does not have the size that the manifest records")
             doc_ids = pa.ipc.open_file(keys).get_batch(0)["doc_id"]

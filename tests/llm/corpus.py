@@ -16,8 +16,8 @@ ODD_TEXTS = [
     " \t\n",
     "x",
     "It's 2024 – isn't it?  Two  spaces,\ttab\r\n\n\n end ",
-    "no  break　   wide \u0085 next\x1c \x00 nul\x0b\x0c",
-    "日本語のテキスト 🙂🙂 é ́ İstanbul ΟΔΟΣ. ﻿mark ▁mark",
+    "no\u00a0 break\u3000 \u2003 wide \u0085 next\x1c \x00 nul\x0b\x0c",
+    "日本語のテキスト 🙂🙂 e\u0301 \u0301 İstanbul ΟΔΟΣ. \ufeffmark ▁mark",
     "a.'s (b) <|endoftext|> c<|endoftext|>d",
 ]
 

@@ -43,7 +43,7 @@ def test_ids_equal_tiktoken_offsets_equal_tokenizers_and_decoding_restores_the_t
 def test_cutting_into_fragments_never_changes_the_ids_even_when_the_memo_overflows(bpe, expected_ids, monkeypatch):
     monkeypatch.setattr(fragments, "MEMO_BYTES", 10_000)
     chance, memo = random.Random(0), fragments.tokenizer_memo(bpe.definition)
-    alphabet = [*"  \n\n\tabs'.,!(1é語", " ", "\u0085", " ", "　", " ", "\x1f", "'ll", "the"]
+    alphabet = [*"  \n\n\tabs'.,!(1é語", "\u00a0", "\u0085", "\u2009", "\u3000", "\u1680", "\x1f", "'ll", "the"]
     for _ in range(10):
         texts = ["".join(chance.choices(alphabet, k=chance.randrange(25))) for _ in range(500)]
         ids, bounds = memo(batch(texts))
@@ -54,13 +54,13 @@ def test_decoding_handles_split_characters_and_bad_ids(spark, bpe, expected_ids)
     ids = expected_ids("𓀀")
     rows = [(0, ids[:1]), (1, ids[1:]), (2, None), (3, [None, -5, 10**9])]
     head, tail, missing, bad = by_id(byte_bpe.decode(small_table(spark, rows, "doc_id long, ids array<int>"), bpe))
-    assert head["decoded"] == "�" and head["decoded_bytes"] + tail["decoded_bytes"] == "𓀀".encode()
-    assert (missing["decoded"], bad["decoded"]) == ("", "�" * 3)
+    assert head["decoded"] == "\ufffd" and head["decoded_bytes"] + tail["decoded_bytes"] == "𓀀".encode()
+    assert (missing["decoded"], bad["decoded"]) == ("", "\ufffd" * 3)
 
 
 def test_bytes_that_are_not_utf8_and_empty_tables(spark, bpe, expected_ids):
     broken = spark.sql("SELECT 0 AS doc_id, string(X'61FF62') AS text")
-    assert by_id(byte_bpe.encode(broken, bpe).drop("text"))[0]["ids"] == expected_ids("a�b")
+    assert by_id(byte_bpe.encode(broken, bpe).drop("text"))[0]["ids"] == expected_ids("a\ufffdb")
     assert by_id(byte_bpe.decode(byte_bpe.encode(documents(spark, []), bpe), bpe)) == []
 
 

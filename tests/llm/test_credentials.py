@@ -79,8 +79,8 @@ def test_odd_texts_are_clean_and_a_long_text_is_scanned_whole(found):
 
 
 def test_redaction_changes_only_the_reported_runs(spark):
-    texts = [f'﻿🙂 token = "{HEX}"﻿ é', "user=ann password=pass1", HEX, *ODD_TEXTS]
-    expected = ['﻿🙂 token = "[REDACTED]"﻿ é', "user=[REDACTED] password=[REDACTED]", "[REDACTED]", *ODD_TEXTS]
+    texts = [f'\ufeff🙂 token = "{HEX}"\ufeff é', "user=ann password=pass1", HEX, *ODD_TEXTS]
+    expected = ['\ufeff🙂 token = "[REDACTED]"\ufeff é', "user=[REDACTED] password=[REDACTED]", "[REDACTED]", *ODD_TEXTS]
     assert [row["text"] for row in by_id(redact_credentials(documents(spark, texts)))] == expected
 
 

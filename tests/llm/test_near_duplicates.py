@@ -47,7 +47,8 @@ def test_bins_agree_as_often_as_the_sets_overlap_even_when_most_are_borrowed(siz
 
 def test_components_of_a_path_a_cycle_and_a_star(spark):
     path = random.Random(0).sample(range(20), 20)
-    links = [*zip(path, path[1:], strict=False), (30, 31), (31, 32), (32, 30), (40, 40), *((99, i) for i in range(50, 60))]
+    links = [*zip(path, path[1:], strict=False), (30, 31), (31, 32), (32, 30), (40, 40)]
+    links += [(99, leaf) for leaf in range(50, 60)]
     found = dict(connected_components(small_table(spark, links, "a long, b long")).collect())
     assert found == dict.fromkeys(range(1, 20), 0) | {31: 30, 32: 30} | dict.fromkeys([*range(51, 60), 99], 50)
 

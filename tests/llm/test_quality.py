@@ -35,7 +35,8 @@ def corpus(spark):
 def test_counts_equal_brute_force_in_any_batch():
     chance = random.Random(0)
     for _ in range(300):
-        texts = ["".join(chance.choices("aab#é   \n\n\r", k=chance.randrange(60) // 3**chance.randrange(4))) for _ in "abc"]
+        sizes = [chance.randrange(60) // 3 ** chance.randrange(4) for _ in range(3)]
+        texts = ["".join(chance.choices("aab#é   \n\n\r", k=size)) for size in sizes]
         counts = text_counts(batch(texts), batch(texts).words())
         found = np.column_stack([counts[name] for name in REPORTED_COUNTS]).tolist()
         assert found == list(map(counts_by_brute_force, texts))
@@ -57,7 +58,8 @@ def test_trees_learn_an_interaction_and_obey_their_constraints_against_the_label
 def test_rules_judge_unseen_and_odd_documents(spark, corpus):
     docs, labels, truth = corpus
     forest = fit_quality_rules(with_clashing_columns(docs), labels.where("doc_id < 160"))
-    assert np.mean([row["kept"] == truth[row["doc_id"]] for row in by_id(apply_quality_rules(docs, forest))[160:]]) > 0.95
+    unseen = by_id(apply_quality_rules(docs, forest))[160:]
+    assert np.mean([row["kept"] == truth[row["doc_id"]] for row in unseen]) > 0.95
 
     half_repeated = " ".join(["a b c d e"] * 5 + [f"w{i}" for i in range(25)])
     texts = [*awkward_texts(), prose(3, 49), prose(3, 50), half_repeated, f"{half_repeated} a b c"]
@@ -90,7 +92,8 @@ def test_the_classifier_judges_unseen_and_odd_documents(spark, corpus):
     assert np.mean([(row["score"] >= 0.7) == truth[row["doc_id"]] for row in scored[160:]]) > 0.95
 
     texts = [*awkward_texts(), scored[5]["text"]]
-    scores = [row["score"] for row in by_id(score_quality(with_clashing_columns(documents(spark, texts), "score"), classifier))]
+    odd = with_clashing_columns(documents(spark, texts), "score")
+    scores = [row["score"] for row in by_id(score_quality(odd, classifier))]
     assert all(0 <= score <= 1 for score in scores)
     assert scores[0] == scores[1] and scores[-1] == scored[5]["score"]
 

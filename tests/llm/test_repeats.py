@@ -52,7 +52,8 @@ def test_longest_repeats_of_a_known_word():
 def test_stretches_hold_every_window_exactly_once(length):
     for texts in ([""], ["short"], ["a" * 40], [prose(1, 50), "", "ab" * 90, "x" * 39, prose(2, 30)]):
         found = cut_stretches(batch(texts), length)
-        covered = [(r, i) for r, a, b in zip(found["row"], found["start"], found["end"]) for i in range(a, b - length + 1)]
+        stretches = zip(found["row"], found["start"], found["end"], strict=True)
+        covered = [(row, i) for row, start, end in stretches for i in range(start, end - length + 1)]
         assert covered == [(r, i) for r, text in enumerate(texts) for i in range(len(text.encode()) - length + 1)]
 
 

@@ -38,7 +38,8 @@ def test_counts_of_whole_texts_equal_those_of_a_unigram_tokenizer(spark, vocabul
     texts = awkward_texts()
     rows = by_id(count_tokens(with_clashing_columns(documents(spark, texts), "n_tokens"), vocabulary))
     normaliser, tokenizer = SentencePieceProcessor(model_proto=vocabulary.normaliser), unigram_tokenizer(vocabulary)
-    assert [row["n_tokens"] for row in rows] == [len(tokenizer.encode(normaliser.normalize(t or "")).ids) for t in texts]
+    expected = [len(tokenizer.encode(normaliser.normalize(text or "")).ids) for text in texts]
+    assert [row["n_tokens"] for row in rows] == expected
     assert [row["n_tokens"] for row in rows[:2]] == [0, 0]
 
 

@@ -75,7 +75,8 @@ def test_record_ids_are_unique_and_revisits_name_their_response(written):
 
 
 def test_the_bytes_do_not_depend_on_order_or_partitioning(spark, written, tmp_path):
-    write_warc(pages(spark, PAGES[::-1]).repartition(5), str(tmp_path / "out"), max_file_bytes=20_000, pages_per_range=70)
+    rearranged = pages(spark, PAGES[::-1]).repartition(5)
+    write_warc(rearranged, str(tmp_path / "out"), max_file_bytes=20_000, pages_per_range=70)
     assert archives(tmp_path / "out") == archives(written[0])
 
 
