@@ -1,15 +1,20 @@
-"""The command line: run the workflow, predict a week, or store the result of a ready-made query."""
+"""The command line: run and refresh the workflow, predict or price a week, or run a ready-made query."""
 
 import argparse
 import datetime as dt
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import SparkSession
 
 from matchcast.config import DEFAULT_SPLIT, Split
+from matchcast.market.lines import SpreadSigns
 from matchcast.market.overlays import EXPORT_GUARDS, Guards
 from matchcast.plans.ingest import land_feeds
+from matchcast.plans.pricing import price_slate
+from matchcast.plans.refresh import refresh_week
+from matchcast.plans.review import review_season
 from matchcast.plans.workflow import STAGES, Workflow
 from matchcast.queries.catalog import all_queries
 from matchcast.session import build_session
@@ -23,16 +28,33 @@ def _land(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     split = Split(tuple(args.train), args.valid, args.test, args.live)
-    feeds = Feeds(spark, args.feeds, args.seasons)
-    flow = Workflow(feeds, args.base, split, args.today, args.packed, args.point_in_time)
+    feeds = Feeds(spark, args.feeds, args.seasons, dates_per_row=args.dates_per_row)
+    signs = SpreadSigns(**dict.fromkeys(args.positive_favourites, 1))
+    flow = Workflow(feeds, args.base, split, args.today, args.packed, args.point_in_time, signs=signs)
     if args.stages:
         flow.run(*args.stages)
     else:
         flow.run_all().orderBy("stage_no").show(truncate=False)
 
 
+def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
+    pulls = replace(Workflow.load(spark, args.base).feeds, folder=args.pulls, paths={})
+    refresh_week(args.base, pulls.read_or_empty("schedule_updates"), pulls.read_or_empty("play_updates"), args.today)
+
+
+def _price(spark: SparkSession, args: argparse.Namespace) -> None:
+    flow = Workflow.load(spark, args.base)
+    replies = flow.feeds.with_path("odds_responses", args.replies)["odds_responses"]
+    price_slate(flow.forecaster(), flow.pinned, replies, args.season, args.week, args.at, args.out, signs=flow.signs)
+
+
+def _review(spark: SparkSession, args: argparse.Namespace) -> None:
+    flow = Workflow.load(spark, args.base)
+    review_season(flow.forecaster(), flow.pinned["schedules"], args.out, flow.split)
+
+
 def _predict(spark: SparkSession, args: argparse.Namespace) -> None:
-    flow = Workflow(Feeds(spark, f"{args.base}/raw"), args.base)
+    flow = Workflow.load(spark, args.base)
     slate = (args.season, args.week, args.out)
     if args.market:
         guards, lines = Guards(*args.probability, *args.edge), flow.read("attach_market_lines")
@@ -79,6 +101,29 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--today", type=dt.date.fromisoformat, default=dt.date.today())
     run.add_argument("--packed", action="store_true", help="keep the play-based features in array columns")
     run.add_argument("--point-in-time", action="store_true", help="give the score models pre-game knowledge only")
+    run.add_argument("--dates-per-row", action="store_true", help="give each game its first valid date of any column")
+    sources = {"nargs": "+", "choices": ("schedule", "odds"), "default": ()}
+    run.add_argument("--positive-favourites", help="sources that give a home favourite a positive spread", **sources)
+
+    refresh = commands.add_parser("refresh", help="merge new pulls and reissue the picks without retraining")
+    refresh.set_defaults(job=_refresh)
+    refresh.add_argument("--base", required=True, help="folder of the workflow")
+    refresh.add_argument("--pulls", required=True, help="folder with schedule_updates, play_updates or both")
+    refresh.add_argument("--today", type=dt.date.fromisoformat, default=dt.date.today())
+
+    price = commands.add_parser("price", help="export overlays from raw replies of the odds service")
+    price.set_defaults(job=_price)
+    price.add_argument("--base", required=True, help="folder of the workflow")
+    price.add_argument("--replies", required=True, help="table of the replies")
+    price.add_argument("--out", required=True, help="folder for the weekly sheets")
+    price.add_argument("--season", required=True, type=int)
+    price.add_argument("--week", type=int, help="default: every week of the season")
+    price.add_argument("--at", type=dt.datetime.fromisoformat, default=dt.datetime.now(), help="ignore later replies")
+
+    review = commands.add_parser("review", help="review the saved models on the test season")
+    review.set_defaults(job=_review)
+    review.add_argument("--base", required=True, help="folder of the workflow")
+    review.add_argument("--out", required=True, help="folder for the reliability table and the disagreements")
 
     predict = commands.add_parser("predict", help="export picks or overlays from a finished workflow")
     predict.set_defaults(job=_predict)

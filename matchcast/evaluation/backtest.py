@@ -1,7 +1,8 @@
-"""Walk-forward backtests of the win model.
+"""Walk-forward backtests of the win model and of the score models.
 
-Every fold has its own scaling, form weights, identity weights and temperature, learnt from earlier games only.
-All folds are fitted in the same few passes over the games, so twenty folds cost little more than one.
+Every fold has its own scaling, weights and temperature, learnt from earlier games only. The win model's penalties
+are selected as for the model in service: by the season before the fold's, after training on the ones before that.
+All folds are fitted in the same passes over the games.
 """
 
 import logging
@@ -11,29 +12,23 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from statistics import fmean
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchcast.config import MAX_WEEKS, SEED, WEEK
-from matchcast.evaluation.metrics import METRICS, probability_metrics
+from matchcast.evaluation.metrics import METRICS, probability_metrics, score_errors
+from matchcast.features.games import BOTH_SCORES
 from matchcast.functions.numeric import double_array, sigmoid
-from matchcast.models.linear import LogisticProblem, fit_logistic, linear_scores
-from matchcast.models.scaling import fit_scalers
+from matchcast.models.linear import fit_ridges, linear_scores
+from matchcast.models.scaling import feature_array, fit_scalers, subsets_where
+from matchcast.models.scores import PROJECTIONS, RIDGE_PENALTY, SCORES, with_projections
 from matchcast.models.temperature import loss_curves
-from matchcast.models.win import (
-    INTERCEPT_PENALTY,
-    IS_TRAINABLE,
-    WIN_FEATURES,
-    add_identity_weights,
-    fit_identity_weights,
-    model_inputs,
-)
+from matchcast.models.win import IS_TRAINABLE, WIN_FEATURES, Penalties, fit_and_score, model_inputs, select_penalties
 from matchcast.operators.holdout import cut_offs, draw
-from matchcast.runtime import checkpointed, collect_bounded, small_table
+from matchcast.runtime import checkpointed, collect_bounded, concurrently, report, small_table
 
 log = logging.getLogger(__name__)
 
-FOLD_PENALTY = 100.0
 # One in this many earlier games calibrates a weekly fold. With too few, a fixed temperature stands in.
 CALIBRATION_ONE_IN = 5
 MIN_GAMES_TO_CALIBRATE = 64
@@ -72,7 +67,8 @@ def season_backtest(pregame_rows: DataFrame) -> DataFrame:
 
     results = []
     if folds:
-        scored = _fit_and_score(inputs, folds, calibrates=["false"] * len(folds))
+        penalties = _penalties_before(inputs, [int(fold.name) for fold in folds])
+        scored = _fit_and_score(inputs, folds, penalties, calibrates=["false"] * len(folds))
         curves = loss_curves(scored, ["fold"])
         temperatures = [curves[index,].best_temperature() for index in range(len(folds))]
         for fold, found in zip(folds, _metrics(scored, temperatures), strict=True):
@@ -94,7 +90,12 @@ def weekly_backtest(pregame_rows: DataFrame, season: int, seed: int = SEED) -> D
     results = []
     if folds:
         quotas = [_calibration_quotas(fold.earlier_labels) for fold in folds]
-        scored = _fit_and_score(inputs, folds, _held_out_conditions(inputs, folds, quotas))
+        penalties, calibrates = concurrently(
+            inputs.sparkSession,
+            lambda: _penalties_before(inputs, [season]) * len(folds),
+            lambda: _held_out_conditions(inputs, folds, quotas),
+        )
+        scored = _fit_and_score(inputs, folds, penalties, calibrates)
         curves = loss_curves(scored.where("calibrates"), ["fold"])
         temperatures = [
             curves[index,].safe_temperature() if sum(quota) else UNCALIBRATED_TEMPERATURE
@@ -107,6 +108,36 @@ def weekly_backtest(pregame_rows: DataFrame, season: int, seed: int = SEED) -> D
     return _report(inputs.sparkSession, results, schema)
 
 
+def score_backtest(pregame_rows: DataFrame, features: Sequence[str], penalty: float = RIDGE_PENALTY) -> DataFrame:
+    """Every game of each season with history, played or not, as projected by score models of the earlier seasons.
+
+    On pre-game rows these are true forecasts, so the errors, which are logged per season, are the ones to expect.
+    """
+    games = checkpointed(pregame_rows.select("game_id", *WEEK, *SCORES, feature_array(pregame_rows, features)))
+    played = collect_bounded(games.groupBy("season").agg(F.expr(f"count_if({BOTH_SCORES})")), MAX_WEEKS, "seasons")
+    history = {season: sum(n for other, n in played if other < season) for season, _ in sorted(played)}
+    for season in [season for season, n_train in history.items() if not n_train]:
+        log.warning("season %s is skipped for lack of earlier games", season)
+        del history[season]
+    columns = ["game_id string", "season int", "week int", "n_train bigint"]
+    columns += [f"{name} double" for name in (*PROJECTIONS, "margin_error")]
+    if not history:
+        return small_table(games.sparkSession, [], ", ".join(columns))
+
+    train = games.where(BOTH_SCORES).withColumn("subsets", subsets_where([f"season < {season}" for season in history]))
+    fits = fit_ridges(train, fit_scalers(train, len(features), len(history)), SCORES, penalty)
+    fold = F.array_position(F.lit(list(history)), F.col("season")).cast("int") - 1
+    points = (
+        games.where(F.col("season").isin(*history))
+        .withColumn("points", linear_scores([model for models, _ in fits for model in models]))
+        .withColumns({"fold": fold, "n_train": F.lit(list(history.values()))[fold].cast("bigint")})
+        .selectExpr("*", "points[2 * fold] AS home_points", "points[2 * fold + 1] AS away_points")
+    )
+    projected = checkpointed(with_projections(points).select("game_id", *WEEK, "n_train", *PROJECTIONS, *SCORES))
+    report(log, "score errors by season", score_errors(projected, ["season"], "pred_home_score", "pred_away_score"))
+    return projected.withColumn("margin_error", F.expr("pred_margin - (home_score - away_score)")).drop(*SCORES)
+
+
 def _labels_by_week(inputs: DataFrame) -> dict[tuple[int, int], Counter]:
     """How many trainable games of each label every scheduled week has."""
     counts = inputs.groupBy(*WEEK).agg(*(F.expr(f"count_if({IS_TRAINABLE} AND label = {label})") for label in (0, 1)))
@@ -123,15 +154,9 @@ def _calibration_quotas(labels: Counter) -> tuple[int, int]:
     return held_out - wins, wins
 
 
-def _folds_where(conditions: Sequence[str]) -> Column:
-    """The array of the numbers of those folds whose condition a row meets."""
-    numbers = ", ".join(f"IF({condition}, {index}, -1)" for index, condition in enumerate(conditions))
-    return F.expr(f"array_remove(array({numbers}), -1)")
-
-
 def _held_out_conditions(inputs: DataFrame, folds: Sequence[Fold], quotas: Sequence[tuple[int, int]]) -> list[str]:
     candidates = inputs.where(IS_TRAINABLE).select(
-        "label", "draw", F.explode(_folds_where([fold.earlier for fold in folds])).alias("fold")
+        "label", "draw", F.explode(subsets_where([fold.earlier for fold in folds])).alias("fold")
     )
     quota = double_array(quotas)[F.col("fold")][F.col("label")].cast("bigint")
     last_draw = defaultdict(str)
@@ -143,23 +168,27 @@ def _held_out_conditions(inputs: DataFrame, folds: Sequence[Fold], quotas: Seque
     ]
 
 
-def _fit_and_score(inputs: DataFrame, folds: Sequence[Fold], calibrates: Sequence[str]) -> DataFrame:
+def _penalties_before(inputs: DataFrame, seasons: Sequence[int]) -> list[Penalties]:
+    """The penalties selected before each season; the default ones where nothing is left to train candidates on."""
+    games = inputs.where(IS_TRAINABLE)
+    (first,) = games.agg(F.min("season")).first()
+    trains = [f"season < {season - 1}" for season in seasons]
+    validates = [f"season = {season - 1} AND season > {first}" for season in seasons]
+    return select_penalties(games, trains, validates, len(WIN_FEATURES)).chosen
+
+
+def _fit_and_score(
+    inputs: DataFrame, folds: Sequence[Fold], penalties: Sequence[Penalties], calibrates: Sequence[str]
+) -> DataFrame:
     """Each fold's ``logit`` for the games it evaluates and for those it ``calibrates`` on."""
-    trains = [f"{fold.earlier} AND NOT {held_out}" for fold, held_out in zip(folds, calibrates, strict=True)]
-    games = inputs.where(IS_TRAINABLE).withColumn("subsets", _folds_where(trains))
-    scalers = fit_scalers(games, len(WIN_FEATURES), len(folds))
-    problems = [LogisticProblem(scaler, FOLD_PENALTY, index, INTERCEPT_PENALTY) for index, scaler in enumerate(scalers)]
-    games = games.withColumn("logits", linear_scores(fit_logistic(games, problems, tolerance=1e-3)))
-
-    def per_fold(numbers: Column) -> DataFrame:
-        return games.withColumn("fold", F.explode(numbers)).withColumn("form_logit", F.expr("logits[fold]"))
-
-    weights = fit_identity_weights(per_fold(F.col("subsets")), ["fold"])
-    evaluated = _folds_where([fold.evaluated for fold in folds])
-    unseen = per_fold(F.concat(evaluated, _folds_where(calibrates))).withColumns(
-        {"calibrates": ~F.array_contains(evaluated, F.col("fold")), "y_home": F.col("label")}
+    held_out = list(zip(folds, calibrates, strict=True))
+    trains = [f"{fold.earlier} AND NOT {condition}" for fold, condition in held_out]
+    scores = [f"{fold.evaluated} OR {condition}" for fold, condition in held_out]
+    games = inputs.where(IS_TRAINABLE).withColumn("own_fold", F.get(subsets_where([f.evaluated for f in folds]), 0))
+    scored = fit_and_score(games, trains, penalties, scores, keep=["label", "own_fold"])
+    return checkpointed(
+        scored.selectExpr("problem AS fold", "label AS y_home", "logit", "NOT problem <=> own_fold AS calibrates")
     )
-    return checkpointed(add_identity_weights(unseen, weights, ["y_home", "calibrates"], ["fold"]))
 
 
 def _metrics(scored: DataFrame, temperatures: Sequence[float]) -> list[dict]:

@@ -3,11 +3,13 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from matchcast.config import SIDES
 from matchcast.features.games import decided_games
-from matchcast.features.plays import GAME_BLOCK, PLAY_KEY, block_of, distinct_plays
-from matchcast.features.teams import with_canonical, with_canonical_sides
+from matchcast.features.plays import PLAY_KEY, distinct_plays
+from matchcast.features.teams import codes_of_teams, with_canonical_sides
+from matchcast.functions.text import code
+from matchcast.operators.sides import attach_sides
 
 QUARTER = """CASE WHEN game_seconds_remaining > 2700 THEN 1 WHEN game_seconds_remaining > 1800 THEN 2
                   WHEN game_seconds_remaining > 900 THEN 3 ELSE 4 END AS quarter"""
@@ -16,22 +18,15 @@ QUARTER = """CASE WHEN game_seconds_remaining > 2700 THEN 1 WHEN game_seconds_re
 def plays_with_results(plays: DataFrame, schedules: DataFrame, aliases: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Distinct plays of decided games with ``wp``, the SQL columns ``keep``, and ``offence_won``.
 
-    The offence must be exactly one of the game's two teams. That is settled once per game and spelling, and
-    joined back on the key that the distinct plays are already partitioned by.
+    The offence must be exactly one of the game's two teams. Each game brings the codes that mean its teams, so the
+    plays are scanned once and joined only by game, never by team.
     """
-    rated = plays.where("wp IS NOT NULL AND posteam IS NOT NULL")
     results = with_canonical_sides(decided_games(schedules), aliases).where("home_team <> away_team")
-    offences = rated.selectExpr("game_id", block_of(), "posteam").distinct().withColumn("team", F.col("posteam"))
-    won = "CASE team WHEN home_team THEN y_home WHEN away_team THEN 1 - y_home END"
-    winners = (
-        with_canonical(offences, aliases, "team")
-        .join(results, "game_id")
-        .groupBy(*GAME_BLOCK)
-        .agg(F.expr(f"map_from_entries(collect_list(struct(posteam, {won}))) AS won_by"))
-    )
-    return (
-        distinct_plays(rated.selectExpr(*PLAY_KEY, "posteam", "wp", *keep))
-        .join(winners, GAME_BLOCK)
-        .selectExpr("* EXCEPT (won_by)", "try_element_at(won_by, posteam) AS offence_won")
-        .where("offence_won IS NOT NULL")
+    coded = attach_sides(results, codes_of_teams(aliases), shared=[]).selectExpr(
+        "game_id", "y_home", *(f"coalesce({side}_codes, array({side}_team)) AS {side}_codes" for side in SIDES)
     )
+    won = """CASE WHEN array_contains(home_codes, code) THEN y_home
+                  WHEN array_contains(away_codes, code) THEN 1 - y_home END"""
+    rated = plays.where("wp IS NOT NULL AND posteam IS NOT NULL").withColumn("code", code("posteam"))
+    labelled = rated.join(coded, "game_id").selectExpr(*PLAY_KEY, "wp", *keep, f"{won} AS offence_won")
+    return distinct_plays(labelled).where("offence_won IS NOT NULL")

@@ -80,11 +80,15 @@ def score_errors(games: DataFrame, keys: Sequence[str], home: str, away: str) ->
     )
 
 
+def reliability_bin(p: Column | str, bins: int = 10) -> Column:
+    return F.floor(bins * as_column(p)).cast("int")
+
+
 def reliability(df: DataFrame, keys: Sequence[str], p: Column | str, bins: int = 10) -> DataFrame:
     """Predicted against observed home-win rate per equal-width bin. An edge belongs to the bin above it."""
     return (
         df.withColumn("p", as_column(p))
-        .groupBy(*keys, F.expr(f"int(floor({bins} * p)) AS bin"))
+        .groupBy(*keys, reliability_bin("p", bins).alias("bin"))
         .agg(F.expr("count(*) AS n_games"), F.expr("avg(p) AS avg_p"), F.expr("avg(y_home) AS frac_pos"))
     )
 

@@ -56,6 +56,11 @@ def with_outcomes(games: DataFrame) -> DataFrame:
     )
 
 
+def with_lines(games: DataFrame, lines: DataFrame) -> DataFrame:
+    """Set the games' ``LINES`` to those of a table with one row per game."""
+    return games.drop(*LINES).join(lines.select("game_id", *LINES), "game_id", "left")
+
+
 def is_prime_time(gametime: Column | str = "gametime") -> Column:
     return flag(kickoff_hour(gametime).isin(*PRIME_TIME_HOURS))
 

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchcast.operators.columns import other_columns, struct_sql
+from matchcast.operators.ordering import in_range_blocks
+from matchcast.operators.windows import look_back_in_blocks
 
 PLAY_KEY = ["game_id", "play_id"]
 PLAY_CONTEXT = ["season", "week", "posteam", "defteam"]
@@ -85,12 +87,17 @@ def timed_plays(plays: DataFrame) -> DataFrame:
 
 
 def _clocks_before_blocks(plays: DataFrame) -> DataFrame:
-    return (
-        plays.groupBy("game_id", F.expr(block_of()))
-        .agg(F.expr(f"max_by({CLOCK}, play_id) AS last_clock"))
-        .selectExpr(*GAME_BLOCK, "lag(last_clock) OVER (PARTITION BY game_id ORDER BY play_block) AS clock_before")
-        .where("clock_before IS NOT NULL")
+    """With sparse ids a game has as many blocks as plays, so its blocks are in turn cut into ranges."""
+    ends = plays.groupBy("game_id", F.expr(block_of())).agg(F.expr(f"max_by({CLOCK}, play_id) AS last_clock"))
+    looked_up = look_back_in_blocks(
+        in_range_blocks(ends, GAME_BLOCK),
+        key="game_id",
+        block="block",
+        order=["play_block"],
+        reach=1,
+        columns=lambda over: {"clock_before": f"lag(last_clock) OVER ({over})"},
     )
+    return looked_up.select(*GAME_BLOCK, "clock_before").where("clock_before IS NOT NULL")
 
 
 def scrimmage_plays(plays: DataFrame, measures: Collection[str]) -> DataFrame:
@@ -111,9 +118,3 @@ def scrimmage_plays(plays: DataFrame, measures: Collection[str]) -> DataFrame:
     once = (timed_plays if "play_sec" in measures else distinct_plays)(kept.selectExpr(*PLAY_KEY, *values))
     flags = [f"shiftright(flags, {bit}) & 1 AS {name}" for bit, name in bits.items()]
     return once.selectExpr("*", *flags).drop("flags")
-
-
-def epa_level(plays: DataFrame) -> float:
-    """A number near the feed's EPA values, normally 0. Squares taken around it keep their precision."""
-    sample = plays.where("epa IS NOT NULL").select("epa").first()
-    return round(sample.epa, -2) if sample else 0.0

@@ -24,11 +24,18 @@ def efficiency_form(weekly_rates: DataFrame, win_rates: DataFrame) -> DataFrame:
 
 
 def timely_absences(reports: DataFrame, games: DataFrame) -> DataFrame:
-    """Absences per unit and ``qb_out_count``, without reports changed after the team's first game day that week."""
-    sides = to_sides(games.withColumn("day", iso_date("gameday")), [*WEEK, "day"], ["team"])
+    """Absences per unit and ``qb_out_count``, from the reports last changed before the team's game day began in UTC.
+
+    That is the day of its first game that week or, without a valid date, of anyone's. If the week has no valid date
+    at all, no report with a time counts. One without a time always does.
+    """
+    dated = games.withColumn("day", iso_date("gameday"))
+    # One row per calendar week, so safe to broadcast.
+    week_starts = F.broadcast(dated.groupBy(*WEEK).agg(F.expr("min(day) AS week_start")))
+    sides = to_sides(dated, [*WEEK, "day"], ["team"])
     game_days = aggregate_as_lookup(sides, TEAM_WEEK, F.expr("min(day) AS game_day"))
-    is_late = F.coalesce(utc_date("date_modified") > F.col("game_day"), F.lit(False))
-    timely = reports.join(game_days, TEAM_WEEK).where(~is_late)
+    in_time = F.isnull("date_modified") | (utc_date("date_modified") < F.coalesce("game_day", "week_start"))
+    timely = reports.join(game_days, TEAM_WEEK).join(week_starts, WEEK).where(in_time)
     return absences_by_unit(timely, F.expr(f"count_if({IS_ABSENT_QUARTERBACK}) AS qb_out_count"))
 
 
@@ -62,4 +69,5 @@ def build_pregame_rows(
             f"coalesce({side}_qb_out_count, 0) AS {side}_qb_out_count",
             f"IF({side}_qb_out_count > 0, 1, 0) AS {side}_qb_is_out",
         ]
-    return attach_team_tables(with_starters, tables).selectExpr(f"* EXCEPT ({', '.join(helpers)})", *flags)
+    rows = attach_team_tables(with_starters, tables, may_repeat=False)
+    return rows.selectExpr(f"* EXCEPT ({', '.join(helpers)})", *flags)

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchcast.config import TEAM_WEEK, WEEK
-from matchcast.features.plays import GAME_BLOCK, PLAY_CONTEXT, PLAY_KEY, distinct_plays, epa_level, scrimmage_plays
+from matchcast.features.plays import GAME_BLOCK, PLAY_CONTEXT, PLAY_KEY, distinct_plays, scrimmage_plays
 from matchcast.features.teams import with_canonical
 from matchcast.operators.columns import other_columns, struct_sql
+from matchcast.operators.moments import merged_moments, moments_of, sample_sd
 
 TEAM_WEEK_SIDE = [*TEAM_WEEK, "side"]
 TEAM_OF_SIDE = {"off": "posteam", "def": "defteam"}
@@ -125,14 +126,21 @@ def sum_by_team(
     totals: Mapping[str, str],
     sides: Sequence[str] = BOTH_SIDES,
     count_drives: bool = False,
+    moments: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Sum SQL expressions over distinct plays per season, week, canonical team and side. Nulls add 0.
 
+    The expressions in ``moments`` get the columns of ``operators.moments`` instead of a sum.
+
     Plays are summed where they lie, by game and raw team codes. Only those few rows per game are doubled for
     the two sides, meet the alias table and are shuffled, so a hot team never gathers its plays.
     """
     keys = [*GAME_BLOCK, *context_of(sides)]
     sums = [f"sum({value}) AS {name}" for name, value in totals.items()]
+    pooled = [f"coalesce(sum({name}), 0) AS {name}" for name in totals]
+    for name, value in (moments or {}).items():
+        sums += moments_of(name, value)
+        pooled += merged_moments(name)
     if count_drives:
         # Drives are bits in 64-bit words, so a drive seen under two spellings or in two blocks counts once.
         keys.append(F.expr("shiftright(drive, 6) AS drive_word"))
@@ -143,26 +151,11 @@ def sum_by_team(
     by_side = by_code.selectExpr("*", f"inline(array({side_rows}))").where("team IS NOT NULL")
     pieces = with_canonical(by_side, aliases, "team")
 
-    names = list(totals)
     if count_drives:
-        drives = F.expr("bit_count(bit_or(drive_bits)) AS drive_count")
         by_game = pieces.groupBy(*TEAM_WEEK_SIDE, "game_id", "drive_word")
-        pieces = by_game.agg(drives, *(F.expr(f"sum({name}) AS {name}") for name in names))
-        names.append("drive_count")
-    return pieces.groupBy(*TEAM_WEEK_SIDE).agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in names))
-
-
-def _moments(name: str, among: str, level: float) -> dict[str, str]:
-    """Sums that give the spread of EPA and, unlike a standard deviation, can be added up in stages."""
-    deviation = f"IF({among}, epa - ({level!r}D), NULL)"
-    squared = f"{deviation} * {deviation}"
-    return {f"{name}_n": f"int({deviation} IS NOT NULL)", f"{name}_sum": deviation, f"{name}_squares": squared}
-
-
-def _sample_sd(name: str) -> str:
-    """The standard deviation from ``_moments``. A scatter within rounding error of 0 is 0."""
-    scatter = f"({name}_squares - {name}_sum * {name}_sum / {name}_n)"
-    return f"IF({name}_n > 1, IF({scatter} > 1E-14 * {name}_squares, sqrt({scatter} / ({name}_n - 1)), 0D), NULL)"
+        pieces = by_game.agg(F.expr("bit_count(bit_or(drive_bits)) AS drive_count"), *map(F.expr, pooled))
+        pooled.append("coalesce(sum(drive_count), 0) AS drive_count")
+    return pieces.groupBy(*TEAM_WEEK_SIDE).agg(*map(F.expr, pooled))
 
 
 def side_measures(
@@ -181,13 +174,10 @@ def side_measures(
     columns = [*context_of(sides), *(factor for name in totals for factor in TOTALS[name])]
     distinct = scrimmage_plays(plays, [*columns, "epa", "is_pass"] if spreads else columns)
     sums = {name: per_play(name) for name in totals if name != "drive_count"}
-    if spreads:
-        level = epa_level(plays)
-        for name in spreads:
-            sums |= _moments(name, SPREADS[name], level)
+    moments = {name: f"IF({SPREADS[name]}, epa, NULL)" for name in spreads}
 
-    formulas = {name: rate.sql for name, rate in rates.items()} | {name: _sample_sd(name) for name in spreads}
-    summed = sum_by_team(distinct, aliases, sums, sides, count_drives="drive_count" in totals)
+    formulas = {name: rate.sql for name, rate in rates.items()} | {name: sample_sd(name) for name in spreads}
+    summed = sum_by_team(distinct, aliases, sums, sides, "drive_count" in totals, moments)
     return summed.selectExpr(*TEAM_WEEK_SIDE, *(f"{formulas.get(name, name)} AS {name}" for name in measures))
 
 
@@ -221,13 +211,12 @@ def special_teams(plays: DataFrame, aliases: DataFrame) -> DataFrame:
         f"int({IS_LONG_FIELD_GOAL}) AS is_long",
         "int(lower(field_goal_result) = 'made') AS is_made",
     )
-    sums = {"st_n": "1", "epa": "epa", "field_goals": "is_field_goal", "tried": "is_long", "made": "is_long * is_made"}
-    sums |= _moments("spread", "true", epa_level(plays))
-    by_side = sum_by_team(distinct_plays(kicks), aliases, sums).selectExpr(
+    sums = {"st_n": "1", "field_goals": "is_field_goal", "tried": "is_long", "made": "is_long * is_made"}
+    by_side = sum_by_team(distinct_plays(kicks), aliases, sums, moments={"st_epa": "epa"}).selectExpr(
         *TEAM_WEEK_SIDE,
         "st_n",
-        "try_divide(epa, spread_n) AS st_epa_mean",
-        f"{_sample_sd('spread')} AS st_epa_sd",
+        "st_epa_mean",
+        f"{sample_sd('st_epa')} AS st_epa_sd",
         "IF(field_goals > 0, tried, NULL) AS k_fg4055_att",
         "IF(field_goals > 0, made, NULL) AS k_fg4055_made",
         "try_divide(made, tried) AS k_fg4055_rate",

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from matchcast.config import SIDES
 from matchcast.functions.text import code, name_key
+from matchcast.operators.lookups import aggregate_as_lookup
 from matchcast.operators.sides import attach_sides
 
 
@@ -29,6 +30,13 @@ def with_canonical_sides(games: DataFrame, aliases: DataFrame) -> DataFrame:
     return with_canonical(games, aliases, "home_team", "away_team")
 
 
+def codes_of_teams(aliases: DataFrame) -> DataFrame:
+    """The cleaned ``codes`` whose canonical form is ``team``. A team without a row has only its own code."""
+    own = aliases.selectExpr("team_abbr AS alias_abbr", "team_abbr").join(aliases, "alias_abbr", "left_anti")
+    codes = own.unionByName(aliases).withColumnRenamed("team_abbr", "team")
+    return aggregate_as_lookup(codes, ["team"], F.collect_set("alias_abbr").alias("codes"))
+
+
 def with_name_keys(games: DataFrame, teams: DataFrame) -> DataFrame:
     """Add ``home_key`` and ``away_key``: how the odds service names the canonical teams, as name keys."""
     named = attach_sides(games, teams.selectExpr("team_abbr AS team", "team_name AS key"), shared=[])

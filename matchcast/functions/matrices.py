@@ -2,6 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 
 def to_matrix(column: pa.Array, width: int) -> np.ndarray:
@@ -11,3 +12,9 @@ def to_matrix(column: pa.Array, width: int) -> np.ndarray:
 def to_arrays(matrix: np.ndarray) -> pa.Array:
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
     return pa.ListArray.from_arrays(offsets, pa.array(matrix.ravel(), from_pandas=True))
+
+
+def rows_by_subset(subsets: pa.Array, n_subsets: int) -> list[np.ndarray]:
+    """The rows of each subset, from a column that lists the subsets each row is in."""
+    numbers, rows = subsets.flatten().to_numpy(), pc.list_parent_indices(subsets).to_numpy()
+    return [rows[numbers == subset] for subset in range(n_subsets)]

@@ -29,7 +29,7 @@ def overround(home: Column | str = "home_moneyline", away: Column | str = "away_
 def spread_probability(spread: Column | str = "spread_line") -> Column:
     """The home team's chance from its handicap, which is negative for a favourite.
 
-    Pass the negated column for a feed that quotes favourites as positive.
+    ``market.lines.SpreadSigns`` converts sources that quote favourites as positive.
     """
     return 1 / (1 + F.exp(as_column(spread) / POINTS_PER_LOGIT))
 

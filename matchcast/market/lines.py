@@ -6,25 +6,43 @@ and events between two names, therefore bounds every range comparison.
 """
 
 import datetime as dt
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchcast.config import WEEK
+from matchcast.config import MAX_WEEKS, WEEK
 from matchcast.evaluation.metrics import METRIC_EPSILON
 from matchcast.features.games import LINES, decided_games
 from matchcast.features.teams import with_canonical_sides, with_name_keys
 from matchcast.functions.dates import MICROS_PER_DAY, iso_date, iso_instant, utc_midnight
 from matchcast.functions.numeric import clip_probability
 from matchcast.functions.odds import fair_probability, overround
-from matchcast.market.odds import closing_moneylines, flatten_snapshots, latest_snapshots
+from matchcast.market.odds import SNAPSHOT_ORDER, closing_moneylines, flatten_snapshots, latest_snapshots
 from matchcast.operators.lookups import aggregate_as_lookup
+from matchcast.operators.ranking import latest_per_key
+from matchcast.runtime import collect_bounded
 
 NAME_KEYS = ["home_key", "away_key"]
 
 # Days searched around a slate's dates and, for a slate without any date, before and after today.
 PADDING_DAYS = 2
 DAYS_BEFORE_TODAY, DAYS_AFTER_TODAY = 10, 20
+# Games and events meet on their names and on a period of this many slots, about a month.
+SLOTS_PER_PERIOD = 64
+
+
+@dataclass(frozen=True)
+class SpreadSigns:
+    """The sign that each source gives the spread of a home favourite. The library's own is negative."""
+
+    schedule: int = -1
+    odds: int = -1
+
+
+def with_usual_spread(quoted: DataFrame, favourite_sign: int) -> DataFrame:
+    return quoted if favourite_sign < 0 else quoted.withColumn("spread_line", F.expr("0 - spread_line"))
 
 
 def _slot(instant: str) -> Column:
@@ -49,6 +67,16 @@ def search_windows(schedules: DataFrame, today: dt.date) -> DataFrame:
     )
 
 
+def first_game_days(schedules: DataFrame) -> DataFrame:
+    """Per season and week, the earliest valid date of a game as ``first_day``; null if there is none."""
+    return schedules.groupBy(*WEEK).agg(F.min(iso_date("gameday")).alias("first_day"))
+
+
+def has_undated_week(schedules: DataFrame) -> bool:
+    """Whether any search window depends on today's date."""
+    return not first_game_days(schedules).where("first_day IS NULL").isEmpty()
+
+
 def with_event_counts(windows: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Add ``n_events``: the events whose latest snapshot has them start inside the window."""
     starts = latest_snapshots(snapshots).select(iso_instant("commence_time").alias("commence_at"))
@@ -61,43 +89,80 @@ def with_event_counts(windows: DataFrame, snapshots: DataFrame) -> DataFrame:
     )
 
 
-def _candidates(snapshots: DataFrame) -> DataFrame:
-    """Per pair of names and slot, the only events that can win a match: the first, the last, the least id."""
-    events = flatten_snapshots(latest_snapshots(snapshots)).where("commence_at IS NOT NULL")
-    event = f"struct(event_id, unix_micros(commence_at) AS start, {', '.join(LINES)}) AS event"
+def _candidates(events: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per ``keys`` and slot, the only events that can win a match: the first, the last, the least id."""
+    event = f"struct(event_id, unix_micros(commence_at) AS start, fetched_at, {', '.join(LINES)}) AS event"
     orders = ("struct(event.start, event.event_id)", "struct(-event.start, event.event_id)", "event.event_id")
     return (
-        events.select(*NAME_KEYS, _slot("commence_at").alias("slot"), F.expr(event))
-        .groupBy(*NAME_KEYS, "slot")
+        events.where("commence_at IS NOT NULL")
+        .select(*keys, _slot("commence_at").alias("slot"), F.expr(event))
+        .groupBy(*keys, "slot")
         .agg(F.expr("array(" + ", ".join(f"min_by(event, {order})" for order in orders) + ") AS events"))
-        .selectExpr(*NAME_KEYS, "slot", "explode_outer(array_distinct(events)) AS event")
+        .selectExpr(*keys, "slot", "explode_outer(array_distinct(events)) AS event")
+        .selectExpr("*", f"slot div {SLOTS_PER_PERIOD} AS period")
     )
 
 
-def with_matched_event(
-    schedules: DataFrame, snapshots: DataFrame, teams: DataFrame, aliases: DataFrame, today: dt.date
-) -> DataFrame:
-    """Add the struct ``event`` with ``event_id`` and the four lines; null for a game without a match.
-
-    An event matches if it has the same home and away names and starts inside the week's search window. The one
-    nearest to the start of the game's day wins, and the least id on a tie or without a valid day.
-    """
-    named = with_name_keys(with_canonical_sides(schedules, aliases), teams)
-    games = named.selectExpr("*", "coalesce(gameday, '') AS day_text")
-    fixture = [*NAME_KEYS, *WEEK, "day_text"]
-    # One row per calendar week, so safe to broadcast.
-    windows = F.broadcast(search_windows(schedules, today))
+def _match(games: DataFrame, windows: DataFrame, events: DataFrame, also_on: Sequence[str] = ()) -> DataFrame:
+    """Add ``event`` to games with name keys. ``windows`` and the flattened ``events`` must agree in ``also_on``."""
+    games = games.selectExpr("*", "coalesce(gameday, '') AS day_text")
+    fixture, keys = [*NAME_KEYS, *WEEK, "day_text"], [*NAME_KEYS, *also_on]
+    periods = f"explode(sequence(first_slot div {SLOTS_PER_PERIOD}, last_slot div {SLOTS_PER_PERIOD})) AS period"
+    spans = windows.withColumns({"first_slot": _slot("window_start"), "last_slot": _slot("window_end")})
     in_window = (
         games.select(*fixture)
         .distinct()
-        .join(windows, WEEK)
+        # One row per calendar week, so safe to broadcast.
+        .join(F.broadcast(spans), WEEK)
+        .selectExpr("*", periods)
         .withColumn("day_start", F.unix_micros(utc_midnight(iso_date("day_text"))))
-        .join(_candidates(snapshots), NAME_KEYS)
-        .where(F.col("slot").between(_slot("window_start"), _slot("window_end")))
+        .join(_candidates(events, keys), [*keys, "period"])
+        .where("slot BETWEEN first_slot AND last_slot")
     )
     nearest = F.expr("min_by(event, struct(abs(event.start - day_start), event.event_id)) AS event")
-    matches = aggregate_as_lookup(in_window, fixture, nearest)
-    return games.join(matches, fixture, "left").select(*schedules.columns, "event")
+    return games.join(aggregate_as_lookup(in_window, fixture, nearest), fixture, "left")
+
+
+def with_matched_event(
+    schedules: DataFrame,
+    snapshots: DataFrame,
+    teams: DataFrame,
+    aliases: DataFrame,
+    today: dt.date,
+    signs: SpreadSigns = SpreadSigns(),
+) -> DataFrame:
+    """Add the struct ``event`` with ``event_id``, ``fetched_at`` and the four lines; null for a game without a match.
+
+    An event matches if it has the same home and away names and starts inside the week's search window. The one
+    nearest to the start of the game's day wins, and the least id on a tie or without a valid day.
+    """
+    games = with_name_keys(with_canonical_sides(with_usual_spread(schedules, signs.schedule), aliases), teams)
+    events = with_usual_spread(flatten_snapshots(latest_snapshots(snapshots)), signs.odds)
+    return _match(games, search_windows(schedules, today), events).select(*schedules.columns, "event")
+
+
+def with_event_as_of(
+    schedules: DataFrame,
+    snapshots: DataFrame,
+    teams: DataFrame,
+    aliases: DataFrame,
+    today: dt.date,
+    signs: SpreadSigns = SpreadSigns(),
+) -> DataFrame:
+    """``with_matched_event`` for games with ``priced_at``, one time per week: later snapshots do not exist yet.
+
+    An event's snapshots are first cut to the last one before each of those times, however often it was polled.
+    """
+    weeks = schedules.select(*WEEK, "priced_at").distinct()
+    times = sorted({row[0] for row in collect_bounded(weeks.select(F.unix_micros("priced_at")), MAX_WEEKS, "weeks")})
+    known_at = F.filter(F.lit(times).cast("array<bigint>"), lambda time: time >= F.unix_micros("fetched_at"))
+    quotes = with_usual_spread(flatten_snapshots(snapshots), signs.odds).withColumn("known_at", known_at)
+    standing = latest_per_key(quotes, ["event_id", "known_at"], SNAPSHOT_ORDER)
+    at_each_time = standing.withColumn("priced_at", F.explode(F.transform("known_at", F.timestamp_micros)))
+    events = latest_per_key(at_each_time, ["event_id", "priced_at"], SNAPSHOT_ORDER)
+    games = with_name_keys(with_canonical_sides(with_usual_spread(schedules, signs.schedule), aliases), teams)
+    windows = search_windows(schedules, today).join(weeks, WEEK)
+    return _match(games, windows, events, ["priced_at"]).select(*schedules.columns, "event")
 
 
 def fill_lines(games: DataFrame) -> DataFrame:

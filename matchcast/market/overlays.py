@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchcast.operators.ordering import with_position
 from matchcast.operators.ranking import top_per_group
 
 
@@ -45,6 +46,20 @@ def largest_edges(games: DataFrame, per_season: int = 10, guards: Guards = PREVI
     return top_per_group(guards.keep(games, "p_meta"), ["season"], order, per_season, "edge_rank")
 
 
+def with_preview_rank(games: DataFrame, guards: Guards = PREVIEW_GUARDS) -> DataFrame:
+    """Number all overlays by ``p_meta`` among stored games from 1, largest edge first. Other games get null.
+
+    If no game has a market, the model's probability stands in for ``p_meta``, and only its bounds apply.
+    """
+    if games.where("p_market_cal IS NOT NULL").isEmpty():
+        games = games.withColumn("p_meta", F.col("p_model"))
+        passing = games.where(F.col("p_meta").between(guards.prob_low, guards.prob_high))
+    else:
+        passing = guards.keep(games, "p_meta")
+    ranks = with_position(passing.selectExpr("struct(-abs(edge) AS size, game_id) AS place"), [], "place", "rank")
+    return games.join(ranks.selectExpr("place.game_id", "int(rank) AS preview_rank"), "game_id", "left")
+
+
 def overlay_record(games: DataFrame, guards: Guards = EXPORT_GUARDS) -> DataFrame:
     """Per season: how often the side backed by an overlay won, against what market and blend expected."""
     settled = "home_score <> away_score"

@@ -7,9 +7,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchcast.features.vocabulary import load_vocabularies, save_vocabularies
 from matchcast.market.blend import Blend
-from matchcast.models.attention import AttentionModel
 from matchcast.models.linear import LinearModel
 from matchcast.models.scaling import FeatureSpace
 from matchcast.models.scores import ScoreModels
@@ -56,25 +54,12 @@ class Bundle:
         saved = self._load("selected_model")
         return saved["features"], LinearModel.from_dict(saved["model"])
 
-    def save_attention_model(self, model: AttentionModel) -> None:
-        self._save("attention_model", asdict(model) | {"weights": model.weights.tolist()})
+    def save_temperature(self, temperature: float) -> None:
+        self._save("win_calibration", {"temperature": temperature})
 
-    def attention_model(self) -> AttentionModel:
-        return AttentionModel.from_dict(self._load("attention_model"))
-
-    def save_attention_vocabularies(self, vocabularies: DataFrame) -> None:
-        save_vocabularies(vocabularies, f"{self.folder}/attention_vocabularies")
-
-    def attention_vocabularies(self) -> DataFrame:
-        return load_vocabularies(self.spark, f"{self.folder}/attention_vocabularies")
-
-    def save_temperature(self, temperature: float, model: str = "win") -> None:
-        self._save(f"{model}_calibration", {"temperature": temperature})
-
-    def temperature(self, model: str = "win") -> float:
+    def temperature(self) -> float:
         """1 for a model that has not been calibrated."""
-        name = f"{model}_calibration"
-        return self._load(name).get("temperature", 1.0) if self._has(name) else 1.0
+        return self._load("win_calibration").get("temperature", 1.0) if self._has("win_calibration") else 1.0
 
     def save_blend(self, blend: Blend) -> None:
         self._save("blend", asdict(blend))
@@ -86,6 +71,11 @@ class Bundle:
         """Log a small table of figures and keep it beside the models."""
         self._save(f"reports/{name}", report(log, name.replace("_", " "), table))
 
+    def save_figures(self, name: str, rows: list[dict]) -> None:
+        """The same for figures that are at hand."""
+        log.info("%s: %s", name.replace("_", " "), rows)
+        self._save(f"reports/{name}", rows)
+
     def saved_report(self, name: str) -> list[dict]:
         return self._load(f"reports/{name}")
 

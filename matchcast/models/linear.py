@@ -10,11 +10,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchcast.functions.matrices import to_arrays, to_matrix
+from matchcast.functions.matrices import rows_by_subset, to_arrays, to_matrix
+from matchcast.functions.numeric import double_array, logit_loss, sigmoid
 from matchcast.models.scaling import Scaler
 from matchcast.models.sums import Batches, sum_over_partitions
 from matchcast.operators.checks import DataCheckError
@@ -22,6 +22,8 @@ from matchcast.operators.checks import DataCheckError
 # The sums hold a square matrix of this width at most, which is 128 MiB.
 MAX_FEATURES = 4_096
 MAX_PASSES = 60
+# Up to this many features, one model's sums are few enough to be plain aggregates.
+NARROW_MODEL = 3
 
 
 @dataclass(frozen=True)
@@ -76,31 +78,45 @@ def fit_ridge(
 
     A model minimises summed squared error plus ``penalty`` times its squared weights; the intercept is free.
     """
-    width = _checked_width(scaler)
-    # The products of all pairs among the features, the constant and the targets are symmetric: half is enough.
-    products = np.zeros((width + 1 + len(targets),) * 2)
-    side = len(products)
+    return fit_ridges(rows.withColumn("subsets", F.array(F.lit(0))), [scaler], targets, penalty)[0]
+
+
+def fit_ridges(
+    rows: DataFrame, scalers: Sequence[Scaler], targets: Sequence[str], penalty: float
+) -> list[tuple[list[LinearModel], list[float]]]:
+    """``fit_ridge`` for each of the ``subsets`` of the rows, each with its own scaler, still in one pass."""
+    width = _checked_width(scalers[0])
+    side = width + 1 + len(targets)
 
     def pair_products(batches: Batches) -> Iterator[np.ndarray]:
+        """The products of all pairs among the features, the constant and the targets. Half of them is enough."""
         upper = np.triu_indices(side)
         for batch in batches:
+            values = to_matrix(batch["features"], width)
+            outcomes = np.column_stack([batch[name].to_numpy() for name in targets])
             with np.errstate(invalid="ignore"):
-                design = _design(to_matrix(batch["features"], width), scaler)
-                table = np.column_stack([design, *(batch[name].to_numpy() for name in targets)])
-                yield (table.T @ table)[upper]
-
-    first, second = np.triu_indices(side)
-    sums = sum_over_partitions(rows.select("features", *targets), len(first), pair_products)
-    products[first, second] = products[second, first] = sums
-    gram, moments = np.hsplit(products[: width + 1], [width + 1])
-    n_rows = gram[-1, -1]
-    if not n_rows:
-        raise DataCheckError("no training row has all of: " + ", ".join(targets))
-    if not np.isfinite(sums).all():
-        raise DataCheckError("a scaled feature or a target of a training row is not finite")
-    solutions = np.linalg.solve(gram + np.diag([penalty] * width + [0.0]), moments).T
-    models = [LinearModel(scaler, solution[:-1].tolist(), float(solution[-1])) for solution in solutions]
-    return models, (moments[-1] / n_rows).tolist()
+                tables = (
+                    np.hstack([_design(values[members], scaler), outcomes[members]])
+                    for scaler, members in zip(scalers, rows_by_subset(batch["subsets"], len(scalers)), strict=True)
+                )
+                yield np.concatenate([(table.T @ table)[upper] for table in tables])
+
+    def solve(scaler: Scaler, sums: np.ndarray) -> tuple[list[LinearModel], list[float]]:
+        products, (first, second) = np.zeros((side, side)), np.triu_indices(side)
+        products[first, second] = products[second, first] = sums
+        gram, moments = np.hsplit(products[: width + 1], [width + 1])
+        n_rows = gram[-1, -1]
+        if not n_rows:
+            raise DataCheckError("no training row has all of: " + ", ".join(targets))
+        if not np.isfinite(sums).all():
+            raise DataCheckError("a scaled feature or a target of a training row is not finite")
+        solutions = np.linalg.solve(gram + np.diag([penalty] * width + [0.0]), moments).T
+        models = [LinearModel(scaler, solution[:-1].tolist(), float(solution[-1])) for solution in solutions]
+        return models, (moments[-1] / n_rows).tolist()
+
+    size = len(scalers) * side * (side + 1) // 2
+    totals = sum_over_partitions(rows.select("features", "subsets", *targets), size, pair_products)
+    return list(map(solve, scalers, np.split(totals, len(scalers))))
 
 
 def fit_logistic(rows: DataFrame, problems: Sequence[LogisticProblem], tolerance: float = 1e-6) -> list[LinearModel]:
@@ -112,12 +128,13 @@ def fit_logistic(rows: DataFrame, problems: Sequence[LogisticProblem], tolerance
     width = _checked_width(problems[0].scaler)
     penalties = np.array([[problem.penalty] * width + [problem.intercept_penalty] for problem in problems])
     rows = rows.select("features", "label", "subsets")
+    derivatives = _narrow_loss_derivatives if len(problems) == 1 and width <= NARROW_MODEL else _loss_derivatives
 
     accepted, steps = np.zeros_like(penalties), np.zeros_like(penalties)
     best = np.full(len(problems), np.inf)
     for _ in range(MAX_PASSES):
         trial = accepted + steps
-        losses, gradients, hessians = _loss_derivatives(rows, problems, trial)
+        losses, gradients, hessians = derivatives(rows, problems, trial)
         objectives = losses + (penalties * trial**2).sum(axis=1) / 2
         for index, objective in enumerate(objectives):
             if objective > best[index] * (1 + 1e-12):
@@ -143,11 +160,10 @@ def _loss_derivatives(
     def derivatives(batches: Batches) -> Iterator[np.ndarray]:
         for batch in batches:
             values, labels = to_matrix(batch["features"], size - 1), batch["label"].to_numpy()
-            subsets = batch["subsets"].flatten().to_numpy()
-            owners = pc.list_parent_indices(batch["subsets"]).to_numpy()
+            subsets = rows_by_subset(batch["subsets"], max(problem.subset for problem in problems) + 1)
             parts = []
             for problem, trial in zip(problems, coefficients, strict=True):
-                members = owners[subsets == problem.subset]
+                members = subsets[problem.subset]
                 design, y = _design(values[members], problem.scaler), labels[members]
                 z = design @ trial
                 p = np.exp(-np.logaddexp(0, -z))
@@ -157,3 +173,22 @@ def _loss_derivatives(
 
     sums = sum_over_partitions(rows, n_problems * (1 + size + size**2), derivatives).reshape(n_problems, -1)
     return sums[:, 0], sums[:, 1 : size + 1], sums[:, size + 1 :].reshape(n_problems, size, size)
+
+
+def _narrow_loss_derivatives(
+    rows: DataFrame, problems: Sequence[LogisticProblem], coefficients: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The same sums for one problem, in the JVM. Numbers are passed as arrays, so every pass reuses its code."""
+    (problem,), size = problems, coefficients.shape[1]
+    numbers = {"w": coefficients[0], "mean": problem.scaler.mean, "scale": problem.scaler.scale}
+    design = [*(f"coalesce(nanvl((features[{i}] - mean[{i}]) / scale[{i}], 0D), 0D)" for i in range(size - 1)), "1D"]
+    scored = (
+        rows.where(F.array_contains("subsets", problem.subset))
+        .withColumns({name: double_array(values) for name, values in numbers.items()})
+        .withColumn("z", F.expr(" + ".join(f"{x} * w[{i}]" for i, x in enumerate(design))))
+        .withColumn("p", sigmoid("z"))
+    )
+    terms = [*(f"{x} * (p - label)" for x in design), *(f"{x} * {y} * p * (1 - p)" for x in design for y in design)]
+    sums = np.array(scored.agg(F.sum(logit_loss("z", "label")), *(F.expr(f"sum({t})") for t in terms)).collect(), float)
+    sums = np.nan_to_num(sums)
+    return sums[:, 0], sums[:, 1 : size + 1], sums[:, size + 1 :].reshape(1, size, size)

@@ -1,9 +1,10 @@
 """Choosing a model's features, and filling and standardising them with training values."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +12,8 @@ from matchcast.config import SIDES
 from matchcast.features.games import LINES, VENUE_COLUMNS
 from matchcast.features.matchups import MATCHUPS, UPSET_COLUMNS
 from matchcast.features.vocabulary import INDEX_COLUMNS
+from matchcast.functions.matrices import rows_by_subset, to_matrix
+from matchcast.operators.moments import merged_moments
 from matchcast.operators.packing import numeric_array, numeric_names
 
 # A feature whose deviation is below this is constant, and is only centred.
@@ -21,6 +24,7 @@ GAME_FEATURES = (
     *MATCHUPS,
     *UPSET_COLUMNS,
 )
+VENUE_PREFIXES = tuple(f"{name}_" for name in VENUE_COLUMNS)
 NEVER_FEATURES = frozenset((*INDEX_COLUMNS, *LINES, "home_score", "away_score"))
 
 
@@ -39,8 +43,7 @@ class Scaler:
 def feature_blocks(rows: DataFrame) -> dict[str, list[str]]:
     """The game, home and away features of game rows. Ids, scores, labels and betting lines are never features."""
     numeric = numeric_names(rows)
-    venues = tuple(f"{name}_" for name in VENUE_COLUMNS)
-    blocks = {"game": [name for name in numeric if name in GAME_FEATURES or name.startswith(venues)]}
+    blocks = {"game": [name for name in numeric if name in GAME_FEATURES or name.startswith(VENUE_PREFIXES)]}
     for side in SIDES:
         blocks[side] = [name for name in numeric if name.startswith(f"{side}_") and name not in NEVER_FEATURES]
     empty = [block for block, names in blocks.items() if not names]
@@ -50,26 +53,48 @@ def feature_blocks(rows: DataFrame) -> dict[str, list[str]]:
 
 
 def feature_array(rows: DataFrame, names: Sequence[str]) -> Column:
-    """The array ``features`` in a saved order. A feature that the table lacks is null, so it scales to 0."""
-    return numeric_array(rows, names).alias("features")
+    """The array ``features`` in a saved order.
+
+    A roof or surface that the table lacks is set for no game. Any other absent feature is null, so it scales to 0.
+    """
+    return numeric_array(rows, names, zero_if_absent=VENUE_PREFIXES).alias("features")
+
+
+def subsets_where(conditions: Sequence[str]) -> Column:
+    """The array of the numbers of those SQL conditions that a row meets."""
+    numbers = ", ".join(f"IF({condition}, {index}, -1)" for index, condition in enumerate(conditions))
+    return F.expr(f"array_remove(array({numbers}), -1)")
 
 
 def fit_scalers(rows: DataFrame, width: int, n_subsets: int) -> list[Scaler]:
     """One scaler per subset in a single pass, from the arrays ``features`` and ``subsets`` (those a row is in)."""
+
+    def batch_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            features = to_matrix(batch["features"], width)
+            for subset, members in enumerate(rows_by_subset(batch["subsets"], n_subsets)):
+                values = features[members]
+                known = np.count_nonzero(~np.isnan(values), axis=0)
+                with np.errstate(invalid="ignore"):
+                    mean = np.nansum(values, axis=0) / known
+                    scatter = np.nansum((values - mean) ** 2, axis=0)
+                moments = {"x_n": known, "x_mean": pa.array(mean, mask=known == 0), "x_scatter": scatter}
+                cells = subset * width + np.arange(width)
+                yield pa.record_batch({"cell": cells, "gaps": len(values) - known, **moments})
+
     found = (
-        rows.selectExpr("subsets", "posexplode_outer(features) AS (position, value)")
-        .selectExpr("explode(subsets) AS subset", "position", "value")
-        .groupBy("subset", "position")
-        .agg(*map(F.expr, ("count(*)", "count(value)", "avg(value)", "var_pop(value)")))
-        .collect()
+        rows.select("features", "subsets")
+        .mapInArrow(batch_moments, "cell long, gaps long, x_n long, x_mean double, x_scatter double")
+        .groupBy("cell")
+        .agg(F.sum("gaps"), *map(F.expr, merged_moments("x")))
     )
     scalers = [Scaler([0.0] * width, [1.0] * width, [0] * width) for _ in range(n_subsets)]
-    for subset, position, n_rows, n_known, mean, variance in found:
-        scaler = scalers[subset]
-        scaler.n_missing[position] = n_rows - n_known
+    for cell, n_missing, n_known, mean, scatter in found.collect():
+        scaler, position = scalers[cell // width], cell % width
+        scaler.n_missing[position] = n_missing
         if n_known:
             # Filled values sit on the mean, so they add rows but no scatter.
-            deviation = (variance * n_known / n_rows) ** 0.5
+            deviation = (scatter / (n_known + n_missing)) ** 0.5
             scaler.mean[position] = mean
             scaler.scale[position] = 1.0 if deviation < MIN_SCALE else deviation
     return scalers

@@ -1,163 +1,126 @@
-"""Bradley-Terry strengths of teams, quarterbacks and coaches, and home advantage, from who beat whom.
+"""Bradley-Terry weights of teams, quarterbacks and coaches, and home advantage, from who beat whom.
 
-The weights minimise summed log-loss plus half their summed squares; home advantage is free. There is a weight
-per identity, so their number grows with the data. Up to a checked number of line-ups the weights travel with
-the tasks and a quasi-Newton search needs some thirty passes without a shuffle. Beyond it they stay in a table,
-and an accelerated gradient method reaches the same minimum with joins.
+There is a weight per identity, so the weights grow with the data and stay in a table. A pass joins them to the games
+and sums the slope of the log-loss, and its curvature along the search direction, back onto the identities. Only a
+few totals per problem are collected, from which follow the next step and direction (conjugate gradients).
 """
 
-from collections import deque
-from collections.abc import Callable, Iterator
+import math
+from collections.abc import Sequence
 
-import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from matchcast.config import SIDES
-from matchcast.features.vocabulary import DOMAINS, TOKEN_COLUMNS, appearances
-from matchcast.models.sums import Batches, sum_over_partitions
-from matchcast.operators.sides import to_sides
-from matchcast.runtime import checkpointed, small_table
+from matchcast.features.vocabulary import TOKEN_COLUMNS, appearances
+from matchcast.functions.numeric import double_array
+from matchcast.runtime import small_table, written
 
 STRENGTH_SCHEMA = "domain string, token string, n_games bigint, weight double"
-HOME = ("home", "home")
-MAX_LINEUPS_IN_MEMORY = 200_000
-MAX_PASSES = 2_000
-
-_LINEUP = [identity.token for identity in DOMAINS.values()]
-_TYPICAL_CURVATURE = 0.2
-_REMEMBERED_STEPS = 40
-
-Vector = np.ndarray
-
-
-def fit_strengths(games: DataFrame, tolerance: float = 1e-6, max_lineups: int = MAX_LINEUPS_IN_MEMORY) -> DataFrame:
-    """``STRENGTH_SCHEMA`` rows for decided games with canonical teams; none unless both labels occur."""
-    games = checkpointed(games.select("game_id", "y_home", *TOKEN_COLUMNS))
+HOME = "home"
+MAX_PASSES = 1_000
+
+_IDENTITY = ["problem", "domain", "token"]
+_IS_HOME = f"domain = '{HOME}'"
+_TOTALS = (
+    f"max(abs(slope) / IF({_IS_HOME}, stiffness, penalty)) AS distance",
+    "sum(slope * direction) AS descent",
+    "sum(bend * direction) AS curvature",
+    "sum(bend * slope / stiffness) AS bend_by_slope",
+    "sum(bend * bend / stiffness) AS bend_by_bend",
+    "max(swing) AS swing",
+    f"first(struct(weight, direction, slope, bend, stiffness)) FILTER (WHERE {_IS_HOME}) AS home",
+)
+
+
+def fit_strengths(games: DataFrame, tolerance: float = 1e-8) -> DataFrame:
+    """``STRENGTH_SCHEMA`` rows for decided games with canonical teams; none unless both labels occur.
+
+    The weights minimise summed log-loss plus half their summed squares. Home advantage is free.
+    """
     n_games, n_home_wins = games.selectExpr("count(*)", "count_if(y_home = 1)").first()
     if not 0 < n_home_wins < n_games:
         return small_table(games.sparkSession, [], STRENGTH_SCHEMA)
-    lineups = to_sides(games, [], _LINEUP).groupBy(*_LINEUP).count().take(max_lineups + 1)
-    if len(lineups) > max_lineups:
-        return _fit_with_joins(games, tolerance)
-    return _fit_with_broadcast(games, lineups, n_games, tolerance)
-
-
-def _fit_with_broadcast(games: DataFrame, lineups: list[Row], n_games: int, tolerance: float) -> DataFrame:
-    """Home advantage is treated as one more line-up, with one member, that plays for every host."""
-    spark = games.sparkSession
-    members = [[pair for pair in zip(DOMAINS, row[:-1], strict=True) if pair[1] is not None] for row in lineups]
-    members.append([HOME])
-    played = np.array([row[-1] for row in lineups] + [n_games])
-    position = {pair: index for index, pair in enumerate(dict.fromkeys(pair for group in members for pair in group))}
-    lineup_of = np.repeat(np.arange(len(members)), [len(group) for group in members])
-    weight_of = np.array([position[pair] for group in members for pair in group])
-    penalty = np.array([float(pair != HOME) for pair in position])
-
-    def per_lineup(weights: Vector) -> Vector:
-        return np.bincount(lineup_of, weights[weight_of], len(members))
-
-    def per_weight(values: Vector) -> Vector:
-        return np.bincount(weight_of, values[lineup_of], len(position))
-
-    numbered = small_table(
-        spark, [(*row[:-1], index) for index, row in enumerate(lineups)], " string, ".join([*_LINEUP, "number int"])
-    )
-    for side in SIDES:
-        same_lineup = " AND ".join(f"{side}_{name} <=> {name}" for name in _LINEUP)
-        games = games.join(F.broadcast(numbered), F.expr(same_lineup)).drop(*_LINEUP).withColumnRenamed("number", side)
-    pairings = checkpointed(games.groupBy(*SIDES).agg(F.expr("count(*) AS n"), F.expr("sum(y_home) AS wins")))
-
-    def gradient(weights: Vector) -> Vector:
-        return per_weight(_excess_wins(pairings, per_lineup(weights))) + penalty * weights
-
-    # Members of a line-up nearly always appear together. Allowing for that halves the number of passes.
-    def curvature(direction: Vector) -> Vector:
-        return per_weight(_TYPICAL_CURVATURE * played * per_lineup(direction)) + penalty * direction
-
-    appeared = per_weight(played)
-    diagonal = _TYPICAL_CURVATURE * appeared + penalty
-    weights = _quasi_newton(gradient, lambda target: _solve(curvature, diagonal, target), len(position), tolerance)
-    rows = [(*pair, int(appeared[index]), weights[index]) for pair, index in position.items()]
-    return small_table(spark, rows, STRENGTH_SCHEMA)
-
-
-def _excess_wins(pairings: DataFrame, strength: Vector) -> Vector:
-    """One pass: each line-up's expected wins minus its actual wins. The last line-up is home advantage."""
-
-    def excess(batches: Batches) -> Iterator[Vector]:
-        for batch in batches:
-            home, away, n, wins = (column.to_numpy() for column in batch.columns)
-            surplus = n * np.exp(-np.logaddexp(0, strength[away] - strength[home] - strength[-1])) - wins
-            total = np.bincount(home, surplus, len(strength)) - np.bincount(away, surplus, len(strength))
-            total[-1] = surplus.sum()
-            yield total
-
-    return sum_over_partitions(pairings, len(strength), excess)
-
-
-def _solve(multiply: Callable[[Vector], Vector], diagonal: Vector, target: Vector) -> Vector:
-    """Conjugate gradients for a positive definite matrix that is given by its product and diagonal."""
-    solution, residual, direction = np.zeros_like(target), target.copy(), target / diagonal
-    error = initial_error = residual @ direction
-    while error > 1e-10 * initial_error:
-        product = multiply(direction)
-        length = error / (direction @ product)
-        solution, residual = solution + length * direction, residual - length * product
-        previous, error = error, residual @ (residual / diagonal)
-        direction = residual / diagonal + error / previous * direction
-    return solution
-
-
-def _quasi_newton(
-    gradient: Callable[[Vector], Vector], precondition: Callable[[Vector], Vector], size: int, tolerance: float
-) -> Vector:
-    """L-BFGS on gradients alone, which stay informative after the loss has stopped changing in floating point."""
-    weights, history = np.zeros(size), deque(maxlen=_REMEMBERED_STEPS)
-    slope = gradient(weights)
-    for _ in range(MAX_PASSES):
-        step, shares = -slope, []
-        for moved, change in reversed(history):
-            shares.append(moved @ step / (moved @ change))
-            step = step - shares[-1] * change
-        step = precondition(step)
-        for (moved, change), share in zip(history, reversed(shares), strict=True):
-            step = step + moved * (share - change @ step / (moved @ change))
-        if np.abs(step).max() < tolerance / 10:
-            return weights + step
-        while (new_slope := gradient(weights + step)) @ step > -0.9 * (slope @ step):
-            step = step / 2
-        history.append((step, new_slope - slope))
-        weights, slope = weights + step, new_slope
-    raise ArithmeticError(f"strengths did not converge in {MAX_PASSES} passes")
-
-
-def _fit_with_joins(games: DataFrame, tolerance: float) -> DataFrame:
-    """Nesterov's method with restarts. Each weight's step size comes from a bound on its curvature."""
-    hosts = games.selectExpr("game_id", "y_home", f"'{HOME[0]}' AS domain", f"'{HOME[1]}' AS token", "1 AS sign")
-    terms = appearances(games, ["game_id", "y_home"]).unionByName(hosts)
-    identity = ["domain", "token"]
-    penalty = f"IF(domain = '{HOME[0]}', 0, 1)"
-    curvature_bound = f"({penalty} + n_games * {len(TOKEN_COLUMNS) + 1} / 4)"
-
-    counts = terms.groupBy(*identity).agg(F.expr("count(*) AS n_games"))
-    state, streak = checkpointed(counts.selectExpr("*", "0D AS weight", "0D AS moved")), 0
+    rows = games.selectExpr("0 AS problem", "game_id", "y_home AS label", "0D AS form_logit", *TOKEN_COLUMNS)
+    return fit_identity_weights(rows, [1.0], tolerance, home_advantage=True).drop("problem")
+
+
+def fit_identity_weights(
+    games: DataFrame, penalties: Sequence[float], tolerance: float, home_advantage: bool = False
+) -> DataFrame:
+    """``problem, domain, token, n_games, weight``: several fits, numbered like ``penalties``, in the same passes.
+
+    ``games`` have ``problem``, ``game_id``, the 0/1 ``label``, both sides' identities, and a ``form_logit`` that the
+    weights add to. Each problem minimises summed log-loss plus half its penalty times the squared weights, until no
+    weight is further than about ``tolerance`` from the minimum.
+    """
+    terms = written(appearances(games, ["problem", "game_id", "label", "form_logit"]))
+    weighted, home = terms.selectExpr("*", "0D AS weight", "0D AS direction"), [(0.0, 0.0)] * len(penalties)
+    finished: set[int] = set()
     for _ in range(MAX_PASSES):
-        ahead = state.selectExpr(*identity, "n_games", "weight", f"weight + moved * {streak} / {streak + 3} AS ahead")
-        excess = (
-            terms.join(ahead.select(*identity, "ahead"), identity)
-            .selectExpr("*", "1 / (1 + exp(-sum(sign * ahead) OVER (PARTITION BY game_id))) AS p")
-            .groupBy(*identity)
-            .agg(F.expr("sum(sign * (p - y_home)) AS excess"))
+        state = written(_one_pass(weighted, penalties, home, home_advantage))
+        totals = state.groupBy("problem").agg(*map(F.expr, _TOTALS)).collect()
+        # A finished problem stands still, so its weights do not depend on which others share its passes.
+        moves = [(0.0, 0.0)] * len(penalties)
+        for row in (row for row in totals if row.problem not in finished):
+            moves[row.problem] = step, kept = _next_move(row)
+            if own := row.home:
+                downhill = -(own.slope + step * own.bend) / own.stiffness
+                home[row.problem] = own.weight + step * own.direction, kept * own.direction + downhill
+        moved = state.withColumn("move", _of_problem(moves)).selectExpr(
+            *_IDENTITY,
+            "n_games",
+            "weight + move[0] * direction AS weight",
+            "move[1] * direction - (slope + move[0] * bend) / stiffness AS direction",
         )
-        state = checkpointed(
-            ahead.join(excess, identity)
-            .selectExpr("*", f"excess + {penalty} * ahead AS slope", f"ahead - slope / {curvature_bound} AS stepped")
-            .selectExpr(*identity, "n_games", "stepped AS weight", "stepped - weight AS moved", "slope")
+        finished |= {row.problem for row in totals if row.distance < tolerance}
+        if len(finished) == len(totals):
+            return moved.drop("direction")
+        weighted = terms.join(moved.drop("n_games"), _IDENTITY)
+    raise ArithmeticError(f"the weights did not converge in {MAX_PASSES} passes")
+
+
+def _of_problem(values: Sequence) -> Column:
+    return double_array(values)[F.col("problem")]
+
+
+def _one_pass(weighted: DataFrame, penalties: Sequence[float], home: Sequence[tuple], fit_home: bool) -> DataFrame:
+    """Per identity: the loss's ``slope`` and ``stiffness`` in its weight, and how the slope ``bend``s along the
+    direction. Home advantage comes in as a number and rides back with each host, so it is never a join key."""
+    in_game = "OVER (PARTITION BY problem, game_id)"
+    own = "struct(domain, token, weight, direction)"
+    advantage = f"struct('{HOME}' AS domain, '{HOME}' AS token, home[0] AS weight, home[1] AS direction)"
+    owners = f"IF({fit_home} AND domain = 'team' AND sign = 1, array({own}, {advantage}), array({own}))"
+    sums = (
+        "count(*) AS n_games",
+        *(f"first({name}) AS {name}" for name in ("weight", "direction", "penalty")),
+        "sum(sign * (p - label)) + first(penalty * weight) AS slope",
+        "sum(sign * p * (1 - p) * swing) + first(penalty * direction) AS bend",
+        "sum(p * (1 - p)) + first(penalty) AS stiffness",
+        "max(abs(swing)) AS swing",
+    )
+    return (
+        weighted.withColumns({"home": _of_problem(home), "penalty": _of_problem(penalties)})
+        .selectExpr(
+            "*",
+            f"1 / (1 + exp(-form_logit - home[0] - sum(sign * weight) {in_game})) AS p",
+            f"home[1] + sum(sign * direction) {in_game} AS swing",
         )
-        distance = f"max(abs(slope) / IF(domain = '{HOME[0]}', n_games, 1))"
-        remaining, uphill = state.selectExpr(distance, "sum(slope * moved) > 0").first()
-        if remaining < tolerance:
-            return state.select(*identity, "n_games", "weight")
-        streak = 0 if uphill else streak + 1
-    raise ArithmeticError(f"strengths did not converge in {MAX_PASSES} passes")
+        .selectExpr("problem", "penalty", "sign", "label", "p", "swing", f"inline({owners})")
+        .withColumn("penalty", F.expr(f"IF({_IS_HOME}, 0D, penalty)"))
+        .groupBy(*_IDENTITY)
+        .agg(*map(F.expr, sums))
+    )
+
+
+def _next_move(totals: Row) -> tuple[float, float]:
+    """The step along the direction, and the share of the direction that the next one keeps.
+
+    The step is Newton's, shortened where it would move some game's logit by more than 1. Given how fast the logistic
+    curvature can grow, it then always lowers the loss, without a pass to try it out.
+    """
+    if not totals.curvature:
+        return 0.0, 0.0
+    step = -totals.descent / totals.curvature
+    if (reach := abs(step) * totals.swing) > 1:
+        step *= (1 + math.log(reach)) / reach
+    return step, (totals.bend_by_slope + step * totals.bend_by_bend) / totals.curvature

@@ -1,22 +1,24 @@
 """The home-win model: a paired comparison of both sides' form, plus a weight for each team, passer and coach.
 
 The form part is a logistic regression of fixed width. Identities grow with the data, so their weights are a
-table that is fitted by aggregation and applied by a join; it never has to fit on one machine.
+table that is fitted to what form leaves unexplained, and applied, by joins; it never has to fit on one machine.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import product
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchcast.config import WEEK
 from matchcast.features.pregame import EFFICIENCY_METRICS
 from matchcast.features.vocabulary import TOKEN_COLUMNS, appearances
-from matchcast.functions.numeric import finite_or_null, sigmoid
-from matchcast.models.linear import LinearModel, linear_scores
-from matchcast.models.selection import select_penalty
-from matchcast.operators.lookups import aggregate_as_lookup
+from matchcast.functions.numeric import finite_or_null, logit_loss
+from matchcast.models.linear import LinearModel, LogisticProblem, fit_logistic, linear_scores
+from matchcast.models.scaling import fit_scalers, subsets_where
+from matchcast.models.strengths import fit_identity_weights
 
 CONTEXT = ("rest_diff", "is_div", "is_prime", "temp", "wind", "precip", "snow", "altitude_flag")
 COMPARED = (
@@ -33,15 +35,22 @@ WIN_FEATURES = {
     **{f"{gate}_by_{name}_gap": f"{gate} * (home_{name} - away_{name})" for gate, name in GATES.items()},
 }
 
-CANDIDATE_PENALTIES = (1_000.0, 300.0, 100.0, 30.0, 10.0)
+FORM_PENALTIES = (1_000.0, 300.0, 100.0, 30.0, 10.0)
+IDENTITY_PENALTIES = (100.0, 30.0)
 # Keeps home advantage finite in a training set that has only one label.
 INTERCEPT_PENALTY = 0.25
-# A side's team, passer and coach all see the same surprises, so each one's weight is shrunk hard.
-IDENTITY_PENALTY = 100.0
+IDENTITY_TOLERANCE = 1e-3
 
 IS_TRAINABLE = "label IS NOT NULL AND is_finite"
 
 
+class Penalties(NamedTuple):
+    """How hard each part of the model is shrunk. Without an ``identity`` penalty there are no such weights."""
+
+    form: float = 100.0
+    identity: float | None = 100.0
+
+
 @dataclass(frozen=True)
 class WinModel:
     """``features`` maps names to SQL over pre-game rows; ``identities`` is ``domain, token, weight``."""
@@ -51,10 +60,18 @@ class WinModel:
     identities: DataFrame
 
     @classmethod
-    def fit(cls, train: DataFrame, valid: DataFrame, features: Mapping[str, str] = WIN_FEATURES) -> "WinModel":
-        """Fit on stored, trainable ``model_inputs``; ``valid`` only chooses the penalty."""
-        form, _ = select_penalty(train, valid, len(features), CANDIDATE_PENALTIES, INTERCEPT_PENALTY)
-        return cls(features, form, fit_identity_weights(train.withColumn("form_logit", linear_scores([form])[0])))
+    def fit(
+        cls, games: DataFrame, trains: str, validates: str, features: Mapping[str, str] = WIN_FEATURES
+    ) -> tuple["WinModel", list[dict]]:
+        """The best model for stored, trainable ``model_inputs``, and the validation loss of each candidate."""
+        selection = select_penalties(games, [trains], [validates], len(features))
+        (chosen,), (losses,) = selection.chosen, selection.losses
+        # A model without weights still lists its identities, in order to tell who is unknown.
+        problem, weight = (IDENTITY_PENALTIES.index(chosen.identity), "weight") if chosen.identity else (0, "0D")
+        weights = selection.weights.where(f"problem = {problem}")
+        identities = weights.selectExpr("domain", "token", f"{weight} AS weight")
+        tried = [{**pair._asdict(), "loss": loss, "chosen": pair == chosen} for pair, loss in losses.items()]
+        return cls(features, selection.forms[0], identities), tried
 
     def score(self, inputs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """Per game of ``model_inputs``: the columns ``keep``, a finite ``logit`` and ``has_unknown_personnel``."""
@@ -63,12 +80,83 @@ class WinModel:
         return add_identity_weights(finite, self.identities, keep)
 
 
-def model_inputs(pregame_rows: DataFrame, features: Mapping[str, str] | Column = WIN_FEATURES) -> DataFrame:
+class Selection(NamedTuple):
+    """Per training set: the best penalties, the loss of all that were tried, and the best form model.
+
+    ``weights`` has a problem for each training set and each of the ``IDENTITY_PENALTIES``, in that order.
+    """
+
+    chosen: list[Penalties]
+    losses: list[dict[Penalties, float]]
+    forms: list[LinearModel]
+    weights: DataFrame
+
+
+def select_penalties(games: DataFrame, trains: Sequence[str], validates: Sequence[str], width: int) -> Selection:
+    """For each pair of SQL conditions on stored, trainable ``model_inputs``, the model with the least validation loss.
+
+    The candidates are every form model alone, and the best of those with identity weights at each penalty. Without
+    validation games the default ``Penalties`` stand. All training sets share the same passes.
+    """
+    numbers = range(len(trains))
+    losses: list[dict[Penalties, float]] = [{} for _ in numbers]
+
+    def record(candidates: Sequence[tuple[int, Penalties]], scored: DataFrame) -> list[Penalties]:
+        for problem, loss in sorted(scored.groupBy("problem").agg(F.avg(logit_loss("logit", "label"))).collect()):
+            number, penalties = candidates[problem]
+            losses[number][penalties] = loss
+        return [min(tried, key=tried.get, default=Penalties()) for tried in losses]
+
+    alone = [(number, Penalties(form, None)) for number, form in product(numbers, FORM_PENALTIES)]
+    ladder = _fit_forms(games, trains, alone, width)
+    valid = _with_form_logits(games, ladder, [validates[number] for number, _ in alone])
+    best = record(alone, valid.withColumnRenamed("form_logit", "logit"))
+    forms = [ladder[alone.index((number, Penalties(best[number].form, None)))] for number in numbers]
+
+    full = [(n, Penalties(best[n].form, identity)) for n, identity in product(numbers, IDENTITY_PENALTIES)]
+    train, valid = (
+        _with_form_logits(games, [forms[number] for number, _ in full], [conditions[number] for number, _ in full])
+        for conditions in (trains, validates)
+    )
+    weights = fit_identity_weights(train, [penalties.identity for _, penalties in full], IDENTITY_TOLERANCE)
+    return Selection(record(full, add_identity_weights(valid, weights, ["label"], ["problem"])), losses, forms, weights)
+
+
+def fit_and_score(
+    games: DataFrame, trains: Sequence[str], penalties: Sequence[Penalties], scores: Sequence[str], keep: Sequence[str]
+) -> DataFrame:
+    """Fit one model per condition in ``trains``, and give its ``logit`` for the games of its condition in ``scores``.
+
+    ``problem`` is the model's number.
+    """
+    forms = _fit_forms(games, trains, list(enumerate(penalties)), len(WIN_FEATURES))
+    weighted = [condition if chosen.identity else "false" for condition, chosen in zip(trains, penalties, strict=True)]
+    identity_penalties = [chosen.identity or 0.0 for chosen in penalties]
+    weights = fit_identity_weights(_with_form_logits(games, forms, weighted), identity_penalties, IDENTITY_TOLERANCE)
+    return add_identity_weights(_with_form_logits(games, forms, scores), weights, keep, ["problem"])
+
+
+def _fit_forms(
+    games: DataFrame, trains: Sequence[str], candidates: Sequence[tuple[int, Penalties]], width: int
+) -> list[LinearModel]:
+    rows = games.withColumn("subsets", subsets_where(trains))
+    scalers = fit_scalers(rows, width, len(trains))
+    problems = [LogisticProblem(scalers[n], penalties.form, n, INTERCEPT_PENALTY) for n, penalties in candidates]
+    return fit_logistic(rows, problems)
+
+
+def _with_form_logits(games: DataFrame, forms: Sequence[LinearModel], conditions: Sequence[str]) -> DataFrame:
+    """A game's row for each ``problem`` whose condition it meets, with that problem's ``form_logit``."""
+    problem = F.explode(subsets_where(conditions))
+    scored = games.withColumn("logits", linear_scores(forms)).withColumn("problem", problem)
+    return scored.withColumn("form_logit", F.expr("logits[problem]"))
+
+
+def model_inputs(pregame_rows: DataFrame, features: Mapping[str, str] = WIN_FEATURES) -> DataFrame:
     """Per game: identities, ``features``, whether they are all finite, and the ``label`` if there is a winner."""
-    if not isinstance(features, Column):
-        features = F.expr("array(" + ", ".join(f"double({sql})" for sql in features.values()) + ")")
-    label = F.expr("IF(home_score = away_score, NULL, int(home_score > away_score)) AS label")
-    return pregame_rows.select("game_id", *WEEK, *TOKEN_COLUMNS, label, features.alias("features")).selectExpr(
+    values = "array(" + ", ".join(f"double({sql})" for sql in features.values()) + ") AS features"
+    label = "IF(home_score = away_score, NULL, int(home_score > away_score)) AS label"
+    return pregame_rows.selectExpr("game_id", *WEEK, *TOKEN_COLUMNS, label, values).selectExpr(
         "*", "greatest(array_max(features), -array_min(features), 0D) < double('inf') AS is_finite"
     )
 
@@ -83,13 +171,6 @@ def trainable_counts(inputs: DataFrame) -> DataFrame:
     )
 
 
-def fit_identity_weights(train: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Per ``keys`` and identity: one penalised Newton step towards what ``form_logit`` leaves unexplained."""
-    surprises = train.withColumn("p", sigmoid("form_logit"))
-    step = f"sum(sign * (label - p)) / (sum(p * (1 - p)) + {IDENTITY_PENALTY}D) AS weight"
-    return aggregate_as_lookup(appearances(surprises, [*keys, "label", "p"]), [*keys, "domain", "token"], F.expr(step))
-
-
 def add_identity_weights(
     games: DataFrame, weights: DataFrame, keep: Sequence[str], keys: Sequence[str] = ()
 ) -> DataFrame:

@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchcast.functions.text import trimmed
-from matchcast.runtime import collect_bounded
+from matchcast.operators.ordering import with_position
+from matchcast.runtime import collect_bounded, written
 
 MISSING_LEVEL = "UNK"
-# Every level becomes a column, so a feed with more levels than this is broken rather than large.
-MAX_LEVELS = 2_000
+MAX_FLAG_COLUMNS = 2_000
 
 # Spark compares column names without case. This ending keeps a level that is spelt 'unk' apart from 'UNK'.
 _AS_WRITTEN = "_AS_WRITTEN"
@@ -25,10 +25,17 @@ def _features_of_row(columns: Sequence[str]) -> str:
     return "array(" + ", ".join(f"concat('{name}_', {name})" for name in columns) + ")"
 
 
-def find_features(df: DataFrame, columns: Sequence[str]) -> list[str]:
-    """``<column>_<level>`` for every level in these columns of levels, in code-point order."""
-    found = df.selectExpr(f"explode({_features_of_row(columns)}) AS feature").distinct()
-    return sorted(row.feature for row in collect_bounded(found, MAX_LEVELS, f"levels of {', '.join(columns)}"))
+def _features(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return df.selectExpr(f"explode({_features_of_row(columns)}) AS feature").distinct()
+
+
+def find_features(df: DataFrame, columns: Sequence[str], max_columns: int = MAX_FLAG_COLUMNS) -> list[str]:
+    """``<column>_<level>`` for every level in these columns of levels, in code-point order.
+
+    Each is to become a column, so more than ``max_columns`` are an error. ``flag_rows`` has no such bound.
+    """
+    found = collect_bounded(_features(df, columns), max_columns, f"levels of {', '.join(columns)}")
+    return sorted(row.feature for row in found)
 
 
 def with_flag_columns(df: DataFrame, columns: Sequence[str], features: Sequence[str]) -> DataFrame:
@@ -37,12 +44,15 @@ def with_flag_columns(df: DataFrame, columns: Sequence[str], features: Sequence[
     return df.select("*", *(F.array_contains(present, name).cast("int").alias(column_name(name)) for name in features))
 
 
-def flag_rows(df: DataFrame, key: str, columns: Sequence[str], features: Sequence[str]) -> DataFrame:
-    """The same flags in long form: ``key, feature, feature_no, flag``."""
-    names = F.lit(list(features)).cast("array<string>")
+def flag_rows(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """The flags of all levels found, in long form: ``key, feature, feature_no, flag``."""
+    numbered = with_position(_features(df, columns), [], "feature", "position")
+    features = written(numbered.selectExpr("feature", "int(position - 1) AS feature_no"))
+    numbers = f"explode(sequence(0, {max(features.count() - 1, 0)})) AS feature_no"
     return (
         df.selectExpr(key, f"{_features_of_row(columns)} AS present")
-        .select("*", F.posexplode(names).alias("feature_no", "feature"))
+        .selectExpr("*", numbers)
+        .join(features, "feature_no")
         .selectExpr(key, "feature", "feature_no", "int(array_contains(present, feature)) AS flag")
     )
 

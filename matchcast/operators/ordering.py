@@ -18,7 +18,7 @@ MAX_BROADCAST_BLOCKS = 100_000
 
 def _block_offsets(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per group and ``block``: its ``size``, the rows ``before`` it, and the group's rows ``n``."""
-    group = f"PARTITION BY {', '.join(keys)} ORDER BY block ROWS BETWEEN UNBOUNDED PRECEDING"
+    group = f"PARTITION BY {', '.join(keys) or 'block IS NULL'} ORDER BY block ROWS BETWEEN UNBOUNDED PRECEDING"
     return (
         df.groupBy(*keys, "block")
         .agg(F.count("*").alias("size"))
@@ -37,7 +37,7 @@ def in_range_blocks(df: DataFrame, order: Sequence[str]) -> DataFrame:
 
 
 def with_position(df: DataFrame, keys: Sequence[str], order: str, name: str) -> DataFrame:
-    """Number each group's rows from 1 by the column ``order``. Keys must not be null."""
+    """Number each group's rows from 1 by the column ``order``. Keys, if any, must not be null."""
     blocks = in_range_blocks(df, [*keys, order])
     in_block = F.row_number().over(Window.partitionBy(*keys, "block").orderBy(order))
     return (

@@ -58,9 +58,12 @@ def numeric_names(df: DataFrame) -> list[str]:
     return [*(field.name for field in df.schema if isinstance(field.dataType, NumericType)), *_elements(df)]
 
 
-def numeric_array(df: DataFrame, names: Sequence[str]) -> Column:
-    """The named columns, packed or not, as one array of doubles. One that the table lacks is null."""
-    values = column_sql(df)
+def numeric_array(df: DataFrame, names: Sequence[str], zero_if_absent: tuple[str, ...] = ()) -> Column:
+    """The named columns, packed or not, as one array of doubles.
+
+    One that the table lacks is null, or 0 if its name has one of the prefixes ``zero_if_absent``.
+    """
+    values = {name: "0" for name in names if name.startswith(zero_if_absent)} | column_sql(df)
     starts = {next(iter(types)): (column, list(types)) for column, types in _contents(df).items()}
     # A packed column whose members are all wanted in their own order is taken whole.
     parts, loose, position = [], [], 0

@@ -18,7 +18,7 @@ from matchcast.operators.ordering import column_percentile
 from matchcast.operators.packing import unpacked
 from matchcast.runtime import checkpointed, concurrently
 from matchcast.sources.feeds import Feeds, report_missing_seasons
-from matchcast.sources.tables import read_first_existing, read_table, write_table
+from matchcast.sources.tables import read_first_existing, read_table, write_by_week, write_table
 
 GAME_TABLE_INPUTS = (
     "home_score", "away_score", "home_qb_id", "away_qb_id", "home_coach", "away_coach",
@@ -64,9 +64,17 @@ def write_vocabularies(labelled: DataFrame, path: str) -> DataFrame:
 
 
 def write_games_core(
-    feeds: Feeds, path: str, vocabulary_path: str, season_type: str | None = REGULAR_SEASON, tie_mode: str = "drop"
+    feeds: Feeds,
+    path: str,
+    vocabulary_path: str,
+    season_type: str | None = REGULAR_SEASON,
+    tie_mode: str = "drop",
+    max_venue_columns: int = one_hot.MAX_FLAG_COLUMNS,
 ) -> DataFrame:
-    """The labelled game table with encoded identities, filled weather and a 0/1 column per roof and surface."""
+    """The labelled game table with encoded identities, filled weather and a 0/1 column per roof and surface.
+
+    No level is ever dropped: more of them than ``max_venue_columns`` are an error.
+    """
     labelled = checkpointed(labelled_games(feeds, season_type, tie_mode))
 
     def check() -> None:
@@ -78,7 +86,7 @@ def write_games_core(
         check,
         lambda: vocabulary.build_vocabularies(labelled),
         lambda: column_percentile(labelled, games.MEDIAN_FILLED, 0.5),
-        lambda: one_hot.find_features(labelled, games.VENUE_COLUMNS),
+        lambda: one_hot.find_features(labelled, games.VENUE_COLUMNS, max_venue_columns),
     )
     vocabulary.save_vocabularies(vocabularies, vocabulary_path)
     saved = vocabulary.load_vocabularies(feeds.spark, vocabulary_path)
@@ -135,17 +143,22 @@ def write_game_rows(
     path: str,
     teams: DataFrame | None = None,
     strict: bool = False,
+    lines: DataFrame | None = None,
+    by_week: bool = True,
 ) -> DataFrame:
-    """Join six stored tables into the wide one. Of several paths for the game table, the first that exists counts."""
+    """Join six stored tables, and any betting ``lines``, into the wide one. Store it ``by_week`` to serve from it.
+
+    Of several paths for the game table, the first that exists counts.
+    """
 
     def scored_games() -> DataFrame:
         table = read_first_existing(spark, [games_core] if isinstance(games_core, str) else games_core)
         require_any(table, "home_score IS NOT NULL OR away_score IS NOT NULL", "no game in the game table has a score")
-        return table
+        return table if lines is None else games.with_lines(table, lines)
 
     team_tables = (team_features, injury_counts, rest_travel, qb_form, qb_flags)
     tables = concurrently(spark, scored_games, *(partial(read_table, spark, table) for table in team_tables))
-    return write_table(build_game_rows(*tables, teams=teams, strict=strict), path)
+    return (write_by_week if by_week else write_table)(build_game_rows(*tables, teams=teams, strict=strict), path)
 
 
 def pregame_rows(feeds: Feeds, full: bool = False, stored: Mapping[str, DataFrame] | None = None) -> DataFrame:

@@ -1,8 +1,8 @@
 """Jobs that change a stored table in place.
 
 The tables are ``VersionedTable``s, so a stop midway leaves the old version readable, and every job gives the
-same table when it runs again. A plain Parquet folder becomes versioned with its first change; from then on,
-read it with ``read_table``.
+same table when it runs again. Read them with ``read_table``. A plain Parquet folder is refused, since other
+programs would go on reading its old files; ``store_games`` makes a versioned copy of one.
 """
 
 import datetime as dt
@@ -12,59 +12,74 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchcast.config import FIXTURE, TEAM_WEEK, WEEK
+from matchcast.config import TEAM_WEEK, WEEK
 from matchcast.evaluation.audits import label_counts
 from matchcast.features.compact import weekly_epa, with_epa_form
 from matchcast.features.games import LINES, with_outcomes
 from matchcast.features.plays import PLAY_KEY, distinct_plays
 from matchcast.features.teams import with_canonical
-from matchcast.market.lines import fill_lines, with_matched_event
+from matchcast.market.lines import SpreadSigns, fill_lines, with_matched_event
 from matchcast.operators.checks import require_unique
-from matchcast.operators.columns import struct_sql
+from matchcast.operators.columns import other_columns, quoted, struct_sql
 from matchcast.operators.ranking import latest_per_key
 from matchcast.runtime import report, written
+from matchcast.sources import files
 from matchcast.sources.feeds import Feeds
-from matchcast.sources.tables import is_complete, read_table
 from matchcast.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
 PULL_ORDER = ["pulled_at", "update_id"]
+FORM_PLAY_COLUMNS = [*PLAY_KEY, *WEEK, "posteam", "season_type", "epa"]
 _NOT_UPDATED = ("bigint(NULL) AS update_id", "timestamp(NULL) AS pulled_at")
 
 
+def store_games(games: DataFrame, path: str) -> None:
+    """Start a game table that can be changed in place. ``path`` must not hold plain files."""
+    spark = games.sparkSession
+    if any(not name.startswith(("_", ".")) for name in files.list_names(spark, path)):
+        raise FileExistsError(f"{path} holds plain files, which other readers would keep seeing; choose a new path")
+    VersionedTable(spark, path).overwrite(games)
+
+
+def _game_table(spark: SparkSession, path: str) -> VersionedTable:
+    table = VersionedTable(spark, path)
+    if not table.exists():
+        raise FileNotFoundError(f"no versioned table at {path}; make one with store_games")
+    return table
+
+
 def repair_labels(spark: SparkSession, path: str) -> DataFrame:
     """Rewrite a game table so that exactly the games with both scores have a label, margin and total."""
-    table = VersionedTable(spark, path)
-    table.overwrite(with_outcomes(read_table(spark, path)))
+    table = _game_table(spark, path)
+    table.overwrite(with_outcomes(table.read()))
     report(log, "labels by season", label_counts(table.read()))
     return table.read()
 
 
-def merge_market_lines(feeds: Feeds, path: str, today: dt.date) -> DataFrame:
+def merge_market_lines(feeds: Feeds, path: str, today: dt.date, signs: SpreadSigns = SpreadSigns()) -> DataFrame:
     """Give the games at ``path`` their lines: stored ones first, then the schedule's, then the odds service's.
 
-    Without a table at ``path``, it starts as the schedule's games. Without an odds feed, the schedule's lines
-    are all there is.
+    ``n_filled`` counts the lines that a game has gained from the odds service over all runs. ``event_id`` is the
+    event it last gained any from, else its first match. A run without an odds feed therefore takes nothing away.
     """
-    spark, schedules = feeds.spark, feeds["schedules"]
+    table = _game_table(feeds.spark, path)
+    before = table.read()
+    blanks = {"event_id": "string(NULL)", **dict.fromkeys(LINES, "double(NULL)"), "n_filled": "0"}
+    before = before.selectExpr("*", *(f"{sql} AS {name}" for name, sql in blanks.items() if name not in before.columns))
+
     snapshots = feeds.read_or_empty("odds_events")
-    offered = fill_lines(with_matched_event(schedules, snapshots, feeds["teams"], feeds["team_aliases"], today))
-    gained = ["event_id", *LINES, "n_filled"]
-    if is_complete(spark, path):
-        stored = read_table(spark, path)
-        before = stored.selectExpr("*", *(f"double(NULL) AS {line}" for line in LINES if line not in stored.columns))
-        values = {name: f"coalesce({name}, offer.{name})" if name in LINES else f"offer.{name}" for name in gained}
-        merged = (
-            before.join(offered.selectExpr("game_id", f"{struct_sql(gained)} AS offer"), "game_id", "left")
-            .withColumns({name: F.expr(sql) for name, sql in values.items()})
-            .drop("offer")
-        )
-    else:
-        before, merged = schedules, offered.select(*FIXTURE, *gained)
+    matched = with_matched_event(feeds["schedules"], snapshots, feeds["teams"], feeds["team_aliases"], today, signs)
+    offers = matched.selectExpr("game_id", "event", f"{struct_sql(LINES)} AS listed")
+    own_first = {line: F.coalesce(line, f"listed.{line}") for line in LINES}
+    listed = before.join(offers, "game_id", "left").withColumns(own_first)
+    filled = fill_lines(listed.withColumnsRenamed({"event_id": "earlier_event", "n_filled": "filled_earlier"}))
+    totals = {
+        "event_id": F.expr("IF(n_filled > 0, event_id, coalesce(earlier_event, event_id))"),
+        "n_filled": F.expr("filled_earlier + n_filled"),
+    }
+    table.overwrite(filled.withColumns(totals).selectExpr(*map(quoted, before.columns)))
 
-    table = VersionedTable(spark, path)
-    table.overwrite(merged)
     gaps = ("count_if(spread_line IS NULL) AS spreads", "count_if(total_line IS NULL) AS totals")
     counts = before.selectExpr("'before' AS merge", *gaps).union(table.read().selectExpr("'after'", *gaps))
     report(log, "missing lines", counts)
@@ -99,25 +114,31 @@ def merge_play_updates(updates: DataFrame, path: str) -> DataFrame:
 
 
 def _changes(table: VersionedTable, updates: DataFrame, keys: list[str]) -> DataFrame:
-    """The updates that are newer than what is stored, with the stored row's ``first_load`` and ``old_season``.
+    """The updates that are newer than what is stored, with the stored row's ``first_load`` and ``old`` whereabouts.
 
     Stored rows remember their pull, so late and replayed updates lose here however they are batched. Keys are
     looked up in all seasons, because a correction may move a row to another.
     """
-    stored = (
-        table.read()
-        .join(updates.select(*keys), keys, "left_semi")
-        .selectExpr(*keys, "first_load", "season AS old_season", f"{struct_sql(PULL_ORDER)} AS stored_pull")
+    rows = table.read()
+    whereabouts = [name for name in (*WEEK, "posteam") if name in rows.columns]
+    stored = rows.join(updates.select(*keys), keys, "left_semi").selectExpr(
+        *keys, "first_load", f"{struct_sql(whereabouts)} AS old", f"{struct_sql(PULL_ORDER)} AS stored_pull"
     )
     candidates = latest_per_key(updates, keys, PULL_ORDER).join(stored, keys, "left")
     return written(candidates.where(f"({struct_sql(PULL_ORDER)} <= stored_pull) IS NOT TRUE").drop("stored_pull"))
 
 
+def _changed_seasons(table: VersionedTable, changes: DataFrame) -> list[str]:
+    return table.partitions_of(changes.selectExpr("explode(array_compact(array(season, old.season))) AS season"))
+
+
+def _merged(table: VersionedTable, changes: DataFrame, keys: Sequence[str], seasons: Sequence[str]) -> DataFrame:
+    return table.read(seasons).join(changes.select(*keys), list(keys), "left_anti").unionByName(changes.drop("old"))
+
+
 def _apply(table: VersionedTable, changes: DataFrame, keys: Sequence[str]) -> None:
-    seasons = table.partitions_of(changes.selectExpr("explode(array_compact(array(season, old_season))) AS season"))
-    if seasons:
-        unchanged = table.read(seasons).join(changes.select(*keys), list(keys), "left_anti")
-        merged = unchanged.unionByName(changes.drop("old_season"))
+    if seasons := _changed_seasons(table, changes):
+        merged = _merged(table, changes, keys, seasons)
         table.replace_partitions(merged, seasons, check=lambda rows: require_unique(rows, keys, table.path))
 
 
@@ -126,32 +147,31 @@ def store_team_form(plays: DataFrame, aliases: DataFrame, path: str) -> None:
     VersionedTable(plays.sparkSession, path, partition_by="season").overwrite(with_epa_form(weekly_epa(plays, aliases)))
 
 
-def refresh_team_form(plays: DataFrame, updates: DataFrame, aliases: DataFrame, path: str) -> DataFrame:
-    """Bring the form table built from ``plays`` to what a rebuild with all ``updates`` so far would give.
+def refresh_team_form(updates: DataFrame, aliases: DataFrame, plays_path: str, path: str) -> DataFrame:
+    """Merge one batch of corrections into the ``store_plays`` table, and into the form table that was built from it.
 
-    Only the team-weeks that a corrected play leaves or joins are totalled again. Form is then rolled again for
-    those teams from stored weekly values, and seasons before the first correction keep their files.
+    Only the team-weeks that a changed play leaves or joins are totalled again. Form is then rolled again for those
+    teams from stored weekly values, and seasons before the first change keep their files. The plays are committed
+    last, so after a stop the batch still counts as new and is applied again.
     """
-    table = VersionedTable(plays.sparkSession, path)
-    columns = [*PLAY_KEY, *WEEK, "posteam", "season_type", "epa"]
-    corrected_keys = updates.select(*PLAY_KEY)
-
-    def with_team(rows: DataFrame) -> DataFrame:
-        return with_canonical(rows.selectExpr(*columns, "posteam AS team"), aliases, "team")
-
-    touched = plays.join(corrected_keys, PLAY_KEY, "left_semi").select(columns).union(updates.select(columns))
-    affected = written(with_team(touched).select(*TEAM_WEEK).distinct())
-    seasons = [int(season) for season in table.partitions_of(affected)]
+    plays, table = VersionedTable(updates.sparkSession, plays_path), VersionedTable(updates.sparkSession, path)
+    changes = _changes(plays, updates.select(other_columns(plays.read(), ["first_load"])), PLAY_KEY)
+    seasons = _changed_seasons(plays, changes)
     if not seasons:
         return table.read()
 
-    standing = plays.where(F.col("season").isin(seasons)).join(corrected_keys, PLAY_KEY, "left_anti")
-    corrected = standing.select(columns).union(latest_per_key(updates, PLAY_KEY, PULL_ORDER).select(columns))
+    def with_team(rows: DataFrame) -> DataFrame:
+        return with_canonical(rows.selectExpr(*FORM_PLAY_COLUMNS, "posteam AS team"), aliases, "team")
+
+    left = changes.where("old IS NOT NULL").withColumns({name: F.col("old")[name] for name in (*WEEK, "posteam")})
+    affected = written(with_team(changes.union(left)).select(*TEAM_WEEK).distinct())
+    corrected = _merged(plays, changes, PLAY_KEY, seasons)
     fresh = weekly_epa(with_team(corrected).join(affected, TEAM_WEEK, "left_semi"), aliases)
 
-    teams = affected.select("team").distinct()
+    first, teams = min(map(int, seasons)), affected.select("team").distinct()
     other_weeks = table.read().join(teams, "team", "left_semi").join(affected, TEAM_WEEK, "left_anti")
-    rolled = with_epa_form(fresh.unionByName(other_weeks.select(fresh.columns))).where(f"season >= {min(seasons)}")
-    later = [season for season in table.folders if int(season) >= min(seasons)]
+    rolled = with_epa_form(fresh.unionByName(other_weeks.select(fresh.columns))).where(f"season >= {first}")
+    later = [season for season in table.folders if int(season) >= first]
     table.replace_partitions(rolled.unionByName(table.read(later).join(teams, "team", "left_anti")), later)
+    _apply(plays, changes, PLAY_KEY)
     return table.read()

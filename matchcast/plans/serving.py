@@ -21,6 +21,11 @@ from matchcast.sources.sheets import write_weekly_sheets
 log = logging.getLogger(__name__)
 
 
+def in_slate(season: int, week: int | None) -> str:
+    """SQL for the games of a week, or of the whole season if ``week`` is None."""
+    return f"season = {season}" + ("" if week is None else f" AND week = {week}")
+
+
 @dataclass(frozen=True)
 class Forecaster:
     """The saved models with the stored tables they score: ``game_rows`` for points, ``pregame_rows`` for winners."""
@@ -62,17 +67,17 @@ class Forecaster:
 
     def _scored(self, season: int, week: int | None) -> DataFrame:
         """The slate with its projected points and calibrated ``model_logit``."""
-        in_slate = f"season = {season}" + ("" if week is None else f" AND week = {week}")
+        slate = in_slate(season, week)
 
         def logits() -> DataFrame:
             model = self.bundle.win_model()
-            scored = checkpointed(model.score(model_inputs(self.pregame_rows.where(in_slate), model.features), WEEK))
+            scored = checkpointed(model.score(model_inputs(self.pregame_rows.where(slate), model.features), WEEK))
             unknown = scored.groupBy(*WEEK).agg(F.expr("count_if(has_unknown_personnel) AS n_games"))
             report(log, "games with an unknown quarterback or coach", unknown)
             return scored.selectExpr("game_id", f"logit / {self.bundle.temperature()!r}D AS model_logit")
 
         def points() -> DataFrame:
-            return checkpointed(self.bundle.score_models().project(self.game_rows.where(in_slate)))
+            return checkpointed(self.bundle.score_models().project(self.game_rows.where(slate)))
 
         projected, rated = concurrently(self.bundle.spark, points, logits)
         return projected.join(rated, "game_id")

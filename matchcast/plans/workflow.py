@@ -1,36 +1,38 @@
 """From the feeds to exported picks as one restartable job.
 
 Every stage stores a table under ``raw``, ``interim``, ``processed`` or ``models`` and reads the stored tables it
-needs. A receipt, written last, records the settings and the versions of the inputs. A restart reuses a stage
-whose receipt still holds, and redoes one that was half written or whose inputs have been rebuilt.
+needs. Each attempt writes a new numbered folder, and last a receipt with the settings and the versions of the feeds
+and stages it read. A run reuses a stage whose receipt still holds and redoes any other. Until then readers see the
+last finished folder, and no folder is ever deleted.
 """
 
 import datetime as dt
 import json
 import logging
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
-from dataclasses import dataclass, field, replace
+from dataclasses import asdict, dataclass, field, replace
 from functools import cached_property
 from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from matchcast.config import DEFAULT_SPLIT, FIXTURE, Split
+from matchcast.config import DEFAULT_SPLIT, FIXTURE, WEEK, Split
 from matchcast.evaluation.audits import scored_games_by_season
-from matchcast.features.games import LINES
+from matchcast.features.games import with_lines
 from matchcast.features.team_features import team_week_features
+from matchcast.market.lines import SpreadSigns, has_undated_week
 from matchcast.models.bundle import Bundle
-from matchcast.operators.checks import require_none
+from matchcast.operators.checks import DataCheckError, require_none
 from matchcast.operators.packing import unpacked
 from matchcast.plans import features, maintenance, training
 from matchcast.plans.serving import Forecaster
 from matchcast.sources import files
 from matchcast.sources.feeds import Feeds
-from matchcast.sources.tables import is_complete, read_table, union_by_name, write_table
-from matchcast.sources.versioned import VersionedTable
+from matchcast.sources.sheets import write_weekly_sheets
+from matchcast.sources.tables import is_complete, read_table, union_by_name, write_by_week, write_table
 
 log = logging.getLogger(__name__)
 
@@ -46,15 +48,19 @@ MANIFEST = (
 )
 
 _RECEIPT = "_RECEIPT.json"
+_SETTINGS = "raw/settings.json"
+_SWITCHES = ("packed", "point_in_time", "with_lines", "by_week")
 
 
 @dataclass(frozen=True)
 class Workflow:
-    """The stages under one ``base`` folder. Use a new one when the feeds have changed.
+    """The stages under one ``base`` folder.
 
     With ``packed``, the wide tables keep the play-based features in array columns, which is much faster to
     build and to train on; leave it off where people or other tools read those tables. With ``point_in_time``,
-    ``game_rows`` holds pre-game knowledge only, so that the score models forecast too.
+    ``game_rows`` holds pre-game knowledge only, so that the score models forecast too. ``with_lines`` puts the
+    four betting lines into ``game_rows``, and ``by_week`` stores the tables that picks are served from by season
+    and week. With ``keep_models``, the stages under ``models`` stay as they are, whatever has changed.
     """
 
     feeds: Feeds
@@ -63,6 +69,19 @@ class Workflow:
     today: dt.date = field(default_factory=dt.date.today)
     packed: bool = False
     point_in_time: bool = False
+    with_lines: bool = True
+    by_week: bool = True
+    signs: SpreadSigns = SpreadSigns()
+    keep_models: bool = False
+    _tables: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False, compare=False)
+
+    @classmethod
+    def load(cls, spark: SparkSession, base: str) -> "Workflow":
+        """The workflow as it last ran in a folder."""
+        saved = files.read_json(spark, f"{base}/{_SETTINGS}")
+        feeds = Feeds(spark, saved["folder"], paths=saved["paths"], **saved["reading"])
+        split = Split(**saved["split"] | {"train": tuple(saved["split"]["train"])})
+        return cls(feeds, base, split, signs=SpreadSigns(**saved["signs"]), **{name: saved[name] for name in _SWITCHES})
 
     @property
     def spark(self) -> SparkSession:
@@ -78,46 +97,60 @@ class Workflow:
 
     @cached_property
     def pinned(self) -> Feeds:
-        """The feeds with the schedule, which changes by the hour, as it was when this workflow began."""
-        return replace(self.feeds, paths={**self.feeds.paths, "schedules": self.path("schedules")}, inspect=True)
+        """The feeds with the schedule, which changes by the hour, as this workflow has stored it."""
+        return self.feeds.with_path("schedules", self.path("schedules"))
 
     def path(self, stage: str) -> str:
-        return f"{self.base}/{STAGES[stage].layer}/{stage}"
+        """The folder of the stage's last finished table."""
+        if not (receipt := self.receipt(stage)):
+            raise FileNotFoundError(f"stage {stage} has no finished output under {self._folder(stage)}; run it first")
+        return f"{self._folder(stage)}/{receipt['attempt']}"
 
     def read(self, stage: str) -> DataFrame:
-        if not is_complete(self.spark, self.path(stage)):
-            raise FileNotFoundError(f"stage {stage} has no finished output at {self.path(stage)}; run it first")
-        return read_table(self.spark, self.path(stage))
+        path = self.path(stage)
+        if path not in self._tables:
+            self._tables[path] = read_table(self.spark, path)
+        return self._tables[path]
 
-    def write(self, stage: str) -> None:
+    def write(self, stage: str, path: str) -> None:
         """Write one stage from the stored outputs of those it needs, whether or not it is up to date."""
-        STAGES[stage].write(self, self.path(stage))
+        self._tables[path] = STAGES[stage].write(self, path)
 
     def receipt(self, stage: str) -> dict | None:
         """The stage's version and what it was built from; None unless it has been finished."""
-        try:
-            return files.read_json(self.spark, f"{self.path(stage)}/{_RECEIPT}")
-        except (FileNotFoundError, json.JSONDecodeError):
-            return None
+        for attempt in reversed(files.list_names(self.spark, self._folder(stage))):
+            try:
+                return files.read_json(self.spark, f"{self._folder(stage)}/{attempt}/{_RECEIPT}")
+            except (FileNotFoundError, json.JSONDecodeError):
+                continue
+        return None
 
     def forecaster(self) -> Forecaster:
         return Forecaster(self.bundle, self.read("game_rows"), self.read("pregame_rows"))
 
     def run(self, *stages: str) -> "Workflow":
-        """Finish these stages and all they need. Stages that do not depend on each other run side by side."""
-        # A fresh copy lists the pinned schedule's files anew, in case this run rewrites them.
-        finish = replace(self)._finish
-        started: dict[str, Future] = {}
-        with ThreadPoolExecutor(max_workers=len(STAGES)) as pool:
+        """Finish these stages and all they need. Stages that do not depend on each other run side by side.
 
-            def start(stage: str) -> Future:
-                if stage not in started:
-                    inputs = [start(need) for need in STAGES[stage].needs]
-                    started[stage] = pool.submit(inheritable_thread_target(self.spark)(finish), stage, inputs)
-                return started[stage]
+        The feeds' files are listed once, so files that arrive meanwhile wait for the next run. If a listed file is
+        rewritten meanwhile the run fails, and the next one redoes what has read that feed.
+        """
+        current = replace(self, feeds=replace(self.feeds, inspect=True))
+        order = self._in_order(stages)
+        state = current.feeds.versions({feed for stage in order for feed in self._sources(stage).feeds})
+        location = {"folder": self.feeds.folder, "paths": dict(self.feeds.paths)}
+        files.write_json(self.spark, f"{self.base}/{_SETTINGS}", location | self._settings)
 
-            for future in [start(stage) for stage in stages]:
+        started: dict[str, Future] = {}
+        with ThreadPoolExecutor(max_workers=len(STAGES)) as pool:
+            for stage in order:
+                finish = inheritable_thread_target(self.spark)(current._finish)
+                inputs = [started[need] for need in self._sources(stage).needs]
+                started[stage] = pool.submit(finish, stage, inputs, state)
+            for future in started.values():
                 future.result()
+        if changed := [feed for feed, version in current.feeds.versions(state).items() if version != state[feed]]:
+            raise DataCheckError(f"feeds changed while they were being read: {', '.join(changed)}; run again")
+        self._tables.update(current._tables)
         return self
 
     def result(self, stage: str) -> DataFrame:
@@ -125,7 +158,7 @@ class Workflow:
 
     def run_all(self) -> DataFrame:
         """Run everything up to the picks, and list the main stages with the rows each has stored."""
-        self.run(*MANIFEST, "scored_games")
+        self.run(*MANIFEST, "scored_games", "first_picks")
         return union_by_name(
             [
                 self.read(stage).selectExpr(f"'{stage}' AS stage", f"{number} AS stage_no", "count(*) AS n_rows")
@@ -133,39 +166,78 @@ class Workflow:
             ]
         )
 
-    def _finish(self, stage: str, inputs: list[Future]) -> str:
+    @property
+    def _settings(self) -> dict:
+        reading = {name: getattr(self.feeds, name) for name in ("seasons", "dates_per_row", "multi_line_csv")}
+        settings = {"reading": reading, "split": asdict(self.split), "signs": asdict(self.signs)}
+        return json.loads(json.dumps(settings | {name: getattr(self, name) for name in _SWITCHES}, default=list))
+
+    def _folder(self, stage: str) -> str:
+        return f"{self.base}/{STAGES[stage].layer}/{stage}"
+
+    def _is_kept(self, stage: str) -> bool:
+        return self.keep_models and STAGES[stage].layer == "models"
+
+    def _sources(self, stage: str) -> "Stage":
+        """The stage with the stages and feeds that it reads under this workflow's settings."""
+        found = STAGES[stage]
+        if self._is_kept(stage):
+            return found._replace(needs=(), feeds=())
+        if stage == "game_rows" and self.with_lines:
+            return found._replace(needs=(*found.needs, "attach_market_lines"))
+        return found
+
+    def _in_order(self, stages: Iterable[str]) -> list[str]:
+        """These stages and all they need, each after what it needs."""
+        return list(dict.fromkeys(s for stage in stages for s in (*self._in_order(self._sources(stage).needs), stage)))
+
+    def _finish(self, stage: str, inputs: list[Future], state: dict[str, str]) -> str:
         """Wait for the inputs, write the stage unless it is up to date, and return its version."""
-        settings = repr((self.feeds.seasons and list(self.feeds.seasons), self.split, self.packed, self.point_in_time))
-        basis = {"settings": settings, "inputs": [future.result() for future in inputs]}
+        basis = {
+            "settings": self._settings,
+            "feeds": {feed: state[feed] for feed in self._sources(stage).feeds},
+            "inputs": [future.result() for future in inputs],
+        }
+        if stage == "attach_market_lines" and has_undated_week(self.pinned["schedules"]):
+            basis["today"] = str(self.today)
         receipt = self.receipt(stage)
-        if receipt and receipt["basis"] == basis and is_complete(self.spark, self.path(stage)):
-            log.info("stage %s is up to date", stage)
+        if self._is_kept(stage) and not receipt:
+            raise FileNotFoundError(f"stage {stage} has never been run under {self.base}, so there is no model to keep")
+        is_current = receipt and receipt["basis"] == basis and is_complete(self.spark, self.path(stage))
+        if is_current or self._is_kept(stage):
+            log.info("stage %s stays as it is", stage)
             return receipt["version"]
+
         log.info("running stage %s", stage)
-        self.write(stage)
-        version = uuid.uuid4().hex
-        files.write_json(self.spark, f"{self.path(stage)}/{_RECEIPT}", {"basis": basis, "version": version})
+        earlier = [int(name) for name in files.list_names(self.spark, self._folder(stage)) if name.isdigit()]
+        receipt = {"attempt": f"{max(earlier, default=0) + 1:06d}", "version": uuid.uuid4().hex, "basis": basis}
+        path = f"{self._folder(stage)}/{receipt['attempt']}"
+        self.write(stage, path)
+        files.write_json(self.spark, f"{path}/{_RECEIPT}", receipt)
         log.info("finished stage %s", stage)
-        return version
+        return receipt["version"]
 
 
-StageJob = Callable[[Workflow, str], None]
+StageJob = Callable[[Workflow, str], DataFrame]
 
 
 class Stage(NamedTuple):
-    """A stage's folder under the base, the stages it reads, and the job that writes it to a path."""
+    """A stage's folder under the base, the stages and feeds it reads, and the job that writes it and reads it back."""
 
     layer: str
     needs: Sequence[str]
+    feeds: Sequence[str]
     write: StageJob
 
 
 STAGES: dict[str, Stage] = {}
 
 
-def _stage(name: str, layer: str, needs: Sequence[str] = ()) -> Callable[[StageJob], StageJob]:
+def _stage(
+    name: str, layer: str, needs: Sequence[str] = (), feeds: Sequence[str] = ()
+) -> Callable[[StageJob], StageJob]:
     def register(write: StageJob) -> StageJob:
-        STAGES[name] = Stage(layer, needs, write)
+        STAGES[name] = Stage(layer, needs, feeds, write)
         return write
 
     return register
@@ -175,115 +247,134 @@ def _pregame(flow: Workflow, full: bool) -> DataFrame:
     return features.pregame_rows(flow.pinned, full, {name: flow.read(name) for name in features.PREGAME_INPUTS})
 
 
-def _write_wide(flow: Workflow, table: DataFrame, path: str) -> None:
-    write_table(table if flow.packed else unpacked(table), path)
+def _as_stored(flow: Workflow, wide: DataFrame) -> DataFrame:
+    return wide if flow.packed else unpacked(wide)
 
 
-@_stage("schedules", "raw")
-def _schedules(flow: Workflow, path: str) -> None:
-    write_table(flow.feeds.read("schedules", features.GAME_TABLE_INPUTS), path)
+def _write_served(flow: Workflow, games: DataFrame, path: str) -> DataFrame:
+    return (write_by_week if flow.by_week else write_table)(games, path)
 
 
-@_stage("weekly_measures", "interim")
-def _weekly_measures(flow: Workflow, path: str) -> None:
-    write_table(features.weekly_measures(flow.feeds), path)
+@_stage("schedules", "raw", feeds=["schedules"])
+def _schedules(flow: Workflow, path: str) -> DataFrame:
+    return write_table(flow.feeds.read("schedules", features.GAME_TABLE_INPUTS), path)
 
 
-@_stage("passer_weeks", "interim")
-def _passer_weeks(flow: Workflow, path: str) -> None:
-    write_table(features.passer_weeks(flow.feeds), path)
+@_stage("weekly_measures", "interim", feeds=["plays", "team_aliases"])
+def _weekly_measures(flow: Workflow, path: str) -> DataFrame:
+    return write_table(features.weekly_measures(flow.feeds), path)
 
 
-@_stage("win_rates", "interim", needs=["schedules"])
-def _win_rates(flow: Workflow, path: str) -> None:
-    write_table(features.win_rates(flow.pinned), path)
+@_stage("passer_weeks", "interim", feeds=["plays", "team_aliases"])
+def _passer_weeks(flow: Workflow, path: str) -> DataFrame:
+    return write_table(features.passer_weeks(flow.feeds), path)
 
 
-@_stage("games_core", "interim", needs=["schedules"])
-def _games_core(flow: Workflow, path: str) -> None:
-    features.write_games_core(flow.pinned, path, f"{flow.base}/interim/vocabularies")
+@_stage("win_rates", "interim", needs=["schedules"], feeds=["team_aliases"])
+def _win_rates(flow: Workflow, path: str) -> DataFrame:
+    return write_table(features.win_rates(flow.pinned), path)
+
+
+@_stage("games_core", "interim", needs=["schedules"], feeds=["plays", "team_aliases"])
+def _games_core(flow: Workflow, path: str) -> DataFrame:
+    return features.write_games_core(flow.pinned, path, f"{flow.base}/interim/vocabularies/{path.rpartition('/')[2]}")
 
 
 @_stage("team_week_features", "interim", needs=["weekly_measures", "win_rates"])
-def _team_week_features(flow: Workflow, path: str) -> None:
-    _write_wide(flow, team_week_features(flow.read("weekly_measures"), flow.read("win_rates")), path)
+def _team_week_features(flow: Workflow, path: str) -> DataFrame:
+    return write_table(_as_stored(flow, team_week_features(flow.read("weekly_measures"), flow.read("win_rates"))), path)
 
 
-@_stage("injury_counts", "interim")
-def _injury_counts(flow: Workflow, path: str) -> None:
-    features.write_injury_counts(flow.feeds, path)
+@_stage("injury_counts", "interim", feeds=["injuries", "team_aliases"])
+def _injury_counts(flow: Workflow, path: str) -> DataFrame:
+    return features.write_injury_counts(flow.feeds, path)
 
 
-@_stage("rest_travel", "interim", needs=["schedules"])
-def _rest_travel(flow: Workflow, path: str) -> None:
-    features.write_rest_travel(flow.pinned, path)
+@_stage("rest_travel", "interim", needs=["schedules"], feeds=["teams", "team_aliases"])
+def _rest_travel(flow: Workflow, path: str) -> DataFrame:
+    return features.write_rest_travel(flow.pinned, path)
 
 
 @_stage("qb_form", "interim", needs=["passer_weeks"])
-def _qb_form(flow: Workflow, path: str) -> None:
-    features.write_qb_form(flow.feeds, path, flow.read("passer_weeks"))
+def _qb_form(flow: Workflow, path: str) -> DataFrame:
+    return features.write_qb_form(flow.feeds, path, flow.read("passer_weeks"))
 
 
-@_stage("qb_flags", "interim", needs=["passer_weeks"])
-def _qb_flags(flow: Workflow, path: str) -> None:
-    features.write_qb_flags(flow.feeds, path, flow.read("passer_weeks"))
+@_stage("qb_flags", "interim", needs=["passer_weeks"], feeds=["injuries", "team_aliases"])
+def _qb_flags(flow: Workflow, path: str) -> DataFrame:
+    return features.write_qb_flags(flow.feeds, path, flow.read("passer_weeks"))
 
 
-@_stage("game_rows", "processed", needs=GAME_ROW_INPUTS)
-def _game_rows(flow: Workflow, path: str) -> None:
+@_stage("game_rows", "processed", needs=GAME_ROW_INPUTS, feeds=["teams"])
+def _game_rows(flow: Workflow, path: str) -> DataFrame:
+    lines = flow.read("attach_market_lines") if flow.with_lines else None
     if flow.point_in_time:
-        _write_wide(flow, _pregame(flow, full=True), path)
-    else:
-        features.write_game_rows(flow.spark, *map(flow.path, GAME_ROW_INPUTS), path, flow.feeds["teams"])
+        rows = _pregame(flow, full=True)
+        return _write_served(flow, _as_stored(flow, with_lines(rows, lines) if flow.with_lines else rows), path)
+    inputs = map(flow.path, GAME_ROW_INPUTS)
+    return features.write_game_rows(flow.spark, *inputs, path, flow.feeds["teams"], lines=lines, by_week=flow.by_week)
 
 
-@_stage("game_rows_strict", "processed", needs=GAME_ROW_INPUTS)
-def _game_rows_strict(flow: Workflow, path: str) -> None:
-    features.write_game_rows(flow.spark, *map(flow.path, GAME_ROW_INPUTS), path, flow.feeds["teams"], strict=True)
+@_stage("game_rows_strict", "processed", needs=GAME_ROW_INPUTS, feeds=["teams"])
+def _game_rows_strict(flow: Workflow, path: str) -> DataFrame:
+    inputs = map(flow.path, GAME_ROW_INPUTS)
+    return features.write_game_rows(flow.spark, *inputs, path, flow.feeds["teams"], strict=True, by_week=False)
 
 
 @_stage("scored_games", "processed", needs=["games_core", "game_rows"])
-def _scored_games(flow: Workflow, path: str) -> None:
+def _scored_games(flow: Workflow, path: str) -> DataFrame:
     """The joins must neither lose nor double a scored game."""
     core, wide = (scored_games_by_season(flow.read(name)).toDF("season", name) for name in ("games_core", "game_rows"))
     counts = write_table(core.join(wide, "season", "full"), path)
     require_none(counts, "games_core IS DISTINCT FROM game_rows", "games_core and game_rows differ in scored games")
+    return counts
 
 
-@_stage("pregame_rows", "processed", needs=features.PREGAME_INPUTS)
-def _pregame_rows(flow: Workflow, path: str) -> None:
-    write_table(_pregame(flow, full=False), path)
+@_stage("pregame_rows", "processed", features.PREGAME_INPUTS, feeds=["plays", "injuries", "teams", "team_aliases"])
+def _pregame_rows(flow: Workflow, path: str) -> DataFrame:
+    return _write_served(flow, _pregame(flow, full=False), path)
 
 
-@_stage("attach_market_lines", "processed", needs=["schedules"])
-def _market_lines(flow: Workflow, path: str) -> None:
-    VersionedTable(flow.spark, path).overwrite(flow.pinned["schedules"].select(*FIXTURE, *LINES))
-    maintenance.merge_market_lines(flow.pinned, path, flow.today)
+@_stage("attach_market_lines", "processed", needs=["schedules"], feeds=["odds_events", "teams", "team_aliases"])
+def _market_lines(flow: Workflow, path: str) -> DataFrame:
+    maintenance.store_games(flow.pinned["schedules"].select(*FIXTURE), path)
+    return maintenance.merge_market_lines(flow.pinned, path, flow.today, flow.signs)
 
 
 @_stage("fit_feature_scalers", "models", needs=["game_rows"])
-def _scalers(flow: Workflow, path: str) -> None:
-    write_table(training.fit_feature_scalers(flow.read("game_rows"), flow.bundle, flow.split), path)
+def _scalers(flow: Workflow, path: str) -> DataFrame:
+    return write_table(training.fit_feature_scalers(flow.read("game_rows"), flow.bundle, flow.split), path)
 
 
 @_stage("train_score_models", "models", needs=["game_rows", "fit_feature_scalers"])
-def _score_models(flow: Workflow, path: str) -> None:
-    write_table(training.train_score_models(flow.read("game_rows"), flow.bundle, flow.split), path)
+def _score_models(flow: Workflow, path: str) -> DataFrame:
+    return write_table(training.train_score_models(flow.read("game_rows"), flow.bundle, flow.split), path)
 
 
 @_stage("train_win_classifier", "models", needs=["pregame_rows"])
-def _win_model(flow: Workflow, path: str) -> None:
-    write_table(training.train_win_classifier(flow.read("pregame_rows"), flow.bundle, flow.split), path)
+def _win_model(flow: Workflow, path: str) -> DataFrame:
+    return write_table(training.train_win_classifier(flow.read("pregame_rows"), flow.bundle, flow.split), path)
 
 
 @_stage("fit_market_blend", "models", needs=["train_win_classifier", "attach_market_lines"])
-def _blend(flow: Workflow, path: str) -> None:
-    lines = flow.read("attach_market_lines").select("game_id", *LINES)
-    games = flow.pinned["schedules"].drop(*LINES).join(lines, "game_id")
+def _blend(flow: Workflow, path: str) -> DataFrame:
+    games = with_lines(flow.pinned["schedules"], flow.read("attach_market_lines"))
     logits = training.calibrated_logits(flow.read("train_win_classifier"))
-    write_table(training.fit_market_blend(games, logits, flow.bundle, flow.split).as_table(flow.spark), path)
+    return write_table(training.fit_market_blend(games, logits, flow.bundle, flow.split).as_table(flow.spark), path)
+
+
+@_stage("predict_week_pure", "processed", ["game_rows", "pregame_rows", "train_score_models", "train_win_classifier"])
+def _picks(flow: Workflow, path: str) -> DataFrame:
+    """A week that had picks but has since lost all its games gets an empty sheet in place of the old one."""
+    live = flow.split.live
+    picks = write_table(flow.forecaster().predict_pure(live, None, flow.pick_sheets, align_scores=True), path)
+    if flow.receipt("predict_week_pure"):
+        emptied = flow.read("predict_week_pure").where(f"season = {live}").select(WEEK).subtract(picks.select(WEEK))
+        write_weekly_sheets(picks.limit(0), flow.pick_sheets, picks.columns, picks.confidence, weeks=emptied)
+    return picks
 
 
-@_stage("predict_week_pure", "processed", needs=["train_score_models", "train_win_classifier"])
-def _picks(flow: Workflow, path: str) -> None:
-    write_table(flow.forecaster().predict_pure(flow.split.live, None, flow.pick_sheets, align_scores=True), path)
+@_stage("first_picks", "models", needs=["predict_week_pure"])
+def _first_picks(flow: Workflow, path: str) -> DataFrame:
+    """What the models said when they were trained, for later refreshes to be compared with."""
+    return write_table(flow.read("predict_week_pure").select("game_id", "p_home_model"), path)

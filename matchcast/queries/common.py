@@ -39,5 +39,9 @@ def new_bundle(spark: SparkSession) -> Bundle:
     return Bundle(spark, new_folder(spark, "models"))
 
 
-def new_workflow(spark: SparkSession, data_dir: str, packed: bool = False) -> Workflow:
-    return Workflow(Feeds(spark, data_dir), new_folder(spark, "workflow"), today=AS_OF, packed=packed)
+def new_workflow(
+    spark: SparkSession, data_dir: str, packed: bool = False, with_lines: bool = False, by_week: bool = False
+) -> Workflow:
+    """A workflow in a new folder that does only what a query needs."""
+    options = {"packed": packed, "with_lines": with_lines, "by_week": by_week}
+    return Workflow(Feeds(spark, data_dir), new_folder(spark, "workflow"), today=AS_OF, **options)

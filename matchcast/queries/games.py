@@ -44,7 +44,7 @@ def game_environment(spark: SparkSession, data_dir: str) -> DataFrame:
 def venue_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """One 0/1 flag per game and roof or surface level found in the data."""
     levels = games.with_venue_levels(games.modelled_games(Feeds.declared(spark, data_dir)["schedules"]))
-    return one_hot.flag_rows(levels, "game_id", games.VENUE_COLUMNS, one_hot.find_features(levels, games.VENUE_COLUMNS))
+    return one_hot.flag_rows(levels, "game_id", games.VENUE_COLUMNS)
 
 
 def id_vocabularies(spark: SparkSession, data_dir: str) -> DataFrame:

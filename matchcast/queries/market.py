@@ -38,8 +38,9 @@ def slate_odds_window(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attach_market_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every game's betting lines: the schedule's, with gaps filled from the matching odds event."""
-    stored = maintenance.merge_market_lines(Feeds(spark, data_dir), new_folder(spark, "games"), AS_OF)
-    return stored.select("game_id", "event_id", *LINES, "n_filled")
+    feeds, path = Feeds(spark, data_dir), new_folder(spark, "games")
+    maintenance.store_games(feeds["schedules"], path)
+    return maintenance.merge_market_lines(feeds, path, AS_OF).select("game_id", "event_id", *LINES, "n_filled")
 
 
 def market_probability(spark: SparkSession, data_dir: str) -> DataFrame:

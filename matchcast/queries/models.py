@@ -1,22 +1,28 @@
 """Training, backtesting and serving the library's own models."""
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from matchcast.config import DEFAULT_SPLIT
+from matchcast.config import DEFAULT_SPLIT, WEEK
 from matchcast.evaluation import backtest
 from matchcast.evaluation.metrics import skill_against_market
-from matchcast.features.games import decided_games
+from matchcast.features.games import LINES, decided_games
 from matchcast.functions.numeric import sigmoid
 from matchcast.functions.odds import market_probability
 from matchcast.market.blend import HAS_MONEYLINES, HOUSE_BLEND
 from matchcast.models.bundle import Bundle
 from matchcast.models.strengths import fit_strengths
 from matchcast.plans import features, serving, training
-from matchcast.queries.common import canonical_games, new_bundle, new_workflow
-from matchcast.queries.matchups import EPA_FORM, games_with_epa_form
+from matchcast.plans.pricing import price_slate
+from matchcast.plans.review import review_season
+from matchcast.queries.common import AS_OF, canonical_games, new_bundle, new_workflow
+from matchcast.queries.matchups import EPA_FORM, SUMMARY_FEATURES, games_with_epa_form
 from matchcast.runtime import new_folder
 from matchcast.sources.feeds import Feeds
 
+_MODELS = ("train_score_models", "train_win_classifier")
+
 
 def fit_feature_scalers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The game, home and away features with their fill values and scales from the training seasons."""
@@ -33,12 +39,6 @@ def train_win_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.train_win_classifier(features.pregame_rows(Feeds(spark, data_dir)), new_bundle(spark))
 
 
-def train_attention_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Calibrated home-win probabilities from an attention network over game, home and away tokens."""
-    rows = features.pregame_rows(Feeds(spark, data_dir), full=True)
-    return training.train_attention_classifier(rows, new_bundle(spark))
-
-
 def select_by_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ever weaker penalties for a win model on EPA form, until validation log-loss stops improving."""
     games = games_with_epa_form(Feeds.declared(spark, data_dir))
@@ -61,6 +61,11 @@ def weekly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest.weekly_backtest(features.pregame_rows(Feeds(spark, data_dir)), DEFAULT_SPLIT.test)
 
 
+def score_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every game's points as projected from pre-game knowledge by models of the seasons before it."""
+    return backtest.score_backtest(features.pregame_rows(Feeds(spark, data_dir), full=True), SUMMARY_FEATURES)
+
+
 def _own_logits(feeds: Feeds, bundle: Bundle) -> DataFrame:
     return training.calibrated_logits(training.train_win_classifier(features.pregame_rows(feeds), bundle))
 
@@ -84,18 +89,36 @@ def win_model_overlays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_week_pure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model-only picks for every week of the live season, from freshly trained and saved models."""
-    return new_workflow(spark, data_dir, packed=True).result("predict_week_pure")
+    return new_workflow(spark, data_dir, packed=True, by_week=True).result("predict_week_pure")
 
 
 def predict_week_blended(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live season's games blended with the market by the house blend; overlays are exported by week."""
-    flow = new_workflow(spark, data_dir, packed=True)
-    flow.run("train_score_models", "train_win_classifier", "attach_market_lines")
+    flow = new_workflow(spark, data_dir, packed=True, by_week=True).run(*_MODELS, "attach_market_lines")
     flow.bundle.save_blend(HOUSE_BLEND)
     sheets, lines = f"{flow.base}/processed/overlay_sheets", flow.read("attach_market_lines")
     return flow.forecaster().predict_blended(flow.split.live, None, sheets, lines, align_scores=True)
 
 
+def live_odds_pricing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live season's games, each priced from the raw odds replies that had come in when its week began."""
+    flow = new_workflow(spark, data_dir, packed=True, by_week=True).run(*_MODELS)
+    flow.bundle.save_blend(HOUSE_BLEND)
+    replies, sheets = flow.feeds.read_or_empty("odds_responses"), f"{flow.base}/processed/overlay_sheets"
+    now = dt.datetime.combine(AS_OF, dt.time(), dt.timezone.utc)
+    inputs = flow.forecaster(), flow.pinned, replies
+    return price_slate(*inputs, flow.split.live, None, now, sheets, before_each_week=True).select(
+        "game_id", *WEEK, "priced_at", "event_id", "quoted_at", *LINES, "n_filled",
+        "p_market_cal", "p_home_model", "p_meta", "p_final", "edge", "is_overlay",
+    )
+
+
+def season_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The test season under the saved models: reliability, projected points and ranked edges over the market."""
+    flow = new_workflow(spark, data_dir, packed=True).run(*_MODELS)
+    return review_season(flow.forecaster(), flow.pinned["schedules"], f"{flow.base}/processed/review", flow.split)
+
+
 def feeds_to_picks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every stage from the feeds to exported picks, and list the rows that each has stored."""
     return new_workflow(spark, data_dir).run_all()

@@ -11,13 +11,14 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_REPORT_ROWS = 10_000
+CORES_PER_WRITER = 8
 
 _settings_lock = threading.RLock()
 
@@ -68,6 +69,15 @@ def spread(df: DataFrame, key: str) -> DataFrame:
     return df.repartition(cores, key) if df.rdd.getNumPartitions() < cores else df
 
 
+def clustered(df: DataFrame, folders: Sequence[str], key: str, *also_by: Column) -> DataFrame:
+    """Gather the rows of each output folder in a few tasks, so that a partitioned write leaves few files.
+
+    The larger the cluster, the more tasks share a folder, by ``key``. Rows that differ in ``also_by`` are spread too.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores, *folders, F.pmod(F.xxhash64(key), F.lit(max(cores // CORES_PER_WRITER, 1))), *also_by)
+
+
 def collect_bounded(df: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect a result that is small by design, and fail rather than truncate it if it is not."""
     rows = df.take(limit + 1)

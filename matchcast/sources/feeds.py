@@ -2,20 +2,25 @@
 
 import logging
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchcast.config import MAX_WEEKS
 from matchcast.operators.columns import MissingColumnsError, first_present, quoted
-from matchcast.runtime import collect_bounded, small_table
+from matchcast.runtime import collect_bounded, concurrently, small_table
 from matchcast.sources import files
 from matchcast.sources.schemas import FEED_SCHEMAS, FeedSchema
 from matchcast.sources.tables import available_paths, read_table, union_by_name
 
 log = logging.getLogger(__name__)
 
+DATE_COLUMNS = ("game_date", "gameday", "start_time")
+UNAVAILABLE = "unavailable"
+
 
 @dataclass(frozen=True)
 class Feeds:
@@ -26,6 +31,9 @@ class Feeds:
 
     With ``inspect``, a feed's files are listed once, and their own columns are checked and converted. Without it
     they are taken to be ``<name>.parquet`` in the declared layout, which saves a job per feed.
+
+    A game's date normally comes from one column for the whole schedule. With ``dates_per_row``, each game takes
+    the first valid date among ``DATE_COLUMNS``. Turn ``multi_line_csv`` off to split large CSV files among tasks.
     """
 
     spark: SparkSession
@@ -33,6 +41,8 @@ class Feeds:
     seasons: Sequence[int] | None = None
     paths: Mapping[str, str | Sequence[str]] = field(default_factory=dict)
     inspect: bool = True
+    dates_per_row: bool = False
+    multi_line_csv: bool = True
     _opened: dict[str, list[DataFrame]] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     @classmethod
@@ -47,9 +57,36 @@ class Feeds:
         schema = FEED_SCHEMAS[name]
         if not self.inspect:
             return self._in_seasons(self.spark.read.schema(schema.ddl).parquet(f"{self.folder}/{name}.parquet"))
-        if name not in self._opened:
-            self._opened[name] = [read_table(self.spark, path, infer_csv_types=False) for path in self._locate(name)]
-        return self._in_seasons(union_by_name([conform(part, name, required) for part in self._opened[name]]))
+        parts = self._open(name)
+        if self.dates_per_row and "gameday" in schema.columns:
+            parts = map(with_first_valid_date, parts)
+        return self._in_seasons(union_by_name([conform(part, name, required) for part in parts]))
+
+    def versions(self, names: Iterable[str]) -> dict[str, str]:
+        """A fingerprint of the names, sizes and times of the files that this object reads for each feed.
+
+        Files that arrive later are not read, so all jobs that share the object see one state of the feeds.
+        """
+
+        def listing(name: str) -> DataFrame | None:
+            try:
+                paths = [path for part in self._open(name) for path in part.inputFiles()]
+            except FileNotFoundError:
+                return None
+            listed = self.spark.read.format("binaryFile").load(list(map(unquote, paths))) if paths else None
+            return listed and listed.select(F.lit(name).alias("feed"), F.xxhash64("path", "length", "modificationTime"))
+
+        found = dict.fromkeys(names, UNAVAILABLE)
+        if listings := list(filter(None, concurrently(self.spark, *(partial(listing, name) for name in found)))):
+            hashes = union_by_name(listings).toDF("feed", "hash")
+            found |= dict(hashes.groupBy("feed").agg(F.hex(F.bit_xor("hash"))).collect())
+        return found
+
+    def with_path(self, name: str, path: str) -> "Feeds":
+        """These feeds with one of them read from elsewhere. The others keep the files listed so far."""
+        moved = replace(self, paths={**self.paths, name: path}, inspect=True)
+        moved._opened.update({other: parts for other, parts in dict(self._opened).items() if other != name})
+        return moved
 
     def read_or_empty(self, name: str) -> DataFrame:
         """Read a feed that jobs can do without: if it is unavailable or has no keys, it is empty."""
@@ -67,6 +104,12 @@ class Feeds:
         streams = [reader.parquet(self._watchable(path)) for path in self._locate(name)]
         return self._in_seasons(union_by_name(streams))
 
+    def _open(self, name: str) -> list[DataFrame]:
+        if name not in self._opened:
+            options = {"infer_csv_types": False, "multi_line": self.multi_line_csv}
+            self._opened[name] = [read_table(self.spark, path, **options) for path in self._locate(name)]
+        return self._opened[name]
+
     def _locate(self, name: str) -> list[str]:
         given = self.paths.get(name)
         if given is None:
@@ -101,6 +144,21 @@ def conform(df: DataFrame, name: str, required: Iterable[str] = ()) -> DataFrame
     return df.selectExpr(*(f"{_converted(schema, column, found)} AS {quoted(column)}" for column in schema.columns))
 
 
+def with_first_valid_date(schedules: DataFrame) -> DataFrame:
+    """Set each row's ``gameday`` to the first of its ``DATE_COLUMNS`` that holds a date."""
+    types = dict(schedules.dtypes)
+    dates = [_date_text(name, types[name]) for name in DATE_COLUMNS if name in types]
+    return schedules.withColumn("gameday", F.expr(f"coalesce({', '.join([*dates, 'string(NULL)'])})"))
+
+
+def _date_text(column: str, data_type: str) -> str:
+    """SQL for a column's date as ``yyyy-MM-dd``; of an instant, its date in UTC."""
+    value = quoted(column)
+    if data_type == "timestamp":
+        value = f"convert_timezone('UTC', CAST({value} AS timestamp_ntz))"
+    return f"CAST(try_cast({value} AS date) AS string)"
+
+
 def _converted(schema: FeedSchema, column: str, found: Mapping[str, str]) -> str:
     """SQL for one declared column. A value that does not convert becomes null rather than stopping the job."""
     data_type = schema.columns[column]
@@ -108,10 +166,8 @@ def _converted(schema: FeedSchema, column: str, found: Mapping[str, str]) -> str
     if source is None:
         return f"CAST(NULL AS {data_type})"
     value = quoted(source)
-    if column == "gameday" and found[source] == "timestamp":
-        value = f"convert_timezone('UTC', CAST({value} AS timestamp_ntz))"
     if source == "start_time" or (column == "gameday" and found[source] != "string"):
-        return f"CAST(try_cast({value} AS date) AS string)"
+        return _date_text(source, found[source])
     if found[source] == data_type:
         return value
     if data_type == "double":

@@ -5,11 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchcast.config import MAX_WEEKS, WEEK
-from matchcast.runtime import collect_bounded
-
-# One file means one task. A week with more rows than this is written as several files, in order of their names.
-MAX_ROWS_PER_SHEET = 5_000_000
+from matchcast.config import WEEK
 
 
 def write_weekly_sheets(
@@ -18,28 +14,22 @@ def write_weekly_sheets(
     """Write stored rows as one CSV with a header per season and week, by ``rank_by`` descending, then by game.
 
     Each week in ``weeks`` (by default those of ``rows``) gets a sheet, header-only if it has no rows, and
-    replaces that week's earlier sheet. Other weeks' sheets stay.
+    replaces that week's earlier sheet. Other weeks' sheets stay. One file means that one task sorts and writes it.
     """
     slate = F.format_string("%d_wk%02d", *WEEK).alias("slate")
     cells = F.expr("array(" + ", ".join(f"string({name})" for name in columns) + ") AS cells")
     body = rows.select(slate, F.lit(False).alias("is_header"), rank_by.alias("rank"), "game_id", cells)
-    order = ["slate", F.desc("is_header"), F.desc("rank"), "game_id"]
-
-    def write(ordered: DataFrame, header: bool) -> None:
-        writer = ordered.selectExpr("slate", *(f"cells[{i}] AS {name}" for i, name in enumerate(columns))).write
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("slate").csv(
-            folder, header=header, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
-        )
-
-    too_long = body.groupBy("slate").count().where(f"count > {MAX_ROWS_PER_SHEET}")
-    long_weeks = [row.slate for row in collect_bounded(too_long, MAX_WEEKS, "weeks")]
-    is_long = F.col("slate").isin(long_weeks)
-    if long_weeks:
-        write(body.where(is_long).orderBy(*order), header=True)
 
     # The header travels as a row that sorts first, which lets the same write produce the empty sheets.
     headers = (rows if weeks is None else weeks).select(slate).distinct()
     headers = headers.withColumns({"is_header": F.lit(True), "cells": F.split(F.lit(",".join(columns)), ",")})
-    lines = body.unionByName(headers, allowMissingColumns=True).where(~is_long)
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    write(lines.repartition(cores, "slate").sortWithinPartitions(*order), header=False)
+    (
+        body.unionByName(headers, allowMissingColumns=True)
+        .repartition(rows.sparkSession.sparkContext.defaultParallelism, "slate")
+        .sortWithinPartitions("slate", F.desc("is_header"), F.desc("rank"), "game_id")
+        .selectExpr("slate", *(f"cells[{i}] AS {name}" for i, name in enumerate(columns)))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("slate")
+        .csv(folder, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    )

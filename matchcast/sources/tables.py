@@ -6,7 +6,9 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from matchcast.config import WEEK
 from matchcast.operators.packing import numeric_names
+from matchcast.runtime import clustered
 from matchcast.sources import files
 from matchcast.sources.versioned import VersionedTable
 
@@ -25,14 +27,17 @@ def is_csv(path: str) -> bool:
     return str(path).rstrip("/").lower().endswith(".csv")
 
 
-def read_table(spark: SparkSession, path: str, infer_csv_types: bool = True) -> DataFrame:
-    """Read CSV if the path ends in ``.csv``, else Parquet; of a versioned table, its current version."""
+def read_table(spark: SparkSession, path: str, infer_csv_types: bool = True, multi_line: bool = True) -> DataFrame:
+    """Read CSV if the path ends in ``.csv``, else Parquet; of a versioned table, its current version.
+
+    A CSV file can be split among tasks only without ``multi_line``, that is, if no field has a line break.
+    """
     if not files.exists(spark, path):
         raise FileNotFoundError(f"no table at {path}")
     if not files.is_file(spark, path) and (table := VersionedTable(spark, path)).exists():
         return table.read()
     if is_csv(path):
-        return spark.read.options(**_CSV_READING, inferSchema=infer_csv_types).csv(path)
+        return spark.read.options(**_CSV_READING).csv(path, inferSchema=infer_csv_types, multiLine=multi_line)
     return spark.read.parquet(path)
 
 
@@ -68,6 +73,11 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> D
     return reader.parquet(path)
 
 
+def write_by_week(games: DataFrame, path: str) -> DataFrame:
+    """``write_table`` with a folder per season and week, so that serving a week reads only that week."""
+    return write_table(clustered(games, WEEK, "game_id"), path, WEEK)
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether the write of this table ran to its end."""
     return files.exists(spark, f"{path}/_SUCCESS") or VersionedTable(spark, path).exists()

@@ -5,7 +5,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from matchcast.config import TEAM_WEEK
 from matchcast.features.injuries import injury_board, latest_reports, team_reports
-from matchcast.streaming.sink import Sink, refresh_summary
+from matchcast.runtime import cached
+from matchcast.streaming.sink import Sink, by_week, refresh_summary
 
 
 def keep_injury_board(injuries: DataFrame, aliases: DataFrame, sink: Sink) -> StreamingQuery:
@@ -16,11 +17,11 @@ def keep_injury_board(injuries: DataFrame, aliases: DataFrame, sink: Sink) -> St
     players, board = sink.table("players"), sink.table("board")
 
     def last_word(reports: DataFrame) -> DataFrame:
-        return sink.by_week(latest_reports(reports).drop("n_reports"))
+        return by_week(latest_reports(reports).drop("n_reports"), "gsis_id")
 
     def apply(batch: DataFrame) -> None:
-        reports = last_word(batch)
-        players.merge(reports, lambda stored: last_word(stored.unionByName(reports)))
-        refresh_summary(board, players, reports, TEAM_WEEK, lambda latest: sink.by_week(injury_board(latest)))
+        with cached(last_word(batch)) as reports:
+            players.merge(reports, lambda stored: last_word(stored.unionByName(reports)))
+            refresh_summary(board, players, reports, TEAM_WEEK, lambda latest: by_week(injury_board(latest), "team"))
 
     return sink.start(team_reports(injuries, aliases).drop("player_name"), apply)

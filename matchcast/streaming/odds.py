@@ -6,27 +6,32 @@ from pyspark.sql.streaming import StreamingQuery
 
 from matchcast.features.games import LINES
 from matchcast.features.teams import with_name_keys
-from matchcast.functions.dates import iso_date, utc_date
+from matchcast.functions.dates import MICROS_PER_DAY, iso_date, utc_date
 from matchcast.market.blend import Blend, with_served_blend
 from matchcast.market.lines import NAME_KEYS, PADDING_DAYS
 from matchcast.market.odds import SNAPSHOT_ORDER, current_lines, flatten_snapshots
 from matchcast.market.overlays import EXPORT_GUARDS, Guards
 from matchcast.models.picks import served_probability
-from matchcast.runtime import written
-from matchcast.streaming.sink import Sink, refresh_summary
+from matchcast.runtime import cached, written
+from matchcast.streaming.sink import PERIOD, Sink, by_period, refresh_summary, with_first_period
+
+WEEK_FETCHED = f"unix_micros(fetched_at) div {7 * MICROS_PER_DAY}"
 
 
 def keep_latest_odds(snapshots: DataFrame, sink: Sink) -> StreamingQuery:
     """Keep the table ``lines``: each event's lines from its latest snapshot alone, and its number of snapshots."""
-    arrivals, lines = sink.table("arrivals"), sink.table("lines")
+    arrivals, lines, directory = sink.table("arrivals"), sink.table("lines"), sink.table("events", None)
 
     def summarise(arrived: DataFrame) -> DataFrame:
-        return sink.by_key(current_lines(arrived.distinct()), "event_id")
+        return by_period(current_lines(arrived, [PERIOD]), "event_id")
 
     def apply(batch: DataFrame) -> None:
-        rows = sink.by_key(batch, "event_id")
-        arrivals.append(rows)
-        refresh_summary(lines, arrivals, rows, ["event_id"], summarise)
+        with (
+            cached(batch.distinct()) as once,
+            cached(with_first_period(once, directory, "event_id", WEEK_FETCHED)) as rows,
+        ):
+            arrivals.insert_missing(by_period(rows, "snapshot_id"), ["snapshot_id"])
+            refresh_summary(lines, arrivals, rows, ["event_id"], summarise)
 
     return sink.start(flatten_snapshots(snapshots).select("event_id", *SNAPSHOT_ORDER, *LINES), apply)
 

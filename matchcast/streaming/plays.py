@@ -1,6 +1,6 @@
 """Jobs on the arriving play feed. Their results do not depend on arrival order or on the split into batches.
 
-A table ``arrivals`` is a plain log, which may hold a play several times. Repeats are dropped when it is read.
+A table ``arrivals`` holds the few columns that a job needs of each play, once.
 """
 
 from pyspark.sql import DataFrame
@@ -11,7 +11,9 @@ from matchcast.config import TEAM_WEEK, WEEK
 from matchcast.features.plays import CLOCK, GAME_BLOCK, IS_SCRIMMAGE, PLAY_FLAGS, PLAY_KEY, distinct_plays, timed_plays
 from matchcast.features.team_weeks import RATES, per_play
 from matchcast.features.teams import with_canonical
-from matchcast.streaming.sink import Sink, refresh_summary
+from matchcast.runtime import cached
+from matchcast.sources.versioned import VersionedTable
+from matchcast.streaming.sink import GAME_WEEK, PERIOD, Sink, by_period, by_week, refresh_summary, with_first_period
 
 _SCOREBOARD = {
     "home_score": "total_home_score",
@@ -26,6 +28,12 @@ def land_plays(plays: DataFrame, sink: Sink) -> StreamingQuery:
     return sink.start(plays, lambda batch: table.insert_missing(distinct_plays(batch).drop("play_block"), PLAY_KEY))
 
 
+def _store_once(arrivals: VersionedTable, plays: DataFrame) -> None:
+    """A runaway game is shared among the writers by its blocks."""
+    arranged = by_period(distinct_plays(plays), "game_id", F.col("play_block"))
+    arrivals.insert_missing(arranged.drop("play_block"), PLAY_KEY)
+
+
 def keep_team_week_totals(plays: DataFrame, aliases: DataFrame, sink: Sink) -> StreamingQuery:
     """Keep the table ``team_weeks``: each offence's weekly volume, efficiency and turnovers."""
     arrivals, team_weeks = sink.table("arrivals"), sink.table("team_weeks")
@@ -34,24 +42,24 @@ def keep_team_week_totals(plays: DataFrame, aliases: DataFrame, sink: Sink) -> S
 
     def totals(arrived: DataFrame) -> DataFrame:
         offences = (
-            distinct_plays(arrived)
-            .selectExpr("*", "1 - is_pass AS is_run")
+            arrived.selectExpr("*", "1 - is_pass AS is_run")
             .groupBy(*TEAM_WEEK)
             .agg(*(F.expr(f"coalesce(sum({value}), 0) AS {name}") for name, value in sums.items()))
         )
         reported = ["n_pass", "n_run", *(f"{rate.sql} AS {name}" for name, rate in rates.items()), "turnovers"]
-        return sink.by_week(offences.selectExpr(*TEAM_WEEK, *reported))
+        return by_week(offences.selectExpr(*TEAM_WEEK, *reported), "team")
 
     def apply(batch: DataFrame) -> None:
-        arrivals.append(batch)
+        _store_once(arrivals, batch)
         refresh_summary(team_weeks, arrivals, batch, TEAM_WEEK, totals)
 
     scrimmage = plays.where(f"{IS_SCRIMMAGE} AND posteam IS NOT NULL").selectExpr(
         *PLAY_KEY, *WEEK, "posteam AS team", "epa", "success",
         f"int({PLAY_FLAGS['is_pass']}) AS is_pass",
         "coalesce(interception, 0) + coalesce(fumble_lost, 0) AS turnovers",
+        f"{GAME_WEEK} AS {PERIOD}",
     )
-    return sink.start(sink.by_week(with_canonical(scrimmage, aliases, "team")), apply)
+    return sink.start(with_canonical(scrimmage, aliases, "team"), apply)
 
 
 def keep_scoreboard(plays: DataFrame, sink: Sink) -> StreamingQuery:
@@ -59,20 +67,22 @@ def keep_scoreboard(plays: DataFrame, sink: Sink) -> StreamingQuery:
 
     Every figure is stored with that play's id, so an earlier play that arrives late cannot overwrite it.
     """
-    table = sink.table("scoreboard")
+    table, directory = sink.table("scoreboard"), sink.table("games", None)
     figures = ["max(last_play_id) AS last_play_id"]
     for name in _SCOREBOARD:
         figures += [f"max_by({name}, {name}_play) AS {name}", f"max({name}_play) AS {name}_play"]
 
     def latest(readings: DataFrame) -> DataFrame:
-        return sink.by_key(readings.groupBy("game_id").agg(*map(F.expr, figures)), "game_id")
+        return by_period(readings.groupBy("game_id", PERIOD).agg(*map(F.expr, figures)), "game_id")
 
     def apply(batch: DataFrame) -> None:
-        games = latest(batch)
-        table.merge(games, lambda stored: latest(stored.unionByName(games)))
+        weekly = batch.groupBy("game_id", *WEEK).agg(*map(F.expr, figures))
+        with cached(weekly), cached(latest(with_first_period(weekly, directory, "game_id", GAME_WEEK))) as games:
+            table.merge(games, lambda stored: latest(stored.unionByName(games)))
 
     readings = plays.selectExpr(
         "game_id",
+        *WEEK,
         "play_id AS last_play_id",
         *(f"{source} AS {name}" for name, source in _SCOREBOARD.items()),
         *(f"IF({source} IS NULL, NULL, play_id) AS {name}_play" for name, source in _SCOREBOARD.items()),
@@ -85,23 +95,23 @@ def keep_game_tempo(plays: DataFrame, aliases: DataFrame, sink: Sink) -> Streami
 
     A late play also changes the seconds of the play after it, so its whole game is measured again.
     """
-    arrivals, tempo = sink.table("arrivals"), sink.table("tempo")
+    arrivals, tempo, directory = sink.table("arrivals"), sink.table("tempo"), sink.table("games", None)
 
     def measure(arrived: DataFrame) -> DataFrame:
         drives = (
             timed_plays(arrived)
-            .groupBy(*GAME_BLOCK, "team", "drive")
+            .groupBy(*GAME_BLOCK, PERIOD, "team", "drive")
             .agg(F.expr("count(*) AS n_plays"), F.expr("sum(play_sec) AS play_sec"))
             .where("team IS NOT NULL")
         )
         totals = ("sum(n_plays) AS n_plays", "sum(play_sec) AS play_sec", "count(DISTINCT drive) AS drive_count")
-        offences = with_canonical(drives, aliases, "team").groupBy("game_id", "team").agg(*map(F.expr, totals))
-        return sink.by_key(offences.selectExpr("*", "try_divide(60 * n_plays, play_sec) AS tempo_pace"), "game_id")
+        offences = with_canonical(drives, aliases, "team").groupBy("game_id", PERIOD, "team").agg(*map(F.expr, totals))
+        return by_period(offences.selectExpr("*", "try_divide(60 * n_plays, play_sec) AS tempo_pace"), "game_id")
 
     def apply(batch: DataFrame) -> None:
-        rows = sink.by_key(batch, "game_id")
-        arrivals.append(rows)
-        refresh_summary(tempo, arrivals, rows, ["game_id"], measure)
+        with cached(with_first_period(batch, directory, "game_id", GAME_WEEK).drop(*WEEK)) as rows:
+            _store_once(arrivals, rows)
+            refresh_summary(tempo, arrivals, rows, ["game_id"], measure)
 
-    clocked = plays.where(IS_SCRIMMAGE).selectExpr(*PLAY_KEY, "posteam AS team", "drive", CLOCK)
+    clocked = plays.where(IS_SCRIMMAGE).selectExpr(*PLAY_KEY, *WEEK, "posteam AS team", "drive", CLOCK)
     return sink.start(clocked, apply)

@@ -1,55 +1,40 @@
 """Where a streaming job keeps its tables and its progress, and how it applies a batch to them.
 
 Rows may arrive weeks late and repeats must still be recognised, so no watermark could ever expire state. The
-stored tables are the state instead: a batch reads and rewrites only the partitions it touches, and applying it
-twice changes no result. Spark's replay of an unfinished batch after a stop therefore loses and doubles nothing.
+stored tables are the state instead. They are cut by week, a batch reads and rewrites only the weeks it touches, and
+applying it twice changes no result. Spark's replay of an unfinished batch therefore loses and doubles nothing.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from matchcast.runtime import cached
+from matchcast.runtime import cached, clustered
 from matchcast.sources.versioned import VersionedTable
 
-WRITERS_PER_BUCKET = 8
+PERIOD = "period"
+GAME_WEEK = "100L * season + week"
 
 
 @dataclass(frozen=True)
 class Sink:
-    """One folder per job. With an ``interval`` such as '30 seconds' the job runs on; else it stops once caught up.
-
-    Tables are cut into ``buckets`` by the hash of a week, game or event. Choose that number for the size the
-    tables will reach, and keep it for the life of the folder.
-    """
+    """One folder per job. With an ``interval`` such as '30 seconds' the job runs on; else it stops once caught up."""
 
     spark: SparkSession
     folder: str
     interval: str | None = None
-    buckets: int = 8
 
-    def table(self, name: str, partition_by: str | None = None) -> VersionedTable:
-        """A table of the job, cut into buckets unless another partition column is given."""
-        partition_by = partition_by or self._bucket
+    def table(self, name: str, partition_by: str | None = PERIOD) -> VersionedTable:
         table = VersionedTable(self.spark, f"{self.folder}/{name}", partition_by)
         if table.partition_by != partition_by:
             raise ValueError(f"{table.path} is partitioned by {table.partition_by}, not by {partition_by}")
         return table
 
     def read(self, name: str) -> DataFrame:
-        return VersionedTable(self.spark, f"{self.folder}/{name}").read().drop(self._bucket)
-
-    def by_week(self, rows: DataFrame) -> DataFrame:
-        """Add the week's bucket. Feeds arrive roughly week by week, so a task meets few buckets as it is."""
-        return self._with_bucket(rows, "season, week")
-
-    def by_key(self, rows: DataFrame, key: str) -> DataFrame:
-        """Add the key's bucket and gather it in a few tasks: few files, and yet a hot key is shared out."""
-        salted = self._with_bucket(rows, key).withColumn("_writer", F.spark_partition_id() % WRITERS_PER_BUCKET)
-        return salted.hint("rebalance", self._bucket, "_writer").drop("_writer")
+        return VersionedTable(self.spark, f"{self.folder}/{name}").read().drop(PERIOD)
 
     def start(self, stream: DataFrame, apply: Callable[[DataFrame], None]) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
@@ -60,12 +45,26 @@ class Sink:
             .start()
         )
 
-    @property
-    def _bucket(self) -> str:
-        return f"bucket_of_{self.buckets}"
 
-    def _with_bucket(self, rows: DataFrame, key: str) -> DataFrame:
-        return rows.withColumn(self._bucket, F.expr(f"int(pmod(xxhash64({key}), {self.buckets}))"))
+def by_period(rows: DataFrame, key: str, *also_by: Column) -> DataFrame:
+    """Arrange rows that have their ``PERIOD`` for writing."""
+    return clustered(rows, [PERIOD], key, *also_by)
+
+
+def by_week(rows: DataFrame, key: str, *also_by: Column) -> DataFrame:
+    """``by_period`` for rows whose period is their own season and week."""
+    return by_period(rows.withColumn(PERIOD, F.expr(GAME_WEEK)), key, *also_by)
+
+
+def with_first_period(batch: DataFrame, directory: VersionedTable, key: str, period: str) -> DataFrame:
+    """Add the ``PERIOD``, a SQL expression, in which each game or event was first seen.
+
+    All its rows then stay together even if they name different weeks. ``directory`` has one narrow row per key and
+    is only appended to.
+    """
+    with cached(batch.groupBy(key).agg(F.expr(f"min({period}) AS {PERIOD}"))) as seen:
+        directory.insert_missing(seen, [key])
+        return batch.join(directory.rows_matching(seen, [key]), key)
 
 
 def refresh_summary(
@@ -80,7 +79,7 @@ def refresh_summary(
         summary.overwrite(summarise(details.read()))
         return
     with (
-        cached(batch.select(*keys, details.partition_by).distinct()) as touched,
+        cached(batch.select(*keys, PERIOD).distinct()) as touched,
         cached(summarise(details.rows_matching(touched, keys))) as changed,
     ):
         summary.upsert(changed, keys)

@@ -25,13 +25,13 @@ def auc(score, y):
     return (np.sign(score[y == 1][:, None] - score[y == 0][None, :]).mean() + 1) / 2
 
 
-def logistic(x, y, penalty, intercept_penalty=0.0):
+def logistic(x, y, penalty, intercept_penalty=0.0, offset=0.0):
     """Weights and intercept, by many damped Newton steps."""
     design = np.column_stack([x, np.ones(len(x))])
     ridge = np.diag([penalty] * (design.shape[1] - 1) + [intercept_penalty])
     solution = np.zeros(design.shape[1])
     for _ in range(100):
-        p = sigmoid(design @ solution)
+        p = sigmoid(design @ solution + offset)
         slope = design.T @ (p - np.asarray(y)) + ridge @ solution
         solution -= np.linalg.solve((design.T * p * (1 - p)) @ design + ridge, slope) / 2
     return solution[:-1], solution[-1]
@@ -52,3 +52,22 @@ def standardised(values, training):
     mean = training.mean().fillna(0)
     scale = training.fillna(mean).std(ddof=0)
     return ((values.fillna(mean) - mean) / scale.where(scale >= 1e-9, 1)).to_numpy()
+
+
+def ridge_predictions(x_train, y_train, x, penalty):
+    centre, level = x_train.mean(axis=0), y_train.mean(axis=0)
+    centred = x_train - centre
+    weights = np.linalg.solve(centred.T @ centred + penalty * np.eye(len(centre)), centred.T @ (y_train - level))
+    return (x - centre) @ weights + level
+
+
+def house_blend(games):
+    """The served probabilities and overlay flag of games with lines and ``p_home_model``, constants written out."""
+    home, away = (np.where(o < 0, -o, 100) / (o.abs() + 100) for o in (games.home_moneyline, games.away_moneyline))
+    market = sigmoid(0.9225 * logit((home / (home + away)).fillna(1 / (1 + np.exp(games.spread_line / 6)))) + 0.0339)
+    u, v = (np.clip(logit(p), -2.5, 2.5) for p in (games.p_home_model, market))
+    meta = sigmoid(1.7903 * (u - 0.1744) / 1.8961 + 0.305 * (v - 0.2208) / 0.7376 + 0.3532)
+    final = np.where(np.isnan(market), games.p_home_model, (0.96 * meta + 0.04 * market).clip(0.02, 0.98))
+    blended = games.assign(p_market_cal=market, p_meta=meta.clip(0.02, 0.98), p_final=final, edge=final - market)
+    guarded = "0.1 <= p_market_cal <= 0.9 and 0.1 <= p_final <= 0.9 and 0.05 <= abs(edge) <= 0.2"
+    return blended.assign(is_overlay=blended.eval(guarded).astype(int))

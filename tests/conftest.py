@@ -3,6 +3,8 @@ from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame
 
 from matchcast.queries.catalog import all_queries
 from matchcast.session import build_session
@@ -12,27 +14,45 @@ from tests.support import to_pandas, write_feeds
 SLOW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
-def query_case(item):
-    """The query and league that a test marked ``query(name)`` is about; None for other tests."""
+def query_cases(item):
+    """The queries, each with the league, that a test marked ``query(name, ...)`` is about; none for other tests."""
     marker = item.get_closest_marker("query")
-    return marker and (marker.args[0], item.callspec.params["league_dir"])
+    return [(name, item.callspec.params["league_dir"]) for name in marker.args] if marker else []
 
 
 def pytest_collection_modifyitems(items):
-    items.sort(key=lambda item: query_case(item) is not None)
+    items.sort(key=lambda item: bool(query_cases(item)))
 
 
 @pytest.fixture(scope="session", autouse=True)
-def started_queries(request):
+def checked_plans():
+    """No plan that is stored, checkpointed or compared may have an all-pairs join or a row-at-a-time UDF."""
+
+    def checking(method, table_of):
+        def checked(self, *args, **kwargs):
+            plan = table_of(self)._jdf.queryExecution().sparkPlan().toString()
+            assert not [operator for operator in SLOW_OPERATORS if operator in plan]
+            return method(self, *args, **kwargs)
+
+        return checked
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", checking(DataFrameWriter.parquet, lambda writer: writer._df))
+        for name in ("checkpoint", "toArrow"):
+            patch.setattr(DataFrame, name, checking(getattr(DataFrame, name), lambda table: table))
+        yield
+
+
+@pytest.fixture(scope="session", autouse=True)
+def started_queries(request, checked_plans):
     """One small query leaves most cores idle, so the marked ones run in the background, and their tests last."""
     pool = ThreadPoolExecutor(max_workers=4)
     started = {}
-    if cases := list(filter(None, map(query_case, request.session.items))):
+    if cases := dict.fromkeys(case for item in request.session.items for case in query_cases(item)):
         own_settings = request.getfixturevalue("spark").newSession()
 
         def run(name, folder):
-            table = all_queries()[name](own_settings, folder)
-            return to_pandas(table), table._jdf.queryExecution().sparkPlan().toString()
+            return to_pandas(all_queries()[name](own_settings, folder))
 
         started = {(name, league): pool.submit(run, name, request.getfixturevalue(league)) for name, league in cases}
     yield started
@@ -40,11 +60,15 @@ def started_queries(request):
 
 
 @pytest.fixture
-def result(request, started_queries, league_dir):
-    """The rows of the test's query on the league, whose plan must be free of all-pairs joins and row UDFs."""
-    rows, plan = started_queries[query_case(request.node)].result()
-    assert not [operator for operator in SLOW_OPERATORS if operator in plan]
-    return rows
+def result_of(request, started_queries, league_dir):
+    """The rows, on the league, of any query that the test is marked with."""
+    return lambda name: started_queries[name, request.node.callspec.params["league_dir"]].result().copy()
+
+
+@pytest.fixture
+def result(request, result_of):
+    """The rows of the first of those queries."""
+    return result_of(query_cases(request.node)[0][0])
 
 
 @pytest.fixture(scope="session")

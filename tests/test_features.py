@@ -43,6 +43,14 @@ def test_volatility_ignores_a_constant_added_to_every_epa(spark, awkward_dir):
     assert_same_rows(moved, plain, tolerance=1e-6)
 
 
+def test_an_extreme_first_row_changes_no_other_group_s_volatility(spark):
+    ordinary = [play(n, epa=n % 3 * 1.0, game_id=f"g{n // 2}", play_type="punt" if n > 2 else "run") for n in range(6)]
+    extreme = [play(9, epa=1e9, play_type="no_play", posteam=None), play(8, epa=-1e12, posteam="X", defteam="Y")]
+    rows = feed(spark, "plays", extreme + ordinary)
+    found = team_weeks.weekly_measures(rows, feed(spark, "team_aliases"), ["epa_sd"])
+    assert found.where("team = 'A'").select("epa_sd", "st_epa_sd").first() == pytest.approx((1, 1), abs=1e-14)
+
+
 def test_equal_values_have_no_volatility(spark):
     rows = [play(n, epa=0.1, game_id=f"g{n // 3}") for n in range(7)]
     found = team_weeks.side_measures(feed(spark, "plays", rows), feed(spark, "team_aliases"), ["epa_sd"])

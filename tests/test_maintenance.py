@@ -1,5 +1,7 @@
 import datetime as dt
 
+import pytest
+
 from matchcast.features.games import LINES
 from matchcast.plans import maintenance
 from matchcast.sources.feeds import Feeds
@@ -23,25 +25,41 @@ def test_labels_are_repaired_in_place_and_stay_repaired(spark, tmp_path):
         game("b", home_score=7.0),
         game("c", home_score=0.0, away_score=2.0),
     ]
-    write_table(feed(spark, "schedules", games).selectExpr("*", "0D AS y_home"), path)
+    plain = write_table(feed(spark, "schedules", games).selectExpr("*", "0D AS y_home"), str(tmp_path / "plain"))
+    with pytest.raises(FileNotFoundError, match="make one with store_games"):
+        maintenance.repair_labels(spark, str(tmp_path / "plain"))
+    with pytest.raises(FileExistsError, match="holds plain files"):
+        maintenance.store_games(plain, str(tmp_path / "plain"))
+    maintenance.store_games(plain, path)
     once = to_pandas(maintenance.repair_labels(spark, path))
     assert column(read_table(spark, path), "y_home", "game_id") == [0.5, None, 0]
     assert_same_rows(once.drop(columns=["y_home", "margin", "total_points"]), feed(spark, "schedules", games))
     assert_same_rows(maintenance.repair_labels(spark, path), once)
 
 
-def test_lines_merge_into_a_stored_table_without_changing_its_own(spark, awkward_dir, tmp_path):
+def test_lines_merge_into_a_stored_table_and_survive_an_outage(spark, awkward_dir, tmp_path):
     feeds, path = Feeds(spark, awkward_dir), str(tmp_path / "games")
-    write_table(feeds["schedules"].selectExpr("game_id", "99D AS total_line"), path)
+    maintenance.store_games(feeds["schedules"].selectExpr("game_id", "99D AS total_line"), path)
     once = to_pandas(maintenance.merge_market_lines(feeds, path, TODAY))
-    assert_same_rows(once, stated_result(awkward_dir, "attach_market_lines").assign(total_line=99.0))
+    expected = stated_result(awkward_dir, "attach_market_lines")
+    unlisted = expected.game_id.isin(column(feeds["schedules"].where("total_line IS NULL"), "game_id", "game_id"))
+    expected["n_filled"] -= (unlisted & expected.total_line.notna()).astype(int)
+    assert_same_rows(once, expected.assign(total_line=99.0))
     assert once.n_filled.sum() > 0
-    assert_same_rows(maintenance.merge_market_lines(feeds, path, TODAY), once)
+    for rerun in (feeds, feeds.with_path("odds_events", "/no/such/feed")):
+        assert_same_rows(maintenance.merge_market_lines(rerun, path, TODAY), once)
+
+
+def test_a_table_with_all_its_lines_gains_none(spark, awkward_dir, tmp_path):
+    feeds = Feeds(spark, awkward_dir)
+    maintenance.store_games(feeds["schedules"].fillna(1.0, LINES), str(tmp_path))
+    assert set(column(maintenance.merge_market_lines(feeds, str(tmp_path), TODAY), "n_filled", "game_id")) == {0}
 
 
 def test_without_the_odds_feed_the_schedule_s_lines_stand(spark, awkward_dir, tmp_path):
     feeds = Feeds(spark, awkward_dir, paths={"odds_events": "/no/such/feed"})
-    merged = maintenance.merge_market_lines(feeds, str(tmp_path / "games"), TODAY)
+    maintenance.store_games(feeds["schedules"].select("game_id"), str(tmp_path))
+    merged = maintenance.merge_market_lines(feeds, str(tmp_path), TODAY)
     assert_same_rows(merged.select("game_id", *LINES), feeds["schedules"].select("game_id", *LINES))
 
 
@@ -64,12 +82,12 @@ def test_play_updates_replace_whole_rows_and_leave_other_seasons_alone(spark, aw
     assert versions[-2] == versions[-1]
 
 
-def test_team_form_follows_corrections_step_by_step_and_ignores_a_replay(spark, awkward, awkward_dir, tmp_path):
-    feeds, path = Feeds(spark, awkward_dir), str(tmp_path)
-    maintenance.store_team_form(feeds["plays"], feeds["team_aliases"], path)
-    untouched = VersionedTable(spark, path).folders["2017"]
-    first_pull = feed(spark, "play_updates", awkward["play_updates"][:50])
-    for updates in (first_pull, feeds["play_updates"], feeds["play_updates"]):
-        refreshed = maintenance.refresh_team_form(feeds["plays"], updates, feeds["team_aliases"], path)
+def test_team_form_follows_separate_batches_of_corrections_and_ignores_a_replay(spark, awkward, awkward_dir, tmp_path):
+    feeds, plays, form = Feeds(spark, awkward_dir), str(tmp_path / "plays"), str(tmp_path / "form")
+    maintenance.store_plays(feeds["plays"], plays)
+    maintenance.store_team_form(feeds["plays"], feeds["team_aliases"], form)
+    untouched = VersionedTable(spark, form).folders["2017"]
+    for batch in in_batches(spark, "play_updates", awkward["play_updates"]):
+        refreshed = maintenance.refresh_team_form(batch, feeds["team_aliases"], plays, form)
     assert_same_rows(refreshed, stated_result(awkward_dir, "refresh_team_form"))
-    assert VersionedTable(spark, path).folders["2017"] == untouched
+    assert VersionedTable(spark, form).folders["2017"] == untouched

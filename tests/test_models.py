@@ -4,17 +4,16 @@ import pytest
 
 from matchcast.models import sums
 from matchcast.models.linear import LogisticProblem, fit_logistic, fit_ridge
-from matchcast.models.network import Architecture, Network
 from matchcast.models.scaling import Scaler, feature_blocks, fit_scaler
 from matchcast.models.selection import PENALTY_LADDER, EarlyStopping
-from matchcast.models.strengths import fit_strengths
+from matchcast.models.strengths import fit_identity_weights
 from matchcast.models.temperature import loss_curves
 from matchcast.operators.checks import DataCheckError
 from matchcast.queries import models
 from matchcast.queries.matchups import EPA_FORM
 from matchcast.runtime import small_table
 from tests import brute_force
-from tests.support import assert_same_rows, feed, game, stated_result, write_feeds
+from tests.support import assert_same_rows, game, stated_result, write_feeds
 
 
 def test_partial_sums_are_added_up_in_a_tree(spark, monkeypatch):
@@ -108,11 +107,14 @@ def test_strengths_match_a_dense_fit(result, league_dir):
     assert_same_rows(result, expected, tolerance=1e-7)
 
 
-def test_strengths_beyond_the_broadcast_bound_are_the_same(spark):
-    pairs = ["AB", "BC", "CA", "AC", "BA"]
-    rows = [game(pair, home=pair[0], away=pair[1], home_qb_id="q" if pair < "B" else None) for pair in pairs]
-    games = feed(spark, "schedules", rows).selectExpr("*", "int(game_id IN ('AB', 'BC', 'AC')) AS y_home").coalesce(1)
-    assert_same_rows(fit_strengths(games, tolerance=1e-3, max_lineups=2), fit_strengths(games), tolerance=5e-3)
+def test_a_line_up_that_always_plays_together_is_rated_at_its_win_share(spark):
+    games = spark.range(20_000).selectExpr(
+        "0 AS problem", "id AS game_id", "int(id % 5 < 2) AS label", "0D AS form_logit",
+        *(f"'ours' AS home_{name}" for name in ("team", "qb_id", "coach")),
+        *(f"string(NULL) AS away_{name}" for name in ("team", "qb_id", "coach")),
+    )
+    (strength,) = fit_identity_weights(games, [100.0], 1e-3).selectExpr("sum(weight)").first()
+    assert brute_force.sigmoid(strength) == pytest.approx(0.4, abs=0.002)
 
 
 def settled_forecasts(folder):
@@ -154,20 +156,3 @@ def test_temperatures_at_the_edges(spark):
     curves = loss_curves(small_table(spark, rows, "name string, logit double, y_home int"), ["name"])
     found = [curves[name,].best_temperature() for name in (*sets, "absent")]
     assert found == pytest.approx([0.05, 20, 1, 1 / np.log(3), 2 / np.log(3), 1], rel=1e-12)
-
-
-def test_the_network_s_gradient_matches_finite_differences():
-    rng = np.random.default_rng(0)
-    architecture = Architecture(width=8, heads=2, layers=2, feed_forward=6, embedding_widths=(2, 3, 2))
-    shapes = architecture.shapes([3, 4, 4], [5, 5, 5])
-    network = Network(architecture, shapes, rng.normal(0, 0.4, sum(map(np.prod, shapes.values()))))
-    blocks, identities = [rng.normal(size=(6, width)) for width in (3, 4, 4)], rng.integers(0, 5, (6, 3, 2))
-    importance = rng.normal(size=6)
-
-    def output(shift):
-        shifted = Network(architecture, shapes, network.weights + shift)
-        return shifted.logits(blocks, identities, np.random.default_rng(1))[0] @ importance
-
-    network.logits(blocks, identities, np.random.default_rng(1))[1](importance)
-    numeric = [(output(step) - output(-step)) / 2e-6 for step in 1e-6 * np.eye(len(network.weights))]
-    np.testing.assert_allclose(network.gradient, numeric, atol=1e-6)

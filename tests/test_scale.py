@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from matchcast import runtime
 from matchcast.features import plays, team_weeks
 from matchcast.features.game_rows import attach_team_tables
+from matchcast.operators import one_hot
 from matchcast.operators.ranking import latest_per_key
 from matchcast.queries.catalog import all_queries
 from matchcast.sources.feeds import Feeds
+from matchcast.streaming.sink import by_week
 from tests.support import assert_same_rows, stated_result
 
 
@@ -50,6 +52,23 @@ def test_a_runaway_game_is_spread_over_tasks_and_copies_are_dropped(spark, set_c
     assert max(task.n for task in tasks) < 60_000 / 3
 
 
+def test_a_runaway_game_is_shared_among_the_writers_of_its_week(spark):
+    rows = spark.range(60_000).selectExpr("'hot' AS game_id", "id * 30 AS play_id", "2020 AS season", "1 AS week")
+    arranged = by_week(plays.distinct_plays(rows), "game_id", F.col("play_block"))
+    assert arranged.select(F.spark_partition_id()).distinct().count() == spark.sparkContext.defaultParallelism
+
+
+def test_in_game_metrics_scan_the_plays_once(spark, sample_dir, set_conf):
+    set_conf("spark.sql.maxMetadataStringLength", "1000")
+    assert final_plan(all_queries()["in_game_probability_metrics"](spark, sample_dir)).count("plays.parquet") == 1
+
+
+def test_the_long_form_of_flags_takes_any_number_of_levels(spark):
+    flags = one_hot.flag_rows(spark.range(3_000).selectExpr("id", "string(10000 + id) AS roof"), "id", ["roof"])
+    sums = flags.selectExpr("count(*)", "sum(flag)", "count_if(flag = 1 AND feature_no = id)").first()
+    assert sums == (3_000**2, 3_000, 3_000)
+
+
 def test_a_hot_key_is_cut_to_its_latest_row_before_the_shuffle(spark):
     plan = final_plan(latest_per_key(spark.range(1_000).selectExpr("least(id, 3) AS key", "id"), ["key"], ["id"]))
     assert re.search(r"WindowGroupLimit .* Partial", plan.split("Exchange")[1])

@@ -49,6 +49,24 @@ def test_a_start_instant_gives_its_utc_date(spark):
     assert conform(started, "schedules").first().gameday == "2020-09-14"
 
 
+def test_each_game_can_take_its_first_valid_date(spark, tmp_path):
+    dates = {"a": "2020-09-01,2020-09-02,", "b": "TBD,2020-09-02,", "c": ",2020-02-30,2020-09-03 20:15:00", "d": ",,"}
+    header = "game_id,season,week,game_type,home_team,away_team,game_date,gameday,start_time\n"
+    (tmp_path / "schedules.csv").write_text(header + "".join(f"{g},2020,1,REG,A,B,{d}\n" for g, d in dates.items()))
+    schedules = Feeds(spark, str(tmp_path), dates_per_row=True, multi_line_csv=False)["schedules"]
+    assert column(schedules, "gameday", "game_id") == ["2020-09-01", "2020-09-02", "2020-09-03", None]
+
+
+def test_feeds_keep_the_files_they_first_listed_and_tell_their_version(spark, tmp_path):
+    folder = tmp_path / "with space"
+    feed(spark, "plays", [play(1)]).write.parquet(str(folder / "plays"))
+    first = Feeds(spark, str(folder))
+    versions = first.versions(["plays", "injuries"])
+    feed(spark, "plays", [play(2)]).write.mode("append").parquet(str(folder / "plays"))
+    assert first.with_path("teams", "elsewhere")["plays"].count() == 1 and first.versions(versions) == versions
+    assert versions["injuries"] == "unavailable" and Feeds(spark, str(folder)).versions(versions) != versions
+
+
 def test_missing_columns_are_named(spark, tmp_path):
     write_table(feed(spark, "plays", [play(1)]).drop("epa", "pass", "motion"), str(tmp_path / "plays"))
     with pytest.raises(MissingColumnsError, match="plays is missing required columns: epa, pass$"):
@@ -86,14 +104,11 @@ def test_sheets_are_sorted_replaced_and_header_only_when_empty(spark, tmp_path):
     assert all(list(sheet.columns) == games.columns for sheet in sheets.values())
 
 
-def test_a_week_too_long_for_one_task_becomes_several_files_in_order(spark, tmp_path, monkeypatch, set_conf):
-    monkeypatch.setattr("matchcast.sources.sheets.MAX_ROWS_PER_SHEET", 500)
-    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    games = spark.range(1_010).selectExpr("string(id) AS game_id", "2020 AS season", "int(1 + id div 1000) AS week")
+def test_a_week_is_one_sorted_file_however_many_tasks_hold_it(spark, tmp_path, set_conf):
+    set_conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    games = spark.range(0, 50_010, 1, 7).selectExpr("string(id) game_id", "2020 season", "int(1 + id div 50000) week")
     write_weekly_sheets(games, str(tmp_path), games.columns, F.expr("int(game_id)"))
-    long, short = (sorted((tmp_path / f"slate=2020_wk0{week}").glob("*.csv")) for week in (1, 2))
-    assert len(long) > 1 and len(short) == 1
-    assert list(pd.concat(map(pd.read_csv, long)).game_id) == list(range(999, -1, -1))
+    assert list(read_sheets(tmp_path)["2020_wk01"].game_id) == list(range(49_999, -1, -1))
 
 
 def keyed(spark, *rows):

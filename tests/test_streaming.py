@@ -7,12 +7,14 @@ from typing import NamedTuple
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame
 
 from matchcast.features.teams import with_canonical_sides
 from matchcast.market.blend import HOUSE_BLEND
 from matchcast.queries.common import forecast_games
 from matchcast.queries.sql import equivalent_sql
 from matchcast.sources.feeds import Feeds
+from matchcast.sources.versioned import VersionedTable
 from matchcast.streaming import injuries, odds, plays
 from matchcast.streaming.sink import Sink
 from tests.support import arrow_feed, assert_same_rows, run_sql
@@ -24,6 +26,13 @@ class Job(NamedTuple):
     start: Callable
 
 
+class Outcome(NamedTuple):
+    """The final table, and its folders before and after a last batch that repeats a single row."""
+
+    table: DataFrame
+    folders: tuple[dict, dict]
+
+
 def with_aliases(job):
     return lambda stream, feeds, sink: job(stream, feeds["team_aliases"], sink)
 
@@ -42,6 +51,10 @@ JOBS = {
     "stream_latest_odds": Job("odds_events", "lines", lambda stream, _, sink: odds.keep_latest_odds(stream, sink)),
     "stream_edge_alerts": Job("odds_events", "alerts", edge_alerts),
 }
+SUMMARIES = [name for name, job in JOBS.items() if job.table not in ("plays", "alerts")]
+ORDINARY_ROW = {"play_type": "pass", "posteam": "AA", "team": "AA", "gsis_id": "p1"} | dict.fromkeys(
+    ("qb_kneel", "qb_spike", "two_point_attempt"), 0
+)
 
 
 class StoppingSink(Sink):
@@ -74,11 +87,16 @@ def tables(request, spark, awkward, awkward_dir, tmp_path_factory):
         feeds = Feeds(spark, awkward_dir, paths={job.feed: str(folder / "arriving")})
         deliver(0, 1)
         with pytest.raises(StreamingQueryException, match="stopped by the test"):
-            catch_up(StoppingSink(spark, str(folder / "job"), buckets=3))
+            catch_up(StoppingSink(spark, str(folder / "job")))
         deliver(2)
-        return catch_up(Sink(spark, str(folder / "job"), buckets=3))
-
-    selected = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
+        sink = Sink(spark, str(folder / "job"))
+        catch_up(sink)
+        before = VersionedTable(spark, f"{sink.folder}/{job.table}").folders
+        repeat = next(row for row in awkward[job.feed] if all(row.get(k, v) == v for k, v in ORDINARY_ROW.items()))
+        pq.write_table(arrow_feed(job.feed, [repeat]), folder / "arriving" / "repeat.parquet")
+        return Outcome(catch_up(sink), (before, VersionedTable(spark, f"{sink.folder}/{job.table}").folders))
+
+    selected = {item.callspec.params["name"] for item in request.session.items if item.module is request.module}
     with ThreadPoolExecutor(len(JOBS)) as pool:
         yield {name: pool.submit(run, JOBS[name], tmp_path_factory.mktemp(name)) for name in selected}
 
@@ -86,4 +104,10 @@ def tables(request, spark, awkward, awkward_dir, tmp_path_factory):
 @pytest.mark.parametrize("name", JOBS)
 def test_a_stopped_stream_resumes_with_nothing_lost_or_doubled(tables, awkward_dir, name):
     expected = run_sql(awkward_dir, "SELECT DISTINCT * FROM plays" if name == "landing" else equivalent_sql(name))
-    assert_same_rows(tables[name].result().select(*expected.columns), expected)
+    assert_same_rows(tables[name].result().table.select(*expected.columns), expected)
+
+
+@pytest.mark.parametrize("name", SUMMARIES)
+def test_a_batch_for_one_week_leaves_the_files_of_other_weeks_alone(tables, name):
+    before, after = tables[name].result().folders
+    assert len(before) > 1 and sum(before[period] != after[period] for period in after) == 1

@@ -17,6 +17,7 @@ from matchcast.features.team_features import ROLLED_METRICS
 from matchcast.models import win
 from matchcast.models.bundle import Bundle
 from matchcast.models.scaling import feature_blocks
+from matchcast.models.scores import PROJECTIONS
 from matchcast.models.win import model_inputs
 from matchcast.operators.packing import unpacked
 from matchcast.plans import features, training
@@ -88,12 +89,18 @@ def test_pregame_rows_have_the_features_and_the_form_of_the_ordinary_rows(full_r
     np.testing.assert_allclose(both.home_epa_per_db_l8, both.epa_per_db_l8, atol=1e-9)
 
 
-def test_injury_reports_changed_after_the_game_do_not_count(spark):
-    listed = {"season": 2020, "week": 1, "team": "A", "position": "QB", "status": "Out"}
-    times = [dt.datetime(2020, 9, day, 12, tzinfo=dt.timezone.utc) for day in (12, 13, 14)]
-    reports = feed(spark, "injuries", [listed | {"date_modified": time} for time in (*times, None)])
-    found = pregame.timely_absences(reports, feed(spark, "schedules", [game("a", gameday="2020-09-13")]))
-    assert found.select("out_doubtful_total", "qb_out_count").collect() == [(3, 3)]
+def test_only_injury_reports_from_before_game_day_count(spark):
+    games = [game("a", gameday="2020-09-13"), game("b", home="C", gameday="TBD"), game("c", week=2, gameday=None)]
+    days_and_hours = (12, 23), (13, 0), (13, 23), (14, 0)
+    times = [None, *(dt.datetime(2020, 9, *at, tzinfo=dt.timezone.utc) for at in days_and_hours)]
+    reports = [
+        {"season": 2020, "week": week, "team": team, "position": "QB", "status": "Out", "date_modified": time}
+        for week, team in ((1, "A"), (1, "C"), (2, "A"))
+        for time in times
+    ]
+    found = pregame.timely_absences(feed(spark, "injuries", reports), feed(spark, "schedules", games))
+    counts = found.select("week", "team", "out_doubtful_total", "qb_out_count").collect()
+    assert sorted(counts) == [(1, "A", 2, 2), (1, "C", 2, 2), (2, "A", 1, 1)]
 
 
 def assert_calibrated_and_useful(found, baseline):
@@ -117,17 +124,16 @@ def test_the_win_model_is_calibrated_useful_and_saved(spark, rows, baseline, tmp
     again = saved.win_model().score(model_inputs(rows).where("season IN (2023, 2024) AND label IS NOT NULL"))
     assert_same_rows(again.select("game_id", "logit"), found[["game_id", "logit"]])
 
+    candidates, valid = saved.saved_report("win_candidates"), found[found.split == "valid"]
+    assert {candidate["identity"] for candidate in candidates} == {None, *win.IDENTITY_PENALTIES}
+    best = min(candidates, key=lambda candidate: candidate["loss"])
+    assert best["chosen"] and brute_force.mean_logit_loss(valid.logit, valid.y_home) == pytest.approx(best["loss"])
+
     strangers = rows.withColumns({"home_team": F.lit("?"), "home_qb_id": F.lit("?"), "temp": F.lit(float("inf"))})
     unseen = to_pandas(saved.win_model().score(model_inputs(strangers)))
     assert np.isfinite(unseen.logit).all() and unseen.has_unknown_personnel.all()
 
 
-def test_the_attention_network_learns_on_several_shards(spark, full_rows, baseline, tmp_path, monkeypatch):
-    monkeypatch.setattr("matchcast.models.attention.MIN_GAMES_PER_SHARD", 150)
-    found = to_pandas(training.train_attention_classifier(full_rows, Bundle(spark, str(tmp_path))))
-    assert_calibrated_and_useful(found, baseline)
-
-
 def split_report(report):
     folds, (mean,) = report[report.fold != "mean"], report[report.fold == "mean"].to_dict("records")
     assert {name: mean[name] for name in METRICS} == pytest.approx(folds[METRICS].mean().to_dict())
@@ -166,20 +172,54 @@ def test_the_weekly_backtest_calibrates_on_a_repeatable_fifth(rows, baseline, we
     assert_same_rows(backtest.weekly_backtest(rows.repartition(3), 2024), weekly_report)
 
 
-def brute_force_logits(train, games):
-    """A fold's model, fitted and applied on one machine."""
-    x_train, x = (pd.DataFrame(np.stack(part.features)) for part in (train, games))
-    weights, intercept = brute_force.logistic(
-        brute_force.standardised(x_train, x_train), train.label, backtest.FOLD_PENALTY, win.INTERCEPT_PENALTY
-    )
-    p = brute_force.sigmoid(brute_force.standardised(x_train, x_train) @ weights + intercept)
-    logits = brute_force.standardised(x, x_train) @ weights + intercept
-    for name in ("team", "qb_id", "coach"):
-        sides = [(f"home_{name}", 1), (f"away_{name}", -1)]
-        seen = pd.concat(train.assign(who=train[side], gain=s * (train.label - p), n=p * (1 - p)) for side, s in sides)
-        strength = seen.groupby("who").gain.sum() / (seen.groupby("who").n.sum() + win.IDENTITY_PENALTY)
-        logits += sum(sign * games[side].map(strength).fillna(0).to_numpy() for side, sign in sides)
-    return logits
+def brute_force_logits(train, games, penalties):
+    """A win model, fitted and applied on one machine."""
+
+    def signed_identities(part):
+        home, away = (part[[f"{side}_team", f"{side}_qb_id", f"{side}_coach"]] for side in ("home", "away"))
+        home, away = (pd.get_dummies(side, ["team", "qb", "coach"], dtype=float) for side in (home, away))
+        return home.sub(away, fill_value=0)
+
+    raw_train, raw = (pd.DataFrame(np.stack(part.features)) for part in (train, games))
+    x_train, x = (brute_force.standardised(values, raw_train) for values in (raw_train, raw))
+    weights, intercept = brute_force.logistic(x_train, train.label, penalties.form, win.INTERCEPT_PENALTY)
+    if not penalties.identity:
+        return x @ weights + intercept
+    seen = signed_identities(train)
+    strengths, _ = brute_force.logistic(seen, train.label, penalties.identity, 1e15, x_train @ weights + intercept)
+    return x @ weights + intercept + signed_identities(games).reindex(columns=seen.columns, fill_value=0) @ strengths
+
+
+def brute_force_penalties(train, valid):
+    def loss(penalties):
+        return brute_force.mean_logit_loss(brute_force_logits(train, valid, penalties), valid.label)
+
+    alone = min((win.Penalties(form, None) for form in win.FORM_PENALTIES), key=loss)
+    return min([alone, *(win.Penalties(alone.form, identity) for identity in win.IDENTITY_PENALTIES)], key=loss)
+
+
+def test_models_with_and_without_identities_match_brute_force(rows, monkeypatch):
+    monkeypatch.setattr(win, "IDENTITY_TOLERANCE", 1e-6)
+    inputs = model_inputs(rows).where(win.IS_TRAINABLE)
+    games, penalties = to_pandas(inputs), [win.Penalties(300.0, None), win.Penalties(30.0, 100.0)]
+    found = to_pandas(win.fit_and_score(inputs, ["season < 2022"] * 2, penalties, ["season = 2022"] * 2, []))
+    for problem, chosen in enumerate(penalties):
+        scored = games.query("season == 2022")
+        expected = scored[["game_id"]].assign(logit=brute_force_logits(games.query("season < 2022"), scored, chosen))
+        assert_same_rows(found.loc[found.problem == problem, ["game_id", "logit"]], expected, tolerance=1e-6)
+
+
+@pytest.mark.query("win_model_skill")
+def test_the_skill_of_the_selected_and_calibrated_model_matches_brute_force(spark, result, league_dir):
+    games = to_pandas(model_inputs(features.pregame_rows(Feeds(spark, league_dir)))).dropna(subset="label")
+    train, valid, test = map(games.query, ("2018 <= season <= 2022", "season == 2023", "season == 2024"))
+    penalties = brute_force_penalties(train, valid)
+    temperature = brute_force.temperature(brute_force_logits(train, valid, penalties), valid.label, 0.05, 20)
+    priced = test[test.game_id.isin(stated_result(league_dir, "modelled_games").dropna(subset="p_market").game_id)]
+    p = brute_force.sigmoid(brute_force_logits(train, priced, penalties) / temperature)
+    expected = ((p - priced.label) ** 2).mean(), brute_force.mean_log_loss(p, priced.label, 1e-6)
+    found = result.set_index("split").loc["test", ["brier_model", "logloss_model"]]
+    assert tuple(found) == pytest.approx(expected, abs=1e-3)
 
 
 def test_a_weekly_fold_matches_brute_force(rows, weekly_report):
@@ -190,8 +230,9 @@ def test_a_weekly_fold_matches_brute_force(rows, weekly_report):
     n_wins = round(n_calib * earlier.label.mean())
     calibrates = earlier.groupby("label").draw.rank() <= np.where(earlier.label == 1, n_wins, n_calib - n_wins)
     train, calibration = earlier[~calibrates], earlier[calibrates]
-    temperature = brute_force.temperature(brute_force_logits(train, calibration), calibration.label, 0.9, 2)
-    loss = brute_force.mean_logit_loss(brute_force_logits(train, week) / temperature, week.label)
+    penalties = brute_force_penalties(games.query("season < 2023"), games.query("season == 2023"))
+    temperature = brute_force.temperature(brute_force_logits(train, calibration, penalties), calibration.label, 0.9, 2)
+    loss = brute_force.mean_logit_loss(brute_force_logits(train, week, penalties) / temperature, week.label)
     found = weekly_report.set_index("fold").loc["9"]
     assert (found.temperature, found.logloss) == pytest.approx((temperature, loss), abs=1e-5)
 
@@ -200,3 +241,22 @@ def test_backtests_with_little_or_no_history(rows):
     folds, _ = split_report(to_pandas(backtest.weekly_backtest(rows.where("week <= 6"), 2018)))
     assert list(folds.fold) == list("23456") and set(folds.n_calib) == {0} and set(folds.temperature) == {1.55}
     assert backtest.season_backtest(rows.where("season = 2018")).isEmpty()
+    assert backtest.score_backtest(rows.where("season = 2018"), ["rest_diff"]).isEmpty()
+
+
+@pytest.mark.query("score_backtest", "game_rows_point_in_time")
+def test_the_score_backtest_is_a_ridge_fit_on_earlier_point_in_time_rows(result, result_of, league_dir):
+    scores = stated_result(league_dir, "modelled_games")[["game_id", "home_score", "away_score"]]
+    known = result_of("game_rows_point_in_time")
+    names = known.select_dtypes("number").columns.drop([*WEEK, "y_home", "precip", "snow", "altitude_flag"])
+    games, folds = known.merge(scores), []
+    for season, fold in games.groupby("season"):
+        train = games[games.season < season].dropna(subset=["home_score", "away_score"])
+        if len(train):
+            x_train, x = (brute_force.standardised(part[names], train[names]) for part in (train, fold))
+            home, away = brute_force.ridge_predictions(x_train, train[["home_score", "away_score"]].to_numpy(), x, 10).T
+            points = dict(zip(PROJECTIONS, (home, away, home - away, home + away), strict=True))
+            error = home - away - (fold.home_score - fold.away_score)
+            folds.append(fold[["game_id", *WEEK]].assign(n_train=len(train), **points, margin_error=error))
+    assert len(names) == 44
+    assert_same_rows(result, pd.concat(folds), tolerance=1e-7)

@@ -1,31 +1,37 @@
 """One run from the feeds to the picks: what it stores, what it serves, and how it restarts."""
 
 import datetime as dt
+import re
+import shutil
 from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from matchcast import cli
 from matchcast.config import FIXTURE
+from matchcast.features.games import LINES
 from matchcast.market.blend import HOUSE_BLEND
 from matchcast.market.overlays import Guards
+from matchcast.operators.checks import DataCheckError
 from matchcast.operators.packing import unpacked
-from matchcast.plans import training
+from matchcast.plans import refresh, training
+from matchcast.plans.serving import in_slate
 from matchcast.plans.workflow import MANIFEST, STAGES, Workflow
 from matchcast.sources.feeds import Feeds
 from matchcast.sources.tables import read_table
 from tests import brute_force
-from tests.support import assert_same_rows, read_sheets, stated_result, to_pandas
+from tests.support import assert_same_rows, feed, read_sheets, stated_result, to_pandas, write_feeds
 
 
 class StoppingWorkflow(Workflow):
-    def write(self, stage):
+    def write(self, stage, path):
         if stage != "game_rows":
-            return super().write(stage)
-        Path(self.path(stage)).mkdir(parents=True)
-        Path(self.path(stage), "part-0.parquet").write_text("made up: half of a file")
+            return super().write(stage, path)
+        Path(path).mkdir(parents=True)
+        Path(path, "part-0.parquet").write_text("made up: half of a file")
         raise InterruptedError
 
 
@@ -37,7 +43,7 @@ def flow(spark, awkward_dir, tmp_path_factory):
         StoppingWorkflow(feeds, base, today=today).run_all()
     resumed = Workflow(feeds, base, today=today)
     with pytest.raises(FileNotFoundError, match="game_rows has no finished output"):
-        resumed.write("fit_feature_scalers")
+        resumed.write("fit_feature_scalers", f"{base}/unused")
     resumed.run_all()
     return resumed
 
@@ -64,7 +70,7 @@ def test_a_restart_redoes_only_what_is_unfinished_and_what_follows_from_it(flow)
     assert stages_run(flow, flow.run_all) == set()
     Path(flow.path("train_score_models"), "_SUCCESS").unlink()
     assert stages_run(flow, lambda: flow.run("train_score_models")) == {"train_score_models"}
-    assert stages_run(flow, flow.run_all) == {"predict_week_pure"}
+    assert stages_run(flow, flow.run_all) == {"predict_week_pure", "first_picks"}
     assert_same_rows(flow.read("predict_week_pure"), picks)
 
 
@@ -129,6 +135,27 @@ def test_a_served_week_agrees_with_training_and_an_empty_week_writes_nothing(flo
     assert list(read_sheets(tmp_path)) == ["2024_wk02"]
 
 
+def test_serving_a_week_reads_only_that_week_and_the_game_table_has_its_lines(flow, awkward_dir):
+    for stage in ("game_rows", "pregame_rows"):
+        week = flow.read(stage).where(in_slate(2025, 3)).select("game_id")
+        plan = week._jdf.queryExecution().executedPlan().toString()
+        assert re.search(r"PartitionFilters: \[[^]]*season#\d+ = 2025[^]]*week", plan)
+    lines = stated_result(awkward_dir, "attach_market_lines").merge(stated_result(awkward_dir, "game_rows").game_id)
+    assert_same_rows(flow.read("game_rows").select("game_id", *LINES), lines[["game_id", *LINES]])
+
+
+def test_a_feed_that_is_rewritten_during_a_run_fails_it_and_is_read_again(spark, awkward, tmp_path):
+    class RacedWorkflow(Workflow):
+        def write(self, stage, path):
+            super().write(stage, path)
+            write_feeds(tmp_path / "feeds", injuries=awkward["injuries"][:1])
+
+    feeds = Feeds(spark, write_feeds(tmp_path / "feeds", injuries=awkward["injuries"]))
+    with pytest.raises(DataCheckError, match="feeds changed while they were being read"):
+        RacedWorkflow(feeds, str(tmp_path)).run("injury_counts")
+    assert Workflow(feeds, str(tmp_path)).result("injury_counts").count() <= 1
+
+
 def test_blended_picks_need_a_blend_and_honour_overrides(flow, tmp_path):
     forecaster, lines = flow.forecaster(), flow.read("attach_market_lines")
     assert "winner_pred" in forecaster.predict_blended(2025, 1, str(tmp_path / "pure"), lines).columns
@@ -144,7 +171,8 @@ def test_blended_picks_need_a_blend_and_honour_overrides(flow, tmp_path):
 
 
 def test_the_command_line_fits_a_blend_and_predicts_with_it(flow, awkward_dir, tmp_path):
-    cli.main(["run", "--feeds", awkward_dir, "--base", flow.base, "--stages", "fit_market_blend"])
+    stages = ["--stages", "fit_market_blend", "--today", str(flow.today)]
+    cli.main(["run", "--feeds", awkward_dir, "--base", flow.base, *stages])
     assert flow.bundle.blend().n_fit > 0
     cli.main(["predict", "--base", flow.base, "--season", "2025", "--week", "3", "--market", "--out", str(tmp_path)])
     assert "edge" in read_sheets(tmp_path)["2025_wk03"]
@@ -155,3 +183,38 @@ def test_the_command_line_lists_and_stores_queries(spark, awkward_dir, tmp_path,
     assert "label_counts" in capsys.readouterr().out
     cli.main(["query", "label_counts", "--feeds", awkward_dir, "--out", str(tmp_path / "labels.csv")])
     assert_same_rows(read_table(spark, str(tmp_path / "labels.csv")), stated_result(awkward_dir, "label_counts"))
+
+
+def test_the_command_line_prices_a_week_and_reviews_the_season(flow, awkward_dir, tmp_path):
+    flow.bundle.save_blend(HOUSE_BLEND)
+    replies = ["--replies", f"{awkward_dir}/odds_responses.parquet"]
+    cli.main(["price", "--base", flow.base, *replies, "--season", "2025", "--week", "3", "--out", str(tmp_path)])
+    assert list(read_sheets(tmp_path)) == ["2025_wk03"]
+    cli.main(["review", "--base", flow.base, "--out", str(tmp_path)])
+    n_tested = flow.read("train_win_classifier").where("split = 'test'").count()
+    assert pd.read_parquet(tmp_path / "reliability").n_games.sum() == n_tested
+    ranks = list(pd.read_parquet(tmp_path / "disagreements").preview_rank)
+    assert ranks and ranks == list(range(1, len(ranks) + 1))
+
+
+def test_a_stopped_refresh_is_finished_by_the_next_and_never_touches_the_models(flow, awkward, awkward_dir, tmp_path):
+    def model_files():
+        return {path: path.read_bytes() for path in Path(base, "models").rglob("*") if path.is_file()}
+
+    base, feeds = str(shutil.copytree(flow.base, tmp_path / "run")), flow.feeds
+    models, copy = model_files(), Workflow.load(flow.spark, base)
+    some_plays = feed(flow.spark, "play_updates", awkward["play_updates"][:40])
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(refresh, "Workflow", StoppingWorkflow)
+        refresh.refresh_week(base, feeds["schedule_updates"], some_plays, flow.today)
+    assert copy.read("game_rows").count() == flow.read("game_rows").count()
+
+    command = ["refresh", "--base", base, "--pulls", awkward_dir, "--today", str(flow.today)]
+    redone = stages_run(copy, lambda: cli.main(command))
+    assert {"schedules", "weekly_measures", "game_rows", "predict_week_pure"} - redone == {"schedules"}
+    assert "injury_counts" not in redone
+    assert stages_run(copy, lambda: cli.main(command)) == set() and model_files() == models
+
+    picks = to_pandas(copy.read("predict_week_pure"))
+    assert set(picks.game_id) != set(to_pandas(flow.read("predict_week_pure")).game_id)
+    assert set(pd.concat(sheet.game_id for sheet in read_sheets(copy.pick_sheets).values())) == set(picks.game_id)
