@@ -1,6 +1,7 @@
 """Tokenise each distinct word once. Texts are cut where no token can reach across, and results are remembered."""
 
 import string
+from array import array
 from collections.abc import Callable, Iterable
 
 import numpy as np
@@ -10,20 +11,25 @@ from tokenizers import Tokenizer
 from matchcast.llm.texts import Texts, byte_class, dense_codes
 
 LETTERS = byte_class(string.ascii_letters.encode())
+# The letters from À to ÿ are this byte followed by one of those.
+LATIN_LEAD = 0xC3
+LATIN_LETTER_ENDS = byte_class(bytes(chr(code).encode()[1] for code in range(0xC0, 0x100) if chr(code).isalpha()))
 PUNCTUATION = byte_class(b'.,;:!?"()[]{}#$%&*')
 # How the UTF-8 forms of the white space characters beyond ASCII begin.
 TWO_BYTE_SPACE_LEADS = byte_class(b"\xc2")
 THREE_BYTE_SPACE_LEADS = byte_class(b"\xe1\xe2\xe3")
+COMBINING_MARK_LEADS = (b"\xcc", b"\xcd")
 
 MEMO_BYTES = 128 << 20
 MEMO_ENTRY_OVERHEAD = 130
 
 
 def before_punctuation(data: np.ndarray) -> np.ndarray:
-    """Marks each punctuation byte that follows an ASCII letter."""
+    """Marks each punctuation byte that follows a letter of Latin-1."""
     marks = np.zeros(len(data), bool)
-    found = np.flatnonzero(PUNCTUATION.take(data[1:]))
-    marks[found[LETTERS[data[found]]] + 1] = True
+    last = np.flatnonzero(np.frombuffer(data[1:].tobytes().translate(PUNCTUATION), bool))
+    accented = (data.take(last - 1, mode="clip") == LATIN_LEAD) & LATIN_LETTER_ENDS[data[last]]
+    marks[last[LETTERS[data[last]] | accented] + 1] = True
     return marks
 
 
@@ -61,20 +67,35 @@ class FragmentMemo:
     def __call__(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The integers of all texts in one array, and the bounds of each text in it."""
         if self._bytes > MEMO_BYTES:
-            self._known, self._bytes = {}, 0
+            self._forget_newest()
         fragments, bounds = texts.cut(self._cuts(texts.data))
         codes, distinct = dense_codes(fragments.to_arrow())
         keys = distinct.to_numpy(zero_copy_only=False).tolist()
         packed = list(map(self._known.get, keys))
         unseen = [i for i, value in enumerate(packed) if value is None]
         for i, integers in zip(unseen, self._encode([keys[i].decode() for i in unseen]), strict=True):
-            packed[i] = self._known[keys[i]] = np.array(integers, np.int32).tobytes()
+            packed[i] = self._known[keys[i]] = array("i", integers).tobytes()
             self._bytes += len(keys[i]) + len(packed[i]) + MEMO_ENTRY_OVERHEAD
         joined = Texts.of(pa.array(packed, pa.large_binary()).take(codes))
         return joined.data.view(np.int32), joined.bounds[bounds] // 4
 
+    def _forget_newest(self) -> None:
+        """Frequent fragments are met early, so the half that came last is the one to do without."""
+        while self._bytes > MEMO_BYTES // 2:
+            key, value = self._known.popitem()
+            self._bytes -= len(key) + len(value) + MEMO_ENTRY_OVERHEAD
 
-def tokenizer_memo(definition: str, by_words: bool = True) -> FragmentMemo:
+
+def _folding(tokenizer: Tokenizer) -> bytes:
+    """A byte table that turns capitals to lower case, and line feeds to spaces, if the normaliser does so anyway."""
+    table = bytearray(range(256))
+    for original, folded in ((string.ascii_uppercase, string.ascii_lowercase), ("\n", " ")):
+        if tokenizer.normalizer and tokenizer.normalizer.normalize_str(f"a{original}a") == f"a{folded}a":
+            table[ord(original[0]) : ord(original[-1]) + 1] = folded.encode()
+    return bytes(table)
+
+
+def tokenizer_memo(definition: str, by_words: bool = True) -> Callable[[Texts], tuple[np.ndarray, np.ndarray]]:
     """The ids that a tokenizer, given as JSON, assigns without adding special tokens, truncating or padding.
 
     ``by_words`` requires that its pre-tokenizer always splits before white space and between a letter and
@@ -88,4 +109,16 @@ def tokenizer_memo(definition: str, by_words: bool = True) -> FragmentMemo:
     def encode(fragments: list[str]) -> list[list[int]]:
         return [tokenizer.encode(fragment, add_special_tokens=False).ids for fragment in fragments]
 
-    return FragmentMemo(after_words if by_words and not divides_any(after_words, added) else nowhere, encode)
+    if not by_words or divides_any(after_words, added):
+        return FragmentMemo(nowhere, encode)
+    memo, folding = FragmentMemo(after_words, encode), _folding(tokenizer)
+    unfoldable = [*COMBINING_MARK_LEADS, *(token.encode().translate(folding) for token in added)]
+
+    def encode_folded(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+        """Folding leaves fewer distinct fragments. Case matters, though, to added tokens and to composing accents."""
+        folded = texts.data.tobytes().translate(folding)
+        if any(sign in folded for sign in unfoldable):
+            return memo(texts)
+        return memo(Texts(np.frombuffer(folded, np.uint8), texts.bounds))
+
+    return encode_folded

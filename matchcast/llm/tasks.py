@@ -31,11 +31,11 @@ def limit_batch_bytes(spark: SparkSession) -> None:
         spark.conf.set(BATCH_BYTES_SETTING, str(8 * SLICE_BYTES))
 
 
-def slices(column: pa.Array) -> Iterator[slice]:
-    """Runs of rows that hold about ``SLICE_BYTES`` bytes or list elements; a longer row is never divided."""
+def slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
+    """Runs of rows that hold about ``size`` bytes or list elements; a longer row is never divided."""
     lengths = pc.list_value_length(column) if pa.types.is_nested(column.type) else pc.binary_length(column)
     sizes = lengths.fill_null(0).to_numpy().astype(np.int64) + ROW_OVERHEAD_BYTES
-    firsts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // SLICE_BYTES, prepend=-1)).tolist()
+    firsts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // size, prepend=-1)).tolist()
     return map(slice, firsts, [*firsts[1:], len(column)])
 
 

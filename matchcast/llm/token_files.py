@@ -31,6 +31,8 @@ from matchcast.llm.tasks import SLICE_BYTES, PerWorker, record_batch, slices, st
 from matchcast.llm.texts import Texts, bounds_of, lists
 from matchcast.runtime import collect_bounded, small_table
 
+# The more text is encoded at once, the fewer of its words are distinct.
+ENCODED_AT_ONCE = 8 * SLICE_BYTES
 ENTRY_SCHEMA = "range int, sequence int, shard string, dtype string, n_docs long, n_tokens long, base long"
 
 
@@ -60,7 +62,7 @@ def write_token_files(
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
         for batch in batches:
-            for rows in slices(batch["text"]):
+            for rows in slices(batch["text"], ENCODED_AT_ONCE):
                 ids, bounds = memo.get()(Texts.of(batch["text"][rows]))
                 # The keys are copied, or they would keep the whole batch of texts in memory.
                 keys = pa.array(batch["key"].field("id")[rows].to_pylist(), pa.int64())

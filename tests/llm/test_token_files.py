@@ -46,9 +46,10 @@ def test_null_and_repeated_ids_and_ids_beyond_16_bits(spark, tmp_path, tokenizer
     assert np.frombuffer(rows[1]["ids"], "<u4").tolist() == [*tokenizer.encode("c").ids, 70_000]
 
 
-def test_encoding_by_words_equals_encoding_whole_texts(tokenizer):
+@pytest.mark.parametrize("special", [[], ["́", "̇", "̌", "̸"], ["<|endoftext|>", "<|EndOfText|>"]])
+def test_encoding_by_words_equals_encoding_whole_texts(tokenizer, special):
     chance = random.Random(0)
-    alphabet = [*"  \n\taEs'.,!(12ΣİÉ語", "\u00a0", "\u0301", "\u0338", "\u3000", "'LL", "<|endoftext|>"]
+    alphabet = [*"  \n\taEIJs'.,!(12ΣİÉ×語", " ", "　", "'LL", *special]
     texts = ["".join(chance.choices(alphabet, k=chance.randrange(25))) for _ in range(3000)]
     ids, bounds = tokenizer_memo(tokenizer.to_str())(batch(texts))
     found = [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:], strict=False)]
