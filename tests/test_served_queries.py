@@ -90,7 +90,8 @@ def test_a_refresh_scores_the_merged_feeds_with_the_earlier_models(result, resul
 
     schedules = merged("schedules", "schedule_updates", lambda row: row["game_id"])
     plays = merged("plays", "play_updates", lambda row: (row["game_id"], row["play_id"]))
-    later = feeds_with(league_dir, tmp_path, schedules=schedules, plays=plays)
+    odds = read_feed(league_dir, "odds_events")
+    later = feeds_with(league_dir, tmp_path, schedules=schedules, plays=plays, odds_events=odds)
     games = stated_result(later, "game_rows").query("season == 2025").merge(stated_result(later, "attach_market_lines"))
 
     old, new = (
