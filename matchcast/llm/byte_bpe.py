@@ -99,6 +99,13 @@ def encode(docs: DataFrame, bpe: ByteBpe, text_col: str = "text", offsets: bool
     return with_computed(docs, ", ".join(f"{name} array<int>" for name in names), compute, whole_text(text_col))
 
 
+def _spelled(tokens: Texts, ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The bytes that each list of ids stands for."""
+    unknown = len(tokens) - 1
+    spelled = Texts.of(tokens.to_arrow().take(np.where((ids < 0) | (ids > unknown), unknown, ids)))
+    return Texts(spelled.data, spelled.bounds[bounds]).to_arrow()
+
+
 def decode(encoded: DataFrame, bpe: ByteBpe, ids_col: str = "ids") -> DataFrame:
     """Add ``decoded_bytes``, the tokens' bytes in a row, and ``decoded``, those bytes as text.
 
@@ -109,11 +116,20 @@ def decode(encoded: DataFrame, bpe: ByteBpe, ids_col: str = "ids") -> DataFrame:
     tokens = PerWorker(encoded.sparkSession, _token_bytes, bpe.definition)
 
     def compute(column: pa.Array) -> list[pa.Array]:
-        unknown = len(tokens.get()) - 1
-        ids = column.flatten().fill_null(-1).to_numpy()
-        spelled = Texts.of(tokens.get().to_arrow().take(np.where((ids < 0) | (ids > unknown), unknown, ids)))
         bounds = bounds_of(column.value_lengths().fill_null(0).to_numpy())
-        return [Texts(spelled.data, spelled.bounds[bounds]).to_arrow()]
+        return [_spelled(tokens.get(), column.flatten().fill_null(-1).to_numpy(), bounds)]
 
     decoded = with_computed(encoded, "decoded_bytes binary", compute, F.col(ids_col))
     return decoded.withColumn("decoded", whole_text("decoded_bytes"))
+
+
+def round_trip(docs: DataFrame, bpe: ByteBpe, text_col: str = "text") -> DataFrame:
+    """Add the ``ids`` of ``encode`` and their ``decoded_bytes``, with one Python worker per task instead of two."""
+    memo = PerWorker(docs.sparkSession, tokenizer_memo, bpe.definition, bpe.by_words)
+    tokens = PerWorker(docs.sparkSession, _token_bytes, bpe.definition)
+
+    def compute(column: pa.Array) -> list[pa.Array]:
+        ids, bounds = memo.get()(Texts.of(column))
+        return [lists(bounds, ids), _spelled(tokens.get(), ids, bounds)]
+
+    return with_computed(docs, "ids array<int>, decoded_bytes binary", compute, whole_text(text_col))

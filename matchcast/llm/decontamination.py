@@ -23,6 +23,8 @@ from matchcast.llm.tasks import PerWorker, stored, with_computed
 from matchcast.llm.texts import Texts, Words, byte_class, lists
 
 SEPARATORS = ~byte_class((string.digits + string.ascii_lowercase).encode() + bytes(range(0x80, 0x100)))
+# The ellipsis counts as a word, so the words on either side of a cut cannot join into a new match.
+ELISION = "[…]"
 MATCH_SCHEMA = f"n_words long, n_hit long, longest_match long, item_ids array<string>, hit_spans {SPANS}"
 
 
@@ -160,15 +162,13 @@ def find_contamination(
 def decontaminate(
     docs: DataFrame, benchmark: DataFrame, text_col: str = "text", limits: Limits = Limits(), max_hit_share: float = 0.5
 ) -> DataFrame:
-    """The documents, with their own columns, and with a line feed in place of each matched span.
+    """The documents, with their own columns, and with ``ELISION`` in place of each matched span.
 
-    A document goes if more than ``max_hit_share`` of its words are hit, or if the words around a cut form a new
-    match. All texts without a match, null included, stay as they are.
+    A document goes if more than ``max_hit_share`` of its words are hit. All texts without a match, null included,
+    stay as they are.
     """
-    matchers = _matchers(benchmark, limits)
     rows = docs.select(F.struct("*").alias("row"), whole_text(text_col).alias("text"))
-    light = _scanned(rows, matchers, F.col("text")).where(F.col("n_hit") <= max_hit_share * F.col("n_words"))
-    edited = F.when(F.col("n_hit") > 0, replace_spans(F.col("text"), F.col("hit_spans"), "\n"))
-    clean = _scanned(light.select("row", edited.alias("edited")), matchers, whole_text("edited")).where("n_hit = 0")
-    text = F.coalesce("edited", F.col("row")[text_col])
-    return clean.select(F.col("row").withField(f"`{text_col}`", text).alias("row")).select("row.*")
+    light = find_contamination(rows, benchmark, limits=limits).where(F.col("n_hit") <= max_hit_share * F.col("n_words"))
+    edited = replace_spans(F.col("text"), F.col("hit_spans"), ELISION)
+    text = F.when(F.col("n_hit") > 0, edited).otherwise(F.col("row")[text_col])
+    return light.select(F.col("row").withField(f"`{text_col}`", text).alias("row")).select("row.*")

@@ -49,7 +49,7 @@ def with_quality_score(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def with_round_trip(docs: DataFrame) -> DataFrame:
     """Add byte-level ``ids``, their number, and digests of the ids and of the bytes that they decode to."""
     bpe = byte_bpe.ByteBpe.from_rank_file(tokenizer_file(BYTE_VOCABULARY))
-    return byte_bpe.decode(byte_bpe.encode(docs, bpe, offsets=False), bpe).withColumns(
+    return byte_bpe.round_trip(docs, bpe).withColumns(
         {
             "n_tokens": F.size("ids").cast("long"),
             "ids_sha256": joined_sha256(F.col("ids")),

@@ -77,7 +77,9 @@ def test_passages_are_cut_and_hopeless_documents_dropped(spark):
     docs = with_clashing_columns(documents(spark, texts), "n_hit")
     clean = decontaminate(docs, benchmark(spark, [(0, QUESTION)]))
     assert clean.dtypes == docs.dtypes
-    assert [row["text"] for row in by_id(clean)] == [f"{before} \n? {after}", *ODD_TEXTS]
+    expected = [f"{before} […]? {after}", nested.replace(QUESTION, "[…]?"), *ODD_TEXTS]
+    assert [row["text"] for row in by_id(clean)] == expected
+    assert not any(matches_by_brute_force(text, [(0, QUESTION)], 10)[1] for text in expected)
 
 
 def test_empty_tables(spark):
