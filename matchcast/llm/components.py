@@ -1,11 +1,45 @@
-"""Connected components by alternating large-star and small-star steps (Kiveris and others, 2014)."""
+"""Connected components: union-find inside tasks, and large-star and small-star steps (Kiveris and others, 2014)
+between them."""
 
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchcast.llm.tasks import stored
 from matchcast.operators.lookups import aggregate_as_lookup
 
+EDGES_PER_TASK = 250_000
+
+
+def _stars(edges: pa.Table) -> pa.RecordBatch:
+    """Edges that connect the same nodes, each pointing straight at the lowest node it reaches."""
+    nodes, ends = np.unique(np.stack([column.to_numpy() for column in edges.columns]), return_inverse=True)
+    root = np.arange(len(nodes))
+    while (root[ends[0]] != root[ends[1]]).any():
+        np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+        while (root[root] != root).any():
+            root = root[root]
+    points = root != np.arange(len(nodes))
+    return pa.record_batch({"node": nodes[points], "component": nodes[root[points]]})
+
+
+def _contracted(edges: DataFrame, at_once: int) -> DataFrame:
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            held.append(batch)
+            if sum(map(len, held)) > at_once:
+                yield _stars(pa.Table.from_batches(held))
+                held = []
+        if held:
+            yield _stars(pa.Table.from_batches(held))
+
+    return edges.mapInArrow(contract, "node long, component long")
+
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
     return aggregate_as_lookup(edges, ["node"], F.min("component").alias("lowest"))
@@ -32,12 +66,14 @@ def _only_stars(edges: DataFrame) -> bool:
 def connected_components(links: DataFrame) -> DataFrame:
     """For a table of two integer columns, each linked ``node`` with its ``component``, the lowest node it reaches.
 
-    Those lowest nodes have no row. A node's neighbours are only ever aggregated or joined, never gathered, and each
-    step is stored, so neither a huge component nor a lost executor does harm.
+    Those lowest nodes have no row. A task holds about ``EDGES_PER_TASK`` edges at a time, a node's neighbours are only
+    ever aggregated or joined, and each step is stored, so neither a huge component nor a lost executor does harm.
     """
-    one, other = links.columns
-    edges = links.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("component"))
-    edges = stored(edges.where("node != component").distinct())
-    while not _only_stars(edges):
-        edges = stored(_small_star(_large_star(edges)).distinct())
-    return edges
+    edges = links.select(*(F.col(name).cast("long") for name in links.columns))
+    while True:
+        edges = stored(edges)
+        tasks = max(math.ceil(edges.count() / EDGES_PER_TASK), 1)
+        edges = stored(_contracted(edges.coalesce(tasks), EDGES_PER_TASK))
+        if tasks == 1 or _only_stars(edges):
+            return edges
+        edges = _small_star(_large_star(edges)).distinct()

@@ -22,11 +22,9 @@ from pyspark.sql import functions as F
 from matchcast.llm.components import connected_components
 from matchcast.llm.expressions import row_key, whole_text
 from matchcast.llm.minhash import band_keys, shingle_sets, sketches
-from matchcast.llm.tasks import stored, with_computed
+from matchcast.llm.tasks import as_lookup, stored, with_computed
 from matchcast.llm.texts import Texts, lists
-from matchcast.operators.lookups import aggregate_as_lookup
 
-MAX_BROADCAST_KEYS = 1_000_000
 HUB_GROWTH = 8
 
 
@@ -68,7 +66,7 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
     """The members of buckets with more than one, and each bucket's lowest node as its ``hub``."""
     members = nodes.select("node", F.explode("buckets").alias("bucket"))
     ends = members.groupBy("bucket").agg(F.min("node").alias("hub"), F.count("*").alias("members"))
-    return members.join(stored(ends.where("members > 1").drop("members")), "bucket")
+    return members.join(as_lookup(stored(ends.where("members > 1").drop("members"))), "bucket")
 
 
 def _full_sets(texts: DataFrame, wanted: DataFrame, similarity: Similarity) -> DataFrame:
@@ -78,10 +76,9 @@ def _full_sets(texts: DataFrame, wanted: DataFrame, similarity: Similarity) -> D
         shingles, bounds = shingle_sets(Texts.of(column), similarity.shingle_words)
         return [np.diff(bounds), lists(bounds, shingles.view(np.int64))]
 
-    nodes = wanted.count()
-    chosen = texts.join(F.broadcast(wanted) if nodes <= MAX_BROADCAST_KEYS else wanted, "key").drop("key")
+    chosen = texts.join(as_lookup(wanted), "key").drop("key")
     sets = stored(with_computed(chosen, "size long, shingles array<bigint>", compute, F.col("text")).drop("text"))
-    return sets if sets.count() == nodes else stored(sets.dropDuplicates(["node"]))
+    return sets if sets.count() == wanted.count() else stored(sets.dropDuplicates(["node"]))
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -93,14 +90,14 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> Dat
 
 
 def _with_components(df: DataFrame, labels: DataFrame) -> DataFrame:
-    joined = df.drop("component").join(labels, "node", "left")
+    joined = df.drop("component").join(as_lookup(labels), "node", "left")
     return joined.withColumn("component", F.coalesce("component", "node"))
 
 
 def _spanning(df: DataFrame, key: str) -> DataFrame:
     """The rows whose ``key`` occurs in more than one component."""
     ends = df.groupBy(key).agg((F.min("component") < F.max("component")).alias("spans"))
-    return df.join(stored(ends.where("spans").select(key)), key, "left_semi")
+    return df.join(as_lookup(stored(ends.where("spans").select(key))), key, "left_semi")
 
 
 def _bridging_sets(sets: DataFrame, labels: DataFrame, similarity: Similarity) -> DataFrame:
@@ -108,10 +105,10 @@ def _bridging_sets(sets: DataFrame, labels: DataFrame, similarity: Similarity) -
 
     Sets of different components have the same intersection as before. Those left with too little are omitted.
     """
-    shingles = _with_components(sets, labels).select("node", "component", F.explode("shingles").alias("shingle"))
-    bridging = _spanning(shingles, "shingle").groupBy("node").agg(F.collect_list("shingle").alias("shingles"))
+    shingles = _with_components(sets, labels).selectExpr("node", "size", "component", "explode(shingles) AS shingle")
+    bridging = _spanning(shingles, "shingle").groupBy("node", "size").agg(F.collect_list("shingle").alias("shingles"))
     common = F.size("shingles").cast("long")
-    sized = bridging.join(sets.select("node", "size"), "node").where(similarity.reached(common, F.col("size"), common))
+    sized = bridging.where(similarity.reached(common, F.col("size"), common))
     return sized.withColumn("largest_partner", similarity.largest_partner(common, F.col("size")))
 
 
@@ -127,9 +124,7 @@ def _with_hubs(members: DataFrame, quota: int) -> DataFrame:
         F.max("largest_partner").alias("widest"),
         F.max(F.struct((F.col("largest_partner") - F.col("size")).alias("room"), "node")).alias("best"),
     )
-    buckets = aggregate_as_lookup(
-        parts,
-        ["bucket"],
+    buckets = parts.groupBy("bucket").agg(
         F.max(F.struct("members", "component"))["component"].alias("main"),
         (F.sum("members") - F.max("members")).alias("outsiders"),
         F.min("smallest").alias("smallest"),
@@ -138,7 +133,7 @@ def _with_hubs(members: DataFrame, quota: int) -> DataFrame:
     )
     drawn = F.pmod(F.xxhash64("node", F.lit(quota)), "outsiders") < quota
     is_hub = (F.col("node") == F.col("best")) | ((F.col("component") != F.col("main")) & drawn)
-    unsettled = members.join(buckets.where("outsiders > 0"), "bucket")
+    unsettled = members.join(as_lookup(stored(buckets.where("outsiders > 0"))), "bucket")
     hopeful = unsettled.where("size <= widest AND largest_partner >= smallest")
     return hopeful.select(*members.columns, is_hub.alias("is_hub"))
 
@@ -148,13 +143,14 @@ def _settle_buckets(members: DataFrame, sets: DataFrame, labels: DataFrame, simi
     members = stored(_spanning(_with_components(members, labels), "bucket"))
     if members.isEmpty():
         return labels
-    sets = stored(_bridging_sets(stored(sets.join(members, "node", "left_semi")), labels, similarity))
-    members = members.join(sets.drop("shingles"), "node")
+    unsettled = as_lookup(stored(members.select("node").distinct()))
+    sets = stored(_bridging_sets(sets.join(unsettled, "node"), labels, similarity))
+    members = members.join(as_lookup(sets.drop("shingles")), "node")
     for turn in count(1):
         members = stored(_with_hubs(members, HUB_GROWTH**turn))
         if members.isEmpty():
             break
-        hubs = members.where("is_hub").select("bucket", F.struct("*").alias("hub"))
+        hubs = as_lookup(members.where("is_hub").select("bucket", F.struct("*").alias("hub")))
         stars = members.join(hubs, "bucket").where(
             "component != hub.component AND size <= hub.largest_partner AND hub.size <= largest_partner "
             "AND (NOT is_hub OR node > hub.node)"
@@ -182,8 +178,10 @@ def _classes(texts: DataFrame, similarity: Similarity) -> DataFrame:
     labels = _settle_buckets(members.drop("hub"), sets, labels, similarity)
 
     labelled = _with_components(nodes.drop("buckets"), labels)
-    firsts = labelled.join(aggregate_as_lookup(labelled, ["component"], F.min("key").alias("first")), "component")
-    linked = rows.where("size > 0 AND key.id IS NOT NULL").join(stored(firsts.select("digest", "first")), "digest")
+    lowest = labelled.groupBy("component").agg(F.min("key").alias("lowest"), F.count("*").alias("nodes"))
+    firsts = labelled.join(as_lookup(stored(lowest.where("nodes > 1"))), "component", "left")
+    by_set = firsts.select("digest", F.coalesce("lowest", "key").alias("first"))
+    linked = rows.where("size > 0 AND key.id IS NOT NULL").join(by_set, "digest")
     alone = rows.where("size = 0 OR key.id IS NULL").withColumn("first", F.col("key"))
     return linked.unionByName(alone).select("key", "size", "first")
 

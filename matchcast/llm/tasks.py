@@ -21,6 +21,7 @@ T = TypeVar("T")
 
 SLICE_BYTES = 1 << 20
 ROW_OVERHEAD_BYTES = 256
+MAX_LOOKUP_ROWS = 500_000
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -98,6 +99,14 @@ def stored(df: DataFrame) -> DataFrame:
         settings.unset(SHUFFLE_CLEANUP_SETTING)
 
 
+def as_lookup(table: DataFrame) -> DataFrame:
+    """A stored table of a few fixed-width columns, to be broadcast in joins if it has at most ``MAX_LOOKUP_ROWS``.
+
+    A larger one is shuffled, and since it comes straight from files, adaptive execution can split hot keys.
+    """
+    return F.broadcast(table) if table.count() <= MAX_LOOKUP_ROWS else table
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
     """The path of a vocabulary file in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
     return Path(folder or os.environ["TOKENIZER_DIR"]) / name

@@ -5,7 +5,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from matchcast.llm import near_duplicates
+from matchcast.llm import components, tasks
 from matchcast.llm.components import connected_components
 from matchcast.llm.minhash import shingle_sets, sketches
 from matchcast.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
@@ -45,7 +45,10 @@ def test_bins_agree_as_often_as_the_sets_overlap_even_when_most_are_borrowed(siz
     assert not (sketch[:-2] == sketch[2:]).any()
 
 
-def test_components_of_a_path_a_cycle_and_a_star(spark):
+@pytest.mark.parametrize("edges_per_task", [4, 1000])
+def test_components_of_a_path_a_cycle_and_a_star(spark, monkeypatch, set_conf, edges_per_task):
+    monkeypatch.setattr(components, "EDGES_PER_TASK", edges_per_task)
+    set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
     path = random.Random(0).sample(range(20), 20)
     links = [*zip(path, path[1:], strict=False), (30, 31), (31, 32), (32, 30), (40, 40)]
     links += [(99, leaf) for leaf in range(50, 60)]
@@ -54,7 +57,7 @@ def test_components_of_a_path_a_cycle_and_a_star(spark):
 
 
 def test_groups_equal_brute_force(spark, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "MAX_BROADCAST_KEYS", 0)
+    monkeypatch.setattr(tasks, "MAX_LOOKUP_ROWS", 0)
     chance = random.Random(0)
 
     def edited(words, edits):
