@@ -3,11 +3,11 @@
 A bucket is never expanded into all its pairs. Its members are compared with *hubs*, in stars:
 
 1. Documents with equal sets become one node. Each node is compared with one hub, which settles most buckets.
-2. In buckets that still span several components, only shingles that occur in more than one component can lead to a
-   new link. Counting them rules out most of what is left, such as documents that merely share a passage.
-3. Further hubs are compared with the rest of their buckets and then leave, until no bucket spans two components.
+2. Nodes of buckets that still span several components get exact buckets instead: their rarest shingles among those
+   that occur in more than one component. That rules out most of them, such as documents that merely share a passage.
+3. Hubs are compared with the rest of those buckets and then leave, until no bucket spans two components.
 
-So no pair that shares a bucket is passed over unless it is connected already or cannot reach the threshold.
+So no pair that shares a MinHash bucket is passed over unless it is connected already or cannot reach the threshold.
 """
 
 from dataclasses import dataclass
@@ -25,7 +25,7 @@ from matchcast.llm.minhash import band_keys, shingle_sets, sketches
 from matchcast.llm.tasks import as_lookup, stored, with_computed
 from matchcast.llm.texts import Texts, lists
 
-HUB_GROWTH = 8
+FIRST_HUBS, HUB_GROWTH = 2, 64
 
 
 @dataclass(frozen=True)
@@ -95,21 +95,33 @@ def _with_components(df: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def _spanning(df: DataFrame, key: str) -> DataFrame:
-    """The rows whose ``key`` occurs in more than one component."""
-    ends = df.groupBy(key).agg((F.min("component") < F.max("component")).alias("spans"))
-    return df.join(as_lookup(stored(ends.where("spans").select(key))), key, "left_semi")
+    """The rows whose ``key`` occurs in more than one component, with the key's ``frequency``."""
+    ends = df.groupBy(key).agg(F.expr("min(component) < max(component) AS spans"), F.expr("count(*) AS frequency"))
+    return df.join(as_lookup(stored(ends.where("spans").drop("spans"))), key)
 
 
 def _bridging_sets(sets: DataFrame, labels: DataFrame, similarity: Similarity) -> DataFrame:
-    """The sets without the shingles that only their own component has, and the ``largest_partner`` of each.
+    """The sets, rarest shingle first, without the shingles that only their own component has.
 
     Sets of different components have the same intersection as before. Those left with too little are omitted.
     """
     shingles = _with_components(sets, labels).selectExpr("node", "size", "component", "explode(shingles) AS shingle")
-    bridging = _spanning(shingles, "shingle").groupBy("node", "size").agg(F.collect_list("shingle").alias("shingles"))
+    rarest_first = F.sort_array(F.collect_list(F.struct("frequency", "shingle")))["shingle"].alias("shingles")
+    bridging = _spanning(shingles, "shingle").groupBy("node", "size", "component").agg(rarest_first)
     common = F.size("shingles").cast("long")
-    sized = bridging.where(similarity.reached(common, F.col("size"), common))
-    return sized.withColumn("largest_partner", similarity.largest_partner(common, F.col("size")))
+    return bridging.where(similarity.reached(common, F.col("size"), common))
+
+
+def _exact_buckets(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """A set is in the bucket of each shingle that can be the first it has in common with a linked set.
+
+    What follows that shingle bounds the intersection, and so the ``largest_partner`` that it can find in this bucket.
+    """
+    places = sets.withColumn("n", F.size("shingles")).selectExpr("*", "posexplode(shingles) AS (place, bucket)")
+    common = (F.col("n") - F.col("place")).cast("long")
+    largest = similarity.largest_partner(common, F.col("size")).alias("largest_partner")
+    early = places.where(similarity.reached(common, F.col("size"), common))
+    return early.select("node", "bucket", "component", "size", largest)
 
 
 def _with_hubs(members: DataFrame, quota: int) -> DataFrame:
@@ -129,25 +141,24 @@ def _with_hubs(members: DataFrame, quota: int) -> DataFrame:
         (F.sum("members") - F.max("members")).alias("outsiders"),
         F.min("smallest").alias("smallest"),
         F.max("widest").alias("widest"),
-        F.max("best")["node"].alias("best"),
+        F.max("best").alias("best"),
     )
     drawn = F.pmod(F.xxhash64("node", F.lit(quota)), "outsiders") < quota
-    is_hub = (F.col("node") == F.col("best")) | ((F.col("component") != F.col("main")) & drawn)
+    is_hub = (F.col("node") == F.col("best.node")) | ((F.col("component") != F.col("main")) & drawn)
     unsettled = members.join(as_lookup(stored(buckets.where("outsiders > 0"))), "bucket")
-    hopeful = unsettled.where("size <= widest AND largest_partner >= smallest")
+    hopeful = unsettled.where("size <= widest AND largest_partner >= greatest(smallest, size - best.room)")
     return hopeful.select(*members.columns, is_hub.alias("is_hub"))
 
 
 def _settle_buckets(members: DataFrame, sets: DataFrame, labels: DataFrame, similarity: Similarity) -> DataFrame:
     """Add links to ``labels`` until no two components in any bucket have one between them."""
-    members = stored(_spanning(_with_components(members, labels), "bucket"))
-    if members.isEmpty():
+    unsettled = stored(_spanning(_with_components(members, labels), "bucket").select("node").distinct())
+    if unsettled.isEmpty():
         return labels
-    unsettled = as_lookup(stored(members.select("node").distinct()))
-    sets = stored(_bridging_sets(sets.join(unsettled, "node"), labels, similarity))
-    members = members.join(as_lookup(sets.drop("shingles")), "node")
-    for turn in count(1):
-        members = stored(_with_hubs(members, HUB_GROWTH**turn))
+    sets = stored(_bridging_sets(sets.join(as_lookup(unsettled), "node"), labels, similarity))
+    members = _exact_buckets(sets, similarity)
+    for turn in count():
+        members = stored(_with_hubs(members, FIRST_HUBS * HUB_GROWTH**turn))
         if members.isEmpty():
             break
         hubs = as_lookup(members.where("is_hub").select("bucket", F.struct("*").alias("hub")))
