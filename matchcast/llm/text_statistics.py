@@ -30,10 +30,9 @@ RATIOS = {
     "dup_line_share": ("n_dup_lines", "n_lines"),
     "repeat_share": ("n_repeat_words", "n_words"),
     "stutter_share": ("n_stutters", "n_words"),
-    "distinct_share": ("n_distinct_words", "n_words"),
     "lines_per_word": ("n_lines", "n_words"),
 }
-FEATURES = ("log_words", *RATIOS)
+FEATURES = ("log_words", "variety", *RATIOS)
 
 
 def _line_counts(texts: Texts, words: Words) -> dict[str, np.ndarray]:
@@ -79,6 +78,10 @@ def text_counts(texts: Texts, words: Words) -> dict[str, np.ndarray]:
 
 
 def feature_matrix(counts: dict[str, np.ndarray]) -> np.ndarray:
-    """One row per text, one column per name in ``FEATURES``. A ratio without a denominator is 0."""
+    """One row per text, one column per name in ``FEATURES``. A ratio without a denominator is 0.
+
+    ``variety`` compares distinct words with all words on a log scale, since their plain ratio falls in any long text.
+    """
     ratios = (counts[part] / np.maximum(counts[whole], 1) for part, whole in RATIOS.values())
-    return np.column_stack([np.log1p(counts["n_words"]), *ratios])
+    variety = np.log1p(counts["n_distinct_words"]) / np.log1p(np.maximum(counts["n_words"], 1))
+    return np.column_stack([np.log1p(counts["n_words"]), variety, *ratios])

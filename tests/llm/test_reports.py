@@ -127,7 +127,7 @@ def test_held_out_labels_have_no_effect_on_any_score(spark):
 ITEM, SECRET = prose(900, 15), "0123456789abcdef" * 2
 PLANTED = {
     1000: junk(3, 100),
-    1001: prose(1, 61).upper().capitalize(),
+    1001: f"{prose(1, 61)} more",
     1002: f"{prose(901, 60)} {ITEM} {prose(902, 20)}",
     1003: f'{prose(903, 90)} token = "{SECRET}"',
     1004: prose(904, 50_000),
