@@ -7,8 +7,9 @@ document and one for the end. ``.keys`` is an Arrow file with the documents' ids
 """
 
 from collections.abc import Iterator
-from itertools import chain
+from itertools import groupby
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,15 @@ ENCODED_AT_ONCE = 8 * SLICE_BYTES
 ENTRY_SCHEMA = "range int, sequence int, shard string, dtype string, n_docs long, n_tokens long, base long"
 
 
+class _Part(NamedTuple):
+    """Consecutive documents that go to the same shard."""
+
+    shard: int
+    keys: list[int | None]
+    ids: np.ndarray
+    sizes: np.ndarray
+
+
 def write_token_files(
     docs: DataFrame,
     path: str,
@@ -49,7 +59,7 @@ def write_token_files(
 ) -> DataFrame:
     """Encode every text, append ``end_id``, and write the ids in ascending order of the integer ``id_col``.
 
-    Returns the manifest. A shard is closed soon after ``tokens_per_shard`` tokens, and never inside a document.
+    Returns the manifest. A new shard begins about every ``tokens_per_shard`` tokens, never inside a document.
     ``by_words`` is much faster but suits only some tokenizers; see ``fragments.tokenizer_memo``.
 
     A null or empty text is the end id alone. Null ids come first, rows with equal ids are ordered by a hash of
@@ -60,19 +70,24 @@ def write_token_files(
     dtype = "<u2" if max(end_id, *Tokenizer.from_str(definition).get_vocab().values()) < 2**16 else "<u4"
     memo = PerWorker(docs.sparkSession, tokenizer_memo, definition, by_words)
 
-    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[_Part]:
+        total = 0
         for batch in batches:
             for rows in slices(batch["text"], ENCODED_AT_ONCE):
                 ids, bounds = memo.get()(Texts.of(batch["text"][rows]))
-                # The keys are copied, or they would keep the whole batch of texts in memory.
-                keys = pa.array(batch["key"].field("id")[rows].to_pylist(), pa.int64())
-                yield keys, np.insert(ids.astype(dtype), bounds[1:], end_id), np.diff(bounds) + 1
+                ids, bounds = np.insert(ids.astype(dtype), bounds[1:], end_id), bounds + np.arange(len(bounds))
+                keys = batch["key"].field("id")[rows].to_pylist()
+                shards, firsts = np.unique((total + bounds[:-1]) // tokens_per_shard, return_index=True)
+                for shard, first, stop in zip(shards, firsts, [*firsts[1:], len(keys)], strict=True):
+                    own = bounds[first : stop + 1]
+                    yield _Part(shard, keys[first:stop], ids[own[0] : own[-1]], np.diff(own))
+                total += len(ids)
 
     def write_range(folder: ShardFolder, number: int, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        parts, base = encoded(batches), 0
-        for sequence, first in enumerate(parts):
+        base = 0
+        for sequence, (_, parts) in enumerate(groupby(encoded(batches), lambda part: part.shard)):
             name = f"tokens-{number:05d}-{sequence:05d}"
-            offsets = _write_shard(folder, name, chain([first], parts), tokens_per_shard)
+            offsets = _write_shard(folder, name, parts)
             counts = {"n_docs": len(offsets) - 1, "n_tokens": int(offsets[-1]), "base": base}
             yield {"range": number, "sequence": sequence, "shard": name, "dtype": dtype, **counts}
             base += counts["n_tokens"]
@@ -82,17 +97,14 @@ def write_token_files(
     return commit_manifest(_with_global_bases(stored(write_shards(ordered, path, write_range, ENTRY_SCHEMA))), path)
 
 
-def _write_shard(folder: ShardFolder, name: str, parts: Iterator[tuple], enough_tokens: int) -> np.ndarray:
-    """Take parts until the shard is full, and return its offsets."""
-    all_keys, all_sizes, tokens = [], [], 0
+def _write_shard(folder: ShardFolder, name: str, parts: Iterator[_Part]) -> np.ndarray:
+    """Write a shard's three files, and return its offsets."""
+    all_keys, all_sizes = [], []
     with folder.create(f"{name}.bin") as file:
-        for keys, ids, sizes in parts:
-            file.write(ids.tobytes())
-            all_keys.append(keys)
-            all_sizes.append(sizes)
-            tokens += len(ids)
-            if tokens >= enough_tokens:
-                break
+        for part in parts:
+            file.write(part.ids.tobytes())
+            all_keys.append(pa.array(part.keys, pa.int64()))
+            all_sizes.append(part.sizes)
     offsets = bounds_of(np.concatenate(all_sizes))
     with folder.create(f"{name}.idx") as file:
         file.write(offsets.astype("<u8").tobytes())

@@ -27,7 +27,8 @@ def test_files_hold_all_ids_in_the_order_of_the_documents(spark, tmp_path, token
     shards = by_id(write(docs, folder, by_words=True, docs_per_range=60, tokens_per_shard=1000), "base")
     expected = [[*tokenizer.encode(text or "", add_special_tokens=False).ids, 2] for text in texts]
 
-    assert len({shard["range"] for shard in shards}) == 4 and len(shards) == 5
+    assert len({shard["range"] for shard in shards}) == 4 < len(shards)
+    assert all(np.fromfile(folder / f"{shard['shard']}.idx", "<u8")[-2] < 1000 for shard in shards)
     mapped = [np.memmap(folder / f"{shard['shard']}.bin", "<u2", mode="r") for shard in shards]
     assert np.concatenate(mapped).tolist() == [token for ids in expected for token in ids]
     starts = np.cumsum([0, *map(len, expected)])[:-1].tolist()
@@ -46,10 +47,10 @@ def test_null_and_repeated_ids_and_ids_beyond_16_bits(spark, tmp_path, tokenizer
     assert np.frombuffer(rows[1]["ids"], "<u4").tolist() == [*tokenizer.encode("c").ids, 70_000]
 
 
-@pytest.mark.parametrize("special", [[], ["́", "̇", "̌", "̸"], ["<|endoftext|>", "<|EndOfText|>"]])
+@pytest.mark.parametrize("special", [[], ["\u0301", "\u0307", "\u030c", "\u0338"], ["<|endoftext|>", "<|EndOfText|>"]])
 def test_encoding_by_words_equals_encoding_whole_texts(tokenizer, special):
     chance = random.Random(0)
-    alphabet = [*"  \n\taEIJs'.,!(12ΣİÉ×語", " ", "　", "'LL", *special]
+    alphabet = [*"  \n\taEIJs'.,!(12ΣİÉ×語", "\u00a0", "\u3000", "'LL", *special]
     texts = ["".join(chance.choices(alphabet, k=chance.randrange(25))) for _ in range(3000)]
     ids, bounds = tokenizer_memo(tokenizer.to_str())(batch(texts))
     found = [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:], strict=False)]
