@@ -1,5 +1,6 @@
 """Tokenise each distinct word once. Texts are cut where no token can reach across, and results are remembered."""
 
+import re
 import string
 from array import array
 from collections.abc import Callable, Iterable
@@ -11,6 +12,7 @@ from tokenizers import Tokenizer
 from matchcast.llm.texts import Texts, byte_class, dense_codes
 
 LETTERS = byte_class(string.ascii_letters.encode())
+PLAIN_LETTERS = string.ascii_lowercase + "".join(filter(str.islower, map(chr, range(0xDF, 0x100))))
 # The letters from À to ÿ are this byte followed by one of those.
 LATIN_LEAD = 0xC3
 LATIN_LETTER_ENDS = byte_class(bytes(chr(code).encode()[1] for code in range(0xC0, 0x100) if chr(code).isalpha()))
@@ -56,10 +58,10 @@ def divides_any(cuts: Callable[[np.ndarray], np.ndarray], tokens: Iterable[str])
 class FragmentMemo:
     """Maps texts to 32-bit integers, fragment by fragment, in a bounded amount of memory.
 
-    ``encode`` gets fragments that have not been seen, and returns the integers of each.
+    ``encode`` gives the integers of a fragment that has not been seen.
     """
 
-    def __init__(self, cuts: Callable[[np.ndarray], np.ndarray], encode: Callable[[list[str]], Iterable[list[int]]]):
+    def __init__(self, cuts: Callable[[np.ndarray], np.ndarray], encode: Callable[[str], list[int]]):
         self._cuts, self._encode = cuts, encode
         self._known: dict[bytes, bytes] = {}
         self._bytes = 0
@@ -72,9 +74,8 @@ class FragmentMemo:
         codes, distinct = dense_codes(fragments.to_arrow())
         keys = distinct.to_numpy(zero_copy_only=False).tolist()
         packed = list(map(self._known.get, keys))
-        unseen = [i for i, value in enumerate(packed) if value is None]
-        for i, integers in zip(unseen, self._encode([keys[i].decode() for i in unseen]), strict=True):
-            packed[i] = self._known[keys[i]] = array("i", integers).tobytes()
+        for i in [i for i, value in enumerate(packed) if value is None]:
+            packed[i] = self._known[keys[i]] = array("i", self._encode(keys[i].decode())).tobytes()
             self._bytes += len(keys[i]) + len(packed[i]) + MEMO_ENTRY_OVERHEAD
         joined = Texts.of(pa.array(packed, pa.large_binary()).take(codes))
         return joined.data.view(np.int32), joined.bounds[bounds] // 4
@@ -86,6 +87,32 @@ class FragmentMemo:
             self._bytes -= len(key) + len(value) + MEMO_ENTRY_OVERHEAD
 
 
+def _fragment_encoder(tokenizer: Tokenizer) -> Callable[[str], list[int]]:
+    """Most fragments are a space and a lower-case word. If the tokenizer only respells those letter by letter, they
+    go straight to its model, which takes a third of the time of the whole pipeline."""
+
+    def pieces(text: str) -> list[str]:
+        text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)] if tokenizer.pre_tokenizer else []
+
+    spelling = {ord(letter): "".join(pieces(letter)) for letter in PLAIN_LETTERS}
+    space = "".join(pieces(" a")).removesuffix("a")
+    is_plain, tokenize = re.compile(f" [{PLAIN_LETTERS}]+").fullmatch, tokenizer.model.tokenize
+    respells = pieces(f" {PLAIN_LETTERS}") == [space + PLAIN_LETTERS.translate(spelling)]
+    direct = respells and not any(set(token) <= {" ", *PLAIN_LETTERS} for token in _added_tokens(tokenizer))
+
+    def encode(fragment: str) -> list[int]:
+        if direct and is_plain(fragment):
+            return [token.id for token in tokenize(space + fragment[1:].translate(spelling))]
+        return tokenizer.encode(fragment, add_special_tokens=False).ids
+
+    return encode
+
+
+def _added_tokens(tokenizer: Tokenizer) -> list[str]:
+    return [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+
+
 def _folding(tokenizer: Tokenizer) -> bytes:
     """A byte table that turns capitals to lower case, and line feeds to spaces, if the normaliser does so anyway."""
     table = bytearray(range(256))
@@ -104,14 +131,10 @@ def tokenizer_memo(definition: str, by_words: bool = True) -> Callable[[Texts],
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-
-    def encode(fragments: list[str]) -> list[list[int]]:
-        return [tokenizer.encode(fragment, add_special_tokens=False).ids for fragment in fragments]
-
+    added = _added_tokens(tokenizer)
     if not by_words or divides_any(after_words, added):
-        return FragmentMemo(nowhere, encode)
-    memo, folding = FragmentMemo(after_words, encode), _folding(tokenizer)
+        return FragmentMemo(nowhere, lambda text: tokenizer.encode(text, add_special_tokens=False).ids)
+    memo, folding = FragmentMemo(after_words, _fragment_encoder(tokenizer)), _folding(tokenizer)
     unfoldable = [*COMBINING_MARK_LEADS, *(token.encode().translate(folding) for token in added)]
 
     def encode_folded(texts: Texts) -> tuple[np.ndarray, np.ndarray]:

@@ -77,7 +77,7 @@ class ViterbiCounter:
         rules = [_around_words] if vocabulary.byte_fallback else []
         rules += [_before_word_marks] if vocabulary.byte_fallback or WORD_MARK in vocabulary.scores else []
         cuts = next((rule for rule in rules if not divides_any(rule, vocabulary.scores)), nowhere)
-        self._memo = FragmentMemo(cuts, lambda fragments: ([self._count(fragment)] for fragment in fragments))
+        self._memo = FragmentMemo(cuts, lambda fragment: [self._count(fragment)])
 
     def __call__(self, column: pa.Array) -> np.ndarray:
         if self._normaliser is not None:
