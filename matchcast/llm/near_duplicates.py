@@ -16,7 +16,7 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchcast.llm.components import connected_components
@@ -24,6 +24,7 @@ from matchcast.llm.expressions import row_key, whole_text
 from matchcast.llm.minhash import band_keys, shingle_sets, sketches
 from matchcast.llm.tasks import as_lookup, stored, with_computed
 from matchcast.llm.texts import Texts, lists
+from matchcast.operators.ranking import top_per_group
 
 FIRST_HUBS, HUB_GROWTH = 2, 64
 
@@ -225,7 +226,12 @@ def drop_near_duplicates(
 
     Of rows with the same id and text, one stays.
     """
-    leaving = stored(_classes(_texts(docs, id_col, text_col), similarity).where("key != first").select("key"))
+    keys = _classes(_texts(docs, id_col, text_col), similarity).groupBy("key", "first").count()
+    exceptions = stored(keys.selectExpr("key", "key = first AS stays", "count").where("NOT stays OR count > 1"))
     rows = docs.select(row_key(id_col, text_col).alias("key"), F.struct("*").alias("row"))
-    copy = F.row_number().over(Window.partitionBy("key").orderBy(F.xxhash64(F.col("row").cast("string"))))
-    return rows.join(leaving, "key", "left_anti").withColumn("copy", copy).where("copy = 1").select("row.*")
+    kept, repeated = rows.join(as_lookup(exceptions), "key", "left_anti"), exceptions.where("stays")
+    if not repeated.isEmpty():
+        copies = rows.join(as_lookup(repeated), "key", "left_semi")
+        one_each = top_per_group(copies, ["key"], [F.xxhash64(F.col("row").cast("string"))], 1, "copy")
+        kept = kept.union(one_each.drop("copy"))
+    return kept.select("row.*")
