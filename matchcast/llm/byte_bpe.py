@@ -1,6 +1,7 @@
 """Byte-level BPE: texts to token ids with character offsets, and ids back to the very same bytes."""
 
 import base64
+import json
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -17,6 +18,8 @@ from matchcast.llm.texts import Texts, bounds_of, lists, owners
 
 # The split pattern that belongs to the 50k byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Encoding is a pipeline's last step, when the executors' heaps are at their largest and leave workers little room.
+WORD_MEMO_BYTES = 24 << 20
 
 
 def byte_table() -> list[str]:
@@ -63,7 +66,7 @@ class ByteBpe:
 
 def _token_bytes(definition: str) -> Texts:
     """The bytes of each id, by reversing the byte table. Unused ids, and one more at the end, hold U+FFFD."""
-    vocabulary = Tokenizer.from_str(definition).get_vocab()
+    vocabulary = json.loads(definition)["model"]["vocab"]
     reverse = {ord(character): byte for byte, character in enumerate(byte_table())}
     tokens = ["\ufffd".encode()] * (max(vocabulary.values()) + 2)
     for token, number in vocabulary.items():
@@ -86,7 +89,7 @@ def encode(docs: DataFrame, bpe: ByteBpe, text_col: str = "text", offsets: bool
     Every row is encoded on its own, whatever its length and however often it is repeated; input columns named like
     the outputs are replaced.
     """
-    memo = PerWorker(docs.sparkSession, tokenizer_memo, bpe.definition, bpe.by_words)
+    memo = PerWorker(docs.sparkSession, tokenizer_memo, bpe.definition, bpe.by_words, WORD_MEMO_BYTES)
     tokens = PerWorker(docs.sparkSession, _token_bytes, bpe.definition)
     names = ["ids", "starts", "ends"] if offsets else ["ids"]
 
@@ -125,7 +128,7 @@ def decode(encoded: DataFrame, bpe: ByteBpe, ids_col: str = "ids") -> DataFrame:
 
 def round_trip(docs: DataFrame, bpe: ByteBpe, text_col: str = "text") -> DataFrame:
     """Add the ``ids`` of ``encode`` and their ``decoded_bytes``, with one Python worker per task instead of two."""
-    memo = PerWorker(docs.sparkSession, tokenizer_memo, bpe.definition, bpe.by_words)
+    memo = PerWorker(docs.sparkSession, tokenizer_memo, bpe.definition, bpe.by_words, WORD_MEMO_BYTES)
     tokens = PerWorker(docs.sparkSession, _token_bytes, bpe.definition)
 
     def compute(column: pa.Array) -> list[pa.Array]:

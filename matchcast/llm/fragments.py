@@ -56,19 +56,21 @@ def divides_any(cuts: Callable[[np.ndarray], np.ndarray], tokens: Iterable[str])
 
 
 class FragmentMemo:
-    """Maps texts to 32-bit integers, fragment by fragment, in a bounded amount of memory.
+    """Maps texts to 32-bit integers, fragment by fragment, remembering about ``max_bytes`` of them.
 
     ``encode`` gives the integers of a fragment that has not been seen.
     """
 
-    def __init__(self, cuts: Callable[[np.ndarray], np.ndarray], encode: Callable[[str], list[int]]):
-        self._cuts, self._encode = cuts, encode
+    def __init__(
+        self, cuts: Callable[[np.ndarray], np.ndarray], encode: Callable[[str], list[int]], max_bytes: int | None = None
+    ):
+        self._cuts, self._encode, self._max_bytes = cuts, encode, max_bytes or MEMO_BYTES
         self._known: dict[bytes, bytes] = {}
         self._bytes = 0
 
     def __call__(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The integers of all texts in one array, and the bounds of each text in it."""
-        if self._bytes > MEMO_BYTES:
+        if self._bytes > self._max_bytes:
             self._forget_newest()
         fragments, bounds = texts.cut(self._cuts(texts.data))
         codes, distinct = dense_codes(fragments.to_arrow())
@@ -82,7 +84,7 @@ class FragmentMemo:
 
     def _forget_newest(self) -> None:
         """Frequent fragments are met early, so the half that came last is the one to do without."""
-        while self._bytes > MEMO_BYTES // 2:
+        while self._bytes > self._max_bytes // 2:
             key, value = self._known.popitem()
             self._bytes -= len(key) + len(value) + MEMO_ENTRY_OVERHEAD
 
@@ -122,7 +124,9 @@ def _folding(tokenizer: Tokenizer) -> bytes:
     return bytes(table)
 
 
-def tokenizer_memo(definition: str, by_words: bool = True) -> Callable[[Texts], tuple[np.ndarray, np.ndarray]]:
+def tokenizer_memo(
+    definition: str, by_words: bool = True, max_bytes: int | None = None
+) -> Callable[[Texts], tuple[np.ndarray, np.ndarray]]:
     """The ids that a tokenizer, given as JSON, assigns without adding special tokens, truncating or padding.
 
     ``by_words`` requires that its pre-tokenizer always splits before white space and between a letter and
@@ -133,8 +137,8 @@ def tokenizer_memo(definition: str, by_words: bool = True) -> Callable[[Texts],
     tokenizer.no_padding()
     added = _added_tokens(tokenizer)
     if not by_words or divides_any(after_words, added):
-        return FragmentMemo(nowhere, lambda text: tokenizer.encode(text, add_special_tokens=False).ids)
-    memo, folding = FragmentMemo(after_words, _fragment_encoder(tokenizer)), _folding(tokenizer)
+        return FragmentMemo(nowhere, lambda text: tokenizer.encode(text, add_special_tokens=False).ids, max_bytes)
+    memo, folding = FragmentMemo(after_words, _fragment_encoder(tokenizer), max_bytes), _folding(tokenizer)
     unfoldable = [*COMBINING_MARK_LEADS, *(token.encode().translate(folding) for token in added)]
 
     def encode_folded(texts: Texts) -> tuple[np.ndarray, np.ndarray]:

@@ -1,7 +1,10 @@
 """How the operators run on a cluster: Arrow batches of bounded size, models shared per worker, stored steps."""
 
+import ctypes
+import gc
 import os
 import pickle
+import sys
 from collections.abc import Callable, Iterator, Sequence
 from pathlib import Path
 from typing import Any, Generic, TypeVar
@@ -26,10 +29,17 @@ BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def limit_batch_bytes(spark: SparkSession) -> None:
+def limit_batch_bytes(spark: SparkSession, n_slices: int = 8) -> None:
     """Ten thousand documents make a large batch, so cap batches by bytes, unless the session has its own cap."""
     if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(BATCH_BYTES_SETTING, str(8 * SLICE_BYTES))
+        spark.conf.set(BATCH_BYTES_SETTING, str(n_slices * SLICE_BYTES))
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. Workers are reused, and would each keep the peak of all earlier steps."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
 
 
 def slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
@@ -55,7 +65,7 @@ def with_computed(df: DataFrame, schema: str, compute: Callable[..., Sequence[An
     ``compute`` gets one Arrow array per input, in slices sized by the first, and returns one array per new column.
     Only the inputs travel to Python.
     """
-    limit_batch_bytes(df.sparkSession)
+    limit_batch_bytes(df.sparkSession, n_slices=3)
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 
@@ -64,6 +74,7 @@ def with_computed(df: DataFrame, schema: str, compute: Callable[..., Sequence[An
             columns = batch.flatten()
             for rows in slices(columns[0]):
                 yield record_batch(compute(*(column[rows] for column in columns)), arrow_schema).to_struct_array()
+        release_memory()
 
     arguments = F.struct(*(column.alias(f"input{i}") for i, column in enumerate(inputs)))
     carried = [f"`{name.replace('`', '``')}`" for name in df.drop(*fields.names).columns]
@@ -83,7 +94,9 @@ class PerWorker(Generic[T]):
         slot = self._broadcast.value
         if "built" not in slot:
             build, arguments = pickle.loads(slot["recipe"])
+            gc.collect()
             slot["built"] = build(*arguments)
+            release_memory()
         return slot["built"]
 
 
