@@ -1,11 +1,13 @@
 """Column expressions on texts and on arrays of spans. All of them run in the JVM."""
 
+import string
 from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SPANS = "array<struct<start:bigint,end:bigint>>"
+TERM_PATTERN = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 BEYOND_ANY_TEXT = 2**62
 UTF32_BYTE_ORDER_MARK = b"\x00\x00\xfe\xff"
 
@@ -15,6 +17,12 @@ def whole_text(name: str) -> Column:
     return F.coalesce(F.make_valid_utf8(F.col(name).cast("string")), F.lit(""))
 
 
+def terms_of(text: Column) -> Column:
+    """A text's runs of digits, letters and non-ASCII characters, in order, with A to Z in lower case."""
+    lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.regexp_extract_all(lowered, F.lit(TERM_PATTERN), 0)
+
+
 def row_key(id_col: str, text_col: str) -> Column:
     """A join key that is never null. Rows share it only if both their ids and their texts are equal."""
     return F.struct(F.col(id_col).alias("id"), F.xxhash64(whole_text(text_col)).alias("text_hash"))

@@ -1,17 +1,19 @@
 """Ready-made corpus reports. Each is a function of ``(spark, data_dir)`` and covers a whole table.
 
-``data_dir`` holds Parquet tables: ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality),
-``benchmark`` (item_id, text) and ``pages`` (page_id, url, html). The reports give counts and digests in place of the
-operators' bulky outputs, so that two runs or two implementations can be compared.
+``data_dir`` holds Parquet tables: ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality,
+toxic), ``benchmark`` (item_id, text), ``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding). The
+reports give counts and digests in place of the operators' bulky outputs, so that two runs can be compared.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchcast.functions.numeric import double_array
 from matchcast.llm import byte_bpe
 from matchcast.llm.credentials import find_credentials
 from matchcast.llm.decontamination import find_contamination
 from matchcast.llm.expressions import joined_sha256
+from matchcast.llm.lexical_search import build_index, search
 from matchcast.llm.near_duplicates import find_near_duplicates
 from matchcast.llm.quality_classifier import fit_quality_classifier, score_quality
 from matchcast.llm.quality_rules import REPORTED_COUNTS, apply_quality_rules, fit_quality_rules
@@ -19,7 +21,9 @@ from matchcast.llm.repeats import remove_repeats
 from matchcast.llm.tasks import tokenizer_file
 from matchcast.llm.token_counts import UnigramVocabulary, count_tokens
 from matchcast.llm.token_files import read_token_files, write_token_files
+from matchcast.llm.toxicity import fit_toxicity, score_toxicity
 from matchcast.llm.warc import read_warc, write_warc
+from matchcast.llm.whitening import Grid, fit_whitening, identity_error, whiten
 from matchcast.runtime import new_folder
 
 BYTE_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
@@ -27,6 +31,8 @@ WORD_VOCABULARY = "word_bpe_49k.json"
 PIECE_VOCABULARY = "piece_bpe_32k.model"
 END_OF_DOCUMENT = 2
 MIN_QUALITY_SCORE = 0.7
+MIN_TOXIC_SCORE = 0.5
+EMBEDDING_GRID = Grid(steps=64, offset=1_000_000)
 STRONG_KINDS = ("assign", "access", "hex")
 
 
@@ -34,9 +40,9 @@ def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def held_out() -> Column:
-    """The quarter of the ids whose labels the classifier never sees. A null id is not among them."""
-    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+def held_out(one_in: int = 4, remainder: int = 2) -> Column:
+    """The share of the ids whose labels a classifier never sees. A null id is not among them."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % one_in == remainder, F.lit(False))
 
 
 def with_quality_score(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -144,3 +150,37 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "warc")
     write_warc(corpus_table(spark, data_dir, "pages"), folder)
     return read_warc(spark, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def best_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index the corpus, and rank the ten documents that match each benchmark item best by BM25."""
+    return search(build_index(corpus_table(spark, data_dir, "documents")), corpus_table(spark, data_dir, "benchmark"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each usable vector's 32 leading whitened components, with their share of the variance and a measured error."""
+    embeddings = corpus_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    whitening = fit_whitening(embeddings, n_components=32, grid=EMBEDDING_GRID)
+    values = whiten(embeddings, whitening).select("vec_id", "deviation", F.posexplode("whitened"))
+    return values.select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(whitening.n).cast("long").alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        double_array(whitening.explained)[F.col("pos")].alias("explained"),
+        F.lit(identity_error(embeddings, whitening)).alias("identity_error"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity score, verdict and number of toxic passages; a fifth of the labels is held out."""
+    docs, labels = (corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    unseen = held_out(one_in=5, remainder=0)
+    return score_toxicity(docs, fit_toxicity(docs, labels.where(~unseen))).select(
+        "doc_id",
+        unseen.alias("held_out"),
+        "score",
+        (F.col("score") >= MIN_TOXIC_SCORE).cast("int").alias("predicted"),
+        F.size("passages").cast("long").alias("n_passages"),
+    )

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,7 +23,8 @@ from pyspark.sql.types import ArrayType, StructType
 
 from matchcast.llm.expressions import let
 from matchcast.llm.tasks import limit_batch_bytes
-from matchcast.sources.files import exists, qualified
+from matchcast.runtime import new_folder
+from matchcast.sources.files import exists, list_names, qualified
 
 MANIFEST = "manifest"
 MAX_RANGES = 32_768
@@ -99,6 +101,25 @@ class ShardFolder:
         return pa.memory_map(path) if isinstance(file_system, fs.LocalFileSystem) else file_system.open_input_file(path)
 
 
+@dataclass(frozen=True)
+class SideTable:
+    """A table in the shared folder that each task streams for itself, so it is neither collected nor broadcast."""
+
+    folder: ShardFolder
+    names: tuple[str, ...]
+
+    def batches(self, n_rows: int) -> Iterator[pa.RecordBatch]:
+        for name in self.names:
+            with self.folder.open(name) as file:
+                yield from pq.ParquetFile(file).iter_batches(n_rows, use_threads=False)
+
+
+def side_table(df: DataFrame) -> SideTable:
+    spark, path = df.sparkSession, new_folder(df.sparkSession, "side")
+    df.write.parquet(path)
+    return SideTable(ShardFolder.at(spark, path), tuple(n for n in list_names(spark, path) if n.endswith(".parquet")))
+
+
 def read_array(file: pa.NativeFile, dtype: str, first: int, count: int) -> np.ndarray:
     """``count`` numbers of a flat file; of a memory-mapped one without copying them."""
     width = np.dtype(dtype).itemsize

@@ -1,5 +1,6 @@
 """A batch of texts as one run of bytes, so that tasks split, count and hash with NumPy instead of row by row."""
 
+import string
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,6 +16,7 @@ def byte_class(members: bytes) -> np.ndarray:
 
 
 ASCII_SPACE = byte_class(b" \t\n\v\f\r")
+BETWEEN_TERMS = ~byte_class((string.digits + string.ascii_letters).encode() + bytes(range(0x80, 0x100)))
 
 
 def bounds_of(sizes: np.ndarray) -> np.ndarray:

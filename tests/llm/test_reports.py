@@ -8,6 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pytest
 from tokenizers import Tokenizer
@@ -15,11 +16,12 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from matchcast.llm import queries
 from matchcast.llm.byte_bpe import ByteBpe
-from matchcast.llm.equivalent_sql import CONTAMINATION_SQL, WARC_RECORDS_SQL
+from matchcast.llm.equivalent_sql import BEST_MATCHES_SQL, CONTAMINATION_SQL, WARC_RECORDS_SQL
 from matchcast.llm.tasks import stored, tokenizer_file
 from tests.llm.corpus import by_id, documents, junk, labelled_corpus, prose, with_clashing_columns
 from tests.llm.test_near_duplicates import components_by_brute_force
 from tests.llm.test_repeats import removal_by_brute_force
+from tests.llm.test_whitening import assert_same_up_to_signs, whitening_by_brute_force
 from tests.support import assert_same_rows, to_pandas
 
 REPORTS = (
@@ -33,6 +35,8 @@ REPORTS = (
     queries.quality_scores,
     queries.unigram_token_counts,
     queries.warc_round_trip,
+    queries.best_matches,
+    queries.whitened_embeddings,
 )
 
 
@@ -63,14 +67,18 @@ def sha256_of(values):
 
 @pytest.mark.parametrize(
     ("report", "statement"),
-    [(queries.contamination_report, CONTAMINATION_SQL), (queries.warc_round_trip, WARC_RECORDS_SQL)],
-    ids=["contamination", "warc"],
+    [
+        (queries.contamination_report, CONTAMINATION_SQL),
+        (queries.warc_round_trip, WARC_RECORDS_SQL),
+        (queries.best_matches, BEST_MATCHES_SQL),
+    ],
+    ids=["contamination", "warc", "search"],
 )
 def test_a_report_equals_its_sql(rows_of, corpus_dir, report, statement):
     with duckdb.connect() as database:
         for name in ("documents", "benchmark", "pages"):
             database.sql(f"CREATE VIEW {name} AS FROM '{corpus_dir}/{name}.parquet'")
-        assert_same_rows(rows_of(report), database.sql(statement).to_arrow_table().to_pandas())
+        assert_same_rows(rows_of(report), database.sql(statement).to_arrow_table().to_pandas(), tolerance=0)
 
 
 def test_strong_credentials_are_those_of_three_plain_patterns(rows_of, texts):
@@ -116,6 +124,27 @@ def test_quality_reports_agree_with_the_labels(rows_of, corpus_dir):
     assert verdicts.merge(labels).query("not base_failed").eval("kept == quality").mean() >= 0.9
 
 
+def test_the_whitening_report_equals_brute_force(rows_of, corpus_dir):
+    vectors = pd.read_parquet(f"{corpus_dir}/embeddings.parquet").sort_values("vec_id").embedding.tolist()
+    whitened, deviations, explained = whitening_by_brute_force(vectors, 32)
+    found = rows_of(queries.whitened_embeddings)
+    wide = found.pivot(index="vec_id", columns="component")
+    assert list(wide.whitened.columns) == list(range(1, 33)) and set(found.n) == {len(vectors)}
+    assert_same_up_to_signs(wide.whitened.to_numpy(), whitened)
+    assert (wide.deviation.to_numpy().T == deviations).all() and found.identity_error.between(0, 1e-12).all()
+    np.testing.assert_allclose(wide.explained, np.tile(explained, (len(vectors), 1)))
+
+
+def test_the_toxicity_report_is_accurate_on_held_out_labels(spark):
+    folder = Path(os.environ["TEST_DATA_DIR"]) / "sf0.1"
+    scores = to_pandas(queries.toxicity_scores(spark, str(folder)))
+    assert sorted(scores.doc_id) == sorted(pd.read_parquet(folder / "documents.parquet").doc_id)
+    assert list(scores.held_out) == [zlib.crc32(str(doc_id).encode()) % 5 == 0 for doc_id in scores.doc_id]
+    assert scores.score.between(0, 1).all() and (scores.predicted == (scores.score >= 0.5)).all()
+    flagged = scores.merge(pd.read_parquet(folder / "labels.parquet")).query("held_out").groupby("toxic").predicted
+    assert flagged.mean()[0] <= 0.02 and flagged.mean()[1] >= 0.9
+
+
 def test_held_out_labels_have_no_effect_on_any_score(spark):
     docs, labels, _ = labelled_corpus(spark, size=60)
     docs = docs.selectExpr("*", "length(text) AS n_chars")
