@@ -2,7 +2,8 @@
 
 Every fold has its own scaling, weights and temperature, learnt from earlier games only. The win model's penalties
 are selected as for the model in service: by the season before the fold's, after training on the ones before that.
-All folds are fitted in the same passes over the games.
+All folds are fitted in the same passes over one stored copy of the games, each starting from the model that won its
+selection. A game carries its folds, and an identity its weights, as arrays, so no rows are shuffled per fold.
 """
 
 import logging
@@ -20,10 +21,11 @@ from matchcast.evaluation.metrics import METRICS, probability_metrics, score_err
 from matchcast.features.games import BOTH_SCORES
 from matchcast.functions.numeric import double_array, sigmoid
 from matchcast.models.linear import fit_ridges, linear_scores
+from matchcast.models.roster import Roster
 from matchcast.models.scaling import feature_array, fit_scalers, subsets_where
 from matchcast.models.scores import PROJECTIONS, RIDGE_PENALTY, SCORES, with_projections
 from matchcast.models.temperature import loss_curves
-from matchcast.models.win import IS_TRAINABLE, WIN_FEATURES, Penalties, fit_and_score, model_inputs, select_penalties
+from matchcast.models.win import IS_TRAINABLE, IndexedGames, Selection, model_inputs
 from matchcast.operators.holdout import cut_offs, draw
 from matchcast.runtime import checkpointed, collect_bounded, concurrently, report, small_table
 
@@ -67,8 +69,8 @@ def season_backtest(pregame_rows: DataFrame) -> DataFrame:
 
     results = []
     if folds:
-        penalties = _penalties_before(inputs, [int(fold.name) for fold in folds])
-        scored = _fit_and_score(inputs, folds, penalties, calibrates=["false"] * len(folds))
+        games, selection = _select_before(inputs, labels, [int(fold.name) for fold in folds])
+        scored = _fit_and_score(games, folds, selection, range(len(folds)), calibrates=["false"] * len(folds))
         curves = loss_curves(scored, ["fold"])
         temperatures = [curves[index,].best_temperature() for index in range(len(folds))]
         for fold, found in zip(folds, _metrics(scored, temperatures), strict=True):
@@ -90,12 +92,12 @@ def weekly_backtest(pregame_rows: DataFrame, season: int, seed: int = SEED) -> D
     results = []
     if folds:
         quotas = [_calibration_quotas(fold.earlier_labels) for fold in folds]
-        penalties, calibrates = concurrently(
+        (games, selection), calibrates = concurrently(
             inputs.sparkSession,
-            lambda: _penalties_before(inputs, [season]) * len(folds),
+            lambda: _select_before(inputs, labels, [season]),
             lambda: _held_out_conditions(inputs, folds, quotas),
         )
-        scored = _fit_and_score(inputs, folds, penalties, calibrates)
+        scored = _fit_and_score(games, folds, selection, [0] * len(folds), calibrates)
         curves = loss_curves(scored.where("calibrates"), ["fold"])
         temperatures = [
             curves[index,].safe_temperature() if sum(quota) else UNCALIBRATED_TEMPERATURE
@@ -168,26 +170,34 @@ def _held_out_conditions(inputs: DataFrame, folds: Sequence[Fold], quotas: Seque
     ]
 
 
-def _penalties_before(inputs: DataFrame, seasons: Sequence[int]) -> list[Penalties]:
-    """The penalties selected before each season; the default ones where nothing is left to train candidates on."""
-    games = inputs.where(IS_TRAINABLE)
-    (first,) = games.agg(F.min("season")).first()
+def _select_before(
+    inputs: DataFrame, labels: dict[tuple[int, int], Counter], seasons: Sequence[int]
+) -> tuple[IndexedGames, Selection]:
+    """The model selected before each season; the default one where nothing is left to train candidates on."""
+    trainable, first = inputs.where(IS_TRAINABLE), min(season for (season, _), count in labels.items() if count)
+    games = IndexedGames.of(trainable, Roster.of(trainable))
     trains = [f"season < {season - 1}" for season in seasons]
-    validates = [f"season = {season - 1} AND season > {first}" for season in seasons]
-    return select_penalties(games, trains, validates, len(WIN_FEATURES)).chosen
+    return games, games.select(trains, [f"season = {season - 1} AND season > {first}" for season in seasons])
 
 
 def _fit_and_score(
-    inputs: DataFrame, folds: Sequence[Fold], penalties: Sequence[Penalties], calibrates: Sequence[str]
+    games: IndexedGames, folds: Sequence[Fold], selection: Selection, selected: Sequence[int], calibrates: Sequence[str]
 ) -> DataFrame:
-    """Each fold's ``logit`` for the games it evaluates and for those it ``calibrates`` on."""
+    """Each fold's ``logit`` for the games it evaluates and for those it ``calibrates`` on.
+
+    ``selected`` says for each fold which model of the selection gives it its penalties and its starting point.
+    """
     held_out = list(zip(folds, calibrates, strict=True))
     trains = [f"{fold.earlier} AND NOT {condition}" for fold, condition in held_out]
-    scores = [f"{fold.evaluated} OR {condition}" for fold, condition in held_out]
-    games = inputs.where(IS_TRAINABLE).withColumn("own_fold", F.get(subsets_where([f.evaluated for f in folds]), 0))
-    scored = fit_and_score(games, trains, penalties, scores, keep=["label", "own_fold"])
-    return checkpointed(
-        scored.selectExpr("problem AS fold", "label AS y_home", "logit", "NOT problem <=> own_fold AS calibrates")
+    penalties = [selection.chosen[number] for number in selected]
+    models = games.fit(trains, penalties, selection.models.take(selected).coefficients)
+    scored = games.score(models, [f"{fold.evaluated} OR {condition}" for fold, condition in held_out])
+    own_fold = F.get(subsets_where([fold.evaluated for fold in folds]), 0).alias("own_fold")
+    return (
+        checkpointed(scored.select("label", own_fold, "logits"))
+        .selectExpr("*", "posexplode(logits) AS (fold, logit)")
+        .where("logit IS NOT NULL")
+        .selectExpr("fold", "label AS y_home", "logit", "NOT fold <=> own_fold AS calibrates")
     )
 
 

@@ -1,7 +1,7 @@
 """Looking teams up.
 
 The lookup tables grow with the number of teams, so these joins carry no broadcast hint: Spark broadcasts a
-table while its measured size allows it, and otherwise shuffles and splits the partitions of a hot team.
+table while its size allows it. Beyond that, ``left_lookup`` finds the hot teams and salts them.
 """
 
 from pyspark.sql import DataFrame
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from matchcast.config import SIDES
 from matchcast.functions.text import code, name_key
-from matchcast.operators.lookups import aggregate_as_lookup
+from matchcast.operators.lookups import aggregate_as_lookup, left_lookup
 from matchcast.operators.sides import attach_sides
 
 
@@ -17,12 +17,8 @@ def with_canonical(df: DataFrame, aliases: DataFrame, *columns: str) -> DataFram
     """Replace raw team codes by canonical ones: trimmed, upper-cased, then looked up once in ``aliases``."""
     lookup = aliases.selectExpr("alias_abbr AS _alias", "team_abbr AS _canonical")
     for column in columns:
-        cleaned = code(column)
-        df = (
-            df.join(lookup, cleaned == F.col("_alias"), "left")
-            .withColumn(column, F.coalesce("_canonical", cleaned))
-            .drop("_alias", "_canonical")
-        )
+        found = left_lookup(df.withColumn("_alias", code(column)), lookup, ["_alias"])
+        df = found.withColumn(column, F.coalesce("_canonical", "_alias")).drop("_alias", "_canonical")
     return df
 
 

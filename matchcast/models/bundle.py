@@ -1,10 +1,21 @@
-"""A folder of fitted models. Small parts are JSON documents; parts that grow with the data are tables."""
+"""A folder of fitted models, published as numbered versions.
 
+A version is one JSON document with every small part, and with the folders of the parts that grow with the data. Those
+folders are always new, and the document appears last and whole. A job that stops at any point therefore leaves the
+earlier version as it was, and a reader never gets parts of two trainings.
+"""
+
+import json
 import logging
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+import threading
+import uuid
+from collections import ChainMap
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import asdict, dataclass, field
 from typing import Any
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from matchcast.market.blend import Blend
@@ -17,13 +28,47 @@ from matchcast.sources import files
 
 log = logging.getLogger(__name__)
 
+_publishing = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Bundle:
-    """Saves and loads each fitted part under a fixed name. Saving a part again replaces it."""
+    """Saves and loads each fitted part under a fixed name. Saving a part again replaces it.
+
+    A save on its own publishes a version. Parts that belong together are saved within ``new_version``.
+    """
 
     spark: SparkSession
     folder: str
+    _held: ChainMap | None = field(default=None, repr=False, compare=False)
+
+    def versions(self) -> list[int]:
+        names = files.list_names(self.spark, f"{self.folder}/versions")
+        return [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
+
+    def draft(self, changes: Mapping[str, Any] | None = None, version: int | None = None) -> "Bundle":
+        """The latest or a given version with these changes. Later versions do not affect it, nor its saves them."""
+        parts = self._parts() if version is None else files.read_json(self.spark, self._path_of(version))
+        return Bundle(self.spark, self.folder, ChainMap({}, dict(changes or {}), parts))
+
+    @property
+    def changes(self) -> dict[str, Any]:
+        """What has been saved to this draft."""
+        return self._held.maps[0]
+
+    def publish(self, changes: Mapping[str, Any]) -> None:
+        """Add a version that is the latest with these parts replaced, unless that changes nothing."""
+        with _publishing:
+            number, latest = max(self.versions(), default=0) + 1, self._published()
+            if json.dumps(latest | dict(changes)) != json.dumps(latest):
+                files.publish_json(self.spark, self._path_of(number), latest | dict(changes))
+
+    @contextmanager
+    def new_version(self) -> Iterator["Bundle"]:
+        """A draft that is published if the block ends without an error. A draft stays unpublished for its owner."""
+        draft = self.draft()
+        yield draft
+        self._save_all(draft.changes)
 
     def save_feature_space(self, space: FeatureSpace) -> None:
         self._save("scalers", asdict(space))
@@ -38,15 +83,25 @@ class Bundle:
         return ScoreModels.from_dict(self._load("score_models"))
 
     def save_win_model(self, model: WinModel) -> None:
-        model.identities.write.mode("overwrite").parquet(f"{self.folder}/win_vocabularies")
-        self._save("win_model", {"features": dict(model.features), "form": asdict(model.form)})
+        """A new model starts uncalibrated, since the temperature of the one before does not apply to it."""
+        saved = {"features": dict(model.features), "form": asdict(model.form), "identities": _new_part("identities")}
+        model.identities.write.parquet(f"{self.folder}/{saved['identities']}")
+        self._save_all({"win_model": saved, "win_calibration": {}})
 
     def win_model(self) -> WinModel:
         saved = self._load("win_model")
         reader = self.spark.read.schema("domain string, token string, weight double")
-        identities = reader.parquet(f"{self.folder}/win_vocabularies")
+        identities = reader.parquet(f"{self.folder}/{saved['identities']}")
         return WinModel(saved["features"], LinearModel.from_dict(saved["form"]), identities)
 
+    def save_joint_win_model(self, model: PipelineModel) -> None:
+        part = _new_part("joint_win_model")
+        model.write().session(self.spark).save(f"{self.folder}/{part}")
+        self._save("joint_win_model", part)
+
+    def joint_win_model(self) -> PipelineModel:
+        return PipelineModel.read().session(self.spark).load(f"{self.folder}/{self._load('joint_win_model')}")
+
     def save_selected_model(self, features: Sequence[str], model: LinearModel) -> None:
         self._save("selected_model", {"features": list(features), "model": asdict(model)})
 
@@ -59,13 +114,14 @@ class Bundle:
 
     def temperature(self) -> float:
         """1 for a model that has not been calibrated."""
-        return self._load("win_calibration").get("temperature", 1.0) if self._has("win_calibration") else 1.0
+        return self._parts().get("win_calibration", {}).get("temperature", 1.0)
 
     def save_blend(self, blend: Blend) -> None:
         self._save("blend", asdict(blend))
 
     def blend(self) -> Blend | None:
-        return Blend.from_dict(self._load("blend")) if self._has("blend") else None
+        saved = self._parts().get("blend")
+        return saved and Blend.from_dict(saved)
 
     def save_report(self, name: str, table: DataFrame) -> None:
         """Log a small table of figures and keep it beside the models."""
@@ -79,11 +135,31 @@ class Bundle:
     def saved_report(self, name: str) -> list[dict]:
         return self._load(f"reports/{name}")
 
-    def _has(self, name: str) -> bool:
-        return files.exists(self.spark, f"{self.folder}/{name}.json")
+    def _path_of(self, version: int) -> str:
+        return f"{self.folder}/versions/{version:06d}.json"
+
+    def _published(self) -> dict[str, Any]:
+        versions = self.versions()
+        return files.read_json(self.spark, self._path_of(max(versions))) if versions else {}
+
+    def _parts(self) -> Mapping[str, Any]:
+        return self._published() if self._held is None else self._held
+
+    def _save_all(self, parts: Mapping[str, Any]) -> None:
+        as_stored = json.loads(json.dumps(parts))
+        if self._held is None:
+            self.publish(as_stored)
+        else:
+            self._held.update(as_stored)
 
     def _save(self, name: str, document: Any) -> None:
-        files.write_json(self.spark, f"{self.folder}/{name}.json", document)
+        self._save_all({name: document})
 
     def _load(self, name: str) -> Any:
-        return files.read_json(self.spark, f"{self.folder}/{name}.json")
+        if name not in (parts := self._parts()):
+            raise FileNotFoundError(f"no {name} is saved in {self.folder}")
+        return parts[name]
+
+
+def _new_part(name: str) -> str:
+    return f"parts/{name}-{uuid.uuid4().hex}"

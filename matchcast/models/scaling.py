@@ -36,6 +36,11 @@ class Scaler:
     scale: list[float]
     n_missing: list[int]
 
+    @classmethod
+    def neutral(cls, width: int) -> "Scaler":
+        """For features that are scaled already."""
+        return cls([0.0] * width, [1.0] * width, [0] * width)
+
     def apply(self, values: np.ndarray) -> np.ndarray:
         return np.where(np.isnan(values), 0.0, (values - self.mean) / self.scale)
 
@@ -88,7 +93,7 @@ def fit_scalers(rows: DataFrame, width: int, n_subsets: int) -> list[Scaler]:
         .groupBy("cell")
         .agg(F.sum("gaps"), *map(F.expr, merged_moments("x")))
     )
-    scalers = [Scaler([0.0] * width, [1.0] * width, [0] * width) for _ in range(n_subsets)]
+    scalers = [Scaler.neutral(width) for _ in range(n_subsets)]
     for cell, n_missing, n_known, mean, scatter in found.collect():
         scaler, position = scalers[cell // width], cell % width
         scaler.n_missing[position] = n_missing

@@ -1,126 +1,31 @@
-"""Bradley-Terry weights of teams, quarterbacks and coaches, and home advantage, from who beat whom.
+"""Bradley-Terry weights of teams, quarterbacks and coaches, and home advantage, from who beat whom."""
 
-There is a weight per identity, so the weights grow with the data and stay in a table. A pass joins them to the games
-and sums the slope of the log-loss, and its curvature along the search direction, back onto the identities. Only a
-few totals per problem are collected, from which follow the next step and direction (conjugate gradients).
-"""
+from pyspark.sql import DataFrame
 
-import math
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Row
-from pyspark.sql import functions as F
-
-from matchcast.features.vocabulary import TOKEN_COLUMNS, appearances
-from matchcast.functions.numeric import double_array
-from matchcast.runtime import small_table, written
+from matchcast.features.vocabulary import TOKEN_COLUMNS
+from matchcast.models.paired import Design, PairedModels, Problem, with_weights
+from matchcast.models.roster import Roster
+from matchcast.models.scaling import Scaler
+from matchcast.runtime import checkpointed, small_table
 
 STRENGTH_SCHEMA = "domain string, token string, n_games bigint, weight double"
 HOME = "home"
-MAX_PASSES = 1_000
 
-_IDENTITY = ["problem", "domain", "token"]
-_IS_HOME = f"domain = '{HOME}'"
-_TOTALS = (
-    f"max(abs(slope) / IF({_IS_HOME}, stiffness, penalty)) AS distance",
-    "sum(slope * direction) AS descent",
-    "sum(bend * direction) AS curvature",
-    "sum(bend * slope / stiffness) AS bend_by_slope",
-    "sum(bend * bend / stiffness) AS bend_by_bend",
-    "max(swing) AS swing",
-    f"first(struct(weight, direction, slope, bend, stiffness)) FILTER (WHERE {_IS_HOME}) AS home",
-)
 
-
-def fit_strengths(games: DataFrame, tolerance: float = 1e-8) -> DataFrame:
+def fit_strengths(games: DataFrame, penalty: float = 1.0, tolerance: float = 1e-9) -> DataFrame:
     """``STRENGTH_SCHEMA`` rows for decided games with canonical teams; none unless both labels occur.
 
-    The weights minimise summed log-loss plus half their summed squares. Home advantage is free.
+    The weights minimise summed log-loss plus half the ``penalty`` times their summed squares. Home advantage is free.
     """
     n_games, n_home_wins = games.selectExpr("count(*)", "count_if(y_home = 1)").first()
     if not 0 < n_home_wins < n_games:
         return small_table(games.sparkSession, [], STRENGTH_SCHEMA)
-    rows = games.selectExpr("0 AS problem", "game_id", "y_home AS label", "0D AS form_logit", *TOKEN_COLUMNS)
-    return fit_identity_weights(rows, [1.0], tolerance, home_advantage=True).drop("problem")
-
-
-def fit_identity_weights(
-    games: DataFrame, penalties: Sequence[float], tolerance: float, home_advantage: bool = False
-) -> DataFrame:
-    """``problem, domain, token, n_games, weight``: several fits, numbered like ``penalties``, in the same passes.
-
-    ``games`` have ``problem``, ``game_id``, the 0/1 ``label``, both sides' identities, and a ``form_logit`` that the
-    weights add to. Each problem minimises summed log-loss plus half its penalty times the squared weights, until no
-    weight is further than about ``tolerance`` from the minimum.
-    """
-    terms = written(appearances(games, ["problem", "game_id", "label", "form_logit"]))
-    weighted, home = terms.selectExpr("*", "0D AS weight", "0D AS direction"), [(0.0, 0.0)] * len(penalties)
-    finished: set[int] = set()
-    for _ in range(MAX_PASSES):
-        state = written(_one_pass(weighted, penalties, home, home_advantage))
-        totals = state.groupBy("problem").agg(*map(F.expr, _TOTALS)).collect()
-        # A finished problem stands still, so its weights do not depend on which others share its passes.
-        moves = [(0.0, 0.0)] * len(penalties)
-        for row in (row for row in totals if row.problem not in finished):
-            moves[row.problem] = step, kept = _next_move(row)
-            if own := row.home:
-                downhill = -(own.slope + step * own.bend) / own.stiffness
-                home[row.problem] = own.weight + step * own.direction, kept * own.direction + downhill
-        moved = state.withColumn("move", _of_problem(moves)).selectExpr(
-            *_IDENTITY,
-            "n_games",
-            "weight + move[0] * direction AS weight",
-            "move[1] * direction - (slope + move[0] * bend) / stiffness AS direction",
-        )
-        finished |= {row.problem for row in totals if row.distance < tolerance}
-        if len(finished) == len(totals):
-            return moved.drop("direction")
-        weighted = terms.join(moved.drop("n_games"), _IDENTITY)
-    raise ArithmeticError(f"the weights did not converge in {MAX_PASSES} passes")
-
-
-def _of_problem(values: Sequence) -> Column:
-    return double_array(values)[F.col("problem")]
-
-
-def _one_pass(weighted: DataFrame, penalties: Sequence[float], home: Sequence[tuple], fit_home: bool) -> DataFrame:
-    """Per identity: the loss's ``slope`` and ``stiffness`` in its weight, and how the slope ``bend``s along the
-    direction. Home advantage comes in as a number and rides back with each host, so it is never a join key."""
-    in_game = "OVER (PARTITION BY problem, game_id)"
-    own = "struct(domain, token, weight, direction)"
-    advantage = f"struct('{HOME}' AS domain, '{HOME}' AS token, home[0] AS weight, home[1] AS direction)"
-    owners = f"IF({fit_home} AND domain = 'team' AND sign = 1, array({own}, {advantage}), array({own}))"
-    sums = (
-        "count(*) AS n_games",
-        *(f"first({name}) AS {name}" for name in ("weight", "direction", "penalty")),
-        "sum(sign * (p - label)) + first(penalty * weight) AS slope",
-        "sum(sign * p * (1 - p) * swing) + first(penalty * direction) AS bend",
-        "sum(p * (1 - p)) + first(penalty) AS stiffness",
-        "max(abs(swing)) AS swing",
-    )
-    return (
-        weighted.withColumns({"home": _of_problem(home), "penalty": _of_problem(penalties)})
-        .selectExpr(
-            "*",
-            f"1 / (1 + exp(-form_logit - home[0] - sum(sign * weight) {in_game})) AS p",
-            f"home[1] + sum(sign * direction) {in_game} AS swing",
-        )
-        .selectExpr("problem", "penalty", "sign", "label", "p", "swing", f"inline({owners})")
-        .withColumn("penalty", F.expr(f"IF({_IS_HOME}, 0D, penalty)"))
-        .groupBy(*_IDENTITY)
-        .agg(*map(F.expr, sums))
+    roster = Roster.of(games)
+    rows = roster.with_slots(games.select("y_home", *TOKEN_COLUMNS)).selectExpr(
+        "CAST(array() AS array<double>) AS features", "slots", "y_home AS label", "array(0) AS subsets"
     )
-
-
-def _next_move(totals: Row) -> tuple[float, float]:
-    """The step along the direction, and the share of the direction that the next one keeps.
-
-    The step is Newton's, shortened where it would move some game's logit by more than 1. Given how fast the logistic
-    curvature can grow, it then always lowers the loss, without a pass to try it out.
-    """
-    if not totals.curvature:
-        return 0.0, 0.0
-    step = -totals.descent / totals.curvature
-    if (reach := abs(step) * totals.swing) > 1:
-        step *= (1 + math.log(reach)) / reach
-    return step, (totals.bend_by_slope + step * totals.bend_by_bend) / totals.curvature
+    design = Design(0, roster.n_slots)
+    untrained = PairedModels.untrained(design, [Scaler.neutral(0)], [Problem(0, penalty, penalty)])
+    (weights,) = untrained.fit(checkpointed(rows), tolerance).coefficients.T
+    advantage = small_table(games.sparkSession, [(HOME, HOME, n_games, weights[design.intercept])], STRENGTH_SCHEMA)
+    return with_weights(roster.table, weights[design.identities]).unionByName(advantage)

@@ -1,7 +1,7 @@
-"""The home-win model: a paired comparison of both sides' form, plus a weight for each team, passer and coach.
+"""The compact home-win model: a paired comparison of both sides' form, plus a weight for each team, passer and coach.
 
-The form part is a logistic regression of fixed width. Identities grow with the data, so their weights are a
-table that is fitted to what form leaves unexplained, and applied, by joins; it never has to fit on one machine.
+Form and identities are fitted together (see ``paired``). The fitted weights are kept as a table and applied by joins,
+so scoring a week costs what that week has. ``joint`` has the model on every feature.
 """
 
 from collections.abc import Mapping, Sequence
@@ -9,16 +9,20 @@ from dataclasses import dataclass
 from itertools import product
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchcast.config import WEEK
 from matchcast.features.pregame import EFFICIENCY_METRICS
 from matchcast.features.vocabulary import TOKEN_COLUMNS, appearances
-from matchcast.functions.numeric import finite_or_null, logit_loss
-from matchcast.models.linear import LinearModel, LogisticProblem, fit_logistic, linear_scores
+from matchcast.functions.numeric import finite_or_null
+from matchcast.models.linear import LinearModel, linear_scores
+from matchcast.models.paired import Design, PairedModels, Problem, with_weights
+from matchcast.models.roster import Roster
 from matchcast.models.scaling import fit_scalers, subsets_where
-from matchcast.models.strengths import fit_identity_weights
+from matchcast.operators.lookups import left_lookup
+from matchcast.runtime import checkpointed
 
 CONTEXT = ("rest_diff", "is_div", "is_prime", "temp", "wind", "precip", "snow", "altitude_flag")
 COMPARED = (
@@ -39,8 +43,10 @@ FORM_PENALTIES = (1_000.0, 300.0, 100.0, 30.0, 10.0)
 IDENTITY_PENALTIES = (100.0, 30.0)
 # Keeps home advantage finite in a training set that has only one label.
 INTERCEPT_PENALTY = 0.25
-IDENTITY_TOLERANCE = 1e-3
+TOLERANCE = 1e-4
 
+LABEL = "IF(home_score = away_score, NULL, int(home_score > away_score))"
+IS_FINITE = "greatest(array_max(features), -array_min(features), 0D) < double('inf')"
 IS_TRAINABLE = "label IS NOT NULL AND is_finite"
 
 
@@ -51,6 +57,9 @@ class Penalties(NamedTuple):
     identity: float | None = 100.0
 
 
+CANDIDATES = [Penalties(form, identity) for identity, form in product((None, *IDENTITY_PENALTIES), FORM_PENALTIES)]
+
+
 @dataclass(frozen=True)
 class WinModel:
     """``features`` maps names to SQL over pre-game rows; ``identities`` is ``domain, token, weight``."""
@@ -64,14 +73,14 @@ class WinModel:
         cls, games: DataFrame, trains: str, validates: str, features: Mapping[str, str] = WIN_FEATURES
     ) -> tuple["WinModel", list[dict]]:
         """The best model for stored, trainable ``model_inputs``, and the validation loss of each candidate."""
-        selection = select_penalties(games, [trains], [validates], len(features))
-        (chosen,), (losses,) = selection.chosen, selection.losses
-        # A model without weights still lists its identities, in order to tell who is unknown.
-        problem, weight = (IDENTITY_PENALTIES.index(chosen.identity), "weight") if chosen.identity else (0, "0D")
-        weights = selection.weights.where(f"problem = {problem}")
-        identities = weights.selectExpr("domain", "token", f"{weight} AS weight")
+        roster = Roster.of(games.where(trains))
+        selection = IndexedGames.of(games, roster, len(features)).select([trains], [validates])
+        (chosen,), (losses,), (weights,) = selection.chosen, selection.losses, selection.models.coefficients.T
+        design, (scaler,) = selection.models.design, selection.models.scalers
+        form = LinearModel(scaler, weights[: design.width].tolist(), float(weights[design.intercept]))
+        identities = with_weights(roster.table, weights[design.identities]).drop("n_games")
         tried = [{**pair._asdict(), "loss": loss, "chosen": pair == chosen} for pair, loss in losses.items()]
-        return cls(features, selection.forms[0], identities), tried
+        return cls(features, form, identities), tried
 
     def score(self, inputs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """Per game of ``model_inputs``: the columns ``keep``, a finite ``logit`` and ``has_unknown_personnel``."""
@@ -81,84 +90,69 @@ class WinModel:
 
 
 class Selection(NamedTuple):
-    """Per training set: the best penalties, the loss of all that were tried, and the best form model.
-
-    ``weights`` has a problem for each training set and each of the ``IDENTITY_PENALTIES``, in that order.
-    """
+    """Per training set: the best penalties, the validation loss of all that were tried, and the best model."""
 
     chosen: list[Penalties]
     losses: list[dict[Penalties, float]]
-    forms: list[LinearModel]
-    weights: DataFrame
+    models: PairedModels
 
 
-def select_penalties(games: DataFrame, trains: Sequence[str], validates: Sequence[str], width: int) -> Selection:
-    """For each pair of SQL conditions on stored, trainable ``model_inputs``, the model with the least validation loss.
+@dataclass(frozen=True)
+class IndexedGames:
+    """Trainable ``model_inputs`` with their slots, stored once for any number of fits.
 
-    The candidates are every form model alone, and the best of those with identity weights at each penalty. Without
-    validation games the default ``Penalties`` stand. All training sets share the same passes.
+    Training sets are SQL conditions on the games. A game is never copied for the sets it is in.
     """
-    numbers = range(len(trains))
-    losses: list[dict[Penalties, float]] = [{} for _ in numbers]
-
-    def record(candidates: Sequence[tuple[int, Penalties]], scored: DataFrame) -> list[Penalties]:
-        for problem, loss in sorted(scored.groupBy("problem").agg(F.avg(logit_loss("logit", "label"))).collect()):
-            number, penalties = candidates[problem]
-            losses[number][penalties] = loss
-        return [min(tried, key=tried.get, default=Penalties()) for tried in losses]
-
-    alone = [(number, Penalties(form, None)) for number, form in product(numbers, FORM_PENALTIES)]
-    ladder = _fit_forms(games, trains, alone, width)
-    valid = _with_form_logits(games, ladder, [validates[number] for number, _ in alone])
-    best = record(alone, valid.withColumnRenamed("form_logit", "logit"))
-    forms = [ladder[alone.index((number, Penalties(best[number].form, None)))] for number in numbers]
-
-    full = [(n, Penalties(best[n].form, identity)) for n, identity in product(numbers, IDENTITY_PENALTIES)]
-    train, valid = (
-        _with_form_logits(games, [forms[number] for number, _ in full], [conditions[number] for number, _ in full])
-        for conditions in (trains, validates)
-    )
-    weights = fit_identity_weights(train, [penalties.identity for _, penalties in full], IDENTITY_TOLERANCE)
-    return Selection(record(full, add_identity_weights(valid, weights, ["label"], ["problem"])), losses, forms, weights)
 
+    rows: DataFrame
+    design: Design
 
-def fit_and_score(
-    games: DataFrame, trains: Sequence[str], penalties: Sequence[Penalties], scores: Sequence[str], keep: Sequence[str]
-) -> DataFrame:
-    """Fit one model per condition in ``trains``, and give its ``logit`` for the games of its condition in ``scores``.
-
-    ``problem`` is the model's number.
-    """
-    forms = _fit_forms(games, trains, list(enumerate(penalties)), len(WIN_FEATURES))
-    weighted = [condition if chosen.identity else "false" for condition, chosen in zip(trains, penalties, strict=True)]
-    identity_penalties = [chosen.identity or 0.0 for chosen in penalties]
-    weights = fit_identity_weights(_with_form_logits(games, forms, weighted), identity_penalties, IDENTITY_TOLERANCE)
-    return add_identity_weights(_with_form_logits(games, forms, scores), weights, keep, ["problem"])
+    @classmethod
+    def of(cls, games: DataFrame, roster: Roster, width: int = len(WIN_FEATURES)) -> "IndexedGames":
+        return cls(checkpointed(roster.with_slots(games).drop(*TOKEN_COLUMNS)), Design(width, roster.n_slots))
+
+    def select(self, trains: Sequence[str], validates: Sequence[str]) -> Selection:
+        """For each training set, the one of the ``CANDIDATES`` with the least loss on its validation set.
+
+        In a tie the simpler model wins. Without validation games the default ``Penalties`` stand.
+        """
+        tried = list(product(range(len(trains)), CANDIDATES))
+        models = self._fit(trains, tried, np.zeros((self.design.size, len(tried))))
+        losses: list[dict[Penalties, float]] = [{} for _ in trains]
+        for (number, penalties), loss in zip(tried, models.mean_losses(self._in(validates)), strict=True):
+            if loss is not None:
+                losses[number][penalties] = loss
+        chosen = [min(found, key=found.get, default=Penalties()) for found in losses]
+        return Selection(chosen, losses, models.take([tried.index(best) for best in enumerate(chosen)]))
 
+    def fit(
+        self, trains: Sequence[str], penalties: Sequence[Penalties], starts: np.ndarray | None = None
+    ) -> PairedModels:
+        """One model per training set. ``starts``, the coefficients of similar models, save passes."""
+        starts = np.zeros((self.design.size, len(trains))) if starts is None else starts
+        return self._fit(trains, list(enumerate(penalties)), starts)
 
-def _fit_forms(
-    games: DataFrame, trains: Sequence[str], candidates: Sequence[tuple[int, Penalties]], width: int
-) -> list[LinearModel]:
-    rows = games.withColumn("subsets", subsets_where(trains))
-    scalers = fit_scalers(rows, width, len(trains))
-    problems = [LogisticProblem(scalers[n], penalties.form, n, INTERCEPT_PENALTY) for n, penalties in candidates]
-    return fit_logistic(rows, problems)
+    def score(self, models: PairedModels, scores: Sequence[str]) -> DataFrame:
+        """The games that meet any of the conditions, with the array ``logits`` of the models whose condition it is."""
+        return self._in(scores).where("size(subsets) > 0").withColumn("logits", models.logits())
 
+    def _in(self, conditions: Sequence[str]) -> DataFrame:
+        return self.rows.withColumn("subsets", subsets_where(conditions))
 
-def _with_form_logits(games: DataFrame, forms: Sequence[LinearModel], conditions: Sequence[str]) -> DataFrame:
-    """A game's row for each ``problem`` whose condition it meets, with that problem's ``form_logit``."""
-    problem = F.explode(subsets_where(conditions))
-    scored = games.withColumn("logits", linear_scores(forms)).withColumn("problem", problem)
-    return scored.withColumn("form_logit", F.expr("logits[problem]"))
+    def _fit(self, trains: Sequence[str], wanted: Sequence[tuple[int, Penalties]], starts: np.ndarray) -> PairedModels:
+        rows = self._in(trains).select("features", "slots", "label", "subsets")
+        # Many conditions are costly to plan, so they are evaluated once instead of in every pass.
+        rows = checkpointed(rows) if len(trains) > 1 else rows
+        problems = [Problem(subset, *penalties, INTERCEPT_PENALTY) for subset, penalties in wanted]
+        scalers = fit_scalers(rows, self.design.width, len(trains))
+        return PairedModels(self.design, scalers, problems, starts).fit(rows, TOLERANCE)
 
 
 def model_inputs(pregame_rows: DataFrame, features: Mapping[str, str] = WIN_FEATURES) -> DataFrame:
     """Per game: identities, ``features``, whether they are all finite, and the ``label`` if there is a winner."""
     values = "array(" + ", ".join(f"double({sql})" for sql in features.values()) + ") AS features"
-    label = "IF(home_score = away_score, NULL, int(home_score > away_score)) AS label"
-    return pregame_rows.selectExpr("game_id", *WEEK, *TOKEN_COLUMNS, label, values).selectExpr(
-        "*", "greatest(array_max(features), -array_min(features), 0D) < double('inf') AS is_finite"
-    )
+    inputs = pregame_rows.selectExpr("game_id", *WEEK, *TOKEN_COLUMNS, f"{LABEL} AS label", values)
+    return inputs.selectExpr("*", f"{IS_FINITE} AS is_finite")
 
 
 def trainable_counts(inputs: DataFrame) -> DataFrame:
@@ -171,15 +165,11 @@ def trainable_counts(inputs: DataFrame) -> DataFrame:
     )
 
 
-def add_identity_weights(
-    games: DataFrame, weights: DataFrame, keep: Sequence[str], keys: Sequence[str] = ()
-) -> DataFrame:
+def add_identity_weights(games: DataFrame, weights: DataFrame, keep: Sequence[str]) -> DataFrame:
     """``logit``: ``form_logit`` plus the home side's weights minus the away side's. Unseen identities add 0."""
-    carried = ["game_id", *keys, *keep]
     return (
-        appearances(games, [*carried, "form_logit"])
-        .join(weights, [*keys, "domain", "token"], "left")
-        .groupBy(*carried)
+        left_lookup(appearances(games, ["game_id", *keep, "form_logit"]), weights, ["domain", "token"])
+        .groupBy("game_id", *keep)
         .agg(
             F.expr("max(form_logit) + coalesce(sum(sign * weight), 0D) AS logit"),
             F.expr("count(IF(domain = 'team', NULL, weight)) < 4 AS has_unknown_personnel"),

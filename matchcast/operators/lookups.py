@@ -1,10 +1,14 @@
-"""Building the one-row-per-key side of a join whose other side may have hot keys."""
+"""Joins with a table that has one row per key, while the other side may have hot keys."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Only this many of the most frequent keys are salted, so any other key holds less than this fraction of the rows.
+MAX_HOT_KEYS = 1_000
+
 
 def aggregate_as_lookup(df: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """``groupBy(keys).agg(...)``, shaped so that a join on the same keys can still split a hot key.
@@ -13,3 +17,36 @@ def aggregate_as_lookup(df: DataFrame, keys: Sequence[str], *aggregates: Column)
     by the keys as one struct keeps Spark from fusing this aggregate into the stage of that join.
     """
     return df.groupBy(F.struct(*keys).alias("_key")).agg(*aggregates).selectExpr("_key.*", "* EXCEPT (_key)")
+
+
+def will_be_broadcast(table: DataFrame) -> bool:
+    """Whether the planner's estimate of a table's size lies within the session's limit for broadcast joins."""
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+
+def heavy_hitters(df: DataFrame, key: Column, n_tasks: int) -> dict[int, int]:
+    """The values of a non-null integer key with more rows than one task's share, and how many shares each has."""
+    counts = df.select(key.alias("key")).rollup("key").count().orderBy(F.desc("count"))
+    found = dict(counts.take(MAX_HOT_KEYS + 1))
+    share = found.pop(None, 0) / n_tasks
+    return {value: math.ceil(count / share) for value, count in found.items() if count > max(share, 1)}
+
+
+def left_lookup(df: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left join that spreads hot keys over the tasks in any session, with or without adaptive execution.
+
+    If the lookup is too large to broadcast, one pass over the keys finds the ``heavy_hitters``. Their rows get a
+    salt from their content, which a retried task finds again, and only their lookup rows are copied for each salt.
+    """
+    if df.isStreaming or will_be_broadcast(lookup):
+        return df.join(lookup, list(keys), "left")
+    key = F.xxhash64(*(F.col(name).cast("string") for name in keys))
+    hot = heavy_hitters(df, key, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    if not hot:
+        return df.join(lookup, list(keys), "left")
+    # Several salts per share even out the chance that two of them meet in one task.
+    n_salts = F.coalesce(4 * F.try_element_at(F.map_from_arrays(F.lit([*hot]), F.lit([*hot.values()])), key), F.lit(1))
+    salted = df.withColumn("_salt", F.pmod(F.hash("*"), n_salts))
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return salted.join(copies, [*keys, "_salt"], "left").drop("_salt")

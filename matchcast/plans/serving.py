@@ -3,7 +3,7 @@
 import logging
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchcast.config import FIXTURE, WEEK
@@ -28,15 +28,35 @@ def in_slate(season: int, week: int | None) -> str:
 
 @dataclass(frozen=True)
 class Forecaster:
-    """The saved models with the stored tables they score: ``game_rows`` for points, ``pregame_rows`` for winners."""
+    """The saved models with the stored tables they score: ``game_rows`` for points, ``pregame_rows`` for winners.
+
+    With ``joint``, winners come from the model on every feature. Each call reads one version of the bundle.
+    """
 
     bundle: Bundle
     game_rows: DataFrame
     pregame_rows: DataFrame
+    joint: bool = False
+
+    def pinned(self) -> "Forecaster":
+        """This forecaster with the models as they are now, whatever is published later."""
+        return replace(self, bundle=self.bundle.draft())
+
+    def rate(self, games: Column | str) -> DataFrame:
+        """The games that meet a condition, with the win model's ``logit`` and the calibrated ``model_logit``."""
+        rows, kept = self.pregame_rows.where(games), [*WEEK, "label", "is_finite"]
+        if self.joint:
+            scored = self.bundle.joint_win_model().transform(rows)
+        else:
+            model, temperature = self.bundle.win_model(), F.lit(self.bundle.temperature())
+            scored = model.score(model_inputs(rows, model.features), kept).withColumn("temperature", temperature)
+        return scored.selectExpr(
+            "game_id", *kept, "has_unknown_personnel", "logit", "logit / temperature AS model_logit"
+        )
 
     def predict_pure(self, season: int, week: int | None, folder: str, align_scores: bool = False) -> DataFrame:
         """Write and return the model-only picks of one week, or of all of the season's if ``week`` is None."""
-        return export_picks(self._scored(season, week), folder, align_scores)
+        return export_picks(self.pinned()._scored(season, week), folder, align_scores)
 
     def predict_blended(
         self,
@@ -52,14 +72,15 @@ class Forecaster:
 
         With the market off (no ``lines``), or without a saved blend, this gives the model-only picks instead.
         """
-        blend = self.bundle.blend()
+        models = self.pinned()
+        blend = models.bundle.blend()
         if lines is None or blend is None:
             log.warning("giving model-only picks: %s", "the market is off" if lines is None else "no blend is saved")
             return self.predict_pure(season, week, folder, align_scores)
         if blend_weight is not None:
             blend = replace(blend, shrink_lambda=blend_weight)
 
-        served = self._scored(season, week).withColumn("p_home_model", served_probability())
+        served = models._scored(season, week).withColumn("p_home_model", served_probability())
         priced = with_consistency(served, align_scores).join(lines.select("game_id", *LINES), "game_id", "left")
         probabilities = ["p_market_cal", "p_home_model", "p_meta", "p_final", "edge"]
         blended = with_served_blend(priced, blend).select(*FIXTURE, *probabilities, *PROJECTIONS, "consistency_flag")
@@ -70,11 +91,10 @@ class Forecaster:
         slate = in_slate(season, week)
 
         def logits() -> DataFrame:
-            model = self.bundle.win_model()
-            scored = checkpointed(model.score(model_inputs(self.pregame_rows.where(slate), model.features), WEEK))
+            scored = checkpointed(self.rate(slate))
             unknown = scored.groupBy(*WEEK).agg(F.expr("count_if(has_unknown_personnel) AS n_games"))
             report(log, "games with an unknown quarterback or coach", unknown)
-            return scored.selectExpr("game_id", f"logit / {self.bundle.temperature()!r}D AS model_logit")
+            return scored.select("game_id", "model_logit")
 
         def points() -> DataFrame:
             return checkpointed(self.bundle.score_models().project(self.game_rows.where(slate)))

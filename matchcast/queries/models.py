@@ -18,7 +18,7 @@ from matchcast.plans.pricing import price_slate
 from matchcast.plans.review import review_season
 from matchcast.queries.common import AS_OF, canonical_games, new_bundle, new_workflow
 from matchcast.queries.matchups import EPA_FORM, SUMMARY_FEATURES, games_with_epa_form
-from matchcast.runtime import new_folder
+from matchcast.runtime import new_folder, written
 from matchcast.sources.feeds import Feeds
 
 _MODELS = ("train_score_models", "train_win_classifier")
@@ -39,6 +39,12 @@ def train_win_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.train_win_classifier(features.pregame_rows(Feeds(spark, data_dir)), new_bundle(spark))
 
 
+def train_joint_win_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every game's logit, in its parts, under one model of all pre-game features, identities and context gates."""
+    rows = written(features.pregame_rows(Feeds(spark, data_dir), full=True))
+    return training.train_joint_win_model(rows, new_bundle(spark))
+
+
 def select_by_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ever weaker penalties for a win model on EPA form, until validation log-loss stops improving."""
     games = games_with_epa_form(Feeds.declared(spark, data_dir))

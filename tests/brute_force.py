@@ -1,6 +1,7 @@
 """Slow, obvious, single-machine versions of what the models compute."""
 
 import numpy as np
+import pandas as pd
 
 
 def sigmoid(z):
@@ -25,18 +26,25 @@ def auc(score, y):
     return (np.sign(score[y == 1][:, None] - score[y == 0][None, :]).mean() + 1) / 2
 
 
-def logistic(x, y, penalty, intercept_penalty=0.0, offset=0.0):
-    """Weights and intercept, by many damped Newton steps."""
+def logistic(x, y, penalty, intercept_penalty=0.0):
+    """Weights and intercept, by many damped Newton steps. There is one penalty, or one per column."""
     design = np.column_stack([x, np.ones(len(x))])
-    ridge = np.diag([penalty] * (design.shape[1] - 1) + [intercept_penalty])
+    ridge = np.diag([*np.broadcast_to(penalty, design.shape[1] - 1), intercept_penalty])
     solution = np.zeros(design.shape[1])
     for _ in range(100):
-        p = sigmoid(design @ solution + offset)
+        p = sigmoid(design @ solution)
         slope = design.T @ (p - np.asarray(y)) + ridge @ solution
         solution -= np.linalg.solve((design.T * p * (1 - p)) @ design + ridge, slope) / 2
     return solution[:-1], solution[-1]
 
 
+def signed_identities(games):
+    """A column per team, quarterback and coach: 1 at home, -1 away."""
+    home, away = (games[[f"{side}_team", f"{side}_qb_id", f"{side}_coach"]] for side in ("home", "away"))
+    home, away = (pd.get_dummies(side, ["team", "qb", "coach"], dtype=float) for side in (home, away))
+    return home.sub(away, fill_value=0)
+
+
 def temperature(z, y, low, high):
     """The best temperature, by bisection on the slope of the loss."""
     margins = np.asarray(z) * (2 * np.asarray(y) - 1)

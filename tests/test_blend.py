@@ -1,5 +1,4 @@
 import hashlib
-import json
 import math
 from dataclasses import asdict
 
@@ -125,7 +124,7 @@ def test_shrunk_overlays_are_exported_for_every_week(spark, awkward_dir, tmp_pat
 def test_a_bundle_has_defaults_for_what_was_not_saved(spark, tmp_path):
     bundle = Bundle(spark, str(tmp_path))
     assert bundle.temperature() == 1 and bundle.blend() is None
-    (tmp_path / "blend.json").write_text(json.dumps(asdict(HOUSE_BLEND) | {"shrink_lambda": None}))
+    bundle.publish({"blend": asdict(HOUSE_BLEND) | {"shrink_lambda": None}})
     assert bundle.blend().shrink_lambda == 0.9
 
 

@@ -6,12 +6,12 @@ from matchcast.models import sums
 from matchcast.models.linear import LogisticProblem, fit_logistic, fit_ridge
 from matchcast.models.scaling import Scaler, feature_blocks, fit_scaler
 from matchcast.models.selection import PENALTY_LADDER, EarlyStopping
-from matchcast.models.strengths import fit_identity_weights
+from matchcast.models.strengths import fit_strengths
 from matchcast.models.temperature import loss_curves
 from matchcast.operators.checks import DataCheckError
 from matchcast.queries import models
 from matchcast.queries.matchups import EPA_FORM
-from matchcast.runtime import small_table
+from matchcast.runtime import checkpointed, small_table
 from tests import brute_force
 from tests.support import assert_same_rows, game, stated_result, write_feeds
 
@@ -109,11 +109,11 @@ def test_strengths_match_a_dense_fit(result, league_dir):
 
 def test_a_line_up_that_always_plays_together_is_rated_at_its_win_share(spark):
     games = spark.range(20_000).selectExpr(
-        "0 AS problem", "id AS game_id", "int(id % 5 < 2) AS label", "0D AS form_logit",
+        "int(id % 5 < 2) AS y_home",
         *(f"'ours' AS home_{name}" for name in ("team", "qb_id", "coach")),
         *(f"string(NULL) AS away_{name}" for name in ("team", "qb_id", "coach")),
     )
-    (strength,) = fit_identity_weights(games, [100.0], 1e-3).selectExpr("sum(weight)").first()
+    (strength,) = fit_strengths(checkpointed(games), 100.0, 1e-3).selectExpr("sum(weight)").first()
     assert brute_force.sigmoid(strength) == pytest.approx(0.4, abs=0.002)
 
 

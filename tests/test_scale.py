@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 from matchcast import runtime
 from matchcast.features import plays, team_weeks
 from matchcast.features.game_rows import attach_team_tables
+from matchcast.features.teams import with_canonical
 from matchcast.operators import one_hot
+from matchcast.operators.lookups import heavy_hitters
 from matchcast.operators.ranking import latest_per_key
 from matchcast.queries.catalog import all_queries
 from matchcast.sources.feeds import Feeds
 from matchcast.streaming.sink import by_week
-from tests.support import assert_same_rows, stated_result
+from tests.support import assert_same_rows, stated_result, to_pandas
 
 
 def final_plan(df):
@@ -104,3 +106,21 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=runtime.SHARED_FOLDER_SETTING):
         runtime.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_a_hot_code_is_spread_without_adaptive_execution_or_broadcasts(spark):
+    plain = spark.newSession()
+    plain.conf.set("spark.sql.adaptive.enabled", "false")
+    plain.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    codes = plain.range(30_000).selectExpr("id", "CASE id % 3 WHEN 0 THEN ' guest' WHEN 1 THEN string(id) END AS team")
+    aliases = plain.range(100).selectExpr("IF(id = 0, 'GUEST', string(id)) AS alias_abbr", "'X' AS team_abbr")
+    found = to_pandas(with_canonical(codes, aliases, "team").withColumn("task", F.spark_partition_id()))
+    assert found.task.value_counts().max() < 30_000 / 4
+    assert sorted(found.id) == list(range(30_000))
+    assert ((found.team == "X").sum(), found.team.isna().sum()) == (10_000 + 33, 10_000)
+
+
+def test_heavy_hitters_are_the_keys_beyond_a_task_s_share(spark):
+    keys = spark.range(1_000).selectExpr("CASE WHEN id < 500 THEN -1 WHEN id < 650 THEN -2 ELSE id END AS id")
+    assert heavy_hitters(keys, F.col("id"), 10) == {-1: 5, -2: 2}
+    assert heavy_hitters(keys.limit(0), F.col("id"), 10) == {}

@@ -16,6 +16,7 @@ from matchcast.features import pregame
 from matchcast.features.team_features import ROLLED_METRICS
 from matchcast.models import win
 from matchcast.models.bundle import Bundle
+from matchcast.models.roster import Roster
 from matchcast.models.scaling import feature_blocks
 from matchcast.models.scores import PROJECTIONS
 from matchcast.models.win import model_inputs
@@ -174,39 +175,34 @@ def test_the_weekly_backtest_calibrates_on_a_repeatable_fifth(rows, baseline, we
 
 def brute_force_logits(train, games, penalties):
     """A win model, fitted and applied on one machine."""
-
-    def signed_identities(part):
-        home, away = (part[[f"{side}_team", f"{side}_qb_id", f"{side}_coach"]] for side in ("home", "away"))
-        home, away = (pd.get_dummies(side, ["team", "qb", "coach"], dtype=float) for side in (home, away))
-        return home.sub(away, fill_value=0)
-
     raw_train, raw = (pd.DataFrame(np.stack(part.features)) for part in (train, games))
-    x_train, x = (brute_force.standardised(values, raw_train) for values in (raw_train, raw))
-    weights, intercept = brute_force.logistic(x_train, train.label, penalties.form, win.INTERCEPT_PENALTY)
-    if not penalties.identity:
-        return x @ weights + intercept
-    seen = signed_identities(train)
-    strengths, _ = brute_force.logistic(seen, train.label, penalties.identity, 1e15, x_train @ weights + intercept)
-    return x @ weights + intercept + signed_identities(games).reindex(columns=seen.columns, fill_value=0) @ strengths
+    seen = brute_force.signed_identities(train).columns if penalties.identity else []
+    x_train, x = (
+        np.hstack([brute_force.standardised(values, raw_train), identities.reindex(columns=seen)])
+        for values, identities in zip((raw_train, raw), map(brute_force.signed_identities, (train, games)), strict=True)
+    )
+    by_column = [penalties.form] * raw.shape[1] + [penalties.identity] * len(seen)
+    weights, intercept = brute_force.logistic(x_train, train.label, by_column, win.INTERCEPT_PENALTY)
+    return np.nan_to_num(x) @ weights + intercept
 
 
 def brute_force_penalties(train, valid):
     def loss(penalties):
         return brute_force.mean_logit_loss(brute_force_logits(train, valid, penalties), valid.label)
 
-    alone = min((win.Penalties(form, None) for form in win.FORM_PENALTIES), key=loss)
-    return min([alone, *(win.Penalties(alone.form, identity) for identity in win.IDENTITY_PENALTIES)], key=loss)
+    return min(win.CANDIDATES, key=loss)
 
 
 def test_models_with_and_without_identities_match_brute_force(rows, monkeypatch):
-    monkeypatch.setattr(win, "IDENTITY_TOLERANCE", 1e-6)
+    monkeypatch.setattr(win, "TOLERANCE", 1e-8)
     inputs = model_inputs(rows).where(win.IS_TRAINABLE)
     games, penalties = to_pandas(inputs), [win.Penalties(300.0, None), win.Penalties(30.0, 100.0)]
-    found = to_pandas(win.fit_and_score(inputs, ["season < 2022"] * 2, penalties, ["season = 2022"] * 2, []))
+    indexed = win.IndexedGames.of(inputs, Roster.of(inputs))
+    found = indexed.score(indexed.fit(["season < 2022"] * 2, penalties), ["season = 2022"] * 2)
     for problem, chosen in enumerate(penalties):
         scored = games.query("season == 2022")
         expected = scored[["game_id"]].assign(logit=brute_force_logits(games.query("season < 2022"), scored, chosen))
-        assert_same_rows(found.loc[found.problem == problem, ["game_id", "logit"]], expected, tolerance=1e-6)
+        assert_same_rows(found.selectExpr("game_id", f"logits[{problem}] AS logit"), expected, tolerance=1e-6)
 
 
 @pytest.mark.query("win_model_skill")
