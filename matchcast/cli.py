@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 from matchcast.config import DEFAULT_SPLIT, Split
 from matchcast.market.lines import SpreadSigns
 from matchcast.market.overlays import EXPORT_GUARDS, Guards
+from matchcast.operators.one_hot import MAX_FLAG_COLUMNS
 from matchcast.plans.ingest import land_feeds
 from matchcast.plans.pricing import price_slate
 from matchcast.plans.refresh import refresh_week
@@ -30,7 +31,8 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     split = Split(tuple(args.train), args.valid, args.test, args.live)
     feeds = Feeds(spark, args.feeds, args.seasons, dates_per_row=args.dates_per_row)
     signs = SpreadSigns(**dict.fromkeys(args.positive_favourites, 1))
-    flow = Workflow(feeds, args.base, split, args.today, args.packed, args.point_in_time, signs=signs)
+    options = {name: getattr(args, name) for name in ("joint", "max_venue_columns", "buckets")}
+    flow = Workflow(feeds, args.base, split, args.today, args.packed, args.point_in_time, signs=signs, **options)
     if args.stages:
         flow.run(*args.stages)
     else:
@@ -101,6 +103,9 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--today", type=dt.date.fromisoformat, default=dt.date.today())
     run.add_argument("--packed", action="store_true", help="keep the play-based features in array columns")
     run.add_argument("--point-in-time", action="store_true", help="give the score models pre-game knowledge only")
+    run.add_argument("--joint", action="store_true", help="pick winners with the model on every feature")
+    run.add_argument("--max-venue-columns", type=int, default=MAX_FLAG_COLUMNS, help="most roofs and surfaces")
+    run.add_argument("--buckets", type=int, help="buckets of the team-week tables (default: one per four cores)")
     run.add_argument("--dates-per-row", action="store_true", help="give each game its first valid date of any column")
     sources = {"nargs": "+", "choices": ("schedule", "odds"), "default": ()}
     run.add_argument("--positive-favourites", help="sources that give a home favourite a positive spread", **sources)

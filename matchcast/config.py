@@ -9,6 +9,9 @@ WEEK = ["season", "week"]
 TEAM_WEEK = ["season", "week", "team"]
 FIXTURE = ["game_id", "season", "week", "home_team", "away_team"]
 SIDES = ("home", "away")
+# The column by which tables that change week by week are cut, and its value for a row's own season and week.
+PERIOD = "period"
+GAME_WEEK = "100L * season + week"
 
 SEASONS = tuple(range(2018, 2026))
 REGULAR_SEASON = "REG"

@@ -3,7 +3,7 @@
 Plays are by far the largest table, so they are shuffled once, by game, with only the columns a job needs.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -49,16 +49,26 @@ def block_of(play_id: str = "play_id") -> str:
     return f"{play_id} div {PLAY_IDS_PER_BLOCK} AS play_block"
 
 
-def _blocks(plays: DataFrame) -> DataFrame:
+def as_bits(conditions: Mapping[str, str]) -> str:
+    """SQL for ``flags``, a bit per condition. Flags cross a shuffle so, as every field of a row takes eight bytes."""
+    return " + ".join(f"IF({sql}, {1 << bit}, 0)" for bit, sql in enumerate(conditions.values())) + " AS flags"
+
+
+def from_bits(conditions: Mapping[str, str]) -> list[str]:
+    return [f"shiftright(flags, {bit}) & 1 AS {name}" for bit, name in enumerate(conditions)]
+
+
+def _blocks(plays: DataFrame, apart: Sequence[str] = ()) -> DataFrame:
     """One row per ``GAME_BLOCK`` with the set of its ``plays``, each a struct that starts with its id.
 
     A plain ``distinct`` would scatter a game's plays, and every later step by game or team would shuffle them
     all again. Gathering a block as a set drops copies before the shuffle, however many there are, and never
     holds more plays than a block has ids.
     """
+    fields = ["play_id", *other_columns(plays, [*PLAY_KEY, *apart])]
     return (
-        plays.selectExpr("game_id", f"{struct_sql(['play_id', *other_columns(plays, PLAY_KEY)])} AS play")
-        .groupBy("game_id", F.expr(block_of("play.play_id")))
+        plays.selectExpr("game_id", *apart, f"{struct_sql(fields)} AS play")
+        .groupBy("game_id", F.expr(block_of("play.play_id")), *apart)
         .agg(F.expr("collect_set(play) AS plays"))
     )
 
@@ -68,36 +78,37 @@ def distinct_plays(plays: DataFrame) -> DataFrame:
     return _blocks(plays).selectExpr(*GAME_BLOCK, "inline(plays)")
 
 
-def timed_plays(plays: DataFrame) -> DataFrame:
+def timed_plays(plays: DataFrame, apart: Sequence[str] = ()) -> DataFrame:
     """``distinct_plays`` with ``play_sec``: the clock used since the game's previous play, whichever team ran it.
 
     It is 0 where that is unknown or the clock ran backwards. A block's first play needs the clock from the block
-    before, which is looked up only if some game has several; Parquet statistics tell that without a scan.
+    before, which is looked up only if some game has several; Parquet statistics tell that without a scan. Plays that
+    differ in the non-null columns ``apart`` are timed as if they were of different games.
     """
     if plays.where(f"play_id >= {PLAY_IDS_PER_BLOCK} OR play_id <= -{PLAY_IDS_PER_BLOCK}").isEmpty():
-        blocks = _blocks(plays).selectExpr("*", "double(NULL) AS clock_before")
+        blocks = _blocks(plays, apart).selectExpr("*", "double(NULL) AS clock_before")
     else:
-        blocks = _blocks(plays).join(_clocks_before_blocks(plays), GAME_BLOCK, "left")
+        blocks = _blocks(plays, apart).join(_clocks_before_blocks(plays, apart), [*GAME_BLOCK, *apart], "left")
     earlier_clocks = f"slice(concat(array(clock_before), plays.{CLOCK}), 1, size(plays))"
     return (
         blocks.withColumn("plays", F.sort_array("plays"))
-        .selectExpr(*GAME_BLOCK, f"inline(arrays_zip(plays, {earlier_clocks})) AS (play, earlier_clock)")
-        .selectExpr(*GAME_BLOCK, "play.*", f"greatest(earlier_clock - play.{CLOCK}, 0D) AS play_sec")
+        .selectExpr(*GAME_BLOCK, *apart, f"inline(arrays_zip(plays, {earlier_clocks})) AS (play, earlier_clock)")
+        .selectExpr(*GAME_BLOCK, *apart, "play.*", f"greatest(earlier_clock - play.{CLOCK}, 0D) AS play_sec")
     )
 
 
-def _clocks_before_blocks(plays: DataFrame) -> DataFrame:
+def _clocks_before_blocks(plays: DataFrame, apart: Sequence[str]) -> DataFrame:
     """With sparse ids a game has as many blocks as plays, so its blocks are in turn cut into ranges."""
-    ends = plays.groupBy("game_id", F.expr(block_of())).agg(F.expr(f"max_by({CLOCK}, play_id) AS last_clock"))
+    ends = plays.groupBy("game_id", *apart, F.expr(block_of())).agg(F.expr(f"max_by({CLOCK}, play_id) AS last_clock"))
     looked_up = look_back_in_blocks(
-        in_range_blocks(ends, GAME_BLOCK),
-        key="game_id",
+        in_range_blocks(ends.withColumn("series", F.struct("game_id", *apart)), ["series", "play_block"]),
+        key="series",
         block="block",
         order=["play_block"],
         reach=1,
         columns=lambda over: {"clock_before": f"lag(last_clock) OVER ({over})"},
     )
-    return looked_up.select(*GAME_BLOCK, "clock_before").where("clock_before IS NOT NULL")
+    return looked_up.select(*GAME_BLOCK, *apart, "clock_before").where("clock_before IS NOT NULL")
 
 
 def scrimmage_plays(plays: DataFrame, measures: Collection[str]) -> DataFrame:
@@ -111,10 +122,8 @@ def scrimmage_plays(plays: DataFrame, measures: Collection[str]) -> DataFrame:
     sources = {"pressure_events": f"{PRESSURE_EVENTS} AS pressure_events", "play_sec": CLOCK}
     values = list(dict.fromkeys(sources.get(name, name) for name in measures if name not in conditions))
 
-    # The flags cross the shuffle as the bits of one number, since every field of a row takes eight bytes.
-    bits = dict(enumerate(name for name in conditions if name in measures))
-    if bits:
-        values.append(" + ".join(f"IF({conditions[name]}, {1 << bit}, 0)" for bit, name in bits.items()) + " AS flags")
+    flags = {name: condition for name, condition in conditions.items() if name in measures}
+    if flags:
+        values.append(as_bits(flags))
     once = (timed_plays if "play_sec" in measures else distinct_plays)(kept.selectExpr(*PLAY_KEY, *values))
-    flags = [f"shiftright(flags, {bit}) & 1 AS {name}" for bit, name in bits.items()]
-    return once.selectExpr("*", *flags).drop("flags")
+    return once.selectExpr("*", *from_bits(flags)).drop("flags")

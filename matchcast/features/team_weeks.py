@@ -107,7 +107,16 @@ ALLOWED_BY_DEFENCE = (
 )
 
 IS_SPECIAL_TEAMS = "play_type IN ('punt', 'kickoff', 'field_goal', 'extra_point')"
-IS_LONG_FIELD_GOAL = "play_type = 'field_goal' AND kick_distance BETWEEN 40 AND 55"
+KICK_FLAGS = {
+    "is_field_goal": "play_type = 'field_goal'",
+    "is_long": "play_type = 'field_goal' AND kick_distance BETWEEN 40 AND 55",
+    "is_made": "lower(field_goal_result) = 'made'",
+}
+KICK_TOTALS = {"st_n": "1", "field_goals": "is_field_goal", "tried": "is_long", "made": "is_long * is_made"}
+
+# Drives are bits in 64-bit words, so a drive seen under two spellings or in two blocks counts once.
+DRIVE_WORD = "shiftright(drive, 6) AS drive_word"
+DRIVE_BITS = "bit_or(shiftleft(1L, drive & 63)) AS drive_bits"
 
 
 def context_of(sides: Sequence[str]) -> list[str]:
@@ -137,16 +146,26 @@ def sum_by_team(
     """
     keys = [*GAME_BLOCK, *context_of(sides)]
     sums = [f"sum({value}) AS {name}" for name, value in totals.items()]
-    pooled = [f"coalesce(sum({name}), 0) AS {name}" for name in totals]
     for name, value in (moments or {}).items():
         sums += moments_of(name, value)
-        pooled += merged_moments(name)
     if count_drives:
-        # Drives are bits in 64-bit words, so a drive seen under two spellings or in two blocks counts once.
-        keys.append(F.expr("shiftright(drive, 6) AS drive_word"))
-        sums.append("bit_or(shiftleft(1L, drive & 63)) AS drive_bits")
+        keys.append(F.expr(DRIVE_WORD))
+        sums.append(DRIVE_BITS)
     by_code = plays.groupBy(*keys).agg(*map(F.expr, sums))
+    return pool_by_team(by_code, aliases, totals, sides, count_drives, moments or ())
+
 
+def pool_by_team(
+    by_code: DataFrame,
+    aliases: DataFrame,
+    totals: Collection[str],
+    sides: Sequence[str] = BOTH_SIDES,
+    count_drives: bool = False,
+    moments: Collection[str] = (),
+) -> DataFrame:
+    """The second half of ``sum_by_team``, for sums and moments by game and raw team codes."""
+    pooled = [f"coalesce(sum({name}), 0) AS {name}" for name in totals]
+    pooled += [sql for name in moments for sql in merged_moments(name)]
     side_rows = ", ".join(f"struct('{side}' AS side, {TEAM_OF_SIDE[side]} AS team)" for side in sides)
     by_side = by_code.selectExpr("*", f"inline(array({side_rows}))").where("team IS NOT NULL")
     pieces = with_canonical(by_side, aliases, "team")
@@ -175,9 +194,12 @@ def side_measures(
     distinct = scrimmage_plays(plays, [*columns, "epa", "is_pass"] if spreads else columns)
     sums = {name: per_play(name) for name in totals if name != "drive_count"}
     moments = {name: f"IF({SPREADS[name]}, epa, NULL)" for name in spreads}
+    return with_formulas(sum_by_team(distinct, aliases, sums, sides, "drive_count" in totals, moments), measures)
+
 
-    formulas = {name: rate.sql for name, rate in rates.items()} | {name: sample_sd(name) for name in spreads}
-    summed = sum_by_team(distinct, aliases, sums, sides, "drive_count" in totals, moments)
+def with_formulas(summed: DataFrame, measures: Collection[str]) -> DataFrame:
+    """The chosen measures, from totals and moments per team, week and side."""
+    formulas = {name: rate.sql for name, rate in RATES.items()} | {name: sample_sd(name) for name in SPREADS}
     return summed.selectExpr(*TEAM_WEEK_SIDE, *(f"{formulas.get(name, name)} AS {name}" for name in measures))
 
 
@@ -203,16 +225,14 @@ def side_by_side(by_side: DataFrame, name_of: Callable[[str, str], str] = column
 
 def special_teams(plays: DataFrame, aliases: DataFrame) -> DataFrame:
     """Special-teams EPA for and against each team per week, and its field goals from 40 to 55 yards."""
-    kicks = plays.where(IS_SPECIAL_TEAMS).selectExpr(
-        *PLAY_KEY,
-        *PLAY_CONTEXT,
-        "epa",
-        "int(play_type = 'field_goal') AS is_field_goal",
-        f"int({IS_LONG_FIELD_GOAL}) AS is_long",
-        "int(lower(field_goal_result) = 'made') AS is_made",
-    )
-    sums = {"st_n": "1", "field_goals": "is_field_goal", "tried": "is_long", "made": "is_long * is_made"}
-    by_side = sum_by_team(distinct_plays(kicks), aliases, sums, moments={"st_epa": "epa"}).selectExpr(
+    flags = [f"int({condition}) AS {name}" for name, condition in KICK_FLAGS.items()]
+    kicks = distinct_plays(plays.where(IS_SPECIAL_TEAMS).selectExpr(*PLAY_KEY, *PLAY_CONTEXT, "epa", *flags))
+    return kicking_by_week(sum_by_team(kicks, aliases, KICK_TOTALS, moments={"st_epa": "epa"}))
+
+
+def kicking_by_week(summed: DataFrame) -> DataFrame:
+    """From the ``KICK_TOTALS`` and the moments ``st_epa`` per team, week and side to one row per team-week."""
+    by_side = summed.selectExpr(
         *TEAM_WEEK_SIDE,
         "st_n",
         "st_epa_mean",

@@ -1,8 +1,12 @@
 """Assertions about the rows of a table."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
+
+from matchcast.runtime import written
 
 EXAMPLES = 5
 
@@ -11,6 +15,31 @@ class DataCheckError(ValueError):
     """Rows break a rule that later steps rely on."""
 
 
+class Rule(NamedTuple):
+    """No row may meet the SQL condition ``bad``. ``problem`` says what is wrong if some do."""
+
+    bad: str
+    problem: str
+
+
+def enforced(df: DataFrame, rules: Sequence[Rule], store: Callable[[DataFrame], DataFrame] = written) -> DataFrame:
+    """Store the rows and return them, or raise with every rule that they break.
+
+    Bad rows are counted as they stream into the write, so rules cost no job of their own. ``store`` must write where
+    no reader looks yet, such as the shared folder or a stage without its receipt: a failure then publishes nothing.
+    """
+    counts = Observation()
+    stored = store(df.observe(counts, *(F.count_if(F.expr(rule.bad)).alias(rule.problem) for rule in rules)))
+    if broken := [f"{problem} ({n_bad} rows)" for problem, n_bad in observed(counts).items() if n_bad]:
+        raise DataCheckError("; ".join(broken))
+    return stored
+
+
+def observed(observation: Observation) -> dict:
+    """The metrics of a finished action. There are none if Spark found that no row could reach them."""
+    return observation.get if observation._jo.getRow().size() else {}
+
+
 def repeated_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.groupBy(*keys).count().where("count > 1")
 
@@ -21,12 +50,7 @@ def require_unique(df: DataFrame, keys: Sequence[str], table: str) -> None:
         raise DataCheckError(f"{table} repeats {', '.join(keys)}, for example {[row.asDict() for row in examples]}")
 
 
-def require_none(df: DataFrame, bad: Column | str, problem: str) -> None:
-    n_bad = df.where(bad).count()
-    if n_bad:
-        raise DataCheckError(f"{problem} ({n_bad} rows)")
-
-
 def require_any(df: DataFrame, needed: Column | str, problem: str) -> None:
+    """For a table that is only read. The scan ends at the first row that meets the condition."""
     if df.where(needed).isEmpty():
         raise DataCheckError(problem)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from matchcast.config import SIDES, WEEK
 from matchcast.operators.columns import other_columns
+from matchcast.operators.lookups import left_lookup
 
 
 def to_sides(games: DataFrame, shared: Sequence[str], own: Sequence[str], opponent: Sequence[str] = ()) -> DataFrame:
@@ -25,13 +26,12 @@ def to_sides(games: DataFrame, shared: Sequence[str], own: Sequence[str], oppone
 def attach_sides(games: DataFrame, table: DataFrame, entity: str = "team", shared: Sequence[str] = WEEK) -> DataFrame:
     """Give both sides of each game their row of ``table``, with its columns prefixed ``home_`` and ``away_``.
 
-    ``table`` has at most one row per ``shared`` and ``entity``, so no game is lost or doubled. Only the games
-    can be skewed, and that is the side of a left join which adaptive execution splits.
+    ``table`` has at most one row per ``shared`` and ``entity``, so no game is lost or doubled.
     """
     values = other_columns(table, shared)
     for side in SIDES:
         renamed = table.withColumnsRenamed({name: f"{side}_{name}" for name in values})
-        games = games.join(renamed, [*shared, f"{side}_{entity}"], "left")
+        games = left_lookup(games, renamed, [*shared, f"{side}_{entity}"])
     return games
 
 

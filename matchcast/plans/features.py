@@ -1,30 +1,47 @@
 """Jobs that store the feature tables. Each replaces its earlier output and returns what reads back."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from matchcast.config import REGULAR_SEASON, SEASONS
-from matchcast.features import compact, games, injuries, passers, pregame, schedule, team_weeks, vocabulary
+from matchcast.features import (
+    compact,
+    games,
+    injuries,
+    passers,
+    play_totals,
+    pregame,
+    schedule,
+    team_weeks,
+    vocabulary,
+)
 from matchcast.features.game_rows import build_game_rows
 from matchcast.features.matchups import with_matchups
 from matchcast.features.team_features import pregame_team_features, team_week_features
 from matchcast.features.teams import with_canonical_sides
 from matchcast.operators import one_hot
-from matchcast.operators.checks import require_any, require_none, require_unique
+from matchcast.operators.checks import Rule, enforced, require_any, require_unique
 from matchcast.operators.ordering import column_percentile
 from matchcast.operators.packing import unpacked
-from matchcast.runtime import checkpointed, concurrently
+from matchcast.runtime import checkpointed, concurrently, written
 from matchcast.sources.feeds import Feeds, report_missing_seasons
-from matchcast.sources.tables import read_first_existing, read_table, write_by_week, write_table
+from matchcast.sources.layout import Layout
+from matchcast.sources.seasons import co_partitioned
+from matchcast.sources.tables import read_first_existing, read_table, write_table
 
 GAME_TABLE_INPUTS = (
     "home_score", "away_score", "home_qb_id", "away_qb_id", "home_coach", "away_coach",
     "weekday", "gametime", "roof", "surface", "temp", "wind",
 )
 PREGAME_INPUTS = ("weekly_measures", "win_rates", "passer_weeks", "rest_travel")
+GAME_RULES = (Rule("y_home NOT BETWEEN 0 AND 1", "labels lie outside 0 to 1"),)
+
+# Stores a table at a path and returns what reads back: ``write_table``, or a ``SeasonWriter``.
+Writer = Callable[[DataFrame, str], DataFrame]
 
 
 def regular_season(feeds: Feeds) -> DataFrame:
@@ -70,20 +87,16 @@ def write_games_core(
     season_type: str | None = REGULAR_SEASON,
     tie_mode: str = "drop",
     max_venue_columns: int = one_hot.MAX_FLAG_COLUMNS,
+    write: Writer = write_table,
 ) -> DataFrame:
     """The labelled game table with encoded identities, filled weather and a 0/1 column per roof and surface.
 
     No level is ever dropped: more of them than ``max_venue_columns`` are an error.
     """
-    labelled = checkpointed(labelled_games(feeds, season_type, tie_mode))
-
-    def check() -> None:
-        require_unique(labelled, ["game_id"], "the schedule")
-        require_none(labelled, "y_home NOT BETWEEN 0 AND 1", "labels lie outside 0 to 1")
-
+    labelled = enforced(labelled_games(feeds, season_type, tie_mode), GAME_RULES)
     _, vocabularies, medians, venues = concurrently(
         feeds.spark,
-        check,
+        lambda: require_unique(labelled, ["game_id"], "the schedule"),
         lambda: vocabulary.build_vocabularies(labelled),
         lambda: column_percentile(labelled, games.MEDIAN_FILLED, 0.5),
         lambda: one_hot.find_features(labelled, games.VENUE_COLUMNS, max_venue_columns),
@@ -91,7 +104,7 @@ def write_games_core(
     vocabulary.save_vocabularies(vocabularies, vocabulary_path)
     saved = vocabulary.load_vocabularies(feeds.spark, vocabulary_path)
     encoded = vocabulary.encode_games(labelled.fillna(medians), saved)
-    return write_table(one_hot.with_flag_columns(encoded, games.VENUE_COLUMNS, venues), path)
+    return write(one_hot.with_flag_columns(encoded, games.VENUE_COLUMNS, venues), path)
 
 
 def write_team_week_features(feeds: Feeds, path: str) -> DataFrame:
@@ -109,27 +122,27 @@ def write_compact_features(feeds: Feeds, path: str, seasons: Sequence[int] | Non
     return write_table(compact.compact_features(plays, feeds["team_aliases"]), path)
 
 
-def write_injury_counts(feeds: Feeds, path: str) -> DataFrame:
+def write_injury_counts(feeds: Feeds, path: str, write: Writer = write_table) -> DataFrame:
     """Absences per team-week and unit, all 0 without a status column. Unavailable seasons are reported."""
-    stored = write_table(injuries.absences_by_unit(injury_reports(feeds)), path)
+    stored = write(injuries.absences_by_unit(injury_reports(feeds)), path)
     report_missing_seasons(stored, "injuries", feeds.seasons or SEASONS)
     return stored
 
 
-def write_rest_travel(feeds: Feeds, path: str) -> DataFrame:
+def write_rest_travel(feeds: Feeds, path: str, write: Writer = write_table) -> DataFrame:
     """Rest and travel per team-week. Dates come from ``gameday``, else ``game_date``, else ``start_time``."""
-    return write_table(schedule.rest_and_travel(regular_season(feeds), feeds["teams"]), path)
+    return write(schedule.rest_and_travel(regular_season(feeds), feeds["teams"]), path)
 
 
-def write_qb_form(feeds: Feeds, path: str, weeks: DataFrame | None = None) -> DataFrame:
+def write_qb_form(feeds: Feeds, path: str, weeks: DataFrame | None = None, write: Writer = write_table) -> DataFrame:
     """Each team-week's starter and that passer's form. Stored passer ``weeks`` save a pass over the plays."""
-    return write_table(passers.starter_form(passer_weeks(feeds) if weeks is None else weeks), path)
+    return write(passers.starter_form(passer_weeks(feeds) if weeks is None else weeks), path)
 
 
-def write_qb_flags(feeds: Feeds, path: str, weeks: DataFrame | None = None) -> DataFrame:
+def write_qb_flags(feeds: Feeds, path: str, weeks: DataFrame | None = None, write: Writer = write_table) -> DataFrame:
     """Starter changes and absent quarterbacks per team-week. Without injury reports, nobody counts as absent."""
     listed_out = injuries.quarterbacks_out(injury_reports(feeds))
-    return write_table(passers.starter_flags(passer_weeks(feeds) if weeks is None else weeks, listed_out), path)
+    return write(passers.starter_flags(passer_weeks(feeds) if weeks is None else weeks, listed_out), path)
 
 
 def write_game_rows(
@@ -144,42 +157,60 @@ def write_game_rows(
     teams: DataFrame | None = None,
     strict: bool = False,
     lines: DataFrame | None = None,
-    by_week: bool = True,
+    seasons: Collection[int] | None = None,
+    write: Writer = write_table,
 ) -> DataFrame:
-    """Join six stored tables, and any betting ``lines``, into the wide one. Store it ``by_week`` to serve from it.
+    """Join all or some ``seasons`` of six stored tables, and any betting ``lines``, into the wide one.
 
-    Of several paths for the game table, the first that exists counts.
+    Of several paths for the game table, the first that exists counts. Team-week tables from a ``SeasonWriter`` with
+    buckets are joined where they lie. Others are shuffled if large, and reduced to one row per team-week first.
     """
 
     def scored_games() -> DataFrame:
         table = read_first_existing(spark, [games_core] if isinstance(games_core, str) else games_core)
         require_any(table, "home_score IS NOT NULL OR away_score IS NOT NULL", "no game in the game table has a score")
+        table = table if seasons is None else table.where(table.season.isin(*seasons))
         return table if lines is None else games.with_lines(table, lines)
 
-    team_tables = (team_features, injury_counts, rest_travel, qb_form, qb_flags)
-    tables = concurrently(spark, scored_games, *(partial(read_table, spark, table) for table in team_tables))
-    return (write_by_week if by_week else write_table)(build_game_rows(*tables, teams=teams, strict=strict), path)
+    def team_table(table: str) -> tuple[DataFrame, bool]:
+        if (layout := Layout.find(spark, table)) and layout.buckets:
+            return in_use.enter_context(co_partitioned(spark, table, layout, seasons)), False
+        return read_table(spark, table), True
+
+    with ExitStack() as in_use:
+        paths = (team_features, injury_counts, rest_travel, qb_form, qb_flags)
+        core, *opened = concurrently(spark, scored_games, *(partial(team_table, table) for table in paths))
+        tables, may_repeat = zip(*opened, strict=True)
+        return write(build_game_rows(core, *tables, teams, strict, any(may_repeat)), path)
 
 
-def pregame_rows(feeds: Feeds, full: bool = False, stored: Mapping[str, DataFrame] | None = None) -> DataFrame:
+def pregame_rows(
+    feeds: Feeds,
+    full: bool = False,
+    stored: Mapping[str, DataFrame] | None = None,
+    max_venue_columns: int = one_hot.MAX_FLAG_COLUMNS,
+) -> DataFrame:
     """Game rows from pre-game knowledge only: what the win model needs or, with ``full``, every feature, packed.
 
-    ``stored`` may hold any of the ``PREGAME_INPUTS`` by name; the others are computed from the feeds.
+    ``stored`` holds the ``PREGAME_INPUTS`` by name; without it they are computed from the feeds.
     """
-    teams, regular = feeds["teams"], regular_season(feeds)
+    teams, aliases, regular = feeds["teams"], feeds["team_aliases"], regular_season(feeds)
 
     def reused(name: str, compute: Callable[[], DataFrame]) -> DataFrame:
-        return stored[name] if stored and name in stored else checkpointed(compute())
-
-    def measures() -> DataFrame:
-        if full:
-            return weekly_measures(feeds)
-        return team_weeks.weekly_rates(feeds["plays"], feeds["team_aliases"], pregame.EFFICIENCY_RATES)
-
-    played, passed, wins, rest, absences, fixtures = concurrently(
+        return stored[name] if stored else checkpointed(compute())
+
+    def from_plays() -> list[DataFrame]:
+        """Every feature takes one scan of many columns. The few of the win model take less in two narrow ones."""
+        if stored:
+            return [stored["weekly_measures"], stored["passer_weeks"]]
+        source = written(play_totals.play_totals(feeds["plays"])) if full else feeds["plays"]
+        efficiency = partial(team_weeks.weekly_rates, measures=pregame.EFFICIENCY_RATES)
+        jobs = (play_totals.weekly_measures, play_totals.passer_weeks) if full else (efficiency, passers.passer_weeks)
+        return concurrently(feeds.spark, *(lambda job=job: checkpointed(job(source, aliases)) for job in jobs))
+
+    (played, passed), wins, rest, absences, fixtures = concurrently(
         feeds.spark,
-        lambda: reused("weekly_measures", measures),
-        lambda: reused("passer_weeks", partial(passer_weeks, feeds)),
+        from_plays,
         lambda: reused("win_rates", partial(schedule.win_rates, regular)),
         lambda: reused("rest_travel", partial(schedule.rest_and_travel, regular, teams)),
         lambda: checkpointed(pregame.timely_absences(injury_reports(feeds), regular)),
@@ -191,7 +222,7 @@ def pregame_rows(feeds: Feeds, full: bool = False, stored: Mapping[str, DataFram
         lambda: checkpointed(pregame.listed_starter_form(fixtures, passed)),
     )
     if full:
-        venues = one_hot.find_features(fixtures, games.VENUE_COLUMNS)
+        venues = one_hot.find_features(fixtures, games.VENUE_COLUMNS, max_venue_columns)
         fixtures = one_hot.with_flag_columns(fixtures, games.VENUE_COLUMNS, venues)
     rows = pregame.build_pregame_rows(fixtures, team_form, absences, rest, starter_form, teams)
     return with_matchups(rows) if full else rows

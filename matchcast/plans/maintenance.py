@@ -7,22 +7,23 @@ programs would go on reading its old files; ``store_games`` makes a versioned co
 
 import datetime as dt
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchcast.config import TEAM_WEEK, WEEK
+from matchcast.config import GAME_WEEK, PERIOD, TEAM_WEEK, WEEK
 from matchcast.evaluation.audits import label_counts
 from matchcast.features.compact import weekly_epa, with_epa_form
 from matchcast.features.games import LINES, with_outcomes
-from matchcast.features.plays import PLAY_KEY, distinct_plays
+from matchcast.features.plays import PLAY_KEY, block_of, distinct_plays
 from matchcast.features.teams import with_canonical
 from matchcast.market.lines import SpreadSigns, fill_lines, with_matched_event
 from matchcast.operators.checks import require_unique
 from matchcast.operators.columns import other_columns, quoted, struct_sql
 from matchcast.operators.ranking import latest_per_key
-from matchcast.runtime import report, written
+from matchcast.runtime import clustered, report, written
 from matchcast.sources import files
 from matchcast.sources.feeds import Feeds
 from matchcast.sources.versioned import VersionedTable
@@ -95,32 +96,61 @@ def store_schedules(schedules: DataFrame, path: str) -> None:
 def merge_schedule_updates(updates: DataFrame, path: str) -> DataFrame:
     """Let each game's latest pull replace it whole, or insert it. Only lines of the first load are kept."""
     table = VersionedTable(updates.sparkSession, path)
-    changes = _changes(table, updates, ["game_id"])
-    _apply(table, changes.withColumns({line: F.coalesce(f"first_load.{line}", line) for line in LINES}), ["game_id"])
+    changes = _changes(table.read(), updates, ["game_id"])
+    with_first_lines = changes.withColumns({line: F.coalesce(f"first_load.{line}", line) for line in LINES})
+    _Upsert.of(table, with_first_lines, ["game_id"]).commit()
     return table.read()
 
 
+def _weeks_of_games(spark: SparkSession, path: str) -> VersionedTable:
+    """The directory of the stored plays: a narrow row for each week in which a game has, or once had, plays.
+
+    It is only appended to, and always before the plays change, so it covers them even after a stop.
+    """
+    return VersionedTable(spark, f"{path}/_weeks_of_games")
+
+
+def _by_week(plays: DataFrame) -> DataFrame:
+    return clustered(plays.selectExpr("*", block_of()), [PERIOD], "game_id", F.col("play_block")).drop("play_block")
+
+
 def store_plays(plays: DataFrame, path: str) -> None:
-    """Start the stored plays, each once, by season. ``first_load`` tells them from plays inserted later."""
-    distinct = distinct_plays(plays).selectExpr("* EXCEPT (play_block)", *_NOT_UPDATED, "true AS first_load")
-    VersionedTable(plays.sparkSession, path, partition_by="season").overwrite(distinct)
+    """Start the stored plays, each once, by season and week. ``first_load`` tells them from plays inserted later."""
+    dated = plays.withColumn(PERIOD, F.expr(GAME_WEEK))
+    _weeks_of_games(plays.sparkSession, path).append(dated.select("game_id", PERIOD).distinct())
+    distinct = distinct_plays(dated).selectExpr("* EXCEPT (play_block)", *_NOT_UPDATED, "true AS first_load")
+    VersionedTable(plays.sparkSession, path, partition_by=PERIOD).overwrite(_by_week(distinct))
 
 
 def merge_play_updates(updates: DataFrame, path: str) -> DataFrame:
-    """Let each play's latest pull replace it whole, or insert it. Seasons without changes keep their files."""
+    """Let each play's latest pull replace it whole, or insert it.
+
+    Only the weeks of the updated games are read, and only those that change are rewritten.
+    """
     table = VersionedTable(updates.sparkSession, path)
-    _apply(table, _changes(table, updates, PLAY_KEY), PLAY_KEY)
-    return table.read()
+    _play_upsert(table, updates).commit(_by_week)
+    return table.read().drop(PERIOD)
+
+
+def _play_upsert(table: VersionedTable, updates: DataFrame) -> "_Upsert":
+    """A correction may move a play to another week, so its key is looked up in all the weeks of its game."""
+    directory = _weeks_of_games(table.spark, table.path)
+    weeks = table.partitions_of(directory.read().join(updates, "game_id", "left_semi"))
+    stored = table.read(weeks)
+    dated = updates.withColumn(PERIOD, F.expr(GAME_WEEK)).select(other_columns(stored, ["first_load"]))
+    upsert = _Upsert.of(table, _changes(stored, dated, PLAY_KEY), PLAY_KEY)
+    arrived = upsert.changes.where(f"{PERIOD} IS DISTINCT FROM old.{PERIOD}").select("game_id", PERIOD)
+    if not arrived.isEmpty():
+        directory.append(arrived.distinct())
+    return upsert
 
 
-def _changes(table: VersionedTable, updates: DataFrame, keys: list[str]) -> DataFrame:
-    """The updates that are newer than what is stored, with the stored row's ``first_load`` and ``old`` whereabouts.
+def _changes(rows: DataFrame, updates: DataFrame, keys: list[str]) -> DataFrame:
+    """The updates that are newer than the stored rows, with the stored row's ``first_load`` and ``old`` whereabouts.
 
-    Stored rows remember their pull, so late and replayed updates lose here however they are batched. Keys are
-    looked up in all seasons, because a correction may move a row to another.
+    Stored rows remember their pull, so late and replayed updates lose here however they are batched.
     """
-    rows = table.read()
-    whereabouts = [name for name in (*WEEK, "posteam") if name in rows.columns]
+    whereabouts = [name for name in (*WEEK, PERIOD, "posteam") if name in rows.columns]
     stored = rows.join(updates.select(*keys), keys, "left_semi").selectExpr(
         *keys, "first_load", f"{struct_sql(whereabouts)} AS old", f"{struct_sql(PULL_ORDER)} AS stored_pull"
     )
@@ -128,18 +158,31 @@ def _changes(table: VersionedTable, updates: DataFrame, keys: list[str]) -> Data
     return written(candidates.where(f"({struct_sql(PULL_ORDER)} <= stored_pull) IS NOT TRUE").drop("stored_pull"))
 
 
-def _changed_seasons(table: VersionedTable, changes: DataFrame) -> list[str]:
-    return table.partitions_of(changes.selectExpr("explode(array_compact(array(season, old.season))) AS season"))
+@dataclass(frozen=True)
+class _Upsert:
+    """``_changes`` to a table, with the partitions that their rows leave or enter."""
 
+    table: VersionedTable
+    changes: DataFrame
+    keys: list[str]
+    partitions: Sequence[str]
 
-def _merged(table: VersionedTable, changes: DataFrame, keys: Sequence[str], seasons: Sequence[str]) -> DataFrame:
-    return table.read(seasons).join(changes.select(*keys), list(keys), "left_anti").unionByName(changes.drop("old"))
+    @classmethod
+    def of(cls, table: VersionedTable, changes: DataFrame, keys: list[str]) -> "_Upsert":
+        column = table.partition_by
+        touched = changes.selectExpr(f"explode(array_compact(array({column}, old.{column}))) AS {column}")
+        return cls(table, changes, keys, table.partitions_of(touched))
 
+    def merged(self) -> DataFrame:
+        """Those partitions as they are going to be."""
+        kept = self.table.read(self.partitions).join(self.changes.select(self.keys), self.keys, "left_anti")
+        return kept.unionByName(self.changes.drop("old"))
 
-def _apply(table: VersionedTable, changes: DataFrame, keys: Sequence[str]) -> None:
-    if seasons := _changed_seasons(table, changes):
-        merged = _merged(table, changes, keys, seasons)
-        table.replace_partitions(merged, seasons, check=lambda rows: require_unique(rows, keys, table.path))
+    def commit(self, arranged: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        if self.partitions:
+            self.table.replace_partitions(
+                arranged(self.merged()), self.partitions, lambda rows: require_unique(rows, self.keys, self.table.path)
+            )
 
 
 def store_team_form(plays: DataFrame, aliases: DataFrame, path: str) -> None:
@@ -155,9 +198,9 @@ def refresh_team_form(updates: DataFrame, aliases: DataFrame, plays_path: str, p
     last, so after a stop the batch still counts as new and is applied again.
     """
     plays, table = VersionedTable(updates.sparkSession, plays_path), VersionedTable(updates.sparkSession, path)
-    changes = _changes(plays, updates.select(other_columns(plays.read(), ["first_load"])), PLAY_KEY)
-    seasons = _changed_seasons(plays, changes)
-    if not seasons:
+    upsert = _play_upsert(plays, updates)
+    changes = upsert.changes
+    if not upsert.partitions:
         return table.read()
 
     def with_team(rows: DataFrame) -> DataFrame:
@@ -165,13 +208,12 @@ def refresh_team_form(updates: DataFrame, aliases: DataFrame, plays_path: str, p
 
     left = changes.where("old IS NOT NULL").withColumns({name: F.col("old")[name] for name in (*WEEK, "posteam")})
     affected = written(with_team(changes.union(left)).select(*TEAM_WEEK).distinct())
-    corrected = _merged(plays, changes, PLAY_KEY, seasons)
-    fresh = weekly_epa(with_team(corrected).join(affected, TEAM_WEEK, "left_semi"), aliases)
+    fresh = weekly_epa(with_team(upsert.merged()).join(affected, TEAM_WEEK, "left_semi"), aliases)
 
-    first, teams = min(map(int, seasons)), affected.select("team").distinct()
+    (first,), teams = changes.selectExpr("min(least(season, old.season))").first(), affected.select("team").distinct()
     other_weeks = table.read().join(teams, "team", "left_semi").join(affected, TEAM_WEEK, "left_anti")
     rolled = with_epa_form(fresh.unionByName(other_weeks.select(fresh.columns))).where(f"season >= {first}")
     later = [season for season in table.folders if int(season) >= first]
     table.replace_partitions(rolled.unionByName(table.read(later).join(teams, "team", "left_anti")), later)
-    _apply(plays, changes, PLAY_KEY)
+    upsert.commit(_by_week)
     return table.read()

@@ -4,16 +4,22 @@ Every stage stores a table under ``raw``, ``interim``, ``processed`` or ``models
 needs. Each attempt writes a new numbered folder, and last a receipt with the settings and the versions of the feeds
 and stages it read. A run reuses a stage whose receipt still holds and redoes any other. Until then readers see the
 last finished folder, and no folder is ever deleted.
+
+A receipt has a version per season. The large stages redo only the seasons that a change of their inputs reaches, and
+the small ones are compared with their last table, so a season that came out the same keeps its version and starts
+nothing further. The models of a run are published together, as one version of the bundle, when the run has finished.
 """
 
 import datetime as dt
 import json
 import logging
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import asdict, dataclass, field, replace
-from functools import cached_property
+from enum import Enum, auto
+from functools import cached_property, partial
 from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
@@ -21,46 +27,70 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchcast.config import DEFAULT_SPLIT, FIXTURE, WEEK, Split
 from matchcast.evaluation.audits import scored_games_by_season
-from matchcast.features.games import with_lines
+from matchcast.features import play_totals
+from matchcast.features.games import lacks_scores, with_lines
 from matchcast.features.team_features import team_week_features
 from matchcast.market.lines import SpreadSigns, has_undated_week
 from matchcast.models.bundle import Bundle
-from matchcast.operators.checks import DataCheckError, require_none
-from matchcast.operators.packing import unpacked
+from matchcast.operators.checks import DataCheckError, Rule, enforced
+from matchcast.operators.one_hot import MAX_FLAG_COLUMNS
 from matchcast.plans import features, maintenance, training
+from matchcast.plans.corrections import PlayCorrections, update_play_totals
 from matchcast.plans.serving import Forecaster
 from matchcast.sources import files
 from matchcast.sources.feeds import Feeds
+from matchcast.sources.layout import Layout
+from matchcast.sources.seasons import Change, SeasonWriter, default_buckets, differing_seasons
 from matchcast.sources.sheets import write_weekly_sheets
-from matchcast.sources.tables import is_complete, read_table, union_by_name, write_by_week, write_table
+from matchcast.sources.tables import is_complete, read_table, union_by_name, write_table
 
 log = logging.getLogger(__name__)
 
 GAME_ROW_INPUTS = ("games_core", "team_week_features", "injury_counts", "rest_travel", "qb_form", "qb_flags")
-MANIFEST = (
-    *GAME_ROW_INPUTS,
-    "game_rows",
-    "attach_market_lines",
-    "fit_feature_scalers",
-    "train_score_models",
-    "train_win_classifier",
-    "predict_week_pure",
-)
+MODEL_STAGES = ("fit_feature_scalers", "train_score_models", "train_win_classifier")
+MANIFEST = (*GAME_ROW_INPUTS, "game_rows", "attach_market_lines", *MODEL_STAGES, "predict_week_pure")
 
 _RECEIPT = "_RECEIPT.json"
 _SETTINGS = "raw/settings.json"
-_SWITCHES = ("packed", "point_in_time", "with_lines", "by_week")
+_BUCKETS = "raw/buckets.json"
+_MODEL_PARTS = "_MODEL_PARTS.json"
+_SWITCHES = ("packed", "point_in_time", "with_lines", "by_week", "joint", "max_venue_columns", "buckets")
+# The settings that only some stages read. Changing one leaves all other stages alone, unless their inputs change.
+_READ_BY = {
+    "split": (*MODEL_STAGES, "fit_market_blend", "predict_week_pure"),
+    "joint": ("pregame_rows", "train_win_classifier", "predict_week_pure"),
+    "signs": ("attach_market_lines",),
+}
+# In a receipt, the version of every season that has none of its own.
+_OTHER_SEASONS = "*"
+
+_choosing_buckets = threading.Lock()
+
+Versions = dict[str, str]
+
+
+class Reach(Enum):
+    """Which seasons of a stage's table a change in one season of its inputs makes it write."""
+
+    SAME_SEASON = auto()
+    FROM_THEN_ON = auto()
+    ALL_THEN_COMPARE = auto()
+    ALL = auto()
 
 
 @dataclass(frozen=True)
 class Workflow:
     """The stages under one ``base`` folder.
 
-    With ``packed``, the wide tables keep the play-based features in array columns, which is much faster to
-    build and to train on; leave it off where people or other tools read those tables. With ``point_in_time``,
-    ``game_rows`` holds pre-game knowledge only, so that the score models forecast too. ``with_lines`` puts the
-    four betting lines into ``game_rows``, and ``by_week`` stores the tables that picks are served from by season
-    and week. With ``keep_models``, the stages under ``models`` stay as they are, whatever has changed.
+    ``team_week_features`` keeps the play-based features in an array column. With ``packed``, ``game_rows`` does too,
+    which is much faster to build and to train on; leave it off where people or other tools read it. With
+    ``point_in_time``, it holds pre-game knowledge only, so that the score models forecast too. ``with_lines`` puts the
+    four betting lines into it, and ``by_week`` stores the tables that picks are served from by week as well as by
+    season. With ``keep_models``, the stages under ``models`` stay as they are, whatever has changed.
+
+    With ``joint``, winners are picked by the model on every feature. Each roof and surface becomes a column, and more
+    than ``max_venue_columns`` of them are an error. Team-week tables are cut into ``buckets``, by default one for
+    every few cores; a bucket of one season should fit a task.
     """
 
     feeds: Feeds
@@ -73,6 +103,10 @@ class Workflow:
     by_week: bool = True
     signs: SpreadSigns = SpreadSigns()
     keep_models: bool = False
+    joint: bool = False
+    max_venue_columns: int = MAX_FLAG_COLUMNS
+    buckets: int | None = None
+    _changes: dict[str, Change | None] = field(default_factory=dict, init=False, repr=False, compare=False)
     _tables: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     @classmethod
@@ -95,10 +129,14 @@ class Workflow:
     def pick_sheets(self) -> str:
         return f"{self.base}/processed/pick_sheets"
 
+    @cached_property
+    def corrections(self) -> PlayCorrections:
+        return PlayCorrections(self.spark, f"{self.base}/raw/play_corrections")
+
     @cached_property
     def pinned(self) -> Feeds:
-        """The feeds with the schedule, which changes by the hour, as this workflow has stored it."""
-        return self.feeds.with_path("schedules", self.path("schedules"))
+        """The feeds with corrected plays, and with the schedule, which changes by the hour, as it was stored here."""
+        return self.corrections.applied_to(self.feeds.with_path("schedules", self.path("schedules")))
 
     def path(self, stage: str) -> str:
         """The folder of the stage's last finished table."""
@@ -116,8 +154,13 @@ class Workflow:
         """Write one stage from the stored outputs of those it needs, whether or not it is up to date."""
         self._tables[path] = STAGES[stage].write(self, path)
 
+    def writer(self, stage: str, bucketed: bool = False, wide: bool = False, served: bool = False) -> SeasonWriter:
+        """How the stage stores its table: by season, and only the seasons that are out of date."""
+        buckets = self._bucket_count if bucketed else 0
+        return SeasonWriter(served and self.by_week, buckets, self._changes.get(stage), wide and not self.packed)
+
     def receipt(self, stage: str) -> dict | None:
-        """The stage's version and what it was built from; None unless it has been finished."""
+        """The stage's versions and what it was built from; None unless it has been finished."""
         for attempt in reversed(files.list_names(self.spark, self._folder(stage))):
             try:
                 return files.read_json(self.spark, f"{self._folder(stage)}/{attempt}/{_RECEIPT}")
@@ -126,7 +169,12 @@ class Workflow:
         return None
 
     def forecaster(self) -> Forecaster:
-        return Forecaster(self.bundle, self.read("game_rows"), self.read("pregame_rows"))
+        """Serves from the published models."""
+        return Forecaster(self.bundle, self.read("game_rows"), self.read("pregame_rows"), self.joint)
+
+    def models_for(self, stage: str) -> Bundle:
+        """A draft of the bundle with what the stages before this one have fitted, published or not."""
+        return self.bundle.draft(self._model_parts(self._in_order(self._sources(stage).needs)))
 
     def run(self, *stages: str) -> "Workflow":
         """Finish these stages and all they need. Stages that do not depend on each other run side by side.
@@ -137,6 +185,7 @@ class Workflow:
         current = replace(self, feeds=replace(self.feeds, inspect=True))
         order = self._in_order(stages)
         state = current.feeds.versions({feed for stage in order for feed in self._sources(stage).feeds})
+        batch = current.corrections.last_batch
         location = {"folder": self.feeds.folder, "paths": dict(self.feeds.paths)}
         files.write_json(self.spark, f"{self.base}/{_SETTINGS}", location | self._settings)
 
@@ -145,11 +194,12 @@ class Workflow:
             for stage in order:
                 finish = inheritable_thread_target(self.spark)(current._finish)
                 inputs = [started[need] for need in self._sources(stage).needs]
-                started[stage] = pool.submit(finish, stage, inputs, state)
+                started[stage] = pool.submit(finish, stage, inputs, state, batch)
             for future in started.values():
                 future.result()
         if changed := [feed for feed, version in current.feeds.versions(state).items() if version != state[feed]]:
             raise DataCheckError(f"feeds changed while they were being read: {', '.join(changed)}; run again")
+        self.bundle.publish(self._model_parts(order))
         self._tables.update(current._tables)
         return self
 
@@ -172,6 +222,19 @@ class Workflow:
         settings = {"reading": reading, "split": asdict(self.split), "signs": asdict(self.signs)}
         return json.loads(json.dumps(settings | {name: getattr(self, name) for name in _SWITCHES}, default=list))
 
+    @cached_property
+    def _bucket_count(self) -> int:
+        """Tables can only be joined or continued in place if they have equally many buckets, so the first stays."""
+        with _choosing_buckets:
+            if not files.exists(self.spark, f"{self.base}/{_BUCKETS}"):
+                files.publish_json(self.spark, f"{self.base}/{_BUCKETS}", default_buckets(self.spark))
+        return self.buckets or files.read_json(self.spark, f"{self.base}/{_BUCKETS}")
+
+    def _model_parts(self, stages: Iterable[str]) -> dict:
+        fitted = [stage for stage in stages if STAGES[stage].layer == "models" and not self.keep_models]
+        saved = (files.read_json(self.spark, f"{self.path(stage)}/{_MODEL_PARTS}") for stage in fitted)
+        return {name: part for parts in saved for name, part in parts.items()}
+
     def _folder(self, stage: str) -> str:
         return f"{self.base}/{STAGES[stage].layer}/{stage}"
 
@@ -183,6 +246,11 @@ class Workflow:
         found = STAGES[stage]
         if self._is_kept(stage):
             return found._replace(needs=(), feeds=())
+        if stage == "game_rows" and self.point_in_time:
+            found = STAGES["pregame_rows"]._replace(write=found.write, reach=Reach.ALL)
+        if stage == "pregame_rows" and self.joint:
+            # Every feature includes the venue flags, and a new level in any season adds a column to all.
+            return found._replace(reach=Reach.ALL)
         if stage == "game_rows" and self.with_lines:
             return found._replace(needs=(*found.needs, "attach_market_lines"))
         return found
@@ -191,34 +259,69 @@ class Workflow:
         """These stages and all they need, each after what it needs."""
         return list(dict.fromkeys(s for stage in stages for s in (*self._in_order(self._sources(stage).needs), stage)))
 
-    def _finish(self, stage: str, inputs: list[Future], state: dict[str, str]) -> str:
-        """Wait for the inputs, write the stage unless it is up to date, and return its version."""
-        basis = {
-            "settings": self._settings,
-            "feeds": {feed: state[feed] for feed in self._sources(stage).feeds},
-            "inputs": [future.result() for future in inputs],
-        }
-        if stage == "attach_market_lines" and has_undated_week(self.pinned["schedules"]):
-            basis["today"] = str(self.today)
+    def _finish(self, stage: str, inputs: list[Future], state: dict[str, str], batch: int) -> Versions:
+        """Wait for the inputs, write what is out of date of the stage, and return the versions of its seasons."""
+        basis = self._basis(stage, [future.result() for future in inputs], state, batch)
         receipt = self.receipt(stage)
         if self._is_kept(stage) and not receipt:
             raise FileNotFoundError(f"stage {stage} has never been run under {self.base}, so there is no model to keep")
-        is_current = receipt and receipt["basis"] == basis and is_complete(self.spark, self.path(stage))
-        if is_current or self._is_kept(stage):
+        is_usable = receipt and is_complete(self.spark, self.path(stage))
+        if self._is_kept(stage) or (is_usable and receipt["basis"] == basis):
             log.info("stage %s stays as it is", stage)
-            return receipt["version"]
+            return receipt["versions"]
 
         log.info("running stage %s", stage)
+        self._changes[stage] = self._change(stage, receipt["basis"], basis) if is_usable else None
         earlier = [int(name) for name in files.list_names(self.spark, self._folder(stage)) if name.isdigit()]
-        receipt = {"attempt": f"{max(earlier, default=0) + 1:06d}", "version": uuid.uuid4().hex, "basis": basis}
-        path = f"{self._folder(stage)}/{receipt['attempt']}"
+        attempt, version = f"{max(earlier, default=0) + 1:06d}", uuid.uuid4().hex
+        path = f"{self._folder(stage)}/{attempt}"
         self.write(stage, path)
-        files.write_json(self.spark, f"{path}/{_RECEIPT}", receipt)
-        log.info("finished stage %s", stage)
-        return receipt["version"]
+
+        changed = self._changed_seasons(stage, path) if is_usable else None
+        versions = {_OTHER_SEASONS: version}
+        if changed is not None:
+            versions = receipt["versions"] | dict.fromkeys(map(str, changed), version)
+        files.write_json(self.spark, f"{path}/{_RECEIPT}", {"attempt": attempt, "versions": versions, "basis": basis})
+        log.info("finished stage %s; seasons that changed: %s", stage, "all" if changed is None else changed)
+        return versions
+
+    def _basis(self, stage: str, inputs: list[Versions], state: dict[str, str], batch: int) -> dict:
+        """All that the stage's result depends on. Apart from the totals, only a schedule without scores needs plays."""
+        feeds = {feed: state[feed] for feed in self._sources(stage).feeds}
+        settings = {name: value for name, value in self._settings.items() if stage in _READ_BY.get(name, STAGES)}
+        basis = {"settings": settings, "feeds": feeds, "inputs": inputs, "batch": 0}
+        if stage == "play_totals" or ("plays" in feeds and batch and lacks_scores(self.pinned["schedules"])):
+            basis["batch"] = batch
+        if stage == "attach_market_lines" and has_undated_week(self.pinned["schedules"]):
+            basis["today"] = str(self.today)
+        return basis
+
+    def _change(self, stage: str, before: dict, now: dict) -> Change | None:
+        """The seasons that the stage has to redo between two bases; None for all. The totals find theirs themselves."""
+        reach, differs = self._sources(stage).reach, {key for key in before | now if before.get(key) != now.get(key)}
+        if reach in (Reach.ALL, Reach.ALL_THEN_COMPARE) or differs != {"batch" if stage == "play_totals" else "inputs"}:
+            return None
+        pairs = zip(before["inputs"], now["inputs"], strict=True)
+        changed = {season for old, new in pairs for season in new if new[season] != old.get(season)}
+        if _OTHER_SEASONS in changed:
+            return None
+        seasons = set(map(int, changed))
+        if reach is Reach.FROM_THEN_ON:
+            later = self.read(stage).where(f"season > {min(seasons)}").select("season").distinct()
+            seasons |= {row.season for row in later.collect()}
+        return Change(self.path(stage), seasons)
+
+    def _changed_seasons(self, stage: str, path: str) -> list[int] | None:
+        """The seasons in which a table that has no receipt yet differs from the last finished one; None for all."""
+        if self._changes[stage]:
+            return Layout.find(self.spark, path).redone
+        if self._sources(stage).reach is Reach.ALL_THEN_COMPARE:
+            return differing_seasons(self.read(stage), self._tables[path])
+        return None
 
 
 StageJob = Callable[[Workflow, str], DataFrame]
+ModelJob = Callable[[Workflow, Bundle], DataFrame]
 
 
 class Stage(NamedTuple):
@@ -227,6 +330,7 @@ class Stage(NamedTuple):
     layer: str
     needs: Sequence[str]
     feeds: Sequence[str]
+    reach: Reach
     write: StageJob
 
 
@@ -234,25 +338,30 @@ STAGES: dict[str, Stage] = {}
 
 
 def _stage(
-    name: str, layer: str, needs: Sequence[str] = (), feeds: Sequence[str] = ()
+    name: str, layer: str, needs: Sequence[str] = (), feeds: Sequence[str] = (), reach: Reach = Reach.ALL_THEN_COMPARE
 ) -> Callable[[StageJob], StageJob]:
     def register(write: StageJob) -> StageJob:
-        STAGES[name] = Stage(layer, needs, feeds, write)
+        STAGES[name] = Stage(layer, needs, feeds, reach, write)
         return write
 
     return register
 
 
-def _pregame(flow: Workflow, full: bool) -> DataFrame:
-    return features.pregame_rows(flow.pinned, full, {name: flow.read(name) for name in features.PREGAME_INPUTS})
+def _model_stage(name: str, needs: Sequence[str]) -> Callable[[ModelJob], StageJob]:
+    """What the job saves to its bundle is kept with the stage's table, for the end of the run to publish."""
 
+    def write(fit: ModelJob, flow: Workflow, path: str) -> DataFrame:
+        draft = flow.models_for(name)
+        table = write_table(fit(flow, draft), path)
+        files.write_json(flow.spark, f"{path}/{_MODEL_PARTS}", draft.changes)
+        return table
 
-def _as_stored(flow: Workflow, wide: DataFrame) -> DataFrame:
-    return wide if flow.packed else unpacked(wide)
+    return lambda fit: _stage(name, "models", needs, reach=Reach.ALL)(partial(write, fit))
 
 
-def _write_served(flow: Workflow, games: DataFrame, path: str) -> DataFrame:
-    return (write_by_week if flow.by_week else write_table)(games, path)
+def _pregame(flow: Workflow, full: bool) -> DataFrame:
+    stored = {name: flow.read(name) for name in features.PREGAME_INPUTS}
+    return features.pregame_rows(flow.pinned, full, stored, flow.max_venue_columns)
 
 
 @_stage("schedules", "raw", feeds=["schedules"])
@@ -260,79 +369,99 @@ def _schedules(flow: Workflow, path: str) -> DataFrame:
     return write_table(flow.feeds.read("schedules", features.GAME_TABLE_INPUTS), path)
 
 
-@_stage("weekly_measures", "interim", feeds=["plays", "team_aliases"])
+@_stage("play_totals", "interim", feeds=["plays"], reach=Reach.SAME_SEASON)
+def _play_totals(flow: Workflow, path: str) -> DataFrame:
+    """The only stage that scans the plays."""
+    if flow.writer("play_totals").change:
+        applied = flow.receipt("play_totals")["basis"]["batch"]
+        return update_play_totals(flow.feeds, flow.corrections, applied, flow.path("play_totals"), path)
+    return flow.writer("play_totals")(play_totals.play_totals(flow.corrections.applied_to(flow.feeds)["plays"]), path)
+
+
+@_stage("weekly_measures", "interim", ["play_totals"], ["team_aliases"], Reach.SAME_SEASON)
 def _weekly_measures(flow: Workflow, path: str) -> DataFrame:
-    return write_table(features.weekly_measures(flow.feeds), path)
+    measures = play_totals.weekly_measures(flow.read("play_totals"), flow.feeds["team_aliases"])
+    return flow.writer("weekly_measures")(measures, path)
 
 
-@_stage("passer_weeks", "interim", feeds=["plays", "team_aliases"])
+@_stage("passer_weeks", "interim", ["play_totals"], ["team_aliases"], Reach.SAME_SEASON)
 def _passer_weeks(flow: Workflow, path: str) -> DataFrame:
-    return write_table(features.passer_weeks(flow.feeds), path)
+    weeks = play_totals.passer_weeks(flow.read("play_totals"), flow.feeds["team_aliases"])
+    return flow.writer("passer_weeks")(weeks, path)
 
 
 @_stage("win_rates", "interim", needs=["schedules"], feeds=["team_aliases"])
 def _win_rates(flow: Workflow, path: str) -> DataFrame:
-    return write_table(features.win_rates(flow.pinned), path)
+    return flow.writer("win_rates")(features.win_rates(flow.pinned), path)
 
 
 @_stage("games_core", "interim", needs=["schedules"], feeds=["plays", "team_aliases"])
 def _games_core(flow: Workflow, path: str) -> DataFrame:
-    return features.write_games_core(flow.pinned, path, f"{flow.base}/interim/vocabularies/{path.rpartition('/')[2]}")
+    vocabularies = f"{flow.base}/interim/vocabularies/{path.rpartition('/')[2]}"
+    options = {"max_venue_columns": flow.max_venue_columns, "write": flow.writer("games_core")}
+    return features.write_games_core(flow.pinned, path, vocabularies, **options)
 
 
-@_stage("team_week_features", "interim", needs=["weekly_measures", "win_rates"])
+@_stage("team_week_features", "interim", needs=["weekly_measures", "win_rates"], reach=Reach.FROM_THEN_ON)
 def _team_week_features(flow: Workflow, path: str) -> DataFrame:
-    return write_table(_as_stored(flow, team_week_features(flow.read("weekly_measures"), flow.read("win_rates"))), path)
+    table = team_week_features(flow.read("weekly_measures"), flow.read("win_rates"))
+    return flow.writer("team_week_features", bucketed=True)(table, path)
 
 
 @_stage("injury_counts", "interim", feeds=["injuries", "team_aliases"])
 def _injury_counts(flow: Workflow, path: str) -> DataFrame:
-    return features.write_injury_counts(flow.feeds, path)
+    return features.write_injury_counts(flow.feeds, path, flow.writer("injury_counts", bucketed=True))
 
 
 @_stage("rest_travel", "interim", needs=["schedules"], feeds=["teams", "team_aliases"])
 def _rest_travel(flow: Workflow, path: str) -> DataFrame:
-    return features.write_rest_travel(flow.pinned, path)
+    return features.write_rest_travel(flow.pinned, path, flow.writer("rest_travel", bucketed=True))
 
 
-@_stage("qb_form", "interim", needs=["passer_weeks"])
+@_stage("qb_form", "interim", needs=["passer_weeks"], reach=Reach.FROM_THEN_ON)
 def _qb_form(flow: Workflow, path: str) -> DataFrame:
-    return features.write_qb_form(flow.feeds, path, flow.read("passer_weeks"))
+    return features.write_qb_form(flow.feeds, path, flow.read("passer_weeks"), flow.writer("qb_form", bucketed=True))
 
 
-@_stage("qb_flags", "interim", needs=["passer_weeks"], feeds=["injuries", "team_aliases"])
+@_stage("qb_flags", "interim", ["passer_weeks"], ["injuries", "team_aliases"])
 def _qb_flags(flow: Workflow, path: str) -> DataFrame:
-    return features.write_qb_flags(flow.feeds, path, flow.read("passer_weeks"))
+    return features.write_qb_flags(flow.feeds, path, flow.read("passer_weeks"), flow.writer("qb_flags", bucketed=True))
 
 
-@_stage("game_rows", "processed", needs=GAME_ROW_INPUTS, feeds=["teams"])
+@_stage("game_rows", "processed", GAME_ROW_INPUTS, ["teams"], Reach.SAME_SEASON)
 def _game_rows(flow: Workflow, path: str) -> DataFrame:
     lines = flow.read("attach_market_lines") if flow.with_lines else None
+    write = flow.writer("game_rows", wide=True, served=True)
     if flow.point_in_time:
         rows = _pregame(flow, full=True)
-        return _write_served(flow, _as_stored(flow, with_lines(rows, lines) if flow.with_lines else rows), path)
-    inputs = map(flow.path, GAME_ROW_INPUTS)
-    return features.write_game_rows(flow.spark, *inputs, path, flow.feeds["teams"], lines=lines, by_week=flow.by_week)
+        return write(with_lines(rows, lines) if flow.with_lines else rows, path)
+    options = {"lines": lines, "seasons": write.change and write.change.seasons, "write": write}
+    return features.write_game_rows(flow.spark, *map(flow.path, GAME_ROW_INPUTS), path, flow.feeds["teams"], **options)
 
 
-@_stage("game_rows_strict", "processed", needs=GAME_ROW_INPUTS, feeds=["teams"])
+@_stage("game_rows_strict", "processed", GAME_ROW_INPUTS, ["teams"], Reach.ALL)
 def _game_rows_strict(flow: Workflow, path: str) -> DataFrame:
-    inputs = map(flow.path, GAME_ROW_INPUTS)
-    return features.write_game_rows(flow.spark, *inputs, path, flow.feeds["teams"], strict=True, by_week=False)
+    inputs, write = map(flow.path, GAME_ROW_INPUTS), flow.writer("game_rows_strict", wide=True)
+    return features.write_game_rows(flow.spark, *inputs, path, flow.feeds["teams"], strict=True, write=write)
 
 
-@_stage("scored_games", "processed", needs=["games_core", "game_rows"])
+@_stage("scored_games", "processed", needs=["games_core", "game_rows"], reach=Reach.ALL)
 def _scored_games(flow: Workflow, path: str) -> DataFrame:
     """The joins must neither lose nor double a scored game."""
     core, wide = (scored_games_by_season(flow.read(name)).toDF("season", name) for name in ("games_core", "game_rows"))
-    counts = write_table(core.join(wide, "season", "full"), path)
-    require_none(counts, "games_core IS DISTINCT FROM game_rows", "games_core and game_rows differ in scored games")
-    return counts
+    rule = Rule("games_core IS DISTINCT FROM game_rows", "games_core and game_rows differ in scored games")
+    return enforced(core.join(wide, "season", "full"), [rule], partial(write_table, path=path))
 
 
-@_stage("pregame_rows", "processed", features.PREGAME_INPUTS, feeds=["plays", "injuries", "teams", "team_aliases"])
+@_stage(
+    "pregame_rows",
+    "processed",
+    needs=["schedules", *features.PREGAME_INPUTS],
+    feeds=["plays", "injuries", "teams", "team_aliases"],
+    reach=Reach.FROM_THEN_ON,
+)
 def _pregame_rows(flow: Workflow, path: str) -> DataFrame:
-    return _write_served(flow, _pregame(flow, full=False), path)
+    return flow.writer("pregame_rows", served=True)(_pregame(flow, full=flow.joint), path)
 
 
 @_stage("attach_market_lines", "processed", needs=["schedules"], feeds=["odds_events", "teams", "team_aliases"])
@@ -341,40 +470,49 @@ def _market_lines(flow: Workflow, path: str) -> DataFrame:
     return maintenance.merge_market_lines(flow.pinned, path, flow.today, flow.signs)
 
 
-@_stage("fit_feature_scalers", "models", needs=["game_rows"])
-def _scalers(flow: Workflow, path: str) -> DataFrame:
-    return write_table(training.fit_feature_scalers(flow.read("game_rows"), flow.bundle, flow.split), path)
+@_model_stage("fit_feature_scalers", needs=["game_rows"])
+def _scalers(flow: Workflow, bundle: Bundle) -> DataFrame:
+    return training.fit_feature_scalers(flow.read("game_rows"), bundle, flow.split)
 
 
-@_stage("train_score_models", "models", needs=["game_rows", "fit_feature_scalers"])
-def _score_models(flow: Workflow, path: str) -> DataFrame:
-    return write_table(training.train_score_models(flow.read("game_rows"), flow.bundle, flow.split), path)
+@_model_stage("train_score_models", needs=["game_rows", "fit_feature_scalers"])
+def _score_models(flow: Workflow, bundle: Bundle) -> DataFrame:
+    return training.train_score_models(flow.read("game_rows"), bundle, flow.split)
 
 
-@_stage("train_win_classifier", "models", needs=["pregame_rows"])
-def _win_model(flow: Workflow, path: str) -> DataFrame:
-    return write_table(training.train_win_classifier(flow.read("pregame_rows"), flow.bundle, flow.split), path)
+@_model_stage("train_win_classifier", needs=["pregame_rows"])
+def _win_model(flow: Workflow, bundle: Bundle) -> DataFrame:
+    if not flow.joint:
+        return training.train_win_classifier(flow.read("pregame_rows"), bundle, flow.split)
+    scored = training.train_joint_win_model(flow.read("pregame_rows"), bundle, flow.split)
+    held_out = scored.where("split IN ('valid', 'test') AND y_home IS NOT NULL")
+    return held_out.selectExpr("game_id", "split", "int(y_home)", "logit", "temperature", "p_home")
 
 
-@_stage("fit_market_blend", "models", needs=["train_win_classifier", "attach_market_lines"])
-def _blend(flow: Workflow, path: str) -> DataFrame:
+@_model_stage("fit_market_blend", needs=["schedules", "train_win_classifier", "attach_market_lines"])
+def _blend(flow: Workflow, bundle: Bundle) -> DataFrame:
     games = with_lines(flow.pinned["schedules"], flow.read("attach_market_lines"))
     logits = training.calibrated_logits(flow.read("train_win_classifier"))
-    return write_table(training.fit_market_blend(games, logits, flow.bundle, flow.split).as_table(flow.spark), path)
+    return training.fit_market_blend(games, logits, bundle, flow.split).as_table(flow.spark)
 
 
-@_stage("predict_week_pure", "processed", ["game_rows", "pregame_rows", "train_score_models", "train_win_classifier"])
+@_stage(
+    "predict_week_pure",
+    "processed",
+    needs=["game_rows", "pregame_rows", "train_score_models", "train_win_classifier"],
+    reach=Reach.ALL,
+)
 def _picks(flow: Workflow, path: str) -> DataFrame:
     """A week that had picks but has since lost all its games gets an empty sheet in place of the old one."""
-    live = flow.split.live
-    picks = write_table(flow.forecaster().predict_pure(live, None, flow.pick_sheets, align_scores=True), path)
+    live, forecaster = flow.split.live, replace(flow.forecaster(), bundle=flow.models_for("predict_week_pure"))
+    picks = write_table(forecaster.predict_pure(live, None, flow.pick_sheets, align_scores=True), path)
     if flow.receipt("predict_week_pure"):
         emptied = flow.read("predict_week_pure").where(f"season = {live}").select(WEEK).subtract(picks.select(WEEK))
         write_weekly_sheets(picks.limit(0), flow.pick_sheets, picks.columns, picks.confidence, weeks=emptied)
     return picks
 
 
-@_stage("first_picks", "models", needs=["predict_week_pure"])
-def _first_picks(flow: Workflow, path: str) -> DataFrame:
+@_model_stage("first_picks", needs=["predict_week_pure"])
+def _first_picks(flow: Workflow, bundle: Bundle) -> DataFrame:
     """What the models said when they were trained, for later refreshes to be compared with."""
-    return write_table(flow.read("predict_week_pure").select("game_id", "p_home_model"), path)
+    return flow.read("predict_week_pure").select("game_id", "p_home_model")

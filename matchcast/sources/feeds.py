@@ -88,6 +88,12 @@ class Feeds:
         moved._opened.update({other: parts for other, parts in dict(self._opened).items() if other != name})
         return moved
 
+    def with_rows(self, name: str, rows: DataFrame) -> "Feeds":
+        """These feeds with one of them replaced by a table."""
+        changed = replace(self, inspect=True)
+        changed._opened.update(self._opened | {name: [rows]})
+        return changed
+
     def read_or_empty(self, name: str) -> DataFrame:
         """Read a feed that jobs can do without: if it is unavailable or has no keys, it is empty."""
         try:

@@ -4,12 +4,14 @@ import logging
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from matchcast.config import WEEK
+from matchcast.operators.checks import observed
+from matchcast.operators.columns import quoted
 from matchcast.operators.packing import numeric_names
-from matchcast.runtime import clustered
 from matchcast.sources import files
+from matchcast.sources.layout import Layout
 from matchcast.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -20,7 +22,7 @@ WIDE_TABLE = 100
 _CSV_DIALECT = {"header": True, "escape": '"'}
 _CSV_WRITING = {**_CSV_DIALECT, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 # With a null marker of its own, the reader keeps a quoted empty text apart from an empty field, which is null.
-_CSV_READING = {**_CSV_DIALECT, "multiLine": True, "nullValue": r"\N"}
+_CSV_READING = {**_CSV_DIALECT, "nullValue": r"\N"}
 
 
 def is_csv(path: str) -> bool:
@@ -30,15 +32,22 @@ def is_csv(path: str) -> bool:
 def read_table(spark: SparkSession, path: str, infer_csv_types: bool = True, multi_line: bool = True) -> DataFrame:
     """Read CSV if the path ends in ``.csv``, else Parquet; of a versioned table, its current version.
 
-    A CSV file can be split among tasks only without ``multi_line``, that is, if no field has a line break.
+    A CSV file can be split among tasks only without ``multi_line``, that is, if no field has a line break. The note
+    that ``write_table`` leaves beside CSV files tells that, and the types, so such a table takes one splittable pass.
+    Without ``infer_csv_types`` all columns are text.
     """
     if not files.exists(spark, path):
         raise FileNotFoundError(f"no table at {path}")
-    if not files.is_file(spark, path) and (table := VersionedTable(spark, path)).exists():
+    is_folder = not files.is_file(spark, path)
+    if is_folder and (table := VersionedTable(spark, path)).exists():
         return table.read()
-    if is_csv(path):
-        return spark.read.options(**_CSV_READING).csv(path, inferSchema=infer_csv_types, multiLine=multi_line)
-    return spark.read.parquet(path)
+    layout = Layout.find(spark, path) if is_folder else None
+    if not is_csv(path):
+        return layout.read_seasons(spark, path) if layout else spark.read.parquet(path)
+    reader = spark.read.options(**_CSV_READING)
+    if layout:
+        return reader.csv(path, layout.fields if infer_csv_types else None, multiLine=layout.multi_line)
+    return reader.csv(path, inferSchema=infer_csv_types, multiLine=multi_line)
 
 
 def read_first_existing(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -62,20 +71,26 @@ def union_by_name(tables: Sequence[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
 
 
+def _writer(df: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
+    return df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by)
+
+
+def parquet_writer(df: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
+    writer = _writer(df, partition_by).format("parquet")
+    return writer.option("parquet.enable.dictionary", len(numeric_names(df)) < WIDE_TABLE)
+
+
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the table at ``path``, as CSV or Parquet by extension, and return what reads back."""
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by)
-    reader = df.sparkSession.read.schema(df.schema)
-    if is_csv(path):
-        writer.options(**_CSV_WRITING).csv(path)
-        return reader.options(**_CSV_READING).csv(path)
-    writer.option("parquet.enable.dictionary", len(numeric_names(df)) < WIDE_TABLE).parquet(path)
-    return reader.parquet(path)
-
-
-def write_by_week(games: DataFrame, path: str) -> DataFrame:
-    """``write_table`` with a folder per season and week, so that serving a week reads only that week."""
-    return write_table(clustered(games, WEEK, "game_id"), path, WEEK)
+    spark = df.sparkSession
+    if not is_csv(path):
+        parquet_writer(df, partition_by).parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
+    texts = [F.lit("".join(df.columns)), *(quoted(name) for name, data_type in df.dtypes if data_type == "string")]
+    seen, has_break = Observation(), F.bool_or(F.concat_ws("", *texts).rlike(r"[\r\n]")).alias("line_break")
+    _writer(df.observe(seen, has_break), partition_by).options(**_CSV_WRITING).csv(path)
+    Layout(df.schema.jsonValue(), multi_line=bool(observed(seen).get("line_break"))).save(spark, path)
+    return read_table(spark, path)
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:

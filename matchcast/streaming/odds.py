@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from matchcast.config import PERIOD
 from matchcast.features.games import LINES
 from matchcast.features.teams import with_name_keys
 from matchcast.functions.dates import MICROS_PER_DAY, iso_date, utc_date
@@ -13,7 +14,7 @@ from matchcast.market.odds import SNAPSHOT_ORDER, current_lines, flatten_snapsho
 from matchcast.market.overlays import EXPORT_GUARDS, Guards
 from matchcast.models.picks import served_probability
 from matchcast.runtime import cached, written
-from matchcast.streaming.sink import PERIOD, Sink, by_period, refresh_summary, with_first_period
+from matchcast.streaming.sink import Sink, by_period, refresh_summary, with_first_period
 
 WEEK_FETCHED = f"unix_micros(fetched_at) div {7 * MICROS_PER_DAY}"
 

@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from matchcast.config import TEAM_WEEK, WEEK
+from matchcast.config import GAME_WEEK, PERIOD, TEAM_WEEK, WEEK
 from matchcast.features.plays import CLOCK, GAME_BLOCK, IS_SCRIMMAGE, PLAY_FLAGS, PLAY_KEY, distinct_plays, timed_plays
 from matchcast.features.team_weeks import RATES, per_play
 from matchcast.features.teams import with_canonical
 from matchcast.runtime import cached
 from matchcast.sources.versioned import VersionedTable
-from matchcast.streaming.sink import GAME_WEEK, PERIOD, Sink, by_period, by_week, refresh_summary, with_first_period
+from matchcast.streaming.sink import Sink, by_period, by_week, refresh_summary, with_first_period
 
 _SCOREBOARD = {
     "home_score": "total_home_score",

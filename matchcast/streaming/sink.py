@@ -12,12 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from matchcast.config import GAME_WEEK, PERIOD
 from matchcast.runtime import cached, clustered
 from matchcast.sources.versioned import VersionedTable
 
-PERIOD = "period"
-GAME_WEEK = "100L * season + week"
-
 
 @dataclass(frozen=True)
 class Sink:

@@ -7,7 +7,8 @@ from matchcast.plans import maintenance
 from matchcast.sources.feeds import Feeds
 from matchcast.sources.tables import read_table, write_table
 from matchcast.sources.versioned import VersionedTable
-from tests.support import assert_same_rows, column, feed, game, stated_result, to_pandas
+from tests.support import assert_same_rows, column, feed, game, play, stated_result, to_pandas
+from tests.work import unreadable
 
 TODAY = dt.date(2025, 11, 5)
 
@@ -78,10 +79,28 @@ def test_play_updates_replace_whole_rows_and_leave_other_seasons_alone(spark, aw
         merged = maintenance.merge_play_updates(batch, str(tmp_path))
         versions.append(VersionedTable(spark, tmp_path).folders)
     assert_same_rows(merged.fillna({"first_load": False}), stated_result(awkward_dir, "corrected_plays"))
-    assert versions[0]["2017"] == versions[-1]["2017"] and versions[0]["2025"] != versions[-1]["2025"]
+    rewritten = {week[:4] for week, folders in versions[-1].items() if versions[0].get(week) != folders}
+    assert "2017" in {week[:4] for week in versions[0]} - rewritten and "2025" in rewritten
     assert versions[-2] == versions[-1]
 
 
+def test_a_correction_reads_and_rewrites_only_its_game_s_weeks_and_follows_a_moved_play(spark, tmp_path):
+    def pull(update_id, **columns):
+        pulled_at = dt.datetime(2025, 1, update_id, tzinfo=dt.timezone.utc)
+        return feed(spark, "play_updates", [play(1, game_id="g2", update_id=update_id, pulled_at=pulled_at, **columns)])
+
+    plays = [play(n, game_id=f"g{week}", week=week) for week in (1, 2, 3, 4) for n in (1, 2)]
+    maintenance.store_plays(feed(spark, "plays", plays), str(tmp_path))
+    before = VersionedTable(spark, tmp_path).folders
+    others = [file for week in ("202001", "202004") for file in (tmp_path / before[week][0]).glob("*.parquet")]
+    with unreadable(others):
+        for batch in (pull(2, week=3, epa=1.0), pull(3, week=3, epa=2.0), pull(1, week=2, epa=9.0)):
+            merged = maintenance.merge_play_updates(batch, str(tmp_path))
+    after = VersionedTable(spark, tmp_path).folders
+    assert {week for week in after if after[week] != before[week]} == {"202002", "202003"}
+    assert merged.count() == 8 and merged.where("epa IS NOT NULL").select("week", "epa").collect() == [(3, 2.0)]
+
+
 def test_team_form_follows_separate_batches_of_corrections_and_ignores_a_replay(spark, awkward, awkward_dir, tmp_path):
     feeds, plays, form = Feeds(spark, awkward_dir), str(tmp_path / "plays"), str(tmp_path / "form")
     maintenance.store_plays(feeds["plays"], plays)

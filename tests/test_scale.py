@@ -78,15 +78,16 @@ def test_a_hot_key_is_cut_to_its_latest_row_before_the_shuffle(spark):
 
 def test_a_hot_team_s_games_are_split_when_the_team_table_is_too_large_to_broadcast(spark, set_conf):
     set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
-    set_conf("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k")
-    set_conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
-    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    set_conf("spark.sql.adaptive.enabled", "false")
     numbers = spark.range(0, 20_000, 1, 8).selectExpr("id", "2020 + id div 19000 AS season", "1 + id div 19500 AS week")
     games = numbers.selectExpr(
         "* EXCEPT (id)", "md5(string(id)) AS game_id", "id AS home_team", "IF(id % 4 = 0, id, 0) AS away_team"
     )
     joined = attach_team_tables(games, {"form": numbers.selectExpr("* EXCEPT (id)", "id AS team", "id AS rating")})
-    assert "skew=true" in final_plan(joined)
+    found = to_pandas(joined.withColumn("task", F.spark_partition_id()))
+    assert found.task.value_counts().max() < 20_000 / 6
+    ratings = "home_team AS home_rating", "IF(home_team < 19000 OR away_team > 0, away_team, NULL) AS away_rating"
+    assert_same_rows(found.drop(columns="task"), games.selectExpr("*", *ratings))
 
 
 @pytest.mark.parametrize("name", ["team_week_counts", "qb_form", "attach_market_lines", "backfill_ids"])

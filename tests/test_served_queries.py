@@ -8,8 +8,13 @@ import pandas as pd
 import pytest
 
 from matchcast.features.games import LINES
+from matchcast.models.bundle import Bundle
 from matchcast.models.scores import PROJECTIONS
+from matchcast.models.win import model_inputs
+from matchcast.plans.features import pregame_rows
+from matchcast.plans.training import train_win_classifier
 from matchcast.plans.workflow import MANIFEST
+from matchcast.sources.feeds import Feeds
 from tests import brute_force
 from tests.support import assert_same_rows, read_feed, stated_result, write_feeds
 
@@ -84,7 +89,7 @@ def upserted(rows, pulls, key):
 
 
 @pytest.mark.query("weekly_refresh", "predict_week_pure")
-def test_a_refresh_scores_the_merged_feeds_with_the_earlier_models(result, result_of, league_dir, tmp_path):
+def test_a_refresh_scores_the_merged_feeds_with_the_earlier_models(spark, result, result_of, league_dir, tmp_path):
     def merged(name, pulls, key):
         return upserted(read_feed(league_dir, name), read_feed(league_dir, pulls), key)
 
@@ -111,6 +116,16 @@ def test_a_refresh_scores_the_merged_feeds_with_the_earlier_models(result, resul
     assert (result.winner_pred == np.where(result.p_home_model >= 0.5, result.home_team, result.away_team)).all()
     assert 0 < (result.p_home_model - result.p_before).abs().mean() < 0.05
 
+    bundle = Bundle(spark, str(tmp_path / "models"))
+    train_win_classifier(pregame_rows(Feeds(spark, league_dir)), bundle)
+    model, live = bundle.win_model(), to_pandas(model_inputs(pregame_rows(Feeds(spark, later)).where("season = 2025")))
+    scaled = np.nan_to_num((np.stack(live.features) - model.form.scaler.mean) / model.form.scaler.scale)
+    weights = {f"{row.domain}_{row.token}": row.weight for row in model.identities.collect()}
+    signed = brute_force.signed_identities(live)
+    logits = scaled @ model.form.weights + model.form.intercept + signed @ [weights.get(name, 0) for name in signed]
+    live["p_home_model"] = brute_force.sigmoid(logits / bundle.temperature()).clip(0.02, 0.98)
+    assert_same_rows(result[["game_id", "p_home_model"]], live[["game_id", "p_home_model"]], tolerance=1e-8)
+
 
 @pytest.mark.query("feeds_to_picks", "predict_week_pure", "season_backtest", "weekly_backtest", "train_win_classifier")
 def test_the_manifest_and_the_backtests_count_the_games_of_the_other_queries(result, result_of, league_dir):

@@ -11,10 +11,11 @@ import pandas as pd
 import pytest
 
 from matchcast import cli
-from matchcast.config import FIXTURE
+from matchcast.config import FIXTURE, Split
 from matchcast.features.games import LINES
 from matchcast.market.blend import HOUSE_BLEND
 from matchcast.market.overlays import Guards
+from matchcast.models.bundle import Bundle
 from matchcast.operators.checks import DataCheckError
 from matchcast.operators.packing import unpacked
 from matchcast.plans import refresh, training
@@ -178,6 +179,36 @@ def test_the_command_line_fits_a_blend_and_predicts_with_it(flow, awkward_dir, t
     assert "edge" in read_sheets(tmp_path)["2025_wk03"]
 
 
+def test_a_stopped_retrain_leaves_the_picks_as_they_were(flow, tmp_path):
+    def picks():
+        return to_pandas(Workflow.load(flow.spark, base).forecaster().predict_pure(2025, 3, str(tmp_path / "sheets")))
+
+    def stop(*_):
+        raise InterruptedError
+
+    base = str(shutil.copytree(flow.base, tmp_path / "run"))
+    before, retrain = picks(), replace(flow, base=base, split=Split((2021, 2022)))
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Bundle, "save_temperature", stop)
+        retrain.run("predict_week_pure")
+    assert retrain.receipt("train_score_models") != flow.receipt("train_score_models")
+    assert_same_rows(picks(), before)
+    redone = stages_run(retrain, lambda: retrain.run("predict_week_pure"))
+    assert redone == {"train_win_classifier", "predict_week_pure"}
+    assert retrain.bundle.versions()[:-1] == flow.bundle.versions()
+    assert retrain.bundle.score_models() != flow.bundle.score_models()
+
+
+def test_picks_can_come_from_the_model_on_every_feature(flow, tmp_path):
+    joint = replace(flow, base=str(shutil.copytree(flow.base, tmp_path / "run")), joint=True)
+    redone = stages_run(joint, lambda: joint.run("train_win_classifier"))
+    assert redone == {"pregame_rows", "train_win_classifier"} and joint.bundle.saved_report("joint_metrics")
+    served = Workflow.load(flow.spark, joint.base).forecaster().predict_pure(2024, 2, str(tmp_path / "sheets"))
+    both = to_pandas(served.join(joint.read("train_win_classifier"), "game_id"))
+    assert len(both) > 0
+    np.testing.assert_allclose(both.p_home_model, both.p_home.clip(0.02, 0.98))
+
+
 def test_the_command_line_lists_and_stores_queries(spark, awkward_dir, tmp_path, capsys):
     cli.main(["list"])
     assert "label_counts" in capsys.readouterr().out

@@ -1,5 +1,6 @@
 """Measuring what Spark does for a block of code."""
 
+import os
 import uuid
 from contextlib import contextmanager
 from types import SimpleNamespace
@@ -26,3 +27,23 @@ def measured(spark):
     work.jobs = len(jobs)
     for name, metric in _METRICS.items():
         setattr(work, name, [getattr(stage, metric)() for stage in stages])
+
+
+@contextmanager
+def unreadable(paths):
+    """Within the block, any job that reads rows from one of these Parquet files fails. Their footers stay."""
+    contents = {path: path.read_bytes() for path in paths}
+    times = {path: (path.stat().st_atime_ns, path.stat().st_mtime_ns) for path in contents}
+
+    def rewrite(content_of):
+        for path, content in contents.items():
+            path.write_bytes(content_of(content))
+            os.utime(path, ns=times[path])
+
+    assert contents
+    # Made-up damage: zeros under the same size and time, so that only a reader can tell.
+    rewrite(lambda content: content[-8 - int.from_bytes(content[-8:-4], "little") :].rjust(len(content), b"\0"))
+    try:
+        yield
+    finally:
+        rewrite(bytes)
