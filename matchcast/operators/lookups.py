@@ -36,10 +36,10 @@ def heavy_hitters(df: DataFrame, key: Column, n_tasks: int) -> dict[int, int]:
 def left_lookup(df: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A left join that spreads hot keys over the tasks in any session, with or without adaptive execution.
 
-    If the lookup is too large to broadcast, one pass over the keys finds the ``heavy_hitters``. Their rows get a
+    If neither side is small enough to broadcast, a pass over the keys finds the ``heavy_hitters``. Their rows get a
     salt from their content, which a retried task finds again, and only their lookup rows are copied for each salt.
     """
-    if df.isStreaming or will_be_broadcast(lookup):
+    if df.isStreaming or will_be_broadcast(lookup) or will_be_broadcast(df):
         return df.join(lookup, list(keys), "left")
     key = F.xxhash64(*(F.col(name).cast("string") for name in keys))
     hot = heavy_hitters(df, key, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))

@@ -63,9 +63,11 @@ class SeasonWriter:
                 .repartitionById(tasks, F.pmod("season", CORES_PER_BUCKET) * self.buckets + bucket)
                 .sortWithinPartitions(*folders, bucket, *_BUCKET_KEY)
             )
+        elif self.by_week or self.unpack:
+            # With many folders or many columns, files are costly enough to pay for a shuffle that leaves fewer.
+            rows = clustered(df, folders, "game_id").sortWithinPartitions(folders)
         else:
-            key = "game_id" if "game_id" in df.columns else "team"
-            rows = clustered(df, folders, key).sortWithinPartitions(folders)
+            rows = df
         # Rows are shuffled and sorted while they are still packed, which takes a fraction of the code and the time.
         rows = unpacked(rows) if self.unpack else rows
 
@@ -103,25 +105,33 @@ def _external_table(spark: SparkSession) -> Iterator[str]:
 def co_partitioned(
     spark: SparkSession, path: str, layout: Layout, seasons: Collection[int] | None = None
 ) -> Iterator[DataFrame]:
-    """A bucketed table, which within the block is joined on season, week and team without being shuffled."""
-    plain = layout.read_seasons(spark, path, seasons)
+    """A bucketed table, which within the block is joined on season, week and team without being shuffled.
+
+    Its season is the copy in the files. With the folders' column, Spark would plan a pruning subquery for each join of
+    a chain, each holding all joins before it.
+    """
+    stored = layout.fields.add(_BUCKET_KEY[0], layout.fields["season"].dataType)
+
+    def with_own_season(table: DataFrame) -> DataFrame:
+        rows = table.drop("season").withColumnRenamed(_BUCKET_KEY[0], "season")
+        return rows.select(*(F.col(quoted(f.name)).alias(f.name, metadata=f.metadata) for f in layout.fields))
+
+    plain = replace(layout, schema=stored.jsonValue()).read_seasons(spark, path, seasons)
     if will_be_broadcast(plain):
-        yield plain
+        yield with_own_season(plain)
         return
 
     def location(folder: str) -> str:
         return "LOCATION '" + files.qualified_path(spark, folder).replace("\\", "\\\\").replace("'", "\\'") + "'"
 
-    columns = layout.fields.add(_BUCKET_KEY[0], layout.fields["season"].dataType).toDDL()
     cut = f"PARTITIONED BY (season) CLUSTERED BY ({', '.join(_BUCKET_KEY)}) INTO {layout.buckets} BUCKETS"
     folders = layout.season_folders(spark, path, seasons).items()
     partitions = [f"PARTITION ({name}) {location(f'{base}/{name}')}" for base, names in folders for name in names]
     with _external_table(spark) as name:
-        spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {cut} {location(path)}")
+        spark.sql(f"CREATE TABLE {name} ({stored.toDDL()}) USING parquet {cut} {location(path)}")
         if partitions:
             spark.sql(f"ALTER TABLE {name} ADD {' '.join(partitions)}")
-        table = spark.table(name).drop("season").withColumnRenamed(_BUCKET_KEY[0], "season")
-        yield table.select(*(F.col(quoted(f.name)).alias(f.name, metadata=f.metadata) for f in layout.fields))
+        yield with_own_season(spark.table(name))
 
 
 def differing_seasons(old: DataFrame, new: DataFrame) -> list[int] | None:
