@@ -30,6 +30,7 @@ BYTE_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 WORD_VOCABULARY = "word_bpe_49k.json"
 PIECE_VOCABULARY = "piece_bpe_32k.model"
 END_OF_DOCUMENT = 2
+PASSAGE_WORDS = 50
 MIN_QUALITY_SCORE = 0.7
 MIN_TOXIC_SCORE = 0.5
 EMBEDDING_GRID = Grid(steps=64, offset=1_000_000)
@@ -89,13 +90,20 @@ def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in passages of 400 bytes that occur again, and a digest of the rest."""
-    return remove_repeats(corpus_table(spark, data_dir, "documents").select("doc_id", "text")).select(
+    """Each document without its passages of 400 bytes that occur again: how much went, where, and what is left.
+
+    ``n_passage_words`` also tells how many of its words lie in recurring passages of 50 words, whatever their bytes.
+    """
+    docs = corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    return remove_repeats(docs, passage_words=PASSAGE_WORDS).select(
         "doc_id",
         "n_bytes",
         "n_removed",
         F.size("removed_spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        "n_passage_words",
+        F.expr("array_join(transform(removed_spans, s -> concat(s.start, ':', s.end)), ',') AS spans"),
+        F.make_valid_utf8(F.col("kept_bytes").cast("string")).alias("kept_text"),
     )
 
 

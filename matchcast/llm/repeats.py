@@ -2,126 +2,139 @@
 
 No machine could hold one suffix array of the corpus, so its suffixes are divided by anchor (see ``stretches``):
 
-1. One scan describes every stretch by its anchor and a digest, about one row per quarter of ``length``.
-2. Stretches with an anchor of their own cannot recur, and identical stretches need to be compared only once.
-3. The distinct stretches that still share an anchor are fetched, and suffix arrays find their common windows.
+1. One scan describes every stretch by its anchor and a digest. A stretch with an anchor of its own cannot recur.
+2. Of identical stretches one, a *variant*, is fetched, with the number of its copies.
+3. The variants of an anchor meet in a suffix array, and every span comes from its common prefixes.
+4. An anchor with more than ``VARIANTS_PER_ANCHOR`` is split: its variants go through these steps as texts of their
+   own, under longer anchors. An anchor as long as the window has a single variant, so this ends after a few levels.
 
-Counting is aggregated before every shuffle, and a task never holds more than ``max_variants`` stretches of an anchor.
+Counting is aggregated before every shuffle, hot keys are salted, and texts without a repeat are not shuffled.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from matchcast.llm.expressions import SPANS, let, merged_spans, row_key, span, whole_text, without_byte_spans
-from matchcast.llm.stretches import cut_stretches, repeated_parts
-from matchcast.llm.tasks import limit_batch_bytes, record_batch, slices, stored
+from matchcast.llm.expressions import SPANS, merged_spans, row_key, span, whole_text, without_byte_spans
+from matchcast.llm.key_filter import KeyFilter
+from matchcast.llm.stretches import Window, cut_stretches, repeated_parts, word_symbols
+from matchcast.llm.tasks import limit_batch_bytes, record_batch, release_memory, slices, stored
 from matchcast.llm.texts import Texts
-from matchcast.operators.lookups import aggregate_as_lookup
+from matchcast.operators.lookups import left_lookup
+from matchcast.operators.ranking import top_per_group
 
-STRETCH_COLUMNS = "anchor long, digest long, start int, size int, lead int, end int"
+VARIANTS_PER_ANCHOR = 256
+ANCHOR_WORDS = 10
 
+VARIANT = ["anchor", "digest"]
+Batches = Iterator[pa.RecordBatch]
+# Turns a column of ``data`` into the symbols that windows count.
+Reader = Callable[[pa.Array], Texts]
 
-def _keyed_schema(df: DataFrame, columns: str) -> StructType:
-    return StructType([df.schema["key"], *StructType.fromDDL(columns)])
 
+def _mapped(df: DataFrame, columns: str, compute: Callable[[Batches], Iterator[list]]) -> DataFrame:
+    """``compute`` gets the rows in slices sized by their ``data``, and yields lists of the new columns."""
+    schema = to_arrow_schema(StructType.fromDDL(columns))
 
-def _shared_stretches(texts: DataFrame, length: int) -> DataFrame:
-    """The stretches whose anchor occurs twice or more, each with its number of ``copies``: 1, or 2 for several."""
-    schema = _keyed_schema(texts, STRETCH_COLUMNS)
-    arrow_schema = to_arrow_schema(schema)
+    def run(batches: Batches) -> Batches:
+        for found in compute(batch[rows] for batch in batches for rows in slices(batch["data"])):
+            yield record_batch(found, schema)
+        release_memory()
 
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return df.mapInArrow(run, columns)
+
+
+def _shared_stretches(texts: DataFrame, window: Window, read: Reader) -> DataFrame:
+    """The stretches whose anchor occurs twice or more, and a few others. ``copies`` is 1, or 2 for several."""
+
+    def describe(batches: Batches) -> Iterator[list]:
+        for batch in batches:
+            found = cut_stretches(read(batch["data"]), window)
+            rows = found.pop("row")
+            copies = np.where(found["end"] > found["start"] + found["size"], 2, batch["copies"].to_numpy()[rows])
+            yield [batch["key"].take(rows), *found.values(), copies]
+
+    columns = "anchor long, digest long, start int, size int, lead int, end int, copies int"
+    stretches = stored(_mapped(texts, f"{texts.select('key').schema.toNullable().toDDL()}, {columns}", describe))
+    shared = stretches.groupBy("anchor").agg(F.sum("copies").alias("copies")).where("copies > 1")
+    return stored(KeyFilter.of(shared, "anchor").split(stretches)[0])
+
+
+def _variants(stretches: DataFrame) -> DataFrame:
+    """Where to find one of each kind of stretch that shares its anchor, and whether that anchor is ``crowded``."""
+    one = F.min(F.struct("key", "start", "size", "lead")).alias("one")
+    variants = stored(stretches.groupBy(VARIANT).agg(F.expr("int(least(sum(copies), 2)) AS copies"), one))
+    contested = stored(variants.groupBy("anchor").count().where("count > 1"))
+    shared = left_lookup(variants, contested, ["anchor"]).where("copies > 1 OR count > 1")
+    return shared.selectExpr(*VARIANT, "copies", "one.*", f"(count > {VARIANTS_PER_ANCHOR}) IS TRUE AS crowded")
+
+
+def _with_data(variants: DataFrame, texts: DataFrame, read: Reader) -> DataFrame:
+    """Fetch each variant's symbols. A text meets all its requests in one row, so it is never copied for each."""
+    carried = [*VARIANT, "copies", "lead", "crowded"]
+    requests = stored(variants.groupBy("key").agg(F.collect_list(F.struct(*carried, "start", "size")).alias("wanted")))
+
+    def cut(batches: Batches) -> Iterator[list]:
         for batch in batches:
-            for rows in slices(batch["data"]):
-                found = cut_stretches(Texts.of(batch["data"][rows]), length)
-                yield record_batch([batch["key"][rows].take(found.pop("row")), *found.values()], arrow_schema)
-
-    copies = F.when(F.col("end") > F.col("start") + F.col("size"), 2).otherwise(1)
-    stretches = stored(texts.mapInArrow(describe, schema)).withColumn("copies", copies)
-    shared = stretches.groupBy("anchor").agg(F.sum("copies").alias("copies")).where("copies > 1").select("anchor")
-    return stored(stretches.join(stored(shared), "anchor", "left_semi"))
-
-
-def _with_bytes(variants: DataFrame, texts: DataFrame) -> DataFrame:
-    """Fetch each variant's bytes. A text meets all its requests in one row, so it is never copied for each."""
-    fields = ("anchor", "digest", "start", "lead", "crowded")
-    requests = variants.groupBy("key").agg(F.collect_list(F.struct(*fields, "size")).alias("requests"))
-    cut = let(
-        F.col("data"),
-        lambda data: F.transform(
-            "requests",
-            lambda r: F.struct(*(r[f].alias(f) for f in fields), data.substr(r["start"] + 1, r["size"]).alias("data")),
-        ),
-    )
-    return texts.join(stored(requests), "key").select("key", F.inline(cut))
-
-
-def _by_suffix_array(variants: DataFrame, length: int) -> DataFrame:
-    """The spans that variants of one anchor have in common. Many anchors share a suffix array."""
-    schema = _keyed_schema(variants, "start int, end int")
-    arrow_schema = to_arrow_schema(schema)
-
-    def spans(batch: pa.RecordBatch) -> pa.RecordBatch:
-        anchors, leads, offsets = (batch[name].to_numpy() for name in ("anchor", "lead", "start"))
-        rows, starts, ends = repeated_parts(Texts.of(batch["data"]), anchors, leads, length)
-        return record_batch([batch["key"].take(rows), offsets[rows] + starts, offsets[rows] + ends], arrow_schema)
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            symbols, wanted = read(batch["data"]), batch["wanted"].flatten()
+            starts = symbols.bounds[pc.list_parent_indices(batch["wanted"])] + wanted.field("start").to_numpy()
+            ends = starts + wanted.field("size").to_numpy()
+            pieces = [symbols.data[place].tobytes() for place in map(slice, starts.tolist(), ends.tolist())]
+            yield [*map(wanted.field, carried), pieces]
+
+    asked = top_per_group(KeyFilter.of(requests, "key").split(texts)[0], ["key"], ["copies"], 1, "nth")
+    columns = "anchor long, digest long, copies int, lead int, crowded boolean, data binary"
+    return _mapped(asked.join(requests, "key").select("data", "wanted"), columns, cut)
+
+
+def _by_suffix_array(variants: DataFrame, window: Window) -> DataFrame:
+    """The span of each variant that recurs in its own copies or in another variant. Many anchors share an array."""
+
+    def spans(batch: pa.RecordBatch) -> list:
+        facts = (batch[name].to_numpy() for name in ("anchor", "lead", "copies"))
+        rows, starts, ends = repeated_parts(window.read(batch["data"]), *facts, window.length)
+        return [batch["anchor"].take(rows), batch["digest"].take(rows), starts, ends]
+
+    def compare(batches: Batches) -> Iterator[list]:
         held = []
         for batch in batches:
-            for rows in slices(batch["data"]):
-                pending = pa.concat_batches([*held, batch[rows]])
-                anchors = pending["anchor"].to_numpy()
-                complete = int(np.searchsorted(anchors, anchors[-1]))
-                held = [pending[complete:]]
-                if complete:
-                    yield spans(pending[:complete])
+            pending = pa.concat_batches([*held, batch])
+            anchors = pending["anchor"].to_numpy()
+            complete = int(np.searchsorted(anchors, anchors[-1]))
+            held = [pending[complete:]]
+            if complete:
+                yield spans(pending[:complete])
         yield from map(spans, held)
 
-    distinct = variants.repartition("anchor").dropDuplicates(["anchor", "digest"])
-    return distinct.sortWithinPartitions("anchor").drop("digest").mapInArrow(compare, schema)
-
-
-def _by_single_windows(variants: DataFrame, length: int) -> DataFrame:
-    """The same for anchors with too many variants for a task: their windows are spread by hash and counted."""
-    offsets = F.sequence(F.lit(0), F.length("data") - length)
-    width = F.lit(length)
-    hashes = let(F.col("data"), lambda data: F.transform(offsets, lambda i: F.xxhash64(data.substr(i + 1, width))))
-    windows = variants.select("key", "anchor", "start", F.posexplode(hashes).alias("offset", "window"))
-    counts = aggregate_as_lookup(windows, ["anchor", "window"], F.count("*").alias("copies"))
-    start = F.col("start") + F.col("offset")
-    repeated = windows.join(counts.where("copies > 1"), ["anchor", "window"], "left_semi")
-    return repeated.select("key", start.alias("start"), (start + length).alias("end"))
-
-
-def _repeated_spans(texts: DataFrame, length: int, max_variants: int) -> DataFrame:
-    """Rows of ``key``, ``start`` and ``end`` that together cover exactly the repeated windows."""
-    stretches = _shared_stretches(texts, length)
-    variants = stored(
-        stretches.groupBy("anchor", "digest")
-        .agg((F.sum("copies") > 1).alias("repeated"), F.min(F.struct("key", "start", "size", "lead")).alias("one"))
-        .select("anchor", "digest", "repeated", "one.*")
-    )
-    identical = stretches.join(variants.where("repeated"), ["anchor", "digest"], "left_semi")
-    figures = F.count("*").alias("n"), F.bool_and("repeated").alias("settled")
-    anchors = aggregate_as_lookup(variants, ["anchor"], *figures)
-    contested = anchors.where("n > 1 AND NOT settled").select("anchor", (F.col("n") > max_variants).alias("crowded"))
-    fetched = _with_bytes(variants.join(contested, "anchor"), texts)
-    return (
-        stored(identical.select("key", "start", "end"))
-        .union(_by_suffix_array(fetched.where("NOT crowded").drop("crowded"), length))
-        .union(_by_single_windows(fetched.where("crowded"), length))
-    )
+    by_anchor = variants.repartition("anchor").sortWithinPartitions("anchor")
+    return _mapped(by_anchor, "anchor long, digest long, first int, stop int", compare)
+
+
+def _repeated_spans(texts: DataFrame, window: Window, read: Reader) -> DataFrame:
+    """For rows of ``key, data, copies``: rows of ``key, start, end`` that cover exactly the repeated windows."""
+    stretches = _shared_stretches(texts, window, read)
+    variants = stored(_with_data(_variants(stretches), texts, read))
+    spans, crowded = _by_suffix_array(variants.where("NOT crowded"), window), variants.where("crowded")
+    if not crowded.isEmpty():
+        as_texts = crowded.select(F.struct(*VARIANT).alias("key"), "data", "copies")
+        parts = _repeated_spans(as_texts, window.with_longer_anchor(), window.read)
+        spans = spans.union(parts.groupBy("key.anchor", "key.digest").agg(F.min("start"), F.max("end")))
+    found = left_lookup(stretches, stored(spans), VARIANT).where("first IS NOT NULL")
+    return found.selectExpr("key", "start + first AS start", "end - (size - stop) AS end")
+
+
+def _covered(spans: Column | str) -> Column:
+    return F.aggregate(spans, F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
 
 
 def remove_repeats(
-    docs: DataFrame, length: int = 400, id_col: str = "doc_id", text_col: str = "text", max_variants: int = 4096
+    docs: DataFrame, length: int = 400, id_col: str = "doc_id", text_col: str = "text", passage_words: int | None = None
 ) -> DataFrame:
     """Remove every byte that is covered by a string of ``length`` bytes which also starts anywhere else.
 
@@ -129,22 +142,36 @@ def remove_repeats(
     replaces ``n_bytes``, ``n_removed``, ``removed_spans`` (maximal runs, in bytes) and ``kept_bytes``. A cut can fall
     inside a character; ``make_valid_utf8`` turns what is kept into text.
 
+    A passage of many short words, or one that is wrapped differently, can recur without being removed. With
+    ``passage_words``, the same search is run on words, split at ASCII white space, and ``n_passage_words`` counts
+    those that lie in a recurring run of that many.
+
     A null text is empty, and texts shorter than ``length`` stay whole. Every row is a document of its own whatever
-    its id, null included, so a repeated row is a repeat. Stretches count as identical if two 64-bit hashes agree.
+    its id, null included, so a repeated row is a repeat. Stretches count as identical if two 64-bit hashes agree, and
+    two words if a 31-bit hash does.
     """
     limit_batch_bytes(docs.sparkSession)
     key, data = row_key(id_col, text_col), whole_text(text_col).cast("binary")
-    spans = _repeated_spans(docs.select(key.alias("key"), data.alias("data")), length, max_variants)
-    merged = merged_spans(F.collect_set(span(F.col("start"), F.col("end"))))
-    removed = stored(spans.groupBy("key").agg(merged.alias("spans")))
-
-    rows = docs.select(key.alias("key"), F.struct("*").alias("row")).join(removed, "key", "left")
-    found = F.coalesce("spans", F.array().cast(SPANS))
-    marked = rows.select(F.col("row").withField("removed_spans", found).alias("row")).select("row.*")
-    return marked.withColumns(
-        {
-            "n_bytes": F.length(data).cast("long"),
-            "n_removed": F.aggregate("removed_spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"]),
-            "kept_bytes": without_byte_spans(data, F.col("removed_spans")),
-        }
-    )
+    texts = docs.select(key.alias("key"), data.alias("data"), F.lit(1).alias("copies"))
+
+    def runs(window: Window, read: Reader) -> DataFrame:
+        merged = merged_spans(F.collect_set(span(F.col("start"), F.col("end"))))
+        return _repeated_spans(texts, window, read).groupBy("key").agg(merged.alias("removed_spans"))
+
+    found, defaults = stored(runs(Window.of_bytes(length), Texts.of)), {"removed_spans": F.array().cast(SPANS)}
+    if passage_words:
+        in_words = runs(Window(passage_words, min(passage_words, ANCHOR_WORDS), np.uint32), word_symbols)
+        counted = in_words.select("key", _covered("removed_spans").alias("n_passage_words"))
+        found, defaults["n_passage_words"] = stored(found.join(counted, "key", "full")), F.lit(0).cast("long")
+
+    affected, others = KeyFilter.of(found, "key").split(docs.select(key.alias("key"), F.struct("*").alias("row")))
+    row = F.col("row")
+    for name, default in defaults.items():
+        row = row.withField(name, F.coalesce(name, default))
+    rows = affected.join(found, "key", "left").unionByName(others, allowMissingColumns=True)
+    derived = {
+        "n_bytes": F.length(data).cast("long"),
+        "n_removed": _covered("removed_spans"),
+        "kept_bytes": without_byte_spans(data, F.col("removed_spans")),
+    }
+    return rows.select(row.alias("row")).select("row.*").withColumns(derived)

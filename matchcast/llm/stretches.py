@@ -1,22 +1,48 @@
 """The work inside the tasks of ``repeats``: cutting texts into stretches, and comparing stretches by suffix array.
 
-A *window* is any ``length`` consecutive bytes of a text. Its *anchor* is the substring of half that length with the
-lowest hash, so equal windows have the same anchor at the same place. A *stretch* is a maximal run of windows with one
-anchor. Every window lies in exactly one stretch, and can only recur in a stretch with an equal anchor.
+A *window* is a fixed number of consecutive symbols of a text: its bytes, or the hashes of its words. Its *anchor* is
+the part of a fixed shorter length with the lowest hash, so equal windows have the same anchor at the same place. A
+*stretch* is a maximal run of windows with one anchor. Every window lies in exactly one stretch, and can only recur in
+a stretch with an equal anchor.
 """
 
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
 
-from matchcast.llm.suffix_array import longest_repeats
+from matchcast.llm.suffix_array import NONE, longest_repeats
 from matchcast.llm.texts import ODD_MULTIPLIER, Texts, dense_codes, owners, scrambled
 
 POSITION_BITS = np.uint64(0xFFFFFFFF)
-# A byte that UTF-8 never uses.
-PADDING = 0xFF
+
+
+class Window(NamedTuple):
+    """``length`` symbols of a ``dtype``, with an anchor of ``core`` symbols. No text has the type's largest value."""
+
+    length: int
+    core: int
+    dtype: type = np.uint8
+
+    @classmethod
+    def of_bytes(cls, length: int) -> "Window":
+        return cls(length, (length + 1) // 2)
+
+    def with_longer_anchor(self) -> "Window":
+        return self._replace(core=self.length - (self.length - self.core) // 6)
+
+    def read(self, column: pa.Array) -> Texts:
+        """Binary values that hold symbols."""
+        raw = Texts.of(column)
+        return Texts(raw.data.view(self.dtype), raw.bounds // np.dtype(self.dtype).itemsize)
+
+
+def word_symbols(column: pa.Array) -> Texts:
+    words = Texts.of(column).words()
+    return Texts((words.hashes() >> np.uint64(33)).astype(np.uint32), words.bounds)
 
 
 def _slide(values: np.ndarray, width: int, combine: Callable[[np.ndarray, np.ndarray, int], np.ndarray]) -> np.ndarray:
@@ -34,11 +60,13 @@ def _concatenated_hash(left: np.ndarray, right: np.ndarray, right_size: int) ->
     return joined
 
 
-def cut_stretches(texts: Texts, length: int) -> dict[str, np.ndarray]:
+def cut_stretches(texts: Texts, window: Window) -> dict[str, np.ndarray]:
     """The stretches of a batch: ``row``, ``start``, ``size``, the ``anchor``'s hash, the ``lead`` before it, a
     ``digest`` of the bytes, and ``end``. Equal stretches in a row, as in periodic text, are one that ends later."""
-    data, bounds, core = texts.data, texts.bounds, (length + 1) // 2
-    hashes = _slide(scrambled(np.arange(1, 257, dtype=np.uint64)).take(data), core, _concatenated_hash)
+    data, bounds, (length, core, _) = texts.data, texts.bounds, window
+    of_bytes = scrambled(np.arange(1, 257, dtype=np.uint64))
+    mixed = of_bytes.take(data) if data.itemsize == 1 else scrambled(data + np.uint64(1))
+    hashes = _slide(mixed, core, _concatenated_hash)
     ranked = hashes & ~POSITION_BITS | np.arange(len(hashes), dtype=np.uint64)
     lowest = _slide(ranked, length - core + 1, lambda left, right, _: np.minimum(left, right))
     edges = np.concatenate([np.flatnonzero(lowest[1:] != lowest[:-1]) + 1, bounds, bounds - length + 1])
@@ -66,13 +94,13 @@ def cut_stretches(texts: Texts, length: int) -> dict[str, np.ndarray]:
 
 def _branchings(groups: np.ndarray, flanks: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[np.ndarray, int]]:
     """Each depth at which two flanks of a group first differ, with all the flanks that agree with them up to there."""
-    width = flanks.shape[1]
-    flanks = np.where(np.arange(width) < sizes[:, None], flanks, np.uint8(PADDING))
-    keys = np.hstack([groups.astype(">u4").view(np.uint8).reshape(-1, 4), flanks])
-    order = np.argsort(keys.view(f"V{width + 4}").ravel())
+    width, head = flanks.shape[1], 4 // flanks.itemsize
+    flanks = np.where(np.arange(width) < sizes[:, None], flanks, np.iinfo(flanks.dtype).max)
+    keys = np.hstack([groups.astype(">u4").view(flanks.dtype).reshape(-1, head), flanks])
+    order = np.argsort(keys.view(f"V{(head + width) * flanks.itemsize}").ravel())
     keys = keys[order]
     differs = keys[1:] != keys[:-1]
-    agreed = np.where(differs.any(axis=1), differs.argmax(axis=1) - 4, width)
+    agreed = np.where(differs.any(axis=1), differs.argmax(axis=1) - head, width)
     for depth in np.unique(agreed[(agreed >= 0) & (agreed < width)]).tolist():
         family = np.concatenate([[0], np.cumsum(agreed < depth)])
         divides = np.zeros(family[-1] + 1, bool)
@@ -98,17 +126,20 @@ def _phrases(stretches: Texts, anchors: np.ndarray, leads: np.ndarray, length: i
 
 
 def repeated_parts(
-    stretches: Texts, anchors: np.ndarray, leads: np.ndarray, length: int
+    stretches: Texts, anchors: np.ndarray, leads: np.ndarray, copies: np.ndarray, length: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The stretches that have a window in common with another, and the start and end of such windows in each.
 
-    The windows of a stretch all overlap, so those that recur cover one span.
+    A stretch with several ``copies`` enters the array twice. The windows of a stretch all overlap, so those that recur
+    cover one span.
     """
     phrases, bounds = _phrases(stretches, anchors, leads, length)
-    codes, distinct = dense_codes(phrases.to_arrow())
+    codes, distinct = dense_codes(Texts(phrases.data.view(np.uint8), phrases.bounds * phrases.data.itemsize).to_arrow())
+    once, twice = np.insert(codes, bounds[1:], NONE), np.repeat(copies > 1, np.diff(bounds) + 1)
+    symbols = np.concatenate([once, once[twice]])
     # A symbol of its own after each stretch keeps matches from running on into the next.
-    symbols = np.insert(codes, bounds[1:], len(distinct) + np.arange(len(stretches)))
-    longest = longest_repeats(symbols)[symbols < len(distinct)]
+    symbols = np.where(symbols == NONE, len(distinct) + np.arange(len(symbols)), symbols)
+    longest = longest_repeats(symbols)[np.flatnonzero(once != NONE)]
     starts, ends = phrases.bounds[:-1], phrases.bounds[np.arange(len(phrases)) + longest]
     found = np.flatnonzero(ends - starts >= length)
     rows, firsts = np.unique(owners(bounds)[found], return_index=True)

@@ -7,8 +7,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from matchcast.llm import repeats
 from matchcast.llm.repeats import remove_repeats
-from matchcast.llm.stretches import cut_stretches
+from matchcast.llm.stretches import Window, cut_stretches
 from matchcast.llm.suffix_array import longest_repeats, suffix_array
 from tests.llm.corpus import ODD_TEXTS, batch, by_id, documents, prose, with_clashing_columns
 
@@ -51,14 +52,23 @@ def test_longest_repeats_of_a_known_word():
 @pytest.mark.parametrize("length", [1, 2, 7, 40])
 def test_stretches_hold_every_window_exactly_once(length):
     for texts in ([""], ["short"], ["a" * 40], [prose(1, 50), "", "ab" * 90, "x" * 39, prose(2, 30)]):
-        found = cut_stretches(batch(texts), length)
+        found = cut_stretches(batch(texts), Window.of_bytes(length))
         stretches = zip(found["row"], found["start"], found["end"], strict=True)
         covered = [(row, i) for row, start, end in stretches for i in range(start, end - length + 1)]
         assert covered == [(r, i) for r, text in enumerate(texts) for i in range(len(text.encode()) - length + 1)]
 
 
-@pytest.mark.parametrize(("length", "max_variants"), [(14, 4096), (23, 3)])
-def test_removal_equals_brute_force_on_texts_full_of_near_repeats(spark, length, max_variants):
+def passage_words_by_brute_force(texts, size):
+    split = {text: (text or "").encode().split() for text in texts}
+    runs = {text: [tuple(words[i : i + size]) for i in range(len(words) - size + 1)] for text, words in split.items()}
+    seen = Counter(run for text in texts for run in runs[text])
+    starts = ([i for i, run in enumerate(runs[text]) if seen[run] > 1] for text in texts)
+    return [len({i + offset for i in found for offset in range(size)}) for found in starts]
+
+
+@pytest.mark.parametrize(("length", "variants_per_anchor"), [(14, 4096), (23, 3)])
+def test_removal_equals_brute_force_on_texts_full_of_near_repeats(spark, monkeypatch, length, variants_per_anchor):
+    monkeypatch.setattr(repeats, "VARIANTS_PER_ANCHOR", variants_per_anchor)
     chance = random.Random(length)
     source = "".join(chance.choices("abé", k=400))
 
@@ -68,7 +78,7 @@ def test_removal_equals_brute_force_on_texts_full_of_near_repeats(spark, length,
 
     texts = ["".join(piece() for _ in range(chance.randrange(8))) for _ in range(120)]
     texts += ["".join(chance.choices("ab", k=2000))]
-    assert_exact(by_id(remove_repeats(documents(spark, texts), length, max_variants=max_variants)), texts, length)
+    assert_exact(by_id(remove_repeats(documents(spark, texts), length)), texts, length)
 
 
 def test_the_default_length_on_odd_rows(spark):
@@ -82,5 +92,22 @@ def test_the_default_length_on_odd_rows(spark):
     assert [row["n_removed"] for row in rows[:4]] == [400, 400, 0, 0] and rows[0]["key"] == "old"
 
 
+def test_passages_of_short_or_rewrapped_words_are_counted_though_no_byte_goes(spark):
+    short, wrapped, common = " ".join(map(str, range(50))), prose(1, 70).split(), prose(2, 30)
+    texts = [f"a {short} b", f"c {short}", f"d {short[2:]}", " ".join(wrapped), "\n".join(wrapped), "ab " * 60]
+    # So many texts share a shorter passage that its anchors are crowded, and two of them share more.
+    texts += [f"{prose(100 + i, 25)} {common} {prose(500 + i % 299, 25)}" for i in range(300)] + ODD_TEXTS
+    rows = by_id(remove_repeats(documents(spark, texts), passage_words=50))
+    assert [row["n_passage_words"] for row in rows] == passage_words_by_brute_force(texts, 50)
+    assert [(row["n_passage_words"], row["n_removed"]) for row in rows[:4]] == [(50, 0), (50, 0), (0, 0), (70, 0)]
+    assert_exact(rows, texts, 400)
+
+
+def test_nothing_is_removed_but_by_the_suffix_array(spark, monkeypatch):
+    find = repeats._by_suffix_array
+    monkeypatch.setattr(repeats, "_by_suffix_array", lambda *arguments: find(*arguments).limit(0))
+    assert [row["n_removed"] for row in by_id(remove_repeats(documents(spark, [prose(1, 200)] * 2)))] == [0, 0]
+
+
 def test_an_empty_table_stays_empty(spark):
-    assert by_id(remove_repeats(documents(spark, []))) == []
+    assert by_id(remove_repeats(documents(spark, []), passage_words=50)) == []
