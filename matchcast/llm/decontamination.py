@@ -1,28 +1,31 @@
 """Finds and removes passages of benchmark items by streaming documents through a suffix automaton of the items.
 
 Words are runs of digits, letters and non-ASCII characters, with A to Z in lower case. A match counts when it reaches
-the length limit, ``window`` words, or the coverage limit, ``item_coverage`` of an item's words. The automaton goes to
-the documents, so they are never shuffled.
+the length limit, ``window`` words, or the coverage limit, ``item_coverage`` of an item's words.
+
+Tasks build the automaton in shards of flat arrays and leave them in the shared folder, from where the workers map them.
+So a benchmark of any size is neither collected nor broadcast, and the documents are read once and never shuffled.
 """
 
 import math
-import string
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchcast.llm.expressions import SPANS, replace_spans, whole_text
+from matchcast.llm.shards import ShardFolder, write_shards
 from matchcast.llm.suffix_automaton import ROOT, SuffixAutomaton
-from matchcast.llm.tasks import PerWorker, stored, with_computed
-from matchcast.llm.texts import Texts, Words, byte_class, lists
+from matchcast.llm.tasks import PerWorker, limit_batch_bytes, release_memory, slices, with_computed
+from matchcast.llm.texts import BETWEEN_TERMS, Texts, Words, bounds_of, lists, scrambled
+from matchcast.runtime import new_folder
+from matchcast.sources.files import list_names
 
-SEPARATORS = ~byte_class((string.digits + string.ascii_lowercase).encode() + bytes(range(0x80, 0x100)))
 # The ellipsis counts as a word, so the words on either side of a cut cannot join into a new match.
 ELISION = "[…]"
 MATCH_SCHEMA = f"n_words long, n_hit long, longest_match long, item_ids array<string>, hit_spans {SPANS}"
@@ -30,10 +33,10 @@ MATCH_SCHEMA = f"n_words long, n_hit long, longest_match long, item_ids array<st
 
 @dataclass(frozen=True)
 class Limits:
-    """What counts as a match, and how much benchmark text goes into one automaton.
+    """What counts as a match, and how much benchmark text goes into one shard of the automaton.
 
-    A larger benchmark is divided among several automata, which cost one pass over the documents each. An automaton
-    takes about a hundred times its text in the memory of each Python worker.
+    While a shard is built it takes about a hundred times its text in memory, and ten times once it is flat. Workers
+    share the shards if the folder is a mounted one, and otherwise each holds its own copy.
     """
 
     window: int = 10
@@ -44,105 +47,159 @@ class Limits:
         return max(1, min(self.window, math.ceil(self.item_coverage * item_words)))
 
 
-class ItemMatcher:
-    """The automaton of some items, with each item's shortest counting matches attached to their states."""
-
-    def __init__(self, items: list[tuple[str | None, str]], limits: Limits):
-        words = Texts.of(pa.array([text for _, text in items], pa.large_string())).lowered().words(SEPARATORS)
-        sequences = [codes.tolist() for codes in np.split(words.codes, words.bounds[1:])[:-1]]
-        self.vocabulary = words.distinct
-        self.automaton = automaton = SuffixAutomaton(sequences)
-        self.pairs = pa.array(np.unique(self._pair_codes(words.codes)[words.rows[1:] == words.rows[:-1]]))
-        # The last entry is for words that no item has.
-        self.shortest_ending_in = np.full(len(self.vocabulary) + 1, np.inf)
-        self.windows: dict[int, dict[int, set]] = defaultdict(dict)
-        for (item_id, _), tokens in zip(items, sequences, strict=True):
-            size = limits.shortest_match(len(tokens))
-            np.minimum.at(self.shortest_ending_in, tokens[size - 1 :], size)
-            for state, matched in automaton.stream(tokens, size):
-                if matched == size:
-                    self.windows[state].setdefault(size, set()).add(item_id)
-        self.nearest = [ROOT] * len(automaton.link)
-        for state in np.argsort(automaton.length)[1:].tolist():
-            self.nearest[state] = state if state in self.windows else self.nearest[automaton.link[state]]
+class _Tokens(NamedTuple):
+    """The hashes of a batch's words, hashes of each word with the next, and which of those pairs lie in one text."""
+
+    words: np.ndarray
+    pairs: np.ndarray
+    in_one_text: np.ndarray
+
+    @classmethod
+    def of(cls, words: Words) -> "_Tokens":
+        hashes = words.hashes()
+        return cls(hashes, scrambled(hashes[:-1]) + hashes[1:], words.rows[1:] == words.rows[:-1])
+
+
+def _cells(hashes: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """Places in a table whose size is a power of two."""
+    return hashes.view(np.int64) & len(table) - 1
 
-    def _pair_codes(self, tokens: np.ndarray) -> np.ndarray:
-        return tokens[:-1] * (len(self.vocabulary) + 1) + tokens[1:]
 
-    def _runs(self, tokens: np.ndarray, rows: np.ndarray) -> Iterator[tuple[int, int]]:
+class ItemMatcher(NamedTuple):
+    """The automaton of some items, with each item's shortest counting matches, its *windows*, on their states.
+
+    A state has the windows ``first_window[state]:first_window[state + 1]``, and ``nearest`` is the first state with
+    any on its chain of links. A window has its ``sizes`` entry, and likewise a range of ``items``, which are places in
+    ``item_ids``. Two hash tables tell where streaming can be skipped; a collision there only costs time.
+    """
+
+    automaton: SuffixAutomaton
+    item_ids: pa.Array
+    nearest: np.ndarray
+    first_window: np.ndarray
+    sizes: np.ndarray
+    first_item: np.ndarray
+    items: np.ndarray
+    has_pair: np.ndarray
+    shortest_ending_in: np.ndarray
+
+    @classmethod
+    def of(cls, item_ids: pa.Array, texts: pa.Array, limits: Limits) -> "ItemMatcher":
+        words = Texts.of(texts).lowered().words(BETWEEN_TERMS)
+        tokens = _Tokens.of(words)
+        sequences = np.split(tokens.words, words.bounds[1:-1])
+        automaton = SuffixAutomaton.of(sequence.tolist() for sequence in sequences)
+        has_pair = np.zeros(4 << len(tokens.pairs).bit_length(), np.uint8)
+        has_pair[_cells(tokens.pairs[tokens.in_one_text], has_pair)] = 1
+        shortest = np.full(8 << len(words.distinct).bit_length(), np.iinfo(np.int32).max, np.int32)
+
+        items_of = defaultdict(set)
+        for item, sequence in enumerate(sequences):
+            size = limits.shortest_match(len(sequence))
+            np.minimum.at(shortest, _cells(sequence[size - 1 :], shortest), size)
+            for state, matched in automaton.stream(sequence.tolist(), size):
+                if matched == size:
+                    items_of[state, size].add(item)
+        windows = sorted(items_of)
+        states, sizes = np.array(windows, np.int32).reshape(-1, 2).T
+        first_window = np.searchsorted(states, np.arange(len(automaton.link) + 1))
+        nearest, links = (np.arange(len(automaton.link)) * (np.diff(first_window) > 0)).tolist(), automaton.link.data
+        for state in np.argsort(automaton.length)[1:].tolist():
+            nearest[state] = nearest[state] or nearest[links[state]]
+        items = [item for window in windows for item in items_of[window]]
+        first_item = bounds_of([len(items_of[window]) for window in windows])
+        numbers = (np.array(values, np.int32) for values in (nearest, first_window, sizes, first_item, items))
+        return cls(automaton, item_ids, *numbers, has_pair, shortest)
+
+    def save(self, file: pa.NativeFile) -> None:
+        """As an Arrow file of one row, with a list per array."""
+        arrays = [self.item_ids, *self.automaton, *self[2:]]
+        row = pa.record_batch({str(n): lists(np.array([0, len(array)]), array) for n, array in enumerate(arrays)})
+        with pa.ipc.new_file(file, row.schema) as writer:
+            writer.write(row)
+
+    @classmethod
+    def load(cls, file: pa.NativeFile) -> "ItemMatcher":
+        item_ids, *arrays = (column.flatten() for column in pa.ipc.open_file(file).get_batch(0).columns)
+        arrays, n_own = [array.to_numpy() for array in arrays], len(SuffixAutomaton._fields)
+        return cls(SuffixAutomaton(*arrays[:n_own]), item_ids, *arrays[n_own:])
+
+    def _runs(self, tokens: _Tokens) -> Iterator[tuple[int, int]]:
         """The automaton starts afresh between two words that are neighbours in no item. Of the runs between such
         places, only those long enough to hold a match need to be streamed."""
-        continued = pc.is_in(self._pair_codes(tokens), self.pairs).to_numpy(zero_copy_only=False)
-        cuts = np.flatnonzero(np.concatenate([[True], ~continued | (rows[1:] != rows[:-1]), [True]]))
-        cuts[-1] = len(tokens)
+        continued = self.has_pair[_cells(tokens.pairs, self.has_pair)].view(bool) & tokens.in_one_text
+        cuts = np.flatnonzero(np.concatenate([[True], ~continued, [True]]))
+        cuts[-1] = len(tokens.words)
         run = np.repeat(np.arange(len(cuts) - 1), np.diff(cuts))
-        wanted = np.unique(run[np.arange(len(tokens)) - cuts[run] + 1 >= self.shortest_ending_in[tokens]])
+        shortest = self.shortest_ending_in[_cells(tokens.words, self.shortest_ending_in)]
+        wanted = np.unique(run[np.arange(len(run)) - cuts[run] + 1 >= shortest])
         return zip(cuts[wanted].tolist(), cuts[wanted + 1].tolist(), strict=True)
 
-    def matches(self, words: Words) -> Iterator[tuple[int, int, int, set]]:
-        """Each occurring window: its last word, its size, the longest match ending there, and its items."""
-        known = pc.index_in(words.distinct, self.vocabulary).fill_null(len(self.vocabulary))
-        tokens = known.to_numpy().astype(np.int64)[words.codes]
-        for first, stop in self._runs(tokens, words.rows):
-            for last, (state, matched) in enumerate(self.automaton.stream(tokens[first:stop].tolist()), first):
-                while (state := self.nearest[state]) != ROOT:
-                    for size, items in self.windows[state].items():
-                        if size <= matched:
-                            yield last, size, matched, items
-                    state = self.automaton.link[state]
-
-
-def _hit_spans(texts: Texts, words: Words, hit: np.ndarray, earlier: pa.Array) -> pa.Array:
-    """Mark the words inside the ``earlier`` spans in ``hit``, then give its maximal runs as spans of code points."""
-    if not hit.any() and len(earlier.flatten()) == 0:
-        return earlier
+    def matches(self, tokens: _Tokens) -> Iterator[tuple[int, int, int, int]]:
+        """Each occurring window: its first and last word, the longest match ending there, and its number."""
+        arrays = self.automaton.link, self.nearest, self.first_window, self.sizes
+        link, nearest, first_window, sizes = map(memoryview, arrays)
+        for first, stop in self._runs(tokens):
+            for last, (state, matched) in enumerate(self.automaton.stream(tokens.words[first:stop].tolist()), first):
+                while (state := nearest[state]) != ROOT:
+                    for window in range(first_window[state], first_window[state + 1]):
+                        if sizes[window] <= matched:
+                            yield last + 1 - sizes[window], last, matched, window
+                    state = link[state]
+
+    def ids_of(self, windows: set[int]) -> list[str]:
+        items = np.concatenate([self.items[self.first_item[n] : self.first_item[n + 1]] for n in windows])
+        return self.item_ids.take(np.unique(items)).drop_null().to_pylist()
+
+
+def _matchers(benchmark: DataFrame, limits: Limits) -> PerWorker[list[ItemMatcher]]:
+    """Build a shard for about every ``automaton_bytes`` of distinct items. An item is never divided."""
+    spark, path = benchmark.sparkSession, new_folder(benchmark.sparkSession, "automaton")
+    limit_batch_bytes(spark, n_slices=3)
+    items = benchmark.select(F.col("item_id").cast("string"), whole_text("text").alias("text")).where("text != ''")
+    (n_bytes,) = items.agg(F.sum(F.octet_length("text"))).first()
+
+    def build(folder: ShardFolder, task: int, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        shares = (batch[rows] for batch in batches for rows in slices(batch["text"], limits.automaton_bytes))
+        for number, share in enumerate(shares):
+            with folder.create(name := f"{task}-{number}.arrow") as file:
+                ItemMatcher.of(share["item_id"], share["text"], limits).save(file)
+            release_memory()
+            yield {"name": name}
+
+    spread = items.repartition((n_bytes or 0) // (4 * limits.automaton_bytes) + 1, "item_id", "text").distinct()
+    write_shards(spread, path, build, "name string").count()
+    folder, names = ShardFolder.at(spark, path), [name for name in list_names(spark, path) if name.endswith(".arrow")]
+    return PerWorker(spark, lambda: [ItemMatcher.load(folder.open(name)) for name in names])
+
+
+def _hit_spans(texts: Texts, words: Words, hit: np.ndarray) -> pa.Array | list:
+    """The maximal runs of hit words, as spans of code points."""
+    if not hit.any():
+        return [[]] * len(texts)
     before = texts.characters_before()
-    origins, starts = before[texts.bounds], before[words.starts]
-    for row, span in zip(pc.list_parent_indices(earlier).to_pylist(), earlier.flatten().to_pylist(), strict=True):
-        first, stop = np.searchsorted(starts, [origins[row] + span["start"], origins[row] + span["end"]])
-        hit[first:stop] = True
     joined = np.concatenate([[False], hit[1:] & hit[:-1] & (words.rows[1:] == words.rows[:-1]), [False]])
     firsts, lasts = np.flatnonzero(hit & ~joined[:-1]), np.flatnonzero(hit & ~joined[1:])
-    origin = origins[words.rows[firsts]]
-    spans = pa.StructArray.from_arrays([starts[firsts] - origin, before[words.ends[lasts]] - origin], ["start", "end"])
-    return lists(np.searchsorted(firsts, words.bounds), spans)
-
-
-def _scanned(docs: DataFrame, matchers: list[PerWorker], text: Column) -> DataFrame:
-    """One pass per automaton, each adding to what the passes before it found."""
-    found = [F.lit(0).cast("long"), F.array().cast("array<string>"), F.array().cast(SPANS)]
-    for number, matcher in enumerate(matchers):
-
-        def compute(column: pa.Array, longest: pa.Array, item_ids: pa.Array, spans: pa.Array, matcher=matcher) -> list:
-            texts = Texts.of(column)
-            words = texts.lowered().words(SEPARATORS)
-            hit = np.zeros(len(words.rows), bool)
-            longest, item_ids = longest.to_pylist(), [set(ids) for ids in item_ids.to_pylist()]
-            for last, size, matched, items in matcher.get().matches(words):
-                row = words.rows[last]
-                hit[last + 1 - size : last + 1] = True
-                longest[row] = max(longest[row], matched)
-                item_ids[row] |= items
-            spans = _hit_spans(texts, words, hit, spans)
-            n_hit = np.bincount(words.rows[hit], minlength=len(texts))
-            return [np.diff(words.bounds), n_hit, longest, [sorted(ids - {None}) for ids in item_ids], spans]
-
-        docs = with_computed(stored(docs) if number else docs, MATCH_SCHEMA, compute, text, *found)
-        found = [F.col("longest_match"), F.col("item_ids"), F.col("hit_spans")]
-    return docs
-
-
-def _matchers(benchmark: DataFrame, limits: Limits) -> list[PerWorker]:
-    """Broadcast the items in shares of at most ``automaton_bytes``; a longer item is a share of its own."""
-    items = benchmark.select(F.col("item_id").cast("string"), whole_text("text").alias("text")).where("text != ''")
-    matchers, share, held = [], [], 0
-    for item_id, text, size in items.withColumn("size", F.octet_length("text")).toLocalIterator():
-        if share and held + size > limits.automaton_bytes:
-            matchers.append(PerWorker(benchmark.sparkSession, ItemMatcher, share, limits))
-            share, held = [], 0
-        share.append((item_id, text))
-        held += size
-    return [*matchers, PerWorker(benchmark.sparkSession, ItemMatcher, share, limits)]
+    edges = before[np.array([words.starts[firsts], words.ends[lasts]])] - before[texts.bounds[words.rows[firsts]]]
+    return lists(np.searchsorted(firsts, words.bounds), pa.StructArray.from_arrays(list(edges), ["start", "end"]))
+
+
+def _matches(column: pa.Array, matchers: list[ItemMatcher]) -> list:
+    """The columns of ``MATCH_SCHEMA``. The texts are split into words once for all shards."""
+    texts = Texts.of(column)
+    words = texts.lowered().words(BETWEEN_TERMS)
+    tokens, rows, hit = _Tokens.of(words), words.rows.data, np.zeros(len(words.rows), bool)
+    longest, item_ids = [0] * len(texts), [set() for _ in range(len(texts))]
+    for matcher in matchers:
+        windows = defaultdict(set)
+        for first, last, matched, window in matcher.matches(tokens):
+            hit[first : last + 1] = True
+            longest[rows[last]] = max(longest[rows[last]], matched)
+            windows[rows[last]].add(window)
+        for row, found in windows.items():
+            item_ids[row].update(matcher.ids_of(found))
+    n_hit = np.bincount(words.rows[hit], minlength=len(texts))
+    return [np.diff(words.bounds), n_hit, longest, list(map(sorted, item_ids)), _hit_spans(texts, words, hit)]
 
 
 def find_contamination(
@@ -155,8 +212,10 @@ def find_contamination(
 
     Null and empty texts, on either side, have no words and match nothing, and neither does an empty benchmark. An item
     without an id causes hits but is not listed. Repeated items count once; repeated documents each get their row.
+    Words are compared by 64-bit hashes.
     """
-    return _scanned(docs, _matchers(benchmark, limits), whole_text(text_col))
+    matchers = _matchers(benchmark, limits)
+    return with_computed(docs, MATCH_SCHEMA, lambda column: _matches(column, matchers.get()), whole_text(text_col))
 
 
 def decontaminate(

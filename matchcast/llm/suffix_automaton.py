@@ -1,13 +1,19 @@
 """A generalised suffix automaton: it accepts every run of consecutive tokens of any of several sequences."""
 
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
+from itertools import chain
+from typing import NamedTuple
+
+import numpy as np
+
+from matchcast.llm.texts import bounds_of, owners
 
 ROOT = 0
 
 
-class SuffixAutomaton:
-    """A state stands for runs that end at the same places: the suffixes of its longest run, of ``length[state]``
-    tokens, down to one token more than the longest run of ``link[state]``. There are at most two states per token."""
+class _Construction:
+    """The states while sequences are added token by token, with their moves in dictionaries."""
 
     def __init__(self, sequences: Iterable[Iterable[int]]):
         self.moves: list[dict[int, int]] = [{}]
@@ -47,16 +53,46 @@ class SuffixAutomaton:
             self.link[added] = self._exact_successor(state, token)
         return added
 
-    def stream(self, tokens: Iterable[int], at_most: float = float("inf")) -> Iterator[tuple[int, int]]:
+
+class SuffixAutomaton(NamedTuple):
+    """Flat arrays, which can be mapped from a file. Tokens are unsigned 64-bit integers.
+
+    A state stands for runs that end at the same places: the suffixes of its longest run, of ``length[state]`` tokens,
+    down to one token more than the longest run of ``link[state]``. There are at most two states per token. A state's
+    moves are ``first_move[state]:first_move[state + 1]`` of the ascending ``tokens`` and of their ``targets``.
+    """
+
+    link: np.ndarray
+    length: np.ndarray
+    first_move: np.ndarray
+    tokens: np.ndarray
+    targets: np.ndarray
+
+    @classmethod
+    def of(cls, sequences: Iterable[Iterable[int]]) -> "SuffixAutomaton":
+        built = _Construction(sequences)
+        first_move = bounds_of(np.fromiter(map(len, built.moves), np.int64))
+        tokens = np.fromiter(chain.from_iterable(built.moves), np.uint64)
+        targets = np.fromiter(chain.from_iterable(map(dict.values, built.moves)), np.int32)
+        order = np.lexsort((tokens, owners(first_move)))
+        per_state = (np.array(values, np.int32) for values in (built.link, built.length, first_move))
+        return cls(*per_state, tokens[order], targets[order])
+
+    def stream(self, sequence: Iterable[int], at_most: float = float("inf")) -> Iterator[tuple[int, int]]:
         """After each token, the state and length of the longest accepted run that ends with it, up to ``at_most``."""
-        moves, link, length = self.moves, self.link, self.length
+        link, length, first_move, tokens, targets = map(memoryview, self)
         state = matched = ROOT
-        for token in tokens:
-            while state != ROOT and token not in moves[state]:
+        for token in sequence:
+            while True:
+                stop = first_move[state + 1]
+                move = bisect_left(tokens, token, first_move[state], stop)
+                if move < stop and tokens[move] == token:
+                    state, matched = targets[move], min(matched + 1, at_most)
+                    if length[link[state]] >= matched:
+                        state = link[state]
+                    break
+                if state == ROOT:
+                    break
                 state = link[state]
                 matched = length[state]
-            if token in moves[state]:
-                state, matched = moves[state][token], min(matched + 1, at_most)
-                if length[link[state]] >= matched:
-                    state = link[state]
             yield state, matched

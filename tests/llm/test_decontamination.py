@@ -5,8 +5,10 @@ import pytest
 
 from matchcast.llm.decontamination import Limits, decontaminate, find_contamination
 from matchcast.llm.suffix_automaton import SuffixAutomaton
+from matchcast.llm.tasks import stored
 from matchcast.runtime import small_table
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, plan, prose, with_clashing_columns
+from tests.work import measured
 
 # A made-up benchmark item.
 QUESTION = "Which of the seven blue moons rises first over the quiet harbour town?"
@@ -37,11 +39,11 @@ def test_the_automaton_tracks_the_longest_match():
     chance = random.Random(0)
     for _ in range(200):
         items = ["".join(chance.choices("abc", k=chance.randrange(12))) for _ in range(4)]
-        text, automaton = "".join(chance.choices("abcd", k=30)), SuffixAutomaton(items)
+        text, automaton = "".join(chance.choices("abcd", k=30)), SuffixAutomaton.of(map(str.encode, items))
         longest = [max(n for n in range(end + 1) if text[end - n : end] in "|".join(items)) for end in range(1, 31)]
-        assert [matched for _, matched in automaton.stream(text)] == longest
-        assert [matched for _, matched in automaton.stream(text, 3)] == [min(n, 3) for n in longest]
-        assert len(automaton.moves) <= 2 * sum(map(len, items)) + 1
+        assert [matched for _, matched in automaton.stream(text.encode())] == longest
+        assert [matched for _, matched in automaton.stream(text.encode(), 3)] == [min(n, 3) for n in longest]
+        assert len(automaton.link) <= 2 * sum(map(len, items)) + 1
 
 
 @pytest.mark.parametrize("automaton_bytes", [1 << 20, 200])
@@ -61,6 +63,15 @@ def test_matches_equal_brute_force_with_one_automaton_or_several(spark, automato
         assert sum(len(words_of(whole[span["start"] : span["end"]])) for span in row["hit_spans"]) == row["n_hit"]
 
 
+def test_a_benchmark_of_many_shards_costs_one_scan_and_no_copy_of_the_documents(spark):
+    items = [(i, prose(i, 300)) for i in range(400)]
+    docs = stored(documents(spark, [f"{prose(-i - 500, 30)} {items[i % 400][1][-200:]}" for i in range(1_000)]))
+    with measured(spark) as work:
+        rows = by_id(find_contamination(docs, benchmark(spark, items), limits=Limits(automaton_bytes=32 << 10)))
+    assert [row["item_ids"] for row in rows] == [[str(i % 400)] for i in range(1_000)]
+    assert sum(work.rows_read) == 1_000 and sum(work.rows_written) == 0 and sum(work.rows_shuffled) < 500
+
+
 def test_length_and_coverage_limits(spark):
     words = QUESTION.split()
     docs = documents(spark, [" ".join(words[1:size]) for size in (7, 8, 10, 11, 13)])
