@@ -1,13 +1,16 @@
 """Groups of near-duplicate documents: MinHash buckets propose links, and the full shingle sets confirm them.
 
-A bucket is never expanded into all its pairs. Its members are compared with *hubs*, in stars:
+A bucket's pairs are never listed. Its members are compared with *hubs*, in stars:
 
 1. Documents with equal sets become one node. Each node is compared with one hub, which settles most buckets.
 2. Nodes of buckets that still span several components get exact buckets instead: their rarest shingles among those
    that occur in more than one component. That rules out most of them, such as documents that merely share a passage.
-3. Hubs are compared with the rest of those buckets and then leave, until no bucket spans two components.
+3. Hubs are compared with the rest of those buckets and then leave, until no bucket spans two components. They are
+   packed in blocks (see ``set_blocks``), so a set travels once per block of thousands of hubs, not once per hub.
 
 So no pair that shares a MinHash bucket is passed over unless it is connected already or cannot reach the threshold.
+The price is paid for texts of one template that all stay a little below the threshold: each is then held against every
+block of the others, which is quadratic, with the size of a block as the divisor.
 """
 
 from dataclasses import dataclass
@@ -22,11 +25,13 @@ from pyspark.sql import functions as F
 from matchcast.llm.components import connected_components
 from matchcast.llm.expressions import row_key, whole_text
 from matchcast.llm.minhash import band_keys, shingle_sets, sketches
+from matchcast.llm.set_blocks import SetBlock
 from matchcast.llm.tasks import as_lookup, stored, with_computed
 from matchcast.llm.texts import Texts, lists
 from matchcast.operators.ranking import top_per_group
 
 FIRST_HUBS, HUB_GROWTH = 2, 64
+BLOCK_SHINGLES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -151,6 +156,34 @@ def _with_hubs(members: DataFrame, quota: int) -> DataFrame:
     return hopeful.select(*members.columns, is_hub.alias("is_hub"))
 
 
+def _star_links(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Pairs of components that connect all that the hubs are linked with in their buckets.
+
+    A task meets one block of hubs and one share of the members that ask for it, each of about ``BLOCK_SHINGLES``.
+    """
+    sets, hubs, weight = sets.select("node", "size", "shingles"), members.where("is_hub"), F.sum("size").alias("weight")
+    hub_nodes = stored(hubs.select("node", "component", "size").distinct())
+    block = F.pmod(F.xxhash64("node"), F.lit((hub_nodes.agg(weight).first().weight or 0) // BLOCK_SHINGLES + 1))
+    ends = "min(size) AS smallest", "max(largest_partner) AS widest", "min(component) AS low", "max(component) AS high"
+    offers = stored(hubs.groupBy("bucket", block.alias("block")).agg(*map(F.expr, ends)))
+    hopeful = "size <= widest AND smallest <= largest_partner AND (component != low OR component != high)"
+    asking = members.join(as_lookup(offers), "bucket").where(hopeful)
+    asks = stored(asking.select("node", "component", "size", "block").distinct())
+
+    shares = asks.groupBy("block").agg(weight).selectExpr("block", f"weight div {BLOCK_SHINGLES} + 1 AS shares")
+    shares = as_lookup(stored(shares))
+    spokes = asks.join(shares, "block").withColumn("share", F.pmod(F.hash("node"), "shares"))
+    centres = hub_nodes.withColumn("block", block).join(shares, "block")
+    sides = spokes, centres.withColumn("share", F.expr("explode(sequence(0L, shares - 1))"))
+    with_sets = (side.drop("size").join(sets, "node") for side in sides)
+    spokes, centres = (side.toDF(*side.columns).groupBy("block", "share") for side in with_sets)
+
+    def links(asked: pa.Table, offered: pa.Table) -> pa.Table:
+        return SetBlock(offered).links(asked, similarity.reached)
+
+    return spokes.cogroup(centres).applyInArrow(links, "component long, hub_component long")
+
+
 def _settle_buckets(members: DataFrame, sets: DataFrame, labels: DataFrame, similarity: Similarity) -> DataFrame:
     """Add links to ``labels`` until no two components in any bucket have one between them."""
     unsettled = stored(_spanning(_with_components(members, labels), "bucket").select("node").distinct())
@@ -162,13 +195,7 @@ def _settle_buckets(members: DataFrame, sets: DataFrame, labels: DataFrame, simi
         members = stored(_with_hubs(members, FIRST_HUBS * HUB_GROWTH**turn))
         if members.isEmpty():
             break
-        hubs = as_lookup(members.where("is_hub").select("bucket", F.struct("*").alias("hub")))
-        stars = members.join(hubs, "bucket").where(
-            "component != hub.component AND size <= hub.largest_partner AND hub.size <= largest_partner "
-            "AND (NOT is_hub OR node > hub.node)"
-        )
-        pairs = stars.selectExpr("node", "hub.node AS hub", "component", "hub.component AS hub_component").distinct()
-        links = stored(_confirmed(pairs, sets, similarity).select("component", "hub_component"))
+        links = stored(_star_links(members, sets, similarity))
         members = members.where("NOT is_hub").drop("is_hub")
         if not links.isEmpty():
             labels = connected_components(labels.union(links))

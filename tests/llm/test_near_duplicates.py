@@ -5,12 +5,13 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from matchcast.llm import components, tasks
+from matchcast.llm import components, near_duplicates, tasks
 from matchcast.llm.components import connected_components
 from matchcast.llm.minhash import shingle_sets, sketches
 from matchcast.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from matchcast.runtime import small_table
 from tests.llm.corpus import awkward_texts, batch, by_id, documents, prose, with_clashing_columns
+from tests.work import measured
 
 
 def shingles_of(text):
@@ -58,6 +59,7 @@ def test_components_of_a_path_a_cycle_and_a_star(spark, monkeypatch, set_conf, e
 
 def test_groups_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(tasks, "MAX_LOOKUP_ROWS", 0)
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 3_000)
     chance = random.Random(0)
 
     def edited(words, edits):
@@ -77,6 +79,29 @@ def test_groups_equal_brute_force(spark, monkeypatch):
     assert all(row["kept"] == (row["doc_id"] == row["component_id"]) for row in rows)
 
 
+def form_letters(n):
+    """One text of 300 words in which 20 places take one of four words each. Most pairs are about 0.6 similar."""
+    chance = random.Random(n)
+    return [" ".join(f"w{i}" + (chance.choice("abcd") if i % 15 == 7 else "") for i in range(300)) for _ in range(n)]
+
+
+def test_form_letters_get_exact_groups_without_shuffling_their_pairs(spark):
+    shuffled = {}
+    for n in (500, 2_000):
+        with measured(spark) as work:
+            rows = by_id(find_near_duplicates(documents(spark, form_letters(n))))
+        shuffled[n] = sum(work.rows_shuffled)
+
+        sets = list(map(shingles_of, form_letters(n)))
+        has = np.array([[shingle in own for own in sets] for shingle in set().union(*sets)], np.float32)
+        common, sizes, labels = has.T @ has, has.sum(axis=0), np.arange(n)
+        linked = 100 * common >= 75 * (sizes + sizes[:, None] - common)
+        while ((lowest := np.where(linked, labels, n).min(axis=1)) < labels).any():
+            labels = lowest
+        assert [row["component_id"] for row in rows] == labels.tolist() and 1 < len(set(labels)) < n
+    assert shuffled[2_000] < 5 * shuffled[500], shuffled
+
+
 def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     first, second = prose(1, 100), prose(2, 100)
     texts = [first, first, f"{first} more", second, first, None, None]
