@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 from matchcast.llm.expressions import let, merged_spans, replace_spans, running, whole_text
 
 IDENTIFIER, SECRET, ENDPOINT, SCOPE_END = "identifier", "secret", "endpoint", "scope end"
+# A bare run of hex digits is far more often a checksum than a key, so an address beside it proves nothing.
+DIGEST = "digest"
+COMPLEMENTS = {SECRET: (IDENTIFIER, ENDPOINT), DIGEST: (IDENTIFIER,), IDENTIFIER: (SECRET, DIGEST), ENDPOINT: (SECRET,)}
 # Further than any two parts of one text can be apart.
 SCOPE_DISTANCE = 2**32
 
@@ -56,7 +59,7 @@ DETECTORS = (
         hints=ASSIGNS,
     ),
     Detector("access", IDENTIFIER, "(AKIA[A-Z0-9]{14,})", strong_from=18, hints=("AKIA",)),
-    Detector("hex", SECRET, "([0-9a-f]{16,})", strong_from=16),
+    Detector("hex", DIGEST, "([0-9a-f]{16,})", strong_from=16),
     Detector(
         "bare_key",
         SECRET,
@@ -126,11 +129,11 @@ def _close_to(intervals: Column, roles: Sequence[str], max_gap: int) -> Column:
 
 
 def _has_complement(intervals: Column, max_gap: int) -> Column:
-    close = F.arrays_zip(
-        _close_to(intervals, [SECRET], max_gap).alias("secret"),
-        _close_to(intervals, [IDENTIFIER, ENDPOINT], max_gap).alias("owner"),
-    )
-    return F.zip_with(intervals, close, lambda i, c: F.when(i["role"] == SECRET, c["owner"]).otherwise(c["secret"]))
+    def for_own_role(interval: Column, close: Column) -> Column:
+        return reduce(operator.or_, ((interval["role"] == role) & close[role] for role in COMPLEMENTS))
+
+    by_role = (_close_to(intervals, others, max_gap).alias(role) for role, others in COMPLEMENTS.items())
+    return F.zip_with(intervals, F.arrays_zip(*by_role), for_own_role)
 
 
 def credential_spans(text: Column, detectors: Sequence[Detector] = DETECTORS, max_gap: int = 200) -> Column:

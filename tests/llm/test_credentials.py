@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from matchcast.llm.credentials import DETECTORS, SCOPE_BREAK, SECRET, find_credentials, redact_credentials
+from matchcast.llm.credentials import DETECTORS, SCOPE_BREAK, find_credentials, redact_credentials
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, plan, prose, with_clashing_columns
 
 ACCESS_KEY = "AKIA" + "MADEUP" * 2 + "0000"
@@ -27,6 +27,8 @@ CASES = {
     BARE_KEY: [],
     f"{ACCESS_KEY} {BARE_KEY}": [("access", 0, 20), ("bare_key", 21, 61)],
     "see https://example.test/page": [],
+    f"commit {HEX} at https://example.test/x": [("hex", 7, 39)],
+    f"client_id=ann {HEX}": [("user", 10, 13), ("hex", 14, 46)],
     "db://ann:pw@example.test:5432/x": [("url_user", 5, 8), ("url_password", 9, 11), ("url_host", 12, 29)],
 }
 
@@ -40,11 +42,13 @@ def spans_by_brute_force(text, max_gap=200):
             weak = end - start < (detector.strong_from or len(text) + 1)
             kind = weak and detector.weak_kind or detector.kind
             if end - start >= detector.shortest:
-                parts.append((start, weak, rank, end, kind, detector.role == SECRET, sum(b < start for b in breaks)))
+                parts.append((start, weak, rank, end, kind, detector.role, sum(b < start for b in breaks)))
+    pairs = [{"secret", "identifier"}, {"secret", "endpoint"}, {"digest", "identifier"}]
     return [
         (kind, start, end)
-        for start, weak, _, end, kind, secret, scope in sorted(parts)
-        if not weak or any(p[5:] == (not secret, scope) and max(p[0] - end, start - p[3]) <= max_gap for p in parts)
+        for start, weak, _, end, kind, role, scope in sorted(parts)
+        if not weak
+        or any({p[5], role} in pairs and p[6] == scope and max(p[0] - end, start - p[3]) <= max_gap for p in parts)
     ]
 
 
