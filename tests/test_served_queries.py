@@ -16,7 +16,7 @@ from matchcast.plans.training import train_win_classifier
 from matchcast.plans.workflow import MANIFEST
 from matchcast.sources.feeds import Feeds
 from tests import brute_force
-from tests.support import assert_same_rows, read_feed, stated_result, write_feeds
+from tests.support import assert_same_rows, read_feed, stated_result, to_pandas, write_feeds
 
 pytestmark = pytest.mark.parametrize("league_dir", ["sample_dir"], indirect=True)
 

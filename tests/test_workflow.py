@@ -187,7 +187,7 @@ def test_a_stopped_retrain_leaves_the_picks_as_they_were(flow, tmp_path):
         raise InterruptedError
 
     base = str(shutil.copytree(flow.base, tmp_path / "run"))
-    before, retrain = picks(), replace(flow, base=base, split=Split((2021, 2022)))
+    before, retrain = picks(), replace(flow, base=base, split=Split((2017, 2022)))
     with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(Bundle, "save_temperature", stop)
         retrain.run("predict_week_pure")

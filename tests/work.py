@@ -1,11 +1,39 @@
 """Measuring what Spark does for a block of code."""
 
+import json
 import os
 import uuid
+from collections import Counter, defaultdict
 from contextlib import contextmanager
+from pathlib import Path
 from types import SimpleNamespace
 
-_METRICS = {"rows_read": "inputRecords", "rows_shuffled": "shuffleWriteRecords", "rows_written": "outputRecords"}
+from matchcast.runtime import new_folder
+
+_METRICS = {
+    "rows_read": ("Input Metrics", "Records Read"),
+    "rows_shuffled": ("Shuffle Write Metrics", "Shuffle Records Written"),
+    "rows_written": ("Output Metrics", "Records Written"),
+}
+_GROUP = "spark.jobGroup.id"
+
+
+@contextmanager
+def _event_log(spark, folder):
+    """An event log of the block alone. One of the whole session would take gigabytes."""
+    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
+    settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    where = jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri())
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener("events", *where, settings)
+    folder.mkdir()
+    log.start()
+    context.addSparkListener(log)
+    try:
+        yield
+        context.listenerBus().waitUntilEmpty(600_000)
+    finally:
+        context.removeSparkListener(log)
+        log.stop()
 
 
 @contextmanager
@@ -14,19 +42,23 @@ def measured(spark):
 
     Threads that the block starts count too, and other threads do not.
     """
-    context, group, work = spark.sparkContext, uuid.uuid4().hex, SimpleNamespace()
-    context.setLocalProperty("spark.jobGroup.id", group)
+    folder, group, work = Path(new_folder(spark, "log")), uuid.uuid4().hex, SimpleNamespace()
+    spark.sparkContext.setLocalProperty(_GROUP, group)
     try:
-        yield work
+        with _event_log(spark, folder):
+            yield work
     finally:
-        context.setLocalProperty("spark.jobGroup.id", None)
-    context._jsc.sc().listenerBus().waitUntilEmpty(120_000)
-    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
-    jobs = tracker.getJobIdsForGroup(group)
-    stages = [store.lastStageAttempt(n) for n in sorted({n for job in jobs for n in tracker.getJobInfo(job).stageIds})]
+        spark.sparkContext.setLocalProperty(_GROUP, None)
+
+    with (folder / "events").open() as lines:
+        events = [json.loads(line) for line in lines if "JobStart" in line[:40] or "TaskEnd" in line[:40]]
+    jobs = [event for event in events if event.get("Properties", {}).get(_GROUP) == group]
+    own, stages = {stage for job in jobs for stage in job["Stage IDs"]}, defaultdict(Counter)
+    for task in (event for event in events if event.get("Stage ID") in own):
+        stages[task["Stage ID"]].update({name: task["Task Metrics"][a][b] for name, (a, b) in _METRICS.items()})
     work.jobs = len(jobs)
-    for name, metric in _METRICS.items():
-        setattr(work, name, [getattr(stage, metric)() for stage in stages])
+    for name in _METRICS:
+        setattr(work, name, [totals[name] for totals in stages.values()])
 
 
 @contextmanager
