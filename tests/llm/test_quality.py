@@ -5,14 +5,15 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from matchcast.llm.boosted_trees import FALLING, FREE, RISING, Boosting, fit_forest
 from matchcast.llm.factorisation_machine import Descent, Machine, SparseRows, fit_machine
 from matchcast.llm.labelled import labelled_sample
-from matchcast.llm.quality_classifier import fit_quality_classifier, score_quality
+from matchcast.llm.quality_classifier import FIRST_WORD_COLUMN, WORD_BUCKETS, fit_quality_classifier, score_quality
 from matchcast.llm.quality_rules import REPORTED_COUNTS, apply_quality_rules, fit_quality_rules
-from matchcast.llm.text_statistics import text_counts
+from matchcast.llm.text_statistics import feature_matrix, text_counts
 from matchcast.runtime import small_table
 from tests.llm.corpus import awkward_texts, batch, by_id, documents, labelled_corpus, prose, with_clashing_columns
 
@@ -98,6 +99,33 @@ def test_the_classifier_judges_unseen_and_odd_documents(spark, corpus):
     assert scores[0] == scores[1] and scores[-1] == scored[5]["score"]
 
 
+def test_the_flat_forest_equals_a_walk_down_each_tree():
+    rows = np.random.default_rng(0).normal(size=(300, 3)).round(1)
+    forest = fit_forest(rows, (rows[:, 0] * rows[:, 1] > rows[:, 2]).astype(float), [FREE, FREE, FALLING], Boosting())
+
+    def walk(node, row):
+        if forest.left[node] == node:
+            return forest.value[node]
+        return walk(forest.left[node] + int(row[forest.feature[node]] > forest.threshold[node]), row)
+
+    walked = [forest.bias + sum(walk(root, row) for root in forest.roots) for row in rows]
+    assert len(set(walked)) > 20 and forest.log_odds(rows) == pytest.approx(walked)
+
+
+def test_scores_equal_a_sum_over_all_pairs_of_a_text_s_features(spark, corpus):
+    docs, labels, _ = corpus
+    model = fit_quality_classifier(docs, labels)
+    for row in by_id(score_quality(docs, model))[:8]:
+        words, one = row["text"].encode().split(), batch([row["text"]])
+        statistics = (feature_matrix(text_counts(one, one.words()))[0] - model.centre) / model.scale
+        buckets = Counter(FIRST_WORD_COLUMN + xxhash.xxh3_64_intdigest(word) % WORD_BUCKETS for word in words)
+        x = dict(enumerate(statistics.clip(-6, 6))) | {i: (n / len(words)) ** 0.5 for i, n in buckets.items()}
+        factors = model.machine.factors.T
+        pairs = sum(factors[i] @ factors[j] * x[i] * x[j] for i, j in combinations(x, 2))
+        log_odds = model.machine.bias + sum(model.machine.weights[i] * x[i] for i in x) + pairs
+        assert row["score"] == pytest.approx(1 / (1 + np.exp(-log_odds)), abs=1e-5)
+
+
 def test_metadata_alone_can_decide(spark):
     docs = documents(spark, [prose(1, 30)] * 90).withColumn("site", F.expr("IF(doc_id % 2 = 0, 'good', NULL)"))
     labels = docs.where("doc_id < 80").selectExpr("doc_id", "int(site IS NOT NULL) AS quality")

@@ -11,6 +11,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 import pytest
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -18,9 +19,11 @@ from matchcast.llm import queries
 from matchcast.llm.byte_bpe import ByteBpe
 from matchcast.llm.equivalent_sql import BEST_MATCHES_SQL, CONTAMINATION_SQL, WARC_RECORDS_SQL
 from matchcast.llm.tasks import stored, tokenizer_file
+from matchcast.llm.token_counts import UnigramVocabulary
 from tests.llm.corpus import by_id, documents, junk, labelled_corpus, prose, with_clashing_columns
 from tests.llm.test_near_duplicates import components_by_brute_force
 from tests.llm.test_repeats import removal_by_brute_force
+from tests.llm.test_token_counts import unigram_tokenizer
 from tests.llm.test_whitening import assert_same_up_to_signs, whitening_by_brute_force
 from tests.support import assert_same_rows, to_pandas
 
@@ -106,7 +109,24 @@ def test_token_reports_agree_with_tokenising_each_text(rows_of, texts):
     packed = [b"".join(i.to_bytes(4, "little") for i in (*words.encode(text).ids, 2)) for text in texts]
     assert list(index.ids_crc32) == list(map(zlib.crc32, packed))
     assert list(index.start) == list(index.n_tokens.cumsum() - index.n_tokens)
-    assert (rows_of(queries.unigram_token_counts).n_tokens >= [len(text.split()) for text in texts]).all()
+
+    vocabulary = UnigramVocabulary.from_sentencepiece(tokenizer_file(queries.PIECE_VOCABULARY))
+    normalised = SentencePieceProcessor(model_proto=vocabulary.normaliser).normalize(texts)
+    counts = [len(encoding.ids) for encoding in map(unigram_tokenizer(vocabulary).encode, normalised)]
+    assert list(rows_of(queries.unigram_token_counts).n_tokens) == counts
+
+
+def test_the_archive_report_on_pages_that_are_mostly_revisits(spark, tmp_path):
+    bodies = [None, "", "x" * 999, "é" * 500, *(prose(seed, 200) for seed in range(20))]
+    html = [bodies[3 if i % 3 == 0 else i * i % 29 % len(bodies)] for i in range(600)]
+    pages = pd.DataFrame({"page_id": range(600), "url": "https://example.test/", "html": html})
+    pages.to_parquet(tmp_path / "pages.parquet")
+    payloads = [(body or "").encode() for body in html]
+    last = {payload: i for i, payload in enumerate(payloads) if len(payload) >= 1000}
+    for i, row in enumerate(found := by_id(queries.warc_round_trip(spark, str(tmp_path)), "page_id")):
+        record = ("response", None) if last.get(payloads[i], i) == i else ("revisit", last[payloads[i]])
+        assert tuple(row.values()) == (i, len(payloads[i]), hashlib.sha1(payloads[i]).hexdigest(), *record)
+    assert len(found) == 600 and sum(row["record_type"] == "revisit" for row in found) > 400
 
 
 def test_duplicate_reports_equal_brute_force(rows_of, texts):
@@ -199,3 +219,11 @@ def test_each_stage_takes_null_rows_and_empty_tables(spark, planted_dir, name, s
     found = by_id(stage(spark, with_clashing_columns(nulls, "score", "ids", "sha", "text_hash"), planted_dir))
     assert [row["n_tokens"] for row in found] == [0, 0] if name == "byte_bpe" else found == by_id(nulls)
     assert by_id(stage(spark, nulls.limit(0), planted_dir)) == []
+
+
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES[2:])
+def test_the_stages_after_deduplication_treat_a_repeated_row_alike(spark, planted_dir, name, stage):
+    others = "'en' AS lang", "'web' AS source", "bigint(length(text)) AS n_chars"
+    twice = documents(spark, [f"{PLANTED[1002]} {PLANTED[1003]}"] * 2, [7, 7]).selectExpr("*", *others)
+    first, second = by_id(stage(spark, twice, planted_dir))
+    assert first == second != by_id(twice)[0]
