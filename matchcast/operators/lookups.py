@@ -25,6 +25,11 @@ def will_be_broadcast(table: DataFrame) -> bool:
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
+def _splits_skew(df: DataFrame) -> bool:
+    switches = ("enabled", "skewJoin.enabled", "forceOptimizeSkewedJoin")
+    return all(df.sparkSession.conf.get(f"spark.sql.adaptive.{switch}") == "true" for switch in switches)
+
+
 def heavy_hitters(df: DataFrame, key: Column, n_tasks: int) -> dict[int, int]:
     """The values of a non-null integer key with more rows than one task's share, and how many shares each has."""
     counts = df.select(key.alias("key")).rollup("key").count().orderBy(F.desc("count"))
@@ -36,10 +41,11 @@ def heavy_hitters(df: DataFrame, key: Column, n_tasks: int) -> dict[int, int]:
 def left_lookup(df: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A left join that spreads hot keys over the tasks in any session, with or without adaptive execution.
 
-    If neither side is small enough to broadcast, a pass over the keys finds the ``heavy_hitters``. Their rows get a
-    salt from their content, which a retried task finds again, and only their lookup rows are copied for each salt.
+    Unless the session splits skewed joins itself or a side is small enough to broadcast, a pass over the keys finds
+    the ``heavy_hitters``. Their rows get a salt from their content, which a retried task finds again, and only their
+    lookup rows are copied for each salt.
     """
-    if df.isStreaming or will_be_broadcast(lookup) or will_be_broadcast(df):
+    if df.isStreaming or _splits_skew(df) or will_be_broadcast(lookup) or will_be_broadcast(df):
         return df.join(lookup, list(keys), "left")
     key = F.xxhash64(*(F.col(name).cast("string") for name in keys))
     hot = heavy_hitters(df, key, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
