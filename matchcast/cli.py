@@ -18,6 +18,7 @@ from matchcast.plans.refresh import refresh_week
 from matchcast.plans.review import review_season
 from matchcast.plans.workflow import STAGES, Workflow
 from matchcast.queries.catalog import all_queries
+from matchcast.runtime import scratch
 from matchcast.session import build_session
 from matchcast.sources.feeds import Feeds
 from matchcast.sources.tables import write_table
@@ -153,4 +154,6 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("matchcast").setLevel(logging.INFO)
-    args.job(SparkSession.getActiveSession() or build_session(), args)
+    spark = SparkSession.getActiveSession() or build_session()
+    with scratch(spark, args.command):
+        args.job(spark, args)

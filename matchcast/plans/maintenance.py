@@ -8,7 +8,7 @@ programs would go on reading its old files; ``store_games`` makes a versioned co
 import datetime as dt
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +23,7 @@ from matchcast.market.lines import SpreadSigns, fill_lines, with_matched_event
 from matchcast.operators.checks import require_unique
 from matchcast.operators.columns import other_columns, quoted, struct_sql
 from matchcast.operators.ranking import latest_per_key
-from matchcast.runtime import clustered, report, written
+from matchcast.runtime import clustered, report, scratch, written
 from matchcast.sources import files
 from matchcast.sources.feeds import Feeds
 from matchcast.sources.versioned import VersionedTable
@@ -87,39 +87,53 @@ def merge_market_lines(feeds: Feeds, path: str, today: dt.date, signs: SpreadSig
     return table.read()
 
 
-def store_schedules(schedules: DataFrame, path: str) -> None:
-    """Start the stored schedule. ``first_load`` keeps each game's original lines, which updates never replace."""
-    games = schedules.selectExpr("*", *_NOT_UPDATED, f"{struct_sql(LINES)} AS first_load")
-    VersionedTable(schedules.sparkSession, path, partition_by="season").overwrite(games)
+def _weeks_of_games(spark: SparkSession, path: str) -> VersionedTable:
+    """The directory of a table stored by week: a narrow row for each week in which a game has, or once had, rows.
 
+    It is only appended to, and always before the table changes, so it covers the table even after a stop.
+    """
+    return VersionedTable(spark, f"{path}/_weeks_of_games")
 
-def merge_schedule_updates(updates: DataFrame, path: str) -> DataFrame:
-    """Let each game's latest pull replace it whole, or insert it. Only lines of the first load are kept."""
-    table = VersionedTable(updates.sparkSession, path)
-    changes = _changes(table.read(), updates, ["game_id"])
-    with_first_lines = changes.withColumns({line: F.coalesce(f"first_load.{line}", line) for line in LINES})
-    _Upsert.of(table, with_first_lines, ["game_id"]).commit()
-    return table.read()
 
+def _entered_in_directory(rows: DataFrame, path: str) -> DataFrame:
+    """Note the weeks of a first load, and return it with its partition column."""
+    dated = rows.withColumn(PERIOD, F.expr(GAME_WEEK))
+    _weeks_of_games(rows.sparkSession, path).append(dated.select("game_id", PERIOD).distinct())
+    return dated
 
-def _weeks_of_games(spark: SparkSession, path: str) -> VersionedTable:
-    """The directory of the stored plays: a narrow row for each week in which a game has, or once had, plays.
 
-    It is only appended to, and always before the plays change, so it covers them even after a stop.
+def _games_by_week(games: DataFrame) -> DataFrame:
+    return clustered(games, [PERIOD], "game_id")
+
+
+def store_schedules(schedules: DataFrame, path: str) -> None:
+    """Start the stored schedule, by season and week. ``first_load`` keeps the lines that updates never replace."""
+    games = _entered_in_directory(schedules, path).selectExpr("*", *_NOT_UPDATED, f"{struct_sql(LINES)} AS first_load")
+    VersionedTable(schedules.sparkSession, path, partition_by=PERIOD).overwrite(_games_by_week(games))
+
+
+def merge_schedule_updates(updates: DataFrame, path: str) -> DataFrame:
+    """Let each game's latest pull replace it whole, or insert it. Only lines of the first load are kept.
+
+    Only the weeks of the updated games are read, and only those that a game leaves, enters or changes in are rewritten.
     """
-    return VersionedTable(spark, f"{path}/_weeks_of_games")
+    table = VersionedTable(updates.sparkSession, path)
+    with scratch(table.spark, "schedule_merge"):
+        upsert = _upsert_by_week(table, updates, ["game_id"])
+        first_lines = {line: F.coalesce(f"first_load.{line}", line) for line in LINES}
+        replace(upsert, changes=upsert.changes.withColumns(first_lines)).commit(_games_by_week)
+    return table.read().drop(PERIOD)
 
 
-def _by_week(plays: DataFrame) -> DataFrame:
+def _plays_by_week(plays: DataFrame) -> DataFrame:
     return clustered(plays.selectExpr("*", block_of()), [PERIOD], "game_id", F.col("play_block")).drop("play_block")
 
 
 def store_plays(plays: DataFrame, path: str) -> None:
     """Start the stored plays, each once, by season and week. ``first_load`` tells them from plays inserted later."""
-    dated = plays.withColumn(PERIOD, F.expr(GAME_WEEK))
-    _weeks_of_games(plays.sparkSession, path).append(dated.select("game_id", PERIOD).distinct())
+    dated = _entered_in_directory(plays, path)
     distinct = distinct_plays(dated).selectExpr("* EXCEPT (play_block)", *_NOT_UPDATED, "true AS first_load")
-    VersionedTable(plays.sparkSession, path, partition_by=PERIOD).overwrite(_by_week(distinct))
+    VersionedTable(plays.sparkSession, path, partition_by=PERIOD).overwrite(_plays_by_week(distinct))
 
 
 def merge_play_updates(updates: DataFrame, path: str) -> DataFrame:
@@ -128,17 +142,18 @@ def merge_play_updates(updates: DataFrame, path: str) -> DataFrame:
     Only the weeks of the updated games are read, and only those that change are rewritten.
     """
     table = VersionedTable(updates.sparkSession, path)
-    _play_upsert(table, updates).commit(_by_week)
+    with scratch(table.spark, "play_merge"):
+        _upsert_by_week(table, updates, PLAY_KEY).commit(_plays_by_week)
     return table.read().drop(PERIOD)
 
 
-def _play_upsert(table: VersionedTable, updates: DataFrame) -> "_Upsert":
-    """A correction may move a play to another week, so its key is looked up in all the weeks of its game."""
+def _upsert_by_week(table: VersionedTable, updates: DataFrame, keys: list[str]) -> "_Upsert":
+    """An update may move a row to another week, so its key is looked up in all the weeks of its game."""
     directory = _weeks_of_games(table.spark, table.path)
     weeks = table.partitions_of(directory.read().join(updates, "game_id", "left_semi"))
     stored = table.read(weeks)
     dated = updates.withColumn(PERIOD, F.expr(GAME_WEEK)).select(other_columns(stored, ["first_load"]))
-    upsert = _Upsert.of(table, _changes(stored, dated, PLAY_KEY), PLAY_KEY)
+    upsert = _Upsert.of(table, _changes(stored, dated, keys), keys)
     arrived = upsert.changes.where(f"{PERIOD} IS DISTINCT FROM old.{PERIOD}").select("game_id", PERIOD)
     if not arrived.isEmpty():
         directory.append(arrived.distinct())
@@ -178,7 +193,7 @@ class _Upsert:
         kept = self.table.read(self.partitions).join(self.changes.select(self.keys), self.keys, "left_anti")
         return kept.unionByName(self.changes.drop("old"))
 
-    def commit(self, arranged: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+    def commit(self, arranged: Callable[[DataFrame], DataFrame]) -> None:
         if self.partitions:
             self.table.replace_partitions(
                 arranged(self.merged()), self.partitions, lambda rows: require_unique(rows, self.keys, self.table.path)
@@ -198,10 +213,16 @@ def refresh_team_form(updates: DataFrame, aliases: DataFrame, plays_path: str, p
     last, so after a stop the batch still counts as new and is applied again.
     """
     plays, table = VersionedTable(updates.sparkSession, plays_path), VersionedTable(updates.sparkSession, path)
-    upsert = _play_upsert(plays, updates)
+    with scratch(table.spark, "form_refresh"):
+        upsert = _upsert_by_week(plays, updates, PLAY_KEY)
+        if upsert.partitions:
+            _roll_form_again(table, upsert, aliases)
+            upsert.commit(_plays_by_week)
+    return table.read()
+
+
+def _roll_form_again(table: VersionedTable, upsert: _Upsert, aliases: DataFrame) -> None:
     changes = upsert.changes
-    if not upsert.partitions:
-        return table.read()
 
     def with_team(rows: DataFrame) -> DataFrame:
         return with_canonical(rows.selectExpr(*FORM_PLAY_COLUMNS, "posteam AS team"), aliases, "team")
@@ -215,5 +236,3 @@ def refresh_team_form(updates: DataFrame, aliases: DataFrame, plays_path: str, p
     rolled = with_epa_form(fresh.unionByName(other_weeks.select(fresh.columns))).where(f"season >= {first}")
     later = [season for season in table.folders if int(season) >= first]
     table.replace_partitions(rolled.unionByName(table.read(later).join(teams, "team", "left_anti")), later)
-    upsert.commit(_by_week)
-    return table.read()

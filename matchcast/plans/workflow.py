@@ -3,7 +3,7 @@
 Every stage stores a table under ``raw``, ``interim``, ``processed`` or ``models`` and reads the stored tables it
 needs. Each attempt writes a new numbered folder, and last a receipt with the settings and the versions of the feeds
 and stages it read. A run reuses a stage whose receipt still holds and redoes any other. Until then readers see the
-last finished folder, and no folder is ever deleted.
+last finished folder. No numbered folder is ever deleted; a stage's intermediate tables go as soon as it ends.
 
 A receipt has a version per season. The large stages redo only the seasons that a change of their inputs reaches, and
 the small ones are compared with their last table, so a season that came out the same keeps its version and starts
@@ -37,6 +37,7 @@ from matchcast.operators.one_hot import MAX_FLAG_COLUMNS
 from matchcast.plans import features, maintenance, training
 from matchcast.plans.corrections import PlayCorrections, update_play_totals
 from matchcast.plans.serving import Forecaster
+from matchcast.runtime import scratch
 from matchcast.sources import files
 from matchcast.sources.feeds import Feeds
 from matchcast.sources.layout import Layout
@@ -152,7 +153,8 @@ class Workflow:
 
     def write(self, stage: str, path: str) -> None:
         """Write one stage from the stored outputs of those it needs, whether or not it is up to date."""
-        self._tables[path] = STAGES[stage].write(self, path)
+        with scratch(self.spark, stage):
+            self._tables[path] = STAGES[stage].write(self, path)
 
     def writer(self, stage: str, bucketed: bool = False, wide: bool = False, served: bool = False) -> SeasonWriter:
         """How the stage stores its table: by season, and only the seasons that are out of date."""

@@ -1,4 +1,4 @@
-"""What jobs need from the cluster: a shared folder, durable lineage cuts, bounded collects, concurrency."""
+"""What jobs need from the cluster: scratch folders, durable lineage cuts, bounded collects, concurrency."""
 
 import logging
 import tempfile
@@ -6,7 +6,7 @@ import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -16,10 +16,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from matchcast.sources.files import OwnFolder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_REPORT_ROWS = 10_000
 CORES_PER_WRITER = 8
 
+# A local property of Spark: it belongs to one thread, and the threads that a job starts inherit it.
+_SCRATCH_PROPERTY = "matchcast.scratch"
+
 _settings_lock = threading.RLock()
 
 
@@ -36,9 +41,38 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
 
 
+def _working_folder(spark: SparkSession) -> str:
+    return spark.sparkContext.getLocalProperty(_SCRATCH_PROPERTY) or shared_folder(spark)
+
+
 def new_folder(spark: SparkSession, label: str) -> str:
-    """The path of a folder under the shared one that no other run uses."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    """The path of a folder that no other run uses: in the running job's ``scratch``, else in the shared folder."""
+    return f"{_working_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def _working_in(spark: SparkSession, folder: OwnFolder) -> Iterator[None]:
+    outer = spark.sparkContext.getLocalProperty(_SCRATCH_PROPERTY)
+    spark.sparkContext.setLocalProperty(_SCRATCH_PROPERTY, folder.path)
+    try:
+        yield
+    finally:
+        spark.sparkContext.setLocalProperty(_SCRATCH_PROPERTY, outer)
+
+
+@contextmanager
+def scratch(spark: SparkSession, label: str) -> Iterator[None]:
+    """Gather a block's intermediate tables in one new folder, and remove it when the block ends, well or not.
+
+    Whatever is needed later must be written to a path of its own within the block. Blocks may be nested, and those of
+    different threads do not affect each other.
+    """
+    folder = OwnFolder(spark, _working_folder(spark), label)
+    try:
+        with _working_in(spark, folder):
+            yield
+    finally:
+        folder.remove()
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
@@ -54,6 +88,31 @@ def written(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def chained(
+    df: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]], store: Callable[[DataFrame], DataFrame] = written
+) -> DataFrame:
+    """Apply the steps in turn, each to the stored result of the one before, and return the last stored result.
+
+    A step's intermediate tables and its stored input go once its own result is safe, so at most two results exist at
+    a time, however long the chain. A failure leaves none.
+    """
+    spark = df.sparkSession
+    with ExitStack() as on_failure:
+        earlier = None
+        for step in steps:
+            folder = OwnFolder(spark, _working_folder(spark), "result")
+            on_failure.callback(folder.remove)
+            with scratch(spark, "step"):
+                result = step(df)
+                with _working_in(spark, folder):
+                    df = store(result)
+            if earlier:
+                earlier.remove()
+            earlier = folder
+        on_failure.pop_all()
+    return df
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Reuse ``df`` within a block without leaving files behind, which suits steps that run once per batch."""

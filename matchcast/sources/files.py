@@ -50,6 +50,19 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entries[index].getPath().getName() for index in range(len(entries)))
 
 
+class OwnFolder:
+    """A folder with a new, random name. It is the only kind of path that the library ever removes."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
+        self.path = f"{parent}/{label}-{uuid.uuid4().hex}"
+        self._file_system, self._location = _locate(spark, self.path)
+        if self._file_system.exists(self._location) or not self._file_system.mkdirs(self._location):
+            raise OSError(f"could not make the new folder {self.path}")
+
+    def remove(self) -> None:
+        self._file_system.delete(self._location, True)
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):

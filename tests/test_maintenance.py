@@ -3,6 +3,7 @@ import datetime as dt
 import pytest
 
 from matchcast.features.games import LINES
+from matchcast.operators.checks import require_unique
 from matchcast.plans import maintenance
 from matchcast.sources.feeds import Feeds
 from matchcast.sources.tables import read_table, write_table
@@ -72,6 +73,41 @@ def test_schedule_updates_give_the_same_table_in_any_batches(spark, awkward, awk
     assert_same_rows(merged.select(*expected.columns), expected)
 
 
+def schedule_pull(spark, update_id, game_id, **columns):
+    pulled_at = dt.datetime(2025, 1, update_id, tzinfo=dt.timezone.utc)
+    return feed(spark, "schedule_updates", [game(game_id, update_id=update_id, pulled_at=pulled_at, **columns)])
+
+
+def test_a_postponed_game_reads_and_rewrites_only_the_weeks_that_it_leaves_and_enters(spark, tmp_path):
+    games = [game(f"g{week}", season=2020, week=week, total_line=40.0) for week in (1, 2, 3, 4)]
+    maintenance.store_schedules(feed(spark, "schedules", games), str(tmp_path))
+    before = VersionedTable(spark, tmp_path).folders
+    others = [file for week in ("202001", "202004") for file in (tmp_path / before[week][0]).glob("*.parquet")]
+    with unreadable(others):
+        for update_id, week in ((2, 3), (3, 3), (1, 2)):
+            pull = schedule_pull(spark, update_id, "g2", season=2020, week=week, total_line=50.0, spread_line=-3.0)
+            merged = maintenance.merge_schedule_updates(pull, str(tmp_path))
+    after = VersionedTable(spark, tmp_path).folders
+    assert {week for week in before if after.get(week) != before[week]} == {"202002", "202003"}
+    moved = merged.where("game_id = 'g2'").select("week", "update_id", "total_line", "spread_line")
+    assert merged.count() == 4 and moved.collect() == [(3, 3, 40.0, -3.0)]
+
+
+def test_a_merge_that_stops_after_noting_a_new_week_is_finished_by_a_rerun(spark, tmp_path, monkeypatch):
+    def stop_here(rows, keys, path):
+        if path == str(tmp_path):
+            raise InterruptedError
+        require_unique(rows, keys, path)
+
+    maintenance.store_schedules(feed(spark, "schedules", [game("a", week=1)]), str(tmp_path))
+    pulls = schedule_pull(spark, 1, "a", week=2).union(schedule_pull(spark, 2, "new", week=5))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(maintenance, "require_unique", stop_here)
+        maintenance.merge_schedule_updates(pulls, str(tmp_path))
+    assert column(read_table(spark, str(tmp_path)), "week", "game_id") == [1]
+    assert column(maintenance.merge_schedule_updates(pulls, str(tmp_path)), "week", "game_id") == [2, 5]
+
+
 def test_play_updates_replace_whole_rows_and_leave_other_seasons_alone(spark, awkward, awkward_dir, tmp_path):
     maintenance.store_plays(Feeds(spark, awkward_dir)["plays"], str(tmp_path))
     versions = [VersionedTable(spark, tmp_path).folders]
