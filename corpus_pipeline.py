@@ -6,6 +6,7 @@ empty, a null text is treated as an empty one, and texts of any length are proce
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from matchcast.llm.decontamination import decontaminate
 from matchcast.llm.near_duplicates import drop_near_duplicates
 from matchcast.llm.queries import MIN_QUALITY_SCORE, corpus_table, with_quality_score, with_round_trip
 from matchcast.llm.tasks import stored
+from matchcast.runtime import chained
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -70,8 +72,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet to the shared folder and read again."""
-    docs = corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
-    return docs
+    """Apply the stages to ``documents``. Each result is written as Parquet to the shared folder and read again.
+
+    A stage's working tables and its stored input are released when it has finished, so only the last result stays.
+    """
+    steps = [partial(stage, spark, sf_dir=sf_dir) for _, stage in STAGES]
+    return chained(corpus_table(spark, sf_dir, "documents"), steps, stored)

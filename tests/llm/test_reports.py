@@ -20,6 +20,8 @@ from matchcast.llm.byte_bpe import ByteBpe
 from matchcast.llm.equivalent_sql import BEST_MATCHES_SQL, CONTAMINATION_SQL, WARC_RECORDS_SQL
 from matchcast.llm.tasks import stored, tokenizer_file
 from matchcast.llm.token_counts import UnigramVocabulary
+from matchcast.runtime import checkpointed, scratch
+from matchcast.sources import files
 from tests.llm.corpus import by_id, documents, junk, labelled_corpus, prose, with_clashing_columns
 from tests.llm.test_near_duplicates import components_by_brute_force
 from tests.llm.test_repeats import removal_by_brute_force
@@ -198,9 +200,16 @@ def planted_dir(spark, tmp_path_factory):
 
 
 def test_each_stage_of_the_pipeline_catches_its_case_and_leaves_the_rest(spark, planted_dir, monkeypatch):
+    def stored_and_copied(docs):
+        results.append(checkpointed(table := stored(docs)))
+        return table
+
     results = []
-    monkeypatch.setattr(corpus_pipeline, "stored", lambda docs: results.append(stored(docs)) or results[-1])
-    encoded = by_id(corpus_pipeline.run(spark, planted_dir))
+    monkeypatch.setattr(corpus_pipeline, "stored", stored_and_copied)
+    with scratch(spark, "test"):
+        last = corpus_pipeline.run(spark, planted_dir)
+        encoded, (working_folder, own_folder, *_) = by_id(last), last.inputFiles()[0].rsplit("/", 3)
+        assert files.list_names(spark, working_folder) == [own_folder]
     assert {tuple(result.columns) for result in results[:4]} == {corpus_pipeline.DOCUMENT_COLUMNS}
     good, unique, clean, redacted = ({row["doc_id"]: row["text"] for row in by_id(result)} for result in results[:4])
 
