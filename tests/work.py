@@ -14,6 +14,7 @@ _METRICS = {
     "rows_read": ("Input Metrics", "Records Read"),
     "rows_shuffled": ("Shuffle Write Metrics", "Shuffle Records Written"),
     "rows_written": ("Output Metrics", "Records Written"),
+    "bytes_shuffled": ("Shuffle Write Metrics", "Shuffle Bytes Written"),
 }
 _GROUP = "spark.jobGroup.id"
 
@@ -38,7 +39,7 @@ def _event_log(spark, folder):
 
 @contextmanager
 def measured(spark):
-    """After the block: its ``jobs``, and its ``rows_read``, ``rows_shuffled`` and ``rows_written`` per stage.
+    """After the block: ``jobs``, and per stage ``rows_read``, ``rows_shuffled``, ``rows_written``, ``bytes_shuffled``.
 
     Threads that the block starts count too, and other threads do not.
     """
