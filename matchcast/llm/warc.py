@@ -1,7 +1,8 @@
 """Web pages as WARC 1.1 archives, written in parallel and byte for byte the same in every run.
 
 Every record is a gzip member of its own, so a reader can start at any record. Two extension headers carry the pages'
-ids: ``Page-ID`` and ``Refers-To-Page-ID``.
+ids: ``Page-ID`` and ``Refers-To-Page-ID``. Copies are found on digests alone, so a payload is shuffled once, by its
+URL, however many pages share it.
 """
 
 import base64
@@ -10,7 +11,7 @@ import hashlib
 import string
 import uuid
 from collections.abc import Iterator
-from itertools import chain, groupby
+from itertools import chain, count, groupby
 from operator import itemgetter
 from typing import BinaryIO
 from urllib.parse import quote
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from matchcast.llm.expressions import whole_text
 from matchcast.llm.shards import KeyRanges, ShardFolder, commit_manifest, read_shards, write_shards
 from matchcast.llm.tasks import ROW_OVERHEAD_BYTES, SLICE_BYTES, stored
+from matchcast.operators.lookups import left_lookup
 
 VERSION_LINE = b"WARC/1.1\r\n"
 BLANK_LINE = b"\r\n\r\n"
@@ -66,10 +68,10 @@ def _info_member(name: str, first_record: bytes, date: str, level: int) -> bytes
     return _member(headers, b"software: matchcast\r\nformat: WARC File Format 1.1\r\n", level)
 
 
-def _page_member(page: dict, copy: int, date: str, level: int) -> bytes:
+def _page_member(page: dict, original: dict | None, copy: int, date: str, level: int) -> bytes:
     """``copy`` counts the identical rows before this one, which keeps record ids unique."""
     headers = {
-        "WARC-Type": "revisit" if page["original"] else "response",
+        "WARC-Type": "revisit" if original else "response",
         "WARC-Record-ID": _record_id(page["id"], page["url"], page["sha1"], copy),
         "WARC-Date": date,
         "WARC-Target-URI": _target(page["url"]),
@@ -77,7 +79,7 @@ def _page_member(page: dict, copy: int, date: str, level: int) -> bytes:
         "Content-Type": "application/http; msgtype=response",
         "Page-ID": page["id"],
     }
-    if original := page["original"]:
+    if original:
         headers |= {
             "WARC-Profile": REVISIT_PROFILE,
             "WARC-Refers-To": _record_id(original["id"], original["url"], page["sha1"], 0),
@@ -86,23 +88,16 @@ def _page_member(page: dict, copy: int, date: str, level: int) -> bytes:
             "Refers-To-Page-ID": original["id"],
         }
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {page['size']}"
-    return _member(headers, http.encode() + BLANK_LINE + page["payload"], level)
+    return _member(headers, http.encode() + BLANK_LINE + (b"" if original else page["payload"]), level)
 
 
-def _with_originals(pages: DataFrame, min_bytes: int) -> DataFrame:
-    """Add ``original``, the page that a copy revisits, and drop the copies' payloads before they are sorted."""
-    keyed = pages.withColumn("content", F.sha2("payload", 256))
-    copies = keyed.where(F.col("size") >= min_bytes).groupBy("content")
-    originals = copies.agg(F.max(F.struct("id", "url")).alias("original"), F.count("*").alias("pages"))
-    revisit = F.col("original").isNotNull() & ~F.col("original.id").eqNullSafe(F.col("id"))
-    return keyed.join(stored(originals.where("pages > 1").drop("pages")), "content", "left").select(
-        "id",
-        "url",
-        "size",
-        F.sha1("payload").alias("sha1"),
-        F.when(revisit, F.col("original")).alias("original"),
-        F.when(revisit, F.lit(b"")).otherwise(F.col("payload")).alias("payload"),
-    )
+def _revisits(pages: DataFrame, min_bytes: int) -> DataFrame:
+    """``id``, ``url`` and ``sha1`` of each copy, and the ``original`` that it revisits. No payload is shuffled."""
+    large = pages.where(F.col("size") >= min_bytes)
+    keys = stored(large.select("id", "url", "sha1", F.unhex(F.sha2("payload", 256)).alias("content")))
+    groups = keys.groupBy("content").agg(F.max(F.struct("id", "url")).alias("original"), F.count("*").alias("pages"))
+    linked = left_lookup(keys, stored(groups.where("pages > 1").drop("pages")), ["content"])
+    return linked.where("original IS NOT NULL AND NOT original.id <=> id").drop("content")
 
 
 def write_warc(
@@ -131,8 +126,12 @@ def write_warc(
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[bytes]:
         rows = chain.from_iterable(batch.to_pylist() for batch in batches)
         for _, identical in groupby(rows, itemgetter("id", "url", "sha1")):
-            for copy, page in enumerate(identical):
-                yield _page_member(page, copy, date, compression_level)
+            original, copies = None, count()
+            for row in identical:
+                if row["original"]:
+                    original = row["original"]
+                else:
+                    yield _page_member(row, original, next(copies), date, compression_level)
 
     def write_range(folder: ShardFolder, number: int, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         waiting = members(batches)
@@ -155,9 +154,11 @@ def write_warc(
         F.col(id_col).cast("long").alias("id"),
         whole_text(url_col).alias("url"),
         whole_text(html_col).cast("binary").alias("payload"),
-    ).withColumn("size", F.length("payload"))
+    ).withColumns({"size": F.length("payload"), "sha1": F.sha1("payload")})
+    # A link has a null size, so the sort puts it just before its page, and the payloads need no join.
+    with_links = rows.unionByName(_revisits(rows, revisit_min_bytes), allowMissingColumns=True)
     key = F.struct("url", "id")
-    ordered = KeyRanges.of(rows, key, pages_per_range).sort(_with_originals(rows, revisit_min_bytes), key, "sha1")
+    ordered = KeyRanges.of(rows, key, pages_per_range).sort(with_links, key, "sha1", "size")
     return commit_manifest(write_shards(ordered, path, write_range, ENTRY_SCHEMA), path)
 
 

@@ -7,6 +7,7 @@ import pytest
 from matchcast.llm.warc import parse_records, read_warc, write_warc
 from matchcast.runtime import small_table
 from tests.llm.corpus import by_id, prose, with_clashing_columns
+from tests.work import measured
 
 AT_LIMIT, UNDER_LIMIT = "é" * 500, "x" * 999
 # Made-up pages. One payload imitates a record, and one URL tries to add a header.
@@ -80,6 +81,24 @@ def test_the_bytes_do_not_depend_on_order_or_partitioning(spark, written, tmp_pa
     assert archives(tmp_path / "out") == archives(written[0])
 
 
+def test_payloads_are_shuffled_once_when_most_pages_are_copies(spark, set_conf, tmp_path):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    n_pages, page_bytes = 6000, 6400
+    # Made-up pages of random digits. A third share one payload, and the others come in pairs.
+    html = "array_join(transform(sequence(1, 50), part -> sha2(concat(kind, ' ', part), 512)), '')"
+    kinds = spark.range(n_pages).selectExpr("id AS page_id", "IF(id % 3 = 0, -1, id div 3) AS kind")
+    table = kinds.selectExpr("page_id", "concat('http://a.test/', hash(page_id)) AS url", f"{html} AS html")
+    with measured(spark) as work:
+        manifest = write_warc(table, str(tmp_path / "out"), pages_per_range=750)
+
+    assert sum(work.bytes_shuffled) < n_pages * page_bytes
+    assert max(entry["n_records"] for entry in by_id(manifest, "file")) < n_pages / 4
+    responses = [(n_pages - 3, i + 1, i)[i % 3] for i in range(n_pages)]
+    rows = by_id(read_warc(spark, str(tmp_path / "out")), "page_id")
+    assert [row["refers_to"] for row in rows] == [None if i == own else own for i, own in enumerate(responses)]
+    assert {row["payload_bytes"] for row in rows} == {page_bytes}
+
+
 def test_damage_is_detected(written):
     # The archive is corrupted on purpose.
     data = gzip.decompress(next(iter(archives(written[0]).values()))).replace(b"200 OK", b"404 NO")
