@@ -84,21 +84,28 @@ def _parts(text: Column, detector: Detector, rank: int) -> Column:
     """One detector's parts. A match ends where the matches and the gaps up to it add up to."""
     pattern = F.lit(detector.pattern)
 
-    def part(end: Column, value: Column) -> Column:
-        strong = F.length(value) >= detector.strong_from if detector.strong_from else F.lit(False)
+    def part(end: Column, length: Column) -> Column:
+        strong = length["value"] >= detector.strong_from if detector.strong_from else F.lit(False)
         return F.struct(
-            (end - F.length(value)).cast("long").alias("start"),
+            (end - length["value"]).cast("long").alias("start"),
             F.lit(rank).alias("rank"),
             end.cast("long").alias("end"),
             F.when(strong, detector.kind).otherwise(detector.weak_kind or detector.kind).alias("kind"),
             F.lit(detector.role).alias("role"),
             strong.alias("strong"),
+            (end - length["match"]).cast("long").alias("match_start"),
         )
 
+    def measured(value: Column, match: Column) -> Column:
+        return F.struct(F.length(value).alias("value"), F.length(match).alias("match"))
+
+    def placed(lengths: Column) -> Column:
+        gaps = F.slice(F.split(text, detector.pattern), 1, F.size(lengths))
+        steps = F.zip_with(gaps, lengths, lambda gap, length: F.length(gap) + length["match"])
+        return F.zip_with(running(steps, operator.add), lengths, part)
+
     def located(values: Column) -> Column:
-        gaps = F.slice(F.split(text, detector.pattern), 1, F.size(values))
-        steps = F.zip_with(gaps, F.regexp_extract_all(text, pattern, 0), lambda gap, hit: F.length(gap) + F.length(hit))
-        parts = F.zip_with(running(steps, operator.add), values, part)
+        parts = let(F.zip_with(values, F.regexp_extract_all(text, pattern, 0), measured), placed)
         return F.when(F.size(values) > 0, F.filter(parts, lambda p: p["end"] - p["start"] >= detector.shortest))
 
     hinted = reduce(operator.or_, (text.contains(hint) for hint in detector.hints), F.lit(not detector.hints))
@@ -137,8 +144,9 @@ def _has_complement(intervals: Column, max_gap: int) -> Column:
 
 
 def credential_spans(text: Column, detectors: Sequence[Detector] = DETECTORS, max_gap: int = 200) -> Column:
-    """The reported parts of a text as an array of ``(kind, start, end, role, strong, linked)``.
+    """The reported parts of a text as an array of ``(kind, start, end, role, strong, match_start, linked)``.
 
+    ``start`` is where the value begins, and ``match_start`` where its whole match does, such as an assignment's name.
     Offsets count code points and ends are exclusive. Parts are ordered by start, then strong before weak, then as
     their detectors are listed. ``linked`` says that a complementary part of the same scope is at most ``max_gap``
     characters away.
@@ -146,7 +154,7 @@ def credential_spans(text: Column, detectors: Sequence[Detector] = DETECTORS, ma
 
     def reported(parts: Column) -> Column:
         linked = let(_spread_by_scope(parts), lambda intervals: _has_complement(intervals, max_gap))
-        fields = ("kind", "start", "end", "role", "strong")
+        fields = ("kind", "start", "end", "role", "strong", "match_start")
         spans = F.zip_with(parts, linked, lambda p, b: F.struct(*(p[f].alias(f) for f in fields), b.alias("linked")))
         return F.filter(spans, lambda s: s["strong"] | (s["linked"] & (s["role"] != SCOPE_END)))
 

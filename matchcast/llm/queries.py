@@ -66,10 +66,18 @@ def with_round_trip(docs: DataFrame) -> DataFrame:
 
 
 def credential_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's strong credentials by kind, and all reported spans as ``kind:start:end``."""
+    """Each document's strong credentials by kind, and all reported spans as ``kind:start:end``.
+
+    The span of a strong credential is its whole match, so that of an assignment begins with the name.
+    """
+
+    def in_order(span: Column, position: Column) -> Column:
+        start = F.when(span["strong"], span["match_start"]).otherwise(span["start"]).alias("start")
+        return F.struct(start, ~span["strong"], position, span["kind"].alias("kind"), span["end"].alias("end"))
 
     def listed(spans: Column) -> Column:
-        return F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        ordered = F.sort_array(F.transform(spans, in_order))
+        return F.transform(ordered, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
 
     def count(kind: str) -> Column:
         return F.size(F.filter("credentials", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")

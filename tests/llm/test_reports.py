@@ -94,13 +94,26 @@ def test_strong_credentials_are_those_of_three_plain_patterns(rows_of, texts):
     }
     found = rows_of(queries.credential_report)
     for row, text in zip(found.itertuples(), texts, strict=True):
-        spans = [(k, *m.span(1)) for k, (p, n) in patterns.items() for m in re.finditer(p, text) if len(m[1]) >= n]
+        spans = [(k, *m.span()) for k, (p, n) in patterns.items() for m in re.finditer(p, text) if len(m[1]) >= n]
         listed = [":".join(map(str, span)) for span in sorted(spans, key=lambda span: span[1])]
         assert (row.base_sha256, row.n_assign + row.n_access + row.n_hex) == (sha256_of(listed), len(spans))
         assert set(listed) <= set(row.spans.split(","))
     assert found.n_hex.sum() > 0
 
 
+def test_an_assignment_is_reported_from_its_name_on(spark, tmp_path):
+    # The credentials are made up for the test.
+    cases = {
+        '🙂 token = "0123456789abcdef"': ("assign:2:27,hex:11:27",) * 2,
+        "Api_Key:AKIAMADEUPMADEUP00": ("assign:0:26,access:8:26",) * 2,
+        "user=secret=made-up-value": ("assign:5:25", "assign:5:25,user:5:11"),
+        "user=ann password=pass1": ("", "user:5:8,short_secret:18:23"),
+    }
+    pd.DataFrame({"doc_id": range(len(cases)), "text": list(cases)}).to_parquet(tmp_path / "documents.parquet")
+    found = [(row["base_sha256"], row["spans"]) for row in by_id(queries.credential_report(spark, str(tmp_path)))]
+    assert found == [(sha256_of([base]), spans) for base, spans in cases.values()]
+
+
 def test_token_reports_agree_with_tokenising_each_text(rows_of, texts):
     bpe = Tokenizer.from_str(ByteBpe.from_rank_file(tokenizer_file(queries.BYTE_VOCABULARY)).definition)
     round_trip = rows_of(queries.byte_bpe_round_trip)
