@@ -1,7 +1,7 @@
 """Paired logistic models: dense features, signed identities and products of both, all fitted together.
 
 Rows hold ``features``, the ``slots`` of a ``Roster``, a 0/1 ``label``, and the ``subsets`` they belong to. They are
-stored once, and a pass over them shuffles and writes nothing. Many models, such as a grid of penalties or the folds of
+stored once, and a pass neither shuffles nor writes them. Many models, such as a grid of penalties or the folds of
 a backtest, share each pass: their coefficients are the columns of one matrix, so an identity has one array of weights.
 
 The solver is L-BFGS, preconditioned with the Gram matrix of the dense terms and the diagonal of the sparse ones. That
@@ -9,6 +9,7 @@ takes some tens of passes for all models together, where MLlib's solver would ta
 
 As in MLlib, a coefficient vector goes to every task. It takes 8 bytes per dense term and per identity and gate,
 whatever the number of games. Models share passes only while their vectors fit in ``MAX_SHARED_COEFFICIENTS`` together.
+Their slopes come back in every pass, so jobs fit through ``sharded.solved``, which keeps large ones on the executors.
 """
 
 import logging
@@ -50,9 +51,10 @@ class Terms(NamedTuple):
         return self.dense @ coefficients[: self.dense.shape[1]] + sparse
 
     def add_weighted(self, weights: np.ndarray, sums: np.ndarray) -> None:
-        """Add the rows to each column of ``sums``, weighted by that column of ``weights``."""
+        """Add the rows to each column of the C-ordered ``sums``, weighted by that column of ``weights``."""
         sums[: self.dense.shape[1]] += self.dense.T @ weights
-        np.add.at(sums, self.places, self.values[:, :, None] * weights[:, None, :])
+        cells = self.places[:, :, None] * sums.shape[1] + np.arange(sums.shape[1])
+        np.add.at(sums.reshape(-1), cells.ravel(), (self.values[:, :, None] * weights[:, None, :]).ravel())
 
 
 class Gate(NamedTuple):
@@ -174,23 +176,30 @@ class PairedModels:
         return (self.take(numbers[first : first + together]) for first in numbers[::together])
 
 
+def loss_sums(models: PairedModels, batches: Batches) -> np.ndarray:
+    """A column per model: the gradient of its summed log-loss, its number of rows, and that loss."""
+    size, of_subset = models.design.size, {}
+    for batch in batches:
+        labels = batch["label"].to_numpy()[:, None]
+        for numbers, members, terms in models.by_subset(batch):
+            if (key := tuple(numbers)) not in of_subset:
+                of_subset[key] = np.ascontiguousarray(models.coefficients[:, numbers]), np.zeros((size + 2, len(key)))
+            coefficients, own = of_subset[key]
+            z, y = terms.times(coefficients), labels[members]
+            terms.add_weighted(np.exp(-np.logaddexp(0, -z)) - y, own)
+            own[-2] += len(members)
+            own[-1] += np.logaddexp(0, z * (1 - 2 * y)).sum(axis=0)
+    sums = np.zeros((len(models.problems), size + 2))
+    for key in list(of_subset):
+        sums[list(key)] = of_subset.pop(key)[1].T
+    return sums.T
+
+
 def _losses_and_slopes(models: PairedModels, rows: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """One pass: each model's number of rows, summed log-loss, and its gradient as a column."""
     size, n_models = models.coefficients.shape
-
-    def add_up(batches: Batches) -> Iterator[np.ndarray]:
-        sums = np.zeros((size + 2, n_models))
-        for batch in batches:
-            labels = batch["label"].to_numpy()[:, None]
-            for numbers, members, terms in models.by_subset(batch):
-                z, y, own = terms.times(models.coefficients[:, numbers]), labels[members], sums[:, numbers]
-                terms.add_weighted(np.exp(-np.logaddexp(0, -z)) - y, own)
-                own[-2] += len(members)
-                own[-1] += np.logaddexp(0, z * (1 - 2 * y)).sum(axis=0)
-                sums[:, numbers] = own
-        yield sums.ravel()
-
-    totals = sum_over_partitions(rows, (size + 2) * n_models, add_up).reshape(-1, n_models)
+    flat = sum_over_partitions(rows, (size + 2) * n_models, lambda batches: [loss_sums(models, batches).ravel()])
+    totals = flat.reshape(-1, n_models)
     return totals[-2], totals[-1], totals[:-2]
 
 
@@ -212,7 +221,7 @@ def _curvatures(models: PairedModels, rows: DataFrame) -> dict[int, tuple[np.nda
     return {problem.subset: (sums[size:].reshape(side, side), sums[side:size]) for problem, sums in found}
 
 
-class _Search:
+class Search:
     """L-BFGS for one problem. ``trial`` is the point to evaluate next or, once ``step`` is small, the solution."""
 
     def __init__(self, start: np.ndarray, penalties: np.ndarray, inverse_block: np.ndarray, inverse_rest: np.ndarray):
@@ -224,6 +233,9 @@ class _Search:
     def trial(self) -> np.ndarray:
         return self.accepted + self.step
 
+    def dot(self, step: np.ndarray, slope: np.ndarray) -> float:
+        return step @ slope
+
     def learn(self, loss: float, loss_slope: np.ndarray) -> None:
         """Take in the loss at ``trial``: move there and plan the next step or, if it is worse, halve the step."""
         trial = self.trial
@@ -231,7 +243,7 @@ class _Search:
         if not objective <= self.objective * (1 + 1e-12):
             self.step = self.step / 2
             return
-        if self.slope is not None and self.step @ (slope - self.slope) > 0:
+        if self.slope is not None and self.dot(self.step, slope - self.slope) > 0:
             self.history.append((self.step, slope - self.slope))
         self.accepted, self.objective, self.slope = trial, objective, slope
         self.step = -self._divided_by_hessian(slope)
@@ -243,18 +255,18 @@ class _Search:
     def _divided_by_hessian(self, vector: np.ndarray) -> np.ndarray:
         shares = []
         for step, change in reversed(self.history):
-            shares.append(step @ vector / (step @ change))
+            shares.append(self.dot(step, vector) / self.dot(step, change))
             vector = vector - shares[-1] * change
         vector = self._preconditioned(vector)
         if self.history:
             step, change = self.history[-1]
-            vector *= step @ change / (change @ self._preconditioned(change))
+            vector *= self.dot(step, change) / self.dot(self._preconditioned(change), change)
         for step, change in self.history:
-            vector += (shares.pop() - change @ vector / (step @ change)) * step
+            vector += (shares.pop() - self.dot(vector, change) / self.dot(step, change)) * step
         return vector
 
 
-def _start_searches(models: PairedModels, rows: DataFrame) -> Iterator[_Search]:
+def start_searches(models: PairedModels, rows: DataFrame) -> Iterator[Search]:
     design, curvatures = models.design, _curvatures(models, rows)
 
     def penalties_of(problem: Problem) -> np.ndarray:
@@ -272,12 +284,12 @@ def _start_searches(models: PairedModels, rows: DataFrame) -> Iterator[_Search]:
         (block, diagonal), penalties, is_free = curvatures[problem.subset], penalties_of(problem), np.ones(design.size)
         is_free[design.identities] = problem.identity_penalty is not None
         inverse_rest = is_free[len(block) :] / (diagonal + penalties[len(block) :])
-        yield _Search(start * is_free, penalties, inverse_block(problem._replace(identity_penalty=None)), inverse_rest)
+        yield Search(start * is_free, penalties, inverse_block(problem._replace(identity_penalty=None)), inverse_rest)
 
 
 def _minimise(models: PairedModels, rows: DataFrame, tolerance: float) -> np.ndarray:
     """A finished problem leaves the passes, so its solution does not depend on which others shared them."""
-    searches = list(_start_searches(models, rows))
+    searches = list(start_searches(models, rows))
     unfinished = list(range(len(searches)))
     for n_passes in range(1, MAX_PASSES + 1):
         trials = models.take(unfinished)

@@ -5,6 +5,7 @@ so scoring a week costs what that week has. ``joint`` has the model on every fea
 """
 
 from collections.abc import Mapping, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from itertools import product
 from typing import NamedTuple
@@ -21,6 +22,7 @@ from matchcast.models.linear import LinearModel, linear_scores
 from matchcast.models.paired import Design, PairedModels, Problem, with_weights
 from matchcast.models.roster import Roster
 from matchcast.models.scaling import fit_scalers, subsets_where
+from matchcast.models.sharded import ShardedModels, solved
 from matchcast.operators.lookups import left_lookup
 from matchcast.runtime import checkpointed
 
@@ -117,20 +119,21 @@ class IndexedGames:
         In a tie the simpler model wins. Without validation games the default ``Penalties`` stand.
         """
         tried = list(product(range(len(trains)), CANDIDATES))
-        models = self._fit(trains, tried, np.zeros((self.design.size, len(tried))))
         losses: list[dict[Penalties, float]] = [{} for _ in trains]
-        for (number, penalties), loss in zip(tried, models.mean_losses(self._in(validates)), strict=True):
-            if loss is not None:
-                losses[number][penalties] = loss
-        chosen = [min(found, key=found.get, default=Penalties()) for found in losses]
-        return Selection(chosen, losses, models.take([tried.index(best) for best in enumerate(chosen)]))
+        with self._solved(trains, tried, np.zeros((self.design.size, len(tried)))) as models:
+            for (number, penalties), loss in zip(tried, models.mean_losses(self._in(validates)), strict=True):
+                if loss is not None:
+                    losses[number][penalties] = loss
+            chosen = [min(found, key=found.get, default=Penalties()) for found in losses]
+            return Selection(chosen, losses, models.take([tried.index(best) for best in enumerate(chosen)]))
 
     def fit(
         self, trains: Sequence[str], penalties: Sequence[Penalties], starts: np.ndarray | None = None
     ) -> PairedModels:
         """One model per training set. ``starts``, the coefficients of similar models, save passes."""
         starts = np.zeros((self.design.size, len(trains))) if starts is None else starts
-        return self._fit(trains, list(enumerate(penalties)), starts)
+        with self._solved(trains, list(enumerate(penalties)), starts) as models:
+            return models.take(range(len(trains)))
 
     def score(self, models: PairedModels, scores: Sequence[str]) -> DataFrame:
         """The games that meet any of the conditions, with the array ``logits`` of the models whose condition it is."""
@@ -139,13 +142,15 @@ class IndexedGames:
     def _in(self, conditions: Sequence[str]) -> DataFrame:
         return self.rows.withColumn("subsets", subsets_where(conditions))
 
-    def _fit(self, trains: Sequence[str], wanted: Sequence[tuple[int, Penalties]], starts: np.ndarray) -> PairedModels:
+    def _solved(
+        self, trains: Sequence[str], wanted: Sequence[tuple[int, Penalties]], starts: np.ndarray
+    ) -> AbstractContextManager[PairedModels | ShardedModels]:
         rows = self._in(trains).select("features", "slots", "label", "subsets")
         # Many conditions are costly to plan, so they are evaluated once instead of in every pass.
         rows = checkpointed(rows) if len(trains) > 1 else rows
         problems = [Problem(subset, *penalties, INTERCEPT_PENALTY) for subset, penalties in wanted]
         scalers = fit_scalers(rows, self.design.width, len(trains))
-        return PairedModels(self.design, scalers, problems, starts).fit(rows, TOLERANCE)
+        return solved(PairedModels(self.design, scalers, problems, starts), rows, TOLERANCE)
 
 
 def model_inputs(pregame_rows: DataFrame, features: Mapping[str, str] = WIN_FEATURES) -> DataFrame:

@@ -41,6 +41,7 @@ def _event_log(spark, folder):
 def measured(spark):
     """After the block: ``jobs``, and per stage ``rows_read``, ``rows_shuffled``, ``rows_written``, ``bytes_shuffled``.
 
+    Per task there are ``bytes_returned`` to the application, ``bytes_fetched`` from shuffles and ``writer_memory``.
     Threads that the block starts count too, and other threads do not.
     """
     folder, group, work = Path(new_folder(spark, "log")), uuid.uuid4().hex, SimpleNamespace()
@@ -55,9 +56,14 @@ def measured(spark):
         events = [json.loads(line) for line in lines if "JobStart" in line[:40] or "TaskEnd" in line[:40]]
     jobs = [event for event in events if event.get("Properties", {}).get(_GROUP) == group]
     own, stages = {stage for job in jobs for stage in job["Stage IDs"]}, defaultdict(Counter)
-    for task in (event for event in events if event.get("Stage ID") in own):
+    tasks = [event for event in events if event.get("Stage ID") in own]
+    for task in tasks:
         stages[task["Stage ID"]].update({name: task["Task Metrics"][a][b] for name, (a, b) in _METRICS.items()})
     work.jobs = len(jobs)
+    work.bytes_returned = [task["Task Metrics"]["Result Size"] for task in tasks]
+    work.bytes_fetched = [task["Task Metrics"]["Shuffle Read Metrics"]["Local Bytes Read"] for task in tasks]
+    writers = [task for task in tasks if task["Task Metrics"]["Output Metrics"]["Records Written"]]
+    work.writer_memory = [task["Task Metrics"]["Peak Execution Memory"] for task in writers]
     for name in _METRICS:
         setattr(work, name, [totals[name] for totals in stages.values()])
 
