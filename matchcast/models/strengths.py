@@ -6,6 +6,7 @@ from matchcast.features.vocabulary import TOKEN_COLUMNS
 from matchcast.models.paired import Design, PairedModels, Problem, with_weights
 from matchcast.models.roster import Roster
 from matchcast.models.scaling import Scaler
+from matchcast.models.sharded import solved
 from matchcast.runtime import checkpointed, small_table
 
 STRENGTH_SCHEMA = "domain string, token string, n_games bigint, weight double"
@@ -26,6 +27,7 @@ def fit_strengths(games: DataFrame, penalty: float = 1.0, tolerance: float = 1e-
     )
     design = Design(0, roster.n_slots)
     untrained = PairedModels.untrained(design, [Scaler.neutral(0)], [Problem(0, penalty, penalty)])
-    (weights,) = untrained.fit(checkpointed(rows), tolerance).coefficients.T
+    with solved(untrained, checkpointed(rows), tolerance) as fitted:
+        (weights,) = fitted.take([0]).coefficients.T
     advantage = small_table(games.sparkSession, [(HOME, HOME, n_games, weights[design.intercept])], STRENGTH_SCHEMA)
     return with_weights(roster.table, weights[design.identities]).unionByName(advantage)

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 # this number, or than fit in this many bytes (but at least two).
 FAN_IN = 32
 MAX_BYTES_ADDED = 64 << 20
+# A fit collects a sum in every pass. If its last parts are larger than this together, a task adds them up first.
+MAX_BYTES_COLLECTED = 64 << 10
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -32,7 +34,7 @@ def sum_over_partitions(df: DataFrame, size: int, terms: Callable[[Batches], Ite
 
     partials, n_partials = partial_sums(df, terms), df.rdd.getNumPartitions()
     fan_in = min(max(MAX_BYTES_ADDED // (8 * size), 2), FAN_IN)
-    while n_partials > fan_in:
+    while n_partials > min(max(MAX_BYTES_COLLECTED // (8 * size), 1), fan_in):
         n_partials = math.ceil(n_partials / fan_in)
         partials = partial_sums(partials.repartition(n_partials), stored_sums)
     return sum(stored_sums(partials.toArrow().to_batches()), np.zeros(size))

@@ -9,6 +9,7 @@ import pytest
 from matchcast.models import sharded
 from matchcast.models.paired import Design, Gate, PairedModels, Problem
 from matchcast.models.scaling import Scaler
+from matchcast.models.sums import sum_over_partitions
 from matchcast.models.win import CANDIDATES, IndexedGames
 from matchcast.runtime import checkpointed
 from tests.work import measured
@@ -49,3 +50,9 @@ def test_a_selection_collects_less_than_one_copy_of_its_candidates(spark):
         selection = games.select(["id < 500"], ["id >= 500"])
     assert len(selection.losses[0]) == len(CANDIDATES) and selection.models.coefficients.shape == (N_SLOTS + 3, 1)
     assert sum(work.bytes_returned) < 8 * N_SLOTS * len(CANDIDATES)
+
+
+def test_a_long_sum_is_collected_once_however_many_partitions_add_to_it(spark):
+    with measured(spark) as work:
+        total = sum_over_partitions(spark.range(0, 60, 1, 6), 100_000, lambda rows: [np.ones(100_000) for _ in rows])
+    assert set(total) == {6} and sum(work.bytes_returned) < 2 * total.nbytes
