@@ -10,7 +10,7 @@ from matchcast.models import sharded
 from matchcast.models.paired import Design, Gate, PairedModels, Problem
 from matchcast.models.scaling import Scaler
 from matchcast.models.sums import sum_over_partitions
-from matchcast.models.win import CANDIDATES, IndexedGames
+from matchcast.models.win import CANDIDATES, IndexedGames, Penalties
 from matchcast.runtime import checkpointed
 from tests.work import measured
 
@@ -56,3 +56,11 @@ def test_a_long_sum_is_collected_once_however_many_partitions_add_to_it(spark):
     with measured(spark) as work:
         total = sum_over_partitions(spark.range(0, 60, 1, 6), 100_000, lambda rows: [np.ones(100_000) for _ in rows])
     assert set(total) == {6} and sum(work.bytes_returned) < 2 * total.nbytes
+
+
+def test_the_models_of_many_folds_are_collected_once(spark):
+    games, folds = IndexedGames(checkpointed(games_of(spark, 2_001)), Design(2, N_SLOTS)), range(500, 600, 10)
+    with measured(spark) as work:
+        models = games.fit([f"id < {end}" for end in folds], [Penalties()] * len(folds))
+    assert models.coefficients[games.design.identities].any(axis=0).all()
+    assert sum(work.bytes_returned) < 2 * models.coefficients.nbytes
