@@ -106,7 +106,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--point-in-time", action="store_true", help="give the score models pre-game knowledge only")
     run.add_argument("--joint", action="store_true", help="pick winners with the model on every feature")
     run.add_argument("--max-venue-columns", type=int, default=MAX_FLAG_COLUMNS, help="most roofs and surfaces")
-    run.add_argument("--buckets", type=int, help="buckets of the team-week tables (default: one per four cores)")
+    run.add_argument("--buckets", type=int, help="buckets of the team-week tables (default: by games and cores)")
     run.add_argument("--dates-per-row", action="store_true", help="give each game its first valid date of any column")
     sources = {"nargs": "+", "choices": ("schedule", "odds"), "default": ()}
     run.add_argument("--positive-favourites", help="sources that give a home favourite a positive spread", **sources)

@@ -90,8 +90,8 @@ class Workflow:
     season. With ``keep_models``, the stages under ``models`` stay as they are, whatever has changed.
 
     With ``joint``, winners are picked by the model on every feature. Each roof and surface becomes a column, and more
-    than ``max_venue_columns`` of them are an error. Team-week tables are cut into ``buckets``, by default one for
-    every few cores; a bucket of one season should fit a task.
+    than ``max_venue_columns`` of them are an error. Team-week tables are cut into ``buckets``, by default as many
+    as the cores and the first run's schedule call for; a bucket, with all its seasons, should fit a task.
     """
 
     feeds: Feeds
@@ -229,7 +229,8 @@ class Workflow:
         """Tables can only be joined or continued in place if they have equally many buckets, so the first stays."""
         with _choosing_buckets:
             if not files.exists(self.spark, f"{self.base}/{_BUCKETS}"):
-                files.publish_json(self.spark, f"{self.base}/{_BUCKETS}", default_buckets(self.spark))
+                n_games = self.feeds.read_or_empty("schedules").count()
+                files.publish_json(self.spark, f"{self.base}/{_BUCKETS}", default_buckets(self.spark, n_games))
         return self.buckets or files.read_json(self.spark, f"{self.base}/{_BUCKETS}")
 
     def _model_parts(self, stages: Iterable[str]) -> dict:

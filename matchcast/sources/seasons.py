@@ -3,6 +3,7 @@
 Team-week tables are also bucketed and sorted by their key, so games can be joined with them where they lie.
 """
 
+import math
 import uuid
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
@@ -17,12 +18,13 @@ from matchcast.config import TEAM_WEEK, WEEK
 from matchcast.operators.columns import quoted
 from matchcast.operators.lookups import will_be_broadcast
 from matchcast.operators.packing import unpacked
-from matchcast.runtime import clustered
 from matchcast.sources import files
 from matchcast.sources.layout import Layout, season_folder
 from matchcast.sources.tables import parquet_writer
 
 CORES_PER_BUCKET = 4
+# One task joins all games of a bucket. It pays from the first number on; at the second it holds some 500 MB of rows.
+MIN_GAMES_PER_BUCKET, MAX_GAMES_PER_BUCKET = 4_096, 32_768
 
 # Spark cannot bucket by a column that names the folders, so the files hold a copy of the season.
 _BUCKET_KEY = ["bucket_season", "week", "team"]
@@ -35,8 +37,11 @@ class Change(NamedTuple):
     seasons: Collection[int]
 
 
-def default_buckets(spark: SparkSession) -> int:
-    return max(spark.sparkContext.defaultParallelism // CORES_PER_BUCKET, 1)
+def default_buckets(spark: SparkSession, n_games: int = 0) -> int:
+    """One per few cores for a small schedule, then one per core, and beyond that as many as keep a task's share."""
+    cores = spark.sparkContext.defaultParallelism
+    worthwhile = min(cores, n_games // MIN_GAMES_PER_BUCKET)
+    return max(cores // CORES_PER_BUCKET, worthwhile, math.ceil(n_games / MAX_GAMES_PER_BUCKET), 1)
 
 
 @dataclass(frozen=True)
@@ -65,7 +70,8 @@ class SeasonWriter:
             )
         elif self.by_week or self.unpack:
             # With many folders or many columns, files are costly enough to pay for a shuffle that leaves fewer.
-            rows = clustered(df, folders, "game_id").sortWithinPartitions(folders)
+            # Rebalancing shares a large folder among tasks by its size.
+            rows = df.hint("rebalance", *map(F.col, folders)).sortWithinPartitions(folders)
         else:
             rows = df
         # Rows are shuffled and sorted while they are still packed, which takes a fraction of the code and the time.
