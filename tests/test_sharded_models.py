@@ -8,10 +8,12 @@ import pytest
 
 from matchcast.models import sharded
 from matchcast.models.paired import Design, Gate, PairedModels, Problem
+from matchcast.models.roster import Roster
 from matchcast.models.scaling import Scaler
 from matchcast.models.sums import sum_over_partitions
 from matchcast.models.win import CANDIDATES, IndexedGames, Penalties
 from matchcast.runtime import checkpointed
+from tests.support import feed, game
 from tests.work import measured
 
 N_SLOTS = 100_000
@@ -64,3 +66,13 @@ def test_the_models_of_many_folds_are_collected_once(spark):
         models = games.fit([f"id < {end}" for end in folds], [Penalties()] * len(folds))
     assert models.coefficients[games.design.identities].any(axis=0).all()
     assert sum(work.bytes_returned) < 2 * models.coefficients.nbytes
+
+
+def test_games_get_their_slots_without_being_shuffled(spark):
+    own = spark.newSession()
+    own.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    games = feed(own, "schedules", [game(str(n), home=f"T{n}") for n in range(30)])
+    roster = Roster.of(games)
+    with measured(spark) as work:
+        found = roster.with_slots(games).collect()
+    assert len({row.slots[0] for row in found}) == 30 and sum(work.rows_shuffled) == 0
