@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchcast.operators.columns import other_columns, struct_sql
+from matchcast.operators.lookups import key_hash, split_by_keys
 from matchcast.operators.ordering import in_range_blocks
 from matchcast.operators.windows import look_back_in_blocks
 
@@ -78,6 +79,15 @@ def distinct_plays(plays: DataFrame) -> DataFrame:
     return _blocks(plays).selectExpr(*GAME_BLOCK, "inline(plays)")
 
 
+def split_off_repeats(plays: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The plays that may have copies, for ``distinct_plays``, and those that have none and can stay where they are.
+
+    For jobs that keep every column: only the hashes of the keys are shuffled to tell the two apart.
+    """
+    repeated = plays.groupBy(key_hash(PLAY_KEY)).count().where("count > 1").drop("count")
+    return split_by_keys(plays, PLAY_KEY, repeated)
+
+
 def timed_plays(plays: DataFrame, apart: Sequence[str] = ()) -> DataFrame:
     """``distinct_plays`` with ``play_sec``: the clock used since the game's previous play, whichever team ran it.
 

@@ -6,8 +6,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matchcast.runtime import written
+
 # Only this many of the most frequent keys are salted, so any other key holds less than this fraction of the rows.
 MAX_HOT_KEYS = 1_000
+MAX_BROADCAST_HASHES = 4_000_000
 
 
 def aggregate_as_lookup(df: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
@@ -47,7 +50,7 @@ def left_lookup(df: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFr
     """
     if df.isStreaming or _splits_skew(df) or will_be_broadcast(lookup) or will_be_broadcast(df):
         return df.join(lookup, list(keys), "left")
-    key = F.xxhash64(*(F.col(name).cast("string") for name in keys))
+    key = key_hash(keys)
     hot = heavy_hitters(df, key, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     if not hot:
         return df.join(lookup, list(keys), "left")
@@ -56,3 +59,19 @@ def left_lookup(df: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFr
     salted = df.withColumn("_salt", F.pmod(F.hash("*"), n_salts))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return salted.join(copies, [*keys, "_salt"], "left").drop("_salt")
+
+
+def key_hash(keys: Sequence[str]) -> Column:
+    return F.xxhash64(*(F.col(name).cast("string") for name in keys))
+
+
+def split_by_keys(df: DataFrame, keys: Sequence[str], hashes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have one of some keys, and all others, without a shuffle. Only the former need an exact step.
+
+    ``hashes`` has the ``key_hash`` of each of those keys. If they are too many to broadcast, any row may have one.
+    """
+    listed = written(hashes.toDF("_hash"))
+    if listed.count() > MAX_BROADCAST_HASHES:
+        return df, df.limit(0)
+    is_listed = key_hash(keys) == listed["_hash"]
+    return df.join(F.broadcast(listed), is_listed, "left_semi"), df.join(F.broadcast(listed), is_listed, "left_anti")

@@ -17,13 +17,14 @@ from matchcast.config import GAME_WEEK, PERIOD, TEAM_WEEK, WEEK
 from matchcast.evaluation.audits import label_counts
 from matchcast.features.compact import weekly_epa, with_epa_form
 from matchcast.features.games import LINES, with_outcomes
-from matchcast.features.plays import PLAY_KEY, block_of, distinct_plays
+from matchcast.features.plays import PLAY_KEY, block_of, distinct_plays, split_off_repeats
 from matchcast.features.teams import with_canonical
 from matchcast.market.lines import SpreadSigns, fill_lines, with_matched_event
 from matchcast.operators.checks import require_unique
 from matchcast.operators.columns import other_columns, quoted, struct_sql
+from matchcast.operators.lookups import key_hash, split_by_keys
 from matchcast.operators.ranking import latest_per_key
-from matchcast.runtime import clustered, report, scratch, written
+from matchcast.runtime import clustered, in_small_tasks, is_clustered, report, scratch, written
 from matchcast.sources import files
 from matchcast.sources.feeds import Feeds
 from matchcast.sources.versioned import VersionedTable
@@ -130,10 +131,17 @@ def _plays_by_week(plays: DataFrame) -> DataFrame:
 
 
 def store_plays(plays: DataFrame, path: str) -> None:
-    """Start the stored plays, each once, by season and week. ``first_load`` tells them from plays inserted later."""
-    dated = _entered_in_directory(plays, path)
-    distinct = distinct_plays(dated).selectExpr("* EXCEPT (play_block)", *_NOT_UPDATED, "true AS first_load")
-    VersionedTable(plays.sparkSession, path, partition_by=PERIOD).overwrite(_plays_by_week(distinct))
+    """Start the stored plays, each once, by season and week. ``first_load`` tells them from plays inserted later.
+
+    Plays without copies are shuffled only if the feed scatters its weeks so widely that the files would be tiny.
+    """
+    dated = in_small_tasks(_entered_in_directory(plays, path))
+    with scratch(plays.sparkSession, "play_load"):
+        repeated, single = split_off_repeats(dated)
+        single = single if is_clustered(dated, [PERIOD]) else _plays_by_week(single)
+        distinct = _plays_by_week(distinct_plays(repeated).drop("play_block")).unionByName(single)
+        table = VersionedTable(plays.sparkSession, path, partition_by=PERIOD)
+        table.overwrite(distinct.selectExpr("*", *_NOT_UPDATED, "true AS first_load"))
 
 
 def merge_play_updates(updates: DataFrame, path: str) -> DataFrame:
@@ -190,14 +198,26 @@ class _Upsert:
 
     def merged(self) -> DataFrame:
         """Those partitions as they are going to be."""
-        kept = self.table.read(self.partitions).join(self.changes.select(self.keys), self.keys, "left_anti")
-        return kept.unionByName(self.changes.drop("old"))
+        return self._applied_to(self.table.read(self.partitions))
 
     def commit(self, arranged: Callable[[DataFrame], DataFrame]) -> None:
-        if self.partitions:
-            self.table.replace_partitions(
-                arranged(self.merged()), self.partitions, lambda rows: require_unique(rows, self.keys, self.table.path)
-            )
+        """Rows of unchanged games are copied without a shuffle, unless their files are small enough to be merged."""
+        if not self.partitions:
+            return
+        stored = in_small_tasks(self.table.read(self.partitions))
+        if is_clustered(stored, [self.table.partition_by]):
+            games = self.changes.select(key_hash(["game_id"])).distinct()
+            touched, untouched = split_by_keys(stored, ["game_id"], games)
+            merged = arranged(self._applied_to(touched)).unionByName(untouched)
+        else:
+            merged = arranged(self.merged())
+        self.table.replace_partitions(
+            merged, self.partitions, lambda rows: require_unique(rows, self.keys, self.table.path)
+        )
+
+    def _applied_to(self, stored: DataFrame) -> DataFrame:
+        kept = stored.join(self.changes.select(self.keys), self.keys, "left_anti")
+        return kept.unionByName(self.changes.drop("old"))
 
 
 def store_team_form(plays: DataFrame, aliases: DataFrame, path: str) -> None:

@@ -24,6 +24,7 @@ CORES_PER_WRITER = 8
 # As rows in memory, plays take some 35 times the bytes of their Parquet files.
 SMALL_SPLIT_BYTES = 16 << 20
 MAX_OPEN_FILES = 16
+MIN_ROWS_PER_FILE = 8_192
 
 # A local property of Spark: it belongs to one thread, and the threads that a job starts inherit it.
 _SCRATCH_PROPERTY = "matchcast.scratch"
@@ -160,6 +161,12 @@ def clustered(df: DataFrame, folders: Sequence[str], key: str, *also_by: Column)
     return df.repartition(cores, *folders, F.pmod(F.xxhash64(key), F.lit(max(cores // CORES_PER_WRITER, 1))), *also_by)
 
 
+def is_clustered(df: DataFrame, folders: Sequence[str]) -> bool:
+    """Whether a partitioned write of the rows as they lie leaves files of a useful size, with no need to gather any."""
+    (mean,) = df.groupBy(F.spark_partition_id(), *folders).count().agg(F.avg("count")).first()
+    return (mean or 0) >= MIN_ROWS_PER_FILE
+
+
 def collect_bounded(df: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect a result that is small by design, and fail rather than truncate it if it is not."""
     rows = df.take(limit + 1)
