@@ -8,10 +8,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from matchcast.config import GAME_WEEK, PERIOD, TEAM_WEEK, WEEK
-from matchcast.features.plays import CLOCK, GAME_BLOCK, IS_SCRIMMAGE, PLAY_FLAGS, PLAY_KEY, distinct_plays, timed_plays
+from matchcast.features.plays import (
+    CLOCK,
+    GAME_BLOCK,
+    IS_SCRIMMAGE,
+    PLAY_FLAGS,
+    PLAY_KEY,
+    distinct_plays,
+    split_off_repeats,
+    timed_plays,
+)
 from matchcast.features.team_weeks import RATES, per_play
 from matchcast.features.teams import with_canonical
-from matchcast.runtime import cached
+from matchcast.runtime import cached, clustered, in_small_tasks, scratch
 from matchcast.sources.versioned import VersionedTable
 from matchcast.streaming.sink import Sink, by_period, by_week, refresh_summary, with_first_period
 
@@ -25,7 +34,14 @@ _SCOREBOARD = {
 def land_plays(plays: DataFrame, sink: Sink) -> StreamingQuery:
     """Keep the table ``plays``, by season, with every play exactly once."""
     table = sink.table("plays", "season")
-    return sink.start(plays, lambda batch: table.insert_missing(distinct_plays(batch).drop("play_block"), PLAY_KEY))
+
+    def apply(batch: DataFrame) -> None:
+        with scratch(sink.spark, "play_landing"):
+            repeated, single = split_off_repeats(in_small_tasks(batch))
+            once = clustered(distinct_plays(repeated), WEEK, "game_id", F.col("play_block")).drop("play_block")
+            table.insert_missing(once.unionByName(single), PLAY_KEY)
+
+    return sink.start(plays, apply)
 
 
 def _store_once(arrivals: VersionedTable, plays: DataFrame) -> None:
