@@ -4,7 +4,7 @@ Every operator on a wide table generates and compiles code for each column, and
 file. A packed table moves the same numbers as one value. The metadata survives joins, renames and storage.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -53,6 +53,12 @@ def unpacked(df: DataFrame) -> DataFrame:
     return df.selectExpr(*(f"{sql} AS {quoted(name)}" for name, sql in column_sql(df).items())) if _contents(df) else df
 
 
+def pruned(df: DataFrame, needed: Collection[str]) -> DataFrame:
+    """The ordinary columns, and the ``needed`` packed values as such. Spark cannot prune the elements of an array."""
+    kept = {name: sql for name, sql in column_sql(df).items() if name in needed or name in df.columns}
+    return df.selectExpr(*(f"{sql} AS {quoted(name)}" for name, sql in kept.items()))
+
+
 def numeric_names(df: DataFrame) -> list[str]:
     """The names of all numeric columns, packed or not."""
     return [*(field.name for field in df.schema if isinstance(field.dataType, NumericType)), *_elements(df)]

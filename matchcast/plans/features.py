@@ -20,13 +20,13 @@ from matchcast.features import (
     vocabulary,
 )
 from matchcast.features.game_rows import build_game_rows
-from matchcast.features.matchups import with_matchups
+from matchcast.features.matchups import COMPOSITES, MATCHUPS, team_columns_behind, with_matchups
 from matchcast.features.team_features import pregame_team_features, team_week_features
 from matchcast.features.teams import with_canonical_sides
 from matchcast.operators import one_hot
 from matchcast.operators.checks import Rule, enforced, require_any, require_unique
 from matchcast.operators.ordering import column_percentile
-from matchcast.operators.packing import unpacked
+from matchcast.operators.packing import pruned, unpacked
 from matchcast.runtime import checkpointed, concurrently, written
 from matchcast.sources.feeds import Feeds, report_missing_seasons
 from matchcast.sources.layout import Layout
@@ -189,10 +189,12 @@ def pregame_rows(
     full: bool = False,
     stored: Mapping[str, DataFrame] | None = None,
     max_venue_columns: int = one_hot.MAX_FLAG_COLUMNS,
+    needed: Collection[str] | None = None,
 ) -> DataFrame:
     """Game rows from pre-game knowledge only: what the win model needs or, with ``full``, every feature, packed.
 
-    ``stored`` holds the ``PREGAME_INPUTS`` by name; without it they are computed from the feeds.
+    ``stored`` holds the ``PREGAME_INPUTS`` by name; without it they are computed from the feeds. A caller that reads
+    only some of the full features names them as ``needed``; other packed values are then not carried through the joins.
     """
     teams, aliases, regular = feeds["teams"], feeds["team_aliases"], regular_season(feeds)
 
@@ -221,6 +223,9 @@ def pregame_rows(
         lambda: pregame_team_features(played, wins) if full else checkpointed(pregame.efficiency_form(played, wins)),
         lambda: checkpointed(pregame.listed_starter_form(fixtures, passed)),
     )
+    if full and needed is not None:
+        of_teams = {name.partition("_")[2] for name in needed} | team_columns_behind([*MATCHUPS, *COMPOSITES])
+        team_form = pruned(team_form, of_teams)
     if full:
         venues = one_hot.find_features(fixtures, games.VENUE_COLUMNS, max_venue_columns)
         fixtures = one_hot.with_flag_columns(fixtures, games.VENUE_COLUMNS, venues)

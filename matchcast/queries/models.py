@@ -69,7 +69,8 @@ def weekly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every game's points as projected from pre-game knowledge by models of the seasons before it."""
-    return backtest.score_backtest(features.pregame_rows(Feeds(spark, data_dir), full=True), SUMMARY_FEATURES)
+    rows = features.pregame_rows(Feeds(spark, data_dir), full=True, needed=SUMMARY_FEATURES)
+    return backtest.score_backtest(rows, SUMMARY_FEATURES)
 
 
 def _own_logits(feeds: Feeds, bundle: Bundle) -> DataFrame:
